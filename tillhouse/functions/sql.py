@@ -1,0 +1,46 @@
+"""Turning SQL text into columns, and Python values into SQL text."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterable
+from datetime import UTC, date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns for ``select``, ``groupBy`` or ``agg``, each named after its keyword."""
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def derived(**expressions: str) -> dict[str, Column]:
+    """Columns for ``withColumns``, each named after its keyword."""
+    return {name: F.expr(sql) for name, sql in expressions.items()}
+
+
+def struct_of(**fields: str) -> str:
+    """A struct with one field per keyword."""
+    return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"
+
+
+def rows_of(structs: Iterable[str]) -> str:
+    """A generator that turns each input row into one row per struct."""
+    return f"inline(array({', '.join(structs)}))"
+
+
+def literal(value: str | date | datetime) -> str:
+    """A SQL literal that means the same in any session time zone and is safe for any text."""
+    if isinstance(value, datetime):
+        return f"TIMESTAMP '{value.astimezone(UTC).isoformat()}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    # "$" is escaped too, because the parser substitutes ${...} even inside quotes.
+    return "'" + re.sub(r"['\\$]", lambda char: f"\\u{ord(char[0]):04x}", value) + "'"
+
+
+def one_of(value: str, options: Iterable[str]) -> str:
+    """Whether ``value`` equals one of the given texts."""
+    listed = ", ".join(map(literal, options))
+    return f"{value} IN ({listed})" if listed else "false"

@@ -1,0 +1,32 @@
+"""Counting orders in tumbling and sliding time windows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tillhouse.clock import Clock
+from tillhouse.functions.sql import literal, named, rows_of, struct_of
+
+WINDOW_KEY = ["window_kind", "window_start", "store_id"]
+_SLIDE_SECONDS = 900
+
+
+def window_counts(orders: DataFrame, clock: Clock) -> DataFrame:
+    """The summed ``weight`` per store and local 'day', clock 'hour' and 'sliding' hour.
+
+    All windows are made of quarter hours, so orders are counted per quarter before they fan out.
+    """
+    seconds = "unix_seconds(created_at)"
+    quarters = (
+        orders.where("created_at IS NOT NULL")
+        .groupBy("store_id", *named(quarter=f"{seconds} - pmod({seconds}, {_SLIDE_SECONDS})"))
+        .agg(*named(orders="sum(weight)"))
+        .selectExpr("*", f"{clock.local_seconds('timestamp_seconds(quarter)')} AS local")
+    )
+    starts = [
+        ("day", f"to_utc_timestamp(timestamp_seconds(local - pmod(local, 86400)), {literal(clock.zone)})"),
+        ("hour", "timestamp_seconds(quarter - pmod(local, 3600))"),
+        *(("sliding", f"timestamp_seconds(quarter - {back})") for back in range(0, 3600, _SLIDE_SECONDS)),
+    ]
+    windows = rows_of(struct_of(window_kind=literal(kind), window_start=start) for kind, start in starts)
+    return quarters.selectExpr("store_id", "orders", windows).groupBy(*WINDOW_KEY).agg(*named(orders="sum(orders)"))
