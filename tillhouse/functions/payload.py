@@ -58,21 +58,21 @@ def as_code(leaf: str) -> str:
     return f"if({text_or_integer}, try_cast({leaf} AS string), NULL)"
 
 
-def as_count(leaf: str) -> str:
-    """A whole JSON number that fits an int."""
-    whole = rf"schema_of_variant({leaf}) RLIKE r'^(BIGINT|DECIMAL\(\d+,0\))'"
-    return f"if({whole}, try_cast({leaf} AS int), NULL)"
+def as_amount(leaf: str, to: Fixed | str = MONEY) -> str:
+    """A JSON number rounded half-up to ``to``, or null if it does not fit."""
+    # Only the JSON text of a number survives the cast: a string still has its quotes.
+    return f"if(is_variant_null({leaf}), NULL, try_cast(to_json({leaf}) AS {to}))"
 
 
-def as_amount(leaf: str, to: Fixed = MONEY) -> str:
-    """A JSON number rounded half-up to ``to``, or null if it does not fit."""
-    return f"if({is_number(leaf)}, try_cast({leaf} AS {to}), NULL)"
+def as_count(leaf: str) -> str:
+    """A whole JSON number that fits an int."""
+    return as_amount(leaf, "int")
 
 
 def as_readable(leaf: str, to: Fixed = UNROUNDED) -> str:
     """Like ``as_amount``, but plain decimal text such as "-12.5" counts as a number too."""
-    readable = f"{is_number(leaf)} OR {as_text(leaf)} RLIKE r'{_DECIMAL_TEXT}'"
-    return f"if({readable}, try_cast({leaf} AS {to}), NULL)"
+    number = f"if({is_number(leaf)}, to_json({leaf}), regexp_substr({as_text(leaf)}, r'{_DECIMAL_TEXT}'))"
+    return f"try_cast({number} AS {to})"
 
 
 def as_date(leaf: str) -> str:

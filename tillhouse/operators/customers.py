@@ -148,13 +148,14 @@ def winback_digest(profiles: DataFrame, diners: DataFrame, clock: Clock, k: int
 
 def _cohort_activity(orders: DataFrame, clock: Clock, keys: Sequence[str] = ()) -> DataFrame:
     """One row per customer and month with a valid order: its ``cohort`` and ``month_offset``."""
-    # The set holds calendar months, so it stays small however many orders a customer has.
+    # Orders are reduced to months first, so the window is small however many a customer has.
+    customer = ", ".join([*keys, "customer_id"])
     return (
         valid_orders(orders, clock.all_time())
         .where(_IDENTIFIED)
-        .groupBy(*keys, "customer_id")
-        .agg(*named(months=f"collect_set({clock.local_month()})"))
-        .selectExpr(*keys, "array_min(months) AS cohort", "explode(months) AS active_in")
+        .selectExpr(*keys, "customer_id", f"{clock.local_month()} AS active_in")
+        .distinct()
+        .selectExpr("*", f"min(active_in) OVER (PARTITION BY {customer}) AS cohort")
         .selectExpr(
             *keys, "cohort", "12 * (year(active_in) - year(cohort)) + month(active_in) - month(cohort) AS month_offset"
         )

@@ -11,7 +11,7 @@ from tillhouse.functions.sql import literal, named, rows_of, struct_of
 from tillhouse.functions.text import ranked_list
 from tillhouse.operators import customers, delivery, finance, menu
 from tillhouse.operators.alerts import HISTORY_WEEKS, RULES
-from tillhouse.operators.filters import created_in, valid_orders
+from tillhouse.operators.filters import created_in, items_of, valid_orders
 from tillhouse.operators.grouping import largest, one_row, side_by_side, stacked, top, top_per
 from tillhouse.operators.sales import sales_figures
 
@@ -52,7 +52,7 @@ def daily_close(orders: DataFrame, items: DataFrame, clock: Clock, k: int = 3) -
         .agg(*named(typical="coalesce(median(orders), 0)"))
     )
     names = (
-        menu.items_of(valid_orders(orders, today), items.where("item_name IS NOT NULL"))
+        items_of(valid_orders(orders, today), items.where("item_name IS NOT NULL"))
         .groupBy("item_name")
         .agg(*named(qty="coalesce(sum(quantity), 0)"))
     )

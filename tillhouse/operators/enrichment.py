@@ -34,17 +34,21 @@ def classify_regions(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return matched.withColumns(derived(region="rule.label", matched_pattern="rule.pattern")).drop("rule")
 
 
-def classify_brands(orders: DataFrame, items: DataFrame, stores: DataFrame, rules: DataFrame) -> DataFrame:
-    """Set ``brand`` from the best brand rule over an order's item names, else from its store.
-
-    Also adds ``matched_pattern``, and ``changed`` for orders whose brand was another before.
-    """
-    winners = (
+def brand_rules_won(items: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per ``order_id`` with a matching item name, the best brand ``rule`` over all its items."""
+    return (
         with_best_rule(items.selectExpr("order_id", "item_name"), "item_name", rules, "brand")
         .where("rule IS NOT NULL")
         .groupBy("order_id")
         .agg(*named(rule=best_of("rule")))
     )
+
+
+def classify_brands(orders: DataFrame, winners: DataFrame, stores: DataFrame) -> DataFrame:
+    """Set ``brand`` from an order's row in ``brand_rules_won``, else from its store.
+
+    Also adds ``matched_pattern``, and ``changed`` for orders whose brand was another before.
+    """
     brand = "coalesce(rule.label, store_brand)"
     return (
         orders.join(winners, "order_id", "left")
@@ -72,10 +76,10 @@ def fill_sites(
 
 
 def classify(
-    orders: DataFrame, items: DataFrame, stores: DataFrame, rules: DataFrame, brand_sites: Mapping[str, str] | None
+    orders: DataFrame, brands: DataFrame, stores: DataFrame, rules: DataFrame, brand_sites: Mapping[str, str] | None
 ) -> DataFrame:
     """Set brand and region, and fill missing sites unless ``brand_sites`` is None."""
-    orders = classify_brands(orders, items, stores, rules).drop("matched_pattern", "changed")
+    orders = classify_brands(orders, brands, stores).drop("matched_pattern", "changed")
     if brand_sites is not None:
         orders = fill_sites(orders, stores, brand_sites).drop("filled")
     return classify_regions(orders, rules).drop("matched_pattern")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.payload import as_instant, is_missing, is_number, parsed
-from tillhouse.functions.sql import derived, named, one_of
+from tillhouse.functions.sql import derived, named, one_of, rows_of, struct_of
 from tillhouse.operators import feed_a, feed_b
 from tillhouse.sources.schemas import FEED_PAYLOAD
 
@@ -19,6 +21,8 @@ CUSTOMER_KEY = ["store_id", "source_customer_id"]
 # The last fetch wins, so versions are ordered by arrival and never by a payload's own times.
 VERSION = "struct(received_at, event_id)"
 
+_CHECKED = ("source_order_id", "created_at", "completed_at")
+_ANONYMOUS = ("", "0")
 _MAPPINGS = (
     (feed_a.FEEDS, feed_a.FIELDS),
     ((feed_b.SALE,), feed_b.SALE_FIELDS),
@@ -36,21 +40,19 @@ def _shared_fields() -> dict[str, str]:
     return shared | {"created_at": as_instant("doc.created_at"), "completed_at": as_instant("doc.updated_at")}
 
 
-_GOOD_VALUES = " AND ".join(
-    f"({is_missing(leaf)} OR {readable})"
-    for leaf, readable in (
-        ("doc.total", is_number("doc.total")),
-        ("doc.total_amount", is_number("doc.total_amount")),
-        ("doc.created_at", "created_at IS NOT NULL"),
-        ("doc.updated_at", "completed_at IS NOT NULL"),
-    )
+# What the checks need to know about a payload besides its mapped columns.
+_FORM = struct_of(
+    good_totals=" AND ".join(f"({is_missing(leaf)} OR {is_number(leaf)})" for leaf in ("doc.total", "doc.total_amount")),
+    has_created=f"NOT {is_missing('doc.created_at')}",
+    has_updated=f"NOT {is_missing('doc.updated_at')}",
 )
 _REASON = f"""CASE
     WHEN store_id IS NULL THEN 'unknown_store'
     WHEN feed IS NULL OR NOT {one_of("feed", ALL_FEEDS)} THEN 'unknown_feed'
-    WHEN doc IS NULL THEN 'bad_json'
+    WHEN form IS NULL THEN 'bad_json'
     WHEN coalesce(source_order_id, '') = '' THEN 'missing_id'
-    WHEN NOT ({_GOOD_VALUES}) THEN 'bad_value' END"""
+    WHEN NOT form.good_totals OR (form.has_created AND created_at IS NULL)
+        OR (form.has_updated AND completed_at IS NULL) THEN 'bad_value' END"""
 
 
 def with_store(events: DataFrame, stores: DataFrame) -> DataFrame:
@@ -58,19 +60,20 @@ def with_store(events: DataFrame, stores: DataFrame) -> DataFrame:
     return events.join(stores.selectExpr("store_code", "store_id"), "store_code", "left")
 
 
-def snapshots(events: DataFrame, stores: DataFrame) -> DataFrame:
-    """Parse and check every event, and add the order columns that its payload gives.
+def snapshots(events: DataFrame, stores: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Parse and check every event, and add the order ``columns`` that its payload gives; by default all.
 
     ``reason`` says why an event is unsound and is null otherwise; no payload raises an error.
-    Feed B codes are still untranslated. Columns that a caller does not use are never computed.
+    Feed B codes are still untranslated.
     """
+    fields = {c: sql for c, sql in _shared_fields().items() if columns is None or c in (*columns, *_CHECKED)}
+    final = {"reason": _REASON}
+    if "source_customer_id" in fields:
+        final["source_customer_id"] = f"if({one_of('source_customer_id', _ANONYMOUS)}, NULL, source_customer_id)"
     documents = with_store(events, stores).selectExpr("*", f"{parsed('payload', FEED_PAYLOAD)} AS doc")
-    anonymous_as_null = "if(source_customer_id IN ('', '0'), NULL, source_customer_id)"
-    return (
-        documents.select("*", *named(**_shared_fields()))
-        .withColumns(derived(reason=_REASON, source_customer_id=anonymous_as_null))
-        .drop("doc")
-    )
+    # A one-row generator again, so that filters on these columns do not compute them a second time.
+    mapped = documents.selectExpr("* EXCEPT (doc)", rows_of([struct_of(**fields, form=f"if(doc IS NULL, NULL, {_FORM})")]))
+    return mapped.withColumns(derived(**final)).drop("form")
 
 
 def sound(snapshots: DataFrame) -> DataFrame:

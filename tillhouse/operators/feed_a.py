@@ -8,7 +8,7 @@ from __future__ import annotations
 from tillhouse.functions.numbers import COORDINATE, MONEY
 from tillhouse.functions.payload import UNROUNDED, as_amount, as_code, as_count, as_readable, as_text
 from tillhouse.functions.sql import struct_of
-from tillhouse.sources.schemas import FEED_A_ITEM
+from tillhouse.sources.schemas import FEED_ITEM, ORDER_LINE
 
 LIVE, HISTORY = "polling", "backfill"
 FEEDS = (LIVE, HISTORY)
@@ -20,28 +20,6 @@ def _sum_of(entries: str, field: str) -> str:
     return f"coalesce(try_cast(aggregate({entries}, CAST(0 AS {UNROUNDED}), {step}) AS {MONEY}), 0)"
 
 
-def _nodes(items: str, path_prefix: str) -> str:
-    """The objects in a JSON list of items, each with its dotted path."""
-    listed = f"coalesce(try_cast({items} AS array<{FEED_A_ITEM.simpleString()}>), array())"
-    node = struct_of(path=f"concat({path_prefix}, string(place))", item="child")
-    return f"filter(transform({listed}, (child, place) -> {node}), found -> found.item IS NOT NULL)"
-
-
-def _all_nodes() -> str:
-    """The items at every depth, gathered level by level inside the row.
-
-    Each level opens a JSON list, so the payload's count of "[" bounds the depth. A recursive
-    query would instead run one Spark job per level of the deepest order in the whole table.
-    """
-    levels = "sequence(0, octet_length(payload) - octet_length(replace(payload, '[', '')))"
-    children = _nodes("parent.item.items", "concat(parent.path, '.')")
-    start = struct_of(seen="top", level="top")
-    deeper = f"flatten(transform(walk.level, parent -> {children}))"
-    step = f"transform(array({deeper}), next -> {struct_of(seen='concat(walk.seen, next)', level='next')})[0]"
-    walk = f"aggregate({levels}, {start}, (walk, unused) -> if(size(walk.level) = 0, walk, {step})).seen"
-    return f"""transform(array({_nodes("doc.items", "''")}), top -> {walk})[0]"""
-
-
 def _addons(options: str) -> str:
     # An explicit null unit price stays null; only an absent one falls back to the total.
     price = f"if(option.unit_price IS NULL, {as_amount('option.total_price')}, {as_amount('option.unit_price')})"
@@ -52,18 +30,34 @@ def _addons(options: str) -> str:
     return f"coalesce(array_compact({listed}), array())"
 
 
-def _items() -> str:
+def _level(entries: str, path_prefix: str) -> str:
+    """The objects of one item list, each as its finished ``item`` and its still unread ``children``."""
     item = struct_of(
-        item_path="node.path",
-        source_item_id=as_code("node.item.item_id"),
-        item_name=as_text("node.item.name"),
-        category=as_text("node.item.kind"),
-        quantity=as_count("node.item.quantity"),
-        unit_price=as_amount("node.item.unit_price"),
-        total=as_amount("node.item.total_price"),
-        addons=_addons("node.item.options"),
+        item_path=f"concat({path_prefix}, string(spot))",
+        source_item_id=as_code("entry.item_id"),
+        item_name=as_text("entry.name"),
+        category=as_text("entry.kind"),
+        quantity=as_count("entry.quantity"),
+        unit_price=as_amount("entry.unit_price"),
+        total=as_amount("entry.total_price"),
+        addons=_addons("entry.options"),
     )
-    return f"transform({_all_nodes()}, node -> {item})"
+    node = struct_of(item=item, children="entry.items")
+    return f"coalesce(array_compact(transform({entries}, (entry, spot) -> if(entry IS NULL, NULL, {node}))), array())"
+
+
+def _items() -> str:
+    """The items at every depth, gathered level by level inside the row.
+
+    Each level opens a JSON list, so the payload's count of "[" bounds the depth. A recursive
+    query would instead run one Spark job per level of the deepest order in the whole table.
+    """
+    levels = "sequence(0, octet_length(payload) - octet_length(replace(payload, '[', '')))"
+    children = _level(f"try_cast(parent.children AS array<{FEED_ITEM.simpleString()}>)", "parent.item.item_path, '.'")
+    deeper = f"flatten(transform(filter(walk.level, node -> node.children IS NOT NULL), parent -> {children}))"
+    start = struct_of(done=f"CAST(array() AS array<{ORDER_LINE}>)", level=_level("doc.items", "''"))
+    step = struct_of(done="concat(walk.done, walk.level.item)", level=deeper)
+    return f"aggregate({levels}, {start}, (walk, unused) -> if(size(walk.level) = 0, walk, {step})).done"
 
 
 def _address() -> str:
@@ -88,7 +82,7 @@ FIELDS = {
     "order_type": as_text("doc.order_type"),
     "channel": as_text("doc.sales_channel"),
     # A combo's price covers its children, so only the top level is added up.
-    "subtotal": _sum_of("try_cast(doc.items AS array<struct<total_price: variant>>)", "total_price"),
+    "subtotal": _sum_of("doc.items", "total_price"),
     "delivery_fee": f"coalesce({as_amount('doc.delivery_fee')}, 0)",
     "discount": _sum_of("doc.discounts", "total"),
     "total": f"coalesce({as_amount('doc.total')}, 0)",

@@ -12,7 +12,6 @@ from tillhouse.functions.numbers import MONEY
 from tillhouse.functions.payload import as_amount, as_code, as_count, as_text
 from tillhouse.functions.sql import derived, struct_of
 from tillhouse.operators.lookups import with_rule
-from tillhouse.sources.schemas import FEED_B_ITEM
 
 SALE, ITEM_LIST = "pos_sale", "pos_items"
 FEEDS = (SALE, ITEM_LIST)
@@ -47,7 +46,7 @@ def _items() -> str:
         total=f"try_cast({quantity} * {unit_price} AS {MONEY})",
         addons=_undeleted("line.choices", "choice", addon),
     )
-    return _undeleted(f"try_cast(doc.items AS array<{FEED_B_ITEM.simpleString()}>)", "line", item)
+    return _undeleted("doc.items", "line", item)
 
 
 _SALE_ID = f"left({as_code('doc.id_sale')}, 50)"

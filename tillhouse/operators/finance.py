@@ -14,10 +14,9 @@ from tillhouse.functions.numbers import MONEY_SUM, TENTHS, money_sum, percent_of
 from tillhouse.functions.sql import derived, literal, named, rows_of, struct_of
 from tillhouse.functions.text import spelling
 from tillhouse.operators.enrichment import with_product
-from tillhouse.operators.filters import DELIVERY, Scope, valid_orders
+from tillhouse.operators.filters import DELIVERY, Scope, items_of, valid_orders
 from tillhouse.operators.grouping import each_and_overall, padded, per_scope, stacked, with_totals
 from tillhouse.operators.lookups import with_setting
-from tillhouse.operators.menu import items_of
 from tillhouse.operators.posts import PNL_SUBJECTS
 
 LOW_COST_COVERAGE_PCT = 90
@@ -56,16 +55,13 @@ def _summed(columns: Sequence[str]) -> dict[str, str]:
 def _goods(
     sold: DataFrame, items: DataFrame, settings: DataFrame, keys: Sequence[str], aliases: DataFrame | None
 ) -> DataFrame:
-    """Item revenue per key, and the revenue and cost of the items that have a cost."""
-    products = items.withColumns(derived(product=spelling("item_name"))) if aliases is None else with_product(items, aliases)
-    # Costs are looked up before the join with the orders, so no item name is shuffled.
-    amounts = with_setting(products, settings, "product_cost", "product", "cost").selectExpr(
-        "order_id",
-        "total AS item_revenue",
-        "if(cost IS NULL, NULL, total) AS mapped_revenue",
-        "quantity * cost AS mapped_cogs",
+    """Per key and item name: its revenue, and its revenue and cost again if it has a cost."""
+    # Reducing by raw name first means that each distinct name is cleaned and looked up only once.
+    names = items_of(sold, items, keys).groupBy(*keys, "item_name").agg(*named(units="sum(quantity)", total="sum(total)"))
+    products = names.withColumns(derived(product=spelling("item_name"))) if aliases is None else with_product(names, aliases)
+    return with_setting(products, settings, "product_cost", "product", "cost").selectExpr(
+        *keys, "total AS item_revenue", "if(cost IS NULL, NULL, total) AS mapped_revenue", "units * cost AS mapped_cogs"
     )
-    return items_of(sold, amounts, keys).groupBy(*keys).agg(*named(**_summed(_GOODS)))
 
 
 def _takings(sold: DataFrame, settings: DataFrame, keys: Sequence[str]) -> DataFrame:

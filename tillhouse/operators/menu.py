@@ -12,7 +12,7 @@ from tillhouse.functions.numbers import MONEY_SUM, half_even, percent_of_positiv
 from tillhouse.functions.sql import literal, named
 from tillhouse.functions.text import folded
 from tillhouse.operators.enrichment import drop_hidden, with_product
-from tillhouse.operators.filters import valid_orders
+from tillhouse.operators.filters import items_of, valid_orders
 from tillhouse.operators.grouping import largest, stacked, top
 from tillhouse.operators.lookups import with_setting
 
@@ -26,16 +26,6 @@ DECLINING_BELOW_PCT = 60
 STALE_COST_DAYS = 60
 
 
-def items_of(orders: DataFrame, items: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """The items of the given orders, with the ``carried`` order columns.
-
-    Items have no date, but ids mostly grow with time. The lowest order id is therefore pushed
-    into the scan, which skips most history before the join. The result does not depend on it.
-    """
-    from_lowest = F.expr("order_id") >= orders.selectExpr("min(order_id)").scalar()
-    return items.where(from_lowest).join(orders.selectExpr("order_id", *carried), "order_id")
-
-
 def product_totals(sold: DataFrame, rules: DataFrame, by: Sequence[str] = ("product",), **folds: str) -> DataFrame:
     """Per product, its ``display_name`` and each column of ``folds`` reduced by 'sum' or 'max'.
 

@@ -11,10 +11,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.sql import derived, literal, named, one_of, struct_of
+from tillhouse.functions.sql import derived, literal, named, struct_of
 from tillhouse.operators import feed_a, feed_b
 from tillhouse.operators.events import ORDER_KEY, item_rows
 from tillhouse.operators.numbering import with_new_ids
+from tillhouse.sources.schemas import ORDER_MONTH
 
 # What a later event may overwrite: a feed B sale only the outcome, a feed A poll the details too.
 OUTCOME = ["status", "total", "completed_at"]
@@ -80,12 +81,25 @@ def named_by(table: DataFrame, snapshots: DataFrame) -> DataFrame:
     return table.join(snapshots.selectExpr(*ORDER_KEY).distinct(), ORDER_KEY, "left_semi")
 
 
+def stored_orders_named(orders: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The stored orders that the snapshots name.
+
+    In a partitioned table, a scan of the key columns first finds the few months that hold them,
+    and whole rows are read only from those.
+    """
+    if ORDER_MONTH in orders.columns:
+        months = [month for (month,) in named_by(orders, snapshots).selectExpr(ORDER_MONTH).distinct().collect()]
+        tests = (f"{ORDER_MONTH} IS NULL" if month is None else f"{ORDER_MONTH} = {literal(month)}" for month in months)
+        orders = orders.where(" OR ".join(tests) or "false")
+    return named_by(orders, snapshots)
+
+
 def match_stored(digests: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Add each digest's ``stored`` order, and settle its origin once the order exists.
 
-    ``orders`` should be narrowed with ``named_by`` first.
+    ``orders`` should be narrowed with ``stored_orders_named`` first, and ``items`` to theirs.
     """
-    stocked = items.join(orders, "order_id", "left_semi").selectExpr("order_id", "true AS has_items").distinct()
+    stocked = items.selectExpr("order_id", "true AS has_items").distinct()
     stored = orders.join(stocked, "order_id", "left").selectExpr(*ORDER_KEY, "struct(*) AS stored")
     exists = "stored IS NOT NULL OR opening IS NOT NULL"
     return digests.join(stored, ORDER_KEY, "left").withColumns(
@@ -127,8 +141,9 @@ def order_changes(matched: DataFrame, stores: DataFrame, replay: Replay = LIVE)
             **{c: f"if(is_new, opening.{c}, NULL)" for c in CONTACT},
             opened="if(is_new, struct(opening.version.received_at, opening.version.event_id), NULL)",
             created_at=initial("created_at"),
+            brand="stored.brand",
             # History does not say where an order was made; ``fill_sites`` settles that later.
-            site=f"if(is_new, if({one_of('opening.feed', [feed_a.HISTORY])}, NULL, store_site), stored.site)",
+            site=f"if(is_new, if(opening.feed = '{feed_a.HISTORY}', NULL, store_site), stored.site)",
             **{c: f"if(sold_last, sold.{c}, {polled(c)})" for c in OUTCOME},
             **{c: polled(c) for c in DETAILS},
             **{c: f"if(located IS NULL, {kept}, located.{c})" for c, kept in unlocated.items()},

@@ -7,6 +7,8 @@ point order.
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
@@ -16,8 +18,9 @@ from tillhouse.operators.lookups import rules_of
 
 # Up to this many rules become one expression that needs no shuffle; more are matched by a join.
 MAX_INLINE_RULES = 1_000
+_FAMILY_LENGTH = 3
 _GRAM_LENGTH = 5
-_NO_MATCH = "CAST(NULL AS struct<pattern: string, label: string>)"
+_RULE = "struct<pattern: string, label: string>"
 
 
 def with_best_rule(rows: DataFrame, text: str, rules: DataFrame, kind: str) -> DataFrame:
@@ -48,14 +51,21 @@ def _prepared(rules: DataFrame) -> DataFrame:
 
 
 def _match_inline(rows: DataFrame, text: str, rules: Sequence[Row]) -> DataFrame:
-    branches = "".join(
-        f" WHEN contains(t, {literal(rule.anchor)}) AND t RLIKE r'{rule.regex}'"
-        f" THEN {struct_of(pattern=literal(rule.pattern), label=literal(rule.label))}"
-        for rule in sorted(rules, key=lambda rule: (-len(rule.pattern), rule.pattern))
-    )
-    best = f"CASE WHEN t IS NULL THEN {_NO_MATCH}{branches} END"
+    """Rules whose anchors start alike share one substring test, which rules out most of them at once."""
+    ranked = sorted(rules, key=lambda rule: (-len(rule.pattern), rule.pattern))
+    families: dict[str, str] = defaultdict(str)
+    for rank, rule in enumerate(ranked):
+        test = f"contains(t, {literal(rule.anchor)})"
+        if rule.pattern != f"%{rule.anchor}%":
+            test += f" AND t RLIKE r'{rule.regex}'"
+        families[rule.anchor[:_FAMILY_LENGTH]] += f" WHEN {test} THEN {rank}"
+    ranks = "".join(f", if(contains(t, {literal(start)}), CASE{tests} END, NULL)" for start, tests in families.items())
+    best = f"if(t IS NULL, NULL, least({len(ranked)}, NULL{ranks}))"
+    listed = json.dumps([{"pattern": rule.pattern, "label": rule.label} for rule in ranked], ensure_ascii=False)
     # As a generator the match is evaluated once per row, even if a later filter uses its result.
-    return rows.selectExpr("*", f"explode(transform(array(lower({text})), t -> {best})) AS rule")
+    return rows.selectExpr("*", f"explode(transform(array(lower({text})), t -> {best})) AS _rank").selectExpr(
+        "* EXCEPT (_rank)", f"get(from_json({literal(listed)}, 'array<{_RULE}>'), _rank) AS rule"
+    )
 
 
 def _match_by_join(rows: DataFrame, text: str, rules: DataFrame) -> DataFrame:

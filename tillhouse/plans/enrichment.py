@@ -20,15 +20,14 @@ from tillhouse.sources.files import spread
 from tillhouse.sources.warehouse import Commit, Warehouse
 
 
-def _assign(commit: Commit, name: str, assignments: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Publish per-order ``assignments`` under ``name`` and copy their ``columns`` into the orders."""
-    commit.replace(name, assignments)
-    orders = commit.warehouse["food_orders"]
-    assigned = commit.written(name).selectExpr("order_id", *columns)
-    in_order = dict.fromkeys([*orders.columns, *columns])
-    updated = orders.drop(*columns).join(assigned, "order_id").selectExpr(*in_order)
-    commit.replace("food_orders", updated)
-    return updated
+def _publish(commit: Commit, enriched: DataFrame, column: str, shown: Sequence[str], counted: str = "true") -> DataFrame:
+    """Publish the orders, the ``shown`` columns per order, and counts per ``column``; return the second."""
+    kept = dict.fromkeys([*commit.warehouse["food_orders"].columns, column])
+    commit.replace("food_orders", enriched.selectExpr(*kept))
+    commit.replace(f"order_{column}s", enriched.selectExpr("order_id", *shown, "order_type", "total"))
+    assigned = commit.written(f"order_{column}s")
+    commit.replace(f"{column}_counts", enrichment.orders_per(assigned.where(counted), column))
+    return assigned.selectExpr("order_id", *shown)
 
 
 def address_backfill(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -37,31 +36,24 @@ def address_backfill(spark: SparkSession, source: str, target: str | None = None
     with tables.commit() as commit:
         snapshots = screen(commit, select_events(tables["feed_events"], feed_a.FEEDS), ["address"])
         located = enrichment.refresh_addresses(tables["food_orders"], snapshots)
-        orders = _assign(commit, "order_addresses", located.selectExpr("order_id", "refreshed", *ADDRESS), ADDRESS)
-        commit.replace("deliveries_per_neighborhood", enrichment.orders_per(orders.where(DELIVERY), "neighborhood"))
-    return tables["order_addresses"]
+        return _publish(commit, located, "neighborhood", ["refreshed", *ADDRESS], counted=DELIVERY)
 
 
 def region_reclassify(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Classify every stored address by the current region rules, replacing earlier regions."""
     tables = Warehouse.for_job(spark, source, target)
-    classified = enrichment.classify_regions(spread(tables["food_orders"]), tables["lookup_rules"])
     with tables.commit() as commit:
-        regions = classified.selectExpr("order_id", "region", "matched_pattern")
-        orders = _assign(commit, "order_regions", regions, ["region"])
-        commit.replace("deliveries_per_region", enrichment.orders_per(orders.where(DELIVERY), "region"))
-    return tables["order_regions"]
+        classified = enrichment.classify_regions(tables["food_orders"], tables["lookup_rules"])
+        return _publish(commit, classified, "region", ["region", "matched_pattern"], counted=DELIVERY)
 
 
 def brand_reclassify(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Assign every order to a brand from the names of its items."""
     tables = Warehouse.for_job(spark, source, target)
-    classified = enrichment.classify_brands(*tables.read("food_orders", "order_items", "stores", "lookup_rules"))
     with tables.commit() as commit:
-        brands = classified.selectExpr("order_id", "brand", "matched_pattern", "changed")
-        orders = _assign(commit, "order_brands", brands, ["brand"])
-        commit.replace("orders_per_brand", enrichment.orders_per(orders, "brand"))
-    return tables["order_brands"]
+        winners = commit.stage(enrichment.brand_rules_won(tables["order_items"], tables["lookup_rules"]))
+        classified = enrichment.classify_brands(tables["food_orders"], winners, tables["stores"])
+        return _publish(commit, classified, "brand", ["brand", "matched_pattern", "changed"])
 
 
 def site_backfill(
@@ -74,13 +66,9 @@ def site_backfill(
 ) -> DataFrame:
     """Give a site to orders that were loaded without one, from their brand or their store."""
     tables = Warehouse.for_job(spark, source, target)
-    filled = enrichment.fill_sites(tables["food_orders"], tables["stores"], brand_sites, store_codes)
-    tables.publish(
-        food_orders=filled.drop("filled"),
-        order_sites=filled.selectExpr("order_id", "site", "filled"),
-        orders_per_site=enrichment.orders_per(filled, "site"),
-    )
-    return tables["order_sites"]
+    with tables.commit() as commit:
+        filled = enrichment.fill_sites(tables["food_orders"], tables["stores"], brand_sites, store_codes)
+        return _publish(commit, filled, "site", ["site", "filled"])
 
 
 def unmatched_addresses(spark: SparkSession, source: str, *, k: int = 25) -> DataFrame:

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.clock import Clock, Period
 from tillhouse.functions.numbers import MONEY_SUM
-from tillhouse.functions.sql import derived, one_of
+from tillhouse.functions.sql import one_of
 from tillhouse.operators import customer_merge as customers
 from tillhouse.operators import enrichment, events, feed_a, feed_b, order_merge, posts, sales
 from tillhouse.operators.events import ORDER_KEY
 from tillhouse.plans import loading
 from tillhouse.plans.arguments import among, in_range
 from tillhouse.plans.defaults import BRAND_SITES, CLOCK
-from tillhouse.plans.loading import LAST_LOAD, OrderBook, screen, select_events
+from tillhouse.plans.loading import LAST_LOAD, Load, OrderBook, screen, select_events
 from tillhouse.sources.event_log import read_events
 from tillhouse.sources.warehouse import Warehouse, upserted
 
@@ -47,7 +47,7 @@ _ORDER_COLUMNS = [
 
 def _sync(tables: Warehouse, feeds: tuple[str, ...], store: str | None) -> Warehouse:
     with tables.commit() as commit:
-        loading.apply(commit, screen(commit, select_events(tables["feed_events"], feeds, store)))
+        loading.apply(commit, screen(commit, select_events(tables["feed_events"], feeds, store)), feeds)
     return tables
 
 
@@ -95,7 +95,7 @@ def feed_a_backfill(
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
         history = screen(commit, select_events(tables["feed_events"], [feed_a.HISTORY], store))
-        loading.apply(commit, history.where(window.holds()))
+        loading.apply(commit, history.where(window.holds()), [feed_a.HISTORY])
     return tables[LAST_LOAD].selectExpr(
         *_ORDER_COLUMNS, "bigint(size(items)) AS item_rows", "bigint(size(flatten(items.addons))) AS addon_rows"
     )
@@ -144,14 +144,14 @@ def feed_b_range_reload(
     if dates is not None and months is not None:
         raise ValueError("give dates or months, not both")
     window = clock.period(dates or "last_month") if months is None else _last_months(clock, months)
-    wanted = one_of("feed", RELOAD_PARTS[among("part", part, RELOAD_PARTS)])
+    feeds = RELOAD_PARTS[among("part", part, RELOAD_PARTS)]
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
         snapshots = screen(commit, select_events(tables["feed_events"], feed_b.FEEDS, store))
         in_window = snapshots.where(f"feed = '{feed_b.SALE}' AND {window.holds()}")
         their_lists = order_merge.named_by(snapshots.where(f"feed = '{feed_b.ITEM_LIST}'"), in_window)
         commit.replace("reloaded_orders", in_window.selectExpr(*ORDER_KEY).distinct())
-        loading.apply(commit, in_window.unionByName(their_lists).where(wanted))
+        loading.apply(commit, in_window.unionByName(their_lists).where(one_of("feed", feeds)), feeds)
 
     loaded = tables[LAST_LOAD].selectExpr("order_id", "is_new", "items IS NOT NULL AS refilled")
     orders = tables["food_orders"].join(tables["reloaded_orders"], ORDER_KEY, "left_semi")
@@ -187,7 +187,7 @@ def ingest_quarantine(spark: SparkSession, source: str, target: str | None = Non
     tables = Warehouse.for_job(spark, source, target)
     landed = select_events(tables["feed_events"])
     with tables.commit() as commit:
-        commit.upsert("quarantine", events.rejected(events.snapshots(landed, tables["stores"])), ["event_id"])
+        commit.upsert("quarantine", events.rejected(events.snapshots(landed, tables["stores"], [])), ["event_id"])
         commit.replace("sound_events", landed.join(commit.written("quarantine"), "event_id", "left_anti"))
     return tables["quarantine"]
 
@@ -195,16 +195,15 @@ def ingest_quarantine(spark: SparkSession, source: str, target: str | None = Non
 def ingest_audit(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Count per store and feed the events that a load would insert, update, skip or reject."""
     tables = Warehouse.for_job(spark, source, target)
-    snapshots = events.snapshots(select_events(tables["feed_events"]), tables["stores"])
+    snapshots = events.snapshots(select_events(tables["feed_events"]), tables["stores"], [])
     tables.publish(ingest_audit=events.audit(snapshots, tables["food_orders"]))
     return tables["ingest_audit"]
 
 
 def _items_of_every_version(tables: Warehouse, feeds: tuple[str, ...]) -> DataFrame:
-    """The items of each sound event. Dropping repeated rows also spreads the parsing over the cores."""
+    """The items of each sound event, repeated rows counting once."""
     landed = tables["feed_events"].where(one_of("feed", feeds)).distinct()
-    of_sound = derived(items="if(reason IS NULL, items, NULL)")
-    return events.item_rows(events.snapshots(landed, tables["stores"]).withColumns(of_sound), "event_id", *ORDER_KEY)
+    return events.item_rows(events.sound(events.snapshots(landed, tables["stores"], ["items"])), "event_id", *ORDER_KEY)
 
 
 def combo_tree_flatten(spark: SparkSession, source: str) -> DataFrame:
@@ -231,10 +230,8 @@ def warehouse_rebuild(spark: SparkSession, source: str, target: str | None = Non
     nothing = OrderBook.empty(spark)
     with tables.commit() as commit:
         snapshots = screen(commit, select_events(landed))
-        matched = loading.match(nothing, snapshots, order_merge.FROM_LOG)
-        orders, items, diners = loading.prepare(commit, nothing, snapshots, matched, order_merge.FROM_LOG).changed
-        orders = enrichment.classify(orders, items, tables["stores"], tables["lookup_rules"], BRAND_SITES)
-        OrderBook(orders, items, diners).replace_all(commit)
+        matched = nothing.match(snapshots, order_merge.FROM_LOG)
+        Load(commit, nothing, snapshots, matched, order_merge.FROM_LOG).rewrite(None, BRAND_SITES)
     return order_merge.with_item_totals(tables["food_orders"], tables["order_items"]).selectExpr(
         *ORDER_KEY, "created_at", "status", "total", "item_rows", "brand", "region"
     )
@@ -257,11 +254,8 @@ def nightly_refresh(
         commit.replace("rejected_settings", posts.rejects(changes))
 
         snapshots = screen(commit, select_events(tables["feed_events"]))
-        matched = loading.match(stored, snapshots.where(recent_or_live), order_merge.FEED_BY_FEED)
-        orders, items, diners = loading.prepare(commit, stored, snapshots, matched, order_merge.FEED_BY_FEED).merged()
-        orders = enrichment.refresh_addresses(orders, snapshots).drop("refreshed")
-        orders = enrichment.classify(orders, items, tables["stores"], tables["lookup_rules"], BRAND_SITES)
-        OrderBook(orders, items, diners).replace_all(commit)
+        matched = stored.match(snapshots.where(recent_or_live), order_merge.FEED_BY_FEED)
+        Load(commit, stored, snapshots, matched, order_merge.FEED_BY_FEED).rewrite(snapshots, BRAND_SITES)
 
         refreshed = (commit.written(name) for name in ("food_orders", "order_items", "shop_settings"))
         commit.replace("daily_brand_sales", sales.daily_brand_sales(*refreshed, clock))

@@ -1,16 +1,19 @@
-"""The steps that every load of feed events shares, in batch or in a stream."""
+"""The steps that every load of feed events shares, in batch or in a stream.
+
+``screen`` parses the events once, ``OrderBook.match`` reduces them to one digest per order,
+``Load`` works out the changed rows, and its ``upsert`` or ``rewrite`` publishes them.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql import derived, literal, one_of
 from tillhouse.operators import customer_merge, enrichment, events, feed_b, order_merge
-from tillhouse.operators.grouping import stacked
+from tillhouse.operators.filters import items_of
 from tillhouse.operators.numbering import with_new_ids
 from tillhouse.operators.order_merge import LIVE, Replay
 from tillhouse.sources import files, schemas
@@ -18,45 +21,7 @@ from tillhouse.sources.warehouse import Commit, Warehouse, upserted
 
 # The orders that the latest load inserted or updated, as ``order_merge.order_changes`` gives them.
 LAST_LOAD = "last_load"
-
-
-class OrderBook(NamedTuple):
-    """The fact tables, or the rows that a load changes in them."""
-
-    food_orders: DataFrame
-    order_items: DataFrame
-    diners: DataFrame
-
-    @classmethod
-    def of(cls, tables: Warehouse) -> OrderBook:
-        return cls(*(tables[name] for name in cls._fields))
-
-    @classmethod
-    def empty(cls, spark: SparkSession) -> OrderBook:
-        return cls(*(files.empty_table(spark, schemas.TABLES[name]) for name in cls._fields))
-
-    def replace_all(self, commit: Commit) -> None:
-        """Publish these as the whole tables, and the add-ons of the items with them."""
-        for name, rows in self._asdict().items():
-            commit.replace(name, rows)
-        commit.replace("order_addons", order_merge.flat_addons(self.order_items))
-
-
-@dataclass(frozen=True)
-class Load:
-    """The ``changed`` rows of a load, and the ids of the orders whose items it ``refilled``."""
-
-    stored: OrderBook
-    changed: OrderBook
-    refilled: DataFrame
-
-    def merged(self) -> OrderBook:
-        """The whole tables after the load."""
-        return OrderBook(
-            upserted(self.stored.food_orders, self.changed.food_orders, ["order_id"]),
-            upserted(self.stored.order_items, self.changed.order_items, ["order_id"], self.refilled),
-            upserted(self.stored.diners, self.changed.diners, ["customer_id"]),
-        )
+_LAST_CUSTOMERS = "last_load_customers"
 
 
 def select_events(landed: DataFrame, feeds: Sequence[str] | None = None, store: str | None = None) -> DataFrame:
@@ -73,60 +38,103 @@ def screen(commit: Commit, landed: DataFrame, columns: Sequence[str] | None = No
 
     ``columns`` names the order columns that the caller needs; by default all, with codes translated.
     """
-    tables = commit.warehouse
-    parsed = events.snapshots(landed, tables["stores"])
+    parsed = events.snapshots(landed, commit.warehouse["stores"], columns)
     if columns is None:
-        parsed = feed_b.translate_codes(parsed, tables["lookup_rules"])
-    else:
-        parsed = parsed.selectExpr(*landed.columns, *events.ORDER_KEY, "reason", *columns)
+        parsed = feed_b.translate_codes(parsed, commit.warehouse["lookup_rules"])
     staged = commit.stage(parsed.withColumns(derived(payload="if(reason IS NULL, NULL, payload)")))
     commit.upsert("quarantine", events.rejected(staged), ["event_id"])
     return events.sound(staged)
 
 
-def match(stored: OrderBook, snapshots: DataFrame, replay: Replay = LIVE, earlier: DataFrame | None = None) -> DataFrame:
-    """The digests of the snapshots, each with its stored order."""
-    orders = order_merge.named_by(stored.food_orders, snapshots)
-    return order_merge.match_stored(order_merge.digests(snapshots, replay, earlier), orders, stored.order_items)
-
-
-def prepare(commit: Commit, stored: OrderBook, snapshots: DataFrame, matched: DataFrame, replay: Replay = LIVE) -> Load:
-    """Work out the rows that change, give the new ones ids, and record the load and its counts."""
-    changes = order_merge.order_changes(matched, commit.warehouse["stores"], replay)
-    # New ids also avoid those of orphaned items, which would otherwise join a new order.
-    taken = [stored.food_orders, stored.order_items]
-    commit.replace(LAST_LOAD, with_new_ids(changes, "order_id", events.ORDER_KEY, taken))
-    changes = commit.written(LAST_LOAD)
-    commit.replace("load_report", order_merge.load_report(changes))
-
-    contacts = customer_merge.contacts(snapshots, changes.where("is_new"))
-    customers = commit.stage(customer_merge.changed_customers(contacts, stored.diners, stored.food_orders))
-    orders = customer_merge.with_customer_ids(changes, customers).withColumns(derived(brand="string(NULL)"))
-    changed = OrderBook(
-        orders.selectExpr(*(column for column in stored.food_orders.columns if column in orders.columns)),
-        order_merge.new_items(changes, stored.order_items),
-        customers,
-    )
-    return Load(stored, changed, changes.where("items IS NOT NULL").selectExpr("order_id"))
-
-
-def upsert(commit: Commit, load: Load, brand_sites: Mapping[str, str] | None = None) -> None:
-    """Classify the changed orders and upsert all changed rows. Sites are filled if ``brand_sites`` is given."""
-    tables, (orders, items, customers) = commit.warehouse, load.changed
-    commit.upsert("diners", customers, ["customer_id"])
-    commit.upsert("order_items", items, ["order_id"], load.refilled)
-    if tables.find("order_addons") is None:
-        commit.replace("order_addons", order_merge.flat_addons(load.merged().order_items))
-    else:
-        commit.upsert("order_addons", order_merge.flat_addons(items), ["order_id"], load.refilled)
-
-    keeping = commit.written(LAST_LOAD).where("items IS NULL")
-    all_items = stacked(items, load.stored.order_items.join(keeping, "order_id", "left_semi"))
-    classified = enrichment.classify(orders, all_items, tables["stores"], tables["lookup_rules"], brand_sites)
-    commit.upsert("food_orders", classified, ["order_id"])
-
-
-def apply(commit: Commit, snapshots: DataFrame) -> None:
-    """Load sound snapshots into the stored orders, items, add-ons and customers."""
+class OrderBook(NamedTuple):
+    """The stored fact tables that a load starts from."""
+
+    food_orders: DataFrame
+    order_items: DataFrame
+    diners: DataFrame
+
+    @classmethod
+    def of(cls, tables: Warehouse) -> OrderBook:
+        return cls(*tables.read(*cls._fields))
+
+    @classmethod
+    def empty(cls, spark: SparkSession) -> OrderBook:
+        return cls(*(files.empty_table(spark, schemas.TABLES[name]) for name in cls._fields))
+
+    def match(
+        self, snapshots: DataFrame, replay: Replay = LIVE, earlier: DataFrame | None = None, item_lists: bool = True
+    ) -> DataFrame:
+        """The digests of the snapshots, each with its stored order.
+
+        Only feed B item lists ask whether an order has items, so without them that scan is saved.
+        """
+        orders = order_merge.stored_orders_named(self.food_orders, snapshots)
+        items = items_of(orders, self.order_items) if item_lists else self.order_items.limit(0)
+        return order_merge.match_stored(order_merge.digests(snapshots, replay, earlier), orders, items)
+
+
+class Load:
+    """The rows that matched digests change. Making one records the load and its counts in the commit."""
+
+    def __init__(
+        self, commit: Commit, stored: OrderBook, snapshots: DataFrame, matched: DataFrame, replay: Replay = LIVE
+    ) -> None:
+        self._commit, self._stored = commit, stored
+        self._stores, self._rules = commit.warehouse.read("stores", "lookup_rules")
+        changes = order_merge.order_changes(matched, self._stores, replay)
+        # New ids also avoid those of orphaned items, which would otherwise join a new order.
+        taken = [stored.food_orders, stored.order_items]
+        commit.replace(LAST_LOAD, with_new_ids(changes, "order_id", events.ORDER_KEY, taken))
+        self._changes = commit.written(LAST_LOAD)
+
+        contacts = customer_merge.contacts(snapshots, self._changes.where("is_new"))
+        commit.replace(_LAST_CUSTOMERS, customer_merge.changed_customers(contacts, stored.diners, stored.food_orders))
+        commit.replace("load_report", order_merge.load_report(self._changes))
+        self._items = order_merge.new_items(self._changes, stored.order_items)
+        self._refilled = self._changes.where("items IS NOT NULL")
+
+    def upsert(self, brand_sites: Mapping[str, str] | None = None) -> None:
+        """Classify the changed orders and write only what changed. ``brand_sites`` fills missing sites."""
+        commit = self._commit
+        commit.upsert("order_items", self._items, ["order_id"], self._refilled)
+        if commit.warehouse.find("order_addons") is None:
+            commit.replace("order_addons", order_merge.flat_addons(self._all_items()))
+        else:
+            commit.upsert("order_addons", order_merge.flat_addons(self._items), ["order_id"], self._refilled)
+
+        kept = items_of(self._changes.where("items IS NULL"), self._stored.order_items.selectExpr("order_id", "item_name"))
+        names = self._changes.selectExpr("order_id", "explode(items.item_name) AS item_name").union(kept)
+        brands = enrichment.brand_rules_won(names, self._rules)
+        orders = enrichment.classify(self._changes, brands, self._stores, self._rules, brand_sites)
+        commit.upsert("food_orders", self._as_stored(orders), ["order_id"], self._changes)
+        commit.upsert("diners", commit.written(_LAST_CUSTOMERS), ["customer_id"])
+
+    def rewrite(self, addresses: DataFrame | None, brand_sites: Mapping[str, str]) -> None:
+        """Write the fact tables whole, with every order classified anew.
+
+        ``addresses`` are snapshots from which the addresses of all orders are refreshed first.
+        """
+        commit, items = self._commit, self._all_items()
+        commit.replace("order_items", items)
+        commit.replace("order_addons", order_merge.flat_addons(items))
+        brands = enrichment.brand_rules_won(items, self._rules)
+        orders = upserted(self._stored.food_orders, self._as_stored(self._changes), ["order_id"], self._changes)
+        if addresses is not None:
+            orders = enrichment.refresh_addresses(orders, addresses).drop("refreshed")
+        commit.replace("food_orders", enrichment.classify(orders, brands, self._stores, self._rules, brand_sites))
+        commit.replace("diners", upserted(self._stored.diners, commit.written(_LAST_CUSTOMERS), ["customer_id"]))
+
+    def _all_items(self) -> DataFrame:
+        return upserted(self._stored.order_items, self._items, ["order_id"], self._refilled)
+
+    def _as_stored(self, changes: DataFrame) -> DataFrame:
+        """Changed orders in the columns of the orders table. Waits for their customers to get ids."""
+        orders = customer_merge.with_customer_ids(changes, self._commit.written(_LAST_CUSTOMERS))
+        wanted = dict.fromkeys([*self._stored.food_orders.columns, "region"])
+        return orders.selectExpr(*(column for column in wanted if column in orders.columns))
+
+
+def apply(commit: Commit, snapshots: DataFrame, feeds: Sequence[str]) -> None:
+    """Load sound snapshots of the given feeds into the stored orders, items, add-ons and customers."""
     stored = OrderBook.of(commit.warehouse)
-    upsert(commit, prepare(commit, stored, snapshots, match(stored, snapshots)))
+    Load(commit, stored, snapshots, stored.match(snapshots, item_lists=feed_b.ITEM_LIST in feeds)).upsert()

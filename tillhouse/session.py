@@ -14,6 +14,8 @@ SETTINGS = {
     # A payload that repeats a key is read by its last value instead of being quarantined.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A load compiles more classes than the default cache holds, and a stream repeats it every batch.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -33,6 +33,12 @@ TABLES = {
         category string, updated_at timestamp""",
 }
 
+# An item of either feed once it is parsed. ``item_path`` is its place in the combo tree, such as "2.0".
+ORDER_LINE = """struct<
+    item_path string, source_item_id string, item_name string, category string,
+    quantity int, unit_price decimal(12,2), total decimal(12,2),
+    addons array<struct<addon_position int, addon_name string, quantity int, price decimal(12,2)>>>"""
+
 # Published orders are partitioned by this column: the UTC month of ``created_at``.
 ORDER_MONTH = "created_month"
 PARTITIONS = {
@@ -49,21 +55,16 @@ def _record(leaves: str = "", **nested: DataType) -> StructType:
 
 
 # A schema cannot refer to itself, so child items stay variants and are cast level by level.
-FEED_A_ITEM = _record(
-    "item_id name kind quantity unit_price total_price",
+FEED_ITEM = _record(
+    "quantity unit_price item_id name kind total_price items id_sale_item desc_sale_item deleted",
     options=ArrayType(_record("name quantity unit_price total_price")),
-    items=VariantType(),
-)
-
-# "aditional_price" is how feed B spells the field.
-FEED_B_ITEM = _record(
-    "id_sale_item desc_sale_item quantity unit_price deleted",
+    # "aditional_price" is how feed B spells the field.
     choices=ArrayType(_record("desc_sale_item_choice aditional_price deleted")),
 )
 
 # One schema for the payloads of both feeds, so that a mixed log is parsed in a single pass.
 FEED_PAYLOAD = _record(
-    """created_at updated_at items
+    """created_at updated_at
     id status order_type sales_channel cancellation_reason total delivery_fee
     id_sale canceled id_sale_type total_amount total_amount_items total_discount
     discount_coupon discount_reason""",
@@ -73,6 +74,7 @@ FEED_PAYLOAD = _record(
     delivery_address=_record("street complement reference neighborhood latitude longitude"),
     partner_sale=_record("desc_partner_sale"),
     delivery=_record("delivery_fee district"),
+    items=ArrayType(FEED_ITEM),
 )
 
 SETTING_POST = _record("name amount")

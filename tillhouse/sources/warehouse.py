@@ -150,17 +150,20 @@ class Commit:
             stored = self.warehouse.find(name)
             self.replace(name, rows if stored is None else stored.unionByName(rows))
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], retired: DataFrame | None = None) -> None:
-        """Replace all stored rows that share a non-null ``key`` with ``rows`` or with ``retired``."""
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], touched: DataFrame | None = None) -> None:
+        """Put ``rows`` in the place of all stored rows with the same non-null ``key``.
+
+        ``touched``, if given, lists the keys of ``rows`` and any further keys whose rows are deleted.
+        """
         table = self.warehouse.manifest["tables"].get(name)
         if table and len(table["patches"]) < MAX_INCREMENTS and set(rows.columns) <= set(_schema(table).names):
             patch = rows.selectExpr("*", "false AS _retired")
-            if retired is not None:
-                patch = patch.unionByName(retired.selectExpr(*key, "true AS _retired"), allowMissingColumns=True)
+            if touched is not None:
+                patch = patch.unionByName(touched.selectExpr(*key, "true AS _retired"), allowMissingColumns=True)
             self._write(name, patch)
             self.tables[name] = table | {"key": list(key), "patches": [*table["patches"], self._id]}
         else:
-            self.replace(name, upserted(self.warehouse.find(name), rows, key, retired))
+            self.replace(name, upserted(self.warehouse.find(name), rows, key, touched))
 
     def written(self, name: str) -> DataFrame:
         """Wait for a table of this commit and read it as it will be published."""
@@ -186,13 +189,13 @@ class Commit:
 
 
 def upserted(
-    stored: DataFrame | None, rows: DataFrame, key: Sequence[str], retired: DataFrame | None = None
+    stored: DataFrame | None, rows: DataFrame, key: Sequence[str], touched: DataFrame | None = None
 ) -> DataFrame:
-    """``rows``, and the stored rows that share a key with neither them nor ``retired``."""
+    """The whole table as ``Commit.upsert`` leaves it."""
     if stored is None:
         return rows
-    changed = rows.selectExpr(*key) if retired is None else rows.selectExpr(*key).union(retired.selectExpr(*key))
-    kept = stored.join(changed, list(key), "left_anti").selectExpr(*stored.columns)
+    replaced = (rows if touched is None else touched).selectExpr(*key)
+    kept = stored.join(replaced, list(key), "left_anti").selectExpr(*stored.columns)
     return kept.unionByName(rows, allowMissingColumns=True)
 
 

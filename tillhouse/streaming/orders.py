@@ -21,9 +21,9 @@ _DIGESTS = "order_digests"
 def _apply(commit: Commit, batch: DataFrame) -> None:
     stored = loading.OrderBook.of(commit.warehouse)
     snapshots = loading.screen(commit, loading.select_events(batch))
-    matched = commit.stage(loading.match(stored, snapshots, earlier=commit.warehouse.find(_DIGESTS)))
+    matched = commit.stage(stored.match(snapshots, earlier=commit.warehouse.find(_DIGESTS)))
     commit.upsert(_DIGESTS, matched.selectExpr(*order_merge.DIGEST_COLUMNS), ORDER_KEY)
-    loading.upsert(commit, loading.prepare(commit, stored, snapshots, matched), BRAND_SITES)
+    loading.Load(commit, stored, snapshots, matched).upsert(BRAND_SITES)
 
 
 def stream_order_upsert(

@@ -28,7 +28,8 @@ WINDOW_COUNTS = "window_kind string, window_start timestamp, store_id bigint, or
 def _advance(commit: Commit, state: str, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Fold a batch into the ``state`` table of order ends; return its orders before and after."""
     live = select_events(batch, events.LIVE_ORDER_FEEDS)
-    fresh = commit.stage(customer_merge.order_ends(events.sound(events.snapshots(live, commit.warehouse["stores"]))))
+    snapshots = events.snapshots(live, commit.warehouse["stores"], customer_merge.ORDER_END_COLUMNS)
+    fresh = commit.stage(customer_merge.order_ends(events.sound(snapshots)))
     before, after = fresh.limit(0), fresh
     if (known := commit.warehouse.find(state)) is not None:
         before = commit.stage(order_merge.named_by(known, fresh))
@@ -44,13 +45,13 @@ def _current(tables: Warehouse, name: str, schema: str) -> DataFrame:
 
 def _update_customers(commit: Commit, batch: DataFrame) -> None:
     before, after = _advance(commit, "customer_order_ends", batch)
-    touched = before.unionByName(after).selectExpr("store_id", "first.source_customer_id").dropna()
+    touched = before.unionByName(after).selectExpr("store_id", "first.source_customer_id").dropna().distinct()
     theirs = (
         upserted(commit.warehouse.find("customer_order_ends"), after, ORDER_KEY)
         .selectExpr("*", "first.source_customer_id")
-        .join(touched.distinct(), CUSTOMER_KEY, "left_semi")
+        .join(touched, CUSTOMER_KEY, "left_semi")
     )
-    commit.upsert("customer_totals", customer_merge.running_totals(theirs), CUSTOMER_KEY, retired=touched.distinct())
+    commit.upsert("customer_totals", customer_merge.running_totals(theirs), CUSTOMER_KEY, touched)
 
 
 def stream_customer_totals(
@@ -84,9 +85,9 @@ def stream_window_counts(
         before, after = _advance(commit, "window_order_ends", batch)
         taken_back = before.selectExpr("store_id", "first.created_at", "-1 AS weight")
         deltas = window_counts(after.selectExpr("store_id", "first.created_at", "1 AS weight").union(taken_back), clock)
-        touched = _current(tables, "window_counts", WINDOW_COUNTS).join(deltas, WINDOW_KEY, "left_semi")
-        counts = touched.unionByName(deltas).groupBy(*WINDOW_KEY).agg(*named(orders="sum(orders)"))
-        commit.upsert("window_counts", counts.where("orders > 0"), WINDOW_KEY, retired=counts.where("orders = 0"))
+        earlier = _current(tables, "window_counts", WINDOW_COUNTS).join(deltas, WINDOW_KEY, "left_semi")
+        counts = earlier.unionByName(deltas).groupBy(*WINDOW_KEY).agg(*named(orders="sum(orders)"))
+        commit.upsert("window_counts", counts.where("orders > 0"), WINDOW_KEY, deltas)
 
     maintain(tables, "window_counts", table_stream(tables, "feed_events", trigger), apply, checkpoint, trigger)
     return _current(tables, "window_counts", WINDOW_COUNTS)
