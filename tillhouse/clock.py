@@ -6,13 +6,19 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
-from tillhouse.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillhouse.functions.numbers import div
 
 DEFAULT_ZONE = "America/Sao_Paulo"
 NAMED_PERIODS = ("today", "yesterday", "this_week", "last_week", "this_month", "last_month")
 
 DAY = timedelta(days=1)
+WEEK = timedelta(weeks=1)
 MICROSECOND = timedelta(microseconds=1)
+SECONDS_PER_HOUR = 3_600
+SECONDS_PER_DAY = 86_400
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_DAY = 86_400_000_000
 
@@ -27,12 +33,10 @@ class Period:
     start: datetime | None
     stop: datetime
 
-    def holds(self, column: str = "created_at") -> str:
+    def holds(self, column: str = "created_at") -> Column:
         """A predicate with literal bounds, which Parquet scans can use to skip row groups."""
-        before_stop = f"{column} < {literal(self.stop)}"
-        if self.start is None:
-            return before_stop
-        return f"({column} >= {literal(self.start)} AND {before_stop})"
+        instant = F.col(column)
+        return instant < self.stop if self.start is None else (instant >= self.start) & (instant < self.stop)
 
 
 @dataclass(frozen=True)
@@ -52,6 +56,7 @@ class Clock:
 
     @classmethod
     def now(cls, zone: str = DEFAULT_ZONE) -> Clock:
+        """A clock stopped at the present moment."""
         return cls(datetime.now(UTC), zone)
 
     @property
@@ -70,24 +75,21 @@ class Clock:
     def month_end(self) -> date:
         return (self.month_start + 31 * DAY).replace(day=1) - DAY
 
-    def earlier(self, days: int) -> Clock:
-        """The clock as it stood ``days`` times 24 hours ago."""
-        return Clock(self.as_of - days * DAY, self.zone)
+    def days_ago(self, days: int) -> datetime:
+        """The instant ``days`` times 24 hours before ``as_of``."""
+        return self.as_of - days * DAY
 
     def midnight(self, day: date) -> datetime:
         """The instant at which a local date begins."""
         return datetime.combine(day, time(), ZoneInfo(self.zone)).astimezone(UTC)
 
-    def since(self, start: datetime | None) -> Period:
-        """From ``start`` to ``as_of``, both included."""
-        return Period(start, self.as_of + MICROSECOND)
-
     def all_time(self) -> Period:
-        return self.since(None)
+        """Everything up to and including ``as_of``."""
+        return Period(None, self.as_of + MICROSECOND)
 
     def rolling(self, days: int) -> Period:
-        """The last ``days`` times 24 hours."""
-        return self.since(self.as_of - days * DAY)
+        """The last ``days`` times 24 hours, both ends included."""
+        return Period(self.days_ago(days), self.as_of + MICROSECOND)
 
     def dates(self, first: date, last: date) -> Period:
         """The local dates ``first`` to ``last``, as far as they have passed."""
@@ -109,7 +111,7 @@ class Clock:
             "today": (self.today, self.today),
             "yesterday": (self.today - DAY, self.today - DAY),
             "this_week": (self.week_start, self.today),
-            "last_week": (self.week_start - 7 * DAY, self.week_start - DAY),
+            "last_week": (self.week_start - WEEK, self.week_start - DAY),
             "this_month": (self.month_start, self.today),
             "last_month": ((self.month_start - DAY).replace(day=1), self.month_start - DAY),
         }
@@ -117,28 +119,40 @@ class Clock:
             raise ValueError(f"unknown period {spec!r}; choose from {', '.join(NAMED_PERIODS)}")
         return self.dates(*ranges[spec])
 
-    def whole_days_since(self, instant: str) -> str:
+    def whole_days_since(self, instant: Column | str) -> Column:
         """Whole 24-hour days from ``instant`` to ``as_of``."""
-        return f"int((unix_micros({literal(self.as_of)}) - unix_micros({instant})) div {MICROS_PER_DAY})"
+        return div(F.unix_micros(F.lit(self.as_of)) - F.unix_micros(instant), MICROS_PER_DAY).cast("int")
 
-    def local_seconds(self, instant: str) -> str:
+    def local_seconds(self, instant: Column | str) -> Column:
         """Wall-clock seconds since 1970-01-01 00:00 local time."""
-        return f"unix_seconds(from_utc_timestamp({instant}, {literal(self.zone)}))"
+        return F.unix_seconds(F.from_utc_timestamp(instant, self.zone))
 
-    def local_date(self, instant: str = "created_at") -> str:
-        return f"date_from_unix_date(int(floor({self.local_seconds(instant)} / 86400)))"
+    def local_date(self, instant: Column | str = "created_at") -> Column:
+        """The date on the stores' calendar."""
+        return utc_date(F.from_utc_timestamp(instant, self.zone))
 
-    def local_week(self, instant: str = "created_at") -> str:
+    def local_week(self, instant: Column | str = "created_at") -> Column:
         """The Monday of the local week."""
-        return f"trunc({self.local_date(instant)}, 'week')"
+        return F.trunc(self.local_date(instant), "week")
 
-    def local_month(self, instant: str = "created_at") -> str:
+    def local_month(self, instant: Column | str = "created_at") -> Column:
         """The first day of the local month."""
-        return f"trunc({self.local_date(instant)}, 'month')"
+        return F.trunc(self.local_date(instant), "month")
 
-    def local_hour(self, instant: str = "created_at") -> str:
-        return f"int(pmod({self.local_seconds(instant)}, 86400) div 3600)"
+    def local_hour(self, instant: Column | str = "created_at") -> Column:
+        """The hour of the local day, 0 to 23."""
+        return div(F.pmod(self.local_seconds(instant), SECONDS_PER_DAY), SECONDS_PER_HOUR).cast("int")
 
-    def local_minute(self, instant: str = "created_at") -> str:
+    def local_minute(self, instant: Column | str = "created_at") -> Column:
         """The minute of the local day, 0 to 1439."""
-        return f"int(pmod({self.local_seconds(instant)}, 86400) div 60)"
+        return div(F.pmod(self.local_seconds(instant), SECONDS_PER_DAY), 60).cast("int")
+
+
+def utc_date(instant: Column | str) -> Column:
+    """The date of an instant in UTC. A plain cast would use the session's zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+
+
+def weekday_from_sunday(day: Column | str) -> Column:
+    """The weekday as reports number it: 0 is Sunday."""
+    return F.dayofweek(day) - 1

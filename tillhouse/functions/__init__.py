@@ -1,5 +1 @@
-"""Scalar expressions shared by the operators.
-
-Helpers take and return Spark SQL text. Text composes inside the lambdas of higher-order
-functions, and a whole expression reaches the JVM in one call instead of one call per node.
-"""
+"""Column functions shared by the operators: exact arithmetic, text clean-up and JSON fields."""

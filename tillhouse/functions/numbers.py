@@ -1,66 +1,79 @@
-"""Exact arithmetic for money and rates."""
+"""Exact arithmetic for money and rates. Operands may be columns, column names or whole numbers."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from decimal import Decimal
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-class Fixed(NamedTuple):
-    """A decimal type that prints as its SQL name."""
+from tillhouse.functions.columns import as_column
 
-    precision: int
-    scale: int
+MONEY = DecimalType(12, 2)
+MONEY_SUM = DecimalType(22, 2)
+SETTING = DecimalType(13, 3)
+COORDINATE = DecimalType(10, 7)
+TENTHS = DecimalType(18, 1)
+WHOLE = DecimalType(18, 0)
 
-    def __str__(self) -> str:
-        return f"decimal({self.precision},{self.scale})"
+Operand = Column | str | int
 
 
-MONEY = Fixed(12, 2)
-MONEY_SUM = Fixed(22, 2)
-SETTING = Fixed(13, 3)
-COORDINATE = Fixed(10, 7)
-TENTHS = Fixed(18, 1)
-WHOLE = Fixed(18, 0)
+def div(dividend: Operand, divisor: Operand) -> Column:
+    """The whole part of ``dividend / divisor``, without a detour through doubles."""
+    return F.call_function("div", as_column(dividend), as_column(divisor))
 
 
-def quotient(dividend: str, divisor: str, to: Fixed) -> str:
+def quotient(dividend: Operand, divisor: Operand, to: DecimalType) -> Column:
     """``dividend / divisor`` rounded half-up exactly once; null when the divisor is zero.
 
     Decimal division rounds at a scale of its own first, which can push a value across a half.
     Truncating one digit beyond the wanted scale cannot.
     """
-    shifted = f"(({dividend}) * {10 ** (to.scale + 1)}) div nullif({divisor}, 0)"
-    return f"CAST(({shifted}) * 0.{'0' * to.scale}1 AS {to})"
+    digits, divisor = to.scale + 1, as_column(divisor)
+    truncated = F.when(divisor != 0, div(as_column(dividend) * 10**digits, divisor))
+    return (truncated * Decimal(1).scaleb(-digits)).cast(to)
 
 
-def quotient_or_zero(dividend: str, divisor: str, to: Fixed) -> str:
+def quotient_or_zero(dividend: Operand, divisor: Operand, to: DecimalType) -> Column:
     """Like ``quotient``, but the mean or rate of nothing is zero."""
-    return f"coalesce({quotient(dividend, divisor, to)}, CAST(0 AS {to}))"
+    return F.zeroifnull(quotient(dividend, divisor, to))
 
 
-def ratio(dividend: str, divisor: str) -> str:
+def ratio(dividend: Operand, divisor: Operand) -> Column:
     """An unrounded double; null when the divisor is zero.
 
     Both sides are scaled to whole numbers first, so equal fractions give equal doubles.
     """
-    return f"try_divide(double(({dividend}) * 1000), double(({divisor}) * 1000))"
+    return F.try_divide(*((as_column(side) * 1000).cast("double") for side in (dividend, divisor)))
 
 
-def percent(part: str, whole: str) -> str:
+def percent(part: Operand, whole: Operand) -> Column:
     """``part`` as an unrounded percentage of ``whole``; null when ``whole`` is zero."""
-    return ratio(f"100 * ({part})", whole)
+    return ratio(as_column(part) * 100, whole)
 
 
-def percent_of_positive(part: str, whole: str) -> str:
+def percent_of_positive(part: Operand, whole: Operand) -> Column:
     """Like ``percent``, but zero unless ``whole`` is positive."""
-    return f"if({whole} > 0, {percent(part, whole)}, 0)"
+    return F.when(as_column(whole) > 0, percent(part, whole)).otherwise(0.0)
 
 
-def half_even(dividend: str, divisor: str) -> str:
+def percent_change(current: Operand, base: Operand) -> Column:
+    """By how many percent ``current`` exceeds ``base``; null when ``base`` is zero."""
+    return percent(as_column(current) - as_column(base), base)
+
+
+def half_even(dividend: Column, divisor: Column) -> Column:
     """The whole number nearest to ``dividend / divisor``, halves going to the even one."""
-    return f"bigint(bround(try_divide(double({dividend}), double({divisor}))))"
+    return F.rint(F.try_divide(dividend.cast("double"), divisor)).cast("bigint")
 
 
-def money_sum(amount: str, when: str = "true") -> str:
+def sum_or_zero(amount: Column | str, when: Column | None = None) -> Column:
     """The sum of ``amount`` over the rows that meet ``when``, zero if there are none."""
-    return f"CAST(coalesce(sum(if({when}, {amount}, NULL)), 0) AS {MONEY_SUM})"
+    return F.zeroifnull(F.sum(amount if when is None else F.when(when, as_column(amount))))
+
+
+def money_sum(amount: Column | str, when: Column | None = None) -> Column:
+    """``sum_or_zero`` rounded to cents."""
+    return sum_or_zero(amount, when).cast(MONEY_SUM)

@@ -1,89 +1,96 @@
-"""Reading JSON payloads that may be broken or mistyped.
+"""Reading the fields of a JSON payload that may be mistyped.
 
-A payload is parsed once against a declared schema whose leaves are variants. The ``as_*``
-functions then read one leaf each, so a mistyped field is null and spoils nothing else.
-``from_json`` cannot do this: it reads the text "41,90" as the number 4190.
+Payload schemas declare their scalar fields as variants. Each ``as_*`` function reads one such
+field and gives null if it has another type, so a bad field spoils nothing else. Declaring the
+types directly would not do: ``from_json`` reads the text "41,90" as the number 4190.
 """
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from collections.abc import Callable
 
-from tillhouse.functions.numbers import MONEY, Fixed
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+from tillhouse.functions.numbers import MONEY
 
 # Wide enough to check and add up posted numbers before they are rounded to their column.
-UNROUNDED = Fixed(37, 18)
+UNROUNDED = DecimalType(37, 18)
 
 _DECIMAL_TEXT = r"\A-?(\d+\.?\d*|\.\d+)\z"
-_ISO_DATE = r"\A\d{4}-\d\d-\d\d\z"
-_ISO_TIME = r"\A(\d{4}-\d\d-\d\d[T ]\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+_DATE = r"\d{4}-\d\d-\d\d"
+_DATE_TIME = rf"{_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+
 
+def is_missing(field: Column) -> Column:
+    """Whether the field is absent or JSON null."""
+    return F.isnull(field) | F.is_variant_null(field)
 
-def parsed(text: str, schema: StructType) -> str:
-    """A generator giving the payload as ``schema``, or null unless it is one whole JSON object.
 
-    The parser ignores whatever follows the first value, so a marker is put behind the payload
-    and must be reached. Being a generator stops Catalyst from copying the parse into each
-    predicate that it pushes down.
-    """
-    marked = f"""try_parse_json(concat('[', {text}, ',"end"]'))"""
-    whole = "try_variant_get(marked, '$[1]', 'string') = 'end'"
-    document = f"try_variant_get(marked, '$[0]', '{schema.simpleString()}')"
-    return f"explode(transform(array({marked}), marked -> if({whole}, {document}, NULL)))"
+def is_number(field: Column) -> Column:
+    """Whether the field is a JSON number."""
+    kind = F.schema_of_variant(field)
+    return kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE")
 
 
-def is_missing(leaf: str) -> str:
-    """Whether the field is absent or JSON null."""
-    return f"({leaf} IS NULL OR is_variant_null({leaf}))"
+def _is_whole(field: Column) -> Column:
+    kind = F.schema_of_variant(field)
+    return (kind == "BIGINT") | kind.endswith(",0)")
 
 
-def is_number(leaf: str) -> str:
-    """Whether the field is a JSON number."""
-    return f"substring_index(schema_of_variant({leaf}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
+def _is_text(field: Column) -> Column:
+    return F.schema_of_variant(field) == "STRING"
 
 
-def as_text(leaf: str) -> str:
+def as_text(field: Column) -> Column:
     """A JSON string."""
-    return f"if(schema_of_variant({leaf}) = 'STRING', try_cast({leaf} AS string), NULL)"
+    return F.when(_is_text(field), field.try_cast("string"))
 
 
-def as_flag(leaf: str) -> str:
+def as_flag(field: Column) -> Column:
     """A JSON boolean."""
-    return f"if(schema_of_variant({leaf}) = 'BOOLEAN', try_cast({leaf} AS boolean), NULL)"
+    return F.when(F.schema_of_variant(field) == "BOOLEAN", field.try_cast("boolean"))
 
 
-def as_code(leaf: str) -> str:
+def as_code(field: Column) -> Column:
     """An id or code as text; feeds send the same one as 7 or as "7"."""
-    text_or_integer = rf"schema_of_variant({leaf}) RLIKE r'^(STRING|BIGINT|DECIMAL\(\d+,0\))'"
-    return f"if({text_or_integer}, try_cast({leaf} AS string), NULL)"
+    return F.when(_is_whole(field) | _is_text(field), field.try_cast("string"))
 
 
-def as_amount(leaf: str, to: Fixed | str = MONEY) -> str:
+def as_amount(field: Column, to: DecimalType = MONEY) -> Column:
     """A JSON number rounded half-up to ``to``, or null if it does not fit."""
-    # Only the JSON text of a number survives the cast: a string still has its quotes.
-    return f"if(is_variant_null({leaf}), NULL, try_cast(to_json({leaf}) AS {to}))"
+    return F.when(is_number(field), field.try_cast(to))
 
 
-def as_count(leaf: str) -> str:
+def as_count(field: Column) -> Column:
     """A whole JSON number that fits an int."""
-    return as_amount(leaf, "int")
+    return F.when(_is_whole(field), field.try_cast("int"))
 
 
-def as_readable(leaf: str, to: Fixed = UNROUNDED) -> str:
+def as_readable(field: Column, to: DecimalType = UNROUNDED) -> Column:
     """Like ``as_amount``, but plain decimal text such as "-12.5" counts as a number too."""
-    number = f"if({is_number(leaf)}, to_json({leaf}), regexp_substr({as_text(leaf)}, r'{_DECIMAL_TEXT}'))"
-    return f"try_cast({number} AS {to})"
+    return F.when(is_number(field) | as_text(field).rlike(_DECIMAL_TEXT), field.try_cast(to))
 
 
-def as_date(leaf: str) -> str:
+def as_date(field: Column) -> Column:
     """A real date written as yyyy-MM-dd."""
-    return f"try_cast(regexp_substr({as_text(leaf)}, r'{_ISO_DATE}') AS date)"
+    text = as_text(field)
+    return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
 
 
-def as_instant(leaf: str) -> str:
+def as_instant(field: Column) -> Column:
     """A real ISO 8601 time. Without an offset it is UTC, whatever the session's zone."""
-    # "<seconds>" and "[offset]" are bracketed so that an omitted part can be given its default.
-    text = f"regexp_substr(try_cast({leaf} AS string), r'{_ISO_TIME}')"
-    bracketed = f"regexp_replace({text}, r'{_ISO_TIME}', '$1<$2>[$3]')"
-    complete = f"replace(replace({bracketed}, '<>', ':00'), '[]', 'Z')"
-    return f"try_cast(translate({complete}, '<>[]', '') AS timestamp)"
+    with_seconds = F.regexp_replace(field.try_cast("string"), r"\A(.{16})(?!:)", "$1:00")
+    return (
+        F.when(with_seconds.rlike(rf"\A{_DATE_TIME}{_OFFSET}\z"), with_seconds)
+        .when(with_seconds.rlike(rf"\A{_DATE_TIME}\z"), F.concat(with_seconds, F.lit("Z")))
+        .try_cast("timestamp")
+    )
+
+
+def map_objects(entries: Column, build: Callable[[Column, Column], Column]) -> Column:
+    """The non-null values of ``build(entry, place)`` for the objects in a list; none if the list is missing."""
+    built = F.transform(entries, lambda entry, place: F.when(entry.isNotNull(), build(entry, place)))
+    return F.coalesce(F.filter(built, F.isnotnull), F.array())

@@ -8,26 +8,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def stripped(text: str) -> str:
-    """``text`` without white space at its ends; missing text becomes ''."""
-    # The look-behind keeps the search linear in texts with long runs of inner spaces.
-    return rf"regexp_replace(coalesce({text}, ''), r'\A\s+|(?<!\s)\s+\z', '')"
+def or_empty(text: Column | str) -> Column:
+    """``text``, or '' if it is missing."""
+    return F.coalesce(text, F.lit(""))
+
+
+def non_empty(text: Column | str) -> Column:
+    """``text``, or null if it is ''."""
+    return F.nullif(text, F.lit(""))
 
 
-def non_blank(text: str) -> str:
+def non_blank(text: Column | str) -> Column:
     """``text`` without outer spaces, or null if nothing is left."""
-    return f"nullif(trim({text}), '')"
+    return non_empty(F.trim(text))
+
+
+def stripped(text: Column | str) -> Column:
+    """``text`` without white space of any kind at its ends; missing text becomes ''."""
+    # The look-behind keeps the search linear in texts with long runs of inner spaces.
+    return F.regexp_replace(or_empty(text), r"\A\s+|(?<!\s)\s+\z", "")
 
 
-def spelling(name: str) -> str:
+def spelling(name: Column | str) -> Column:
     """The form in which an item name is looked up among aliases, costs and recipes."""
-    return f"lower(trim({name}))"
+    return F.lower(F.trim(name))
 
 
-def ranked_list(label: str, figure: str) -> str:
-    """An aggregate that lists top-k rows by their ``rank`` as 'label (figure), ...'."""
-    entry = f"concat({label}, ' (', {figure}, ')')"
-    return f"coalesce(listagg({entry}, ', ') WITHIN GROUP (ORDER BY rank), '')"
+def ranked_list(label: str, figure: str) -> Column:
+    """An aggregate that lists the rows of a top-k by their ``rank``, as 'label (figure), ...'."""
+    entry = F.struct("rank", F.format_string("%s (%d)", label, figure).alias("text"))
+    return F.array_join(F.sort_array(F.collect_list(entry))["text"], ", ")
 
 
 def folded(text: Column | str) -> Column:

@@ -4,31 +4,35 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from tillhouse.clock import DAY, Clock
-from tillhouse.functions.sql import derived, literal, named, rows_of, struct_of
+from tillhouse.clock import DAY, MICROS_PER_MINUTE, SECONDS_PER_HOUR, WEEK, Clock
+from tillhouse.functions.columns import first_label, named, one_row_each, record
+from tillhouse.functions.numbers import div
 from tillhouse.operators import alerts
-from tillhouse.operators.filters import MEASURABLE, SERVICE_MICROS, VALID
-from tillhouse.operators.grouping import stacked
+from tillhouse.operators.filters import is_canceled, is_measurable, is_valid, service_micros
+from tillhouse.operators.grouping import stacked, whole_result
 
 TICK_SECONDS = 300
 _TICK_MICROS = TICK_SECONDS * 1_000_000
+_HOURS_PER_WEEK = 168
 
 
 def needed_since(first_tick: datetime) -> datetime:
     """Orders created before this instant matter to no tick from ``first_tick`` on."""
-    return first_tick - (7 * alerts.HISTORY_WEEKS + 2) * DAY
+    return first_tick - alerts.HISTORY_WEEKS * WEEK - 2 * DAY
 
 
 def happenings(orders: DataFrame, events: DataFrame) -> DataFrame:
     """What the watchdog needs to know: ``at`` what time an order was 'placed' or 'served', or a feed 'heard'."""
-    placed = struct_of(kind="'placed'", at="created_at", status=f"if({VALID}, 'valid', status)", service_micros="0L")
-    served = struct_of(
-        kind="'served'", at=f"if({MEASURABLE}, completed_at, NULL)", status="''", service_micros=SERVICE_MICROS
-    )
-    heard = events.selectExpr("'heard' AS kind", "received_at AS at")
-    return stacked(orders.selectExpr(rows_of([placed, served])), heard)
+    status = first_label({"valid": is_valid(), "canceled": is_canceled()})
+    served_at = F.when(is_measurable(), col("completed_at"))
+    placed = record(kind=F.lit("placed"), at="created_at", status=status, service_micros=F.lit(None))
+    served = record(kind=F.lit("served"), at=served_at, status=status, service_micros=service_micros())
+    heard = events.select(*named(kind=F.lit("heard"), at="received_at"))
+    return stacked(orders.select(one_row_each([placed, served])), heard)
 
 
 def condensed(happenings: DataFrame) -> DataFrame:
@@ -37,22 +41,27 @@ def condensed(happenings: DataFrame) -> DataFrame:
     Ticks compare exact instants for today and whole minutes for history, so within five minutes
     only the first instant and the first minute stand out.
     """
-    offset = f"pmod(unix_micros(at), {_TICK_MICROS})"
-    cell = named(slot=f"unix_micros(at) - {offset}", part=f"int({offset} > 0) + int({offset} >= 60000000)")
+    micros = F.unix_micros("at")
+    past_tick = F.pmod(micros, _TICK_MICROS)
+    cell = F.struct(micros - past_tick, past_tick > 0, past_tick >= MICROS_PER_MINUTE)
     return (
-        happenings.where("at IS NOT NULL")
-        .groupBy("kind", "status", "service_micros", *cell)
-        .agg(*named(at="max(at)", weight="count(*)"))
-        .drop("slot", "part")
+        happenings.where(F.isnotnull("at"))
+        .groupBy("kind", "status", "service_micros", cell.alias("cell"))
+        .agg(*named(at=F.max("at"), weight=F.count("*")))
+        .drop("cell")
     )
 
 
-def _with_ticks(rows: DataFrame, ticks: DataFrame, hours_back: str, clock: Clock) -> DataFrame:
+def _with_ticks(rows: DataFrame, ticks: DataFrame, hours_back: Column | int, clock: Clock) -> DataFrame:
     """Pair rows with the ticks that look at their local hour, today or whole weeks later."""
-    weeks = f"explode(sequence(0, {alerts.HISTORY_WEEKS})) AS weeks"
-    hour = f"{clock.local_seconds('tick')} div 3600 - {7 * 24} * weeks"
-    looked_at = ticks.selectExpr("tick", weeks).selectExpr("tick", f"explode(sequence({hour} - {hours_back}, {hour})) AS hour")
-    return rows.withColumns(derived(hour=f"{clock.local_seconds('at')} div 3600")).join(looked_at, "hour")
+    last_hour = div(clock.local_seconds("tick"), SECONDS_PER_HOUR) - col("weeks_back") * _HOURS_PER_WEEK
+    looked_at = (
+        ticks.withColumns(alerts.on_calendar("tick", col("tick"), clock))
+        .withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(alerts.HISTORY_WEEKS))))
+        .withColumn("hour", F.explode(F.sequence(last_hour - hours_back, last_hour)))
+    )
+    hour = div(clock.local_seconds("at"), SECONDS_PER_HOUR)
+    return rows.withColumns(alerts.on_calendar("at", col("at"), clock) | {"hour": hour}).join(looked_at, "hour")
 
 
 def status_per_tick(activity: DataFrame, first_tick: datetime, clock: Clock) -> DataFrame:
@@ -61,30 +70,22 @@ def status_per_tick(activity: DataFrame, first_tick: datetime, clock: Clock) ->
     A tick sees only what happened up to it, so the result does not depend on when it is computed.
     """
     first, last = int(first_tick.timestamp()), int(clock.as_of.timestamp())
-    ticks = activity.sparkSession.range(first, last + 1, TICK_SECONDS, 1).selectExpr("timestamp_seconds(id) AS tick")
-    recent = activity.where(f"at >= {literal(needed_since(first_tick))}")
+    ticks = activity.sparkSession.range(first, last + 1, TICK_SECONDS, 1).select(F.timestamp_seconds("id").alias("tick"))
+    recent, kind = activity.where(col("at") >= needed_since(first_tick)), col("kind")
 
     # Two hours back always hold the last 60 minutes, even when the clocks go forward.
-    placed = _with_ticks(recent.where("kind = 'placed'"), ticks, f"greatest({clock.local_hour('tick')}, 2)", clock)
-    served = _with_ticks(recent.where("kind = 'served'"), ticks, "2", clock)
-    next_tick = f"timestamp_micros(unix_micros(at) + pmod(-unix_micros(at), {_TICK_MICROS}))"
-    heard = activity.where("kind = 'heard'").selectExpr(f"greatest({next_tick}, {literal(first_tick)}) AS tick", "at AS heard")
-    measures = alerts.gather(
-        ticks,
-        "tick",
-        alerts.volume_at_ticks(placed.withColumnRenamed("at", "created_at"), ["tick"], clock),
-        alerts.service_at_ticks(served.withColumnRenamed("at", "completed_at"), ["tick"], clock),
-        heard,
-    )
-    fired = ", ".join(f"if({rule.fires}, '{rule.name}', NULL)" for rule in sorted(alerts.RULES))
+    placed = _with_ticks(recent.where(kind == "placed"), ticks, F.greatest(clock.local_hour("tick"), F.lit(2)), clock)
+    served = _with_ticks(recent.where(kind == "served"), ticks, 2, clock)
+    next_tick = F.timestamp_micros(F.unix_micros("at") + F.pmod(-F.unix_micros("at"), _TICK_MICROS))
+    heard = activity.where(kind == "heard").select(*named(tick=F.greatest(next_tick, F.lit(first_tick)), heard="at"))
+    measures = alerts.volume_at_ticks(placed, ["tick"]), alerts.service_at_ticks(served, ["tick"]), heard
+
+    verdicts = alerts.verdicts()
+    fired = F.concat_ws(",", *(F.when(verdicts[rule].fired, rule) for rule in sorted(verdicts)))
+    status = named(fired_rules=fired, overall=alerts.overall(verdicts))
     return (
-        measures.withColumns(derived(last_received_at="max(heard) OVER (ORDER BY tick)"))
-        .withColumns(derived(silent_minutes=alerts.silent_minutes("tick")))
-        .select(
-            "tick",
-            "today_orders",
-            "last_hour",
-            "silent_minutes",
-            *named(fired_rules=f"concat_ws(',', {fired})", overall=alerts.OVERALL),
-        )
+        alerts.gather(ticks, "tick", *measures)
+        .withColumn("last_received_at", F.max("heard").over(whole_result().orderBy("tick")))
+        .withColumn("silent_minutes", alerts.silent_minutes(col("tick")))
+        .select("tick", "today_orders", "last_hour", "silent_minutes", *status)
     )

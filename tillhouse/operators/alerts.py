@@ -1,7 +1,7 @@
 """The watchdog: today against the same weekday of the last eight weeks, and six rules on top.
 
-The ``*_at_ticks`` functions judge each row against its own ``tick`` column, so one job can
-evaluate a single moment for every store, or every moment of a day for the group.
+The ``*_at_ticks`` functions judge each row's instant ``at`` against the row's own ``tick``, so one
+job can evaluate a single moment for every store, or every moment of a day for the group.
 """
 
 from __future__ import annotations
@@ -10,192 +10,181 @@ from collections.abc import Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from tillhouse.clock import DAY, MICROS_PER_MINUTE, Clock, Period
-from tillhouse.functions.sql import derived, literal, named, rows_of, struct_of
+from tillhouse.clock import MICROS_PER_MINUTE, WEEK, Clock, Period
+from tillhouse.functions.columns import named, one_row_each, record
+from tillhouse.functions.numbers import div, sum_or_zero
 from tillhouse.functions.text import non_blank
 from tillhouse.operators.events import with_store
-from tillhouse.operators.filters import CANCELED, MAX_SERVICE_MINUTES, VALID, created_in, measurable_orders
-from tillhouse.operators.grouping import each_and_overall, padded, side_by_side
+from tillhouse.operators.filters import MAX_SERVICE_MINUTES, created_in, is_canceled, is_valid, measurable_orders
+from tillhouse.operators.grouping import constant_rows, each_and_overall, leader, padded, side_by_side
 from tillhouse.operators.percentiles import exact_median
 
 HISTORY_WEEKS = 8
 UNKNOWN_REASON = "unknown"
-
-VOLUME = ["today_orders", "today_canceled", "last_hour", "samples", "typical", "typical_canceled", "typical_hour"]
+# From the most to the least severe.
+RULE_LEVELS = {
+    "feed_down": "critical",
+    "silence": "critical",
+    "slow_day": "warning",
+    "cancellations": "warning",
+    "slow_service": "warning",
+    "strong_day": "good",
+}
+
+_HOUR = timedelta(hours=1)
+_VOLUME = ["today_orders", "today_canceled", "last_hour", "samples", "typical", "typical_canceled", "typical_hour"]
 _SERVICE_COUNTS = ["service_samples", "history_samples"]
 
 
-class Rule(NamedTuple):
-    name: str
-    level: str
-    observed: str
-    baseline: str
-    fires: str
-
-
-_FEED_DOWN = "silent_minutes > 45 AND typical_hour >= 2"
-# From the most to the least severe. Ratios are cross-multiplied so that a tie is judged exactly.
-RULES = (
-    Rule("feed_down", "critical", "silent_minutes", "typical_hour", _FEED_DOWN),
-    Rule(
-        "silence",
-        "critical",
-        "last_hour",
-        "typical_hour",
-        f"({_FEED_DOWN}) IS NOT TRUE AND last_hour = 0 AND typical_hour >= 3",
-    ),
-    Rule(
-        "slow_day",
-        "warning",
-        "today_orders",
-        "typical",
-        "10 * today_orders < 6 * typical AND typical >= 8 AND samples >= 4",
-    ),
-    Rule(
-        "cancellations",
-        "warning",
-        "today_canceled",
-        "typical_canceled",
-        "today_canceled >= 3 * greatest(typical_canceled, 1)",
-    ),
-    Rule(
-        "slow_service",
-        "warning",
-        f"median_micros / {MICROS_PER_MINUTE}",
-        f"typical_micros / {MICROS_PER_MINUTE}",
-        f"""10 * median_micros >= 14 * typical_micros AND typical_micros >= {15 * MICROS_PER_MINUTE}
-            AND service_samples >= 3 AND history_samples >= 4""",
-    ),
-    Rule(
-        "strong_day",
-        "good",
-        "today_orders",
-        "typical",
-        "10 * today_orders >= 15 * typical AND typical >= 5 AND samples >= 4",
-    ),
-)
-OVERALL = "CASE" + "".join(f" WHEN {rule.fires} THEN '{rule.level}'" for rule in RULES) + " ELSE 'ok' END"
-
-
-def watched_periods(clock: Clock) -> list[Period]:
-    """When an order must have been created to matter today: this weekday, back through the history.
-
-    Each starts early enough for the last hour, and for orders completed after midnight.
-    """
-    lead = timedelta(minutes=60 + MAX_SERVICE_MINUTES)
-    days = (clock.today - 7 * weeks * DAY for weeks in range(HISTORY_WEEKS + 1))
-    return [Period(clock.midnight(day) - lead, clock.dates(day, day).stop) for day in days]
-
-
-def _relative_to_tick(rows: DataFrame, at: str, clock: Clock) -> DataFrame:
-    """Say how the instant ``at`` relates to the row's tick. A history hour does not wrap past midnight."""
-    return rows.selectExpr(
-        "*",
-        f"datediff({clock.local_date('tick')}, {clock.local_date(at)}) AS days_back",
-        f"{clock.local_minute('tick')} - {clock.local_minute(at)} AS minutes_back",
-        f"days_back = 0 AND {at} <= tick AS in_today",
-        f"{at} BETWEEN tick - INTERVAL 1 HOUR AND tick AS in_last_hour",
-        f"days_back BETWEEN 7 AND {7 * HISTORY_WEEKS} AND days_back % 7 = 0 AND minutes_back >= 0 AS in_history",
-        "in_history AND minutes_back < 60 AS in_history_hour",
+class Verdict(NamedTuple):
+    """Whether a rule ``fired``, and the two figures it compared."""
+
+    fired: Column
+    observed: Column
+    baseline: Column
+
+
+def verdicts() -> dict[str, Verdict]:
+    """The rules, over a row of gathered measures. Ratios are cross-multiplied so that a tie is judged exactly."""
+    today, typical, enough_days = col("today_orders"), col("typical"), col("samples") >= 4
+    silent, last_hour, typical_hour = col("silent_minutes"), col("last_hour"), col("typical_hour")
+    canceled, typical_canceled = col("today_canceled"), col("typical_canceled")
+    wait, typical_wait = col("median_micros"), col("typical_micros")
+    enough_waits = (col("service_samples") >= 3) & (col("history_samples") >= 4)
+
+    feed_down = silent.isNotNull() & (silent > 45) & (typical_hour >= 2)
+    slow_service = enough_waits & (typical_wait >= 15 * MICROS_PER_MINUTE) & (wait * 10 >= typical_wait * 14)
+    return {
+        "feed_down": Verdict(feed_down, silent, typical_hour),
+        "silence": Verdict(~feed_down & (last_hour == 0) & (typical_hour >= 3), last_hour, typical_hour),
+        "slow_day": Verdict(enough_days & (typical >= 8) & (today * 10 < typical * 6), today, typical),
+        "cancellations": Verdict((canceled >= 3) & (canceled >= typical_canceled * 3), canceled, typical_canceled),
+        "slow_service": Verdict(slow_service, wait / MICROS_PER_MINUTE, typical_wait / MICROS_PER_MINUTE),
+        "strong_day": Verdict(enough_days & (typical >= 5) & (today * 10 >= typical * 15), today, typical),
+    }
+
+
+def overall(verdicts: dict[str, Verdict]) -> Column:
+    """The level of the most severe rule that fired, or 'ok'."""
+    return F.coalesce(*(F.when(verdicts[rule].fired, level) for rule, level in RULE_LEVELS.items()), F.lit("ok"))
+
+
+def history_dates(clock: Clock) -> list[Period]:
+    """The whole days with today's weekday in the last eight weeks."""
+    return [clock.dates(day, day) for day in (clock.today - weeks * WEEK for weeks in range(1, HISTORY_WEEKS + 1))]
+
+
+def on_calendar(name: str, instant: Column, clock: Clock) -> dict[str, Column]:
+    """An instant with its local date and minute of the day, in the form that ``at`` and ``tick`` need."""
+    return {name: instant, f"{name}_date": clock.local_date(instant), f"{name}_minute": clock.local_minute(instant)}
+
+
+def _relative_to_tick(rows: DataFrame) -> DataFrame:
+    """Say how each row relates to its tick. A history hour does not wrap past midnight."""
+    at, tick = col("at"), col("tick")
+    days_back, minutes_back = F.datediff("tick_date", "at_date"), col("tick_minute") - col("at_minute")
+    in_history = days_back.between(7, 7 * HISTORY_WEEKS) & (days_back % 7 == 0) & (minutes_back >= 0)
+    relations = {
+        "days_back": days_back,
+        "in_today": (days_back == 0) & (at <= tick),
+        "in_last_hour": at.between(tick - F.expr("INTERVAL 1 HOUR"), tick),
+        "in_history": in_history,
+        "in_history_hour": in_history & (minutes_back < 60),
+    }
+    return rows.withColumns(relations)
+
+
+def volume_at_ticks(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Order counts and their history medians per key, from rows that each stand for ``weight`` orders."""
+    valid, canceled = is_valid(), is_canceled()
+    per_day = named(
+        today_orders=sum_or_zero("weight", col("in_today") & valid),
+        today_canceled=sum_or_zero("weight", col("in_today") & canceled),
+        last_hour=sum_or_zero("weight", col("in_last_hour") & valid),
+        then_valid=F.when(F.bool_or("in_history"), sum_or_zero("weight", col("in_history") & valid)),
+        then_canceled=F.when(F.bool_or("in_history"), sum_or_zero("weight", col("in_history") & canceled)),
+        then_hour=F.sum(F.when(col("in_history_hour") & valid, col("weight"))),
     )
-
-
-def volume_at_ticks(orders: DataFrame, keys: Sequence[str], clock: Clock) -> DataFrame:
-    """The ``VOLUME`` figures per key, from rows that each stand for ``weight`` orders."""
-
-    def count(when: str) -> str:
-        return f"sum(if({when}, weight, 0))"
-
-    days = (
-        _relative_to_tick(orders, "created_at", clock)
-        .groupBy(*keys, "days_back")
-        .agg(
-            *named(
-                today_orders=count(f"in_today AND {VALID}"),
-                today_canceled=count(f"in_today AND {CANCELED}"),
-                last_hour=count(f"in_last_hour AND {VALID}"),
-                is_sample="bool_or(in_history)",
-                then_valid=count(f"in_history AND {VALID}"),
-                then_canceled=count(f"in_history AND {CANCELED}"),
-                then_hour=count(f"in_history_hour AND {VALID}"),
-            )
-        )
-    )
-    return days.groupBy(*keys).agg(
-        *named(
-            today_orders="sum(today_orders)",
-            today_canceled="sum(today_canceled)",
-            last_hour="sum(last_hour)",
-            samples="count_if(is_sample)",
-            typical="median(if(is_sample, then_valid, NULL))",
-            typical_canceled="median(if(is_sample, then_canceled, NULL))",
-            typical_hour="median(nullif(then_hour, 0))",
-        )
+    over_days = named(
+        **{name: F.sum(name) for name in ("today_orders", "today_canceled", "last_hour")},
+        samples=F.count("then_valid"),
+        typical=F.median("then_valid"),
+        typical_canceled=F.median("then_canceled"),
+        typical_hour=F.median("then_hour"),
     )
+    return _relative_to_tick(placed).groupBy(*keys, "days_back").agg(*per_day).groupBy(*keys).agg(*over_days)
 
 
-def service_at_ticks(timed: DataFrame, keys: Sequence[str], clock: Clock) -> DataFrame:
+def service_at_ticks(served: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, a row with the median service time of the last hour and one with that hour's in history."""
-    compared = _relative_to_tick(timed, "completed_at", clock).where("in_last_hour OR in_history_hour")
-    return exact_median(compared, [*keys, "in_last_hour"]).selectExpr(
-        *keys,
-        "if(in_last_hour, samples, NULL) AS service_samples",
-        "if(in_last_hour, median_micros, NULL) AS median_micros",
-        "if(in_last_hour, NULL, samples) AS history_samples",
-        "if(in_last_hour, NULL, median_micros) AS typical_micros",
+    now, samples, median = col("in_last_hour"), col("samples"), col("median_micros")
+    figures = named(
+        service_samples=F.when(now, samples),
+        median_micros=F.when(now, median),
+        history_samples=F.when(~now, samples),
+        typical_micros=F.when(~now, median),
     )
+    compared = _relative_to_tick(served).where(now | col("in_history_hour"))
+    return exact_median(compared, [*keys, "in_last_hour"]).select(*keys, *figures)
 
 
-def silent_minutes(tick: str) -> str:
+def silent_minutes(tick: Column) -> Column:
     """Minutes from ``last_received_at`` to the tick, rounded half-up."""
-    return f"(unix_micros({tick}) - unix_micros(last_received_at) + {MICROS_PER_MINUTE // 2}) div {MICROS_PER_MINUTE}"
+    return div(F.unix_micros(tick) - F.unix_micros("last_received_at") + MICROS_PER_MINUTE // 2, MICROS_PER_MINUTE)
 
 
 def gather(scopes: DataFrame, key: str, *measures: DataFrame) -> DataFrame:
     """One row per scope with the columns of all measures; a count of nothing is zero."""
-    rows = side_by_side([scopes.selectExpr(key, "true AS listed"), *measures], [key]).where("listed").drop("listed")
-    counts = [column for column in (*VOLUME, *_SERVICE_COUNTS) if column in rows.columns]
-    return rows.withColumns(derived(**{column: f"coalesce({column}, 0)" for column in counts}))
+    rows = side_by_side([scopes.select(key, F.lit(True).alias("listed")), *measures], [key]).where("listed")
+    counts = {name: F.zeroifnull(name) for name in (*_VOLUME, *_SERVICE_COUNTS) if name in rows.columns}
+    return rows.withColumns(counts).drop("listed")
 
 
 def _per_store(stores: DataFrame, *measures: DataFrame) -> DataFrame:
-    return gather(padded(stores.selectExpr("store_id"), "store_id"), "store_id", *measures)
+    return gather(padded(stores.select("store_id"), "store_id"), "store_id", *measures)
 
 
-def _now(orders: DataFrame, clock: Clock) -> DataFrame:
-    watched = created_in(orders, *watched_periods(clock))
-    return each_and_overall(watched, "store_id").withColumns(derived(tick=literal(clock.as_of), weight="1"))
+def _watched(orders: DataFrame, at: str, clock: Clock) -> DataFrame:
+    """The orders of today and its history dates, read from early enough for those completed after midnight."""
+    lead = _HOUR + timedelta(minutes=MAX_SERVICE_MINUTES)
+    days = (Period(day.start - lead, day.stop) for day in (clock.period("today"), *history_dates(clock)))
+    times = on_calendar("at", col(at), clock) | on_calendar("tick", F.lit(clock.as_of), clock)
+    return each_and_overall(created_in(orders, *days).withColumns(times | {"weight": F.lit(1)}), "store_id")
 
 
 def _volume(orders: DataFrame, clock: Clock) -> DataFrame:
-    return volume_at_ticks(_now(orders, clock), ["store_id"], clock)
+    return volume_at_ticks(_watched(orders, "created_at", clock), ["store_id"])
 
 
 def _service(orders: DataFrame, clock: Clock) -> DataFrame:
-    return service_at_ticks(measurable_orders(_now(orders, clock)), ["store_id"], clock)
+    return service_at_ticks(_watched(measurable_orders(orders), "completed_at", clock), ["store_id"])
+
+
+def cancel_reasons(orders: DataFrame, period: Period) -> DataFrame:
+    """The period's cancelled ``orders`` per ``reason``, for the group and each store."""
+    reason = F.coalesce(non_blank("cancel_reason"), F.lit(UNKNOWN_REASON)).alias("reason")
+    canceled = each_and_overall(created_in(orders, period).where(is_canceled()), "store_id")
+    return canceled.groupBy("store_id", reason).agg(F.count("*").alias("orders"))
 
 
 def _top_cancel_reason(orders: DataFrame, clock: Clock) -> DataFrame:
-    canceled = created_in(orders, clock.period("today")).where(CANCELED)
-    return (
-        each_and_overall(canceled, "store_id")
-        .groupBy("store_id", *named(reason=f"coalesce({non_blank('cancel_reason')}, '{UNKNOWN_REASON}')"))
-        .agg(*named(orders="count(*)"))
-        .groupBy("store_id")
-        .agg(*named(top_cancel_reason="min_by(reason, struct(-orders, reason))"))
-    )
+    reasons = cancel_reasons(orders, clock.period("today"))
+    return reasons.groupBy("store_id").agg(leader("reason", "orders").alias("top_cancel_reason"))
 
 
-def _last_heard(events: DataFrame, stores: DataFrame, clock: Clock) -> DataFrame:
+def _last_heard(events: DataFrame, clock: Clock, *keys: str) -> DataFrame:
     """Any event proves that a collector is alive, so none is parsed or deduplicated."""
-    codes = (
-        events.where(clock.all_time().holds("received_at"))
-        .groupBy("store_code")
-        .agg(*named(last_received_at="max(received_at)"))
-    )
-    return each_and_overall(with_store(codes, stores).drop("store_code"), "store_id")
+    arrived = events.where(clock.all_time().holds("received_at"))
+    return arrived.groupBy(*keys).agg(F.max("received_at").alias("last_received_at"))
+
+
+def _last_heard_per_store(events: DataFrame, stores: DataFrame, clock: Clock) -> DataFrame:
+    codes = with_store(_last_heard(events, clock, "store_code"), stores)
+    return each_and_overall(codes.drop("store_code"), "store_id")
 
 
 def order_volume_baselines(orders: DataFrame, stores: DataFrame, clock: Clock) -> DataFrame:
@@ -205,19 +194,36 @@ def order_volume_baselines(orders: DataFrame, stores: DataFrame, clock: Clock) -
 
 def service_time_baseline(orders: DataFrame, stores: DataFrame, clock: Clock) -> DataFrame:
     """The last hour's median service time beside its history, for the group and each store."""
-    return _per_store(stores, _service(orders, clock)).selectExpr(
-        "store_id",
-        "service_samples AS samples",
-        f"median_micros / {MICROS_PER_MINUTE} AS median_minutes",
-        "history_samples",
-        f"typical_micros / {MICROS_PER_MINUTE} AS typical_minutes",
+    figures = named(
+        samples="service_samples",
+        median_minutes=col("median_micros") / MICROS_PER_MINUTE,
+        history_samples="history_samples",
+        typical_minutes=col("typical_micros") / MICROS_PER_MINUTE,
     )
+    return _per_store(stores, _service(orders, clock)).select("store_id", *figures)
 
 
 def feed_heartbeat(events: DataFrame, stores: DataFrame, clock: Clock) -> DataFrame:
     """Minutes since the last event arrived, overall and for each store."""
-    heard = _per_store(stores, _last_heard(events, stores, clock))
-    return heard.withColumns(derived(silent_minutes=silent_minutes(literal(clock.as_of))))
+    heard = _per_store(stores, _last_heard_per_store(events, stores, clock))
+    return heard.withColumn("silent_minutes", silent_minutes(F.lit(clock.as_of)))
+
+
+def _judged(measures: DataFrame, clock: Clock, *carried: str) -> DataFrame:
+    """One row per scope and rule."""
+    rules = verdicts()
+    rows = one_row_each(
+        record(
+            rule=F.lit(rule),
+            level=F.lit(level),
+            fired=rules[rule].fired,
+            observed=rules[rule].observed.cast("double"),
+            baseline=rules[rule].baseline.cast("double"),
+        )
+        for rule, level in RULE_LEVELS.items()
+    )
+    measures = measures.withColumn("silent_minutes", silent_minutes(F.lit(clock.as_of)))
+    return measures.select("store_id", rows, overall(rules).alias("overall"), *carried)
 
 
 def anomaly_alerts(orders: DataFrame, events: DataFrame, stores: DataFrame, clock: Clock) -> DataFrame:
@@ -227,19 +233,16 @@ def anomaly_alerts(orders: DataFrame, events: DataFrame, stores: DataFrame, cloc
         _volume(orders, clock),
         _service(orders, clock),
         _top_cancel_reason(orders, clock),
-        _last_heard(events, stores, clock),
-    ).withColumns(derived(silent_minutes=silent_minutes(literal(clock.as_of))))
-    reason = f"nullif(top_cancel_reason, '{UNKNOWN_REASON}')"
-    verdicts = (
-        struct_of(
-            rule=literal(rule.name),
-            level=literal(rule.level),
-            fired=f"({rule.fires}) IS TRUE",
-            observed=f"double({rule.observed})",
-            baseline=f"double({rule.baseline})",
-            overall="overall",
-            detail=reason if rule.name == "cancellations" else "string(NULL)",
-        )
-        for rule in RULES
+        _last_heard_per_store(events, stores, clock),
     )
-    return measures.selectExpr("*", f"{OVERALL} AS overall").selectExpr("store_id", rows_of(verdicts))
+    reason = col("top_cancel_reason")
+    detail = F.when((col("rule") == "cancellations") & (reason != UNKNOWN_REASON), reason)
+    return _judged(measures, clock, "top_cancel_reason").withColumn("detail", detail).drop("top_cancel_reason")
+
+
+def group_alerts(orders: DataFrame, events: DataFrame, clock: Clock) -> DataFrame:
+    """Every rule, fired or not, for the whole group only."""
+    no_store = F.lit(None).cast("bigint")
+    orders, group = orders.withColumn("store_id", no_store), constant_rows(orders, no_store.alias("store_id"))
+    measures = _volume(orders, clock), _service(orders, clock), _last_heard(events, clock)
+    return _judged(gather(group, "store_id", *measures), clock)

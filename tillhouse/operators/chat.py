@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
+from tillhouse.functions.columns import any_of, first_label, named, one_row_each, record
 from tillhouse.functions.numbers import MONEY_SUM
 from tillhouse.functions.payload import as_flag, as_text
-from tillhouse.functions.sql import literal, named, one_of, rows_of, struct_of
+from tillhouse.functions.text import non_empty
 from tillhouse.operators.grouping import side_by_side, stacked
 from tillhouse.operators.posts import parse_posts
 from tillhouse.sources.schemas import CHAT_POST
@@ -45,44 +47,41 @@ STANDING_METRICS = {
     "stock": ["critical", "unknown"],
     "help": ["help"],
 }
+_ANY_PERIOD = "any"
 
 
-def _first_label(keywords: Mapping[str, Sequence[str]], default: str) -> str:
-    cases = "".join(
-        f" WHEN {' OR '.join(f'contains(text, {literal(word)})' for word in words)} THEN '{label}'"
-        for label, words in keywords.items()
-    )
-    return f"CASE{cases} ELSE '{default}' END"
+def _label(keywords: Mapping[str, Sequence[str]], default: str) -> Column:
+    text = col("text")
+    return first_label({label: any_of(map(text.contains, words)) for label, words in keywords.items()}, default)
 
 
 def route_questions(posts: DataFrame, group_id: str, owner_ids: Sequence[str]) -> DataFrame:
     """Other people's messages in the group that mention an owner id, each with its period and intent."""
-    outer, inner = "chat.contextInfo", "chat.message.extendedTextMessage.contextInfo"
-    context = f"if(size(try_cast({outer} AS map<string, variant>)) > 0, {outer}, {inner})"
-    is_owner = " OR ".join(f"contains({as_text('jid')}, {literal(owner)})" for owner in owner_ids) or "false"
-    plain, extended = as_text("chat.message.conversation"), as_text("chat.message.extendedTextMessage.text")
+    extended, outer_context = col("chat.message.extendedTextMessage"), col("chat.contextInfo")
+    has_outer_context = F.size(outer_context.try_cast("map<string, variant>")) > 0
+    context = F.when(has_outer_context, outer_context).otherwise(extended["contextInfo"])
+    mentions = F.transform(F.try_variant_get(context, "$.mentionedJid", "array<variant>"), as_text)
+    text = F.coalesce(non_empty(as_text(col("chat.message.conversation"))), as_text(extended["text"]))
+    labels = named(period=_label(PERIOD_KEYWORDS, "this_month"), intent=_label(INTENT_KEYWORDS, "help"))
     return (
         parse_posts(posts, ["chat"], CHAT_POST)
-        .selectExpr("post_id", "coalesce(doc.data, doc.body.data) AS chat")
-        .where(f"{as_text('chat.key.remoteJid')} = {literal(group_id)} AND {as_flag('chat.key.fromMe')} IS NOT TRUE")
-        .where(f"exists(try_variant_get({context}, '$.mentionedJid', 'array<variant>'), jid -> {is_owner})")
-        .selectExpr("post_id", f"lower(coalesce(nullif({plain}, ''), {extended}, '')) AS text")
-        .select(
-            "post_id",
-            *named(period=_first_label(PERIOD_KEYWORDS, "this_month"), intent=_first_label(INTENT_KEYWORDS, "help")),
-        )
+        .select("post_id", F.coalesce("doc.data", "doc.body.data").alias("chat"))
+        .where((as_text(col("chat.key.remoteJid")) == group_id) & ~as_flag(col("chat.key.fromMe")).eqNullSafe(True))
+        .where(F.exists(mentions, lambda mention: any_of(map(mention.contains, owner_ids))))
+        .select("post_id", F.lower(text).alias("text"))
+        .select("post_id", *labels)
         .distinct()
     )
 
 
-def _answers(figures: DataFrame, metrics: Mapping[str, Sequence[str]], period: str = "''") -> DataFrame:
+def _answers(figures: DataFrame, metrics: Mapping[str, Sequence[str]], period: Column) -> DataFrame:
     """Turn the columns of ``figures`` into one row per intent and metric."""
     rows = (
-        struct_of(intent=literal(intent), metric=literal(metric), figure=f"CAST(`{metric}` AS {MONEY_SUM})")
+        record(intent=F.lit(intent), metric=F.lit(metric), figure=col(metric).cast(MONEY_SUM))
         for intent, names in metrics.items()
         for metric in names
     )
-    return figures.selectExpr(f"{period} AS answered_period", rows_of(rows))
+    return figures.select(period.alias("answered_period"), one_row_each(rows))
 
 
 def answer_questions(
@@ -92,13 +91,12 @@ def answer_questions(
 
     Takes the sales per period, the one-row lapsed summary, the group's goal pacing and the critical stock.
     """
-    stock = critical_stock.agg(
-        *named(critical="count_if(state = 'critical')", unknown="count_if(state = 'unknown')", help="int(NULL)")
-    )
+    stock = critical_stock.agg(*(F.count_if(col("state") == state).alias(state) for state in ("critical", "unknown")))
+    standing = side_by_side([lapsed, pacing, stock]).withColumn("help", F.lit(None))
     answers = stacked(
-        _answers(periods, SALES_METRICS, "period"), _answers(side_by_side([lapsed, pacing, stock]), STANDING_METRICS)
+        _answers(periods, SALES_METRICS, col("period")), _answers(standing, STANDING_METRICS, F.lit(_ANY_PERIOD))
     )
-    asked = questions.selectExpr("*", f"if({one_of('intent', SALES_METRICS)}, period, '') AS answered_period")
+    period = F.when(col("intent").isin(*SALES_METRICS), col("period")).otherwise(_ANY_PERIOD)
     # The answers number periods times metrics, about sixty, whatever the size of the data.
-    answered = asked.join(F.broadcast(answers), ["intent", "answered_period"])
-    return answered.selectExpr("post_id", "metric", "intent", "period", "figure")
+    answered = questions.withColumn("answered_period", period).join(F.broadcast(answers), ["intent", "answered_period"])
+    return answered.select("post_id", "metric", "intent", "period", "figure")

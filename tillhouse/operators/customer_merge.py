@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from tillhouse.functions.numbers import money_sum
-from tillhouse.functions.sql import derived, named
+from tillhouse.functions.columns import named
 from tillhouse.operators import feed_b
-from tillhouse.operators.events import CUSTOMER_KEY, ORDER_KEY, VERSION
+from tillhouse.operators.events import CUSTOMER_KEY, ORDER_KEY, named_by, version
 from tillhouse.operators.grouping import stacked
-from tillhouse.operators.numbering import with_new_ids
+from tillhouse.operators.numbering import reserve_ids
 
 _DETAILS = ["customer_name", "phone"]
-ORDER_END_COLUMNS = ["source_customer_id", *_DETAILS, "created_at", "total"]
-_TOTALS = {
-    "orders": "coalesce(sum(orders), 0)",
-    "spend": money_sum("spend"),
-    "first_order_at": "min(first_order_at)",
-    "last_order_at": "max(last_order_at)",
-}
 
 
 def contacts(snapshots: DataFrame, new_orders: DataFrame) -> DataFrame:
@@ -26,72 +20,68 @@ def contacts(snapshots: DataFrame, new_orders: DataFrame) -> DataFrame:
 
     Feed A repeats stale details when it re-polls an order, so its later events do not count.
     """
-    sales = snapshots.where(f"feed = '{feed_b.SALE}'").selectExpr(*CUSTOMER_KEY, *_DETAILS, f"{VERSION} AS version")
-    openings = new_orders.selectExpr(*CUSTOMER_KEY, *_DETAILS, "opened AS version")
-    return sales.union(openings).where("source_customer_id IS NOT NULL")
+    sales = snapshots.where(col("feed") == feed_b.SALE).select(*CUSTOMER_KEY, *_DETAILS, version().alias("version"))
+    openings = new_orders.select(*CUSTOMER_KEY, *_DETAILS, col("opened").alias("version"))
+    return sales.union(openings).where(F.isnotnull("source_customer_id"))
 
 
-def changed_customers(contacts: DataFrame, diners: DataFrame, orders: DataFrame) -> DataFrame:
-    """The ``diners`` rows of the customers contacted, each detail being the newest non-null one.
+def changed_customers(contacts: DataFrame, diners: DataFrame, highest_id: int) -> DataFrame:
+    """The ``diners`` rows of the customers contacted, each detail being the newest non-null one."""
 
-    New ids also avoid those in ``orders``, which may refer to customers that no longer exist.
-    """
-    stored = diners.join(contacts.selectExpr(*CUSTOMER_KEY).distinct(), CUSTOMER_KEY, "left_semi")
-    # Stored rows have a null version, which sorts before every event's.
-    newest = {c: f"max(if({c} IS NULL, NULL, struct(version, {c}))).{c}" for c in _DETAILS}
-    merged = stacked(stored, contacts).groupBy(*CUSTOMER_KEY).agg(*named(customer_id="max(customer_id)", **newest))
-    return with_new_ids(merged, "customer_id", CUSTOMER_KEY, [diners, orders]).selectExpr(*diners.columns)
+    def newest(detail: str) -> Column:
+        # Stored rows have a null version, which sorts before every event's.
+        return F.max(F.when(F.isnotnull(detail), F.struct("version", detail)))[detail].alias(detail)
+
+    new_id = reserve_ids(CUSTOMER_KEY, F.isnull("customer_id").cast("int"), highest_id)
+    return (
+        stacked(named_by(diners, contacts, CUSTOMER_KEY), contacts)
+        .groupBy(*CUSTOMER_KEY)
+        .agg(F.max("customer_id").alias("customer_id"), *map(newest, _DETAILS))
+        .select(F.coalesce("customer_id", new_id).alias("customer_id"), *CUSTOMER_KEY, *_DETAILS)
+    )
 
 
 def with_customer_ids(changes: DataFrame, customers: DataFrame) -> DataFrame:
     """Fill the ``customer_id`` of changed orders whose customer came from an event."""
-    ids = customers.selectExpr(*CUSTOMER_KEY, "customer_id AS found_id")
-    filled = derived(customer_id="coalesce(customer_id, found_id)")
-    return changes.join(ids, CUSTOMER_KEY, "left").withColumns(filled).drop("found_id")
-
-
-def order_ends(snapshots: DataFrame) -> DataFrame:
-    """Per order, what its ``first`` live event says about the customer, and its ``last`` total."""
-    first = f"struct({VERSION} AS opened, created_at, source_customer_id, {', '.join(_DETAILS)})"
-    return fold_ends(snapshots.select(*ORDER_KEY, *named(first=first, last=f"struct({VERSION} AS version, total)")))
-
-
-def fold_ends(ends: DataFrame) -> DataFrame:
-    """Combine the ends that different sets of events give for the same order."""
-    return ends.groupBy(*ORDER_KEY).agg(*named(first="min(first)", last="max(last)"))
+    found = changes.join(customers.select(*CUSTOMER_KEY, col("customer_id").alias("found_id")), CUSTOMER_KEY, "left")
+    return found.withColumn("customer_id", F.coalesce("customer_id", "found_id")).drop("found_id")
 
 
-def with_is_new(ends: DataFrame, orders: DataFrame) -> DataFrame:
-    """Flag the order ends whose order is not among the stored ``orders``."""
-    stored = orders.selectExpr(*ORDER_KEY, "false AS is_new")
-    return ends.join(stored, ORDER_KEY, "left").fillna({"is_new": True})
+def live_orders(snapshots: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each order of the snapshots as its first event ``opened`` it, with its last ``total``.
 
-
-def _single_orders(orders: DataFrame, keys: list[str], total: str, created_at: str) -> DataFrame:
-    times = [f"{created_at} AS first_order_at", f"{created_at} AS last_order_at"]
-    return orders.selectExpr(*keys, "1 AS orders", f"{total} AS spend", *times)
-
-
-def _event_orders(ends: DataFrame) -> DataFrame:
-    identified = ends.where("first.source_customer_id IS NOT NULL")
-    return _single_orders(identified, ["store_id", "first.source_customer_id"], "last.total", "first.created_at")
+    ``is_new`` says that it is not among the stored ``orders``; otherwise it has their ids.
+    """
+    first = F.struct(version().alias("opened"), "created_at", "source_customer_id", *_DETAILS)
+    stored = named_by(orders, snapshots).select(*ORDER_KEY, "order_id", "customer_id")
+    return (
+        snapshots.groupBy(*ORDER_KEY)
+        .agg(*named(first=F.min(first), total=F.max_by("total", version())))
+        .join(stored, ORDER_KEY, "left")
+        .select(*stored.columns, "first.*", "total", F.isnull("order_id").alias("is_new"))
+    )
 
 
-def running_totals(ends: DataFrame) -> DataFrame:
+def order_totals(orders: DataFrame, customer_key: list[str]) -> DataFrame:
     """Order count, spend, and first and last order time per customer, cancelled orders included."""
-    return _event_orders(ends).groupBy(*CUSTOMER_KEY).agg(*named(**_TOTALS))
+    totals = named(
+        orders=F.count("*"), spend=F.sum("total"), first_order_at=F.min("created_at"), last_order_at=F.max("created_at")
+    )
+    return orders.dropna(subset=customer_key).groupBy(*customer_key).agg(*totals)
 
 
-def customers_with_totals(diners: DataFrame, orders: DataFrame, ends: DataFrame) -> DataFrame:
-    """Every customer with totals over stored and new orders; ``ends`` carries an ``is_new`` flag.
+def customers_with_totals(diners: DataFrame, orders: DataFrame, live: DataFrame) -> DataFrame:
+    """Every customer with totals over the stored orders and the ``live_orders``.
 
     Totals are derived from the orders rather than incremented, so re-polls cannot inflate them.
+    ``diners`` must already hold the customers of the new orders, and ``live`` their ``customer_id``.
     """
-    repriced = orders.join(ends.where("NOT is_new").selectExpr(*ORDER_KEY, "last"), ORDER_KEY, "left")
-    of_stored = (
-        _single_orders(repriced, ["customer_id"], "coalesce(last.total, total)", "created_at")
-        .groupBy("customer_id")
-        .agg(*named(**_TOTALS))
+    repolled = live.where(~col("is_new")).select("order_id", col("total").alias("last_total"))
+    repriced = orders.join(repolled, "order_id", "left").withColumn("total", F.coalesce("last_total", "total"))
+    counted = ["customer_id", "total", "created_at"]
+    totals = order_totals(repriced.select(*counted).union(live.where("is_new").select(*counted)), ["customer_id"])
+    return (
+        diners.join(totals, "customer_id", "left")
+        .withColumns({name: F.zeroifnull(name) for name in ("orders", "spend")})
+        .drop("customer_id")
     )
-    rows = stacked(diners.join(of_stored, "customer_id", "left"), _event_orders(ends.where("is_new")))
-    return rows.groupBy(*CUSTOMER_KEY).agg(*named(**{c: f"max({c})" for c in _DETAILS}, **_TOTALS))

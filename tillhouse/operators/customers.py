@@ -8,22 +8,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from tillhouse.clock import MICROS_PER_DAY, Clock
+from tillhouse.functions.columns import first_label, named
 from tillhouse.functions.numbers import MONEY_SUM, TENTHS, money_sum, quotient, quotient_or_zero
-from tillhouse.functions.sql import literal, named, rows_of, struct_of
-from tillhouse.operators.filters import VALID, created_in, valid_orders
-from tillhouse.operators.grouping import each_and_overall, largest, padded, top, top_per, with_totals
+from tillhouse.operators.filters import created_in, is_valid
+from tillhouse.operators.grouping import each_and_overall, largest, padded, top, top_per, whole_result, with_totals
 
 SECTIONS = ("frequency", "recency", "new_week")
 LAPSE_DAYS = 30
 NEWCOMER_DAYS = 30
-
-_IDENTIFIED = "customer_id IS NOT NULL"
 # Shorter values are placeholders typed at the counter.
-_HAS_PHONE = "length(phone) > 4"
+MIN_PHONE_LENGTH = 5
+
+
+def _identified_orders(orders: DataFrame, clock: Clock) -> DataFrame:
+    return created_in(orders, clock.all_time()).where(F.isnotnull("customer_id"))
+
+
+def _purchases(orders: DataFrame, clock: Clock) -> DataFrame:
+    return _identified_orders(orders, clock).where(is_valid())
 
 
 def profiles(orders: DataFrame, clock: Clock, keys: Sequence[str] = ()) -> DataFrame:
@@ -31,51 +38,58 @@ def profiles(orders: DataFrame, clock: Clock, keys: Sequence[str] = ()) -> DataF
 
     ``first_at`` is when the customer first appeared, so it also counts cancelled orders.
     """
+    valid = is_valid()
     figures = named(
-        orders=f"count_if({VALID})",
-        spend=money_sum("total", VALID),
-        first_at="min(created_at)",
-        last_at=f"max(if({VALID}, created_at, NULL))",
+        orders=F.count_if(valid),
+        spend=F.sum(F.when(valid, col("total"))),
+        first_at=F.min("created_at"),
+        last_at=F.max(F.when(valid, col("created_at"))),
     )
-    known = created_in(orders, clock.all_time()).where(_IDENTIFIED)
-    return known.groupBy(*keys, "customer_id").agg(*figures).where("orders > 0")
+    return _identified_orders(orders, clock).groupBy(*keys, "customer_id").agg(*figures).where(col("orders") > 0)
 
 
-def _lapsed(clock: Clock, lapse_days: int) -> str:
-    return f"orders >= 2 AND last_at < {literal(clock.earlier(lapse_days).as_of)}"
+def _is_repeat() -> Column:
+    return col("orders") >= 2
 
 
-def _kpis(clock: Clock, lapse_days: int) -> dict[str, str]:
-    customers, repeat, lapsed = "count(customer_id)", "count_if(orders >= 2)", _lapsed(clock, lapse_days)
-    return {
-        "customers": customers,
-        "repeat_customers": repeat,
-        "repeat_pct": quotient_or_zero(f"100 * {repeat}", customers, TENTHS),
-        "new_30d": f"count_if({clock.rolling(NEWCOMER_DAYS).holds('first_at')})",
-        "mean_spend": quotient_or_zero("sum(spend)", customers, MONEY_SUM),
-        "lapsed": f"count_if({lapsed})",
-        "lapsed_spend": money_sum("spend", lapsed),
-    }
+def _is_lapsed(clock: Clock, lapse_days: int) -> Column:
+    return _is_repeat() & (col("last_at") < clock.days_ago(lapse_days))
 
 
-def customer_kpis(profiles: DataFrame, clock: Clock, lapse_days: int = LAPSE_DAYS) -> DataFrame:
-    """One row: size, repeat rate, newcomers, mean spend and lapsed value of the customer base."""
-    return profiles.agg(*named(**_kpis(clock, lapse_days)))
+def customer_kpis(
+    profiles: DataFrame, clock: Clock, lapse_days: int = LAPSE_DAYS, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Size, repeat rate, newcomers, mean spend and lapsed value of the customer base; one row per key."""
+    customers, repeat, lapsed = F.count("customer_id"), F.count_if(_is_repeat()), _is_lapsed(clock, lapse_days)
+    figures = named(
+        customers=customers,
+        repeat_customers=repeat,
+        repeat_pct=quotient_or_zero(repeat * 100, customers, TENTHS),
+        new_30d=F.count_if(col("first_at") >= clock.days_ago(NEWCOMER_DAYS)),
+        mean_spend=quotient_or_zero(F.sum("spend"), customers, MONEY_SUM),
+        lapsed=F.count_if(lapsed),
+        lapsed_spend=money_sum("spend", lapsed),
+    )
+    return profiles.groupBy(*keys).agg(*figures)
 
 
 def customer_kpis_by_channel(orders: DataFrame, clock: Clock, lapse_days: int = LAPSE_DAYS) -> DataFrame:
     """The same figures overall and for each channel, judged by that channel's orders alone."""
     per_channel = profiles(each_and_overall(orders, "channel"), clock, ["channel"])
-    return padded(per_channel, "channel", orders).groupBy("channel").agg(*named(**_kpis(clock, lapse_days)))
+    return customer_kpis(padded(per_channel, "channel", orders), clock, lapse_days, ["channel"])
 
 
 def customer_segments(profiles: DataFrame, clock: Clock) -> DataFrame:
     """Customers per ``section`` and ``label``: by order count, by recency and by week of first order."""
-    frequency = "CASE WHEN orders = 1 THEN '1' WHEN orders <= 3 THEN '2-3' WHEN orders <= 6 THEN '4-6' ELSE '7+' END"
-    bands = "".join(f" WHEN {clock.rolling(days).holds('last_at')} THEN '{days - 30}-{days}'" for days in (30, 60, 90))
-    labels = (frequency, f"CASE{bands} ELSE '90+' END", f"string({clock.local_week('first_at')})")
-    sections = (struct_of(section=literal(name), label=label) for name, label in zip(SECTIONS, labels))
-    return profiles.selectExpr(rows_of(sections)).groupBy("section", "label").agg(*named(customers="count(*)"))
+    orders = col("orders")
+    recency = {f"{days - 30}-{days}": col("last_at") >= clock.days_ago(days) for days in (30, 60, 90)}
+    labels = named(
+        frequency=first_label({"1": orders == 1, "2-3": orders <= 3, "4-6": orders <= 6}, "7+"),
+        recency=first_label(recency, "90+"),
+        new_week=clock.local_week("first_at").cast("string"),
+    )
+    segments = profiles.select(*labels).unpivot([], list(SECTIONS), "section", "label")
+    return segments.groupBy("section", "label").agg(F.count("*").alias("customers"))
 
 
 def reorder_cycles(orders: DataFrame, clock: Clock, last_order_no: int = 8) -> DataFrame:
@@ -83,30 +97,31 @@ def reorder_cycles(orders: DataFrame, clock: Clock, last_order_no: int = 8) -> D
 
     A customer's gaps add up to the span from first to last order, so the overall mean needs no sort.
     """
-    placed = valid_orders(orders, clock.all_time()).where(_IDENTIFIED)
-    placed = placed.selectExpr("customer_id", "unix_micros(created_at) AS micros")
+    placed = _purchases(orders, clock).select("customer_id", F.unix_micros("created_at").alias("micros"))
 
-    def mean_days(micros: str, gaps: str) -> str:
-        return quotient(f"sum(CAST({micros} AS decimal(20,0)))", f"{gaps} * {MICROS_PER_DAY}BD", TENTHS)
+    def mean_days(micros: str, gaps: Column) -> Column:
+        wide = "decimal(20,0)"
+        return quotient(F.sum(col(micros).cast(wide)), gaps.cast(wide) * MICROS_PER_DAY, TENTHS)
 
     overall = (
         placed.groupBy("customer_id")
-        .agg(*named(span="max(micros) - min(micros)", gaps="count(*) - 1"))
-        .agg(*named(overall_mean_days=mean_days("span", "sum(gaps)")))
+        .agg(*named(span=F.max("micros") - F.min("micros"), gaps=F.count("*") - 1))
+        .agg(mean_days("span", F.sum("gaps")).alias("overall_mean_days"))
     )
+    previous = F.lag("micros").over(Window.partitionBy("customer_id").orderBy("rank"))
     early = (
         top_per(placed, ["customer_id"], last_order_no, [F.asc("micros")])
-        .selectExpr("rank AS order_no", "micros - lag(micros) OVER (PARTITION BY customer_id ORDER BY rank) AS gap")
-        .where("order_no > 1")
+        .select(*named(order_no="rank", gap=col("micros") - previous))
+        .where(col("order_no") > 1)
         .groupBy("order_no")
-        .agg(*named(customers="count(*)", mean_days=mean_days("gap", "count(*)")))
+        .agg(*named(customers=F.count("*"), mean_days=mean_days("gap", F.count("*"))))
     )
     return with_totals(early, overall)
 
 
 def _with_contact(profiles: DataFrame, diners: DataFrame, phone_only: bool) -> DataFrame:
-    reachable = diners.where(_HAS_PHONE) if phone_only else diners
-    return reachable.selectExpr("customer_id", "customer_name", "phone").join(profiles, "customer_id")
+    reachable = diners.where(F.length("phone") >= MIN_PHONE_LENGTH) if phone_only else diners
+    return reachable.select("customer_id", "customer_name", "phone").join(profiles, "customer_id")
 
 
 def top_customers(
@@ -114,7 +129,7 @@ def top_customers(
 ) -> DataFrame:
     """The ``k`` customers who have spent most."""
     best = top(_with_contact(profiles, diners, phone_only), k, largest("spend", "customer_id"))
-    return best.selectExpr("* EXCEPT (first_at, last_at)", f"{clock.local_date('last_at')} AS last_date")
+    return best.withColumn("last_date", clock.local_date("last_at")).drop("first_at", "last_at")
 
 
 def lapsed_customers(
@@ -126,83 +141,78 @@ def lapsed_customers(
     phone_only: bool = False,
 ) -> DataFrame:
     """The ``k`` most valuable repeat customers who have not ordered for over ``lapse_days``."""
-    lapsed = _with_contact(profiles.where(_lapsed(clock, lapse_days)), diners, phone_only)
+    lapsed = _with_contact(profiles.where(_is_lapsed(clock, lapse_days)), diners, phone_only)
     best = top(lapsed, k, largest("spend", "customer_id"))
-    return best.selectExpr("* EXCEPT (first_at, last_at)", f"{clock.whole_days_since('last_at')} AS idle_days")
+    return best.withColumn("idle_days", clock.whole_days_since("last_at")).drop("first_at", "last_at")
 
 
 def lapsed_summary(profiles: DataFrame, diners: DataFrame, clock: Clock, lapse_days: int = LAPSE_DAYS) -> DataFrame:
     """One row: how many registered customers have ``lapsed``, and their ``lapsed_spend``."""
-    lapsed = profiles.where(_lapsed(clock, lapse_days)).join(diners, "customer_id", "left_semi")
-    return lapsed.agg(*named(lapsed="count(*)", lapsed_spend=money_sum("spend")))
+    lapsed = profiles.where(_is_lapsed(clock, lapse_days)).join(diners.select("customer_id"), "customer_id")
+    return lapsed.agg(*named(lapsed=F.count("*"), lapsed_spend=money_sum("spend")))
 
 
 def winback_digest(profiles: DataFrame, diners: DataFrame, clock: Clock, k: int = 5) -> DataFrame:
     """The lapsed customers to contact first, each with the totals over all who have lapsed."""
     first = lapsed_customers(profiles, diners, clock, k=k)
     return with_totals(
-        first.selectExpr("rank", "customer_id", "customer_name", "idle_days", "spend"),
+        first.select("rank", "customer_id", "customer_name", "idle_days", "spend"),
         lapsed_summary(profiles, diners, clock),
     )
 
 
-def _cohort_activity(orders: DataFrame, clock: Clock, keys: Sequence[str] = ()) -> DataFrame:
-    """One row per customer and month with a valid order: its ``cohort`` and ``month_offset``."""
-    # Orders are reduced to months first, so the window is small however many a customer has.
-    customer = ", ".join([*keys, "customer_id"])
-    return (
-        valid_orders(orders, clock.all_time())
-        .where(_IDENTIFIED)
-        .selectExpr(*keys, "customer_id", f"{clock.local_month()} AS active_in")
-        .distinct()
-        .selectExpr("*", f"min(active_in) OVER (PARTITION BY {customer}) AS cohort")
-        .selectExpr(
-            *keys, "cohort", "12 * (year(active_in) - year(cohort)) + month(active_in) - month(cohort) AS month_offset"
-        )
-    )
+def _cohorts(orders: DataFrame, clock: Clock, keys: Sequence[str] = ()) -> DataFrame:
+    """Per customer, the ``months`` with a valid order and the first of them, the ``cohort``.
+
+    The set is merged map-side and has one entry per calendar month, however many orders there are.
+    """
+    months = F.collect_set(clock.local_month()).alias("months")
+    return _purchases(orders, clock).groupBy(*keys, "customer_id").agg(months).withColumn("cohort", F.array_min("months"))
 
 
 def cohort_retention(orders: DataFrame, clock: Clock) -> DataFrame:
     """The share of each monthly cohort that ordered in each later month; null for months to come."""
-    month, this_month = "add_months(cohort, month_offset)", literal(clock.month_start)
+    offset = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    by_offset = F.map_from_entries(F.collect_list(F.struct(offset, "active")))
+    month = F.add_months("cohort", "month_offset")
+    active = F.when(month <= clock.month_start, F.zeroifnull(F.try_element_at("by_offset", "month_offset")))
+    cells = named(
+        cohort_size=col("by_offset")[0],
+        active=active,
+        pct=quotient(active * 100, col("by_offset")[0], TENTHS),
+        is_current=month == clock.month_start,
+    )
     return (
-        _cohort_activity(orders, clock)
-        .groupBy("cohort", "month_offset")
-        .agg(*named(active="count(*)"))
+        _cohorts(orders, clock)
+        .select("cohort", F.explode("months").alias("month"))
+        .groupBy("cohort", "month")
+        .agg(F.count("*").alias("active"))
         .groupBy("cohort")
-        .agg(*named(by_offset="map_from_entries(collect_list(struct(month_offset, active)))", last="max(month_offset)"))
-        .selectExpr("cohort", "by_offset", "max(last) OVER () AS widest")
-        .selectExpr("cohort", "by_offset", "explode(sequence(0, widest)) AS month_offset")
-        .selectExpr(
-            "cohort",
-            "month_offset",
-            "by_offset[0] AS cohort_size",
-            f"if({month} > {this_month}, NULL, coalesce(try_element_at(by_offset, month_offset), 0)) AS active",
-            f"{quotient('100 * active', 'cohort_size', TENTHS)} AS pct",
-            f"{month} = {this_month} AS is_current",
-        )
+        .agg(*named(by_offset=by_offset, last_offset=F.max(offset)))
+        .withColumn("widest", F.max("last_offset").over(whole_result()))
+        .withColumn("month_offset", F.explode(F.sequence(F.lit(0), "widest")))
+        .select("cohort", "month_offset", *cells)
     )
 
 
 def month1_retention_trend(orders: DataFrame, clock: Clock) -> DataFrame:
     """First-month retention of the oldest and the newest cohort, for the group and each brand."""
+    returned = F.count_if(F.array_contains("months", F.add_months("cohort", 1)))
+    ends = named(
+        first_cohort=F.min("cohort"),
+        first_pct=F.min_by("pct", "cohort"),
+        last_cohort=F.max("cohort"),
+        last_pct=F.max_by("pct", "cohort"),
+    )
     return (
-        _cohort_activity(each_and_overall(orders, "brand"), clock, ["brand"])
+        _cohorts(each_and_overall(orders, "brand"), clock, ["brand"])
         .groupBy("brand", "cohort")
-        .agg(*named(joined="count_if(month_offset = 0)", returned="count_if(month_offset = 1)"))
-        .where("returned > 0")
-        .selectExpr("*", f"{quotient('100 * returned', 'joined', TENTHS)} AS pct")
+        .agg(*named(returned=returned, pct=quotient(returned * 100, F.count("*"), TENTHS)))
+        .where(col("returned") > 0)
         .groupBy("brand")
-        .agg(
-            *named(
-                first_cohort="min(cohort)",
-                first_pct="min_by(pct, cohort)",
-                last_cohort="max(cohort)",
-                last_pct="max_by(pct, cohort)",
-            )
-        )
-        .where("first_cohort < last_cohort")
-        .selectExpr("*", f"CAST(last_pct - first_pct AS {TENTHS}) AS delta")
+        .agg(*ends)
+        .where(col("first_cohort") < col("last_cohort"))
+        .withColumn("delta", (col("last_pct") - col("first_pct")).cast(TENTHS))
     )
 
 
@@ -212,13 +222,12 @@ def approx_active_customers(orders: DataFrame, clock: Clock, sketch_bits: int =
     Orders feed one HyperLogLog sketch per cell, and the subtotals merge those sketches.
     """
     cells = (
-        valid_orders(orders, clock.all_time())
-        .where(_IDENTIFIED)
-        .groupBy("brand", *named(month_start=clock.local_month()))
-        .agg(*named(orders="count(*)", sketch=f"hll_sketch_agg(customer_id, {sketch_bits})"))
+        _purchases(orders, clock)
+        .groupBy("brand", clock.local_month().alias("month_start"))
+        .agg(*named(orders=F.count("*"), sketch=F.hll_sketch_agg("customer_id", sketch_bits)))
     )
     return (
         each_and_overall(each_and_overall(cells, "brand"), "month_start")
         .groupBy("brand", "month_start")
-        .agg(*named(orders="sum(orders)", customers="hll_sketch_estimate(hll_union_agg(sketch))"))
+        .agg(*named(orders=F.sum("orders"), customers=F.hll_sketch_estimate(F.hll_union_agg("sketch"))))
     )

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.clock import Period
-from tillhouse.functions.numbers import MONEY, TENTHS, money_sum, percent, quotient, quotient_or_zero
-from tillhouse.functions.sql import named
+from tillhouse.functions.columns import named
+from tillhouse.functions.numbers import COORDINATE, MONEY, TENTHS, money_sum, percent, quotient, quotient_or_zero
 from tillhouse.functions.text import non_blank
 from tillhouse.operators.enrichment import classify_regions
-from tillhouse.operators.filters import DELIVERY, valid_orders
-from tillhouse.operators.grouping import each_and_overall, largest, padded, top
+from tillhouse.operators.filters import is_delivery, valid_orders
+from tillhouse.operators.grouping import each_and_overall, largest, leader, padded, top, whole_result
+from tillhouse.operators.sales import volume
 
 AREA_KINDS = ("region", "neighborhood")
 
 
 def _deliveries(orders: DataFrame, period: Period) -> DataFrame:
-    return valid_orders(orders, period).where(DELIVERY)
+    return valid_orders(orders, period).where(is_delivery())
+
+
+def _located(orders: DataFrame, period: Period) -> DataFrame:
+    return _deliveries(orders, period).where(F.isnotnull("lat") & F.isnotnull("lng"))
 
 
 def area_ranking(orders: DataFrame, rules: DataFrame, period: Period, by: str = "region", k: int = 25) -> DataFrame:
@@ -25,49 +33,55 @@ def area_ranking(orders: DataFrame, rules: DataFrame, period: Period, by: str =
     ``share_pct`` is of the revenue of these ``k`` areas.
     """
     if by not in AREA_KINDS:
-        raise ValueError(f"by must be one of {AREA_KINDS}, not {by!r}")
-    deliveries, names = _deliveries(orders, period), [non_blank("neighborhood"), "'no address'"]
+        raise ValueError(f"by must be one of {', '.join(AREA_KINDS)}, not {by!r}")
+    deliveries, names = _deliveries(orders, period), [non_blank("neighborhood"), F.lit("no address")]
     if by == "region":
         deliveries, names = classify_regions(deliveries, rules), [non_blank("region"), *names]
-    areas = deliveries.groupBy(*named(area=f"coalesce({', '.join(names)})")).agg(
-        *named(
-            orders="count(*)",
-            revenue="sum(total)",
-            ticket=quotient("sum(total)", "count(*)", MONEY),
-            customers="count(DISTINCT customer_id)",
-            mean_fee=quotient("sum(delivery_fee)", "count(*)", MONEY),
-        )
+    figures = named(
+        ticket=quotient(F.sum("total"), F.count("*"), MONEY),
+        customers=F.count_distinct("customer_id"),
+        mean_fee=quotient(F.sum("delivery_fee"), F.count("*"), MONEY),
     )
-    share = percent("revenue", "greatest(sum(revenue) OVER (), 1)")
-    return top(areas, k, largest("orders", "area")).selectExpr("*", f"{share} AS share_pct")
+    areas = deliveries.groupBy(F.coalesce(*names).alias("area")).agg(*volume(), *figures)
+    share = percent("revenue", F.greatest(F.sum("revenue").over(whole_result()), F.lit(1)))
+    return top(areas, k, largest("orders", "area")).withColumn("share_pct", share)
 
 
 def delivery_totals(orders: DataFrame, period: Period) -> DataFrame:
     """One row: all deliveries, their revenue, and how many have a neighbourhood."""
-    totals = named(all_orders="count(*)", all_revenue=money_sum("total"), with_neighborhood="count(neighborhood)")
+    totals = named(all_orders=F.count("*"), all_revenue=money_sum("total"), with_neighborhood=F.count("neighborhood"))
     return _deliveries(orders, period).agg(*totals)
 
 
 def delivery_points(orders: DataFrame, period: Period, k: int = 3_000) -> DataFrame:
     """The ``k`` newest deliveries that have coordinates, for a map."""
-    located = _deliveries(orders, period).where("lat IS NOT NULL AND lng IS NOT NULL")
-    points = located.selectExpr("order_id", "created_at", "lat", "lng", "total")
+    points = _located(orders, period).select("order_id", "created_at", "lat", "lng", "total")
     return points.orderBy(*largest("created_at", "order_id")).limit(k)
 
 
+def delivery_density(orders: DataFrame, period: Period, cell_degrees: Decimal) -> DataFrame:
+    """Orders, revenue and customers per square of the map, named by its centre.
+
+    Unlike a list of points, this heat layer covers every delivery and does not grow with their number.
+    """
+    if cell_degrees <= 0:
+        raise ValueError(f"cell_degrees must be positive, not {cell_degrees}")
+    centre = (
+        ((F.floor(F.col(axis) / cell_degrees) + Decimal("0.5")) * cell_degrees).try_cast(COORDINATE).alias(axis)
+        for axis in ("lat", "lng")
+    )
+    return _located(orders, period).groupBy(*centre).agg(*volume(), F.count_distinct("customer_id").alias("customers"))
+
+
 def _by_region(orders: DataFrame, rules: DataFrame, period: Period, *keys: str) -> DataFrame:
-    """Deliveries per address with its ``region``, so that each distinct address is classified once."""
-    addresses = _deliveries(orders, period).groupBy(*keys, "address_text").agg(*named(orders="count(*)"))
-    return classify_regions(addresses, rules).selectExpr(*keys, f"{non_blank('region')} AS region", "orders")
+    classified = classify_regions(_deliveries(orders, period), rules)
+    return classified.groupBy(*keys, non_blank("region").alias("region")).agg(F.count("*").alias("orders"))
 
 
-def _busiest(addresses: DataFrame, *keys: str) -> DataFrame:
-    mapped = "FILTER (WHERE region IS NOT NULL)"
-    figures = named(
-        top_region=f"min_by(region, struct(-orders, region)) {mapped}",
-        top_region_pct=quotient_or_zero(f"100 * max(orders) {mapped}", "sum(orders)", TENTHS),
-    )
-    return addresses.groupBy(*keys, "region").agg(*named(orders="sum(orders)")).groupBy(*keys).agg(*figures)
+def _busiest(regions: DataFrame, *keys: str) -> DataFrame:
+    most = F.max(F.when(F.isnotnull("region"), F.col("orders")))
+    share = quotient_or_zero(most * 100, F.sum("orders"), TENTHS)
+    return regions.groupBy(*keys).agg(*named(top_region=leader("region", "orders"), top_region_pct=share))
 
 
 def top_region(orders: DataFrame, rules: DataFrame, period: Period) -> DataFrame:
@@ -77,5 +91,6 @@ def top_region(orders: DataFrame, rules: DataFrame, period: Period) -> DataFrame
 
 def top_region_by_site(orders: DataFrame, rules: DataFrame, period: Period) -> DataFrame:
     """The same for the group and each site."""
-    addresses = each_and_overall(_by_region(orders, rules, period, "site"), "site")
-    return _busiest(padded(addresses, "site", orders), "site")
+    scoped = each_and_overall(_by_region(orders, rules, period, "site"), "site")
+    regions = scoped.groupBy("site", "region").agg(F.sum("orders").alias("orders"))
+    return _busiest(padded(regions, "site", orders), "site")

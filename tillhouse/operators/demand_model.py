@@ -7,15 +7,18 @@ what they share: growth, the shape of the week, and what a silent store does nex
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from tillhouse.clock import DAY, Clock
-from tillhouse.functions.sql import literal, named
+from tillhouse.clock import DAY, WEEK, Clock
+from tillhouse.functions.columns import named
+from tillhouse.functions.numbers import div
 from tillhouse.operators.forecast import HISTORY_DAYS, daily_counts, twice_median, with_origins
 from tillhouse.sources.files import checkpointed
 
@@ -25,70 +28,72 @@ _WEEKLY_DECAY = 0.7
 _SMOOTHING = 20.0
 
 
-def _examples(days: DataFrame, first: date, last: date) -> DataFrame:
-    """One row per store with history, weekly origin and date of that week."""
-    weeks = (
-        with_origins(days, first, last, lead=0)
-        .groupBy("store_id", "origin")
-        .agg(*named(days="sort_array(collect_list(struct(ahead, orders)))"))
-        .where("days[0].ahead < 0")
-    )
+def _total(entries: Column, value: Callable[[Column], Column] = lambda day: day["orders"]) -> Column:
+    return F.aggregate(entries, F.lit(0.0), lambda so_far, entry: so_far + value(entry))
+
+
+def _decay(ahead: Column) -> Column:
+    return F.pow(_WEEKLY_DECAY, div(-1 - ahead, 7))
+
 
-    def total(when: str, weight: str = "1") -> str:
-        return f"aggregate(filter(days, d -> {when}), 0D, (so_far, d) -> so_far + d.orders * {weight})"
+def _log_ratio(observed: Column, expected: Column) -> Column:
+    return F.ln((observed + _SMOOTHING) / (expected + _SMOOTHING))
 
-    def decay(ahead: str) -> str:
-        return f"power({_WEEKLY_DECAY}, (-1 - {ahead}) div 7)"
 
+def _examples(days: DataFrame, first: date, last: date) -> DataFrame:
+    """One row per store with history, weekly origin and ``step``, the date's distance from that origin."""
+    ahead, day = col("ahead"), F.struct("ahead", "orders")
+    lists = named(
+        history=F.sort_array(F.collect_list(F.when(ahead < 0, day))), week=F.collect_list(F.when(ahead >= 0, day))
+    )
+    weeks = with_origins(days, first, last, lead=0).groupBy("store_id", "origin").agg(*lists)
+
+    history, step, level = col("history"), col("step"), col("level")
     # Dates before a new store's first order are not quiet days. Its first week counts in full.
-    open_days = f"aggregate(sequence(least(days[0].ahead, -7), -1), 0D, (so_far, a) -> so_far + {decay('a')})"
-    same_weekday = "d.ahead < 0 AND pmod(d.ahead, 7) = step"
+    open_days = F.sequence(F.least(F.array_min("history.ahead"), F.lit(-7)), F.lit(-1))
+    recent_level = _total(history, lambda past: past["orders"] * _decay(past["ahead"])) / _total(open_days, _decay)
+    same_weekday = F.filter(history, lambda past: F.pmod(past["ahead"], 7) == step)
     features = [
-        f"ln((7 * {total(same_weekday)} + {7 * _SMOOTHING}) / ({total('d.ahead < 0')} + {7 * _SMOOTHING}))",
-        f"ln(({total('d.ahead BETWEEN -7 AND -1')} + {_SMOOTHING}) / (7 * level + {_SMOOTHING}))",
-        "ln(1 + level * (-1 - array_max(filter(days.ahead, a -> a < 0))))",
-        *(f"double(step = {step})" for step in range(1, 7)),
+        _log_ratio(_total(same_weekday), _total(history) / 7),
+        _log_ratio(_total(F.filter(history, lambda past: past["ahead"] >= -7)), level * 7),
+        F.log1p(level * (-1 - F.array_max("history.ahead"))),
+        *((step == weekday).cast("double") for weekday in range(1, 7)),
     ]
-    return weeks.selectExpr(
-        "*", f"{total('d.ahead < 0', decay('d.ahead'))} / {open_days} AS level", "explode(sequence(0, 6)) AS step"
-    ).select(
-        "store_id",
-        "origin",
-        *named(
-            forecast_date="date_add(origin, step)",
-            actual=f"bigint({total('d.ahead = step')})",
-            weekday_counts=f"sort_array(filter(days, d -> {same_weekday}).orders)",
-            log_level="ln(level)",
-            features=f"array({', '.join(features)})",
-        ),
+    example = named(
+        forecast_date=F.date_add("origin", step),
+        actual=_total(F.filter("week", lambda coming: coming["ahead"] == step)).cast("bigint"),
+        baseline=F.zeroifnull(twice_median(F.sort_array(same_weekday["orders"])) / 2),
+        log_level=F.ln(level),
+        features=F.array(*features),
+    )
+    return (
+        weeks.where(F.size(history) > 0)
+        .withColumn("level", recent_level)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .select("store_id", "origin", *example)
     )
 
 
-def _fitted_log_mean(training: DataFrame) -> str:
+def _fitted_mean(training: DataFrame) -> Column:
     """The model as an expression. With nothing to learn from, it is the store's level alone."""
-    if training.where("actual > 0").isEmpty():
-        return "log_level"
+    if training.where(col("actual") > 0).isEmpty():
+        return F.exp("log_level")
     regression = GeneralizedLinearRegression(
         family="poisson", labelCol="actual", offsetCol="log_level", regParam=1e-4, tol=1e-3
     )
-    model = regression.fit(training.withColumn("features", array_to_vector(F.col("features"))))
+    model = regression.fit(training.withColumn("features", array_to_vector(col("features"))))
     # Rounding hides the last-bit noise that the order of partial sums leaves in the weights.
-    terms = (f"{weight:.6f}D * features[{n}]" for n, weight in enumerate(model.coefficients))
-    return " + ".join(["log_level", f"{model.intercept:.6f}D", *terms])
+    terms = (col("features")[place] * round(float(weight), 6) for place, weight in enumerate(model.coefficients))
+    return F.exp(sum(terms, start=col("log_level") + round(model.intercept, 6)))
 
 
 def held_out_forecast(orders: DataFrame, clock: Clock, training_weeks: int = 26) -> DataFrame:
     """Train on the weeks before the last full one, and predict that one beside the median ``baseline``."""
-    held_out = clock.week_start - 7 * DAY
-    first = held_out - 7 * training_weeks * DAY
-    days = daily_counts(orders, clock.dates(first - HISTORY_DAYS * DAY, held_out + 6 * DAY), clock)
+    held_out = clock.week_start - WEEK
+    first = held_out - training_weeks * WEEK
+    days = daily_counts(orders, clock.dates(first - HISTORY_DAYS * DAY, clock.week_start - DAY), clock)
     examples = checkpointed(_examples(days, first, held_out))
-    mean = f"exp({_fitted_log_mean(examples.where(f'origin < {literal(held_out)}'))})"
-    return examples.where(f"origin = {literal(held_out)}").selectExpr(
-        "store_id",
-        "forecast_date",
-        "actual",
-        f"coalesce({twice_median('weekday_counts')} / 2, 0) AS baseline",
-        # The median of a Poisson count, which is what minimises absolute error.
-        f"double(floor({mean} + 1 / 3)) AS predicted",
-    )
+    # The median of a Poisson count, which is what minimises absolute error.
+    predicted = F.floor(_fitted_mean(examples.where(col("origin") < held_out)) + 1 / 3).cast("double")
+    forecasts = examples.where(col("origin") == held_out)
+    return forecasts.select("store_id", "forecast_date", "actual", "baseline", predicted.alias("predicted"))

@@ -2,101 +2,106 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from tillhouse.clock import DAY, Clock
-from tillhouse.functions.numbers import MONEY, TENTHS, money_sum, percent, quotient_or_zero
-from tillhouse.functions.sql import literal, named, rows_of, struct_of
+from tillhouse.clock import DAY, WEEK, Clock
+from tillhouse.functions.columns import as_column, first_label, named
+from tillhouse.functions.numbers import MONEY, TENTHS, percent_change, quotient_or_zero, sum_or_zero
 from tillhouse.functions.text import ranked_list
-from tillhouse.operators import customers, delivery, finance, menu
-from tillhouse.operators.alerts import HISTORY_WEEKS, RULES
-from tillhouse.operators.filters import created_in, items_of, valid_orders
-from tillhouse.operators.grouping import largest, one_row, side_by_side, stacked, top, top_per
-from tillhouse.operators.sales import sales_figures
+from tillhouse.operators import customers, delivery, finance, menu, sales
+from tillhouse.operators.alerts import RULE_LEVELS, history_dates
+from tillhouse.operators.filters import items_of, valid_orders
+from tillhouse.operators.grouping import added_up, constant_rows, largest, side_by_side, stacked, top, top_per
+from tillhouse.operators.lookups import hidden_products
 
 SUMMARY_DAYS = 90
 FADING_PRODUCTS_SENT = 6
 
 
-def executive_summary(orders: DataFrame, items: DataFrame, rules: DataFrame, settings: DataFrame, clock: Clock) -> DataFrame:
+def executive_summary(
+    orders: DataFrame, items: DataFrame, rules: DataFrame, settings: DataFrame, clock: Clock
+) -> DataFrame:
     """One row with the leading figure of each report: over 90 days, and for customers over all time."""
     period = clock.rolling(SUMMARY_DAYS)
     sold = valid_orders(orders, period)
-    volume = named(
-        ticket=quotient_or_zero("sum(total)", "count(*)", MONEY),
-        orders_per_day=quotient_or_zero("count(*)", f"count(DISTINCT {clock.local_date()})", TENTHS),
+    days = sold.groupBy(clock.local_date()).agg(*sales.volume())
+    pace = named(
+        ticket=quotient_or_zero(F.sum("revenue"), F.sum("orders"), MONEY),
+        orders_per_day=quotient_or_zero(F.sum("orders"), F.count("*"), TENTHS),
     )
-    margins = named(margin_pct=finance.ROUNDED_MARGIN_PCT, coverage_pct=finance.COVERAGE_PCT)
-    best_seller = top(menu.menu_sales(orders, items, rules, settings, period), 1, largest("qty", "product"))
-    base = customers.customer_kpis(customers.profiles(orders, clock), clock)
-    return side_by_side(
-        [
-            sold.agg(*volume),
-            finance.books(sold, items, settings, aliases=rules).select(*margins),
-            delivery.top_region(orders, rules, period),
-            best_seller.agg(*named(top_product="max(display_name)", top_qty="coalesce(max(qty), 0)")),
-            base.selectExpr("customers", "repeat_pct", "mean_spend"),
-        ]
+    parts = [
+        days.agg(*pace),
+        added_up(finance.takings(sold, settings), []),
+        _menu_summary(menu.product_sales(orders, items, rules, period), settings),
+        delivery.top_region(orders, rules, period),
+        customers.customer_kpis(customers.profiles(orders, clock), clock),
+    ]
+    return finance.with_rates(side_by_side(parts), settings).select(
+        "ticket",
+        "orders_per_day",
+        *named(margin_pct=finance.margin_pct(rounded=True), coverage_pct=finance.coverage_pct()),
+        *("top_region", "top_region_pct", "top_product", "top_qty"),
+        *("customers", "repeat_pct", "mean_spend"),
     )
 
 
+def _menu_summary(products: DataFrame, settings: DataFrame) -> DataFrame:
+    """The cost of goods and the best visible seller in one aggregate, so that the items are read once."""
+    hidden = hidden_products(settings).select("product", F.lit(True).alias("hidden"))
+    standing = F.when(F.isnull("hidden") & (col("qty") > 0), F.struct(-col("qty"), F.isnull("product"), "product"))
+    figures = named(
+        **{name: sum_or_zero(amount) for name, amount in finance.goods_amounts().items()},
+        top_product=F.min_by("display_name", standing),
+        top_qty=F.zeroifnull(F.min_by("qty", standing)),
+    )
+    return menu.with_cost(products, settings).join(hidden, "product", "left").agg(*figures)
+
+
 def daily_close(orders: DataFrame, items: DataFrame, clock: Clock, k: int = 3) -> DataFrame:
     """One row: today against a typical whole day of this weekday, and its ``k`` best sellers as written."""
     today = clock.period("today")
-    history = [clock.dates(day, day) for day in (clock.today - 7 * n * DAY for n in range(1, HISTORY_WEEKS + 1))]
-    typical = (
-        valid_orders(orders, *history)
-        .groupBy(*named(day=clock.local_date()))
-        .agg(*named(orders="count(*)"))
-        .agg(*named(typical="coalesce(median(orders), 0)"))
-    )
-    names = (
-        items_of(valid_orders(orders, today), items.where("item_name IS NOT NULL"))
-        .groupBy("item_name")
-        .agg(*named(qty="coalesce(sum(quantity), 0)"))
-    )
-    best_sellers = top(names, k, largest("qty", "item_name")).agg(*named(top3=ranked_list("item_name", "qty")))
-    return side_by_side([created_in(orders, today).agg(*named(**sales_figures())), typical, best_sellers]).selectExpr(
-        "* EXCEPT (top3)", f"{percent('orders - typical', 'typical')} AS delta_pct", "top3"
-    )
+    history = valid_orders(orders, *history_dates(clock)).groupBy(clock.local_date()).count()
+    names = items_of(valid_orders(orders, today), items).groupBy("item_name").agg(sum_or_zero("quantity").alias("qty"))
+    best_sellers = top(names.where(F.isnotnull("item_name")), k, largest("qty", "item_name"))
+    parts = [
+        sales.sales_of(orders, today),
+        history.agg(F.zeroifnull(F.median("count")).alias("typical")),
+        best_sellers.agg(ranked_list("item_name", "qty").alias("top3")),
+    ]
+    delta = percent_change("orders", "typical").alias("delta_pct")
+    return side_by_side(parts).select("orders", "revenue", "ticket", "canceled", "typical", delta, "top3")
 
 
 def weekly_brief(orders: DataFrame, clock: Clock) -> DataFrame:
     """The last full 'week' against the one before, by 'brand', with its 'best_day' and 'worst_day'."""
-    monday = clock.week_start - 7 * DAY
-    last_week = f"day >= {literal(monday)}"
-    sections = (
-        struct_of(section="'week'", label=f"if({last_week}, 'last', 'before')"),
-        struct_of(section="'brand'", label=f"if({last_week}, brand, NULL)"),
-        struct_of(section="'best_day'", label=f"if({last_week}, string(day), NULL)"),
-        struct_of(section="'worst_day'", label=f"if({last_week}, string(day), NULL)"),
-    )
+    monday = clock.week_start - WEEK
+    last_week = col("day") >= monday
+    labels = {
+        "week": first_label({"last": last_week}, "before"),
+        "brand": F.when(last_week, col("brand")),
+        **dict.fromkeys(["best_day", "worst_day"], F.when(last_week, col("day").cast("string"))),
+    }
     cells = (
-        valid_orders(orders, clock.dates(monday - 7 * DAY, monday + 6 * DAY))
-        .groupBy("brand", *named(day=clock.local_date()))
-        .agg(*named(orders="count(*)", revenue="sum(total)"))
-        .selectExpr("orders", "revenue", rows_of(sections))
-        .where("label IS NOT NULL")
-    )
-    both_weeks = one_row(orders, "'week' AS section", "explode(array('last', 'before')) AS label")
-    peers = "OVER (PARTITION BY section)"
-    return (
-        stacked(cells, both_weeks)
-        .groupBy("section", "label")
-        .agg(*named(orders="coalesce(sum(orders), 0)", revenue=money_sum("revenue")))
-        .selectExpr(
-            "*",
-            f"count(*) {peers} AS labels",
-            f"min_by(label, struct(if(section = 'best_day', -revenue, revenue), label)) {peers} AS extreme",
-            f"max(if(section = 'week' AND label = 'before', revenue, NULL)) {peers} AS earlier",
-        )
-        .where("section IN ('week', 'brand') OR (label = extreme AND (section = 'best_day' OR labels > 1))")
-        .selectExpr(
-            "* EXCEPT (labels, extreme, earlier)",
-            f"if(label = 'last' AND earlier > 0, {percent('revenue - earlier', 'earlier')}, NULL) AS delta_pct",
-        )
+        valid_orders(orders, clock.dates(monday - WEEK, clock.week_start - DAY))
+        .groupBy("brand", clock.local_date().alias("day"))
+        .agg(*sales.volume())
+        .withColumns(labels)
+        .unpivot(["orders", "revenue"], list(labels), "section", "label")
+        .where(F.isnotnull("label"))
     )
+    both_weeks = constant_rows(orders, *named(section=F.lit("week"), label=F.explode(F.lit(["last", "before"]))))
+
+    section, label, revenue, peers = col("section"), col("label"), col("revenue"), Window.partitionBy("section")
+    extreme = F.min_by(label, F.struct(F.when(section == "best_day", -revenue).otherwise(revenue), label)).over(peers)
+    is_the_day = (label == extreme) & ((section == "best_day") | (F.count("*").over(peers) > 1))
+    week_before = F.max(F.when((section == "week") & (label == "before") & (revenue > 0), revenue)).over(peers)
+    marks = {
+        "shown": section.isin("week", "brand") | is_the_day,
+        "delta_pct": F.when(label == "last", percent_change(revenue, week_before)),
+    }
+    return added_up(stacked(cells, both_weeks), ["section", "label"]).withColumns(marks).where("shown").drop("shown")
 
 
 def outbox(
@@ -107,26 +112,28 @@ def outbox(
     ``periods`` holds the sales of 'today' and 'last_week', the figures of the two routine digests.
     """
 
-    def topic(rows: DataFrame, name: str, subject: str, figure: str, rank: str = "rank") -> DataFrame:
-        return rows.select(*named(topic=name, rank=rank, subject=subject, figure=f"double({figure})"))
+    def messages(ranked: DataFrame, topic: Column, subject: Column | str, figure: Column | str) -> DataFrame:
+        return ranked.select(*named(topic=topic, rank="rank", subject=subject, figure=as_column(figure).cast("double")))
 
-    severity = f"array_position(array({', '.join(literal(rule.name) for rule in RULES)}), rule)"
-    urgent = top(alerts.where("store_id IS NULL AND fired AND level <> 'good'"), len(RULES), [F.expr(severity)])
-    weighed = fading.selectExpr("*", "if(flag = 'stalled', qty_56d, drop_pct) AS urgency")
+    severity = F.array_position(F.lit(list(RULE_LEVELS)), col("rule"))
+    urgent = top(alerts.where(col("fired") & (col("level") != "good")), len(RULE_LEVELS), [severity])
+    routine = first_label({"daily_close": col("period") == "today"}, "weekly_brief")
+    stale, stalled = col("section") == "stale", col("flag") == "stalled"
+    weighed = fading.withColumn("urgency", F.when(stalled, col("qty_56d")).otherwise(col("drop_pct")))
     return stacked(
-        topic(urgent, "'alert'", "rule", "observed"),
-        topic(periods, "if(period = 'today', 'daily_close', 'weekly_brief')", "'revenue'", "revenue", rank="1"),
-        topic(winback, "'winback'", "customer_name", "spend"),
-        topic(
-            cost_review.where("section = 'uncosted' OR qty > 0"),
-            "if(section = 'stale', 'stale_costs', section)",
-            "if(section = 'stale', 'products', display_name)",
-            "qty",
+        messages(urgent, F.lit("alert"), "rule", "observed"),
+        messages(periods.withColumn("rank", F.lit(1)), routine, F.lit("revenue"), "revenue"),
+        messages(winback, F.lit("winback"), "customer_name", "spend"),
+        messages(
+            cost_review.where(~stale | (col("qty") > 0)),
+            topic=first_label({"stale_costs": stale}, "uncosted"),
+            subject=F.when(stale, "products").otherwise(col("display_name")),
+            figure="qty",
         ),
-        topic(
+        messages(
             top_per(weighed, ["flag"], FADING_PRODUCTS_SENT, largest("urgency", "product")),
-            "flag",
-            "display_name",
-            "if(flag = 'stalled', idle_days, drop_pct)",
+            topic=col("flag"),
+            subject="display_name",
+            figure=F.when(stalled, col("idle_days")).otherwise(col("drop_pct")),
         ),
     )

@@ -4,57 +4,65 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from tillhouse.functions.numbers import MONEY_SUM, money_sum
-from tillhouse.functions.sql import derived, literal, named, one_of, rows_of, struct_of
+from tillhouse.functions.columns import named, one_row_each, record
+from tillhouse.functions.numbers import money_sum
 from tillhouse.functions.text import spelling
-from tillhouse.operators.events import ORDER_KEY, VERSION
-from tillhouse.operators.filters import DELIVERY
+from tillhouse.operators.events import ORDER_KEY, version
+from tillhouse.operators.filters import is_delivery
 from tillhouse.operators.grouping import largest, stacked, top
-from tillhouse.operators.lookups import hidden_products, with_rule
+from tillhouse.operators.lookups import hidden_products, of_kind, with_rule
 from tillhouse.operators.order_merge import ADDRESS
-from tillhouse.operators.patterns import best_of, with_best_rule
+from tillhouse.operators.patterns import best_rule, with_best_rule
 
 
-def refresh_addresses(orders: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Overwrite each order's address with its newest among sound snapshots, marking it ``refreshed``."""
-    newest = snapshots.groupBy(*ORDER_KEY).agg(*named(address=f"max_by(address, if(address IS NULL, NULL, {VERSION}))"))
-    fields = {c: f"if(address IS NULL, {c}, address.{c})" for c in ADDRESS}
-    return (
-        orders.join(newest, ORDER_KEY, "left")
-        .withColumns(derived(**fields, refreshed="address IS NOT NULL"))
-        .selectExpr(*orders.columns, "refreshed")
-    )
+def newest_addresses(snapshots: DataFrame) -> DataFrame:
+    """Per order that has one, the last ``address`` among sound snapshots."""
+    located = snapshots.where(F.isnotnull("address"))
+    return located.groupBy(*ORDER_KEY).agg(F.max_by("address", version()).alias("address"))
+
+
+def refresh_addresses(orders: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Overwrite the address of each order that is among the ``newest_addresses``, marking it ``refreshed``."""
+    refreshed = F.isnotnull("address")
+    fields = {name: F.when(refreshed, col(f"address.{name}")).otherwise(col(name)) for name in ADDRESS}
+    located = orders.join(addresses, ORDER_KEY, "left").withColumns(fields)
+    return located.select(*orders.columns, refreshed.alias("refreshed"))
 
 
 def classify_regions(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Set ``region`` and ``matched_pattern`` from the best region rule for ``address_text``."""
     matched = with_best_rule(rows, "address_text", rules, "region")
-    return matched.withColumns(derived(region="rule.label", matched_pattern="rule.pattern")).drop("rule")
+    return matched.withColumns({"region": col("rule.label"), "matched_pattern": col("rule.pattern")}).drop("rule")
+
 
+def reclassify_regions(orders: DataFrame, rules: DataFrame) -> DataFrame:
+    """Like ``classify_regions``, and mark as ``changed`` the orders whose region was another before."""
+    before = col("region") if "region" in orders.columns else F.lit(None).cast("string")
+    classified = classify_regions(orders.withColumn("before", before), rules)
+    return classified.withColumn("changed", ~col("region").eqNullSafe(col("before"))).drop("before")
 
-def brand_rules_won(items: DataFrame, rules: DataFrame) -> DataFrame:
+
+def brand_matches(items: DataFrame, rules: DataFrame) -> DataFrame:
     """Per ``order_id`` with a matching item name, the best brand ``rule`` over all its items."""
-    return (
-        with_best_rule(items.selectExpr("order_id", "item_name"), "item_name", rules, "brand")
-        .where("rule IS NOT NULL")
-        .groupBy("order_id")
-        .agg(*named(rule=best_of("rule")))
-    )
+    matched = with_best_rule(items.select("order_id", "item_name"), "item_name", rules, "brand")
+    return matched.where(F.isnotnull("rule")).groupBy("order_id").agg(best_rule().alias("rule"))
 
 
-def classify_brands(orders: DataFrame, winners: DataFrame, stores: DataFrame) -> DataFrame:
-    """Set ``brand`` from an order's row in ``brand_rules_won``, else from its store.
+def classify_brands(orders: DataFrame, matches: DataFrame, stores: DataFrame) -> DataFrame:
+    """Set ``brand`` from an order's row in ``brand_matches``, else from its store.
 
     Also adds ``matched_pattern``, and ``changed`` for orders whose brand was another before.
     """
-    brand = "coalesce(rule.label, store_brand)"
+    brand = F.coalesce("rule.label", "store_brand")
     return (
-        orders.join(winners, "order_id", "left")
-        .join(stores.selectExpr("store_id", "brand AS store_brand"), "store_id", "left")
-        .withColumns(derived(brand=brand, matched_pattern="rule.pattern", changed=f"NOT brand <=> {brand}"))
-        .selectExpr(*orders.columns, "matched_pattern", "changed")
+        orders.join(matches, "order_id", "left")
+        .join(stores.select("store_id", col("brand").alias("store_brand")), "store_id", "left")
+        .withColumns({"brand": brand, "changed": ~brand.eqNullSafe(col("brand"))})
+        .select(*orders.columns, col("rule.pattern").alias("matched_pattern"), "changed")
     )
 
 
@@ -65,52 +73,43 @@ def fill_sites(
 
     Only the stores in ``store_codes`` are filled; by default those on feed A, whose history has no site.
     """
-    chosen = stores.where("platform = 'feed_a'" if store_codes is None else one_of("store_code", store_codes))
-    by_brand = "".join(f" WHEN brand = {literal(brand)} THEN {literal(site)}" for brand, site in brand_sites.items())
-    site = f"CASE WHEN site IS NOT NULL OR fillable IS NULL THEN site{by_brand} ELSE store_site END"
+    chosen = stores.where(col("platform") == "feed_a" if store_codes is None else col("store_code").isin(*store_codes))
+    of_brand = [F.when(col("brand") == brand, site) for brand, site in brand_sites.items()]
+    found = F.when(F.isnull("site") & col("chosen"), F.coalesce(*of_brand, "store_site"))
     return (
-        orders.join(chosen.selectExpr("store_id", "site AS store_site", "true AS fillable"), "store_id", "left")
-        .withColumns(derived(site=site, filled=f"site IS NULL AND {site} IS NOT NULL"))
-        .selectExpr(*orders.columns, "filled")
+        orders.join(chosen.select("store_id", *named(store_site="site", chosen=F.lit(True))), "store_id", "left")
+        .withColumns({"site": F.coalesce("site", found), "filled": found.isNotNull()})
+        .select(*orders.columns, "filled")
     )
 
 
 def classify(
-    orders: DataFrame, brands: DataFrame, stores: DataFrame, rules: DataFrame, brand_sites: Mapping[str, str] | None
+    orders: DataFrame, items: DataFrame, stores: DataFrame, rules: DataFrame, brand_sites: Mapping[str, str] | None
 ) -> DataFrame:
     """Set brand and region, and fill missing sites unless ``brand_sites`` is None."""
-    orders = classify_brands(orders, brands, stores).drop("matched_pattern", "changed")
+    orders = classify_brands(orders, brand_matches(items, rules), stores).drop("matched_pattern", "changed")
     if brand_sites is not None:
         orders = fill_sites(orders, stores, brand_sites).drop("filled")
     return classify_regions(orders, rules).drop("matched_pattern")
 
 
-def unmatched_deliveries(orders: DataFrame, rules: DataFrame, *keys: str) -> DataFrame:
-    """The number of ``orders`` per delivery address, and further ``keys``, that no region rule covers."""
-    addresses = (
-        orders.where(f"{DELIVERY} AND address_text IS NOT NULL")
-        .groupBy("address_text", *keys)
-        .agg(*named(orders="count(*)"))
-    )
-    return classify_regions(addresses, rules).where("region IS NULL").selectExpr(*addresses.columns)
-
-
 def unmatched_addresses(orders: DataFrame, rules: DataFrame, k: int = 25, width: int = 70) -> DataFrame:
     """The ``k`` commonest beginnings of uncovered addresses, to guide whoever writes new rules."""
+    addressed = orders.where(is_delivery() & F.isnotnull("address_text"))
     prefixes = (
-        unmatched_deliveries(orders, rules)
-        .groupBy(*named(address_prefix=f"left(address_text, {width})"))
-        .agg(*named(orders="sum(orders)"))
+        classify_regions(addressed.groupBy("address_text").agg(F.count("*").alias("orders")), rules)
+        .where(F.isnull("region"))
+        .groupBy(F.substring("address_text", 1, width).alias("address_prefix"))
+        .agg(F.sum("orders").alias("orders"))
     )
     return top(prefixes, k, largest("orders", "address_prefix"))
 
 
 def with_product(items: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the ``spelling`` of ``item_name``, its ``product`` after at most one alias, and ``aliased``."""
-    spelled = items.withColumns(derived(spelling=spelling("item_name")))
     return (
-        with_rule(spelled, rules, "alias", "spelling", "alias_of")
-        .withColumns(derived(product="coalesce(alias_of, spelling)", aliased="alias_of IS NOT NULL"))
+        with_rule(items.withColumn("spelling", spelling("item_name")), rules, "alias", "spelling", "alias_of")
+        .withColumns({"product": F.coalesce("alias_of", "spelling"), "aliased": F.isnotnull("alias_of")})
         .drop("alias_of")
     )
 
@@ -122,43 +121,33 @@ def drop_hidden(rows: DataFrame, settings: DataFrame) -> DataFrame:
 
 def orders_per(orders: DataFrame, column: str) -> DataFrame:
     """Orders and revenue per value of a column, the check after reclassifying; null is "unmapped"."""
-    return orders.groupBy(column).agg(*named(orders="count(*)", revenue=money_sum("total")))
+    return orders.groupBy(column).agg(*named(orders=F.count("*"), revenue=F.sum("total")))
 
 
 def load_profile(orders: DataFrame, rules: DataFrame, settings: DataFrame, recipes: DataFrame) -> DataFrame:
     """Orders by brand, site, neighbourhood and region, and the sizes of the catalogue tables."""
-    # Deliveries are grouped by address first, so each distinct address is classified once.
-    labelled = [
-        struct_of(dimension=literal(dimension), label=label, counts=counts)
-        for dimension, label, counts in (
-            ("brand", "brand", "true"),
-            ("site", "site", "true"),
-            ("neighborhood", "neighborhood", DELIVERY),
-            ("region", "address_text", DELIVERY),
-        )
-    ]
-    groups = (
-        orders.selectExpr("total", rows_of(labelled))
-        .where("counts")
-        .groupBy("dimension", "label")
-        .agg(*named(row_count="count(*)", revenue="sum(total)"))
-        .selectExpr("*", "if(dimension = 'region', label, NULL) AS address_text")
-    )
-    by_label = (
-        classify_regions(groups, rules)
-        .groupBy("dimension", *named(label="if(dimension = 'region', region, label)"))
-        .agg(*named(row_count="sum(row_count)", revenue=money_sum("revenue")))
-    )
 
-    def size(label: str, rows: DataFrame, count: str = "count(*)") -> DataFrame:
-        return rows.agg(
-            *named(dimension="'catalog'", label=literal(label), row_count=count, revenue=f"CAST(NULL AS {MONEY_SUM})")
-        )
+    def cells(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(*named(row_count=F.count("*"), revenue=F.sum("total")))
 
+    def labelled(rows: DataFrame, *dimensions: str) -> DataFrame:
+        labels = one_row_each(record(dimension=F.lit(name), label=name) for name in dimensions)
+        return rows.select(labels, "row_count", "revenue")
+
+    def size(label: str, rows: DataFrame, count: Column) -> DataFrame:
+        return rows.agg(*named(dimension=F.lit("catalog"), label=F.lit(label), row_count=count))
+
+    # Deliveries are grouped by address first, so that each distinct address is classified once.
+    places = classify_regions(cells(orders.where(is_delivery()), "neighborhood", "address_text"), rules)
+    by_label = (
+        stacked(labelled(cells(orders, "brand", "site"), "brand", "site"), labelled(places, "neighborhood", "region"))
+        .groupBy("dimension", "label")
+        .agg(*named(row_count=F.sum("row_count"), revenue=money_sum("revenue")))
+    )
     return stacked(
         by_label,
-        size("product_costs", settings.where("kind = 'product_cost'")),
-        size("recipe_products", recipes, "count(DISTINCT product)"),
-        size("recipe_lines", recipes),
-        size("supplier_links", rules.where("kind = 'ingredient_supplier'")),
+        size("product_costs", of_kind(settings, "product_cost"), F.count("*")),
+        size("recipe_products", recipes, F.count_distinct("product")),
+        size("recipe_lines", recipes, F.count("*")),
+        size("supplier_links", of_kind(rules, "ingredient_supplier"), F.count("*")),
     )

@@ -2,127 +2,166 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
-
-from tillhouse.functions.payload import as_instant, is_missing, is_number, parsed
-from tillhouse.functions.sql import derived, named, one_of, rows_of, struct_of
+from collections import defaultdict
+from enum import Enum
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
+from pyspark.sql.types import StructType
+
+from tillhouse.functions.columns import any_of, first_label, named
+from tillhouse.functions.payload import as_instant, is_missing, is_number
+from tillhouse.functions.text import or_empty
 from tillhouse.operators import feed_a, feed_b
-from tillhouse.sources.schemas import FEED_PAYLOAD
+from tillhouse.operators.documents import tallied, with_document
+from tillhouse.operators.grouping import stacked
+from tillhouse.sources import schemas
 
 ALL_FEEDS = (*feed_a.FEEDS, *feed_b.FEEDS)
+LIVE_FEEDS = (feed_a.LIVE, *feed_b.FEEDS)
 LIVE_ORDER_FEEDS = (feed_a.LIVE, feed_b.SALE)
 
 # Source ids are unique only within a store.
 ORDER_KEY = ["store_id", "source_order_id"]
 CUSTOMER_KEY = ["store_id", "source_customer_id"]
 
-# The last fetch wins, so versions are ordered by arrival and never by a payload's own times.
-VERSION = "struct(received_at, event_id)"
-
-_CHECKED = ("source_order_id", "created_at", "completed_at")
-_ANONYMOUS = ("", "0")
-_MAPPINGS = (
-    (feed_a.FEEDS, feed_a.FIELDS),
-    ((feed_b.SALE,), feed_b.SALE_FIELDS),
-    ((feed_b.ITEM_LIST,), feed_b.LIST_FIELDS),
-)
-
-
-def _shared_fields() -> dict[str, str]:
-    """Each shared column, computed by the mapping of the row's feed."""
-    branches: dict[str, str] = {}
-    for feeds, fields in _MAPPINGS:
-        for column, sql in fields.items():
-            branches[column] = f"{branches.get(column, '')} WHEN {one_of('feed', feeds)} THEN {sql}"
-    shared = {column: f"CASE{cases} END" for column, cases in branches.items()}
-    return shared | {"created_at": as_instant("doc.created_at"), "completed_at": as_instant("doc.updated_at")}
-
-
-# What the checks need to know about a payload besides its mapped columns.
-_FORM = struct_of(
-    good_totals=" AND ".join(f"({is_missing(leaf)} OR {is_number(leaf)})" for leaf in ("doc.total", "doc.total_amount")),
-    has_created=f"NOT {is_missing('doc.created_at')}",
-    has_updated=f"NOT {is_missing('doc.updated_at')}",
-)
-_REASON = f"""CASE
-    WHEN store_id IS NULL THEN 'unknown_store'
-    WHEN feed IS NULL OR NOT {one_of("feed", ALL_FEEDS)} THEN 'unknown_feed'
-    WHEN form IS NULL THEN 'bad_json'
-    WHEN coalesce(source_order_id, '') = '' THEN 'missing_id'
-    WHEN NOT form.good_totals OR (form.has_created AND created_at IS NULL)
-        OR (form.has_updated AND completed_at IS NULL) THEN 'bad_value' END"""
+_ANONYMOUS_IDS = ("", "0")
 
 
-def with_store(events: DataFrame, stores: DataFrame) -> DataFrame:
-    """Add the ``store_id`` of the store with exactly the event's code, or null."""
-    return events.join(stores.selectExpr("store_code", "store_id"), "store_code", "left")
+class Part(Enum):
+    """A part of the payloads: its schema, and its mapping per feed. Parts that a job does not need are skipped."""
+
+    HEAD = (schemas.FEED_HEAD, {feed_a.FEEDS: feed_a.head, feed_b.FEEDS: feed_b.head})
+    CUSTOMER = (schemas.FEED_CUSTOMER, {feed_a.FEEDS: feed_a.customer, (feed_b.SALE,): feed_b.customer})
+    DETAILS = (schemas.FEED_DETAILS, {feed_a.FEEDS: feed_a.details, (feed_b.SALE,): feed_b.details})
+    ADDRESS = (schemas.FEED_ADDRESS, {feed_a.FEEDS: feed_a.address})
+    ITEMS = (schemas.FEED_ITEMS, {feed_a.FEEDS: feed_a.items, (feed_b.ITEM_LIST,): feed_b.items})
+
+    def __init__(self, schema: StructType, mappings: dict) -> None:
+        self.schema, self.mappings = schema, mappings
+
+
+def version() -> Column:
+    """The last fetch wins, so versions are ordered by arrival and never by a payload's own times."""
+    return F.struct("received_at", "event_id")
+
+
+def from_feeds(wanted: tuple[str, ...], present: tuple[str, ...] = ALL_FEEDS) -> Column:
+    """Whether a row is of a ``wanted`` feed. If none of them is ``present``, Catalyst drops what depends on it."""
+    possible = [feed for feed in wanted if feed in present]
+    return col("feed").isin(possible) if possible else F.lit(False)
+
+
+def _shared_columns(part: Part, feeds: tuple[str, ...]) -> dict[str, Column]:
+    """The columns of a part, each computed by the mapping of the row's feed."""
+    sources = defaultdict(list)
+    for mapped_feeds, mapping in part.mappings.items():
+        applies = from_feeds(mapped_feeds, feeds)
+        for name, value in mapping().items():
+            sources[name].append(F.when(applies, value))
+    return {name: F.coalesce(*values) for name, values in sources.items()}
+
+
+@cache
+def _times() -> dict[str, Column]:
+    return {"created_at": as_instant(col("doc.created_at")), "completed_at": as_instant(col("doc.updated_at"))}
+
 
+@cache
+def _reason() -> Column:
+    readable = {
+        "doc.total": is_number(col("doc.total")),
+        "doc.total_amount": is_number(col("doc.total_amount")),
+        "doc.created_at": F.isnotnull("created_at"),
+        "doc.updated_at": F.isnotnull("completed_at"),
+    }
+    faults = {
+        "unknown_feed": ~or_empty("feed").isin(*ALL_FEEDS),
+        "bad_json": F.isnull("doc"),
+        "missing_id": or_empty("source_order_id") == "",
+        "bad_value": any_of(~is_missing(col(field)) & ~is_read for field, is_read in readable.items()),
+    }
+    return first_label(faults)
 
-def snapshots(events: DataFrame, stores: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Parse and check every event, and add the order ``columns`` that its payload gives; by default all.
 
-    ``reason`` says why an event is unsound and is null otherwise; no payload raises an error.
-    Feed B codes are still untranslated.
+def parse(events: DataFrame, *parts: Part, feeds: tuple[str, ...] = ALL_FEEDS) -> DataFrame:
+    """Check every payload, and add the order's id, total and times and the columns of further ``parts``.
+
+    ``reason`` says why a payload is unusable and is null otherwise; none raises an error. Feed B
+    codes are still untranslated. ``feeds`` may name the only known feeds that occur in ``events``.
     """
-    fields = {c: sql for c, sql in _shared_fields().items() if columns is None or c in (*columns, *_CHECKED)}
-    final = {"reason": _REASON}
-    if "source_customer_id" in fields:
-        final["source_customer_id"] = f"if({one_of('source_customer_id', _ANONYMOUS)}, NULL, source_customer_id)"
-    documents = with_store(events, stores).selectExpr("*", f"{parsed('payload', FEED_PAYLOAD)} AS doc")
-    # A one-row generator again, so that filters on these columns do not compute them a second time.
-    mapped = documents.selectExpr("* EXCEPT (doc)", rows_of([struct_of(**fields, form=f"if(doc IS NULL, NULL, {_FORM})")]))
-    return mapped.withColumns(derived(**final)).drop("form")
+    fields = {field.name: field for part in (Part.HEAD, *parts) for field in part.schema}
+    columns = {name: value for part in parts for name, value in _shared_columns(part, feeds).items()}
+    parsed = (
+        with_document(events, StructType(list(fields.values())))
+        .withColumns(_shared_columns(Part.HEAD, feeds) | _times())
+        .withColumns(columns | {"reason": _reason()})
+        .drop("doc")
+    )
+    if Part.CUSTOMER in parts:
+        given_id = col("source_customer_id")
+        parsed = parsed.withColumn("source_customer_id", F.when(~given_id.isin(*_ANONYMOUS_IDS), given_id))
+    return tallied(parsed, "events", is_bad=F.isnotnull("reason"))
+
+
+def with_store(events: DataFrame, stores: DataFrame) -> DataFrame:
+    """Add the ``store_id`` of the store with exactly the event's code, or null."""
+    return events.join(stores.select("store_code", "store_id"), "store_code", "left")
+
+
+def snapshots(events: DataFrame, stores: DataFrame, *parts: Part, feeds: tuple[str, ...] = ALL_FEEDS) -> DataFrame:
+    """``parse`` the events and add their store. An unknown store comes before any other ``reason``."""
+    reason = F.when(F.isnull("store_id"), "unknown_store").otherwise(col("reason"))
+    return parse(with_store(events, stores), *parts, feeds=feeds).withColumn("reason", reason)
 
 
 def sound(snapshots: DataFrame) -> DataFrame:
     """The events that passed every check."""
-    return snapshots.where("reason IS NULL")
+    return snapshots.where(F.isnull("reason"))
 
 
 def rejected(snapshots: DataFrame) -> DataFrame:
     """The unsound events, whole and each once, with their ``reason``."""
     columns = ["event_id", "store_code", "feed", "reason", "payload", "received_at"]
-    return snapshots.where("reason IS NOT NULL").selectExpr(*columns).distinct()
+    return snapshots.where(F.isnotnull("reason")).select(*columns).distinct()
 
 
-def item_rows(orders: DataFrame, *carried: str) -> DataFrame:
-    """One row per entry of ``items``, with its ``depth`` in the combo tree."""
-    return orders.selectExpr(*carried, "inline(items)").selectExpr("*", r"regexp_count(item_path, r'\.') AS depth")
+def named_by(table: DataFrame, snapshots: DataFrame, key: list[str] = ORDER_KEY) -> DataFrame:
+    """The rows of a stored table whose key occurs among the snapshots.
+
+    An outer join from a small batch would shuffle the whole table. After this semi join, which
+    can ship the batch's keys to the scan instead, only the rows in question are left to shuffle.
+    """
+    return table.join(snapshots.select(*key).distinct(), key, "left_semi")
 
 
-def addon_rows(items: DataFrame, *carried: str) -> DataFrame:
-    """One row per add-on of the rows that ``item_rows`` gives."""
-    return items.selectExpr(*carried, "inline(addons)")
+def item_rows(snapshots: DataFrame, *carried: str) -> DataFrame:
+    """One row per entry of ``items``, with its ``depth`` in the combo tree."""
+    return snapshots.select(*carried, F.inline("items")).withColumn("depth", F.regexp_count("item_path", F.lit(r"\.")))
 
 
 def audit(snapshots: DataFrame, orders: DataFrame) -> DataFrame:
     """Count per store code and feed what loading the events into ``orders`` would do."""
-    order_id = f"if(reason IS NULL AND feed <> '{feed_b.ITEM_LIST}', source_order_id, NULL) AS source_order_id"
-    per_order = (
-        snapshots.selectExpr("store_code", "store_id", "feed", order_id, "reason", f"{VERSION} AS version")
-        .distinct()
-        .groupBy("store_code", "feed", *ORDER_KEY)
-        .agg(*named(seen="count(*)", rejected="count(reason)", version="min(version)"))
+    source = ["store_code", "feed"]
+    of_orders = sound(snapshots).where(col("feed") != feed_b.ITEM_LIST)
+    openings = (
+        of_orders.groupBy(*ORDER_KEY)
+        .agg(F.min_by(F.struct(*source), version()).alias("opened_by"))
+        .join(named_by(orders, of_orders), ORDER_KEY, "left_anti")
+        .select("opened_by.*", "source_order_id")
+    )
+
+    def remaining(*feeds: str) -> Column:
+        return F.when(from_feeds(feeds), col("seen") - col("rejected") - col("new_orders")).otherwise(0)
+
+    outcomes = named(
+        updated=remaining(*LIVE_ORDER_FEEDS), skipped=remaining(feed_a.HISTORY), item_lists=remaining(feed_b.ITEM_LIST)
     )
-    # A window partition holds one row per feed of an order, or one row of events without an order.
-    same_order = "store_code, source_order_id, if(source_order_id IS NULL, feed, NULL)"
-    opens = f"source_order_id IS NOT NULL AND stored IS NULL AND version = min(version) OVER (PARTITION BY {same_order})"
-    others = "seen - rejected - new_orders"
     return (
-        per_order.join(orders.selectExpr(*ORDER_KEY, "true AS stored"), ORDER_KEY, "left")
-        .selectExpr("*", f"{opens} AS opens")
-        .groupBy("store_code", "feed")
-        .agg(*named(seen="sum(seen)", new_orders="count_if(opens)", rejected="sum(rejected)"))
-        .selectExpr(
-            "store_code",
-            "feed",
-            "seen",
-            "new_orders",
-            f"if({one_of('feed', LIVE_ORDER_FEEDS)}, {others}, 0) AS updated",
-            f"if(feed = '{feed_a.HISTORY}', {others}, 0) AS skipped",
-            f"if(feed = '{feed_b.ITEM_LIST}', {others}, 0) AS item_lists",
-            "rejected",
-        )
+        stacked(snapshots.select("event_id", *source, "reason").distinct(), openings)
+        .groupBy(*source)
+        .agg(*named(seen=F.count("event_id"), new_orders=F.count("source_order_id"), rejected=F.count("reason")))
+        .select(*source, "seen", "new_orders", *outcomes, "rejected")
     )

@@ -1,94 +1,128 @@
 """Feed A, the online ordering platform: each payload is a whole order with its item tree.
 
-``FIELDS`` maps the parsed payload, ``doc``, to the columns that both feeds share.
+Each public function maps one part of the parsed payload, ``doc``, to columns that both feeds share.
+The expressions are large and a stream needs them for every batch, so they are built only once.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
+from pyspark.sql.types import ArrayType
+
+from tillhouse.functions.columns import record
 from tillhouse.functions.numbers import COORDINATE, MONEY
-from tillhouse.functions.payload import UNROUNDED, as_amount, as_code, as_count, as_readable, as_text
-from tillhouse.functions.sql import struct_of
-from tillhouse.sources.schemas import FEED_ITEM, ORDER_LINE
+from tillhouse.functions.payload import UNROUNDED, as_amount, as_code, as_count, as_readable, as_text, map_objects
+from tillhouse.functions.text import non_blank
+from tillhouse.sources.schemas import FEED_ITEM, ORDER_LINES
 
 LIVE, HISTORY = "polling", "backfill"
 FEEDS = (LIVE, HISTORY)
 
 
-def _sum_of(entries: str, field: str) -> str:
-    addend = f"coalesce({as_amount(f'entry.{field}', UNROUNDED)}, 0)"
-    step = f"(so_far, entry) -> try_cast(so_far + {addend} AS {UNROUNDED})"
-    return f"coalesce(try_cast(aggregate({entries}, CAST(0 AS {UNROUNDED}), {step}) AS {MONEY}), 0)"
-
-
-def _addons(options: str) -> str:
-    # An explicit null unit price stays null; only an absent one falls back to the total.
-    price = f"if(option.unit_price IS NULL, {as_amount('option.total_price')}, {as_amount('option.unit_price')})"
-    addon = struct_of(
-        addon_position="place", addon_name=as_text("option.name"), quantity=as_count("option.quantity"), price=price
+@cache
+def head() -> dict[str, Column]:
+    """Which order this is, and its total."""
+    return {"source_order_id": as_code(col("doc.id")), "total": F.zeroifnull(as_amount(col("doc.total")))}
+
+
+@cache
+def customer() -> dict[str, Column]:
+    """Who ordered."""
+    return {
+        "source_customer_id": as_code(col("doc.customer.id")),
+        "customer_name": as_text(col("doc.customer.name")),
+        "phone": as_text(col("doc.customer.phone")),
+    }
+
+
+@cache
+def details() -> dict[str, Column]:
+    """Status, channel, amounts and payment."""
+    coupons = F.transform("doc.discounts.coupon_name", as_text)
+    return {
+        "status": as_text(col("doc.status")),
+        "order_type": as_text(col("doc.order_type")),
+        "channel": as_text(col("doc.sales_channel")),
+        # A combo's price covers its children, so only the top level is added up.
+        "subtotal": _sum_of("doc.items.total_price"),
+        "delivery_fee": F.zeroifnull(as_amount(col("doc.delivery_fee"))),
+        "discount": _sum_of("doc.discounts.total"),
+        "payment_method": as_text(F.get("doc.payments.payment_method", 0)),
+        "coupon": F.get(F.filter(coupons, lambda coupon: coupon != ""), 0),
+        "cancel_reason": as_text(col("doc.cancellation_reason")),
+    }
+
+
+@cache
+def address() -> dict[str, Column]:
+    """The delivery address; null if the payload has none."""
+    given = col("doc.delivery_address")
+    lines = [as_text(given[line]) for line in ("street", "complement", "reference", "neighborhood")]
+    cleaned = record(
+        neighborhood=non_blank(lines[-1]),
+        lat=as_readable(given["latitude"], COORDINATE),
+        lng=as_readable(given["longitude"], COORDINATE),
+        address_text=F.trim(F.concat_ws(" ", *lines)),
     )
-    listed = f"transform({options}, (option, place) -> if(option IS NULL, NULL, {addon}))"
-    return f"coalesce(array_compact({listed}), array())"
+    return {"address": F.when(given.isNotNull(), cleaned)}
 
 
-def _level(entries: str, path_prefix: str) -> str:
-    """The objects of one item list, each as its finished ``item`` and its still unread ``children``."""
-    item = struct_of(
-        item_path=f"concat({path_prefix}, string(spot))",
-        source_item_id=as_code("entry.item_id"),
-        item_name=as_text("entry.name"),
-        category=as_text("entry.kind"),
-        quantity=as_count("entry.quantity"),
-        unit_price=as_amount("entry.unit_price"),
-        total=as_amount("entry.total_price"),
-        addons=_addons("entry.options"),
-    )
-    node = struct_of(item=item, children="entry.items")
-    return f"coalesce(array_compact(transform({entries}, (entry, spot) -> if(entry IS NULL, NULL, {node}))), array())"
-
-
-def _items() -> str:
+@cache
+def items() -> dict[str, Column]:
     """The items at every depth, gathered level by level inside the row.
 
     Each level opens a JSON list, so the payload's count of "[" bounds the depth. A recursive
     query would instead run one Spark job per level of the deepest order in the whole table.
     """
-    levels = "sequence(0, octet_length(payload) - octet_length(replace(payload, '[', '')))"
-    children = _level(f"try_cast(parent.children AS array<{FEED_ITEM.simpleString()}>)", "parent.item.item_path, '.'")
-    deeper = f"flatten(transform(filter(walk.level, node -> node.children IS NOT NULL), parent -> {children}))"
-    start = struct_of(done=f"CAST(array() AS array<{ORDER_LINE}>)", level=_level("doc.items", "''"))
-    step = struct_of(done="concat(walk.done, walk.level.item)", level=deeper)
-    return f"aggregate({levels}, {start}, (walk, unused) -> if(size(walk.level) = 0, walk, {step})).done"
-
-
-def _address() -> str:
-    parts = [as_text(f"doc.delivery_address.{p}") for p in ("street", "complement", "reference", "neighborhood")]
-    address = struct_of(
-        neighborhood=f"nullif(trim({parts[-1]}), '')",
-        lat=as_readable("doc.delivery_address.latitude", COORDINATE),
-        lng=as_readable("doc.delivery_address.longitude", COORDINATE),
-        address_text=f"trim(concat_ws(' ', {', '.join(parts)}))",
+    lists = F.octet_length("payload") - F.octet_length(F.replace("payload", F.lit("[")))
+
+    def children_of(node: Column) -> Column:
+        prefix = F.concat(node["item"]["item_path"], F.lit("."))
+        return _nodes(node["children"].try_cast(ArrayType(FEED_ITEM)), prefix)
+
+    def descend(walk: Column, _depth: Column) -> Column:
+        level = walk["level"]
+        parents = F.filter(level, lambda node: node["children"].isNotNull())
+        deeper = record(done=F.concat(walk["done"], level["item"]), level=F.flatten(F.transform(parents, children_of)))
+        return F.when(F.size(level) == 0, walk).otherwise(deeper)
+
+    start = record(done=F.array().cast(ORDER_LINES), level=_nodes(col("doc.items"), F.lit("")))
+    return {"items": F.aggregate(F.sequence(F.lit(0), lists), start, descend)["done"]}
+
+
+def _sum_of(amounts: str) -> Column:
+    def add(so_far: Column, amount: Column) -> Column:
+        return (so_far + F.zeroifnull(as_amount(amount, UNROUNDED))).try_cast(UNROUNDED)
+
+    return F.zeroifnull(F.aggregate(amounts, F.lit(0).cast(UNROUNDED), add).try_cast(MONEY))
+
+
+def _nodes(entries: Column, path_prefix: Column) -> Column:
+    """The objects of one item list, each as its finished ``item`` and its still unread ``children``."""
+
+    def node(entry: Column, place: Column) -> Column:
+        item = record(
+            item_path=F.concat(path_prefix, place.cast("string")),
+            source_item_id=as_code(entry["item_id"]),
+            item_name=as_text(entry["name"]),
+            category=as_text(entry["kind"]),
+            quantity=as_count(entry["quantity"]),
+            unit_price=as_amount(entry["unit_price"]),
+            total=as_amount(entry["total_price"]),
+            addons=map_objects(entry["options"], _addon),
+        )
+        return record(item=item, children=entry["items"])
+
+    return map_objects(entries, node)
+
+
+def _addon(option: Column, place: Column) -> Column:
+    # An explicit null unit price is still a variant, so only an absent one falls back to the total.
+    price = as_amount(F.coalesce(option["unit_price"], option["total_price"]))
+    return record(
+        addon_position=place, addon_name=as_text(option["name"]), quantity=as_count(option["quantity"]), price=price
     )
-    return f"if(doc.delivery_address IS NULL, NULL, {address})"
-
-
-_COUPONS = f"transform(doc.discounts, entry -> {as_text('entry.coupon_name')})"
-
-FIELDS = {
-    "source_order_id": as_code("doc.id"),
-    "source_customer_id": as_code("doc.customer.id"),
-    "customer_name": as_text("doc.customer.name"),
-    "phone": as_text("doc.customer.phone"),
-    "status": as_text("doc.status"),
-    "order_type": as_text("doc.order_type"),
-    "channel": as_text("doc.sales_channel"),
-    # A combo's price covers its children, so only the top level is added up.
-    "subtotal": _sum_of("doc.items", "total_price"),
-    "delivery_fee": f"coalesce({as_amount('doc.delivery_fee')}, 0)",
-    "discount": _sum_of("doc.discounts", "total"),
-    "total": f"coalesce({as_amount('doc.total')}, 0)",
-    "payment_method": as_text("get(doc.payments, 0).payment_method"),
-    "coupon": f"get(filter({_COUPONS}, coupon -> coupon <> ''), 0)",
-    "cancel_reason": as_text("doc.cancellation_reason"),
-    "address": _address(),
-    "items": _items(),
-}

@@ -1,16 +1,21 @@
 """Feed B, the point of sale: a sale and its item list arrive as separate payloads, in codes.
 
-``SALE_FIELDS`` and ``LIST_FIELDS`` map the parsed payload, ``doc``, to the columns that both
-feeds share. The feed puts no limit on its texts, so they are cut to the widths of those columns.
+The mapping functions turn one part of the parsed payload, ``doc``, into columns that both feeds
+share. The feed puts no limit on its texts, so they are cut to the widths of those columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
+
+from tillhouse.functions.columns import record
 from tillhouse.functions.numbers import MONEY
-from tillhouse.functions.payload import as_amount, as_code, as_count, as_text
-from tillhouse.functions.sql import derived, struct_of
+from tillhouse.functions.payload import as_amount, as_code, as_count, as_text, map_objects
+from tillhouse.functions.text import non_empty
 from tillhouse.operators.lookups import with_rule
 
 SALE, ITEM_LIST = "pos_sale", "pos_items"
@@ -19,58 +24,50 @@ FEEDS = (SALE, ITEM_LIST)
 # The channel code of a sale that came through no partner.
 OWN_CHANNEL = "POS"
 
+# The widths of the stored columns, in characters.
+CODE_WIDTH, SHORT_WIDTH, NAME_WIDTH, PLACE_WIDTH, REASON_WIDTH = 30, 50, 150, 200, 500
 
-def _undeleted(entries: str, entry: str, row: str) -> str:
-    """Build ``row`` for each entry not marked as deleted; ``place`` still counts the deleted."""
-    gone = f"{entry} IS NULL OR {as_text(f'{entry}.deleted')} <=> 'S'"
-    listed = f"transform({entries}, ({entry}, place) -> if({gone}, NULL, {row}))"
-    return f"coalesce(array_compact({listed}), array())"
 
+@cache
+def head() -> dict[str, Column]:
+    """Which order this is, and its total."""
+    return {
+        "source_order_id": _cut(as_code(col("doc.id_sale")), SHORT_WIDTH),
+        "total": _amount(col("doc.total_amount")),
+    }
 
-def _items() -> str:
-    addon = struct_of(
-        addon_position="place",
-        addon_name=as_text("choice.desc_sale_item_choice"),
-        quantity="1",
-        price=f"coalesce({as_amount('choice.aditional_price')}, 0)",
-    )
-    quantity = f"coalesce(nullif({as_count('line.quantity')}, 0), 1)"
-    unit_price = f"coalesce({as_amount('line.unit_price')}, 0)"
-    item = struct_of(
-        item_path="string(place)",
-        source_item_id=f"left({as_code('line.id_sale_item')}, 50)",
-        item_name=f"left({as_text('line.desc_sale_item')}, 150)",
-        category="string(NULL)",
-        quantity=quantity,
-        unit_price=unit_price,
-        total=f"try_cast({quantity} * {unit_price} AS {MONEY})",
-        addons=_undeleted("line.choices", "choice", addon),
-    )
-    return _undeleted("doc.items", "line", item)
 
+@cache
+def customer() -> dict[str, Column]:
+    """Who ordered, with the first of their phone numbers."""
+    return {
+        "source_customer_id": _cut(as_code(col("doc.customer.id_customer")), SHORT_WIDTH),
+        "customer_name": _cut(as_text(col("doc.customer.name")), NAME_WIDTH),
+        "phone": _cut(as_text(F.try_variant_get("doc.customer.phone", "$[0]", "variant")), SHORT_WIDTH),
+    }
 
-_SALE_ID = f"left({as_code('doc.id_sale')}, 50)"
-_FIRST_PHONE = "try_variant_get(doc.customer.phone, '$[0]', 'variant')"
 
-SALE_FIELDS = {
-    "source_order_id": _SALE_ID,
-    "source_customer_id": f"left({as_code('doc.customer.id_customer')}, 50)",
-    "customer_name": f"left({as_text('doc.customer.name')}, 150)",
-    "phone": f"left({as_text(_FIRST_PHONE)}, 50)",
-    "status": as_code("doc.canceled"),
-    "order_type": as_code("doc.id_sale_type"),
-    "channel": f"coalesce(nullif({as_code('doc.partner_sale.desc_partner_sale')}, ''), '{OWN_CHANNEL}')",
-    "subtotal": f"coalesce({as_amount('doc.total_amount_items')}, 0)",
-    "delivery_fee": f"coalesce({as_amount('doc.delivery.delivery_fee')}, 0)",
-    "discount": f"coalesce({as_amount('doc.total_discount')}, 0)",
-    "total": f"coalesce({as_amount('doc.total_amount')}, 0)",
-    "payment_method": f"left({as_text('get(doc.payments, 0).desc_store_payment_type')}, 50)",
-    "coupon": f"left({as_text('doc.discount_coupon')}, 50)",
-    "cancel_reason": f"left({as_text('doc.discount_reason')}, 500)",
-    "neighborhood": f"left({as_text('doc.delivery.district')}, 200)",
-}
+@cache
+def details() -> dict[str, Column]:
+    """Amounts, payment and district, and the codes that ``translate_codes`` turns into shared terms."""
+    return {
+        "status": as_code(col("doc.canceled")),
+        "order_type": as_code(col("doc.id_sale_type")),
+        "channel": F.coalesce(non_empty(as_code(col("doc.partner_sale.desc_partner_sale"))), F.lit(OWN_CHANNEL)),
+        "subtotal": _amount(col("doc.total_amount_items")),
+        "delivery_fee": _amount(col("doc.delivery.delivery_fee")),
+        "discount": _amount(col("doc.total_discount")),
+        "payment_method": _cut(as_text(F.get("doc.payments.desc_store_payment_type", 0)), SHORT_WIDTH),
+        "coupon": _cut(as_text(col("doc.discount_coupon")), SHORT_WIDTH),
+        "cancel_reason": _cut(as_text(col("doc.discount_reason")), REASON_WIDTH),
+        "neighborhood": _cut(as_text(col("doc.delivery.district")), PLACE_WIDTH),
+    }
 
-LIST_FIELDS = {"source_order_id": _SALE_ID, "items": _items()}
+
+@cache
+def items() -> dict[str, Column]:
+    """The undeleted items of a list with their undeleted choices. Positions still count the deleted."""
+    return {"items": map_objects(col("doc.items"), _item)}
 
 
 def translate_codes(snapshots: DataFrame, rules: DataFrame) -> DataFrame:
@@ -79,11 +76,50 @@ def translate_codes(snapshots: DataFrame, rules: DataFrame) -> DataFrame:
     The feed has one free-text reason for discounts and cancellations alike, so it is kept only
     when the sale turns out to be cancelled.
     """
-    defaults = {"status": "'closed'", "order_type": "'delivery'", "channel": "lower(channel)"}
+    defaults = {"status": F.lit("closed"), "order_type": F.lit("delivery"), "channel": F.lower("channel")}
     looked_up = snapshots
     for code in defaults:
         looked_up = with_rule(looked_up, rules, code, code, f"{code}_term")
-    terms = {code: f"left(coalesce({code}_term, {default}), 30)" for code, default in defaults.items()}
-    terms["cancel_reason"] = "if(status_term = 'canceled', cancel_reason, NULL)"
-    on_sales = {column: f"if(feed = '{SALE}', {term}, {column})" for column, term in terms.items()}
-    return looked_up.withColumns(derived(**on_sales)).selectExpr(*snapshots.columns)
+    terms = {code: _cut(F.coalesce(f"{code}_term", default), CODE_WIDTH) for code, default in defaults.items()}
+    terms["cancel_reason"] = F.when(col("status_term") == "canceled", col("cancel_reason"))
+    is_sale = col("feed") == SALE
+    on_sales = {name: F.when(is_sale, term).otherwise(col(name)) for name, term in terms.items()}
+    return looked_up.withColumns(on_sales).select(*snapshots.columns)
+
+
+def _cut(text: Column, width: int) -> Column:
+    return F.substring(text, 1, width)
+
+
+def _amount(field: Column) -> Column:
+    return F.zeroifnull(as_amount(field))
+
+
+def _unless_deleted(entry: Column, value: Column) -> Column:
+    return F.when(~as_text(entry["deleted"]).eqNullSafe("S"), value)
+
+
+def _item(line: Column, place: Column) -> Column:
+    given = as_count(line["quantity"])
+    quantity, unit_price = F.when(given != 0, given).otherwise(1), _amount(line["unit_price"])
+    item = record(
+        item_path=place.cast("string"),
+        source_item_id=_cut(as_code(line["id_sale_item"]), SHORT_WIDTH),
+        item_name=_cut(as_text(line["desc_sale_item"]), NAME_WIDTH),
+        category=F.lit(None).cast("string"),
+        quantity=quantity,
+        unit_price=unit_price,
+        total=(quantity * unit_price).try_cast(MONEY),
+        addons=map_objects(line["choices"], _addon),
+    )
+    return _unless_deleted(line, item)
+
+
+def _addon(choice: Column, place: Column) -> Column:
+    addon = record(
+        addon_position=place,
+        addon_name=as_text(choice["desc_sale_item_choice"]),
+        quantity=F.lit(1),
+        price=_amount(choice["aditional_price"]),
+    )
+    return _unless_deleted(choice, addon)

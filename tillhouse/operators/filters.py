@@ -5,23 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from tillhouse.clock import MICROS_PER_MINUTE, Period
-from tillhouse.functions.sql import derived, literal
+from tillhouse.functions.columns import any_of
 from tillhouse.sources.schemas import ORDER_MONTH
 
-# An order without a status is neither valid nor cancelled.
-VALID = "status <> 'canceled'"
-CANCELED = "status = 'canceled'"
-DELIVERY = "order_type = 'delivery'"
-
 # ``completed_at`` is the source's last update, so times outside this range are later edits.
 MIN_SERVICE_MINUTES, MAX_SERVICE_MINUTES = 1, 180
-SERVICE_MICROS = "(unix_micros(completed_at) - unix_micros(created_at))"
-MEASURABLE = f"""(status IN ('closed', 'delivered') AND {SERVICE_MICROS}
-    BETWEEN {MIN_SERVICE_MINUTES * MICROS_PER_MINUTE} AND {MAX_SERVICE_MINUTES * MICROS_PER_MINUTE})"""
 
 
 @dataclass(frozen=True)
@@ -33,34 +26,59 @@ class Scope:
     channel: str | None = None
 
     def narrow(self, orders: DataFrame) -> DataFrame:
+        """The orders that pass every filter that is on."""
         for column, value in asdict(self).items():
             if value is not None:
-                orders = orders.where(f"{column} = {literal(value)}")
+                orders = orders.where(col(column) == value)
         return orders
 
 
+def is_valid() -> Column:
+    """Whether an order counts as a sale. One without a status is neither valid nor cancelled."""
+    return col("status") != "canceled"
+
+
+def is_canceled() -> Column:
+    """Whether an order was cancelled."""
+    return col("status") == "canceled"
+
+
+def is_delivery() -> Column:
+    """Whether an order went out by courier."""
+    return col("order_type") == "delivery"
+
+
+def service_micros() -> Column:
+    """Microseconds from an order's creation to its completion."""
+    return F.unix_micros("completed_at") - F.unix_micros("created_at")
+
+
+def is_measurable() -> Column:
+    """Whether an order is finished and has a believable service time."""
+    limits = MIN_SERVICE_MINUTES * MICROS_PER_MINUTE, MAX_SERVICE_MINUTES * MICROS_PER_MINUTE
+    return col("status").isin("closed", "delivered") & service_micros().between(*limits)
+
+
 def created_in(orders: DataFrame, *periods: Period) -> DataFrame:
-    """Orders created in any of the periods. A published table is only read in their months."""
+    """Orders created in any of the periods. A partitioned table is only read in their months."""
     if ORDER_MONTH in orders.columns:
-        orders = orders.where(" OR ".join(map(_months_of, periods)))
-    return orders.where(" OR ".join(period.holds() for period in periods))
+        orders = orders.where(any_of(map(_in_months_of, periods)))
+    return orders.where(any_of(period.holds() for period in periods))
 
 
-def _months_of(period: Period) -> str:
-    begun = f"{ORDER_MONTH} <= {literal(period.stop.date())}"
-    if period.start is None:
-        return begun
-    return f"({begun} AND {ORDER_MONTH} >= {literal(period.start.date().replace(day=1))})"
+def _in_months_of(period: Period) -> Column:
+    begun = col(ORDER_MONTH) <= period.stop.date()
+    return begun if period.start is None else begun & (col(ORDER_MONTH) >= period.start.date().replace(day=1))
 
 
 def valid_orders(orders: DataFrame, *periods: Period) -> DataFrame:
-    """Orders of the periods that were not cancelled."""
-    return created_in(orders, *periods).where(VALID)
+    """Orders of the periods that count as sales."""
+    return created_in(orders, *periods).where(is_valid())
 
 
 def measurable_orders(orders: DataFrame) -> DataFrame:
-    """Finished orders with a believable service time, added as ``service_micros``."""
-    return orders.where(MEASURABLE).withColumns(derived(service_micros=SERVICE_MICROS))
+    """The orders that have a believable service time, added as ``service_micros``."""
+    return orders.where(is_measurable()).withColumn("service_micros", service_micros())
 
 
 def items_of(orders: DataFrame, items: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
@@ -69,5 +87,5 @@ def items_of(orders: DataFrame, items: DataFrame, carried: Sequence[str] = ()) -
     Items have no date, but ids mostly grow with time. The lowest order id is therefore pushed
     into the scan, which skips most history before the join. The result does not depend on it.
     """
-    from_lowest = F.expr("order_id") >= orders.selectExpr("min(order_id)").scalar()
-    return items.where(from_lowest).join(orders.selectExpr("order_id", *carried), "order_id")
+    from_lowest = col("order_id") >= orders.agg(F.min("order_id")).scalar()
+    return items.where(from_lowest).join(orders.select("order_id", *carried), "order_id")

@@ -1,152 +1,171 @@
 """Cost of goods, profit and loss, and progress towards revenue goals.
 
-Amounts stay exact fractions until the end, so every figure is rounded once.
+Amounts stay exact fractions until the end, so every figure is rounded once. A name that ends in
+``_x100`` is an amount times a percentage, not yet divided by 100.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from tillhouse.clock import Clock, Period
-from tillhouse.functions.numbers import MONEY_SUM, TENTHS, money_sum, percent_of_positive, quotient
-from tillhouse.functions.sql import derived, literal, named, rows_of, struct_of
+from tillhouse.functions.columns import named, one_row_each, record
+from tillhouse.functions.numbers import MONEY_SUM, TENTHS, percent_of_positive, quotient, sum_or_zero
 from tillhouse.functions.text import spelling
 from tillhouse.operators.enrichment import with_product
-from tillhouse.operators.filters import DELIVERY, Scope, items_of, valid_orders
-from tillhouse.operators.grouping import each_and_overall, padded, per_scope, stacked, with_totals
-from tillhouse.operators.lookups import with_setting
-from tillhouse.operators.posts import PNL_SUBJECTS
+from tillhouse.operators.filters import Scope, is_delivery, items_of, valid_orders
+from tillhouse.operators.grouping import added_up, per_scope, stacked, with_totals
+from tillhouse.operators.lookups import of_kind, with_setting
+from tillhouse.operators.menu import with_cost
+from tillhouse.operators.sales import volume
+from tillhouse.operators.settings import ALL_BRANDS, PNL_SUBJECTS
 
 LOW_COST_COVERAGE_PCT = 90
-WHOLE_GROUP = "all"
-
-_GOODS = ["item_revenue", "mapped_revenue", "mapped_cogs"]
-_TAKINGS = ["orders", "deliveries", "revenue", "discounts", "commission_x100", "unconfigured_gross"]
-
-# Items without a cost are assumed to cost the same share of their price as those with one.
-# Cost of goods and profit are then fractions over this common divisor.
-_DIVISOR = "if(mapped_revenue > 0, bigint(100 * mapped_revenue), 1)"
-_COGS = "mapped_cogs * if(mapped_revenue > 0, bigint(100 * item_revenue), 1)"
-_PROFIT_X100 = f"""(100 * (revenue - deliveries * delivery_cost) - commission_x100 - revenue * tax_pct)
-    * {_DIVISOR} - 100 * {_COGS}"""
-
-AMOUNTS = {
-    "gross": f"CAST(revenue + discounts AS {MONEY_SUM})",
-    "discounts": f"CAST(discounts AS {MONEY_SUM})",
-    "revenue": f"CAST(revenue AS {MONEY_SUM})",
-    "commission": quotient("commission_x100", "100", MONEY_SUM),
-    "tax": quotient("revenue * tax_pct", "100", MONEY_SUM),
-    "cogs": quotient(_COGS, _DIVISOR, MONEY_SUM),
-    "delivery": f"CAST(deliveries * delivery_cost AS {MONEY_SUM})",
-    "profit": quotient(_PROFIT_X100, f"100 * {_DIVISOR}", MONEY_SUM),
-}
+
 _SIGNS = {"gross": "+", "revenue": "=", "profit": "="}
-COVERAGE_PCT = percent_of_positive("mapped_revenue", "item_revenue")
-MARGIN_PCT = f"if(revenue > 0, double({_PROFIT_X100}) / double(revenue * {_DIVISOR}), 0)"
-ROUNDED_MARGIN_PCT = f"if(revenue > 0, {quotient(_PROFIT_X100, f'revenue * {_DIVISOR}', TENTHS)}, 0)"
 
 
-def _summed(columns: Sequence[str]) -> dict[str, str]:
-    return {column: f"coalesce(sum({column}), 0)" for column in columns}
+def goods_amounts() -> dict[str, Column]:
+    """For a row of ``qty, revenue, cost``: its revenue, and its revenue and cost again if it has a cost."""
+    return {
+        "item_revenue": col("revenue"),
+        "mapped_revenue": F.when(F.isnotnull("cost"), col("revenue")),
+        "mapped_cogs": col("qty") * col("cost"),
+    }
 
 
-def _goods(
-    sold: DataFrame, items: DataFrame, settings: DataFrame, keys: Sequence[str], aliases: DataFrame | None
-) -> DataFrame:
-    """Per key and item name: its revenue, and its revenue and cost again if it has a cost."""
-    # Reducing by raw name first means that each distinct name is cleaned and looked up only once.
-    names = items_of(sold, items, keys).groupBy(*keys, "item_name").agg(*named(units="sum(quantity)", total="sum(total)"))
-    products = names.withColumns(derived(product=spelling("item_name"))) if aliases is None else with_product(names, aliases)
-    return with_setting(products, settings, "product_cost", "product", "cost").selectExpr(
-        *keys, "total AS item_revenue", "if(cost IS NULL, NULL, total) AS mapped_revenue", "units * cost AS mapped_cogs"
-    )
+def _goods(products: DataFrame, settings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return with_cost(products, settings).select(*keys, *named(**goods_amounts()))
 
 
-def _takings(sold: DataFrame, settings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Order counts, revenue and commission per key and channel."""
+def takings(sold: DataFrame, settings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Order counts, revenue and commission of the ``sold`` orders, per key and channel."""
     channels = sold.groupBy(*keys, "channel").agg(
-        *named(orders="count(*)", deliveries=f"count_if({DELIVERY})", revenue="sum(total)", discounts="sum(discount)")
-    )
-    return with_setting(channels, settings, "channel_fee", "channel", "fee_pct").selectExpr(
-        "* EXCEPT (channel, fee_pct)",
-        "revenue * fee_pct AS commission_x100",
-        "if(channel IS NOT NULL AND fee_pct IS NULL, revenue, NULL) AS unconfigured_gross",
+        *volume(), *named(deliveries=F.count_if(is_delivery()), discounts=F.sum("discount"))
     )
+    fees = {
+        "commission_x100": col("revenue") * col("fee_pct"),
+        "unconfigured_gross": F.when(F.isnotnull("channel") & F.isnull("fee_pct"), col("revenue")),
+    }
+    charged = with_setting(channels, settings, "channel_fee", "channel", "fee_pct")
+    return charged.withColumns(fees).drop("channel", "fee_pct")
 
 
-def _postings(
-    sold: DataFrame, items: DataFrame, settings: DataFrame, keys: Sequence[str], aliases: DataFrame | None = None
-) -> DataFrame:
-    return stacked(_takings(sold, settings, keys), _goods(sold, items, settings, keys, aliases))
+def with_rates(sums: DataFrame, settings: DataFrame) -> DataFrame:
+    """Complete summed takings and goods to *books* by adding the tax and delivery rates; missing ones are 0."""
+    rates = {subject: F.zeroifnull(F.max(F.when(col("subject") == subject, col("amount")))) for subject in PNL_SUBJECTS}
+    return with_totals(sums, of_kind(settings, "pnl_config").agg(*named(**rates)))
 
 
-def _closed(postings: DataFrame, settings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    rates = {subject: f"coalesce(max(if(subject = '{subject}', amount, NULL)), 0)" for subject in PNL_SUBJECTS}
-    sums = postings.groupBy(*keys).agg(*named(**_summed([*_TAKINGS, *_GOODS])))
-    return with_totals(sums, settings.where("kind = 'pnl_config'").agg(*named(**rates)))
+def _names_sold(sold: DataFrame, items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Reducing by raw name first means that each distinct name is cleaned and looked up only once per key."""
+    figures = named(qty=F.sum("quantity"), revenue=F.sum("total"))
+    return items_of(sold, items, keys).groupBy(*keys, "item_name").agg(*figures)
 
 
-def books(
-    sold: DataFrame, items: DataFrame, settings: DataFrame, keys: Sequence[str] = (), aliases: DataFrame | None = None
-) -> DataFrame:
-    """Per key of the ``sold`` orders, the exact sums that ``AMOUNTS`` and the margins are read from.
+def _postings(sold: DataFrame, items: DataFrame, settings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Takings and goods. The statement costs items by their own spelling, without aliases."""
+    products = _names_sold(sold, items, keys).withColumn("product", spelling("item_name"))
+    return stacked(takings(sold, settings, keys), _goods(products, settings, keys))
 
-    Items are costed by their own spelling, or by their product if ``aliases`` are given.
-    Missing fees and rates count as zero.
-    """
-    return _closed(_postings(sold, items, settings, keys, aliases), settings, keys)
+
+def books(sold: DataFrame, items: DataFrame, settings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per key of the ``sold`` orders, the exact sums and rates that all figures here are read from."""
+    return with_rates(added_up(_postings(sold, items, settings, keys), keys), settings)
+
+
+def _cogs() -> tuple[Column, Column]:
+    """Cost of goods as a fraction. Items without a cost are taken to cost the same share of their price."""
+
+    def cents(revenue: str) -> Column:
+        return F.when(col("mapped_revenue") > 0, (col(revenue) * 100).cast("bigint")).otherwise(1)
+
+    return col("mapped_cogs") * cents("item_revenue"), cents("mapped_revenue")
+
+
+def _profit_x100() -> tuple[Column, Column]:
+    """A hundred times the profit, as a fraction."""
+    cogs, divisor = _cogs()
+    revenue, delivery = col("revenue"), col("deliveries") * col("delivery_cost")
+    before_goods = (revenue - delivery) * 100 - col("commission_x100") - revenue * col("tax_pct")
+    return before_goods * divisor - cogs * 100, divisor
+
+
+def _amounts() -> dict[str, Column]:
+    """The lines of the statement, rounded to cents."""
+    profit_x100, divisor = _profit_x100()
+    return {
+        "gross": (col("revenue") + col("discounts")).cast(MONEY_SUM),
+        "discounts": col("discounts"),
+        "revenue": col("revenue"),
+        "commission": quotient("commission_x100", 100, MONEY_SUM),
+        "tax": quotient(col("revenue") * col("tax_pct"), 100, MONEY_SUM),
+        "cogs": quotient(*_cogs(), MONEY_SUM),
+        "delivery": (col("deliveries") * col("delivery_cost")).cast(MONEY_SUM),
+        "profit": quotient(profit_x100, divisor * 100, MONEY_SUM),
+    }
+
+
+def margin_pct(rounded: bool = False) -> Column:
+    """Profit as a percentage of positive revenue, else 0; a double, or ``rounded`` to tenths."""
+    profit_x100, divisor = _profit_x100()
+    whole = col("revenue") * divisor
+    margin = quotient(profit_x100, whole, TENTHS) if rounded else profit_x100.cast("double") / whole.cast("double")
+    return F.when(col("revenue") > 0, margin).otherwise(0)
+
+
+def coverage_pct() -> Column:
+    """The percentage of item revenue that comes from products with a cost."""
+    return percent_of_positive("mapped_revenue", "item_revenue")
 
 
 def statement(books: DataFrame) -> DataFrame:
     """The eight lines of the profit and loss statement."""
     lines = (
-        struct_of(line_no=str(number), sign=literal(_SIGNS.get(label, "-")), label=literal(label), amount=amount)
-        for number, (label, amount) in enumerate(AMOUNTS.items(), start=1)
+        record(line_no=F.lit(number), sign=F.lit(_SIGNS.get(label, "-")), label=F.lit(label), amount=amount)
+        for number, (label, amount) in enumerate(_amounts().items(), start=1)
     )
-    return books.selectExpr(rows_of(lines))
+    return books.select(one_row_each(lines))
 
 
 def summary(books: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Profit and margin, with flags for the gaps in the settings that make them unreliable."""
-    return books.select(
-        *keys,
-        "orders",
-        *named(
-            revenue=AMOUNTS["revenue"],
-            profit=AMOUNTS["profit"],
-            margin_pct=MARGIN_PCT,
-            coverage_pct=COVERAGE_PCT,
-            unconfigured_gross=f"CAST(unconfigured_gross AS {MONEY_SUM})",
-            low_coverage=f"{COVERAGE_PCT} < {LOW_COST_COVERAGE_PCT}",
-            missing_fees="unconfigured_gross > 0",
-            zero_tax="tax_pct = 0",
-        ),
+    figures = named(profit=_amounts()["profit"], margin_pct=margin_pct(), coverage_pct=coverage_pct())
+    flags = named(
+        low_coverage=coverage_pct() < LOW_COST_COVERAGE_PCT,
+        missing_fees=col("unconfigured_gross") > 0,
+        zero_tax=col("tax_pct") == 0,
     )
+    return books.select(*keys, "orders", "revenue", *figures, "unconfigured_gross", *flags)
 
 
 def summary_by_site(orders: DataFrame, items: DataFrame, settings: DataFrame, period: Period) -> DataFrame:
     """The summary for the group and each site. Each extrapolates its own costs, so they need not add up."""
-    postings = _postings(valid_orders(orders, period), items, settings, ["site"])
-    return summary(_closed(padded(each_and_overall(postings, "site"), "site", orders), settings, ["site"]), ["site"])
+    sums = per_scope(_postings(valid_orders(orders, period), items, settings, ["site"]), "site", orders)
+    return summary(with_rates(sums, settings), ["site"])
 
 
 def monthly_store_pnl(orders: DataFrame, items: DataFrame, settings: DataFrame, clock: Clock) -> DataFrame:
     """The statement of every store and month of history, at today's costs and rates."""
     keys = ["store_id", "month_start"]
-    sold = valid_orders(orders, clock.all_time()).withColumns(derived(month_start=clock.local_month()))
-    amounts = {label: amount for label, amount in AMOUNTS.items() if label not in ("gross", "discounts")}
-    return books(sold, items, settings, keys).select(*keys, "orders", *named(**amounts))
+    sold = valid_orders(orders, clock.all_time()).withColumn("month_start", clock.local_month())
+    return books(sold, items, settings, keys).select(*keys, "orders", *named(**_amounts())).drop("gross", "discounts")
 
 
-def cogs_by_brand(orders: DataFrame, items: DataFrame, settings: DataFrame, rules: DataFrame, period: Period) -> DataFrame:
+def cogs_by_brand(
+    orders: DataFrame, items: DataFrame, settings: DataFrame, rules: DataFrame, period: Period
+) -> DataFrame:
     """Cost of goods for the group and each brand, and how much of it rests on known costs."""
-    goods = _goods(valid_orders(orders, period), items, settings, ["brand"], rules)
-    rounded = {column: f"CAST({column} AS {MONEY_SUM})" for column in _GOODS}
-    return per_scope(goods, "brand", orders, **_summed(_GOODS)).select(
-        "brand", *named(**rounded, cogs=AMOUNTS["cogs"], coverage_pct=COVERAGE_PCT)
+    products = with_product(_names_sold(valid_orders(orders, period), items, ["brand"]), rules)
+    figures = named(
+        mapped_cogs=col("mapped_cogs").cast(MONEY_SUM), cogs=quotient(*_cogs(), MONEY_SUM), coverage_pct=coverage_pct()
     )
+    brands = per_scope(_goods(products, settings, ["brand"]), "brand", orders)
+    return brands.select("brand", "item_revenue", "mapped_revenue", *figures)
 
 
 def goal_pacing(orders: DataFrame, goals: DataFrame, clock: Clock, site: str | None = None) -> DataFrame:
@@ -155,32 +174,33 @@ def goal_pacing(orders: DataFrame, goals: DataFrame, clock: Clock, site: str | N
     Pace spreads the revenue so far, today's included, over the completed days. ``site`` narrows
     the revenue but not the goal.
     """
+    orders = orders.withColumn("brand", F.nullif("brand", F.lit(ALL_BRANDS)))
     sold = Scope(site=site).narrow(valid_orders(orders, clock.period("this_month")))
-    brand = f"nullif(brand, '{WHOLE_GROUP}') AS brand"
-    actuals = per_scope(sold.selectExpr(brand, "total"), "brand", orders.selectExpr(brand), actual=money_sum("total"))
-    targets = goals.where(f"goal_month = {literal(clock.month_start)}").selectExpr("brand", "goal")
+    actuals = per_scope(sold.groupBy("brand").agg(F.sum("total").alias("actual")), "brand", orders)
+    return _paced(actuals.fillna({"brand": ALL_BRANDS}), goals, clock)
+
+
+def group_pacing(orders: DataFrame, goals: DataFrame, clock: Clock) -> DataFrame:
+    """The whole group's row of ``goal_pacing``, which needs only this month's orders."""
+    actual = named(brand=F.lit(ALL_BRANDS), actual=sum_or_zero("total"))
+    return _paced(valid_orders(orders, clock.period("this_month")).agg(*actual), goals, clock)
+
 
+def _paced(actuals: DataFrame, goals: DataFrame, clock: Clock) -> DataFrame:
     month_days, completed = clock.month_end.day, clock.today.day - 1
     paced_days, days_left = max(completed, 1), month_days - completed
-    aim = "nullif(goal, 0)"
-    gap = f"if({aim} IS NULL, NULL, greatest(goal - actual, 0))"
-    return (
-        actuals.withColumns(derived(brand=f"coalesce(brand, '{WHOLE_GROUP}')"))
-        .join(targets, "brand", "left")
-        .select(
-            "brand",
-            "goal",
-            "actual",
-            *named(
-                days_left=str(days_left),
-                elapsed_pct=f"100 * {completed} / {month_days}",
-                pace=quotient("actual", str(paced_days), MONEY_SUM),
-                projection=quotient(f"actual * {month_days}", str(paced_days), MONEY_SUM),
-                pct=quotient("100 * actual", "goal", TENTHS),
-                gap=f"CAST({gap} AS {MONEY_SUM})",
-                needed_per_day=quotient(gap, str(days_left), MONEY_SUM),
-                on_pace=f"actual * {month_days} >= {aim} * {paced_days}",
-                reached=f"actual >= {aim}",
-            ),
-        )
+    actual, goal = col("actual"), F.nullifzero("goal")
+    gap = F.when(actual >= goal, 0).otherwise(goal - actual)
+    progress = named(
+        days_left=F.lit(days_left),
+        elapsed_pct=F.lit(100 * completed / month_days),
+        pace=quotient(actual, paced_days, MONEY_SUM),
+        projection=quotient(actual * month_days, paced_days, MONEY_SUM),
+        pct=quotient(actual * 100, goal, TENTHS),
+        gap=gap.cast(MONEY_SUM),
+        needed_per_day=quotient(gap, days_left, MONEY_SUM),
+        on_pace=actual * month_days >= goal * paced_days,
+        reached=actual >= goal,
     )
+    this_month = goals.where(col("goal_month") == clock.month_start).select("brand", "goal")
+    return actuals.join(this_month, "brand", "left").select("brand", "goal", "actual", *progress)

@@ -1,16 +1,22 @@
-"""Forecasting a week of demand from weekday medians and the recent trend."""
+"""Forecasting a week of demand from weekday medians and the recent trend.
+
+Medians are kept doubled and the trend as a fraction, so that each forecast is rounded only once.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from tillhouse.clock import DAY, Clock, Period
-from tillhouse.functions.numbers import MONEY_SUM, half_even, quotient
-from tillhouse.functions.sql import literal, named
+from tillhouse.clock import DAY, WEEK, Clock, Period
+from tillhouse.functions.columns import named
+from tillhouse.functions.numbers import MONEY_SUM, half_even, quotient, sum_or_zero
 from tillhouse.operators.filters import valid_orders
 from tillhouse.operators.grouping import each_and_overall
+from tillhouse.operators.sales import volume
 
 HISTORY_DAYS, RECENT_DAYS = 56, 28
 # The trend is trusted only with this many earlier orders, and only within these tenths.
@@ -18,36 +24,63 @@ MIN_TREND_ORDERS = 20
 MIN_TREND_TENTHS, MAX_TREND_TENTHS = 6, 15
 
 
-def trend(recent: str, prior: str) -> dict[str, str]:
+def trend(recent: Column, prior: Column) -> list[Column]:
     """The clamped ratio of recent to prior orders, as the exact fraction ``trend_up / trend_down``."""
-    clamped = f"least(greatest(10 * {recent}, {MIN_TREND_TENTHS} * {prior}), {MAX_TREND_TENTHS} * {prior})"
-    too_few = f"{prior} < {MIN_TREND_ORDERS}"
-    return {"trend_up": f"if({too_few}, 1, {clamped})", "trend_down": f"if({too_few}, 1, 10 * {prior})"}
+    clamped = F.least(F.greatest(recent * 10, prior * MIN_TREND_TENTHS), prior * MAX_TREND_TENTHS)
+    trusted = prior >= MIN_TREND_ORDERS
+    return named(trend_up=F.when(trusted, clamped).otherwise(1), trend_down=F.when(trusted, prior * 10).otherwise(1))
 
 
 def rolling_trend(orders: DataFrame, clock: Clock) -> DataFrame:
     """One row with the ``trend`` of the last 28 rolling days against the 28 before."""
-    recent = clock.rolling(RECENT_DAYS).holds()
-    counts = trend(f"count_if({recent})", f"count_if(NOT {recent})")
-    return valid_orders(orders, clock.rolling(HISTORY_DAYS)).agg(*named(**counts))
+    recent = col("created_at") >= clock.days_ago(RECENT_DAYS)
+    return valid_orders(orders, clock.rolling(HISTORY_DAYS)).agg(*trend(F.count_if(recent), F.count_if(~recent)))
 
 
 def daily_counts(orders: DataFrame, period: Period, clock: Clock) -> DataFrame:
     """Valid ``orders`` per ``store_id`` and local ``day``; days without orders have no row."""
-    return valid_orders(orders, period).groupBy("store_id", *named(day=clock.local_date())).agg(*named(orders="count(*)"))
+    placed = valid_orders(orders, period)
+    return placed.groupBy("store_id", clock.local_date().alias("day")).agg(F.count("*").alias("orders"))
+
 
+def _at(values: Column | str, position: Column) -> Column:
+    return F.get(values, position.cast("int"))
 
-def twice_median(values: str) -> str:
+
+def twice_median(values: Column | str) -> Column:
     """The two middle values of a sorted array added up; null if it is empty."""
-    return f"(get({values}, int((size({values}) - 1) div 2)) + get({values}, int(size({values}) div 2)))"
+    size = F.size(values)
+    return _at(values, (size - 1) / 2) + _at(values, size / 2)
+
 
+def _twice_estimates(values: str) -> dict[str, Column]:
+    """The doubled median and quartiles of a sorted array, by the suffix of their output column."""
+    size = F.size(values)
+    return {"": twice_median(values), "_low": _at(values, size / 4) * 2, "_high": _at(values, size * 3 / 4) * 2}
 
-def _twice_quartile(values: str, quarters: int) -> str:
-    return f"2 * get({values}, int({quarters} * size({values}) div 4))"
 
+def _forecast_count(twice_value: Column) -> Column:
+    return half_even(twice_value.cast("double") * col("trend_up"), col("trend_down") * 2)
 
-def _forecast_count(twice_value: str) -> str:
-    return half_even(f"double({twice_value}) * trend_up", "2 * trend_down")
+
+def _weekday_history(days: DataFrame, run: list[str], *more: Column) -> DataFrame:
+    """Per forecast ``run`` and weekday, the sorted ``counts`` of its at most eight history dates and the run's trend.
+
+    ``ahead`` is each day's distance from the run's origin, negative in history.
+    """
+    ahead, whole_run = col("ahead"), Window.partitionBy(*run)
+    history = named(
+        counts=F.sort_array(F.collect_list(F.when(ahead < 0, col("orders")))),
+        recent=sum_or_zero("orders", ahead.between(-RECENT_DAYS, -1)),
+        prior=sum_or_zero("orders", ahead < -RECENT_DAYS),
+    )
+    return (
+        days.groupBy(*run, (F.pmod(ahead - 1, 7) + 1).alias("days_ahead"))
+        .agg(*history, *more)
+        .withColumns({half: F.sum(half).over(whole_run) for half in ("recent", "prior")})
+        .select("*", *trend(col("recent"), col("prior")))
+        .withColumn("factor", col("trend_up") / col("trend_down"))
+    )
 
 
 def demand_forecast(orders: DataFrame, clock: Clock) -> DataFrame:
@@ -55,40 +88,19 @@ def demand_forecast(orders: DataFrame, clock: Clock) -> DataFrame:
 
     A weekday's samples are its dates with orders in the last eight weeks; closed days are not zeros.
     """
-    today = literal(clock.today)
+    today, site = F.lit(clock.today), Window.partitionBy("site")
     history = valid_orders(orders, clock.dates(clock.today - HISTORY_DAYS * DAY, clock.today - DAY))
-    is_recent = f"datediff({today}, day) <= {RECENT_DAYS}"
-    weekdays = (
-        each_and_overall(history.selectExpr("site", "total", f"{clock.local_date()} AS day"), "site")
-        .groupBy("site", "day")
-        .agg(*named(placed="count(*)", taken="sum(total)"))
-        .groupBy("site", *named(forecast_date=f"date_add({today}, 1 + pmod(datediff(day, {today}) - 1, 7))"))
-        .agg(
-            *named(
-                counts="sort_array(collect_list(placed))",
-                takings="sort_array(collect_list(taken))",
-                recent=f"sum(if({is_recent}, placed, 0))",
-                prior=f"sum(if({is_recent}, 0, placed))",
-            )
-        )
-        .select("*", *named(**trend("sum(recent) OVER (PARTITION BY site)", "sum(prior) OVER (PARTITION BY site)")))
-    )
+    placed = history.select("site", "total", F.datediff(clock.local_date(), today).alias("ahead"))
+    days = each_and_overall(placed, "site").groupBy("site", "ahead").agg(*volume())
 
-    def estimates(values: str) -> dict[str, str]:
-        return {"": twice_median(values), "_low": _twice_quartile(values, 1), "_high": _twice_quartile(values, 3)}
-
-    counts = {f"orders{suffix}": _forecast_count(twice) for suffix, twice in estimates("counts").items()}
-    money = {
-        f"revenue{suffix}": quotient(f"{twice} * trend_up", "2 * trend_down", MONEY_SUM)
-        for suffix, twice in estimates("takings").items()
-    }
-    return weekdays.select(
-        "site", "forecast_date", *named(samples="size(counts)", factor="trend_up / trend_down", **counts, **money)
-    ).selectExpr(
-        "*",
-        "sum(orders) OVER (PARTITION BY site) AS week_orders",
-        f"CAST(sum(revenue) OVER (PARTITION BY site) AS {MONEY_SUM}) AS week_revenue",
-    )
+    forecast = {"forecast_date": F.date_add(today, "days_ahead"), "samples": F.size("counts"), "factor": col("factor")}
+    for suffix, twice in _twice_estimates("counts").items():
+        forecast[f"orders{suffix}"] = _forecast_count(twice)
+    for suffix, twice in _twice_estimates("takings").items():
+        forecast[f"revenue{suffix}"] = quotient(twice * col("trend_up"), col("trend_down") * 2, MONEY_SUM)
+    week = named(week_orders=F.sum("orders").over(site), week_revenue=F.sum("revenue").over(site).cast(MONEY_SUM))
+    weekdays = _weekday_history(days, ["site"], F.sort_array(F.collect_list("revenue")).alias("takings"))
+    return weekdays.select("site", *named(**forecast)).select("*", *week)
 
 
 def with_origins(days: DataFrame, first: date, last: date, lead: int) -> DataFrame:
@@ -97,45 +109,31 @@ def with_origins(days: DataFrame, first: date, last: date, lead: int) -> DataFra
     That is as history, in the 56 dates before an origin, or as one of the seven dates forecast,
     which begin ``lead`` days after it. ``ahead`` is the day's distance from the origin.
     """
-    weeks_ahead = f"sequence(0, {HISTORY_DAYS // 7 + 1})"
-    forecast_from = f"date_sub(day, {lead} + pmod(datediff(day, {literal(first)}) - {lead}, 7))"
+    as_forecast = F.pmod(F.datediff("day", F.lit(first)) - lead, 7) + lead
+    ahead = col("ahead")
     return (
-        days.selectExpr("*", f"explode(transform({weeks_ahead}, n -> date_add({forecast_from}, 7 * n))) AS origin")
-        .selectExpr("*", "datediff(day, origin) AS ahead")
-        .where(f"origin BETWEEN {literal(first)} AND {literal(last)}")
-        .where(f"ahead BETWEEN -{HISTORY_DAYS} AND -1 OR ahead >= {lead}")
+        days.withColumn("ahead", F.explode(F.sequence(as_forecast, F.lit(-HISTORY_DAYS), F.lit(-7))))
+        .withColumn("origin", F.date_sub("day", ahead))
+        .where(col("origin").between(first, last) & ((ahead < 0) | (ahead >= lead)))
     )
 
 
 def forecast_backtest(orders: DataFrame, clock: Clock, weeks: int = 50) -> DataFrame:
     """Replay each store's forecast from the Sundays before the last ``weeks`` full weeks, with its error."""
-    last = clock.week_start - 8 * DAY
-    first = last - 7 * (weeks - 1) * DAY
-    days = daily_counts(orders, clock.dates(first - HISTORY_DAYS * DAY, last + 7 * DAY), clock)
-    run = "OVER (PARTITION BY store_id, origin)"
+    last = clock.week_start - WEEK - DAY
+    first = last - (weeks - 1) * WEEK
+    days = daily_counts(orders, clock.dates(first - HISTORY_DAYS * DAY, last + WEEK), clock)
+    run, actual = ["store_id", "origin"], sum_or_zero("orders", col("ahead") > 0).alias("actual")
+    scores = named(
+        factor=F.max("factor"),
+        forecast_orders=F.sum("forecast"),
+        actual_orders=F.sum("actual"),
+        abs_error=F.sum(F.abs(col("forecast") - col("actual"))),
+    )
     return (
-        with_origins(days, first, last, lead=1)
-        .groupBy("store_id", "origin", *named(weekday="weekday(day)"))
-        .agg(
-            *named(
-                counts="sort_array(collect_list(if(ahead < 0, orders, NULL)))",
-                recent=f"sum(if(ahead BETWEEN -{RECENT_DAYS} AND -1, orders, 0))",
-                prior=f"sum(if(ahead < -{RECENT_DAYS}, orders, 0))",
-                actual="sum(if(ahead > 0, orders, 0))",
-            )
-        )
-        .select("*", *named(**trend(f"sum(recent) {run}", f"sum(prior) {run}")))
-        .selectExpr("*", f"coalesce({_forecast_count(twice_median('counts'))}, 0) AS forecast")
-        .groupBy("store_id", "origin")
-        .agg(
-            *named(
-                factor="max(trend_up / trend_down)",
-                forecast_orders="sum(forecast)",
-                actual_orders="sum(actual)",
-                abs_error="sum(abs(forecast - actual))",
-                history="sum(recent + prior)",
-            )
-        )
-        .where("history > 0")
-        .drop("history")
+        _weekday_history(with_origins(days, first, last, lead=1), run, actual)
+        .where(col("recent") + col("prior") > 0)
+        .withColumn("forecast", F.zeroifnull(_forecast_count(twice_median("counts"))))
+        .groupBy(*run)
+        .agg(*scores)
     )

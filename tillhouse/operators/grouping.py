@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.sql import derived, named
+from tillhouse.functions.columns import named
+from tillhouse.functions.numbers import sum_or_zero
 
 
 def stacked(*frames: DataFrame) -> DataFrame:
@@ -16,44 +17,52 @@ def stacked(*frames: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def one_row(beside: DataFrame, *expressions: str) -> DataFrame:
-    """Evaluate constant expressions once, in the session of the frame they will be combined with."""
-    return beside.sparkSession.range(0, 1, 1, 1).selectExpr(*expressions)
+def constant_rows(beside: DataFrame, *columns: Column) -> DataFrame:
+    """Evaluate constant columns once, in the session of the frame they will be combined with."""
+    return beside.sparkSession.range(0, 1, 1, 1).select(*columns)
 
 
 def each_and_overall(rows: DataFrame, key: str) -> DataFrame:
     """Count every row under its own ``key`` and again under null, which then stands for "all".
 
-    Rows without a key only count overall.
+    Unlike in a rollup, rows without a key count only overall.
     """
-    return rows.withColumns(derived(**{key: f"explode(if({key} IS NULL, array({key}), array({key}, NULL)))"}))
+    scopes = F.when(F.isnull(key), F.array(key)).otherwise(F.array(key, F.lit(None)))
+    return rows.withColumn(key, F.explode(scopes))
 
 
 def padded(rows: DataFrame, key: str, universe: DataFrame | None = None) -> DataFrame:
-    """Add blank rows for "all" and for each ``key`` in ``universe``, so idle ones still get a group.
+    """Add blank rows for "all" and for each ``key`` in ``universe``, so that idle ones still get a group."""
+    rows = stacked(rows, constant_rows(rows, F.lit(None).alias(key)))
+    return rows if universe is None else stacked(rows, universe.select(key).distinct())
 
-    The blanks are null in every other column and collapse in the map side of the next
-    aggregate, which makes this cheaper than an outer join afterwards.
-    """
-    rows = stacked(rows, one_row(rows, f"NULL AS {key}"))
-    return rows if universe is None else stacked(rows, universe.selectExpr(key))
+
+def added_up(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the sum of every other column, in that column's type; a sum of nothing is zero."""
+    sums = {name: sum_or_zero(name).cast(kind) for name, kind in cells.dtypes if name not in keys}
+    return cells.groupBy(*keys).agg(*named(**sums))
 
 
-def per_scope(rows: DataFrame, key: str, universe: DataFrame, /, **figures: str) -> DataFrame:
-    """Aggregate ``rows`` overall and for each ``key`` in ``universe``; figures must skip nulls."""
-    return padded(each_and_overall(rows, key), key, universe).groupBy(key).agg(*named(**figures))
+def per_scope(cells: DataFrame, key: str, universe: DataFrame) -> DataFrame:
+    """Add up partial sums overall and for each ``key`` in ``universe``, whether or not it has any."""
+    return added_up(padded(each_and_overall(cells, key), key, universe), [key])
 
 
 def side_by_side(frames: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
     """A full outer join in one shuffle: per key, null included, the greatest value of each column."""
     rows = stacked(*frames)
-    return rows.groupBy(*keys).agg(*named(**{c: f"max({c})" for c in rows.columns if c not in keys}))
+    return rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in rows.columns if name not in keys))
 
 
 def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Repeat the single row of ``totals`` on each row, through a scalar subquery."""
-    packed = totals.selectExpr("struct(*)").scalar()
-    return rows.withColumn("_totals", packed).selectExpr("* EXCEPT (_totals)", "_totals.*")
+    packed = totals.select(F.struct(*totals.columns)).scalar()
+    return rows.withColumn("_totals", packed).select(*rows.columns, "_totals.*")
+
+
+def whole_result() -> WindowSpec:
+    """A window over all rows. It runs in one task, so it is only for results with a fixed bound on their size."""
+    return Window.partitionBy()
 
 
 def largest(figure: str, *tie_breakers: str) -> list[Column]:
@@ -61,10 +70,15 @@ def largest(figure: str, *tie_breakers: str) -> list[Column]:
     return [F.desc_nulls_last(figure), *map(F.asc_nulls_last, tie_breakers)]
 
 
+def leader(label: str, figure: str) -> Column:
+    """An aggregate: the non-null ``label`` with the largest ``figure``, the smallest one on ties."""
+    return F.min_by(label, F.when(F.isnotnull(label), F.struct(F.negative(figure), label)))
+
+
 def top(rows: DataFrame, k: int, ordering: Sequence[Column]) -> DataFrame:
-    """The first ``k`` rows, with their ``rank``. Each task keeps ``k`` rows; only those are ranked."""
+    """The first ``k`` rows, with their ``rank``. Each task keeps ``k`` rows; only the best ``k`` are ranked."""
     best = rows.orderBy(*ordering).limit(k)
-    return best.select(F.row_number().over(Window.orderBy(*ordering)).alias("rank"), "*")
+    return best.select(F.row_number().over(whole_result().orderBy(*ordering)).alias("rank"), "*")
 
 
 def top_per(rows: DataFrame, keys: Sequence[str], k: int, ordering: Sequence[Column]) -> DataFrame:
@@ -73,4 +87,4 @@ def top_per(rows: DataFrame, keys: Sequence[str], k: int, ordering: Sequence[Col
     Spark applies the limit before the shuffle too, so a hot group sends only ``k`` rows per task.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*ordering))
-    return rows.withColumn("rank", rank).where(f"rank <= {k}")
+    return rows.withColumn("rank", rank).where(F.col("rank") <= k)

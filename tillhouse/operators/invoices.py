@@ -4,48 +4,48 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from tillhouse.clock import Clock
+from tillhouse.functions.columns import any_of, named
 from tillhouse.functions.numbers import MONEY, money_sum
-from tillhouse.functions.payload import as_code, as_date, as_readable, as_text, is_missing
-from tillhouse.functions.sql import derived, literal, named
-from tillhouse.functions.text import stripped
+from tillhouse.functions.payload import as_code, as_date, as_readable, is_missing
+from tillhouse.functions.text import non_empty, stripped
 from tillhouse.operators.grouping import stacked, with_totals
-from tillhouse.operators.numbering import with_new_ids, with_position
-from tillhouse.operators.posts import accepted, parse_posts, with_reason
+from tillhouse.operators.numbering import reserve_ids, with_position
+from tillhouse.operators.posts import accepted, parse_posts, posted_text, with_reason
 from tillhouse.sources.schemas import INVOICE_POST
 
 ROUTES = ("invoice", "invoice_delete")
 _NUMBER = ["supplier_name", "invoice_no"]
 _CORRECTABLE = ["issued_on", "amount", "due_on"]
+DETAILS = [*_NUMBER, *_CORRECTABLE]
 
 
 def invoice_changes(posts: DataFrame) -> DataFrame:
     """Posts that register, correct or delete an invoice, with a ``reason`` on the rejected."""
-    changes = parse_posts(posts, ROUTES, INVOICE_POST).selectExpr(
-        "*",
-        "route = 'invoice_delete' AS deletes",
-        f"{as_readable('doc.invoice_id')} AS posted_id",
-        "if(posted_id % 1 = 0, try_cast(posted_id AS bigint), NULL) AS invoice_id",
-        f"{stripped(as_text('doc.supplier_name'))} AS supplier_name",
-        f"nullif({stripped(as_code('doc.invoice_no'))}, '') AS invoice_no",
-        f"{as_readable('doc.amount')} AS posted",
-        f"try_cast(posted AS {MONEY}) AS amount",
-        f"{as_date('doc.issued_on')} AS issued_on",
-        f"{as_date('doc.due_on')} AS due_on",
-    )
-    bad_date = " OR ".join(f"({c} IS NULL AND NOT {is_missing(f'doc.{c}')})" for c in ("issued_on", "due_on"))
+    posted_id, posted_amount = as_readable(col("doc.invoice_id")), as_readable(col("doc.amount"))
+    change = {
+        "deletes": col("route") == "invoice_delete",
+        "invoice_id": F.when(posted_id % 1 == 0, posted_id.try_cast("bigint")),
+        "supplier_name": posted_text("supplier_name"),
+        "invoice_no": non_empty(stripped(as_code(col("doc.invoice_no")))),
+        "amount": posted_amount.try_cast(MONEY),
+        "issued_on": as_date(col("doc.issued_on")),
+        "due_on": as_date(col("doc.due_on")),
+    }
+    registers = ~col("deletes")
     return with_reason(
-        changes,
-        unreadable_id="deletes AND invoice_id IS NULL",
-        blank_supplier="NOT deletes AND supplier_name = ''",
-        unreadable_amount="NOT deletes AND amount IS NULL",
-        amount_not_positive="NOT deletes AND posted <= 0",
-        bad_date=f"NOT deletes AND ({bad_date})",
-    )
+        parse_posts(posts, ROUTES, INVOICE_POST).withColumns(change),
+        unreadable_id=col("deletes") & F.isnull("invoice_id"),
+        blank_supplier=registers & (col("supplier_name") == ""),
+        unreadable_amount=registers & F.isnull("amount"),
+        amount_not_positive=registers & (posted_amount <= 0),
+        bad_date=registers & any_of(F.isnull(day) & ~is_missing(col("doc")[day]) for day in ("issued_on", "due_on")),
+    ).drop("doc")
 
 
-def merge_invoices(invoices: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_invoices(invoices: DataFrame, changes: DataFrame, highest_id: int) -> DataFrame:
     """The ledger after the changes; ``origin`` and ``origin_id`` say where each invoice came from.
 
     A post corrects the invoices that have its supplier and number, and otherwise inserts one. A
@@ -53,57 +53,52 @@ def merge_invoices(invoices: DataFrame, changes: DataFrame) -> DataFrame:
     that moment inserts and the last post of all gives the values. Unnumbered posts always insert.
     """
     if "origin" not in invoices.columns:
-        invoices = invoices.selectExpr("*", "'stored' AS origin", "invoice_id AS origin_id")
-    deletions = accepted(changes).where("deletes").groupBy("invoice_id").agg(*named(deleted="min(version)"))
+        invoices = invoices.withColumns({"origin": F.lit("stored"), "origin_id": col("invoice_id")})
+    deletions = accepted(changes).where("deletes").groupBy("invoice_id").agg(F.min("version").alias("deleted"))
     stored = invoices.join(deletions, "invoice_id", "left")
-    entries = accepted(changes).where("NOT deletes").selectExpr(*_NUMBER, "version", *_CORRECTABLE)
-
-    holders = stored.groupBy(*_NUMBER).agg(*named(held="bool_or(deleted IS NULL)", freed="max(deleted)"))
-    free = "held IS NULL OR (NOT held AND version > freed)"
-    numbered = (
-        entries.where("invoice_no IS NOT NULL")
-        .join(holders, _NUMBER, "left")
-        .groupBy(*_NUMBER)
-        .agg(*named(last=f"max(struct(version, {', '.join(_CORRECTABLE)}))", first=f"min(if({free}, version, NULL))"))
-    )
-    corrected = (
-        stored.where("deleted IS NULL")
-        .join(numbered, _NUMBER, "left")
-        .withColumns(derived(**{c: f"if(last IS NULL, {c}, last.{c})" for c in _CORRECTABLE}))
-        .selectExpr(*invoices.columns)
-    )
+    entries = accepted(changes).where(~col("deletes")).select("version", *DETAILS)
+
+    numbered = _posts_per_number(entries.where(F.isnotnull("invoice_no")), stored)
+    corrections = {name: F.when(F.isnull("last"), col(name)).otherwise(col("last")[name]) for name in _CORRECTABLE}
+    corrected = stored.where(F.isnull("deleted")).join(numbered, _NUMBER, "left").withColumns(corrections)
+
+    first_posts = numbered.where(F.isnotnull("first")).select(col("first").alias("version"), *_NUMBER, "last.*")
+    provenance = {"origin": F.lit("posted"), "origin_id": col("version.post_id"), "recorded_at": col("version.received_at")}
     inserted = (
-        numbered.where("first IS NOT NULL")
-        .selectExpr(*_NUMBER, "first AS version", *(f"last.{c}" for c in _CORRECTABLE))
-        .union(entries.where("invoice_no IS NULL").distinct())
-        .selectExpr(
-            "* EXCEPT (version)", "version.received_at AS recorded_at", "'posted' AS origin", "version.post_id AS origin_id"
-        )
-        .withColumns(derived(invoice_id="bigint(NULL)"))
+        first_posts.union(entries.where(F.isnull("invoice_no")).distinct())
+        .withColumns(provenance)
+        .withColumn("invoice_id", reserve_ids(["origin_id"], F.lit(1), highest_id))
     )
-    return corrected.unionByName(with_new_ids(inserted, "invoice_id", ["origin_id"], [invoices]))
+    return corrected.select(*invoices.columns).union(inserted.select(*invoices.columns))
+
+
+def _posts_per_number(entries: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per posted number, the ``last`` values and the ``first`` post that found the number free."""
+    holders = stored.groupBy(*_NUMBER).agg(*named(held=F.bool_or(F.isnull("deleted")), freed=F.max("deleted")))
+    is_free = F.isnull("held") | (~col("held") & (col("version") > col("freed")))
+    ends = named(last=F.max_by(F.struct(*_CORRECTABLE), "version"), first=F.min(F.when(is_free, col("version"))))
+    return entries.join(holders, _NUMBER, "left").groupBy(*_NUMBER).agg(*ends)
 
 
 def _of_this_month(invoices: DataFrame, clock: Clock) -> DataFrame:
     """Invoices issued in the clock's month, post-dated ones included."""
-    return invoices.where(f"issued_on BETWEEN {literal(clock.month_start)} AND {literal(clock.month_end)}")
+    return invoices.where(col("issued_on").between(clock.month_start, clock.month_end))
 
 
 def month_invoices(invoices: DataFrame, clock: Clock) -> DataFrame:
     """This month's invoices, numbered from the newest, each with the month's total."""
-    details = ["supplier_name", "invoice_no", "issued_on", "amount", "due_on"]
-    month = _of_this_month(invoices, clock).selectExpr("invoice_id", *details)
+    month = _of_this_month(invoices, clock).select("invoice_id", *DETAILS)
     listed = with_position(month, "list_position", [F.desc("issued_on"), F.desc("invoice_id")])
-    total = month.agg(*named(month_total=money_sum("amount")))
-    return with_totals(listed.selectExpr("invoice_id", "list_position", *details), total)
+    total = month.agg(money_sum("amount").alias("month_total"))
+    return with_totals(listed.select("invoice_id", "list_position", *DETAILS), total)
 
 
 def supplier_spend(invoices: DataFrame, suppliers: DataFrame, clock: Clock) -> DataFrame:
     """This month's spend per supplier against its budget. Unregistered suppliers have none."""
-    billed = _of_this_month(invoices, clock).selectExpr("supplier_name", "amount")
+    billed = _of_this_month(invoices, clock).select("supplier_name", "amount")
     return (
-        stacked(billed, suppliers.selectExpr("supplier_name", "monthly_budget"))
+        stacked(billed, suppliers.select("supplier_name", "monthly_budget"))
         .groupBy("supplier_name")
-        .agg(*named(invoice_count="count(amount)", spend=money_sum("amount"), budget="max(monthly_budget)"))
-        .selectExpr("*", "spend > budget AS over_budget")
+        .agg(*named(invoice_count=F.count("amount"), spend=money_sum("amount"), budget=F.max("monthly_budget")))
+        .withColumn("over_budget", col("spend") > col("budget"))
     )

@@ -1,20 +1,30 @@
-"""Views of the rule and setting tables, which hold several small lookups told apart by ``kind``."""
+"""Views of the rule and setting tables, which hold several small lookups told apart by ``kind``.
+
+The joins carry no broadcast hint. Spark broadcasts a lookup while its files are under the size
+threshold, and beyond that shuffles it and splits the partitions of hot keys.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import col
+
+from tillhouse.functions.columns import named
+
 
-from tillhouse.functions.sql import literal
+def of_kind(table: DataFrame, kind: str) -> DataFrame:
+    """The rules or settings of one kind."""
+    return table.where(col("kind") == kind)
 
 
 def rules_of(rules: DataFrame, kind: str, key: str, value: str) -> DataFrame:
     """The text-to-text rules of one kind, as columns ``key`` and ``value``."""
-    return rules.where(f"kind = {literal(kind)}").selectExpr(f"match_text AS {key}", f"maps_to AS {value}")
+    return of_kind(rules, kind).select(col("match_text").alias(key), col("maps_to").alias(value))
 
 
 def settings_of(settings: DataFrame, kind: str, key: str, value: str) -> DataFrame:
     """The text-to-number settings of one kind, as columns ``key`` and ``value``."""
-    return settings.where(f"kind = {literal(kind)}").selectExpr(f"subject AS {key}", f"amount AS {value}")
+    return of_kind(settings, kind).select(col("subject").alias(key), col("amount").alias(value))
 
 
 def with_rule(rows: DataFrame, rules: DataFrame, kind: str, key: str, value: str) -> DataFrame:
@@ -27,6 +37,11 @@ def with_setting(rows: DataFrame, settings: DataFrame, kind: str, key: str, valu
     return rows.join(settings_of(settings, kind, key, value), key, "left")
 
 
+def product_costs(settings: DataFrame) -> DataFrame:
+    """The cost list: ``product, cost, updated_at``."""
+    return of_kind(settings, "product_cost").select(*named(product="subject", cost="amount"), "updated_at")
+
+
 def hidden_products(settings: DataFrame) -> DataFrame:
     """Products hidden from menu analyses: ``product, excluded_at``."""
-    return settings.where("kind = 'exclusion'").selectExpr("subject AS product", "updated_at AS excluded_at")
+    return of_kind(settings, "exclusion").select(*named(product="subject", excluded_at="updated_at"))

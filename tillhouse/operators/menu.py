@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from tillhouse.clock import Clock, Period
-from tillhouse.functions.numbers import MONEY_SUM, half_even, percent_of_positive, quotient
-from tillhouse.functions.sql import literal, named
-from tillhouse.functions.text import folded
+from tillhouse.functions.columns import first_label, named
+from tillhouse.functions.numbers import MONEY_SUM, half_even, money_sum, percent_of_positive, quotient, sum_or_zero
+from tillhouse.functions.text import folded, or_empty
 from tillhouse.operators.enrichment import drop_hidden, with_product
 from tillhouse.operators.filters import items_of, valid_orders
 from tillhouse.operators.grouping import largest, stacked, top
-from tillhouse.operators.lookups import with_setting
-
-# A combo and its children each have a row; this keeps the children.
-NOT_COMBO = "NOT category <=> 'combo'"
+from tillhouse.operators.lookups import product_costs, with_setting
 
 WATCH_DAYS, FORTNIGHT = 56, 14
 MIN_WATCHED_UNITS, MIN_PRIOR_UNITS = 8, 5
@@ -26,96 +24,92 @@ DECLINING_BELOW_PCT = 60
 STALE_COST_DAYS = 60
 
 
-def product_totals(sold: DataFrame, rules: DataFrame, by: Sequence[str] = ("product",), **folds: str) -> DataFrame:
-    """Per product, its ``display_name`` and each column of ``folds`` reduced by 'sum' or 'max'.
+def without_combos(items: DataFrame) -> DataFrame:
+    """A combo and its children each have a row; this keeps the children."""
+    return items.where(~col("category").eqNullSafe("combo"))
+
+
+def with_cost(products: DataFrame, settings: DataFrame) -> DataFrame:
+    """Add each product's unit ``cost``, or null."""
+    return with_setting(products, settings, "product_cost", "product", "cost")
+
+
+def _per_product(sold: DataFrame, rules: DataFrame, by: Sequence[str], **folds: Callable[[str], Column]) -> DataFrame:
+    """Per product, its ``display_name`` and each column of ``folds`` reduced by its function.
 
     Rows are reduced by raw name first, so each distinct name is cleaned and looked up only once.
     """
-    figures = {column: f"{fold}({column})" for column, fold in folds.items()}
-    names = sold.groupBy("item_name").agg(*named(**figures))
-    return with_product(names, rules).groupBy(*by).agg(*named(display_name="max(item_name)", **figures))
+    figures = [fold(column).alias(column) for column, fold in folds.items()]
+    names = with_product(sold.groupBy("item_name").agg(*figures), rules)
+    return names.groupBy(*by).agg(F.max("item_name").alias("display_name"), *figures)
 
 
 def product_sales(
     orders: DataFrame, items: DataFrame, rules: DataFrame, period: Period, by: Sequence[str] = ("product",)
 ) -> DataFrame:
     """``qty`` and ``revenue`` per product in the period's valid orders."""
-    sold = items_of(valid_orders(orders, period), items).selectExpr("item_name", "quantity", "total")
-    return product_totals(sold, rules, by, quantity="sum", total="sum").selectExpr(
-        *by, "display_name", "coalesce(quantity, 0) AS qty", f"CAST(coalesce(total, 0) AS {MONEY_SUM}) AS revenue"
-    )
+    sold = items_of(valid_orders(orders, period), items).select("item_name", *named(qty="quantity", revenue="total"))
+    return _per_product(sold, rules, by, qty=sum_or_zero, revenue=money_sum)
 
 
 def top_products(orders: DataFrame, items: DataFrame, rules: DataFrame, period: Period, k: int = 10) -> DataFrame:
     """The ``k`` best sellers by quantity, without combo parents."""
-    return top(product_sales(orders, items.where(NOT_COMBO), rules, period), k, largest("qty", "product"))
+    return top(product_sales(orders, without_combos(items), rules, period), k, largest("qty", "product"))
 
 
-def menu_sales(orders: DataFrame, items: DataFrame, rules: DataFrame, settings: DataFrame, period: Period) -> DataFrame:
-    """The menu: products that sold and are not hidden."""
-    return drop_hidden(product_sales(orders, items, rules, period).where("qty > 0"), settings)
+def on_menu(products: DataFrame, settings: DataFrame) -> DataFrame:
+    """The rows of ``product_sales`` that sold and are not hidden."""
+    return drop_hidden(products.where(col("qty") > 0), settings)
 
 
 def menu_quadrants(menu: DataFrame, settings: DataFrame) -> DataFrame:
     """Add margins, and class each costed product by volume and margin against the menu's medians."""
+    margin = (col("mean_price") - col("cost")).cast("decimal(23,3)")
+    margins = named(
+        margin=margin,
+        profit=(margin * col("qty")).cast(MONEY_SUM),
+        margin_pct=F.when(F.isnotnull("cost"), percent_of_positive(margin, "mean_price")),
+    )
     # Costed products, no more than the cost list has rows, share a window; each other has its own.
-    peers = "PARTITION BY cost IS NULL, if(cost IS NULL, product, NULL)"
+    peers = Window.partitionBy(F.isnull("cost"), F.when(F.isnull("cost"), col("product")))
     # A value is at least the interpolated median exactly when over half the values are no larger.
+    popular, lucrative = (F.cume_dist().over(peers.orderBy(figure)) > 0.5 for figure in ("qty", "margin"))
+    quadrant = first_label({"star": popular & lucrative, "plowhorse": popular, "puzzle": lucrative}, "dog")
     return (
-        with_setting(menu, settings, "product_cost", "product", "cost")
-        .selectExpr(
-            *menu.columns,
-            f"{quotient('revenue', 'qty', MONEY_SUM)} AS mean_price",
-            "cost",
-            "CAST(mean_price - cost AS decimal(23,3)) AS margin",
-            f"CAST(margin * qty AS {MONEY_SUM}) AS profit",
-            f"if(cost IS NULL, NULL, {percent_of_positive('margin', 'mean_price')}) AS margin_pct",
-        )
-        .selectExpr(
-            "*",
-            f"count(cost) OVER ({peers}) AS costed",
-            f"cume_dist() OVER ({peers} ORDER BY qty) > 0.5 AS popular",
-            f"cume_dist() OVER ({peers} ORDER BY margin) > 0.5 AS lucrative",
-        )
-        .selectExpr(
-            "* EXCEPT (costed, popular, lucrative)",
-            """CASE WHEN costed < 2 THEN NULL WHEN popular AND lucrative THEN 'star'
-                WHEN popular THEN 'plowhorse' WHEN lucrative THEN 'puzzle' ELSE 'dog' END AS quadrant""",
-        )
+        with_cost(menu.withColumn("mean_price", quotient("revenue", "qty", MONEY_SUM)), settings)
+        .select("*", *margins)
+        .withColumn("quadrant", F.when(F.count("cost").over(peers) >= 2, quadrant))
     )
 
 
 def search_products(menu: DataFrame, term: str) -> DataFrame:
     """Products whose name contains ``term``, ignoring case and accents. A blank term keeps all."""
-    return menu.where(folded(F.expr("coalesce(display_name, '')")).contains(folded(F.lit(term.strip()))))
+    return menu.where(folded(or_empty("display_name")).contains(folded(F.lit(term.strip()))))
 
 
-def fading_products(orders: DataFrame, items: DataFrame, rules: DataFrame, settings: DataFrame, clock: Clock) -> DataFrame:
+def fading_products(
+    orders: DataFrame, items: DataFrame, rules: DataFrame, settings: DataFrame, clock: Clock
+) -> DataFrame:
     """Products with real volume that have 'stalled', or are 'declining' from one fortnight to the next."""
-    recent, both = clock.rolling(FORTNIGHT).holds(), clock.rolling(2 * FORTNIGHT).holds()
-    sold = items_of(valid_orders(orders, clock.rolling(WATCH_DAYS)), items, ["created_at"]).selectExpr(
-        "item_name",
-        "created_at",
-        "coalesce(quantity, 0) AS qty_56d",
-        f"if({recent}, qty_56d, 0) AS recent_qty",
-        f"if({both} AND NOT {recent}, qty_56d, 0) AS prior_qty",
-    )
-    products = product_totals(sold, rules, qty_56d="sum", recent_qty="sum", prior_qty="sum", created_at="max")
-    idle_days = clock.whole_days_since("created_at")
-    declining = f"prior_qty >= {MIN_PRIOR_UNITS} AND 100 * recent_qty < {DECLINING_BELOW_PCT} * prior_qty"
+    recent, prior = clock.rolling(FORTNIGHT), Period(clock.days_ago(2 * FORTNIGHT), clock.days_ago(FORTNIGHT))
+    units = {
+        "qty_56d": col("quantity"),
+        "recent_qty": F.when(recent.holds(), col("quantity")),
+        "prior_qty": F.when(prior.holds(), col("quantity")),
+    }
+    sold = items_of(valid_orders(orders, clock.rolling(WATCH_DAYS)), items, ["created_at"]).withColumns(units)
+    products = _per_product(sold, rules, ["product"], **dict.fromkeys(units, sum_or_zero), created_at=F.max)
+
+    now, before, idle_days = col("recent_qty"), col("prior_qty"), clock.whole_days_since("created_at")
+    symptoms = {
+        "stalled": idle_days >= STALLED_AFTER_DAYS,
+        "declining": (before >= MIN_PRIOR_UNITS) & (now * 100 < before * DECLINING_BELOW_PCT),
+    }
     return (
-        drop_hidden(products.where(f"qty_56d >= {MIN_WATCHED_UNITS}"), settings)
-        .selectExpr(
-            "product",
-            "display_name",
-            f"CASE WHEN {idle_days} >= {STALLED_AFTER_DAYS} THEN 'stalled' WHEN {declining} THEN 'declining' END AS flag",
-            "qty_56d",
-            "recent_qty",
-            "prior_qty",
-            f"{idle_days} AS idle_days",
-            f"if(flag = 'declining', int({half_even('100 * (prior_qty - recent_qty)', 'prior_qty')}), NULL) AS drop_pct",
-        )
-        .where("flag IS NOT NULL")
+        drop_hidden(products.where(col("qty_56d") >= MIN_WATCHED_UNITS), settings)
+        .select("product", "display_name", first_label(symptoms).alias("flag"), *units, idle_days.alias("idle_days"))
+        .where(F.isnotnull("flag"))
+        .withColumn("drop_pct", F.when(col("flag") == "declining", half_even((before - now) * 100, before).cast("int")))
     )
 
 
@@ -123,22 +117,21 @@ def uncosted_products(
     orders: DataFrame, items: DataFrame, rules: DataFrame, settings: DataFrame, period: Period, k: int = 10
 ) -> DataFrame:
     """The best-selling spellings whose product has no cost; each may need a cost or an alias."""
-    spellings = product_sales(orders, items, rules, period, by=["spelling", "product"])
-    uncosted = with_setting(spellings, settings, "product_cost", "product", "cost").where("cost IS NULL")
-    return top(uncosted, k, largest("qty", "spelling")).selectExpr("rank", "display_name", "qty")
+    spellings = with_cost(product_sales(orders, items, rules, period, by=["spelling", "product"]), settings)
+    return top(spellings.where(F.isnull("cost")), k, largest("qty", "spelling")).select("rank", "display_name", "qty")
 
 
 def stale_costs(settings: DataFrame, clock: Clock, days: int = STALE_COST_DAYS) -> DataFrame:
     """One row whose ``qty`` counts the product costs last updated more than ``days`` ago."""
-    stale = f"kind = 'product_cost' AND updated_at < {literal(clock.earlier(days).as_of)}"
-    return settings.where(stale).agg(*named(qty="count(*)"))
+    return product_costs(settings).where(col("updated_at") < clock.days_ago(days)).agg(F.count("*").alias("qty"))
 
 
 def cost_review(
     orders: DataFrame, items: DataFrame, rules: DataFrame, settings: DataFrame, clock: Clock, days: int = 30
 ) -> DataFrame:
     """The 'uncosted' best sellers of the last ``days`` and the count of 'stale' costs, as one table."""
+    uncosted = uncosted_products(orders, items, rules, settings, clock.rolling(days))
     return stacked(
-        uncosted_products(orders, items, rules, settings, clock.rolling(days)).selectExpr("'uncosted' AS section", "*"),
-        stale_costs(settings, clock).selectExpr("'stale' AS section", "1 AS rank", "qty"),
+        uncosted.select(F.lit("uncosted").alias("section"), "*"),
+        stale_costs(settings, clock).withColumns({"section": F.lit("stale"), "rank": F.lit(1)}),
     )

@@ -4,30 +4,41 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from tillhouse.functions.sql import named
-from tillhouse.operators.grouping import stacked, with_totals
+from tillhouse.functions.columns import named
+from tillhouse.operators.grouping import stacked, whole_result
 from tillhouse.sources.files import checkpointed
 
 # New ids are dealt out in this many interleaved sequences, which tasks number independently.
 ID_LANES = 16_384
 
 
-def with_new_ids(rows: DataFrame, name: str, unique_by: Sequence[str], taken: Sequence[DataFrame]) -> DataFrame:
-    """Fill the nulls of id column ``name`` with ids above all those in the ``taken`` tables.
+def highest_ids(names: Sequence[str], *tables: DataFrame) -> Row:
+    """The highest value, at least 0, that each id column has in any of the tables.
+
+    Pass the tables that refer to an id too: a new order must not adopt an orphaned item.
+    """
+    ids = stacked(*(table.select([name for name in names if name in table.columns]) for table in tables))
+    return ids.agg(*(F.greatest(F.max(name), F.lit(0)).alias(name) for name in names)).first()
+
+
+def reserve_ids(unique_by: Sequence[str], count: Column, above: int) -> Column:
+    """Reserve ``count`` ids for each row, all greater than ``above``, and give the first of them.
 
     The ids have gaps, but unlike hashes they cannot collide, and they depend only on the rows,
     so a retried task or a rerun gives the same ones.
     """
-    ids = stacked(*(table.selectExpr(name) for table in taken))
-    rows = with_totals(rows, ids.selectExpr(f"greatest(max({name}), 0) AS _highest"))
-    key = ", ".join(unique_by)
-    lane = f"pmod(xxhash64({key}), {ID_LANES})"
-    turn = f"bigint(row_number() OVER (PARTITION BY {lane} ORDER BY {name} IS NOT NULL, {key}) - 1)"
-    new_id = F.expr(f"coalesce({name}, _highest + 1 + {lane} + {turn} * {ID_LANES})")
-    return rows.withColumn(name, new_id).drop("_highest")
+    lane = F.pmod(F.xxhash64(*unique_by), ID_LANES)
+    so_far = Window.partitionBy(lane).orderBy(*unique_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return nth_id(lane + (above + 1), F.sum(count).over(so_far) - count)
+
+
+def nth_id(first: Column, n: Column) -> Column:
+    """Among the ids reserved for a row, the one that comes ``n`` places after the ``first``."""
+    return first + n.cast("bigint") * ID_LANES
 
 
 def with_position(rows: DataFrame, name: str, ordering: Sequence[Column]) -> DataFrame:
@@ -39,8 +50,9 @@ def with_position(rows: DataFrame, name: str, ordering: Sequence[Column]) -> Dat
     ranges = checkpointed(
         rows.repartitionByRange(*ordering)
         .sortWithinPartitions(*ordering)
-        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial")
+        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    sizes = ranges.groupBy("_range").agg(*named(size="count(*)", lowest="min(_serial)"))
-    shifts = sizes.selectExpr("_range", "sum(size) OVER (ORDER BY _range) - size - lowest + 1 AS _shift")
-    return ranges.join(shifts, "_range").selectExpr(*rows.columns, f"_serial + _shift AS {name}")
+    sizes = ranges.groupBy("_range").agg(*named(size=F.count("*"), highest=F.max("_serial")))
+    rows_so_far = F.sum("size").over(whole_result().orderBy("_range"))
+    shifts = sizes.select("_range", (rows_so_far - col("highest")).alias("_shift"))
+    return ranges.join(shifts, "_range").select(*rows.columns, (col("_serial") + col("_shift")).alias(name))

@@ -4,115 +4,132 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from tillhouse.clock import DAY, MICROS_PER_MINUTE, Clock, Period
-from tillhouse.functions.numbers import MONEY, TENTHS, WHOLE, money_sum, percent, quotient, quotient_or_zero, ratio
-from tillhouse.functions.sql import named
-from tillhouse.operators.filters import MEASURABLE, created_in, measurable_orders, valid_orders
-from tillhouse.operators.grouping import each_and_overall, padded, per_scope
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
+
+from tillhouse.clock import MICROS_PER_MINUTE, WEEK, Clock, Period, weekday_from_sunday
+from tillhouse.functions.columns import named
+from tillhouse.functions.numbers import (
+    MONEY,
+    TENTHS,
+    WHOLE,
+    money_sum,
+    percent_change,
+    quotient,
+    quotient_or_zero,
+    ratio,
+    sum_or_zero,
+)
+from tillhouse.operators.filters import created_in, is_measurable, measurable_orders, valid_orders
+from tillhouse.operators.grouping import each_and_overall, leader, padded, per_scope, whole_result
 from tillhouse.operators.percentiles import whole_minute_percentiles
+from tillhouse.operators.sales import volume
 
 PEAK_SHARE_PCT = 60
 BOTTLENECK_PCT = 15
 NOTABLE_TICKET_GAP_PCT = 3
 LOW_COVERAGE_PCT = 70
 MIN_ORDERS_PER_HOUR = 5
+MIN_COMPARED_HOURS = 3
 TREND_DAYS = 84
+FRIDAY = 4
 
 
-def weekday_profile(orders: DataFrame, period: Period, clock: Clock) -> DataFrame:
-    """Volume, ticket and peak hours per weekday (0 is Sunday), marking the strongest and weakest.
+def _is_peak(*keys: str) -> Column:
+    """Whether an hour has at least ``PEAK_SHARE_PCT`` of the orders of its group's busiest."""
+    return col("orders") * 100 >= F.max("orders").over(Window.partitionBy(*keys)) * PEAK_SHARE_PCT
 
-    The peak starts in the first hour with at least ``PEAK_SHARE_PCT`` of the busiest hour's orders.
-    """
+
+def weekday_profile(orders: DataFrame, period: Period, clock: Clock) -> DataFrame:
+    """Volume, ticket and peak hours per weekday (0 is Sunday), marking the strongest and weakest."""
     day = clock.local_date()
     hours = (
         valid_orders(orders, period)
-        .groupBy(*named(dow=f"dayofweek({day}) - 1", hour=clock.local_hour()))
-        .agg(*named(orders="count(*)", revenue="sum(total)", dates=f"collect_set({day})"))
-        .selectExpr("*", "max(orders) OVER (PARTITION BY dow) AS busiest")
+        .groupBy(*named(dow=weekday_from_sunday(day), hour=clock.local_hour()))
+        .agg(*volume(), F.collect_set(day).alias("dates"))
+        .withColumn("is_peak", _is_peak("dow"))
     )
-    active_dates = "size(array_distinct(flatten(collect_list(dates))))"
-    weekdays = hours.groupBy("dow").agg(
-        *named(
-            orders_per_day=quotient("sum(orders)", active_dates, TENTHS),
-            ticket=quotient("sum(revenue)", "sum(orders)", MONEY),
-            peak_start=f"min(hour) FILTER (WHERE 100 * orders >= {PEAK_SHARE_PCT} * busiest)",
-            peak_hour="min(hour) FILTER (WHERE orders = busiest)",
-        )
+    active_dates = F.size(F.array_distinct(F.flatten(F.collect_list("dates"))))
+    profile = named(
+        orders_per_day=quotient(F.sum("orders"), active_dates, TENTHS),
+        ticket=quotient(F.sum("revenue"), F.sum("orders"), MONEY),
+        peak_start=F.min(F.when(col("is_peak"), col("hour"))),
+        peak_hour=leader("hour", "orders"),
     )
-    return weekdays.selectExpr(
-        "*",
-        "dow = min_by(dow, struct(-orders_per_day, dow)) OVER () AS is_strongest",
-        "dow = min_by(dow, struct(orders_per_day, dow)) OVER () AS is_weakest",
-        f"int({quotient('100 * orders_per_day', 'max(orders_per_day) OVER ()', WHOLE)}) AS pct_of_strongest",
-        "peak_start = min(peak_start) OVER () AS peaks_first",
+    week = whole_result()
+    standing = named(
+        is_strongest=col("dow") == leader("dow", "orders_per_day").over(week),
+        is_weakest=col("dow") == F.min_by("dow", F.struct("orders_per_day", "dow")).over(week),
+        pct_of_strongest=quotient(col("orders_per_day") * 100, F.max("orders_per_day").over(week), WHOLE).cast("int"),
+        peaks_first=col("peak_start") == F.min("peak_start").over(week),
     )
+    return hours.groupBy("dow").agg(*profile).select("*", *standing)
 
 
 def demand_heatmap(orders: DataFrame, period: Period, clock: Clock) -> DataFrame:
     """Orders per weekday and hour, zero-filled from an hour before opening to an hour after closing."""
+    cell = col("dow") * 24 + col("local_hour")
+    around_opening = F.sequence(F.min("local_hour") - 1, F.max("local_hour") + 1)
+    week = named(
+        by_cell=F.map_from_entries(F.collect_list(F.struct(cell, "orders"))),
+        hours=F.filter(around_opening, lambda hour: hour.between(0, 23)),
+    )
     return (
         valid_orders(orders, period)
-        .groupBy(*named(dow=f"dayofweek({clock.local_date()}) - 1", hour=clock.local_hour()))
-        .agg(*named(orders="count(*)"))
-        .agg(
-            *named(
-                cells="map_from_entries(collect_list(struct(24 * dow + hour, orders)))",
-                hours="filter(sequence(min(hour) - 1, max(hour) + 1), h -> h BETWEEN 0 AND 23)",
-            )
-        )
-        .selectExpr("*", "explode(sequence(0, 6)) AS dow")
-        .selectExpr("*", "explode(hours) AS local_hour")
-        .selectExpr("dow", "local_hour", "coalesce(try_element_at(cells, 24 * dow + local_hour), 0) AS orders")
+        .groupBy(*named(dow=weekday_from_sunday(clock.local_date()), local_hour=clock.local_hour()))
+        .agg(F.count("*").alias("orders"))
+        .agg(*week)
+        .withColumn("dow", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .withColumn("local_hour", F.explode("hours"))
+        .select("dow", "local_hour", F.zeroifnull(F.try_element_at("by_cell", cell)).alias("orders"))
     )
 
 
 def weekend_vs_midweek(orders: DataFrame, period: Period, clock: Clock) -> DataFrame:
     """Friday to Sunday against the rest of the week, for the group and each site."""
-    rows = valid_orders(orders, period).selectExpr("site", "total", f"{clock.local_date()} AS day")
-    days = (
-        padded(each_and_overall(rows, "site"), "site", orders)
-        .groupBy("site", "day")
-        .agg(*named(orders="count(total)", revenue="sum(total)"))
+    placed = valid_orders(orders, period).select("site", "total", clock.local_date().alias("day"))
+    days = each_and_overall(placed, "site").groupBy("site", "day").agg(*volume())
+    weekend = F.weekday("day") >= FRIDAY
+
+    def per_day(these_days: Column) -> Column:
+        return quotient(sum_or_zero("orders", these_days), F.count_if(these_days), TENTHS)
+
+    def ticket(these_days: Column) -> Column:
+        return quotient(sum_or_zero("revenue", these_days), sum_or_zero("orders", these_days), MONEY)
+
+    figures = named(
+        weekend_per_day=per_day(weekend),
+        midweek_per_day=per_day(~weekend),
+        weekend_ticket=ticket(weekend),
+        midweek_ticket=ticket(~weekend),
     )
-    groups = {"weekend": "FILTER (WHERE weekday(day) >= 4)", "midweek": "FILTER (WHERE weekday(day) < 4)"}
-    per_day = {f"{g}_per_day": quotient(f"sum(orders) {only}", f"count(*) {only}", TENTHS) for g, only in groups.items()}
-    tickets = {f"{g}_ticket": quotient(f"sum(revenue) {only}", f"sum(orders) {only}", MONEY) for g, only in groups.items()}
     return (
-        days.groupBy("site")
-        .agg(*named(**per_day, **tickets))
-        .selectExpr(
-            "*",
-            f"{percent('weekend_ticket - midweek_ticket', 'midweek_ticket')} AS ticket_gap_pct",
-            f"coalesce(abs(ticket_gap_pct) >= {NOTABLE_TICKET_GAP_PCT}, false) AS notable",
-        )
+        padded(days, "site", orders)
+        .groupBy("site")
+        .agg(*figures)
+        .withColumn("ticket_gap_pct", percent_change("weekend_ticket", "midweek_ticket"))
+        .withColumn("notable", F.abs(F.zeroifnull("ticket_gap_pct")) >= NOTABLE_TICKET_GAP_PCT)
     )
 
 
 def weekly_trend(orders: DataFrame, clock: Clock, days: int = TREND_DAYS) -> DataFrame:
     """Orders and revenue per local week of the last ``days``; the weeks at both ends are partial."""
-    return (
-        valid_orders(orders, clock.rolling(days))
-        .groupBy(*named(week_start=clock.local_week()))
-        .agg(*named(orders="count(*)", revenue="sum(total)"))
-    )
+    return valid_orders(orders, clock.rolling(days)).groupBy(clock.local_week().alias("week_start")).agg(*volume())
 
 
 def week_to_date(orders: DataFrame, clock: Clock) -> DataFrame:
     """This week so far against the same stretch of last week, for the group and each site."""
     current = clock.period("this_week")
-    prior = clock.earlier(7).since(clock.midnight(clock.week_start - 7 * DAY))
-    return per_scope(
-        valid_orders(orders, current, prior).selectExpr("site", "total", "created_at"),
-        "site",
-        orders,
-        orders=f"count_if({current.holds()})",
+    prior = Period(clock.midnight(clock.week_start - WEEK), current.stop - WEEK)
+    sums = named(
+        orders=F.count_if(current.holds()),
         revenue=money_sum("total", current.holds()),
-        prior_orders=f"count_if({prior.holds()})",
+        prior_orders=F.count_if(prior.holds()),
         prior_revenue=money_sum("total", prior.holds()),
-    ).selectExpr("*", f"{percent('orders - prior_orders', 'prior_orders')} AS delta_pct")
+    )
+    sites = per_scope(valid_orders(orders, current, prior).groupBy("site").agg(*sums), "site", orders)
+    return sites.withColumn("delta_pct", percent_change("orders", "prior_orders"))
 
 
 def service_time_by_type(orders: DataFrame, period: Period) -> DataFrame:
@@ -123,60 +140,55 @@ def service_time_by_type(orders: DataFrame, period: Period) -> DataFrame:
 
 def service_time_by_hour(orders: DataFrame, period: Period, clock: Clock, keys: Sequence[str] = ()) -> DataFrame:
     """Exact median minutes by the hour of ordering, for hours with enough orders to mean something."""
-    timed = measurable_orders(created_in(orders, period)).selectExpr("*", f"{clock.local_hour()} AS local_hour")
+    timed = measurable_orders(created_in(orders, period)).withColumn("local_hour", clock.local_hour())
     hours = whole_minute_percentiles(timed, [*keys, "local_hour"], median_minutes=50)
-    return hours.where(f"orders >= {MIN_ORDERS_PER_HOUR}")
+    return hours.where(col("orders") >= MIN_ORDERS_PER_HOUR)
 
 
 def service_time_coverage(orders: DataFrame, period: Period) -> DataFrame:
     """The share of valid orders that have a usable service time, for the group and each site."""
-    rows = valid_orders(orders, period).selectExpr("site", f"coalesce({MEASURABLE}, false) AS timed")
-    return per_scope(rows, "site", orders, orders="count(timed)", measurable="count_if(timed)").selectExpr(
-        "*",
-        f"int({quotient_or_zero('100 * measurable', 'orders', WHOLE)}) AS pct",
-        f"pct < {LOW_COVERAGE_PCT} AS is_low",
+    counts = named(orders=F.count("*"), measurable=F.count_if(is_measurable()))
+    return (
+        per_scope(valid_orders(orders, period).groupBy("site").agg(*counts), "site", orders)
+        .withColumn("pct", quotient_or_zero(col("measurable") * 100, "orders", WHOLE).cast("int"))
+        .withColumn("is_low", col("pct") < LOW_COVERAGE_PCT)
     )
 
 
 def peak_bottleneck(orders: DataFrame, period: Period, clock: Clock) -> DataFrame:
     """Whether service slows down in peak hours, for the group and each site with enough hours."""
-    hours = service_time_by_hour(each_and_overall(orders, "site"), period, clock, ["site"]).selectExpr(
-        "site",
-        "CAST(orders AS decimal(18,0)) AS weight",
-        "weight * median_minutes AS minutes",
-        f"100 * orders >= {PEAK_SHARE_PCT} * max(orders) OVER (PARTITION BY site) AS is_peak",
+    weight, is_peak = col("orders").cast(WHOLE), col("is_peak")
+    sums = named(
+        hours=F.count("*"),
+        peak_orders=sum_or_zero(weight, is_peak),
+        peak_time=sum_or_zero(weight * col("median_minutes"), is_peak),
+        calm_orders=sum_or_zero(weight, ~is_peak),
+        calm_time=sum_or_zero(weight * col("median_minutes"), ~is_peak),
+    )
+    comparison = named(
+        peak_minutes=ratio("peak_time", "peak_orders"),
+        offpeak_minutes=ratio("calm_time", "calm_orders"),
+        # Both means are brought to one denominator, so the threshold is tested on the exact ratio.
+        delta_pct=percent_change(col("peak_time") * col("calm_orders"), col("calm_time") * col("peak_orders")),
     )
-    sums = {
-        f"{name}_{column}": f"sum({column}) FILTER (WHERE {kind})"
-        for name, kind in (("busy", "is_peak"), ("calm", "NOT is_peak"))
-        for column in ("minutes", "weight")
-    }
-    # Both means are brought to one denominator, so the threshold is tested on the exact ratio.
-    slowdown = percent("busy_minutes * calm_weight - calm_minutes * busy_weight", "calm_minutes * busy_weight")
     return (
-        hours.groupBy("site")
-        .agg(*named(hours="count(*)", **sums))
-        .where("hours >= 3 AND calm_weight > 0")
-        .selectExpr(
-            "site",
-            f"{ratio('busy_minutes', 'busy_weight')} AS peak_minutes",
-            f"{ratio('calm_minutes', 'calm_weight')} AS offpeak_minutes",
-            f"{slowdown} AS delta_pct",
-            f"delta_pct >= {BOTTLENECK_PCT} AS bottleneck",
-        )
+        service_time_by_hour(each_and_overall(orders, "site"), period, clock, ["site"])
+        .withColumn("is_peak", _is_peak("site"))
+        .groupBy("site")
+        .agg(*sums)
+        .where((col("hours") >= MIN_COMPARED_HOURS) & (col("calm_orders") > 0))
+        .select("site", *comparison)
+        .withColumn("bottleneck", col("delta_pct") >= BOTTLENECK_PCT)
     )
 
 
 def approx_service_time_percentiles(orders: DataFrame, clock: Clock, accuracy: int = 1_000) -> DataFrame:
     """Median and 90th percentile per store and month with subtotals, off by at most 1/accuracy in rank."""
+    median, p90 = (col("micros")[place] / MICROS_PER_MINUTE for place in (0, 1))
     return (
         measurable_orders(created_in(orders, clock.all_time()))
-        .selectExpr("store_id", f"{clock.local_month()} AS month_start", "service_micros")
+        .withColumn("month_start", clock.local_month())
         .rollup("store_id", "month_start")
-        .agg(*named(orders="count(*)", found=f"percentile_approx(service_micros, array(0.5, 0.9), {accuracy})"))
-        .selectExpr(
-            "* EXCEPT (found)",
-            f"found[0] / {MICROS_PER_MINUTE} AS median_minutes",
-            f"found[1] / {MICROS_PER_MINUTE} AS p90_minutes",
-        )
+        .agg(*named(orders=F.count("*"), micros=F.percentile_approx("service_micros", [0.5, 0.9], accuracy)))
+        .select("store_id", "month_start", "orders", *named(median_minutes=median, p90_minutes=p90))
     )

@@ -1,20 +1,31 @@
 """Applying order snapshots to the stored orders, without replaying them one by one.
 
-However many events an order has, its fate depends on at most five of them: its *digest*. Each
-is a minimum or maximum by version, so digests are built map-side, are blind to repeated rows, and
-can be folded together across micro-batches.
+However many events an order has, its fate depends on at most five of them: its *digest*.
+
+``opening``  the first order event, which creates the order if it is not stored
+``polled``   the last feed A poll
+``sold``     the last feed B sale
+``listed``   the first feed B item list that has items
+``located``  the last event with an address
+
+Each is a minimum or maximum by version, so digests are built map-side, are blind to repeated
+rows, and can be folded together across micro-batches.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from enum import Enum, auto
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from tillhouse.functions.sql import derived, literal, named, struct_of
+from tillhouse.functions.columns import any_of, named, record
+from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.operators import feed_a, feed_b
-from tillhouse.operators.events import ORDER_KEY, item_rows
-from tillhouse.operators.numbering import with_new_ids
+from tillhouse.operators.events import ALL_FEEDS, ORDER_KEY, from_feeds, named_by
+from tillhouse.operators.numbering import nth_id, reserve_ids
 from tillhouse.sources.schemas import ORDER_MONTH
 
 # What a later event may overwrite: a feed B sale only the outcome, a feed A poll the details too.
@@ -23,62 +34,59 @@ DETAILS = ["order_type", "channel", "subtotal", "delivery_fee", "discount", "pay
 ADDRESS = ["neighborhood", "lat", "lng", "address_text"]
 CONTACT = ["source_customer_id", "customer_name", "phone"]
 
-_DIGEST = {"opening": "min", "polled": "max", "sold": "max", "listed": "min", "located": "max"}
+_DIGEST = {"opening": F.min, "polled": F.max, "sold": F.max, "listed": F.min, "located": F.max}
 # Whether the order, and any item of it, was stored when the digest first met the tables.
-_ORIGIN = {"is_new": "max", "had_items": "max"}
+_ORIGIN = {"is_new": F.max, "had_items": F.max}
 DIGEST_COLUMNS = [*ORDER_KEY, *_DIGEST, *_ORIGIN]
 
 
-@dataclass(frozen=True)
-class Replay:
-    """How events of different feeds that name the same order are weighed.
-
-    ``feed_order`` applies whole feeds one after another instead of by arrival alone.
-    ``lists_replace_tree`` says when a feed B item list takes the place of feed A's item tree.
-    """
+class Replay(Enum):
+    """How events of different feeds that name the same order are weighed."""
 
-    feed_order: tuple[str, ...] = ()
-    lists_replace_tree: str = "false"
+    # By arrival. Once feed A has sent an item tree, feed B lists are ignored.
+    LIVE = auto()
+    # History, then feed A, then feed B, whose list fills an order that is left without items.
+    FEED_BY_FEED = auto()
+    # By arrival. The items come from the feed that spoke last.
+    FROM_LOG = auto()
 
 
-LIVE = Replay()
-FEED_BY_FEED = Replay((feed_a.HISTORY, feed_a.LIVE, *feed_b.FEEDS), lists_replace_tree="size(tree) = 0")
-FROM_LOG = Replay(lists_replace_tree="sold_last")
+@cache
+def _candidates(replay: Replay, feeds: tuple[str, ...]) -> list[Column]:
+    """The digest of a single snapshot. Each struct starts with the version, so that they sort by it."""
+    feed_order = F.lit([feed_a.HISTORY, feed_a.LIVE, *feed_b.FEEDS])
+    stage = F.array_position(feed_order, col("feed")) if replay is Replay.FEED_BY_FEED else F.lit(0)
+    version = record(stage=stage, received_at="received_at", event_id="event_id").alias("version")
 
+    def kept(when: Column, *columns: Column | str) -> Column:
+        return F.when(when, F.struct(version, *columns))
 
-def digests(snapshots: DataFrame, replay: Replay = LIVE, earlier: DataFrame | None = None) -> DataFrame:
-    """Reduce sound snapshots, and any ``earlier`` digests of their orders, to one digest per order."""
-    stage = f"array_position(array({', '.join(map(literal, replay.feed_order))}), feed)" if replay.feed_order else "0"
-    version = struct_of(stage=stage, received_at="received_at", event_id="event_id")
+    def of(*wanted: str) -> Column:
+        return from_feeds(wanted, feeds)
 
-    def kept(when: str, *columns: str) -> str:
-        return f"if({when}, struct({version} AS version, {', '.join(columns)}), NULL)"
-
-    imported_items = f"if(feed = '{feed_a.HISTORY}', items, NULL) AS items"
+    imported_items = F.when(of(feed_a.HISTORY), col("items")).alias("items")
     opening = ["feed", "created_at", "neighborhood", *CONTACT, *OUTCOME, *DETAILS, imported_items]
-    singles = snapshots.select(
-        *ORDER_KEY,
-        *named(
-            opening=kept(f"feed <> '{feed_b.ITEM_LIST}'", *opening),
-            polled=kept(f"feed = '{feed_a.LIVE}'", *OUTCOME, *DETAILS, "items"),
-            sold=kept(f"feed = '{feed_b.SALE}'", *OUTCOME),
-            listed=kept(f"feed = '{feed_b.ITEM_LIST}' AND size(items) > 0", "items"),
-            located=kept("address IS NOT NULL", "address.*"),
-            **dict.fromkeys(_ORIGIN, "boolean(NULL)"),
-        ),
+    return named(
+        opening=kept(of(*feed_a.FEEDS, feed_b.SALE), *opening),
+        polled=kept(of(feed_a.LIVE), *OUTCOME, *DETAILS, "items"),
+        sold=kept(of(feed_b.SALE), *OUTCOME),
+        listed=kept(of(feed_b.ITEM_LIST) & (F.size("items") > 0), "items"),
+        located=kept(of(*feed_a.FEEDS) & F.isnotnull("address"), *(f"address.{name}" for name in ADDRESS)),
+        **dict.fromkeys(_ORIGIN, F.lit(None).cast("boolean")),
     )
-    if earlier is not None:
-        singles = singles.unionByName(named_by(earlier, snapshots))
-    return singles.groupBy(*ORDER_KEY).agg(*named(**{c: f"{fold}({c})" for c, fold in (_DIGEST | _ORIGIN).items()}))
 
 
-def named_by(table: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The rows of an order-keyed table that the snapshots name.
-
-    An outer join from a small batch would shuffle the whole table. After this semi join, which
-    can ship the batch's keys to the scan instead, only the rows in question are left to shuffle.
-    """
-    return table.join(snapshots.selectExpr(*ORDER_KEY).distinct(), ORDER_KEY, "left_semi")
+def digests(
+    snapshots: DataFrame,
+    replay: Replay = Replay.LIVE,
+    feeds: tuple[str, ...] = ALL_FEEDS,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
+    """Reduce sound snapshots of ``feeds``, and any ``earlier`` digests of their orders, to one digest per order."""
+    singles = snapshots.select(*ORDER_KEY, *_candidates(replay, feeds))
+    if earlier is not None:
+        singles = singles.unionByName(named_by(earlier, snapshots))
+    return singles.groupBy(*ORDER_KEY).agg(*(fold(name).alias(name) for name, fold in (_DIGEST | _ORIGIN).items()))
 
 
 def stored_orders_named(orders: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -88,9 +96,8 @@ def stored_orders_named(orders: DataFrame, snapshots: DataFrame) -> DataFrame:
     and whole rows are read only from those.
     """
     if ORDER_MONTH in orders.columns:
-        months = [month for (month,) in named_by(orders, snapshots).selectExpr(ORDER_MONTH).distinct().collect()]
-        tests = (f"{ORDER_MONTH} IS NULL" if month is None else f"{ORDER_MONTH} = {literal(month)}" for month in months)
-        orders = orders.where(" OR ".join(tests) or "false")
+        months = named_by(orders, snapshots).select(ORDER_MONTH).distinct().collect()
+        orders = orders.where(any_of(col(ORDER_MONTH).eqNullSafe(month) for (month,) in months))
     return named_by(orders, snapshots)
 
 
@@ -99,97 +106,129 @@ def match_stored(digests: DataFrame, orders: DataFrame, items: DataFrame) -> Dat
 
     ``orders`` should be narrowed with ``stored_orders_named`` first, and ``items`` to theirs.
     """
-    stocked = items.selectExpr("order_id", "true AS has_items").distinct()
-    stored = orders.join(stocked, "order_id", "left").selectExpr(*ORDER_KEY, "struct(*) AS stored")
-    exists = "stored IS NOT NULL OR opening IS NOT NULL"
-    return digests.join(stored, ORDER_KEY, "left").withColumns(
-        derived(
-            is_new=f"coalesce(is_new, if({exists}, stored IS NULL, NULL))",
-            had_items=f"coalesce(had_items, if({exists}, stored.has_items IS NOT NULL, NULL))",
-        )
+    if "items_event_id" not in orders.columns:
+        orders = orders.withColumn("items_event_id", F.lit(None).cast("bigint"))
+    with_items = items.select("order_id", F.lit(True).alias("has_items")).distinct()
+    stored = orders.join(with_items, "order_id", "left").select(*ORDER_KEY, F.struct("*").alias("stored"))
+    exists = F.isnotnull("stored.order_id") | F.isnotnull("opening")
+    origin = {
+        "is_new": F.coalesce("is_new", F.when(exists, F.isnull("stored.order_id"))),
+        "had_items": F.coalesce("had_items", F.when(exists, F.isnotnull("stored.has_items"))),
+    }
+    return digests.join(stored, ORDER_KEY, "left").withColumns(origin)
+
+
+def _sold_last() -> Column:
+    return F.isnotnull("sold") & (F.isnull("polled") | (col("sold.version") > col("polled.version")))
+
+
+def _items_source(replay: Replay) -> Column:
+    """The ``event_id`` and ``items`` of the event that decides an order's items; null if the stored ones stay."""
+
+    def offer(event: str) -> Column:
+        items = f"{event}.items"
+        return F.when(F.isnotnull(items), record(event_id=f"{event}.version.event_id", items=items))
+
+    tree, listed = F.coalesce(offer("polled"), F.when(col("is_new"), offer("opening"))), offer("listed")
+    given_a_tree = {
+        Replay.LIVE: tree,
+        Replay.FEED_BY_FEED: F.coalesce(F.when(F.size(tree["items"]) == 0, listed), tree),
+        Replay.FROM_LOG: F.when(_sold_last(), listed).otherwise(tree),
+    }
+    return F.when(tree.isNotNull(), given_a_tree[replay]).when(~col("had_items"), listed)
+
+
+@cache
+def _new_state(replay: Replay) -> list[Column]:
+    is_new, was_polled, sold_last = col("is_new"), F.isnotnull("polled"), _sold_last()
+
+    def initial(name: str) -> Column:
+        return F.when(is_new, col(f"opening.{name}")).otherwise(col(f"stored.{name}"))
+
+    def polled(name: str) -> Column:
+        return F.when(was_polled, col(f"polled.{name}")).otherwise(initial(name))
+
+    def located(name: str) -> Column:
+        before = initial(name) if name == "neighborhood" else col(f"stored.{name}")
+        return F.when(F.isnotnull("located"), col(f"located.{name}")).otherwise(before)
+
+    # History does not say where an order was made; ``fill_sites`` settles that later.
+    opening_site = F.when(col("opening.feed") != feed_a.HISTORY, col("store_site"))
+    return named(
+        order_id="stored.order_id",
+        customer_id=F.when(~is_new, col("stored.customer_id")),
+        **{name: F.when(is_new, col(f"opening.{name}")) for name in CONTACT},
+        opened=F.when(is_new, F.struct("opening.version.received_at", "opening.version.event_id")),
+        created_at=initial("created_at"),
+        brand="stored.brand",
+        site=F.when(is_new, opening_site).otherwise(col("stored.site")),
+        **{name: F.when(sold_last, col(f"sold.{name}")).otherwise(polled(name)) for name in OUTCOME},
+        **{name: polled(name) for name in DETAILS},
+        **{name: located(name) for name in ADDRESS},
+        items_event_id="stored.items_event_id",
+        offered=_items_source(replay),
     )
 
 
-def order_changes(matched: DataFrame, stores: DataFrame, replay: Replay = LIVE) -> DataFrame:
+def order_changes(matched: DataFrame, stores: DataFrame, replay: Replay = Replay.LIVE) -> DataFrame:
     """The new state of each order that the digests insert or update.
 
     History never touches a stored order, and an item list waits for its sale. ``order_id`` is
-    null for orders that need one. ``items`` holds the order's new items, or null if it keeps
-    those it has. ``source_customer_id`` is set where the customer comes from an event.
+    null for orders that need one, and ``source_customer_id`` is set where the customer comes from
+    an event. ``items`` holds the order's new items, or null if it keeps those it has. An order
+    remembers in ``items_event_id`` where its items came from, so a replay leaves them alone.
     """
-    updates = "coalesce(polled.version, sold.version, if(had_items, NULL, listed.version)) IS NOT NULL"
-    changed = matched.where(f"is_new OR (stored IS NOT NULL AND {updates})").withColumns(
-        derived(
-            sold_last="sold IS NOT NULL AND (polled IS NULL OR sold.version > polled.version)",
-            tree="coalesce(polled.items, if(is_new, opening.items, NULL))",
-        )
+    gets_list = F.isnotnull("listed") & ~col("had_items")
+    is_updated = F.isnotnull("stored.order_id") & (F.isnotnull("polled") | F.isnotnull("sold") | gets_list)
+    refill = {
+        "items": F.when(~col("offered.event_id").eqNullSafe(col("items_event_id")), col("offered.items")),
+        "items_event_id": F.coalesce("offered.event_id", "items_event_id"),
+    }
+    return (
+        matched.where(col("is_new") | is_updated)
+        .join(stores.select("store_id", col("site").alias("store_site")), "store_id", "left")
+        .select(*ORDER_KEY, "is_new", *_new_state(replay))
+        .withColumns(refill)
+        .drop("offered")
     )
 
-    def initial(column: str) -> str:
-        return f"if(is_new, opening.{column}, stored.{column})"
-
-    def polled(column: str) -> str:
-        return f"if(polled IS NULL, {initial(column)}, polled.{column})"
-
-    unlocated = {c: initial(c) if c == "neighborhood" else f"stored.{c}" for c in ADDRESS}
-    return changed.join(stores.selectExpr("store_id", "site AS store_site"), "store_id", "left").select(
-        *ORDER_KEY,
-        "is_new",
-        *named(
-            order_id="stored.order_id",
-            customer_id="if(is_new, NULL, stored.customer_id)",
-            **{c: f"if(is_new, opening.{c}, NULL)" for c in CONTACT},
-            opened="if(is_new, struct(opening.version.received_at, opening.version.event_id), NULL)",
-            created_at=initial("created_at"),
-            brand="stored.brand",
-            # History does not say where an order was made; ``fill_sites`` settles that later.
-            site=f"if(is_new, if(opening.feed = '{feed_a.HISTORY}', NULL, store_site), stored.site)",
-            **{c: f"if(sold_last, sold.{c}, {polled(c)})" for c in OUTCOME},
-            **{c: polled(c) for c in DETAILS},
-            **{c: f"if(located IS NULL, {kept}, located.{c})" for c, kept in unlocated.items()},
-            items=f"""CASE
-                WHEN tree IS NULL THEN if(had_items, NULL, listed.items)
-                WHEN {replay.lists_replace_tree} THEN coalesce(listed.items, array())
-                ELSE tree END""",
-        ),
-    )
+
+def with_ids(changes: DataFrame, highest: Row) -> DataFrame:
+    """Give new orders their id, and reserve ids for their ``new_items``, above the ``highest`` ones in use."""
+    ids = {
+        "order_id": F.coalesce("order_id", reserve_ids(ORDER_KEY, F.isnull("order_id").cast("int"), highest.order_id)),
+        "first_item_id": reserve_ids(ORDER_KEY, F.zeroifnull("new_items"), highest.item_id),
+    }
+    return changes.withColumn("new_items", F.array_size("items")).withColumns(ids)
 
 
-def new_items(changes: DataFrame, items: DataFrame) -> DataFrame:
-    """The item rows that the changes bring, with ids above those in ``items``."""
-    rows = item_rows(changes, "bigint(NULL) AS item_id", "order_id")
-    addon = "struct(addon.addon_name, addon.quantity, addon.price)"
+def new_items(changes: DataFrame) -> DataFrame:
+    """The ``order_items`` rows that numbered changes bring."""
     return (
-        with_new_ids(rows, "item_id", ["order_id", "item_path"], [items])
-        .withColumns(derived(addons=f"transform(addons, addon -> {addon})"))
-        .drop("item_path", "depth")
+        changes.select("order_id", "first_item_id", F.posexplode("items").alias("place", "item"))
+        .select(nth_id(col("first_item_id"), col("place")).alias("item_id"), "order_id", "item.*")
+        .withColumn("addons", F.transform("addons", lambda addon: addon.dropFields("addon_position")))
+        .drop("item_path")
     )
 
 
-def flat_addons(items: DataFrame) -> DataFrame:
-    """The add-ons nested in stored items, as a table of their own."""
-    numbered = items.selectExpr("item_id", "order_id", "posexplode(addons) AS (addon_position, addon)")
-    return numbered.selectExpr("item_id", "order_id", "addon_position", "addon.*")
-
-
 def with_item_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``item_rows``, ``units``, ``item_total`` and ``addon_rows``; zeros for orders without items."""
     sums = {
-        "item_rows": "count(*)",
-        "units": "sum(quantity)",
-        "item_total": "sum(total)",
-        "addon_rows": "sum(array_size(addons))",
+        "item_rows": F.count("*"),
+        "units": F.sum("quantity"),
+        "item_total": F.sum("total"),
+        "addon_rows": F.sum(F.array_size("addons.quantity")),
     }
     totals = items.groupBy("order_id").agg(*named(**sums))
-    return orders.join(totals, "order_id", "left").withColumns(derived(**{c: f"coalesce({c}, 0)" for c in sums}))
+    return orders.join(totals, "order_id", "left").withColumns({name: F.zeroifnull(name) for name in sums})
 
 
 def load_report(changes: DataFrame) -> DataFrame:
     """What a load did in each store."""
-    return changes.groupBy("store_id").agg(
-        *named(
-            new_orders="count_if(is_new)",
-            updated_orders="count_if(NOT is_new)",
-            items_loaded="coalesce(sum(array_size(items.item_path)), 0)",
-        )
+    counts = named(
+        new_orders=F.count_if("is_new"),
+        updated_orders=F.count_if(~col("is_new")),
+        items_loaded=sum_or_zero("new_items"),
     )
+    return changes.groupBy("store_id").agg(*counts)

@@ -3,6 +3,9 @@
 A pattern must match the whole text, ignoring case but not accents. ``%`` stands for any run of
 characters, ``_`` for any one, and a backslash escapes. Equally long patterns are tried in code
 point order.
+
+No text is tested against every rule. Each rule has an *anchor*, its longest run of plain
+characters, and is tried only on texts that contain the start of that anchor.
 """
 
 from __future__ import annotations
@@ -10,78 +13,95 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from tillhouse.functions.sql import literal, named, struct_of
+from tillhouse.functions.columns import record
 from tillhouse.operators.lookups import rules_of
 
-# Up to this many rules become one expression that needs no shuffle; more are matched by a join.
+# Up to this many rules travel inside the plan, which needs no shuffle; more are matched by a join.
 MAX_INLINE_RULES = 1_000
 _FAMILY_LENGTH = 3
 _GRAM_LENGTH = 5
-_RULE = "struct<pattern: string, label: string>"
+_FAMILIES = "array<struct<start string, rules array<struct<rank int, anchor string, regex string>>>>"
+_RULES = "array<struct<pattern string, label string>>"
 
 
 def with_best_rule(rows: DataFrame, text: str, rules: DataFrame, kind: str) -> DataFrame:
     """Add ``rule``, a struct of the winning ``pattern`` and its ``label``; null if none matches."""
-    prepared = _prepared(rules_of(rules, kind, "pattern", "label"))
+    prepared = rules_of(rules, kind, "pattern", "label").withColumns(_anchor_and_regex())
     few = prepared.limit(MAX_INLINE_RULES + 1).collect()
     if len(few) <= MAX_INLINE_RULES:
         return _match_inline(rows, text, few)
     return _match_by_join(rows, text, prepared)
 
 
-def best_of(rule: str) -> str:
-    """An aggregate that picks the winner among the rules that matched in a group."""
-    return f"min_by({rule}, struct(-length({rule}.pattern), {rule}.pattern)) FILTER (WHERE {rule} IS NOT NULL)"
+def best_rule() -> Column:
+    """An aggregate that picks the winner among a group's values of ``rule``, none of which may be null."""
+    return F.min_by("rule", F.struct(-F.length("rule.pattern"), "rule.pattern"))
 
 
-def _prepared(rules: DataFrame) -> DataFrame:
-    """Give each rule its ``regex`` and its ``anchor``, a plain run that every match contains."""
-    tokens = r"regexp_extract_all(lower(pattern), r'(?s)\\.|.', 0)"
-    piece = r"CASE t WHEN '%' THEN '.*' WHEN '_' THEN '.' ELSE concat(r'\x{', hex(ascii(right(t, 1))), '}') END"
-    runs = r"split(lower(pattern), r'(?s)\\.?|[%_]')"
-    return rules.selectExpr(
-        "pattern",
-        "label",
-        rf"concat(r'(?s)\A', array_join(transform({tokens}, t -> {piece}), ''), r'\z') AS regex",
-        f"array_max(transform({runs}, run -> {struct_of(size='length(run)', run='run')})).run AS anchor",
-    )
+@cache
+def _anchor_and_regex() -> dict[str, Column]:
+    """The regex is null where containing the anchor is all that the pattern asks for."""
+    pattern = F.lower("pattern")
+    runs = F.split(pattern, r"(?s)\\.?|[%_]")
+    anchor = F.array_max(F.transform(runs, lambda run: record(size=F.length(run), run=run)))["run"]
+
+    def as_regex(token: Column) -> Column:
+        character = F.format_string(r"\x{%x}", F.ascii(F.right(token, F.lit(1))))
+        return F.when(token == "%", ".*").when(token == "_", ".").otherwise(character)
+
+    pieces = F.transform(F.regexp_extract_all(pattern, F.lit(r"(?s)\\.|."), 0), as_regex)
+    regex = F.format_string(r"(?s)\A%s\z", F.array_join(pieces, ""))
+    return {"anchor": anchor, "regex": F.when(pattern != F.format_string("%%%s%%", anchor), regex)}
+
+
+def _matches(lowered: Column, anchor: Column, regex: Column) -> Column:
+    return lowered.contains(anchor) & (regex.isNull() | F.rlike(lowered, regex))
+
+
+def _constant(value: list, schema: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), schema)
 
 
 def _match_inline(rows: DataFrame, text: str, rules: Sequence[Row]) -> DataFrame:
     """Rules whose anchors start alike share one substring test, which rules out most of them at once."""
     ranked = sorted(rules, key=lambda rule: (-len(rule.pattern), rule.pattern))
-    families: dict[str, str] = defaultdict(str)
+    by_start = defaultdict(list)
     for rank, rule in enumerate(ranked):
-        test = f"contains(t, {literal(rule.anchor)})"
-        if rule.pattern != f"%{rule.anchor}%":
-            test += f" AND t RLIKE r'{rule.regex}'"
-        families[rule.anchor[:_FAMILY_LENGTH]] += f" WHEN {test} THEN {rank}"
-    ranks = "".join(f", if(contains(t, {literal(start)}), CASE{tests} END, NULL)" for start, tests in families.items())
-    best = f"if(t IS NULL, NULL, least({len(ranked)}, NULL{ranks}))"
-    listed = json.dumps([{"pattern": rule.pattern, "label": rule.label} for rule in ranked], ensure_ascii=False)
+        by_start[rule.anchor[:_FAMILY_LENGTH]].append({"rank": rank, "anchor": rule.anchor, "regex": rule.regex})
+    families = _constant([{"start": start, "rules": members} for start, members in by_start.items()], _FAMILIES)
+    winners = _constant([{"pattern": rule.pattern, "label": rule.label} for rule in ranked], _RULES)
+
+    def best_rank(lowered: Column) -> Column:
+        candidates = F.flatten(F.filter(families, lambda family: lowered.contains(family["start"]))["rules"])
+        matching = F.filter(candidates, lambda rule: _matches(lowered, rule["anchor"], rule["regex"]))
+        return F.when(lowered.isNotNull(), F.array_min(matching["rank"]))
+
     # As a generator the match is evaluated once per row, even if a later filter uses its result.
-    return rows.selectExpr("*", f"explode(transform(array(lower({text})), t -> {best})) AS _rank").selectExpr(
-        "* EXCEPT (_rank)", f"get(from_json({literal(listed)}, 'array<{_RULE}>'), _rank) AS rule"
-    )
+    with_rank = rows.withColumn("_rank", F.explode(F.transform(F.array(F.lower(text)), best_rank)))
+    return with_rank.withColumn("rule", F.get(winners, "_rank")).drop("_rank")
 
 
 def _match_by_join(rows: DataFrame, text: str, rules: DataFrame) -> DataFrame:
-    """Test each distinct text only against rules whose anchor starts with one of its substrings."""
-    keyed = rules.selectExpr("*", f"left(anchor, {_GRAM_LENGTH}) AS gram")
-    starts = "sequence(1, greatest(length(t), 1))"
-    grams = f"transform(sequence(0, {_GRAM_LENGTH}), n -> transform({starts}, i -> substring(t, i, n)))"
+    """Join each distinct text to the rules whose anchor starts with one of its short substrings."""
+    lowered = col("lowered")
+    starts = F.sequence(F.lit(1), F.greatest(F.length(lowered), F.lit(1)))
+    lengths = F.sequence(F.lit(0), F.lit(_GRAM_LENGTH))
+    grams = F.transform(lengths, lambda length: F.transform(starts, lambda start: lowered.substr(start, length)))
     winners = (
-        rows.selectExpr(text)
+        rows.select(text)
         .distinct()
-        .selectExpr(text, f"lower({text}) AS t")
-        .selectExpr(text, "t", f"explode(array_distinct(flatten({grams}))) AS gram")
-        .join(keyed, "gram")
-        .where("contains(t, anchor) AND t RLIKE regex")
-        .selectExpr(text, "struct(pattern, label) AS rule")
+        .withColumn("lowered", F.lower(text))
+        .withColumn("gram", F.explode(F.array_distinct(F.flatten(grams))))
+        .join(rules.withColumn("gram", F.substring("anchor", 1, _GRAM_LENGTH)), "gram")
+        .where(_matches(lowered, col("anchor"), col("regex")))
+        .withColumn("rule", F.struct("pattern", "label"))
         .groupBy(text)
-        .agg(*named(rule=best_of("rule")))
+        .agg(best_rule().alias("rule"))
     )
-    return rows.join(winners, text, "left").selectExpr(*rows.columns, "rule")
+    return rows.join(winners, text, "left").select(*rows.columns, "rule")

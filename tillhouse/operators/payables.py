@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from tillhouse.clock import DAY, Clock
+from tillhouse.functions.columns import first_label, named
 from tillhouse.functions.numbers import MONEY_SUM
-from tillhouse.functions.sql import literal, named
+from tillhouse.operators.grouping import leader, whole_result
 
 # The names used in ``delivery_days``, from Monday. Any other value, such as 'all', sets no limit.
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
@@ -15,30 +18,31 @@ WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 def payables_schedule(suppliers: DataFrame, clock: Clock, anchor: str = "mon") -> DataFrame:
     """Each supplier's whole budget as one bill, ordered on the first ``anchor`` weekday from today."""
     if anchor not in WEEKDAYS:
-        raise ValueError(f"anchor must be one of {WEEKDAYS}, not {anchor!r}")
+        raise ValueError(f"anchor must be one of {', '.join(WEEKDAYS)}, not {anchor!r}")
     first = WEEKDAYS.index(anchor)
-    order_date = clock.today + (first - clock.today.weekday()) % 7 * DAY
-    waits = "".join(f" WHEN find_in_set('{WEEKDAYS[(first + n) % 7]}', delivery_days) > 0 THEN {n}" for n in range(7))
-    return suppliers.selectExpr(
-        "supplier_name",
-        "category",
-        f"{literal(order_date)} AS order_date",
-        f"date_add(order_date, CASE{waits} ELSE 0 END) AS delivery_date",
-        "date_add(delivery_date, term_days) AS due_date",
-        "monthly_budget AS amount",
+    order_date = F.lit(clock.today + (first - clock.today.weekday()) % 7 * DAY)
+    allowed = F.split("delivery_days", ",")
+    wait = first_label({days: F.array_contains(allowed, WEEKDAYS[(first + days) % 7]) for days in range(7)}, 0)
+    bill = named(
+        order_date=order_date,
+        delivery_date=F.date_add(order_date, wait),
+        due_date=F.date_add(order_date, wait + col("term_days")),
+        amount="monthly_budget",
     )
+    return suppliers.select("supplier_name", "category", *bill)
 
 
 def payables_concentration(schedule: DataFrame) -> DataFrame:
     """The bills per due date. A ``clash`` is the heaviest date when several bills share it."""
-    names = "listagg(supplier_name, ', ') WITHIN GROUP (ORDER BY amount DESC, supplier_name)"
+    largest_first = F.sort_array(F.collect_list(F.struct(F.negative("amount"), "supplier_name")))["supplier_name"]
+    is_peak = col("due_date") == leader("due_date", "amount").over(whole_result())
+    standing = named(
+        is_peak=is_peak,
+        clash=is_peak & (col("bills") >= 2),
+        month_total=F.sum("amount").over(whole_result()).cast(MONEY_SUM),
+    )
     return (
         schedule.groupBy("due_date")
-        .agg(*named(amount="sum(amount)", bills="count(*)", supplier_names=names))
-        .selectExpr(
-            "*",
-            "due_date = min_by(due_date, struct(-amount, due_date)) OVER () AS is_peak",
-            "is_peak AND bills >= 2 AS clash",
-            f"CAST(sum(amount) OVER () AS {MONEY_SUM}) AS month_total",
-        )
+        .agg(*named(amount=F.sum("amount"), bills=F.count("*"), supplier_names=F.array_join(largest_first, ", ")))
+        .select("*", *standing)
     )

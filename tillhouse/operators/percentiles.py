@@ -8,26 +8,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from tillhouse.clock import MICROS_PER_MINUTE
-from tillhouse.functions.sql import named
+from tillhouse.functions.columns import named
+from tillhouse.functions.numbers import div
 
-_MICROS_PER_BIN = 1_000_000
+_MICROS_PER_SECOND = 1_000_000
 
 
-def _running(weight: str, partition: Sequence[str], order: str) -> list[str]:
-    """For each row, the weight ``below`` it and the ``overall`` weight of its partition."""
-    window = f"PARTITION BY {', '.join(partition)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    return [
-        f"sum({weight}) OVER ({window} CURRENT ROW) - {weight} AS below",
-        f"sum({weight}) OVER ({window} UNBOUNDED FOLLOWING) AS overall",
-    ]
+def _running_weights(keys: Sequence[str], order: str) -> dict[str, Column]:
+    """For each row of a histogram, the ``weight`` that lies ``below`` it and its group's ``overall`` weight."""
+    group = Window.partitionBy(*keys).orderBy(order)
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {"below": F.sum("weight").over(group) - col("weight"), "overall": F.sum("weight").over(whole_group)}
 
 
-def _holds(position: str) -> str:
+def _holds(position: Column) -> Column:
     """Whether a histogram row contains the value at a zero-based sorted position."""
-    return f"({position} >= below AND {position} < below + weight)"
+    return (position - col("below")).between(0, col("weight") - 1)
+
+
+def _value_at(position: Column, value: str) -> Column:
+    return F.max(F.when(_holds(position), col(value)))
+
+
+def _rounded(micros: Column, unit: int) -> Column:
+    return div(micros + unit // 2, unit)
 
 
 def whole_minute_percentiles(orders: DataFrame, keys: Sequence[str], **percents: int) -> DataFrame:
@@ -36,22 +45,21 @@ def whole_minute_percentiles(orders: DataFrame, keys: Sequence[str], **percents:
     One pass is exact. Bins are the rounded minutes, so two neighbours in one bin round to that
     bin whatever their values, and neighbours in two bins are one's maximum and the next's minimum.
     """
-    minute = f"(service_micros + {MICROS_PER_MINUTE // 2}) div {MICROS_PER_MINUTE}"
     bins = (
-        orders.groupBy(*keys, *named(minute=minute))
-        .agg(*named(weight="count(*)", lowest="min(service_micros)", highest="max(service_micros)"))
-        .selectExpr("*", *_running("weight", keys, "minute"))
+        orders.groupBy(*keys, _rounded(col("service_micros"), MICROS_PER_MINUTE).alias("minute"))
+        .agg(*named(weight=F.count("*"), lowest=F.min("service_micros"), highest=F.max("service_micros")))
+        .withColumns(_running_weights(keys, "minute"))
     )
 
-    def percentile(percent: int) -> str:
-        hundredths = f"{percent} * (overall - 1)"
-        lower = f"max(if({_holds(f'{hundredths} div 100')}, highest, NULL))"
-        upper = f"max(if({_holds(f'({hundredths} + 99) div 100')}, lowest, NULL))"
-        scaled = f"100 * {lower} + max({hundredths} % 100) * ({upper} - {lower})"
-        return f"int(({scaled} + {50 * MICROS_PER_MINUTE}) div {100 * MICROS_PER_MINUTE})"
+    def percentile(percent: int) -> Column:
+        position_x100 = (col("overall") - 1) * percent
+        lower = _value_at(div(position_x100, 100), "highest")
+        upper = _value_at(div(position_x100 + 99, 100), "lowest")
+        micros_x100 = lower * 100 + F.max(position_x100 % 100) * (upper - lower)
+        return _rounded(micros_x100, 100 * MICROS_PER_MINUTE).cast("int")
 
     figures = {name: percentile(percent) for name, percent in percents.items()}
-    return bins.groupBy(*keys).agg(*named(orders="sum(weight)", **figures))
+    return bins.groupBy(*keys).agg(*named(orders=F.sum("weight"), **figures))
 
 
 def exact_median(times: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,23 +68,23 @@ def exact_median(times: DataFrame, keys: Sequence[str]) -> DataFrame:
     Each row stands for ``weight`` orders. A histogram of seconds finds the one or two seconds that
     hold the middle, and only the distinct values inside them are sorted.
     """
-    lower, upper = _holds("(overall - 1) div 2"), _holds("overall div 2")
+    lower, upper = div(col("overall") - 1, 2), div("overall", 2)
     # Keys are packed in a struct so that null keys join like any other.
-    cell = named(scope=f"struct({', '.join(keys)})", bin=f"service_micros div {_MICROS_PER_BIN}")
-    values = times.groupBy(*cell, "service_micros").agg(*named(weight="sum(weight)"))
-    middle_bins = (
-        values.groupBy("scope", "bin")
-        .agg(*named(weight="sum(weight)"))
-        .selectExpr("*", *_running("weight", ["scope"], "bin"))
-        .where(f"{lower} OR {upper}")
-        .selectExpr("scope", "bin", "below AS below_bin", "overall")
+    cell = named(scope=F.struct(*keys), second=div("service_micros", _MICROS_PER_SECOND))
+    values = times.groupBy(*cell, "service_micros").agg(F.sum("weight").alias("weight"))
+    middle_seconds = (
+        values.groupBy("scope", "second")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumns(_running_weights(["scope"], "second"))
+        .where(_holds(lower) | _holds(upper))
+        .drop("weight")
     )
-    within_bin = "sum(weight) OVER (PARTITION BY scope, bin ORDER BY service_micros) - weight"
-    middle = " + ".join(f"max(if({side}, service_micros, NULL))" for side in (lower, upper))
+    within_second = _running_weights(["scope", "second"], "service_micros")["below"]
+    median = (_value_at(lower, "service_micros") + _value_at(upper, "service_micros")) / 2
     return (
-        values.join(middle_bins, ["scope", "bin"])
-        .selectExpr("*", f"below_bin + {within_bin} AS below")
+        values.join(middle_seconds, ["scope", "second"])
+        .withColumn("below", col("below") + within_second)
         .groupBy("scope")
-        .agg(*named(samples="max(overall)", median_micros=f"({middle}) / 2"))
-        .selectExpr("scope.*", "samples", "median_micros")
+        .agg(*named(samples=F.max("overall"), median_micros=median))
+        .select("scope.*", "samples", "median_micros")
     )

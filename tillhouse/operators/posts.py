@@ -1,4 +1,4 @@
-"""Applying posted changes to the hand-kept tables.
+"""What all posted changes to the hand-kept tables have in common.
 
 Each kind of post has a function that parses it into *changes*, with a ``reason`` on those that
 are rejected, and one that merges the accepted changes into the table. Merges are aggregates
@@ -7,192 +7,70 @@ over ``version``, so the order of rows, repeated rows and a much-edited key do n
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 from pyspark.sql.types import StructType
 
-from tillhouse.clock import Clock
-from tillhouse.functions.numbers import MONEY, SETTING, WHOLE
-from tillhouse.functions.payload import as_readable, as_text, parsed
-from tillhouse.functions.sql import derived, named, one_of
+from tillhouse.functions.columns import first_label
+from tillhouse.functions.payload import as_text
 from tillhouse.functions.text import stripped
+from tillhouse.operators.documents import tallied, with_document
 from tillhouse.operators.grouping import stacked
-from tillhouse.sources import schemas
-
-SETTING_ROUTES = ("product_cost", "channel_fee", "pnl_config", "stock", "ingredient_cost")
-PNL_SUBJECTS = ("tax_pct", "delivery_cost")
-MAX_CHANNEL_FEE_PCT = 60
-
-_NAME = stripped(as_text("doc.name"))
 
 
 def parse_posts(posts: DataFrame, routes: Sequence[str], schema: StructType) -> DataFrame:
     """Posts of the routes, with their ``version`` and their payload as ``doc`` (null if broken)."""
-    return posts.where(one_of("route", routes)).selectExpr(
-        "*", "struct(received_at, post_id) AS version", f"{parsed('payload', schema)} AS doc"
-    )
-
-
-def with_reason(changes: DataFrame, **checks: str) -> DataFrame:
-    """Add as ``reason`` the name of the first check that a change fails; null if it is accepted."""
-    cases = "".join(f" WHEN {failed} THEN '{reason}'" for reason, failed in checks.items())
-    return changes.withColumns(derived(reason=f"CASE WHEN doc IS NULL THEN 'bad_json'{cases} END"))
-
-
-def accepted(changes: DataFrame) -> DataFrame:
-    return changes.where("reason IS NULL")
-
-
-def rejects(changes: DataFrame) -> DataFrame:
-    """The rejected changes, each once. ``entry_no`` locates one inside a bulk load."""
-    entry_no = "entry_no" if "entry_no" in changes.columns else "int(NULL) AS entry_no"
-    columns = ["post_id", entry_no, "route", "reason", "payload", "received_at"]
-    return changes.where("reason IS NOT NULL").selectExpr(*columns).distinct()
-
-
-def _entries(posts: DataFrame) -> DataFrame:
-    """One row per ``entry`` of each bulk load, which becomes its ``payload``; one row for a broken load."""
-    return (
-        posts.selectExpr("*", "posexplode_outer(doc.rows) AS (entry_no, entry)")
-        .where("entry_no IS NOT NULL OR doc IS NULL")
-        .withColumns(derived(payload="if(doc IS NULL, payload, to_json(entry))"))
-    )
-
-
-def merge(table: DataFrame, changes: DataFrame, keys: Sequence[str], first_wins: str = "false") -> DataFrame:
-    """Upsert accepted changes. The last write wins, except for keys that meet ``first_wins``."""
-    values = [column for column in table.columns if column not in keys]
-    # Stored rows have a null version, which sorts before every post's.
-    row = f"struct(version, {', '.join(values)})"
-    return (
-        stacked(table, accepted(changes).selectExpr("version", *table.columns))
-        .groupBy(*keys)
-        .agg(*named(winner=f"if({first_wins}, min({row}), max({row}))"))
-        .selectExpr(*(column if column in keys else f"winner.{column}" for column in table.columns))
-    )
-
-
-def setting_changes(posts: DataFrame) -> DataFrame:
-    """Posted costs, fees, tax settings and stock counts. Values are checked before they are rounded."""
-    changes = parse_posts(posts, SETTING_ROUTES, schemas.SETTING_POST).selectExpr(
-        "*",
-        "route AS kind",
-        f"if(route = 'product_cost', lower({_NAME}), {_NAME}) AS subject",
-        f"{as_readable('doc.amount')} AS posted",
-        f"try_cast(if(route = 'stock', round(posted, 3), round(posted, 2)) AS {SETTING}) AS amount",
-        "received_at AS updated_at",
-    )
-    return with_reason(
-        changes,
-        blank_name="subject = ''",
-        unreadable_amount="amount IS NULL",
-        negative_amount="posted < 0 AND kind <> 'stock'",
-        fee_too_high=f"kind = 'channel_fee' AND posted > {MAX_CHANNEL_FEE_PCT}",
-        unknown_setting=f"kind = 'pnl_config' AND NOT {one_of('subject', PNL_SUBJECTS)}",
-    )
+    documents = tallied(with_document(posts.where(col("route").isin(*routes)), schema), "posts", F.isnull("doc"))
+    return _versioned(documents.withColumn("entry_no", F.lit(None).cast("int")))
 
 
-def cost_sheet_changes(posts: DataFrame) -> DataFrame:
-    """The lines of bulk-loaded cost sheets, as settings. Sheets are trusted, so names load as written."""
-    changes = _entries(parse_posts(posts, ["cost_import"], schemas.COST_SHEET_POST)).withColumns(
-        derived(
-            version="struct(received_at, post_id, entry_no)",
-            kind="'product_cost'",
-            subject=as_text("entry.name"),
-            amount=f"try_cast(round({as_readable('entry.amount')}, 2) AS {SETTING})",
-            updated_at="received_at",
-        )
+def parse_sheets(posts: DataFrame, route: str, schema: StructType) -> DataFrame:
+    """Bulk loads, as one row per ``entry``, which becomes its ``payload``. A broken load gives one row."""
+    sheets = parse_posts(posts, [route], schema).drop("entry_no")
+    return _versioned(
+        sheets.select("*", F.posexplode_outer("doc.rows").alias("entry_no", "entry"))
+        .where(F.isnotnull("entry_no") | F.isnull("doc"))
+        .withColumn("payload", F.when(F.isnull("doc"), col("payload")).otherwise(F.to_json("entry")))
     )
-    return with_reason(changes, missing_name="subject IS NULL", unreadable_amount="amount IS NULL")
 
 
-def merge_settings(settings: DataFrame, changes: DataFrame) -> DataFrame:
-    return merge(settings, changes, ["kind", "subject"])
-
-
-def rule_changes(posts: DataFrame) -> DataFrame:
-    """The entries of bulk-loaded rules, as written, and posted ingredient-to-supplier links."""
-    loaded = _entries(parse_posts(posts, ["rule_import"], schemas.RULE_POST)).withColumns(
-        derived(**{field: as_text(f"entry.{field}") for field in ("kind", "match_text", "maps_to")})
-    )
-    linked = parse_posts(posts, ["ingredient_supplier"], schemas.RULE_POST).withColumns(
-        derived(kind="route", match_text=_NAME, maps_to=stripped(as_text("doc.supplier_name")))
-    )
-    return stacked(
-        with_reason(loaded, missing_field="kind IS NULL OR match_text IS NULL OR maps_to IS NULL"),
-        with_reason(linked, blank_name="match_text = ''", blank_supplier="maps_to = ''"),
-    ).withColumns(derived(version="struct(received_at, post_id, entry_no)"))
-
-
-def merge_rules(rules: DataFrame, changes: DataFrame) -> DataFrame:
-    """A brand pattern keeps its first meaning, since changing it would move past revenue."""
-    return merge(rules, changes, ["kind", "match_text"], first_wins="kind = 'brand'")
-
-
-def goal_changes(posts: DataFrame, clock: Clock) -> DataFrame:
-    """Posted revenue goals, each for the local month it was posted in; no brand means 'all'."""
-    changes = parse_posts(posts, ["goal"], schemas.SETTING_POST).selectExpr(
-        "*",
-        f"{clock.local_month('received_at')} AS goal_month",
-        f"coalesce(nullif({_NAME}, ''), 'all') AS brand",
-        f"{as_readable('doc.amount')} AS posted",
-        f"try_cast(posted AS {MONEY}) AS goal",
-        "received_at AS updated_at",
-    )
-    return with_reason(changes, unreadable_amount="goal IS NULL", amount_not_positive="posted <= 0")
+def _versioned(changes: DataFrame) -> DataFrame:
+    version = F.struct("received_at", "post_id", "entry_no")
+    return changes.withColumns({"version": version, "updated_at": col("received_at")})
 
 
-def merge_goals(goals: DataFrame, changes: DataFrame) -> DataFrame:
-    return merge(goals, changes, ["goal_month", "brand"])
+def posted_text(field: str) -> Column:
+    """A form field without white space at its ends; '' if it is missing."""
+    return stripped(as_text(col("doc")[field]))
 
 
-def exclusion_changes(posts: DataFrame) -> DataFrame:
-    """Requests to hide or restore a product, which is named by its ``subject``."""
-    changes = parse_posts(posts, ["exclude", "restore"], schemas.SETTING_POST)
-    return with_reason(changes.selectExpr("*", f"lower({_NAME}) AS subject"), blank_name="subject = ''")
+def with_reason(changes: DataFrame, **faults: Column) -> DataFrame:
+    """Add as ``reason`` the name of a change's first fault; null if it is accepted."""
+    return changes.withColumn("reason", first_label({"bad_json": F.isnull("doc")} | faults))
 
 
-def merge_exclusions(settings: DataFrame, changes: DataFrame) -> DataFrame:
-    """The settings, with each product hidden since the first request after its last restore."""
-    requests = accepted(changes)
-    restores = requests.where("route = 'restore'").groupBy("subject").agg(*named(restored="max(version)"))
-    hides = requests.where("route = 'exclude'").selectExpr("subject", "version", "received_at AS updated_at")
-    hidden = (
-        stacked(settings.where("kind = 'exclusion'"), hides)
-        .join(restores, "subject", "left")
-        .where("restored IS NULL OR version > restored")
-        .groupBy("subject")
-        .agg(*named(first="min(struct(version, amount, updated_at))"))
-        .selectExpr("'exclusion' AS kind", "subject", "first.amount", "first.updated_at")
-    )
-    return settings.where("kind <> 'exclusion'").unionByName(hidden)
-
-
-_SUPPLIER_FIELDS: Mapping[str, str] = {
-    "delivery_days": as_text("doc.delivery_days"),
-    "term_days": f"try_cast({as_readable('doc.term_days', WHOLE)} AS int)",
-    "monthly_budget": as_readable("doc.monthly_budget", MONEY),
-    "category": as_text("doc.category"),
-}
+def accepted(changes: DataFrame) -> DataFrame:
+    """The changes that passed every check."""
+    return changes.where(F.isnull("reason"))
 
 
-def supplier_changes(posts: DataFrame) -> DataFrame:
-    """Partial edits of suppliers; a field that is missing or unreadable is null."""
-    changes = parse_posts(posts, ["supplier"], schemas.SUPPLIER_POST).withColumns(
-        derived(supplier_name=_NAME, updated_at="received_at", **_SUPPLIER_FIELDS)
-    )
-    nothing_usable = " AND ".join(f"{field} IS NULL" for field in _SUPPLIER_FIELDS)
-    return with_reason(changes, blank_name="supplier_name = ''", no_usable_field=nothing_usable)
+def rejects(changes: DataFrame) -> DataFrame:
+    """The rejected changes, each once. ``entry_no`` locates one inside a bulk load."""
+    columns = ["post_id", "entry_no", "route", "reason", "payload", "received_at"]
+    return changes.where(F.isnotnull("reason")).select(*columns).distinct()
 
 
-def patch_suppliers(suppliers: DataFrame, changes: DataFrame) -> DataFrame:
-    """Overwrite each field with its newest posted value. Edits never register a supplier."""
-    fields = [*_SUPPLIER_FIELDS, "updated_at"]
-    newest = {f"new_{c}": f"max_by({c}, version) FILTER (WHERE {c} IS NOT NULL)" for c in fields}
-    edits = accepted(changes).groupBy("supplier_name").agg(*named(**newest))
+def merge(table: DataFrame, changes: DataFrame, keys: Sequence[str], first_wins: Column | None = None) -> DataFrame:
+    """Upsert accepted changes. The last write wins, except for keys that meet ``first_wins``."""
+    # Stored rows have a null version, which sorts before every post's.
+    row = F.struct("version", *(column for column in table.columns if column not in keys))
+    winner = F.max(row) if first_wins is None else F.when(first_wins, F.min(row)).otherwise(F.max(row))
     return (
-        suppliers.join(edits, "supplier_name", "left")
-        .withColumns(derived(**{c: f"coalesce(new_{c}, {c})" for c in fields}))
-        .selectExpr(*suppliers.columns)
+        stacked(table, accepted(changes).select("version", *table.columns))
+        .groupBy(*keys)
+        .agg(winner.alias("winner"))
+        .select([column if column in keys else f"winner.{column}" for column in table.columns])
     )

@@ -7,8 +7,10 @@ from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from tillhouse.functions.sql import literal, named, rows_of, struct_of
+from tillhouse.functions.columns import named, one_row_each, record
 from tillhouse.operators.grouping import stacked
 from tillhouse.operators.lookups import rules_of, with_rule
 
@@ -24,27 +26,27 @@ class Line(NamedTuple):
 def _put(book: DataFrame, lines: DataFrame) -> DataFrame:
     """Put lines in ``turn`` order. A line the product already has gets the quantity but keeps its unit."""
     return (
-        stacked(book.selectExpr("*", "0 AS turn"), lines)
+        stacked(book.withColumn("turn", F.lit(0)), lines)
         .groupBy("product", "ingredient")
-        .agg(*named(quantity="max_by(quantity, turn)", uom="min_by(uom, turn)"))
+        .agg(*named(quantity=F.max_by("quantity", "turn"), uom=F.min_by("uom", "turn")))
     )
 
 
 def _copied(book: DataFrame, rules: DataFrame, kind: str) -> DataFrame:
     """For each rule of the kind, the lines of the product it maps to, under the name it matches."""
-    pairs = rules_of(rules, kind, "receiver", "product")
-    return book.join(pairs, "product").selectExpr("receiver AS product", "ingredient", "quantity", "uom", "1 AS turn")
+    pairs = book.join(rules_of(rules, kind, "receiver", "product"), "product")
+    return pairs.select(*named(product="receiver", turn=F.lit(1)), "ingredient", "quantity", "uom")
 
 
 def compose_combos(recipes: DataFrame, rules: DataFrame, sides: Sequence[Line]) -> DataFrame:
     """Give each combo the recipe of its base dish, then the standard ``sides``, then its drink."""
-    extras = [*((literal(name), quantity, uom) for name, quantity, uom in sides), ("drink", 1, "un")]
-    lines = (
-        struct_of(ingredient=name, quantity=f"CAST({quantity} AS decimal(10,3))", uom=literal(uom), turn=str(turn))
-        for turn, (name, quantity, uom) in enumerate(extras, start=2)
+    quantity_type = recipes.schema["quantity"].dataType
+    extras = (
+        record(ingredient=F.lit(name), quantity=F.lit(quantity).cast(quantity_type), uom=F.lit(uom), turn=F.lit(turn))
+        for turn, (name, quantity, uom) in enumerate([*sides, (col("drink"), 1, "un")], start=2)
     )
     combos = with_rule(rules_of(rules, "combo_base", "product", "base"), rules, "combo_drink", "product", "drink")
-    added = combos.selectExpr("product", rows_of(lines)).where("ingredient IS NOT NULL")
+    added = combos.select("product", one_row_each(extras)).where(F.isnotnull("ingredient"))
     return _put(recipes, stacked(_copied(recipes, rules, "combo_base"), added))
 
 
@@ -54,5 +56,5 @@ def mirror_recipes(book: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def recipe_book(recipes: DataFrame, rules: DataFrame, sides: Sequence[Line]) -> DataFrame:
-    """Combos come first, because they can be mirrored too."""
+    """All recipes. Combos are composed first, because they can be mirrored too."""
     return mirror_recipes(compose_combos(recipes, rules, sides), rules)

@@ -7,15 +7,24 @@ bucket before can stop it. That is one aggregate, however many copies a payload
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from tillhouse.clock import MICROS_PER_DAY, MICROS_PER_MINUTE
-from tillhouse.functions.sql import named, one_of
+from tillhouse.functions.columns import named
+from tillhouse.functions.numbers import div
 from tillhouse.operators import feed_b
 from tillhouse.operators.grouping import stacked
 
-# Feed B is re-read two whole dates back. Feed A is polled every 15 minutes with 10 of overlap.
-HORIZON = f"if({one_of('copy.feed', feed_b.FEEDS)}, {3 * MICROS_PER_DAY}, {25 * MICROS_PER_MINUTE})"
+# Feed A is polled every 15 minutes with 10 of overlap. Feed B is re-read two whole dates back.
+FEED_A_HORIZON_MINUTES = 25
+FEED_B_HORIZON_DAYS = 3
+
+
+def _horizon_micros() -> Column:
+    is_feed_b = col("copy.feed").isin(*feed_b.FEEDS)
+    return F.when(is_feed_b, FEED_B_HORIZON_DAYS * MICROS_PER_DAY).otherwise(FEED_A_HORIZON_MINUTES * MICROS_PER_MINUTE)
 
 
 def judge(events: DataFrame, sightings: DataFrame | None = None) -> DataFrame:
@@ -23,34 +32,35 @@ def judge(events: DataFrame, sightings: DataFrame | None = None) -> DataFrame:
 
     ``sightings`` holds ``copy`` and ``last_seen``, in epoch microseconds, of earlier events.
     """
-    seen = events.selectExpr(
-        "struct(store_code, feed, unhex(sha2(payload, 256)) AS digest) AS copy",
-        "unix_micros(received_at) AS last_seen",
-        "struct(received_at, event_id, payload) AS event",
+    sighting = named(
+        copy=F.struct("store_code", "feed", F.unhex(F.sha2("payload", 256)).alias("digest")),
+        last_seen=F.unix_micros("received_at"),
+        event=F.struct("received_at", "event_id", "payload"),
+    )
+    seen = events.select(*sighting) if sightings is None else stacked(events.select(*sighting), sightings)
+    own_bucket, last_seen = col("buckets_later") == 0, col("last_seen")
+    ends = named(
+        first=F.min("event"),
+        seen_before=F.max(F.when(F.isnull("event"), last_seen)),
+        last_seen=F.max(F.when(own_bucket, last_seen)),
     )
-    if sightings is not None:
-        seen = stacked(seen, sightings)
-    buckets = (
-        seen.selectExpr("*", "explode(array(0, 1)) AS later")
-        .groupBy("copy", *named(bucket=f"last_seen div {HORIZON} + later"))
-        .agg(
-            *named(
-                first="min(if(later = 0, event, NULL))",
-                seen_before="max(if(later = 1 OR event IS NULL, last_seen, NULL))",
-                last_seen="max(if(later = 0, last_seen, NULL))",
-            )
-        )
+    is_fresh = F.isnull("seen_before") | (F.unix_micros("first.received_at") - col("seen_before") > _horizon_micros())
+    return (
+        seen.withColumn("buckets_later", F.explode(F.lit([0, 1])))
+        .withColumn("event", F.when(own_bucket, col("event")))
+        .groupBy("copy", (div(last_seen, _horizon_micros()) + col("buckets_later")).alias("bucket"))
+        .agg(*ends)
+        .where(last_seen.isNotNull())
+        .select("copy", "last_seen", F.when(is_fresh, col("first")).alias("passed"))
     )
-    repeated = f"unix_micros(first.received_at) - seen_before <= {HORIZON}"
-    return buckets.where("last_seen IS NOT NULL").selectExpr("copy", "last_seen", f"if({repeated}, NULL, first) AS passed")
 
 
 def passed_events(judged: DataFrame) -> DataFrame:
     """The events that are not redeliveries, with their columns unchanged."""
     columns = ["passed.event_id", "copy.store_code", "copy.feed", "passed.payload", "passed.received_at"]
-    return judged.where("passed IS NOT NULL").selectExpr(*columns)
+    return judged.select(*columns).where(F.isnotnull("event_id"))
 
 
 def live_sightings(judged: DataFrame, now_micros: int) -> DataFrame:
     """The sightings that can still stop an event arriving from now on."""
-    return judged.where(f"last_seen + {HORIZON} >= {now_micros}").selectExpr("copy", "last_seen")
+    return judged.where(col("last_seen") + _horizon_micros() >= now_micros).select("copy", "last_seen")

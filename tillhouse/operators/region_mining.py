@@ -3,137 +3,139 @@
 An estate's name is taken to be two neighbouring words that recur, keep to one neighbourhood
 (unlike "green gate"), are not the neighbourhood's own name, and do not occur in addresses that
 are already covered. Spellings that differ only in case or accents are one estate.
+
+Each uncovered address votes for the commonest estate it mentions. A pass writes rules for the
+estates with most votes and reclassifies what is left, so a street inside an accepted estate
+loses its votes before it can get a rule of its own.
 """
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from tillhouse.functions.sql import named, struct_of
+from tillhouse.functions.columns import named, record
+from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.text import folded, non_blank
 from tillhouse.operators.enrichment import classify_regions
-from tillhouse.operators.filters import DELIVERY
-from tillhouse.operators.grouping import stacked, with_totals
+from tillhouse.operators.filters import is_delivery
+from tillhouse.operators.grouping import leader, stacked
 from tillhouse.operators.lookups import rules_of
 from tillhouse.sources.files import checkpointed, empty_table
 
 PROPOSALS = "pass_no int, match_text string, maps_to string, addresses bigint, orders bigint, orders_left bigint"
 
-_MIN_PHRASE_LENGTH = 8
+_TWO_WORDS = r"\A[\pL\pM]+ [\pL\pM]+\z"
+_MIN_NAME_LENGTH = 8
 _MIN_HOME_SHARE_PCT = 80
 # A pass accepts estates down to this fraction of its strongest, so passes grow logarithmically.
 _PASS_SPREAD = 10
 
 
-def _phrases(addresses: DataFrame) -> DataFrame:
-    """One row per address and pair of neighbouring words: as ``written``, and folded as ``estate``."""
-    pair = struct_of(
-        place="place",
-        written="concat_ws(' ', word, get(words, place + 1))",
-        estate="concat_ws(' ', get(plain_words, place), get(plain_words, place + 1))",
+def _places(orders: DataFrame, rules: DataFrame) -> DataFrame:
+    """Delivery ``orders`` per address and neighbourhood, folded as ``plain`` and ``district``, and if ``covered``."""
+    places = (
+        orders.where(is_delivery() & F.isnotnull("address_text"))
+        .groupBy("address_text", non_blank("neighborhood").alias("neighborhood"))
+        .agg(F.count("*").alias("orders"))
     )
+    facts = named(covered=F.isnotnull("region"), plain=folded("address_text"), district=folded("neighborhood"))
+    return classify_regions(places, rules).select("address_text", "orders", *facts)
+
+
+def _phrases(places: DataFrame) -> DataFrame:
+    """One row per place and pair of neighbouring words: as ``written``, and folded as ``estate``."""
+
+    def pair(_word: Column, position: Column) -> Column:
+        written, estate = (F.array_join(F.slice(words, position + 1, 2), " ") for words in ("words", "plain_words"))
+        return record(position=position, written=written, estate=estate)
+
     return (
-        addresses.withColumns({"plain": folded("address_text"), "district": folded("neighborhood")})
-        .selectExpr("*", "split(address_text, ' ') AS words", "split(plain, ' ') AS plain_words")
-        .selectExpr(
-            "address_text", "district", "orders", "covered", f"inline(transform(words, (word, place) -> {pair}))"
-        )
-        .where(rf"written RLIKE r'\A[\pL\pM]+ [\pL\pM]+\z' AND length(estate) >= {_MIN_PHRASE_LENGTH}")
+        places.withColumns({"words": F.split("address_text", " "), "plain_words": F.split("plain", " ")})
+        .select("address_text", "district", "orders", "covered", F.inline(F.transform("words", pair)))
+        .where((F.length("estate") >= _MIN_NAME_LENGTH) & col("written").rlike(_TWO_WORDS))
     )
 
 
 def _estates(phrases: DataFrame, min_orders: int) -> DataFrame:
-    """The folded phrases that look like the name of an estate."""
-    at_home = "FILTER (WHERE district IS NOT NULL)"
+    """The folded phrases that look like the name of an estate, with the orders that ``support`` each."""
+    at_home = F.when(F.isnotnull("district"), col("orders"))
     return (
         phrases.groupBy("estate", "district")
-        .agg(*named(orders="sum(orders)", taken="bool_or(covered OR contains(district, estate) IS TRUE)"))
+        .agg(*named(orders=F.sum("orders"), covered=F.bool_or("covered")))
         .groupBy("estate")
         .agg(
-            *named(
-                orders="sum(orders)",
-                taken="bool_or(taken)",
-                local=f"100 * max(orders) {at_home} >= {_MIN_HOME_SHARE_PCT} * sum(orders) {at_home}",
-            )
+            F.sum("orders").alias("support"),
+            (F.count_if(col("covered") | F.contains("district", "estate")) == 0).alias("is_free"),
+            (F.max(at_home) * 100 >= F.sum(at_home) * _MIN_HOME_SHARE_PCT).alias("is_local"),
         )
-        .where(f"orders >= {min_orders} AND local AND NOT taken")
+        .where((col("support") >= min_orders) & col("is_free") & col("is_local"))
+        .select("estate", "support")
     )
 
 
-def _strongest_rules(mentions: DataFrame, known_regions: DataFrame, min_orders: int) -> DataFrame:
-    """Let each address vote for its commonest estate, and write a rule for every spelling of the winners."""
-    support = mentions.groupBy("estate").agg(*named(support="sum(orders)"))
-    votes = (
-        mentions.join(support, "estate")
+def _ballots(places: DataFrame, min_orders: int) -> DataFrame:
+    """Each uncovered address with its ``orders`` and, if it mentions any, its commonest ``estate`` as ``written``."""
+    phrases, uncovered = _phrases(places), ~col("covered")
+    preference = F.struct(F.negative("support"), "position", "estate", "written").alias("preference")
+    mentions = phrases.where(uncovered).join(_estates(phrases, min_orders), "estate").select("address_text", preference)
+    return (
+        stacked(places.where(uncovered).select("address_text", "orders"), mentions)
         .groupBy("address_text")
-        .agg(*named(estate="min_by(estate, struct(-support, place))", orders="max(orders)"))
-        .groupBy("estate")
-        .agg(*named(votes="sum(orders)"))
-    )
-    winners = with_totals(votes, votes.selectExpr("max(votes) AS most")).where(
-        f"votes >= {min_orders} AND {_PASS_SPREAD} * votes >= most"
+        .agg(*named(orders=F.sum("orders"), vote=F.min("preference")))
+        .select("address_text", "orders", "vote.estate", "vote.written")
     )
-    commonest = "min_by(written, struct(-orders, written)) OVER (PARTITION BY estate)"
-    return (
-        mentions.join(winners, "estate", "left_semi")
-        .groupBy("estate", "written")
-        .agg(*named(orders="sum(orders)"))
-        .join(known_regions, "estate", "left")
-        .selectExpr(
-            "'region' AS kind",
-            "concat('%', lower(written), '%') AS match_text",
-            f"coalesce(known_name, {commonest}) AS maps_to",
-        )
-        .distinct()
+
+
+def _standing(ballots: DataFrame) -> tuple[int, int]:
+    """The orders that are still uncovered, and the votes of the strongest estate."""
+    votes = ballots.groupBy("estate").agg(F.sum("orders").alias("orders"))
+    return votes.agg(sum_or_zero("orders"), F.zeroifnull(F.max(F.when(F.isnotnull("estate"), col("orders"))))).first()
+
+
+def _rules_for_winners(ballots: DataFrame, known_regions: DataFrame, min_votes: int) -> DataFrame:
+    """A rule for every spelling of the estates with enough votes, mapping to the commonest or to a known region."""
+    spellings = ballots.dropna(subset="estate").groupBy("estate", "written").agg(F.sum("orders").alias("orders"))
+    winners = (
+        stacked(spellings, known_regions)
+        .groupBy("estate")
+        .agg(*named(votes=F.sum("orders"), maps_to=F.coalesce(F.min("known_name"), leader("written", "orders"))))
+        .where(col("votes") >= min_votes)
     )
+    rule = named(kind=F.lit("region"), match_text=F.format_string("%%%s%%", F.lower("written")))
+    return spellings.join(winners, "estate").select(*rule, "maps_to").distinct()
 
 
 def propose_region_rules(orders: DataFrame, rules: DataFrame, min_orders: int = 3, until_pct: int = 2) -> DataFrame:
     """Propose rules in passes, until at most ``until_pct`` of the addressed deliveries are uncovered.
 
     One row per proposed pattern, with the ``addresses`` and ``orders`` it won and the
-    ``orders_left`` after its pass. Mining also ends when no estate has ``min_orders`` votes. A
-    new spelling of a known region maps to that region.
+    ``orders_left`` after its pass. Mining also ends when no estate has ``min_orders`` votes.
     """
-    deliveries = orders.where(f"{DELIVERY} AND address_text IS NOT NULL")
-    places = deliveries.groupBy("address_text", *named(neighborhood=non_blank("neighborhood"))).agg(
-        *named(orders="count(*)")
-    )
-    places = checkpointed(classify_regions(places, rules).selectExpr(*places.columns, "region IS NOT NULL AS covered"))
-    total, left = places.selectExpr("coalesce(sum(orders), 0)", "coalesce(sum(if(covered, 0, orders)), 0)").first()
-
-    phrases = checkpointed(_phrases(places))
-    mentions = checkpointed(
-        phrases.join(_estates(phrases, min_orders), "estate", "left_semi")
-        .groupBy("address_text", "place", "written", "estate")
-        .agg(*named(orders="sum(orders)"))
-    )
-    known_regions = (
-        rules_of(rules, "region", "pattern", "name")
-        .select("name", folded("name").alias("estate"))
-        .groupBy("estate")
-        .agg(*named(known_name="min(name)"))
-    )
+    places = checkpointed(_places(orders, rules))
+    (total,) = places.agg(sum_or_zero("orders")).first()
+    ballots = checkpointed(_ballots(places, min_orders))
+    left, most_votes = _standing(ballots)
+    region_names = rules_of(rules, "region", "pattern", "known_name")
+    known_regions = checkpointed(region_names.select(folded("known_name").alias("estate"), "known_name"))
 
     passes = [empty_table(orders.sparkSession, PROPOSALS)]
     for pass_no in count(1):
-        if 100 * left <= until_pct * total:
+        if most_votes < max(min_orders, 1) or 100 * left <= until_pct * total:
+            break
+        proposed = _rules_for_winners(ballots, known_regions, max(min_orders, most_votes // _PASS_SPREAD))
+        classified = checkpointed(classify_regions(ballots, proposed))
+        ballots, left_before = classified.where(F.isnull("region")).select(*ballots.columns), left
+        left, most_votes = _standing(ballots)
+        if left == left_before:
             break
-        proposed = checkpointed(_strongest_rules(mentions, known_regions, min_orders))
-        classified = checkpointed(classify_regions(mentions, proposed))
         won = (
-            classified.where("region IS NOT NULL")
-            .selectExpr("matched_pattern AS match_text", "region AS maps_to", "address_text", "orders")
-            .distinct()
-            .groupBy("match_text", "maps_to")
-            .agg(*named(addresses="count(*)", orders="sum(orders)"))
+            classified.dropna(subset="region")
+            .groupBy(*named(match_text="matched_pattern", maps_to="region"))
+            .agg(*named(addresses=F.count("*"), orders=F.sum("orders")))
         )
-        gained = won.selectExpr("sum(orders)").first()[0]
-        if not gained:
-            break
-        left -= gained
-        passes.append(won.selectExpr(f"{pass_no} AS pass_no", "*", f"{left}L AS orders_left"))
-        mentions = classified.where("region IS NULL").selectExpr(*mentions.columns)
+        passes.append(won.withColumns({"pass_no": F.lit(pass_no), "orders_left": F.lit(left)}))
     return stacked(*passes)

@@ -9,74 +9,63 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from tillhouse.functions.sql import literal, named, rows_of, struct_of
+from tillhouse.functions.columns import named, one_row_each, record
+from tillhouse.functions.numbers import div
 from tillhouse.operators.enrichment import classify_regions
-from tillhouse.operators.filters import DELIVERY
+from tillhouse.operators.filters import is_delivery
+from tillhouse.operators.grouping import leader
 from tillhouse.sources.files import checkpointed
 
-# Cell sizes in degrees, from about a block to about a district.
+# Cell sizes in degrees, from about a block to about a district. Each has half the say of the one before.
 CELL_DEGREES = (0.001, 0.002, 0.004, 0.008, 0.016, 0.064)
+# The store, and then the whole map, are cells whose say only matters when no others are known.
+_FINEST_SAY, _STORE_SAY, _MAP_SAY = 2**30, 2**11, 1
+_CELL = ["grid", "y", "x"]
 
 
-def _cells() -> str:
-    """A generator of a point's cells, each with its ``say`` in the vote.
-
-    The store, and then the whole map, are cells that only matter when no others are known.
-    """
+def _cells() -> Column:
+    """A generator of a point's cells, each with its ``say`` in the vote."""
+    lat, lng, zero = col("lat").cast("double"), col("lng").cast("double"), F.lit(0)
     grids = [
-        (f"floor(double(lat) / {size}D + {shift}D)", f"floor(double(lng) / {size}D + {shift}D)", 2 ** (30 - level))
+        (F.floor(lat / size + shift), F.floor(lng / size + shift), _FINEST_SAY >> level)
         for level, size in enumerate(CELL_DEGREES)
         for shift in (0.0, 0.5)
     ]
-    cells = (
-        struct_of(grid=str(grid), y=f"bigint({y})", x=f"bigint({x})", say=f"{say}L")
-        for grid, (y, x, say) in enumerate([*grids, ("store_id", "0", 2**11), ("0", "0", 1)])
-    )
-    return rows_of(cells)
+    grids += [(col("store_id"), zero, _STORE_SAY), (zero, zero, _MAP_SAY)]
+    return one_row_each(record(grid=F.lit(grid), y=y, x=x, say=F.lit(say)) for grid, (y, x, say) in enumerate(grids))
 
 
 def fit(training: DataFrame) -> DataFrame:
     """The model: per cell, the commonest ``rule_region`` and a whole-number ``vote`` for it."""
+    purity_permille = div(F.max("count") * 1000, F.sum("count") + 1)
     return (
-        training.selectExpr("rule_region", _cells())
-        .groupBy("grid", "y", "x", "say", "rule_region")
-        .agg(*named(orders="count(*)"))
-        .groupBy("grid", "y", "x", "say")
-        .agg(
-            *named(
-                candidate="min_by(rule_region, struct(-orders, rule_region))",
-                vote="say * (1 + 1000 * max(orders) div (sum(orders) + 1))",
-            )
-        )
-        .drop("say")
+        training.select("rule_region", _cells())
+        .groupBy(*_CELL, "say", "rule_region")
+        .count()
+        .groupBy(*_CELL)
+        .agg(*named(candidate=leader("rule_region", "count"), vote=F.max("say") * (purity_permille + 1)))
     )
 
 
 def suggest(model: DataFrame, deliveries: DataFrame) -> DataFrame:
     """``order_id, rule_region, suggested_region``; the suggestion is null only for an empty model."""
     return (
-        deliveries.selectExpr("order_id", "rule_region", _cells())
-        .join(model, ["grid", "y", "x"], "left")
+        deliveries.select("order_id", "rule_region", _cells())
+        .join(model, _CELL, "left")
         .groupBy("order_id", "rule_region", "candidate")
-        .agg(*named(votes="coalesce(sum(vote), 0)"))
+        .agg(F.sum("vote").alias("votes"))
         .groupBy("order_id", "rule_region")
-        .agg(*named(suggested_region="min_by(candidate, struct(-votes, candidate))"))
+        .agg(leader("candidate", "votes").alias("suggested_region"))
     )
 
 
 def suggest_regions(orders: DataFrame, rules: DataFrame, trained_before: datetime) -> DataFrame:
     """Learn from rule-matched deliveries before a cut-off, and suggest a region for all others."""
-    located = orders.where(f"{DELIVERY} AND created_at IS NOT NULL AND lat IS NOT NULL AND lng IS NOT NULL")
-    deliveries = checkpointed(
-        classify_regions(located, rules).selectExpr(
-            "order_id",
-            "store_id",
-            "lat",
-            "lng",
-            "region AS rule_region",
-            f"region IS NOT NULL AND created_at < {literal(trained_before)} AS trains",
-        )
-    )
-    return suggest(fit(deliveries.where("trains")), deliveries.where("NOT trains"))
+    located = classify_regions(orders.where(is_delivery()).dropna(subset=["created_at", "lat", "lng"]), rules)
+    labels = named(rule_region="region", trains=F.isnotnull("region") & (col("created_at") < trained_before))
+    deliveries = checkpointed(located.select("order_id", "store_id", "lat", "lng", *labels))
+    return suggest(fit(deliveries.where("trains")), deliveries.where(~col("trains")))

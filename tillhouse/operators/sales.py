@@ -4,85 +4,113 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
-
-from tillhouse.clock import Clock, Period
-from tillhouse.functions.numbers import MONEY, MONEY_SUM, TENTHS, money_sum, quotient, quotient_or_zero
-from tillhouse.functions.sql import literal, named, one_of, rows_of, struct_of
-from tillhouse.operators.filters import CANCELED, VALID, created_in, valid_orders
-from tillhouse.operators.grouping import each_and_overall, one_row, padded, per_scope, stacked
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
+
+from tillhouse.clock import Clock, Period, weekday_from_sunday
+from tillhouse.functions.columns import named, one_row_each, record
+from tillhouse.functions.numbers import MONEY, MONEY_SUM, TENTHS, money_sum, quotient, quotient_or_zero, sum_or_zero
+from tillhouse.operators.filters import created_in, is_canceled, is_valid, valid_orders
+from tillhouse.operators.grouping import (
+    added_up,
+    constant_rows,
+    each_and_overall,
+    padded,
+    per_scope,
+    stacked,
+    with_totals,
+)
 from tillhouse.operators.lookups import hidden_products, with_setting
 
 SECTIONS = ("total", "day", "hour", "weekday", "payment", "order_type")
+# The sections whose labels are the numbers below a limit, all shown even without orders.
+_NUMBERED_SECTIONS = {"hour": 24, "weekday": 7}
 
 
-def sales_figures(when: str = "true", prefix: str = "") -> dict[str, str]:
-    """Aggregates for ``orders``, ``revenue``, ``ticket`` and ``canceled`` over the rows meeting ``when``."""
-    counted = f"{when} AND {VALID}"
-    orders, revenue = f"count_if({counted})", money_sum("total", counted)
-    return {
-        f"{prefix}orders": orders,
-        f"{prefix}revenue": revenue,
-        f"{prefix}ticket": quotient_or_zero(revenue, orders, MONEY),
-        f"{prefix}canceled": f"count_if({when} AND {CANCELED})",
-    }
+def volume() -> list[Column]:
+    """Aggregates for the number of ``orders`` and their ``revenue``."""
+    return named(orders=F.count("*"), revenue=F.sum("total"))
 
 
-def _headline(days: int) -> dict[str, str]:
-    figures = sales_figures()
-    return figures | {
-        "all_orders": "count(total)",
-        "cancel_pct": quotient_or_zero(f"100 * {figures['canceled']}", "count(total)", TENTHS),
-        "orders_per_day": quotient(figures["orders"], str(days), TENTHS),
-        "revenue_per_day": quotient(figures["revenue"], str(days), MONEY_SUM),
-    }
+def _sums(when: Column | None = None, prefix: str = "") -> list[Column]:
+    """Aggregates for valid ``orders``, their ``revenue`` and the ``canceled``, over the rows meeting ``when``."""
+    valid, canceled = (test if when is None else when & test for test in (is_valid(), is_canceled()))
+    sums = {"orders": F.count_if(valid), "revenue": money_sum("total", valid), "canceled": F.count_if(canceled)}
+    return [value.alias(prefix + name) for name, value in sums.items()]
+
+
+def _figures(prefix: str = "") -> list[Column | str]:
+    """The columns of ``_sums``, and the mean ``ticket`` that follows from them."""
+    orders, revenue = f"{prefix}orders", f"{prefix}revenue"
+    return [orders, revenue, quotient_or_zero(revenue, orders, MONEY).alias(f"{prefix}ticket"), f"{prefix}canceled"]
+
+
+def _headline(days: int) -> list[Column | str]:
+    rates = named(
+        cancel_pct=quotient_or_zero(col("canceled") * 100, "all_orders", TENTHS),
+        orders_per_day=quotient("orders", days, TENTHS),
+        revenue_per_day=quotient("revenue", days, MONEY_SUM),
+    )
+    return [*_figures(), "all_orders", *rates]
+
+
+def sales_of(orders: DataFrame, period: Period) -> DataFrame:
+    """One row: the period's ``orders``, ``revenue``, ``ticket`` and ``canceled``."""
+    return created_in(orders, period).agg(*_sums()).select(*_figures())
 
 
 def sales_kpis(orders: DataFrame, period: Period, days: int) -> DataFrame:
     """One row of headline figures for a period that is ``days`` long."""
-    return created_in(orders, period).agg(*named(**_headline(days)))
+    return created_in(orders, period).agg(*_sums(), F.count("*").alias("all_orders")).select(*_headline(days))
 
 
 def sales_kpis_by_scope(orders: DataFrame, period: Period, days: int) -> DataFrame:
     """The headline figures for every choice of brand and site filter; null means no filter."""
-    rows = created_in(orders, period).selectExpr("brand", "site", "status", "total")
-    scoped = each_and_overall(each_and_overall(rows, "brand"), "site")
-    return padded(scoped, "brand").groupBy("brand", "site").agg(*named(**_headline(days)))
+    cells = created_in(orders, period).groupBy("brand", "site").agg(*_sums(), F.count("*").alias("all_orders"))
+    scopes = padded(each_and_overall(each_and_overall(cells, "brand"), "site"), "brand")
+    return added_up(scopes, ["brand", "site"]).select("brand", "site", *_headline(days))
 
 
 def sales_by_period(orders: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
     """One row per named period. They may overlap, and are all computed in a single pass."""
-    rows = (struct_of(period=literal(name), **sales_figures(period.holds())) for name, period in periods.items())
-    return created_in(orders, *periods.values()).selectExpr(rows_of(rows))
+    holding = F.array(*(F.when(period.holds(), name) for name, period in periods.items()))
+    counted = created_in(orders, *periods.values()).select(F.explode(holding).alias("period"), "status", "total")
+    every_period = constant_rows(orders, F.explode(F.lit(list(periods))).alias("period"))
+    sums = stacked(counted.where(F.isnotnull("period")), every_period).groupBy("period").agg(*_sums())
+    return sums.select("period", *_figures())
 
 
 def period_comparison(orders: DataFrame, current: Period, other: Period) -> DataFrame:
     """Two periods side by side, for the group and each brand; a delta from zero is null."""
-    figures = sales_figures(current.holds()) | sales_figures(other.holds(), "other_")
-    rows = created_in(orders, current, other).selectExpr("brand", "status", "total", "created_at")
-    deltas = {f"{c}_delta_pct": quotient(f"100 * ({c} - other_{c})", f"other_{c}", TENTHS) for c in ("revenue", "orders")}
-    return per_scope(rows, "brand", orders, **figures).select("*", *named(**deltas))
+    sums = [*_sums(current.holds()), *_sums(other.holds(), "other_")]
+    brands = per_scope(created_in(orders, current, other).groupBy("brand").agg(*sums), "brand", orders)
+
+    def delta(figure: str) -> Column:
+        base = col(f"other_{figure}")
+        return quotient((col(figure) - base) * 100, base, TENTHS).alias(f"{figure}_delta_pct")
+
+    return brands.select("brand", *_figures(), *_figures("other_"), delta("revenue"), delta("orders"))
 
 
 def sales_breakdown(orders: DataFrame, period: Period, clock: Clock) -> DataFrame:
-    """Orders and revenue per ``section`` and ``label``. Hours and weekdays are zero-filled."""
-    cells = (
-        valid_orders(orders, period)
-        .groupBy("payment_method", "order_type", *named(day=clock.local_date(), hour=clock.local_hour()))
-        .agg(*named(orders="count(*)", revenue="sum(total)"))
-    )
-    labels = ("'all'", "day", "hour", "dayofweek(day) - 1", "coalesce(payment_method, 'unknown')", "order_type")
-    sections = (struct_of(section=literal(name), label=f"string({label})") for name, label in zip(SECTIONS, labels))
-    slots = (
-        struct_of(section=literal(section), label=literal(str(slot)))
-        for section, count in (("hour", 24), ("weekday", 7))
-        for slot in range(count)
-    )
-    return (
-        stacked(cells.selectExpr("orders", "revenue", rows_of(sections)), one_row(orders, rows_of(slots)))
-        .groupBy("section", "label")
-        .agg(*named(orders="coalesce(sum(orders), 0)", revenue=money_sum("revenue")))
-    )
+    """Orders and revenue per ``section`` and ``label``. The total, hours and weekdays are zero-filled."""
+    times = named(day=clock.local_date(), hour=clock.local_hour())
+    cells = valid_orders(orders, period).groupBy("payment_method", "order_type", *times).agg(*volume())
+    labels = {
+        "total": F.lit("all"),
+        "day": col("day"),
+        "hour": col("hour"),
+        "weekday": weekday_from_sunday("day"),
+        "payment": F.coalesce("payment_method", F.lit("unknown")),
+        "order_type": col("order_type"),
+    }
+    sections = one_row_each(record(section=F.lit(name), label=labels[name].cast("string")) for name in SECTIONS)
+    always_shown = [constant_rows(orders, *named(section=F.lit("total"), label=labels["total"]))] + [
+        orders.sparkSession.range(0, limit, 1, 1).select(*named(section=F.lit(name), label=col("id").cast("string")))
+        for name, limit in _NUMBERED_SECTIONS.items()
+    ]
+    return added_up(stacked(cells.select(sections, "orders", "revenue"), *always_shown), ["section", "label"])
 
 
 def channel_net(orders: DataFrame, settings: DataFrame, period: Period) -> DataFrame:
@@ -90,44 +118,36 @@ def channel_net(orders: DataFrame, settings: DataFrame, period: Period) -> DataF
 
     A channel without a fee is charged nothing, and is counted in ``unconfigured``.
     """
-    channels = valid_orders(orders, period).groupBy("channel").agg(*named(orders="count(*)", gross="sum(total)"))
-    return (
-        with_setting(channels, settings, "channel_fee", "channel", "fee_pct")
-        .selectExpr(
-            "*",
-            f"{quotient('gross * coalesce(fee_pct, 0)', '100', MONEY_SUM)} AS commission",
-            f"{quotient('gross * (100 - coalesce(fee_pct, 0))', '100', MONEY_SUM)} AS net",
-        )
-        .selectExpr(
-            "*",
-            *(f"CAST(sum({c}) OVER () AS {MONEY_SUM}) AS all_{c}" for c in ("gross", "commission", "net")),
-            "count_if(channel IS NOT NULL AND fee_pct IS NULL) OVER () AS unconfigured",
-        )
-        .selectExpr(
-            "* EXCEPT (unconfigured)",
-            f"{quotient('100 * all_commission', 'greatest(all_gross, 1)', TENTHS)} AS commission_share_pct",
-            "unconfigured",
-        )
+    sold = valid_orders(orders, period).groupBy("channel").agg(*named(orders=F.count("*"), gross=F.sum("total")))
+    gross, fee = col("gross"), F.zeroifnull("fee_pct")
+    channels = with_setting(sold, settings, "channel_fee", "channel", "fee_pct").withColumns(
+        {"commission": quotient(gross * fee, 100, MONEY_SUM), "net": quotient(gross * (100 - fee), 100, MONEY_SUM)}
+    )
+    totals = named(
+        all_gross=money_sum("gross"),
+        all_commission=money_sum("commission"),
+        all_net=money_sum("net"),
+        commission_share_pct=quotient(money_sum("commission") * 100, F.greatest(money_sum("gross"), F.lit(1)), TENTHS),
+        unconfigured=F.count_if(F.isnotnull("channel") & F.isnull("fee_pct")),
     )
+    return with_totals(channels, channels.agg(*totals))
 
 
 def daily_brand_sales(orders: DataFrame, items: DataFrame, settings: DataFrame, clock: Clock) -> DataFrame:
     """Orders, cancellations, items, revenue and commission per local date and brand, over all history."""
-    sizes = items.groupBy("order_id").agg(*named(item_rows="count(*)"))
-    figures = sales_figures()
+    valid = is_valid()
+    figures = named(
+        orders=F.count_if(valid),
+        canceled=F.count_if(is_canceled()),
+        item_rows=sum_or_zero("item_rows", valid),
+        revenue=money_sum("total", valid),
+        commission=quotient(sum_or_zero(col("total") * col("fee_pct"), valid), 100, MONEY_SUM),
+    )
     return (
         with_setting(created_in(orders, clock.all_time()), settings, "channel_fee", "channel", "fee_pct")
-        .join(sizes, "order_id", "left")
-        .groupBy(*named(order_date=clock.local_date()), "brand")
-        .agg(
-            *named(
-                orders=figures["orders"],
-                canceled=figures["canceled"],
-                item_rows=f"coalesce(sum(item_rows) FILTER (WHERE {VALID}), 0)",
-                revenue=figures["revenue"],
-                commission=quotient_or_zero(f"sum(total * fee_pct) FILTER (WHERE {VALID})", "100", MONEY_SUM),
-            )
-        )
+        .join(items.groupBy("order_id").agg(F.count("*").alias("item_rows")), "order_id", "left")
+        .groupBy(clock.local_date().alias("order_date"), "brand")
+        .agg(*figures)
     )
 
 
@@ -135,13 +155,10 @@ def dimension_values(
     orders: DataFrame, settings: DataFrame, suppliers: DataFrame, hidden_sites: Sequence[str] = ()
 ) -> DataFrame:
     """The labels that reports can be filtered by, per ``dimension``."""
-    of_orders = (struct_of(dimension=literal(column), label=column) for column in ("brand", "channel", "site"))
-    return (
-        stacked(
-            orders.selectExpr(rows_of(of_orders)),
-            hidden_products(settings).selectExpr("'excluded_product' AS dimension", "product AS label"),
-            suppliers.selectExpr("'supplier' AS dimension", "supplier_name AS label"),
-        )
-        .where(f"label IS NOT NULL AND NOT (dimension = 'site' AND {one_of('label', hidden_sites)})")
-        .distinct()
+    sources = (
+        orders.select("brand", "channel", F.when(~col("site").isin(*hidden_sites), col("site")).alias("site")),
+        hidden_products(settings).select(col("product").alias("excluded_product")),
+        suppliers.select(col("supplier_name").alias("supplier")),
     )
+    labels = stacked(*(source.unpivot([], source.columns, "dimension", "label") for source in sources))
+    return labels.where(F.isnotnull("label")).distinct()

@@ -1,61 +1,66 @@
-"""From units sold to ingredients: what the kitchens will use, and what has to be bought."""
+"""From units sold to ingredients: what the kitchens will use, and what has to be bought.
+
+Past ``ingredient_use`` there is at most one row per line of the recipe book, whatever the sales.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from tillhouse.clock import Clock
-from tillhouse.functions.numbers import MONEY_SUM, WHOLE, money_sum, quotient, quotient_or_zero, ratio
-from tillhouse.functions.sql import named
+from tillhouse.functions.columns import first_label, named
+from tillhouse.functions.numbers import MONEY_SUM, WHOLE, money_sum, quotient, quotient_or_zero, ratio, sum_or_zero
 from tillhouse.functions.text import ranked_list
 from tillhouse.operators.forecast import RECENT_DAYS, rolling_trend
-from tillhouse.operators.grouping import largest, side_by_side, top, top_per, with_totals
+from tillhouse.operators.grouping import largest, side_by_side, top, top_per, whole_result, with_totals
 from tillhouse.operators.lookups import with_rule, with_setting
 from tillhouse.operators.menu import product_sales
 
-PURCHASE_SLACK = "1.15"
+PURCHASE_SLACK = Decimal("1.15")
 # The days of cover shown for an ingredient that nothing uses up.
 ENDLESS_COVER_DAYS = 999
 
 
-def ingredient_use(orders: DataFrame, items: DataFrame, rules: DataFrame, recipes: DataFrame, clock: Clock) -> DataFrame:
+def ingredient_use(
+    orders: DataFrame, items: DataFrame, rules: DataFrame, recipes: DataFrame, clock: Clock
+) -> DataFrame:
     """How much of each ingredient the last 28 days ``used``, with the trend to project it by."""
     used = (
         product_sales(orders, items, rules, clock.rolling(RECENT_DAYS))
         .join(recipes, "product")
         .groupBy("ingredient", "uom")
-        .agg(*named(used="sum(qty * quantity)"))
+        .agg(F.sum(col("qty") * col("quantity")).alias("used"))
     )
     return with_totals(used, rolling_trend(orders, clock))
 
 
-def _per_day(amount: str, divisor: int = 1) -> str:
-    return quotient(amount, f"{RECENT_DAYS * divisor} * trend_down", MONEY_SUM)
+def _per_day(used: Column) -> Column:
+    """An amount of the last 28 days as a daily one, projected by the trend."""
+    return quotient(used * col("trend_up"), col("trend_down") * RECENT_DAYS, MONEY_SUM)
 
 
 def ingredient_needs(use: DataFrame) -> DataFrame:
     """Next week's ``need`` per ingredient, and what to buy with slack; pieces are rounded up."""
-    with_slack = f"need * {PURCHASE_SLACK}"
-    return use.selectExpr(
-        "ingredient",
-        "uom",
-        f"{_per_day('7 * used * trend_up')} AS need",
-        f"CAST(if(uom = 'kg', {with_slack}, ceil({with_slack})) AS {MONEY_SUM}) AS need_with_slack",
-    )
+    with_slack = col("need") * PURCHASE_SLACK
+    to_buy = F.when(col("uom") == "kg", with_slack).otherwise(F.ceil(with_slack)).cast(MONEY_SUM)
+    needs = use.select("ingredient", "uom", _per_day(col("used") * 7).alias("need"))
+    return needs.withColumn("need_with_slack", to_buy)
 
 
 def recipe_coverage(
     orders: DataFrame, items: DataFrame, rules: DataFrame, recipes: DataFrame, clock: Clock, k: int = 8
 ) -> DataFrame:
     """One row: the share of recent units that have a recipe, and the ``k`` best sellers without one."""
-    with_recipe = recipes.selectExpr("product", "true AS covered").distinct()
+    with_recipe = recipes.select("product", F.lit(True).alias("covered")).distinct()
     products = product_sales(orders, items, rules, clock.rolling(RECENT_DAYS)).join(with_recipe, "product", "left")
-    units = products.agg(
-        *named(units="coalesce(sum(qty), 0)", covered_units="coalesce(sum(qty) FILTER (WHERE covered), 0)")
-    ).selectExpr("*", f"int({quotient_or_zero('100 * covered_units', 'units', WHOLE)}) AS pct")
-    gaps = top(products.where("covered IS NULL AND product IS NOT NULL"), k, largest("qty", "product"))
-    return side_by_side([units, gaps.agg(*named(missing=ranked_list("display_name", "qty")))])
+    units, covered = sum_or_zero("qty"), sum_or_zero("qty", col("covered"))
+    share = named(units=units, covered_units=covered, pct=quotient_or_zero(covered * 100, units, WHOLE).cast("int"))
+    gaps = top(products.where(F.isnull("covered") & F.isnotnull("display_name")), k, largest("qty", "product"))
+    return side_by_side([products.agg(*share), gaps.agg(ranked_list("display_name", "qty").alias("missing"))])
 
 
 def stock_plan(
@@ -68,44 +73,50 @@ def stock_plan(
     known = with_rule(use, rules, "ingredient_supplier", "ingredient", "supplier_name")
     known = with_setting(known, settings, "stock", "ingredient", "on_hand")
     known = with_setting(known, settings, "ingredient_cost", "ingredient", "unit_cost")
-    need_x100 = f"used * trend_up * {cover_days * (100 + safety_pct)}"
-    stock_x100 = f"coalesce(on_hand, 0) * trend_down * {100 * RECENT_DAYS}"
-    return known.selectExpr(
-        "ingredient",
-        "uom",
-        "supplier_name",
-        f"{_per_day('used * trend_up')} AS daily_use",
-        f"{_per_day(need_x100, 100)} AS need",
-        "on_hand",
-        f"{_per_day(f'if(on_hand IS NULL, {need_x100}, greatest({need_x100} - {stock_x100}, 0))', 100)} AS buy",
-        "unit_cost",
-        f"{_per_day('used * unit_cost * trend_up')} AS daily_cost",
-        f"{_per_day('coalesce(sum(used * unit_cost) OVER (), 0) * trend_up')} AS total_daily_cost",
-        "count_if(unit_cost IS NULL) OVER () AS uncosted",
+
+    # Need and shortfall are fractions over this divisor until they are rounded.
+    divisor = col("trend_down") * (RECENT_DAYS * 100)
+    need = col("used") * col("trend_up") * (cover_days * (100 + safety_pct))
+    shortfall = F.when(F.isnull("on_hand"), need).otherwise(F.greatest(need - col("on_hand") * divisor, F.lit(0)))
+    spent = col("used") * col("unit_cost")
+    plan = named(
+        daily_use=_per_day(col("used")),
+        need=quotient(need, divisor, MONEY_SUM),
+        on_hand="on_hand",
+        buy=quotient(shortfall, divisor, MONEY_SUM),
+        unit_cost="unit_cost",
+        daily_cost=_per_day(spent),
+        total_daily_cost=_per_day(F.zeroifnull(F.sum(spent).over(whole_result()))),
+        uncosted=F.count_if(F.isnull("unit_cost")).over(whole_result()),
     )
+    return known.select("ingredient", "uom", "supplier_name", *plan)
 
 
 def critical_stock(plan: DataFrame, days: int = 3, k: int = 10) -> DataFrame:
     """The ``k`` 'critical' ingredients that run out first within ``days``, and ``k`` with 'unknown' stock."""
-    cover = f"CASE WHEN daily_use > 0 THEN {ratio('on_hand', 'daily_use')} WHEN on_hand IS NOT NULL THEN {ENDLESS_COVER_DAYS} END"
-    state = f"CASE WHEN on_hand IS NULL THEN 'unknown' WHEN cover_days < {days} THEN 'critical' END"
-    flagged = plan.selectExpr("*", f"{cover} AS cover_days", f"{state} AS state").where("state IS NOT NULL")
+    uncounted = F.isnull("on_hand")
+    cover = F.when(col("daily_use") > 0, ratio("on_hand", "daily_use")).when(~uncounted, ENDLESS_COVER_DAYS)
+    state = first_label({"unknown": uncounted, "critical": cover < days})
+    flagged = plan.withColumns({"cover_days": cover, "state": state}).where(F.isnotnull("state"))
     # Uncounted ingredients have no cover to rank by: weighed goods come first, then the most used.
-    uncounted_order = F.expr("if(on_hand IS NULL, struct(uom <> 'kg', -daily_use), NULL)")
-    ranked = top_per(flagged, ["state"], k, [F.asc("cover_days"), uncounted_order, F.asc("ingredient"), F.asc("uom")])
-    return ranked.selectExpr("state", "rank", "ingredient", "uom", "daily_use", "on_hand", "cover_days")
+    among_uncounted = F.when(uncounted, F.struct(col("uom") != "kg", F.negative("daily_use")))
+    ranked = top_per(flagged, ["state"], k, [col("cover_days"), among_uncounted, col("ingredient"), col("uom")])
+    return ranked.select("state", "rank", "ingredient", "uom", "daily_use", "on_hand", "cover_days")
 
 
 def purchase_orders(plan: DataFrame, schedule: DataFrame) -> DataFrame:
     """One costed order per supplier, with its dates from the payables ``schedule``."""
     lines = named(
-        order_lines="count(*)", uncosted_lines="count_if(unit_cost IS NULL)", amount=money_sum("buy * unit_cost")
+        order_lines=F.count("*"),
+        uncosted_lines=F.count_if(F.isnull("unit_cost")),
+        amount=money_sum(col("buy") * col("unit_cost")),
     )
-    terms = schedule.selectExpr("supplier_name", "delivery_date", "due_date", "amount AS budget")
+    terms = schedule.select("supplier_name", "delivery_date", "due_date", col("amount").alias("budget"))
     return (
-        plan.where("buy > 0")
+        plan.where(col("buy") > 0)
         .groupBy("supplier_name")
         .agg(*lines)
         .join(terms, "supplier_name", "left")
-        .selectExpr("* EXCEPT (budget)", "amount > budget AS over_budget")
+        .withColumn("over_budget", col("amount") > col("budget"))
+        .drop("budget")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.clock import Clock
@@ -52,6 +54,20 @@ def delivery_points(
     return delivery.delivery_points(*scoped(Warehouse(spark, source), scope), report_period(clock, days, min_days=7), k)
 
 
+def delivery_density(
+    spark: SparkSession,
+    source: str,
+    *,
+    clock: Clock = CLOCK,
+    scope: Scope = WHOLE_GROUP,
+    days: int = 90,
+    cell_degrees: Decimal = Decimal("0.002"),
+) -> DataFrame:
+    """The map's heat layer over all located deliveries: orders, revenue and customers per square."""
+    period = report_period(clock, days, min_days=7)
+    return delivery.delivery_density(*scoped(Warehouse(spark, source), scope), period, cell_degrees)
+
+
 def top_region_share(
     spark: SparkSession, source: str, *, clock: Clock = CLOCK, scope: Scope = WHOLE_GROUP, days: int = 90
 ) -> DataFrame:

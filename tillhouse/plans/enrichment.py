@@ -1,6 +1,6 @@
 """Jobs that recompute one derived column over all stored orders, and the checks that go with them.
 
-Each publishes the orders with every other column unchanged, and a table of counts to review.
+Each writes only the orders whose value changes, and publishes a ``*_counts`` table to review.
 """
 
 from __future__ import annotations
@@ -12,48 +12,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.clock import Clock
 from tillhouse.operators import enrichment, feed_a, region_mining, region_model
-from tillhouse.operators.filters import DELIVERY
+from tillhouse.operators.events import Part
+from tillhouse.operators.filters import is_delivery
 from tillhouse.operators.order_merge import ADDRESS
 from tillhouse.plans.defaults import BRAND_SITES, CLOCK
 from tillhouse.plans.loading import screen, select_events
-from tillhouse.sources.files import spread
 from tillhouse.sources.warehouse import Commit, Warehouse
 
 
-def _publish(commit: Commit, enriched: DataFrame, column: str, shown: Sequence[str], counted: str = "true") -> DataFrame:
-    """Publish the orders, the ``shown`` columns per order, and counts per ``column``; return the second."""
-    kept = dict.fromkeys([*commit.warehouse["food_orders"].columns, column])
-    commit.replace("food_orders", enriched.selectExpr(*kept))
-    commit.replace(f"order_{column}s", enriched.selectExpr("order_id", *shown, "order_type", "total"))
-    assigned = commit.written(f"order_{column}s")
-    commit.replace(f"{column}_counts", enrichment.orders_per(assigned.where(counted), column))
-    return assigned.selectExpr("order_id", *shown)
+def _update_orders(commit: Commit, enriched: DataFrame, changed: str) -> None:
+    commit.upsert("food_orders", enriched.where(changed).drop(changed, "matched_pattern"), ["order_id"])
 
 
 def address_backfill(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Fill each order's neighbourhood, coordinates and address text from its newest logged address."""
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        snapshots = screen(commit, select_events(tables["feed_events"], feed_a.FEEDS), ["address"])
-        located = enrichment.refresh_addresses(tables["food_orders"], snapshots)
-        return _publish(commit, located, "neighborhood", ["refreshed", *ADDRESS], counted=DELIVERY)
+        snapshots = screen(commit, select_events(tables["feed_events"], feed_a.FEEDS), Part.ADDRESS, feeds=feed_a.FEEDS)
+        commit.replace("logged_addresses", enrichment.newest_addresses(snapshots))
+        orders = enrichment.refresh_addresses(tables["food_orders"], commit.written("logged_addresses"))
+        _update_orders(commit, orders, changed="refreshed")
+        commit.replace("neighborhood_counts", enrichment.orders_per(orders.where(is_delivery()), "neighborhood"))
+    return orders.select("order_id", "refreshed", *ADDRESS)
 
 
 def region_reclassify(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Classify every stored address by the current region rules, replacing earlier regions."""
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        classified = enrichment.classify_regions(tables["food_orders"], tables["lookup_rules"])
-        return _publish(commit, classified, "region", ["region", "matched_pattern"], counted=DELIVERY)
+        orders = enrichment.reclassify_regions(tables["food_orders"], tables["lookup_rules"])
+        _update_orders(commit, orders, changed="changed")
+        commit.replace("region_counts", enrichment.orders_per(orders.where(is_delivery()), "region"))
+    return orders.select("order_id", "region", "matched_pattern")
 
 
 def brand_reclassify(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Assign every order to a brand from the names of its items."""
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        winners = commit.stage(enrichment.brand_rules_won(tables["order_items"], tables["lookup_rules"]))
-        classified = enrichment.classify_brands(tables["food_orders"], winners, tables["stores"])
-        return _publish(commit, classified, "brand", ["brand", "matched_pattern", "changed"])
+        commit.replace("brand_matches", enrichment.brand_matches(tables["order_items"], tables["lookup_rules"]))
+        orders = enrichment.classify_brands(tables["food_orders"], commit.written("brand_matches"), tables["stores"])
+        _update_orders(commit, orders, changed="changed")
+        commit.replace("brand_counts", enrichment.orders_per(orders, "brand"))
+    return orders.select("order_id", "brand", "matched_pattern", "changed")
 
 
 def site_backfill(
@@ -67,8 +68,10 @@ def site_backfill(
     """Give a site to orders that were loaded without one, from their brand or their store."""
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        filled = enrichment.fill_sites(tables["food_orders"], tables["stores"], brand_sites, store_codes)
-        return _publish(commit, filled, "site", ["site", "filled"])
+        orders = enrichment.fill_sites(tables["food_orders"], tables["stores"], brand_sites, store_codes)
+        _update_orders(commit, orders, changed="filled")
+        commit.replace("site_counts", enrichment.orders_per(orders, "site"))
+    return orders.select("order_id", "site", "filled")
 
 
 def unmatched_addresses(spark: SparkSession, source: str, *, k: int = 25) -> DataFrame:
@@ -80,7 +83,7 @@ def canonical_products(spark: SparkSession, source: str) -> DataFrame:
     """Every sold line with the product that its free-text name stands for, less hidden products."""
     items, rules, settings = Warehouse(spark, source).read("order_items", "lookup_rules", "shop_settings")
     visible = enrichment.drop_hidden(enrichment.with_product(items, rules), settings)
-    return visible.selectExpr("item_id", "order_id", "product", "aliased")
+    return visible.select("item_id", "order_id", "product", "aliased")
 
 
 def enrichment_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -103,6 +106,5 @@ def region_suggestion_model(
     spark: SparkSession, source: str, *, clock: Clock = CLOCK, held_out_days: int = 30
 ) -> DataFrame:
     """Suggest regions from coordinates. The last whole UTC days are held out, to show how often it is right."""
-    trained_before = datetime.combine(clock.earlier(held_out_days).as_of.date(), time(), UTC)
-    orders, rules = Warehouse(spark, source).read("food_orders", "lookup_rules")
-    return region_model.suggest_regions(spread(orders), rules, trained_before)
+    trained_before = datetime.combine(clock.days_ago(held_out_days).date(), time(), UTC)
+    return region_model.suggest_regions(*Warehouse(spark, source).read("food_orders", "lookup_rules"), trained_before)

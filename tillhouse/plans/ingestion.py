@@ -6,26 +6,29 @@ Loads also leave ``load_report``, their counts per store. Running a job again ch
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from tillhouse.clock import Clock, Period
+from tillhouse.functions.columns import first_label, named
 from tillhouse.functions.numbers import MONEY_SUM
-from tillhouse.functions.sql import one_of
 from tillhouse.operators import customer_merge as customers
-from tillhouse.operators import enrichment, events, feed_a, feed_b, order_merge, posts, sales
-from tillhouse.operators.events import ORDER_KEY
-from tillhouse.plans import loading
+from tillhouse.operators import enrichment, events, feed_a, feed_b, order_merge, posts, sales, settings
+from tillhouse.operators.events import LIVE_ORDER_FEEDS, ORDER_KEY, Part
+from tillhouse.operators.numbering import highest_ids
 from tillhouse.plans.arguments import among, in_range
 from tillhouse.plans.defaults import BRAND_SITES, CLOCK
-from tillhouse.plans.loading import LAST_LOAD, Load, OrderBook, screen, select_events
+from tillhouse.plans.loading import LAST_LOAD, Load, screen, select_events
 from tillhouse.sources.event_log import read_events
-from tillhouse.sources.warehouse import Warehouse, upserted
+from tillhouse.sources.warehouse import Warehouse
 
 DAYS_PER_MONTH = 30
 MAX_MONTHS = 1_200
-RELOAD_PARTS = {"sales": [feed_b.SALE], "items": [feed_b.ITEM_LIST], "both": feed_b.FEEDS}
+RELOAD_PARTS = {"sales": (feed_b.SALE,), "items": (feed_b.ITEM_LIST,), "both": feed_b.FEEDS}
 
 _ORDER_COLUMNS = [
     *ORDER_KEY,
@@ -47,12 +50,13 @@ _ORDER_COLUMNS = [
 
 def _sync(tables: Warehouse, feeds: tuple[str, ...], store: str | None) -> Warehouse:
     with tables.commit() as commit:
-        loading.apply(commit, screen(commit, select_events(tables["feed_events"], feeds, store)), feeds)
+        load = Load(commit, feeds)
+        load.run(load.screen(select_events(tables["feed_events"], feeds, store)))
     return tables
 
 
 def _orders_with_customer(tables: Warehouse) -> DataFrame:
-    source_ids = tables["diners"].selectExpr("customer_id", "source_customer_id")
+    source_ids = tables["diners"].select("customer_id", "source_customer_id")
     return tables["food_orders"].join(source_ids, "customer_id", "left")
 
 
@@ -63,7 +67,7 @@ def _last_months(clock: Clock, months: int) -> Period:
 def feed_a_sync(spark: SparkSession, source: str, target: str | None = None, *, store: str | None = None) -> DataFrame:
     """Upsert polled feed A orders with their items and customers, and return all orders afterwards."""
     tables = _sync(Warehouse.for_job(spark, source, target), (feed_a.LIVE,), store)
-    return _orders_with_customer(tables).selectExpr(*_ORDER_COLUMNS, "site")
+    return _orders_with_customer(tables).select(*_ORDER_COLUMNS, "site")
 
 
 def feed_a_item_replace(
@@ -74,10 +78,9 @@ def feed_a_item_replace(
     The orders are upserted in the same commit, so that no item is left without its order.
     """
     tables = _sync(Warehouse.for_job(spark, source, target), (feed_a.LIVE,), store)
-    polled = tables[LAST_LOAD].selectExpr("order_id", "true AS polled")
-    orders = tables["food_orders"].join(polled, "order_id", "left")
-    return order_merge.with_item_totals(orders, tables["order_items"]).selectExpr(
-        *ORDER_KEY, "polled IS NOT NULL AS replaced", "item_rows", "units", "item_total", "addon_rows"
+    orders = tables["food_orders"].join(tables[LAST_LOAD].select("order_id", "is_new"), "order_id", "left")
+    return order_merge.with_item_totals(orders, tables["order_items"]).select(
+        *ORDER_KEY, F.isnotnull("is_new").alias("replaced"), "item_rows", "units", "item_total", "addon_rows"
     )
 
 
@@ -91,20 +94,19 @@ def feed_a_backfill(
     store: str | None = None,
 ) -> DataFrame:
     """Import the feed A orders of the last 30-day ``months`` that are not stored yet, and return them."""
-    window = _last_months(clock, months)
+    window, feeds = _last_months(clock, months), (feed_a.HISTORY,)
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        history = screen(commit, select_events(tables["feed_events"], [feed_a.HISTORY], store))
-        loading.apply(commit, history.where(window.holds()), [feed_a.HISTORY])
-    return tables[LAST_LOAD].selectExpr(
-        *_ORDER_COLUMNS, "bigint(size(items)) AS item_rows", "bigint(size(flatten(items.addons))) AS addon_rows"
-    )
+        load = Load(commit, feeds)
+        load.run(load.screen(select_events(tables["feed_events"], feeds, store)).where(window.holds()))
+    sizes = named(item_rows=F.size("items").cast("bigint"), addon_rows=F.size(F.flatten("items.addons")).cast("bigint"))
+    return tables[LAST_LOAD].select(*_ORDER_COLUMNS, *sizes)
 
 
 def feed_b_sync(spark: SparkSession, source: str, target: str | None = None, *, store: str | None = None) -> DataFrame:
     """Upsert feed B sales and their customers, attach missing items, and return all orders afterwards."""
     tables = _sync(Warehouse.for_job(spark, source, target), feed_b.FEEDS, store)
-    return _orders_with_customer(tables).selectExpr(*_ORDER_COLUMNS, "site", "neighborhood")
+    return _orders_with_customer(tables).select(*_ORDER_COLUMNS, "site", "neighborhood")
 
 
 def feed_b_item_attach(
@@ -115,14 +117,14 @@ def feed_b_item_attach(
     The sales are upserted in the same commit, so that no item is left without its order.
     """
     tables = _sync(Warehouse.for_job(spark, source, target), feed_b.FEEDS, store)
-    return events.item_rows(tables[LAST_LOAD], *ORDER_KEY).selectExpr(
+    return events.item_rows(tables[LAST_LOAD], *ORDER_KEY).select(
         *ORDER_KEY,
-        "int(item_path) AS item_position",
+        col("item_path").cast("int").alias("item_position"),
         "source_item_id",
         "item_name",
         "quantity",
         "unit_price",
-        f"CAST(quantity * unit_price AS {MONEY_SUM}) AS total",
+        (col("quantity") * col("unit_price")).cast(MONEY_SUM).alias("total"),
     )
 
 
@@ -147,20 +149,24 @@ def feed_b_range_reload(
     feeds = RELOAD_PARTS[among("part", part, RELOAD_PARTS)]
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        snapshots = screen(commit, select_events(tables["feed_events"], feed_b.FEEDS, store))
-        in_window = snapshots.where(f"feed = '{feed_b.SALE}' AND {window.holds()}")
-        their_lists = order_merge.named_by(snapshots.where(f"feed = '{feed_b.ITEM_LIST}'"), in_window)
-        commit.replace("reloaded_orders", in_window.selectExpr(*ORDER_KEY).distinct())
-        loading.apply(commit, in_window.unionByName(their_lists).where(one_of("feed", feeds)), feeds)
+        load = Load(commit, feed_b.FEEDS)
+        snapshots = load.screen(select_events(tables["feed_events"], feed_b.FEEDS, store))
+        in_window = snapshots.where((col("feed") == feed_b.SALE) & window.holds())
+        their_lists = events.named_by(snapshots.where(col("feed") == feed_b.ITEM_LIST), in_window)
+        commit.replace("reloaded_orders", in_window.select(*ORDER_KEY).distinct())
+        load.run(commit.stage(in_window.unionByName(their_lists).where(events.from_feeds(feeds))))
+    return _reloaded_orders(tables)
+
 
-    loaded = tables[LAST_LOAD].selectExpr("order_id", "is_new", "items IS NOT NULL AS refilled")
+def _reloaded_orders(tables: Warehouse) -> DataFrame:
+    loaded = tables[LAST_LOAD].select("order_id", "is_new", "new_items")
     orders = tables["food_orders"].join(tables["reloaded_orders"], ORDER_KEY, "left_semi")
     items = tables["order_items"].join(orders, "order_id", "left_semi")
-    return order_merge.with_item_totals(orders.join(loaded, "order_id", "left"), items).selectExpr(
+    return order_merge.with_item_totals(orders.join(loaded, "order_id", "left"), items).select(
         *ORDER_KEY,
-        "is_new IS TRUE AS is_new",
+        col("is_new").eqNullSafe(True).alias("is_new"),
         *order_merge.OUTCOME,
-        "CASE WHEN refilled THEN 'loaded' WHEN item_rows > 0 THEN 'stored' ELSE 'none' END AS items_from",
+        first_label({"loaded": col("new_items") > 0, "stored": col("item_rows") > 0}, "none").alias("items_from"),
         "item_rows",
         "item_total",
     )
@@ -169,94 +175,110 @@ def feed_b_range_reload(
 def customer_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge both feeds' contact details into ``diners``, and publish ``customers`` with order totals."""
     tables = Warehouse.for_job(spark, source, target)
-    orders = tables["food_orders"]
+    orders, diners = tables.read("food_orders", "diners")
     with tables.commit() as commit:
-        live = select_events(tables["feed_events"], events.LIVE_ORDER_FEEDS)
-        snapshots = screen(commit, live, customers.ORDER_END_COLUMNS)
-        ends = commit.stage(customers.with_is_new(customers.order_ends(snapshots), order_merge.named_by(orders, snapshots)))
-        contacts = customers.contacts(snapshots, ends.where("is_new").selectExpr("store_id", "first.*"))
-        changed = commit.stage(customers.changed_customers(contacts, tables["diners"], orders))
+        highest = commit.meanwhile(highest_ids, ["customer_id"], orders, diners)
+        snapshots = screen(commit, select_events(tables["feed_events"], LIVE_ORDER_FEEDS), Part.CUSTOMER)
+        live = commit.stage(customers.live_orders(snapshots, orders))
+        contacts = customers.contacts(snapshots, live.where("is_new"))
+        changed = customers.changed_customers(contacts, diners, highest.result().customer_id)
         commit.upsert("diners", changed, ["customer_id"])
-        everyone = upserted(tables["diners"], changed, ["customer_id"])
-        commit.replace("customers", customers.customers_with_totals(everyone, orders, ends))
+        live = customers.with_customer_ids(live, commit.new_rows("diners"))
+        commit.replace("customers", customers.customers_with_totals(commit.written("diners"), orders, live))
     return tables["customers"]
 
 
 def ingest_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Split landed events into ``sound_events`` and ``quarantine``, and return the latter."""
     tables = Warehouse.for_job(spark, source, target)
-    landed = select_events(tables["feed_events"])
+    landed = tables["feed_events"]
     with tables.commit() as commit:
-        commit.upsert("quarantine", events.rejected(events.snapshots(landed, tables["stores"], [])), ["event_id"])
-        commit.replace("sound_events", landed.join(commit.written("quarantine"), "event_id", "left_anti"))
+        checked = events.snapshots(select_events(landed), tables["stores"])
+        commit.upsert("quarantine", events.rejected(checked), ["event_id"])
+        commit.replace("sound_events", landed.join(commit.new_rows("quarantine"), "event_id", "left_anti"))
     return tables["quarantine"]
 
 
 def ingest_audit(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Count per store and feed the events that a load would insert, update, skip or reject."""
     tables = Warehouse.for_job(spark, source, target)
-    snapshots = events.snapshots(select_events(tables["feed_events"]), tables["stores"], [])
-    tables.publish(ingest_audit=events.audit(snapshots, tables["food_orders"]))
+    with tables.commit() as commit:
+        checked = events.snapshots(select_events(tables["feed_events"]), tables["stores"])
+        commit.replace("ingest_audit", events.audit(commit.stage(checked.drop("payload")), tables["food_orders"]))
     return tables["ingest_audit"]
 
 
 def _items_of_every_version(tables: Warehouse, feeds: tuple[str, ...]) -> DataFrame:
     """The items of each sound event, repeated rows counting once."""
-    landed = tables["feed_events"].where(one_of("feed", feeds)).distinct()
-    return events.item_rows(events.sound(events.snapshots(landed, tables["stores"], ["items"])), "event_id", *ORDER_KEY)
+    landed = tables["feed_events"].where(events.from_feeds(feeds)).distinct()
+    snapshots = events.snapshots(landed, tables["stores"], Part.ITEMS, feeds=feeds)
+    return events.item_rows(events.sound(snapshots), "event_id", *ORDER_KEY)
 
 
 def combo_tree_flatten(spark: SparkSession, source: str) -> DataFrame:
     """One row per item of every feed A event, at any depth of its combos."""
+    details = ["source_item_id", "item_name", "category", "quantity", "unit_price", "total"]
     items = _items_of_every_version(Warehouse(spark, source), feed_a.FEEDS)
-    return items.selectExpr("event_id", "item_path", "depth", "* EXCEPT (event_id, item_path, depth, addons)")
+    return items.select("event_id", "item_path", "depth", *ORDER_KEY, *details)
 
 
 def order_addons_extract(spark: SparkSession, source: str) -> DataFrame:
     """One row per item option of every event, from both feeds."""
     items = _items_of_every_version(Warehouse(spark, source), (*feed_a.FEEDS, feed_b.ITEM_LIST))
-    return events.addon_rows(items, "event_id", "item_path", *ORDER_KEY).selectExpr(
-        "event_id", "item_path", "addon_position", *ORDER_KEY, "addon_name", "quantity", "price"
-    )
+    addons = items.select("event_id", "item_path", *ORDER_KEY, F.inline("addons"))
+    return addons.select("event_id", "item_path", "addon_position", *ORDER_KEY, "addon_name", "quantity", "price")
 
 
-def warehouse_rebuild(spark: SparkSession, source: str, target: str | None = None, *, log: str | None = None) -> DataFrame:
+def warehouse_rebuild(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    log: str | None = None,
+    brand_sites: Mapping[str, str] = BRAND_SITES,
+) -> DataFrame:
     """Rebuild the fact tables of both feeds from the raw ``log`` alone, and return the orders.
 
     Without ``log``, the source's ``feed_events`` are the log.
     """
     tables = Warehouse.for_job(spark, source, target)
     landed = tables["feed_events"] if log is None else read_events(spark, log)
-    nothing = OrderBook.empty(spark)
     with tables.commit() as commit:
-        snapshots = screen(commit, select_events(landed))
-        matched = nothing.match(snapshots, order_merge.FROM_LOG)
-        Load(commit, nothing, snapshots, matched, order_merge.FROM_LOG).rewrite(None, BRAND_SITES)
-    return order_merge.with_item_totals(tables["food_orders"], tables["order_items"]).selectExpr(
-        *ORDER_KEY, "created_at", "status", "total", "item_rows", "brand", "region"
-    )
+        load = Load(commit, replay=order_merge.Replay.FROM_LOG)
+        load.run(load.screen(select_events(landed)), brand_sites)
+    item_rows = tables[LAST_LOAD].select("order_id", F.zeroifnull("new_items").cast("bigint").alias("item_rows"))
+    orders = tables["food_orders"].join(item_rows, "order_id")
+    return orders.select(*ORDER_KEY, "created_at", "status", "total", "item_rows", "brand", "region")
 
 
 def nightly_refresh(
-    spark: SparkSession, source: str, target: str | None = None, *, clock: Clock = CLOCK, months: int = 12
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    clock: Clock = CLOCK,
+    months: int = 12,
+    brand_sites: Mapping[str, str] = BRAND_SITES,
 ) -> DataFrame:
     """Load history and both live feeds, reclassify all orders, merge settings, and return daily brand sales.
 
-    Since every order is reclassified, the fact tables are rewritten whole, which also absorbs the
-    patches of the day's loads.
+    Since every order is reclassified, that table is written whole and partitioned by month. Items,
+    add-ons and customers only get their changed rows.
     """
-    recent_or_live = f"feed <> '{feed_a.HISTORY}' OR {_last_months(clock, months).holds()}"
+    recent_or_live = (col("feed") != feed_a.HISTORY) | _last_months(clock, months).holds()
     tables = Warehouse.for_job(spark, source, target)
-    stored = OrderBook.of(tables)
     with tables.commit() as commit:
-        changes = posts.setting_changes(tables["api_posts"])
-        commit.replace("shop_settings", posts.merge_settings(tables["shop_settings"], changes))
-        commit.replace("rejected_settings", posts.rejects(changes))
-
-        snapshots = screen(commit, select_events(tables["feed_events"]))
-        matched = stored.match(snapshots.where(recent_or_live), order_merge.FEED_BY_FEED)
-        Load(commit, stored, snapshots, matched, order_merge.FEED_BY_FEED).rewrite(snapshots, BRAND_SITES)
-
-        refreshed = (commit.written(name) for name in ("food_orders", "order_items", "shop_settings"))
+        posted = settings.setting_changes(tables["api_posts"])
+        commit.replace("shop_settings", settings.merge_settings(tables["shop_settings"], posted))
+        commit.replace("rejected_settings", posts.rejects(posted))
+
+        load = Load(commit, replay=order_merge.Replay.FEED_BY_FEED)
+        snapshots = load.screen(select_events(tables["feed_events"]))
+        commit.replace("logged_addresses", enrichment.newest_addresses(snapshots))
+        loaded = snapshots.where(recent_or_live)
+        changes = load.apply(loaded, load.match(loaded))
+        load.rewrite_orders(changes, commit.written("logged_addresses"), brand_sites)
+
+        refreshed = map(commit.written, ("food_orders", "order_items", "shop_settings"))
         commit.replace("daily_brand_sales", sales.daily_brand_sales(*refreshed, clock))
     return tables["daily_brand_sales"]

@@ -1,140 +1,122 @@
-"""The steps that every load of feed events shares, in batch or in a stream.
-
-``screen`` parses the events once, ``OrderBook.match`` reduces them to one digest per order,
-``Load`` works out the changed rows, and its ``upsert`` or ``rewrite`` publishes them.
-"""
+"""The steps that every load of feed events shares, in batch or in a stream."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from tillhouse.functions.sql import derived, literal, one_of
 from tillhouse.operators import customer_merge, enrichment, events, feed_b, order_merge
+from tillhouse.operators.events import ALL_FEEDS, Part
 from tillhouse.operators.filters import items_of
-from tillhouse.operators.numbering import with_new_ids
-from tillhouse.operators.order_merge import LIVE, Replay
+from tillhouse.operators.numbering import highest_ids
+from tillhouse.operators.order_merge import Replay
 from tillhouse.sources import files, schemas
-from tillhouse.sources.warehouse import Commit, Warehouse, upserted
+from tillhouse.sources.warehouse import Commit, upserted
 
 # The orders that the latest load inserted or updated, as ``order_merge.order_changes`` gives them.
 LAST_LOAD = "last_load"
-_LAST_CUSTOMERS = "last_load_customers"
+WHOLE_ORDER = (Part.CUSTOMER, Part.DETAILS, Part.ADDRESS, Part.ITEMS)
+
+_FACT_TABLES = ("food_orders", "order_items", "diners")
 
 
-def select_events(landed: DataFrame, feeds: Sequence[str] | None = None, store: str | None = None) -> DataFrame:
+def select_events(landed: DataFrame, feeds: tuple[str, ...] | None = None, store: str | None = None) -> DataFrame:
     """The events of some feeds and of one store code, ready for parsing on all cores."""
     if feeds is not None:
-        landed = landed.where(one_of("feed", feeds))
+        landed = landed.where(events.from_feeds(feeds))
     if store is not None:
-        landed = landed.where(f"store_code = {literal(store)}")
+        landed = landed.where(col("store_code") == store)
     return files.spread(landed)
 
 
-def screen(commit: Commit, landed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Parse events once, quarantine the unsound ones, and return snapshots of the sound ones.
-
-    ``columns`` names the order columns that the caller needs; by default all, with codes translated.
-    """
-    parsed = events.snapshots(landed, commit.warehouse["stores"], columns)
-    if columns is None:
+def screen(commit: Commit, landed: DataFrame, *parts: Part, feeds: tuple[str, ...] = ALL_FEEDS) -> DataFrame:
+    """Parse events once, quarantine the unsound ones, and return snapshots of the sound ones."""
+    parsed = events.snapshots(landed, commit.warehouse["stores"], *parts, feeds=feeds)
+    if Part.DETAILS in parts and feed_b.SALE in feeds:
         parsed = feed_b.translate_codes(parsed, commit.warehouse["lookup_rules"])
-    staged = commit.stage(parsed.withColumns(derived(payload="if(reason IS NULL, NULL, payload)")))
+    staged = commit.stage(parsed.withColumn("payload", F.when(F.isnotnull("reason"), col("payload"))))
     commit.upsert("quarantine", events.rejected(staged), ["event_id"])
     return events.sound(staged)
 
 
-class OrderBook(NamedTuple):
-    """The stored fact tables that a load starts from."""
-
-    food_orders: DataFrame
-    order_items: DataFrame
-    diners: DataFrame
-
-    @classmethod
-    def of(cls, tables: Warehouse) -> OrderBook:
-        return cls(*tables.read(*cls._fields))
-
-    @classmethod
-    def empty(cls, spark: SparkSession) -> OrderBook:
-        return cls(*(files.empty_table(spark, schemas.TABLES[name]) for name in cls._fields))
-
-    def match(
-        self, snapshots: DataFrame, replay: Replay = LIVE, earlier: DataFrame | None = None, item_lists: bool = True
-    ) -> DataFrame:
-        """The digests of the snapshots, each with its stored order.
-
-        Only feed B item lists ask whether an order has items, so without them that scan is saved.
-        """
-        orders = order_merge.stored_orders_named(self.food_orders, snapshots)
-        items = items_of(orders, self.order_items) if item_lists else self.order_items.limit(0)
-        return order_merge.match_stored(order_merge.digests(snapshots, replay, earlier), orders, items)
+class Load:
+    """One load of ``feeds`` into the fact tables.
 
+    ``screen`` parses the events, ``match`` reduces them to one digest per order, ``apply`` writes
+    the items, add-ons and customers that change, and ``upsert_orders`` or ``rewrite_orders`` then
+    writes the orders. A replay ``FROM_LOG`` starts from empty tables instead of the stored ones.
+    """
 
-class Load:
-    """The rows that matched digests change. Making one records the load and its counts in the commit."""
-
-    def __init__(
-        self, commit: Commit, stored: OrderBook, snapshots: DataFrame, matched: DataFrame, replay: Replay = LIVE
-    ) -> None:
-        self._commit, self._stored = commit, stored
-        self._stores, self._rules = commit.warehouse.read("stores", "lookup_rules")
-        changes = order_merge.order_changes(matched, self._stores, replay)
-        # New ids also avoid those of orphaned items, which would otherwise join a new order.
-        taken = [stored.food_orders, stored.order_items]
-        commit.replace(LAST_LOAD, with_new_ids(changes, "order_id", events.ORDER_KEY, taken))
-        self._changes = commit.written(LAST_LOAD)
-
-        contacts = customer_merge.contacts(snapshots, self._changes.where("is_new"))
-        commit.replace(_LAST_CUSTOMERS, customer_merge.changed_customers(contacts, stored.diners, stored.food_orders))
-        commit.replace("load_report", order_merge.load_report(self._changes))
-        self._items = order_merge.new_items(self._changes, stored.order_items)
-        self._refilled = self._changes.where("items IS NOT NULL")
-
-    def upsert(self, brand_sites: Mapping[str, str] | None = None) -> None:
-        """Classify the changed orders and write only what changed. ``brand_sites`` fills missing sites."""
-        commit = self._commit
-        commit.upsert("order_items", self._items, ["order_id"], self._refilled)
-        if commit.warehouse.find("order_addons") is None:
-            commit.replace("order_addons", order_merge.flat_addons(self._all_items()))
+    def __init__(self, commit: Commit, feeds: tuple[str, ...] = ALL_FEEDS, replay: Replay = Replay.LIVE) -> None:
+        tables = commit.warehouse
+        self._commit, self._feeds, self._replay = commit, feeds, replay
+        self._stores, self._rules = tables.read("stores", "lookup_rules")
+        self._from_scratch = replay is Replay.FROM_LOG
+        self._orders, self._items, self._diners = stored = [
+            files.empty_table(tables.spark, schemas.TABLES[name]) if self._from_scratch else tables[name]
+            for name in _FACT_TABLES
+        ]
+        self._highest_ids = commit.meanwhile(highest_ids, ["order_id", "item_id", "customer_id"], *stored)
+
+    def screen(self, landed: DataFrame) -> DataFrame:
+        """Whole snapshots of the sound events; the others go to quarantine."""
+        return screen(self._commit, landed, *WHOLE_ORDER, feeds=self._feeds)
+
+    def match(self, snapshots: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+        """The digests of the snapshots, folded with any ``earlier`` ones, each with its stored order."""
+        orders, items = order_merge.stored_orders_named(self._orders, snapshots), self._items.limit(0)
+        # Only an item list asks whether its order has items, so other loads are spared that scan.
+        if feed_b.ITEM_LIST in self._feeds and not self._from_scratch:
+            orders = self._commit.stage(orders)
+            items = items_of(orders, self._items)
+        digests = order_merge.digests(snapshots, self._replay, self._feeds, earlier)
+        return order_merge.match_stored(digests, orders, items)
+
+    def apply(self, snapshots: DataFrame, matched: DataFrame) -> DataFrame:
+        """Write everything but the orders, and return the changes for them."""
+        commit, changes = self._commit, order_merge.order_changes(matched, self._stores, self._replay)
+        highest = self._highest_ids.result()
+        commit.replace(LAST_LOAD, order_merge.with_ids(changes, highest))
+        changes = commit.written(LAST_LOAD)
+
+        contacts = customer_merge.contacts(snapshots, changes.where("is_new"))
+        customers = customer_merge.changed_customers(contacts, self._diners, highest.customer_id)
+        self._put("diners", customers, "customer_id")
+        items = order_merge.new_items(changes)
+        self._put("order_items", items, "order_id", cleared=changes.where(col("new_items") == 0))
+        self._put("order_addons", schemas.flat_addons(items), "order_id", cleared=changes.dropna(subset="new_items"))
+        commit.replace("load_report", order_merge.load_report(changes))
+        return changes
+
+    def upsert_orders(self, changes: DataFrame, brand_sites: Mapping[str, str] | None = None) -> None:
+        """Classify and write only the changed orders. ``brand_sites`` fills their missing sites."""
+        names = changes.select("order_id", F.explode("items.item_name").alias("item_name"))
+        kept = items_of(changes.where(F.isnull("new_items")), self._items.select("order_id", "item_name"))
+        orders = enrichment.classify(changes, names.union(kept), self._stores, self._rules, brand_sites)
+        self._put("food_orders", self._as_stored(orders), "order_id")
+
+    def rewrite_orders(self, changes: DataFrame, addresses: DataFrame, brand_sites: Mapping[str, str]) -> None:
+        """Write all orders anew, with their newest ``addresses`` and classified by the current rules."""
+        orders = upserted(self._orders, self._as_stored(changes), ["order_id"])
+        located = enrichment.refresh_addresses(orders, addresses).drop("refreshed")
+        items = self._commit.written("order_items")
+        self._commit.replace("food_orders", enrichment.classify(located, items, self._stores, self._rules, brand_sites))
+
+    def run(self, snapshots: DataFrame, brand_sites: Mapping[str, str] | None = None) -> None:
+        """All steps after ``screen``, writing only what changes."""
+        self.upsert_orders(self.apply(snapshots, self.match(snapshots)), brand_sites)
+
+    def _put(self, name: str, rows: DataFrame, key: str, cleared: DataFrame | None = None) -> None:
+        if self._from_scratch:
+            self._commit.replace(name, rows)
         else:
-            commit.upsert("order_addons", order_merge.flat_addons(self._items), ["order_id"], self._refilled)
-
-        kept = items_of(self._changes.where("items IS NULL"), self._stored.order_items.selectExpr("order_id", "item_name"))
-        names = self._changes.selectExpr("order_id", "explode(items.item_name) AS item_name").union(kept)
-        brands = enrichment.brand_rules_won(names, self._rules)
-        orders = enrichment.classify(self._changes, brands, self._stores, self._rules, brand_sites)
-        commit.upsert("food_orders", self._as_stored(orders), ["order_id"], self._changes)
-        commit.upsert("diners", commit.written(_LAST_CUSTOMERS), ["customer_id"])
-
-    def rewrite(self, addresses: DataFrame | None, brand_sites: Mapping[str, str]) -> None:
-        """Write the fact tables whole, with every order classified anew.
-
-        ``addresses`` are snapshots from which the addresses of all orders are refreshed first.
-        """
-        commit, items = self._commit, self._all_items()
-        commit.replace("order_items", items)
-        commit.replace("order_addons", order_merge.flat_addons(items))
-        brands = enrichment.brand_rules_won(items, self._rules)
-        orders = upserted(self._stored.food_orders, self._as_stored(self._changes), ["order_id"], self._changes)
-        if addresses is not None:
-            orders = enrichment.refresh_addresses(orders, addresses).drop("refreshed")
-        commit.replace("food_orders", enrichment.classify(orders, brands, self._stores, self._rules, brand_sites))
-        commit.replace("diners", upserted(self._stored.diners, commit.written(_LAST_CUSTOMERS), ["customer_id"]))
-
-    def _all_items(self) -> DataFrame:
-        return upserted(self._stored.order_items, self._items, ["order_id"], self._refilled)
+            self._commit.upsert(name, rows, [key], cleared)
 
     def _as_stored(self, changes: DataFrame) -> DataFrame:
         """Changed orders in the columns of the orders table. Waits for their customers to get ids."""
-        orders = customer_merge.with_customer_ids(changes, self._commit.written(_LAST_CUSTOMERS))
-        wanted = dict.fromkeys([*self._stored.food_orders.columns, "region"])
-        return orders.selectExpr(*(column for column in wanted if column in orders.columns))
-
-
-def apply(commit: Commit, snapshots: DataFrame, feeds: Sequence[str]) -> None:
-    """Load sound snapshots of the given feeds into the stored orders, items, add-ons and customers."""
-    stored = OrderBook.of(commit.warehouse)
-    Load(commit, stored, snapshots, stored.match(snapshots, item_lists=feed_b.ITEM_LIST in feeds)).upsert()
+        orders = customer_merge.with_customer_ids(changes, self._commit.new_rows("diners"))
+        wanted = dict.fromkeys([*self._orders.columns, "region", "items_event_id"])
+        return orders.select([column for column in wanted if column in orders.columns])

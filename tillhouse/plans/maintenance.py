@@ -8,11 +8,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.clock import Clock
-from tillhouse.functions.sql import named
-from tillhouse.operators import invoices, posts, recipes
-from tillhouse.operators.lookups import hidden_products
+from tillhouse.functions.columns import named
+from tillhouse.operators import invoices, posts, recipes, settings
+from tillhouse.operators.lookups import hidden_products, product_costs
+from tillhouse.operators.numbering import highest_ids
 from tillhouse.plans.defaults import CLOCK, COMBO_SIDES
 from tillhouse.sources.warehouse import Commit, Warehouse
 
@@ -28,23 +30,19 @@ def settings_upsert(spark: SparkSession, source: str, target: str | None = None)
     """Merge posted costs, fees, tax settings and stock counts into the settings; the last write wins."""
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        changes = posts.setting_changes(tables["api_posts"])
-        _apply(commit, changes, posts.merge_settings, "shop_settings", "rejected_settings")
+        changes = settings.setting_changes(tables["api_posts"])
+        _apply(commit, changes, settings.merge_settings, "shop_settings", "rejected_settings")
     return tables["shop_settings"]
 
 
-def _product_costs(settings: DataFrame) -> DataFrame:
-    return settings.where("kind = 'product_cost'").selectExpr("subject AS product", "amount AS cost", "updated_at")
-
-
 def cost_import(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load product cost sheets over the current costs, and return the cost of every product."""
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        changes = posts.cost_sheet_changes(tables["api_posts"])
-        _apply(commit, changes, posts.merge_settings, "shop_settings", "rejected_costs")
-        costs = _product_costs(commit.written("shop_settings"))
-        commit.replace("cost_import_report", costs.agg(*named(costed_products="count(cost)")))
+        changes = settings.cost_sheet_changes(tables["api_posts"])
+        _apply(commit, changes, settings.merge_settings, "shop_settings", "rejected_costs")
+        costs = product_costs(commit.written("shop_settings"))
+        commit.replace("cost_import_report", costs.agg(F.count("cost").alias("costed_products")))
     return costs
 
 
@@ -52,7 +50,8 @@ def rule_table_merge(spark: SparkSession, source: str, target: str | None = None
     """Merge bulk-loaded rules and posted ingredient-to-supplier links into the rule table."""
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        _apply(commit, posts.rule_changes(tables["api_posts"]), posts.merge_rules, "lookup_rules", "rejected_rules")
+        changes = settings.rule_changes(tables["api_posts"])
+        _apply(commit, changes, settings.merge_rules, "lookup_rules", "rejected_rules")
     return tables["lookup_rules"]
 
 
@@ -60,8 +59,8 @@ def goal_upsert(spark: SparkSession, source: str, target: str | None = None, *,
     """Merge posted monthly revenue goals into the goals table."""
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        changes = posts.goal_changes(tables["api_posts"], clock)
-        _apply(commit, changes, posts.merge_goals, "revenue_goals", "rejected_goals")
+        changes = settings.goal_changes(tables["api_posts"], clock)
+        _apply(commit, changes, settings.merge_goals, "revenue_goals", "rejected_goals")
     return tables["revenue_goals"]
 
 
@@ -69,8 +68,8 @@ def exclusion_replay(spark: SparkSession, source: str, target: str | None = None
     """Apply requests to hide and restore menu products, and return the products now hidden."""
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        changes = posts.exclusion_changes(tables["api_posts"])
-        _apply(commit, changes, posts.merge_exclusions, "shop_settings", "rejected_exclusions")
+        changes = settings.exclusion_changes(tables["api_posts"])
+        _apply(commit, changes, settings.merge_exclusions, "shop_settings", "rejected_exclusions")
     return hidden_products(tables["shop_settings"])
 
 
@@ -78,8 +77,8 @@ def supplier_patch(spark: SparkSession, source: str, target: str | None = None)
     """Apply partial edits to registered suppliers, changing only the fields supplied."""
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        changes = posts.supplier_changes(tables["api_posts"])
-        _apply(commit, changes, posts.patch_suppliers, "food_suppliers", "rejected_supplier_edits")
+        changes = settings.supplier_changes(tables["api_posts"])
+        _apply(commit, changes, settings.patch_suppliers, "food_suppliers", "rejected_supplier_edits")
     return tables["food_suppliers"]
 
 
@@ -91,19 +90,20 @@ def invoice_ledger_merge(spark: SparkSession, source: str, target: str | None =
     """
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        changes = commit.stage(invoices.invoice_changes(tables["api_posts"]).drop("doc"))
+        highest = commit.meanwhile(highest_ids, ["invoice_id"], tables["invoices"])
+        changes = commit.stage(invoices.invoice_changes(tables["api_posts"]))
         commit.replace("rejected_invoices", posts.rejects(changes))
         if (applied := tables.find("applied_invoice_posts")) is not None:
             changes = changes.join(applied, "post_id", "left_anti")
-        commit.upsert("applied_invoice_posts", changes.selectExpr("post_id").distinct(), ["post_id"])
-        commit.replace("invoices", invoices.merge_invoices(tables["invoices"], changes))
-    return tables["invoices"].selectExpr("origin", "origin_id", "* EXCEPT (invoice_id, origin, origin_id)")
+        commit.upsert("applied_invoice_posts", changes.select("post_id").distinct(), ["post_id"])
+        commit.replace("invoices", invoices.merge_invoices(tables["invoices"], changes, highest.result().invoice_id))
+    return tables["invoices"].select("origin", "origin_id", *invoices.DETAILS, "recorded_at")
 
 
 def recipe_book_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Derive ``recipe_book``: the hand-entered recipes plus those of combos and mirrored products."""
     tables = Warehouse.for_job(spark, source, target)
     book = recipes.recipe_book(tables["recipes"], tables["lookup_rules"], COMBO_SIDES)
-    sizes = book.agg(*named(products="count(DISTINCT product)", lines="count(*)"))
+    sizes = book.agg(*named(products=F.count_distinct("product"), lines=F.count("*")))
     tables.publish(recipe_book=book, recipe_book_report=sizes)
     return tables["recipe_book"]

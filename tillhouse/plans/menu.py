@@ -17,7 +17,8 @@ _MENU_TABLES = ("order_items", "lookup_rules", "shop_settings")
 
 
 def _menu(tables: Warehouse, clock: Clock, scope: Scope, days: int) -> DataFrame:
-    return menu.menu_sales(*scoped(tables, scope, *_MENU_TABLES), report_period(clock, days, min_days=7))
+    orders, items, rules, settings = scoped(tables, scope, *_MENU_TABLES)
+    return menu.on_menu(menu.product_sales(orders, items, rules, report_period(clock, days, min_days=7)), settings)
 
 
 def menu_engineering_report(

@@ -52,7 +52,7 @@ def notification_feed(spark: SparkSession, source: str, target: str | None = Non
     tables = Warehouse.for_job(spark, source, target)
     orders, *menu_tables = tables.read("food_orders", "order_items", "lookup_rules", "shop_settings")
     outbox = digests.outbox(
-        alerts=alerts.anomaly_alerts(orders, tables["feed_events"], tables["stores"], clock),
+        alerts=alerts.group_alerts(orders, tables["feed_events"], clock),
         periods=sales.sales_by_period(orders, {name: clock.period(name) for name in ("today", "last_week")}),
         winback=customers.lapsed_customers(customers.profiles(orders, clock), tables["diners"], clock, k=5),
         cost_review=menu.cost_review(orders, *menu_tables, clock),
@@ -86,7 +86,7 @@ def answer_questions(
         questions=chat.route_questions(tables["api_posts"], group_id, owner_ids),
         periods=sales.sales_by_period(orders, {name: clock.period(name) for name in NAMED_PERIODS}),
         lapsed=customers.lapsed_summary(customers.profiles(orders, clock), tables["diners"], clock),
-        pacing=finance.goal_pacing(orders, tables["revenue_goals"], clock).where(f"brand = '{finance.WHOLE_GROUP}'"),
+        pacing=finance.group_pacing(orders, tables["revenue_goals"], clock),
         critical_stock=stock.critical_stock(stock.stock_plan(use, rules, tables["shop_settings"])),
     )
     tables.publish(chat_answers=answers)

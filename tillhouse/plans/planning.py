@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.clock import Clock
 from tillhouse.operators import demand_model, forecast, payables, recipes, stock
 from tillhouse.operators.filters import Scope
-from tillhouse.operators.menu import NOT_COMBO
+from tillhouse.operators.menu import without_combos
 from tillhouse.plans.arguments import in_range
 from tillhouse.plans.defaults import CLOCK, COMBO_SIDES, WHOLE_GROUP
 from tillhouse.plans.reporting import scoped
@@ -97,6 +97,6 @@ def replenishment_run(
     tables = Warehouse(spark, source)
     orders, items, rules, entered = tables.read("food_orders", *_RECIPE_TABLES)
     book = recipes.recipe_book(entered, rules, COMBO_SIDES)
-    use = stock.ingredient_use(orders, items.where(NOT_COMBO), rules, book, clock)
+    use = stock.ingredient_use(orders, without_combos(items), rules, book, clock)
     schedule = payables.payables_schedule(tables["food_suppliers"], clock, anchor)
     return stock.purchase_orders(_plan(tables, use, cover_days, safety_pct), schedule)

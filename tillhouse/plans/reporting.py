@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import col
 
-from tillhouse.functions.sql import literal
 from tillhouse.operators.filters import Scope
 from tillhouse.sources.warehouse import Commit, Warehouse
 
@@ -20,4 +20,4 @@ def publish_sections(commit: Commit, name: str, sections: Sequence[str]) -> None
     """Split a table of this commit by its ``section`` column into tables ``<name>_<section>``."""
     whole = commit.written(name)
     for section in sections:
-        commit.replace(f"{name}_{section}", whole.where(f"section = {literal(section)}").drop("section"))
+        commit.replace(f"{name}_{section}", whole.where(col("section") == section).drop("section"))

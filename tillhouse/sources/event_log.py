@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.clock import Clock
-from tillhouse.functions.sql import derived, literal
 from tillhouse.sources import files, schemas
 
 LOG_SCHEMA = """
@@ -30,12 +30,11 @@ def append_unlogged(events: DataFrame, folder: str, clock: Clock) -> None:
 
     Copies of an event arrive at the same instant, so only the ids of those dates are compared.
     """
-    dated = events.withColumns(derived(arrival_date=clock.local_date("received_at")))
+    dated = events.withColumn("arrival_date", clock.local_date("received_at"))
     if files.exists(events.sparkSession, folder):
-        first, last = dated.selectExpr("min(arrival_date)", "max(arrival_date)").first()
+        first, last = dated.agg(F.min("arrival_date"), F.max("arrival_date")).first()
         if first is None:
             return
-        logged = read_log(events.sparkSession, folder)
-        same_dates = logged.where(f"arrival_date BETWEEN {literal(first)} AND {literal(last)}")
+        same_dates = read_log(events.sparkSession, folder).where(F.col("arrival_date").between(first, last))
         dated = dated.join(same_dates.select("event_id"), "event_id", "left_anti")
     files.add_parquet(dated.hint("rebalance", "arrival_date"), folder, ["arrival_date"])

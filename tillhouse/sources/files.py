@@ -8,6 +8,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -22,11 +23,13 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file rather than a folder."""
     system, location = _locate(spark, path)
     return system.isFile(location)
 
@@ -39,6 +42,7 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
@@ -115,14 +119,14 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits for the work that follows.
+    """Give every core a share of a scan whose few splits would leave half of them idle.
 
     Large inputs have more splits than cores and are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows. The optimizer knows it is empty and drops the joins against it."""
-    return spark.range(0).selectExpr(f"inline(CAST(array() AS array<struct<{schema}>>))").limit(0)
+    return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
+from tillhouse.clock import utc_date
+
 TABLES = {
     "feed_events": "event_id bigint, store_code string, feed string, payload string, received_at timestamp",
     "api_posts": "post_id bigint, route string, payload string, received_at timestamp",
@@ -18,8 +22,7 @@ TABLES = {
         item_id bigint, order_id bigint, source_item_id string, item_name string, category string,
         quantity int, unit_price decimal(12,2), total decimal(12,2),
         addons array<struct<addon_name string, quantity int, price decimal(12,2)>>""",
-    "diners": """
-        customer_id bigint, store_id bigint, source_customer_id string, customer_name string, phone string""",
+    "diners": "customer_id bigint, store_id bigint, source_customer_id string, customer_name string, phone string",
     "invoices": """
         invoice_id bigint, supplier_name string, invoice_no string, issued_on date,
         amount decimal(12,2), due_on date, recorded_at timestamp""",
@@ -33,59 +36,66 @@ TABLES = {
         category string, updated_at timestamp""",
 }
 
-# An item of either feed once it is parsed. ``item_path`` is its place in the combo tree, such as "2.0".
-ORDER_LINE = """struct<
+# The items of either feed once they are parsed. ``item_path`` is the place in the combo tree, such as "2.0".
+ORDER_LINES = """array<struct<
     item_path string, source_item_id string, item_name string, category string,
     quantity int, unit_price decimal(12,2), total decimal(12,2),
-    addons array<struct<addon_position int, addon_name string, quantity int, price decimal(12,2)>>>"""
+    addons array<struct<addon_position int, addon_name string, quantity int, price decimal(12,2)>>>>"""
 
-# Published orders are partitioned by this column: the UTC month of ``created_at``.
+# Rewritten orders are partitioned by this column: the UTC month of ``created_at``.
 ORDER_MONTH = "created_month"
-PARTITIONS = {
-    "food_orders": {
-        ORDER_MONTH: "trunc(date_from_unix_date(int(floor(unix_seconds(created_at) / 86400))), 'month')"
-    }
-}
 
 
-def _record(leaves: str = "", **nested: DataType) -> StructType:
+def partition_columns(table: str) -> dict[str, Column]:
+    """The derived columns by which a table's folders are split when it is written whole."""
+    return {ORDER_MONTH: F.trunc(utc_date("created_at"), "month")} if table == "food_orders" else {}
+
+
+def flat_addons(items: DataFrame) -> DataFrame:
+    """The ``order_addons`` table: one row per add-on nested in ``order_items``."""
+    numbered = items.select("item_id", "order_id", F.posexplode("addons").alias("addon_position", "addon"))
+    return numbered.select("item_id", "order_id", "addon_position", "addon.*")
+
+
+def _object(scalars: str = "", **nested: DataType) -> StructType:
     """A JSON object. Its scalar fields stay variants until ``functions.payload`` checks their type."""
-    fields = dict.fromkeys(leaves.split(), VariantType()) | nested
+    fields = dict.fromkeys(scalars.split(), VariantType()) | nested
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
 # A schema cannot refer to itself, so child items stay variants and are cast level by level.
-FEED_ITEM = _record(
+FEED_ITEM = _object(
     "quantity unit_price item_id name kind total_price items id_sale_item desc_sale_item deleted",
-    options=ArrayType(_record("name quantity unit_price total_price")),
+    options=ArrayType(_object("name quantity unit_price total_price")),
     # "aditional_price" is how feed B spells the field.
-    choices=ArrayType(_record("desc_sale_item_choice aditional_price deleted")),
+    choices=ArrayType(_object("desc_sale_item_choice aditional_price deleted")),
 )
 
-# One schema for the payloads of both feeds, so that a mixed log is parsed in a single pass.
-FEED_PAYLOAD = _record(
-    """created_at updated_at
-    id status order_type sales_channel cancellation_reason total delivery_fee
-    id_sale canceled id_sale_type total_amount total_amount_items total_discount
-    discount_coupon discount_reason""",
-    customer=_record("id id_customer name phone"),
-    payments=ArrayType(_record("payment_method desc_store_payment_type")),
-    discounts=ArrayType(_record("total coupon_name")),
-    delivery_address=_record("street complement reference neighborhood latitude longitude"),
-    partner_sale=_record("desc_partner_sale"),
-    delivery=_record("delivery_fee district"),
+# Each part of a feed payload covers both feeds, so that a mixed log is parsed in a single pass.
+FEED_HEAD = _object("id id_sale total total_amount created_at updated_at")
+FEED_CUSTOMER = _object(customer=_object("id id_customer name phone"))
+FEED_DETAILS = _object(
+    """status order_type sales_channel cancellation_reason delivery_fee
+    canceled id_sale_type total_amount_items total_discount discount_coupon discount_reason""",
+    payments=ArrayType(_object("payment_method desc_store_payment_type")),
+    discounts=ArrayType(_object("total coupon_name")),
+    partner_sale=_object("desc_partner_sale"),
+    delivery=_object("delivery_fee district"),
     items=ArrayType(FEED_ITEM),
 )
+FEED_ADDRESS = _object(delivery_address=_object("street complement reference neighborhood latitude longitude"))
+FEED_ITEMS = _object(items=ArrayType(FEED_ITEM))
 
-SETTING_POST = _record("name amount")
-SUPPLIER_POST = _record("name delivery_days category term_days monthly_budget")
-INVOICE_POST = _record("invoice_id supplier_name invoice_no amount issued_on due_on")
-COST_SHEET_POST = _record(rows=ArrayType(SETTING_POST))
-RULE_POST = _record("name supplier_name", rows=ArrayType(_record("kind match_text maps_to")))
+SETTING_POST = _object("name amount")
+SUPPLIER_POST = _object("name delivery_days category term_days monthly_budget")
+INVOICE_POST = _object("invoice_id supplier_name invoice_no amount issued_on due_on")
+COST_SHEET_POST = _object(rows=ArrayType(SETTING_POST))
+RULE_SHEET_POST = _object(rows=ArrayType(_object("kind match_text maps_to")))
+SUPPLIER_LINK_POST = _object("name supplier_name")
 
-_CHAT_MESSAGE = _record(
+_CHAT_MESSAGE = _object(
     "contextInfo",
-    key=_record("remoteJid fromMe"),
-    message=_record("conversation", extendedTextMessage=_record("text contextInfo")),
+    key=_object("remoteJid fromMe"),
+    message=_object("conversation", extendedTextMessage=_object("text contextInfo")),
 )
-CHAT_POST = _record(data=_CHAT_MESSAGE, body=_record(data=_CHAT_MESSAGE))
+CHAT_POST = _object(data=_CHAT_MESSAGE, body=_object(data=_CHAT_MESSAGE))

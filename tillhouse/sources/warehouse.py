@@ -1,44 +1,88 @@
-"""A folder of Parquet tables that jobs can update all at once, and safely run again.
+"""A folder of Parquet tables that a job can update all at once, and safely run again.
 
 Delivered tables lie at ``<folder>/<table>.parquet``. A job never overwrites anything: it writes
-to new ``<folder>/<table>/commit=<id>`` folders and then names them in one small manifest. Until
-that file appears, readers see the old tables, so a job may stop at any point.
+whole tables, or only their changed rows, to new ``<folder>/<table>/commit=<id>`` folders, and then
+names those in one small manifest. Until that file appears readers see the old tables, so a job
+may stop at any point.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from tillhouse.functions.sql import derived, named
 from tillhouse.sources import files, schemas
 
-# Upserts and appends write only their own rows. After this many the table is rewritten whole.
-MAX_INCREMENTS = 96
+# A day of quarter-hourly loads. The next change rewrites the table, which keeps reads cheap.
+MAX_PATCHES = 96
 CONCURRENT_WRITES = 8
 
+# Marks the rows of a patch that only say "remove the stored rows with this key".
+_DELETED = "_deleted"
+
 
 class ConcurrentChange(RuntimeError):
     """Another job changed a table while this one was writing it. Running the job again is safe."""
 
 
+@dataclass(frozen=True)
+class Table:
+    """Where a table's rows are: a whole copy, and the patches of changed rows written since.
+
+    ``base`` and ``patches`` are commit ids. Without a base, the patches apply to the delivered table.
+    """
+
+    columns: dict[str, str]
+    base: str | None = None
+    key: list[str] = field(default_factory=list)
+    patches: list[str] = field(default_factory=list)
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """The published tables, and per streaming query the last micro-batch that they reflect."""
+
+    version: int = 0
+    seed: str | None = None
+    tables: dict[str, Table] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
+
+    @classmethod
+    def newest(cls, spark: SparkSession, folder: str) -> Manifest:
+        """The manifest of the last commit to a folder; an empty one if there was none."""
+        path = files.last_match(spark, f"{folder}/_commits/*.json")
+        if path is None:
+            return cls()
+        saved = json.loads(files.read_text(spark, path))
+        return cls(**saved | {"tables": {name: Table(**table) for name, table in saved["tables"].items()}})
+
+    def save(self, spark: SparkSession, folder: str) -> bool:
+        """Publish this version. False if another job has taken its number."""
+        return files.create_text(spark, f"{folder}/_commits/{self.version:010d}.json", json.dumps(asdict(self)))
+
+
 class Warehouse:
-    """The tables in ``folder``. Those it does not have yet are read from the ``seed`` folder."""
+    """The tables in ``folder``, on top of those in the ``seed`` folder, which is only ever read."""
 
     def __init__(self, spark: SparkSession, folder: str, seed: str | None = None) -> None:
         self.spark = spark
         self.folder = files.qualified(spark, str(folder))
-        self.manifest = self._newest_manifest()
-        seed = self.manifest["seed"] if seed is None else files.qualified(spark, str(seed))
-        if seed == self.folder:
-            seed = self.manifest["seed"]
+        self.manifest = Manifest.newest(spark, self.folder)
+        self._opened: dict[str, DataFrame | None] = {}
+
+        seed = seed and files.qualified(spark, str(seed))
+        if seed in (None, self.folder):
+            seed = self.manifest.seed
+        elif self.manifest.seed not in (None, seed):
+            raise ValueError(f"{self.folder} builds on the tables in {self.manifest.seed}, not on those in {seed}")
         self.seed = Warehouse(spark, seed) if seed else None
 
     @classmethod
@@ -47,8 +91,8 @@ class Warehouse:
         return cls(spark, target or files.scratch_folder(spark), seed=source)
 
     def refresh(self) -> None:
-        """See what other jobs have published since this warehouse was opened."""
-        self.manifest = self._newest_manifest()
+        """See what other jobs have published or delivered since this warehouse was opened."""
+        self._move_to(Manifest.newest(self.spark, self.folder))
         if self.seed:
             self.seed.refresh()
 
@@ -59,12 +103,10 @@ class Warehouse:
 
     def find(self, name: str) -> DataFrame | None:
         """The current rows of a table, or None if there is no such table."""
-        if name in self.manifest["tables"]:
-            return _read_published(self, name, self.manifest["tables"][name])
-        path = f"{self.folder}/{name}.parquet"
-        if name in schemas.TABLES and files.exists(self.spark, path):
-            return self.spark.read.schema(schemas.TABLES[name]).parquet(path)
-        return self.seed.find(name) if self.seed else None
+        if name not in self._opened:
+            table = self.manifest.tables.get(name)
+            self._opened[name] = self.rows_of(name, table) if table else self._unpublished(name)
+        return self._opened[name]
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.find(name)
@@ -83,7 +125,7 @@ class Warehouse:
             commit = Commit(self, staging, pool)
             yield commit
             commit.wait()
-        self._publish_manifest(commit)
+        self._publish(commit)
 
     def publish(self, **tables: DataFrame) -> None:
         """Replace the named tables in one commit."""
@@ -91,28 +133,51 @@ class Warehouse:
             for name, rows in tables.items():
                 commit.replace(name, rows)
 
-    def _newest_manifest(self) -> dict:
-        path = files.last_match(self.spark, f"{self.folder}/_commits/*.json")
-        if path is None:
-            return {"version": 0, "seed": None, "tables": {}, "batches": {}}
-        return json.loads(files.read_text(self.spark, path))
+    def rows_of(self, name: str, table: Table) -> DataFrame:
+        """A table's base rows, with each patched key taken from the newest patch that names it."""
+        if table.base is None:
+            base = self._unpublished(name)
+        else:
+            base = self.written_by(name, table, [table.base]).drop(_DELETED, "commit")
+        if not table.patches:
+            return base
+        patches = touched = self.written_by(name, table, table.patches)
+        if table.key and len(table.patches) > 1:
+            touched = patches.groupBy(*table.key).agg(F.max("commit").alias("commit"))
+            patches = patches.join(touched, [*table.key, "commit"], "left_semi")
+        kept = base.join(touched, table.key, "left_anti") if table.key else base
+        return kept.unionByName(patches.where(F.isnull(_DELETED)), allowMissingColumns=True).select(*table.columns)
+
+    def written_by(self, name: str, table: Table, commits: Sequence[str]) -> DataFrame:
+        """The files that the given commits wrote for a table."""
+        columns = table.columns | {_DELETED: "boolean", "commit": "string"}
+        reader = self.spark.read.schema(", ".join(f"`{column}` {kind}" for column, kind in columns.items()))
+        root = f"{self.folder}/{name}"
+        return reader.option("basePath", root).parquet(*(f"{root}/commit={commit}" for commit in commits))
+
+    def _unpublished(self, name: str) -> DataFrame | None:
+        """The table as it was delivered, or as the seed has it. Add-ons are delivered inside their items."""
+        holder = "order_items" if name == "order_addons" else name
+        path = f"{self.folder}/{holder}.parquet"
+        if holder not in schemas.TABLES or not files.exists(self.spark, path):
+            return self.seed.find(name) if self.seed else None
+        rows = self.spark.read.schema(schemas.TABLES[holder]).parquet(path)
+        return rows if holder == name else schemas.flat_addons(rows)
+
+    def _move_to(self, manifest: Manifest) -> None:
+        self.manifest, self._opened = manifest, {}
 
-    def _publish_manifest(self, commit: Commit) -> None:
+    def _publish(self, commit: Commit) -> None:
         """Add the commit to the newest manifest, which jobs on other tables may have moved on."""
         while True:
-            newest = self._newest_manifest()
+            newest = Manifest.newest(self.spark, self.folder)
             for name in commit.tables:
-                if newest["tables"].get(name) != self.manifest["tables"].get(name):
+                if newest.tables.get(name) != self.manifest.tables.get(name):
                     raise ConcurrentChange(f"table {name!r} in {self.folder} changed during this job")
-            manifest = {
-                "version": newest["version"] + 1,
-                "seed": self.seed.folder if self.seed else None,
-                "tables": newest["tables"] | commit.tables,
-                "batches": newest["batches"] | commit.batches,
-            }
-            path = f"{self.folder}/_commits/{manifest['version']:010d}.json"
-            if files.create_text(self.spark, path, json.dumps(manifest)):
-                self.manifest = manifest
+            seed = self.seed.folder if self.seed else None
+            merged = Manifest(newest.version + 1, seed, newest.tables | commit.tables, newest.batches | commit.batches)
+            if merged.save(self.spark, self.folder):
+                self._move_to(merged)
                 return
 
 
@@ -121,100 +186,82 @@ class Commit:
 
     def __init__(self, warehouse: Warehouse, staging: str, pool: ThreadPoolExecutor) -> None:
         self.warehouse = warehouse
-        self.tables: dict[str, dict] = {}
-        # Per streaming query, the micro-batch whose effects this commit holds.
+        self.tables: dict[str, Table] = {}
         self.batches: dict[str, int] = {}
-        self._id = f"{warehouse.manifest['version'] + 1:010d}-{uuid.uuid4().hex[:8]}"
+        self._id = f"{warehouse.manifest.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         self._staging = staging
         self._pool = pool
         self._writes: dict[str, Future] = {}
 
+    def meanwhile(self, action: Callable, *arguments: object) -> Future:
+        """Start a Spark action beside the caller's, in the same job group."""
+        return self._pool.submit(inheritable_thread_target(self.warehouse.spark)(action), *arguments)
+
     def stage(self, rows: DataFrame) -> DataFrame:
-        """Compute rows that several writes need once. They can be read until the commit ends."""
+        """Compute rows once, into files that last until the commit ends.
+
+        Unlike a cache this cuts the lineage, survives lost executors, and tells joins the true size.
+        """
         folder = f"{self._staging}/{uuid.uuid4().hex}"
         files.add_parquet(rows, folder)
         return self.warehouse.spark.read.schema(rows.schema).parquet(folder)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        schema = self._write(name, rows).schema
-        self.tables[name] = {"schema": schema.jsonValue(), "base": [self._id], "key": [], "patches": []}
+        if partitions := schemas.partition_columns(name):
+            # Rebalancing gathers each partition's rows into few files, and splits a large one.
+            rows = rows.withColumns(partitions).hint("rebalance", *partitions)
+        self._write(name, Table(dict(rows.dtypes), base=self._id), rows, list(partitions))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
-        table = self.warehouse.manifest["tables"].get(name)
-        if table and not table["patches"] and len(table["base"]) < MAX_INCREMENTS:
-            self._write(name, rows)
-            self.tables[name] = table | {"base": [*table["base"], self._id]}
-        else:
-            stored = self.warehouse.find(name)
-            self.replace(name, rows if stored is None else stored.unionByName(rows))
+        self.upsert(name, rows, key=[])
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], touched: DataFrame | None = None) -> None:
+    def upsert(self, name: str, rows: DataFrame, key: list[str], cleared: DataFrame | None = None) -> None:
         """Put ``rows`` in the place of all stored rows with the same non-null ``key``.
 
-        ``touched``, if given, lists the keys of ``rows`` and any further keys whose rows are deleted.
+        The stored rows of the keys in ``cleared`` go too, even if ``rows`` has none for them.
         """
-        table = self.warehouse.manifest["tables"].get(name)
-        if table and len(table["patches"]) < MAX_INCREMENTS and set(rows.columns) <= set(_schema(table).names):
-            patch = rows.selectExpr("*", "false AS _retired")
-            if touched is not None:
-                patch = patch.unionByName(touched.selectExpr(*key, "true AS _retired"), allowMissingColumns=True)
-            self._write(name, patch)
-            self.tables[name] = table | {"key": list(key), "patches": [*table["patches"], self._id]}
-        else:
-            self.replace(name, upserted(self.warehouse.find(name), rows, key, touched))
+        stored = self.warehouse.find(name)
+        table = self.warehouse.manifest.tables.get(name, Table({}))
+        if stored is None or len(table.patches) >= MAX_PATCHES or (table.patches and table.key != key):
+            self.replace(name, upserted(stored, rows, key, cleared))
+            return
+        columns = dict(stored.dtypes + rows.dtypes)
+        patch = rows.withColumns({c: value for c, value in schemas.partition_columns(name).items() if c in columns})
+        if cleared is not None:
+            patch = patch.unionByName(cleared.select(*key, F.lit(True).alias(_DELETED)), allowMissingColumns=True)
+        self._write(name, Table(columns, table.base, key, [*table.patches, self._id]), patch)
 
     def written(self, name: str) -> DataFrame:
         """Wait for a table of this commit and read it as it will be published."""
         self._writes[name].result()
-        return _read_published(self.warehouse, name, self.tables[name])
+        return self.warehouse.rows_of(name, self.tables[name])
+
+    def new_rows(self, name: str) -> DataFrame:
+        """Like ``written``, but only the rows that this commit wrote."""
+        self._writes[name].result()
+        rows = self.warehouse.written_by(name, self.tables[name], [self._id])
+        return rows.where(F.isnull(_DELETED)).drop(_DELETED, "commit")
 
     def wait(self) -> None:
         """Wait for all writes, raising the error of the first that failed."""
         for write in self._writes.values():
             write.result()
 
-    def _write(self, name: str, rows: DataFrame) -> DataFrame:
-        if name in self._writes:
+    def _write(self, name: str, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        if name in self.tables:
             raise ValueError(f"table {name!r} is changed twice in one commit")
-        partitions = schemas.PARTITIONS.get(name, {})
-        if partitions:
-            # Rebalancing gathers each partition's rows into few files, and splits a large one.
-            rows = rows.withColumns(derived(**partitions)).hint("rebalance", *partitions)
+        self.tables[name] = table
         folder = f"{self.warehouse.folder}/{name}/commit={self._id}"
-        write = inheritable_thread_target(self.warehouse.spark)(files.add_parquet)
-        self._writes[name] = self._pool.submit(write, rows, folder, list(partitions))
-        return rows
+        self._writes[name] = self.meanwhile(files.add_parquet, rows, folder, partition_by)
 
 
-def upserted(
-    stored: DataFrame | None, rows: DataFrame, key: Sequence[str], touched: DataFrame | None = None
-) -> DataFrame:
+def upserted(stored: DataFrame | None, rows: DataFrame, key: list[str], cleared: DataFrame | None = None) -> DataFrame:
     """The whole table as ``Commit.upsert`` leaves it."""
     if stored is None:
         return rows
-    replaced = (rows if touched is None else touched).selectExpr(*key)
-    kept = stored.join(replaced, list(key), "left_anti").selectExpr(*stored.columns)
-    return kept.unionByName(rows, allowMissingColumns=True)
-
-
-def _schema(table: dict) -> StructType:
-    return StructType.fromJson(table["schema"])
-
-
-def _read_published(warehouse: Warehouse, name: str, table: dict) -> DataFrame:
-    """The table's base rows, with each patched key taken from the newest patch that names it."""
-    root, columns = f"{warehouse.folder}/{name}", _schema(table).names
-
-    def read(commits: Sequence[str]) -> DataFrame:
-        reader = warehouse.spark.read.schema(_schema(table).add("_retired", "boolean").add("commit", "string"))
-        return reader.option("basePath", root).parquet(*(f"{root}/commit={commit}" for commit in commits))
-
-    base = read(table["base"]).selectExpr(*columns)
-    if not table["patches"]:
-        return base
-    key, patches = table["key"], read(table["patches"])
-    newest = patches.groupBy(*key).agg(*named(commit="max(commit)"))
-    live = patches.where("NOT _retired").join(newest, [*key, "commit"], "left_semi")
-    return base.join(newest, key, "left_anti").unionByName(live.selectExpr(*columns)).selectExpr(*columns)
+    if key:
+        replaced = rows.select(*key) if cleared is None else rows.select(*key).union(cleared.select(*key))
+        stored = stored.join(replaced, key, "left_anti").select(*stored.columns)
+    return stored.unionByName(rows, allowMissingColumns=True)

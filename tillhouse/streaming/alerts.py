@@ -5,9 +5,9 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.clock import Clock
-from tillhouse.functions.sql import literal
 from tillhouse.operators import alert_ticks
 from tillhouse.operators.grouping import stacked
 from tillhouse.plans.defaults import CLOCK
@@ -23,7 +23,8 @@ def _first_open_tick(tables: Warehouse, clock: Clock) -> datetime:
     status = tables.find(_STATUS)
     if status is None:
         return midnight
-    return min(midnight, datetime.fromtimestamp(status.selectExpr("unix_seconds(max(tick))").first()[0], UTC))
+    (last_tick,) = status.agg(F.unix_seconds(F.max("tick"))).first()
+    return min(midnight, datetime.fromtimestamp(last_tick, UTC))
 
 
 def _evaluate(commit: Commit, happenings: DataFrame, clock: Clock) -> None:
@@ -52,16 +53,16 @@ def stream_alerts(
         _evaluate(commit, batch, clock if trigger.every is None else Clock.now(clock.zone))
 
     since = alert_ticks.needed_since(_first_open_tick(tables, clock))
-    orders = table_stream(tables, "food_orders", trigger).where(f"created_at >= {literal(since)}")
+    orders = table_stream(tables, "food_orders", trigger).where(F.col("created_at") >= since)
     stream = alert_ticks.happenings(orders, table_stream(tables, "feed_events", trigger))
     if trigger.every is not None:
         # Silence is what some alerts look for, so a timer makes a batch run even when no file lands.
-        timer = spark.readStream.format("rate").load().selectExpr("'timer' AS kind")
+        timer = spark.readStream.format("rate").load().select(F.lit("timer").alias("kind"))
         stream = stacked(stream, timer)
 
-    evaluated = tables.manifest["tables"].get(_STATUS)
+    evaluated = tables.manifest.tables.get(_STATUS)
     maintain(tables, "alerts", stream, apply, checkpoint, trigger)
-    if tables.manifest["tables"].get(_STATUS) == evaluated:
+    if tables.manifest.tables.get(_STATUS) == evaluated:
         with tables.commit() as commit:
             apply(commit, spark.createDataFrame([], stream.schema))
     return tables[_STATUS]

@@ -7,6 +7,7 @@ do, so the state is a table of recent sightings instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.clock import Clock
 from tillhouse.operators import redelivery
@@ -27,9 +28,9 @@ def _pass_on(commit: Commit, batch: DataFrame, output: str, clock: Clock, more_t
     held = commit.warehouse.find(_HELD)
     events = files.spread(batch) if held is None else files.spread(batch).unionByName(held)
     judged = commit.stage(redelivery.judge(events, commit.warehouse.find(_SIGHTINGS)))
-    newest = judged.selectExpr("coalesce(max(last_seen), 0)").first()[0]
-    waits = f"passed IS NOT NULL AND last_seen = {newest}" if more_to_come else "false"
-    settled = judged.where(f"NOT ({waits})")
+    (newest,) = judged.agg(F.zeroifnull(F.max("last_seen"))).first()
+    waits = F.lit(more_to_come) & F.isnotnull("passed.event_id") & (F.col("last_seen") == newest)
+    settled = judged.where(~waits)
     commit.replace(_HELD, redelivery.passed_events(judged.where(waits)))
     commit.replace(_SIGHTINGS, redelivery.live_sightings(settled, newest))
     event_log.append_unlogged(redelivery.passed_events(settled), output, clock)

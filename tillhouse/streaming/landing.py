@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.clock import Clock
 from tillhouse.operators.events import with_store
@@ -33,7 +34,8 @@ def raw_event_log(
         event_log.append_unlogged(events, log, clock)
 
     landed = file_stream(spark, landing, schemas.TABLES["feed_events"], trigger, form="json")
-    is_event = "event_id IS NOT NULL AND received_at IS NOT NULL"
-    checked = landed.where(f"assert_true({is_event}, concat('not an event: a line of ', _metadata.file_path)) IS NULL")
+    is_event = F.isnotnull("event_id") & F.isnotnull("received_at")
+    complaint = F.format_string("not an event: a line of %s", "_metadata.file_path")
+    checked = landed.where(F.assert_true(is_event, complaint).isNull())
     run(checked, checkpoint or f"{log}/_checkpoint", trigger, append)
     return event_log.read_log(spark, log)

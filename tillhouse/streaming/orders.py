@@ -6,26 +6,21 @@ an order is recomputed from it whenever another of its events arrives.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import col
 
 from tillhouse.operators import feed_a, order_merge
-from tillhouse.operators.events import ORDER_KEY
-from tillhouse.plans import loading
+from tillhouse.operators.events import LIVE_FEEDS, ORDER_KEY
 from tillhouse.plans.defaults import BRAND_SITES
+from tillhouse.plans.loading import Load, select_events
 from tillhouse.sources.warehouse import Commit, Warehouse
 from tillhouse.streaming.runner import DRAIN, Trigger, maintain, table_stream
 
 _DIGESTS = "order_digests"
 
 
-def _apply(commit: Commit, batch: DataFrame) -> None:
-    stored = loading.OrderBook.of(commit.warehouse)
-    snapshots = loading.screen(commit, loading.select_events(batch))
-    matched = commit.stage(stored.match(snapshots, earlier=commit.warehouse.find(_DIGESTS)))
-    commit.upsert(_DIGESTS, matched.selectExpr(*order_merge.DIGEST_COLUMNS), ORDER_KEY)
-    loading.Load(commit, stored, snapshots, matched).upsert(BRAND_SITES)
-
-
 def stream_order_upsert(
     spark: SparkSession,
     source: str,
@@ -33,11 +28,19 @@ def stream_order_upsert(
     *,
     checkpoint: str | None = None,
     trigger: Trigger = DRAIN,
+    brand_sites: Mapping[str, str] = BRAND_SITES,
 ) -> DataFrame:
     """Upsert orders, items, add-ons and customers after every micro-batch, and return all orders."""
     tables = Warehouse.for_job(spark, source, target)
-    live = table_stream(tables, "feed_events", trigger).where(f"NOT feed <=> '{feed_a.HISTORY}'")
-    maintain(tables, "order_upsert", live, _apply, checkpoint, trigger)
-    return order_merge.with_item_totals(tables["food_orders"], tables["order_items"]).selectExpr(
-        *ORDER_KEY, "created_at", *order_merge.OUTCOME, "item_rows"
-    )
+
+    def apply(commit: Commit, batch: DataFrame) -> None:
+        load = Load(commit, LIVE_FEEDS)
+        snapshots = load.screen(select_events(batch))
+        matched = commit.stage(load.match(snapshots, earlier=tables.find(_DIGESTS)))
+        commit.upsert(_DIGESTS, matched.select(*order_merge.DIGEST_COLUMNS), ORDER_KEY)
+        load.upsert_orders(load.apply(snapshots, matched), brand_sites)
+
+    live = table_stream(tables, "feed_events", trigger).where(~col("feed").eqNullSafe(feed_a.HISTORY))
+    maintain(tables, "order_upsert", live, apply, checkpoint, trigger)
+    orders = order_merge.with_item_totals(tables["food_orders"], tables["order_items"])
+    return orders.select(*ORDER_KEY, "created_at", *order_merge.OUTCOME, "item_rows")

@@ -45,7 +45,8 @@ def table_stream(tables: Warehouse, name: str, trigger: Trigger) -> DataFrame:
 def run(stream: DataFrame, checkpoint: str, trigger: Trigger, handle: Callable[[DataFrame, int], None]) -> None:
     """Call ``handle`` for every micro-batch until the trigger is exhausted."""
     timing = {"availableNow": True} if trigger.every is None else {"processingTime": trigger.every}
-    query = stream.writeStream.foreachBatch(handle).trigger(**timing).start(checkpointLocation=str(checkpoint))
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**timing)
+    query = writer.start(checkpointLocation=str(checkpoint))
     try:
         query.awaitTermination()
     finally:
@@ -69,9 +70,12 @@ def maintain(
     def handle(batch: DataFrame, batch_id: int) -> None:
         query_id = tables.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         tables.refresh()
-        if batch_id > tables.manifest["batches"].get(query_id, -1):
-            with tables.commit() as commit:
-                commit.batches[query_id] = batch_id
-                apply(commit, batch)
+        if batch_id <= tables.manifest.batches.get(query_id, -1):
+            # The tables have this batch, but Spark's own state only advances if it is computed.
+            batch.write.save(format="noop", mode="append")
+            return
+        with tables.commit() as commit:
+            commit.batches[query_id] = batch_id
+            apply(commit, batch)
 
     run(stream, checkpoint or f"{tables.folder}/_checkpoints/{job}", trigger, handle)

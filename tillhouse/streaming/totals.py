@@ -1,57 +1,57 @@
 """Running totals over the live orders of both feeds: per customer, and per time window.
 
-An order counts once, as its first event describes it. A late event can turn out to be that first
-one, and so move the order to another customer or window. Watermarked aggregates can neither wait
-for it nor retract, so each job keeps a table of its orders and corrects the totals they touch.
+Spark's state store reduces events to orders. An order counts once, as its first event describes
+it, and a late event can turn out to be that first one, moving the order to another customer or
+window. A second streaming aggregate could not take it back, so each job records where it has
+counted its orders and corrects the totals that a batch touches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from tillhouse.clock import Clock
-from tillhouse.functions.sql import named
-from tillhouse.operators import customer_merge, events, order_merge
-from tillhouse.operators.events import CUSTOMER_KEY, ORDER_KEY
-from tillhouse.operators.order_windows import WINDOW_KEY, window_counts
+from tillhouse.operators import customer_merge, events
+from tillhouse.operators.events import CUSTOMER_KEY, LIVE_ORDER_FEEDS, ORDER_KEY, Part
+from tillhouse.operators.grouping import added_up
+from tillhouse.operators.order_stream import WINDOW_KEY, order_updates, window_counts
 from tillhouse.plans.defaults import CLOCK
-from tillhouse.plans.loading import select_events
 from tillhouse.sources.files import empty_table
-from tillhouse.sources.warehouse import Commit, Warehouse, upserted
+from tillhouse.sources.warehouse import Commit, Warehouse
 from tillhouse.streaming.runner import DRAIN, Trigger, maintain, table_stream
 
-CUSTOMER_TOTALS = """store_id bigint, source_customer_id string, orders bigint, spend decimal(22,2),
-    first_order_at timestamp, last_order_at timestamp"""
-WINDOW_COUNTS = "window_kind string, window_start timestamp, store_id bigint, orders bigint"
-
+_SCHEMAS = {
+    "customer_totals": """store_id bigint, source_customer_id string, orders bigint, spend decimal(22,2),
+        first_order_at timestamp, last_order_at timestamp""",
+    "window_counts": "window_kind string, window_start timestamp, store_id bigint, orders bigint",
+}
 
-def _advance(commit: Commit, state: str, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fold a batch into the ``state`` table of order ends; return its orders before and after."""
-    live = select_events(batch, events.LIVE_ORDER_FEEDS)
-    snapshots = events.snapshots(live, commit.warehouse["stores"], customer_merge.ORDER_END_COLUMNS)
-    fresh = commit.stage(customer_merge.order_ends(events.sound(snapshots)))
-    before, after = fresh.limit(0), fresh
-    if (known := commit.warehouse.find(state)) is not None:
-        before = commit.stage(order_merge.named_by(known, fresh))
-        after = customer_merge.fold_ends(before.unionByName(fresh))
-    commit.upsert(state, after, ORDER_KEY)
-    return before, after
+# Corrects a table of totals, given the batch's orders and the previous rows of those that it moved.
+_Correction = Callable[[Commit, DataFrame, DataFrame], None]
 
 
-def _current(tables: Warehouse, name: str, schema: str) -> DataFrame:
-    rows = tables.find(name)
-    return empty_table(tables.spark, schema) if rows is None else rows
+def _keep_current(
+    tables: Warehouse, totals: str, correct: _Correction, checkpoint: str | None, trigger: Trigger
+) -> DataFrame:
+    """Stream the live orders into the table ``<totals>_orders``, and let ``correct`` follow each batch."""
+    counted = f"{totals}_orders"
 
+    def apply(commit: Commit, batch: DataFrame) -> None:
+        # Stores are looked up per batch, so that one registered while the job runs is known.
+        commit.upsert(counted, events.with_store(batch, tables["stores"]), ["store_code", "source_order_id"])
+        orders = commit.new_rows(counted).where(F.isnotnull("store_id"))
+        moved, before = orders.where(col("opened_now") & ~col("is_new")), tables.find(counted)
+        nothing_moved = before is None or moved.isEmpty()
+        correct(commit, orders, orders.limit(0) if nothing_moved else events.named_by(before, moved))
 
-def _update_customers(commit: Commit, batch: DataFrame) -> None:
-    before, after = _advance(commit, "customer_order_ends", batch)
-    touched = before.unionByName(after).selectExpr("store_id", "first.source_customer_id").dropna().distinct()
-    theirs = (
-        upserted(commit.warehouse.find("customer_order_ends"), after, ORDER_KEY)
-        .selectExpr("*", "first.source_customer_id")
-        .join(touched, CUSTOMER_KEY, "left_semi")
-    )
-    commit.upsert("customer_totals", customer_merge.running_totals(theirs), CUSTOMER_KEY, touched)
+    live = table_stream(tables, "feed_events", trigger).where(events.from_feeds(LIVE_ORDER_FEEDS))
+    maintain(tables, totals, order_updates(events.sound(events.parse(live, Part.CUSTOMER))), apply, checkpoint, trigger)
+    current = tables.find(totals)
+    return empty_table(tables.spark, _SCHEMAS[totals]) if current is None else current
 
 
 def stream_customer_totals(
@@ -63,10 +63,14 @@ def stream_customer_totals(
     trigger: Trigger = DRAIN,
 ) -> DataFrame:
     """Keep ``customer_totals`` current: order count, spend, and first and last order time per customer."""
-    tables = Warehouse.for_job(spark, source, target)
-    stream = table_stream(tables, "feed_events", trigger)
-    maintain(tables, "customer_totals", stream, _update_customers, checkpoint, trigger)
-    return _current(tables, "customer_totals", CUSTOMER_TOTALS)
+
+    def correct(commit: Commit, orders: DataFrame, moved_from: DataFrame) -> None:
+        touched = orders.unionByName(moved_from)
+        theirs = events.named_by(commit.written("customer_totals_orders"), touched, CUSTOMER_KEY)
+        totals = customer_merge.order_totals(theirs, CUSTOMER_KEY)
+        commit.upsert("customer_totals", totals, CUSTOMER_KEY, cleared=moved_from.dropna(subset=CUSTOMER_KEY))
+
+    return _keep_current(Warehouse.for_job(spark, source, target), "customer_totals", correct, checkpoint, trigger)
 
 
 def stream_window_counts(
@@ -79,15 +83,13 @@ def stream_window_counts(
     trigger: Trigger = DRAIN,
 ) -> DataFrame:
     """Keep ``window_counts`` current: orders placed per store by day, by hour and over a sliding hour."""
-    tables = Warehouse.for_job(spark, source, target)
 
-    def apply(commit: Commit, batch: DataFrame) -> None:
-        before, after = _advance(commit, "window_order_ends", batch)
-        taken_back = before.selectExpr("store_id", "first.created_at", "-1 AS weight")
-        deltas = window_counts(after.selectExpr("store_id", "first.created_at", "1 AS weight").union(taken_back), clock)
-        earlier = _current(tables, "window_counts", WINDOW_COUNTS).join(deltas, WINDOW_KEY, "left_semi")
-        counts = earlier.unionByName(deltas).groupBy(*WINDOW_KEY).agg(*named(orders="sum(orders)"))
-        commit.upsert("window_counts", counts.where("orders > 0"), WINDOW_KEY, deltas)
-
-    maintain(tables, "window_counts", table_stream(tables, "feed_events", trigger), apply, checkpoint, trigger)
-    return _current(tables, "window_counts", WINDOW_COUNTS)
+    def correct(commit: Commit, orders: DataFrame, moved_from: DataFrame) -> None:
+        added = orders.where("opened_now").withColumn("weight", F.lit(1))
+        counts = deltas = window_counts(added.unionByName(moved_from.withColumn("weight", F.lit(-1))), clock)
+        if (earlier := commit.warehouse.find("window_counts")) is not None:
+            counts = added_up(events.named_by(earlier, deltas, WINDOW_KEY).unionByName(deltas), WINDOW_KEY)
+        emptied = col("orders") == 0
+        commit.upsert("window_counts", counts.where(~emptied), WINDOW_KEY, cleared=counts.where(emptied))
+
+    return _keep_current(Warehouse.for_job(spark, source, target), "window_counts", correct, checkpoint, trigger)
