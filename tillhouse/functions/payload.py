@@ -20,7 +20,7 @@ UNROUNDED = DecimalType(37, 18)
 
 _DECIMAL_TEXT = r"\A-?(\d+\.?\d*|\.\d+)\z"
 _DATE = r"\d{4}-\d\d-\d\d"
-_DATE_TIME = rf"{_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_TIME = rf"{_DATE}[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
@@ -82,12 +82,11 @@ def as_date(field: Column) -> Column:
 
 def as_instant(field: Column) -> Column:
     """A real ISO 8601 time. Without an offset it is UTC, whatever the session's zone."""
-    with_seconds = F.regexp_replace(field.try_cast("string"), r"\A(.{16})(?!:)", "$1:00")
-    return (
-        F.when(with_seconds.rlike(rf"\A{_DATE_TIME}{_OFFSET}\z"), with_seconds)
-        .when(with_seconds.rlike(rf"\A{_DATE_TIME}\z"), F.concat(with_seconds, F.lit("Z")))
-        .try_cast("timestamp")
-    )
+    text = field.try_cast("string")
+    has_offset, lacks_offset = text.rlike(rf"\A{_TIME}{_OFFSET}\z"), text.rlike(rf"\A{_TIME}\z")
+    zoned = F.when(has_offset, text).when(lacks_offset, F.concat(text, F.lit("Z")))
+    # The cast accepts an offset only after seconds, so they are added where they were left out.
+    return F.regexp_replace(zoned, r"\A(.{16})(?!:)", "$1:00").try_cast("timestamp")
 
 
 def map_objects(entries: Column, build: Callable[[Column, Column], Column]) -> Column:

@@ -70,7 +70,8 @@ def status_per_tick(activity: DataFrame, first_tick: datetime, clock: Clock) ->
     A tick sees only what happened up to it, so the result does not depend on when it is computed.
     """
     first, last = int(first_tick.timestamp()), int(clock.as_of.timestamp())
-    ticks = activity.sparkSession.range(first, last + 1, TICK_SECONDS, 1).select(F.timestamp_seconds("id").alias("tick"))
+    seconds = activity.sparkSession.range(first, last + 1, TICK_SECONDS, 1)
+    ticks = seconds.select(F.timestamp_seconds("id").alias("tick"))
     recent, kind = activity.where(col("at") >= needed_since(first_tick)), col("kind")
 
     # Two hours back always hold the last 60 minutes, even when the clocks go forward.

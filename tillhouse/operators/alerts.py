@@ -1,6 +1,6 @@
 """The watchdog: today against the same weekday of the last eight weeks, and six rules on top.
 
-The ``*_at_ticks`` functions judge each row's instant ``at`` against the row's own ``tick``, so one
+The ``*_at_ticks`` functions compare each row's instant ``at`` with the row's own ``tick``, so one
 job can evaluate a single moment for every store, or every moment of a day for the group.
 """
 
@@ -49,7 +49,7 @@ class Verdict(NamedTuple):
 
 
 def verdicts() -> dict[str, Verdict]:
-    """The rules, over a row of gathered measures. Ratios are cross-multiplied so that a tie is judged exactly."""
+    """The rules, over a row of gathered measures. Ratios are cross-multiplied so that a tie is decided exactly."""
     today, typical, enough_days = col("today_orders"), col("typical"), col("samples") >= 4
     silent, last_hour, typical_hour = col("silent_minutes"), col("last_hour"), col("typical_hour")
     canceled, typical_canceled = col("today_canceled"), col("typical_canceled")
@@ -209,7 +209,7 @@ def feed_heartbeat(events: DataFrame, stores: DataFrame, clock: Clock) -> DataFr
     return heard.withColumn("silent_minutes", silent_minutes(F.lit(clock.as_of)))
 
 
-def _judged(measures: DataFrame, clock: Clock, *carried: str) -> DataFrame:
+def _rule_rows(measures: DataFrame, clock: Clock, *carried: str) -> DataFrame:
     """One row per scope and rule."""
     rules = verdicts()
     rows = one_row_each(
@@ -237,7 +237,7 @@ def anomaly_alerts(orders: DataFrame, events: DataFrame, stores: DataFrame, cloc
     )
     reason = col("top_cancel_reason")
     detail = F.when((col("rule") == "cancellations") & (reason != UNKNOWN_REASON), reason)
-    return _judged(measures, clock, "top_cancel_reason").withColumn("detail", detail).drop("top_cancel_reason")
+    return _rule_rows(measures, clock, "top_cancel_reason").withColumn("detail", detail).drop("top_cancel_reason")
 
 
 def group_alerts(orders: DataFrame, events: DataFrame, clock: Clock) -> DataFrame:
@@ -245,4 +245,4 @@ def group_alerts(orders: DataFrame, events: DataFrame, clock: Clock) -> DataFram
     no_store = F.lit(None).cast("bigint")
     orders, group = orders.withColumn("store_id", no_store), constant_rows(orders, no_store.alias("store_id"))
     measures = _volume(orders, clock), _service(orders, clock), _last_heard(events, clock)
-    return _judged(gather(group, "store_id", *measures), clock)
+    return _rule_rows(gather(group, "store_id", *measures), clock)

@@ -8,8 +8,9 @@ from pyspark.sql.functions import col
 
 from tillhouse.functions.columns import named
 from tillhouse.operators import feed_b
-from tillhouse.operators.events import CUSTOMER_KEY, ORDER_KEY, named_by, version
+from tillhouse.operators.events import CUSTOMER_KEY, ORDER_KEY, version
 from tillhouse.operators.grouping import stacked
+from tillhouse.operators.joins import keys_of, restricted_to
 from tillhouse.operators.numbering import reserve_ids
 
 _DETAILS = ["customer_name", "phone"]
@@ -34,7 +35,7 @@ def changed_customers(contacts: DataFrame, diners: DataFrame, highest_id: int) -
 
     new_id = reserve_ids(CUSTOMER_KEY, F.isnull("customer_id").cast("int"), highest_id)
     return (
-        stacked(named_by(diners, contacts, CUSTOMER_KEY), contacts)
+        stacked(restricted_to(diners, keys_of(contacts, CUSTOMER_KEY)), contacts)
         .groupBy(*CUSTOMER_KEY)
         .agg(F.max("customer_id").alias("customer_id"), *map(newest, _DETAILS))
         .select(F.coalesce("customer_id", new_id).alias("customer_id"), *CUSTOMER_KEY, *_DETAILS)
@@ -53,7 +54,7 @@ def live_orders(snapshots: DataFrame, orders: DataFrame) -> DataFrame:
     ``is_new`` says that it is not among the stored ``orders``; otherwise it has their ids.
     """
     first = F.struct(version().alias("opened"), "created_at", "source_customer_id", *_DETAILS)
-    stored = named_by(orders, snapshots).select(*ORDER_KEY, "order_id", "customer_id")
+    stored = restricted_to(orders, keys_of(snapshots, ORDER_KEY)).select(*ORDER_KEY, "order_id", "customer_id")
     return (
         snapshots.groupBy(*ORDER_KEY)
         .agg(*named(first=F.min(first), total=F.max_by("total", version())))

@@ -74,7 +74,7 @@ def customer_kpis(
 
 
 def customer_kpis_by_channel(orders: DataFrame, clock: Clock, lapse_days: int = LAPSE_DAYS) -> DataFrame:
-    """The same figures overall and for each channel, judged by that channel's orders alone."""
+    """The same figures overall and for each channel, from that channel's orders alone."""
     per_channel = profiles(each_and_overall(orders, "channel"), clock, ["channel"])
     return customer_kpis(padded(per_channel, "channel", orders), clock, lapse_days, ["channel"])
 
@@ -167,7 +167,8 @@ def _cohorts(orders: DataFrame, clock: Clock, keys: Sequence[str] = ()) -> DataF
     The set is merged map-side and has one entry per calendar month, however many orders there are.
     """
     months = F.collect_set(clock.local_month()).alias("months")
-    return _purchases(orders, clock).groupBy(*keys, "customer_id").agg(months).withColumn("cohort", F.array_min("months"))
+    customers = _purchases(orders, clock).groupBy(*keys, "customer_id").agg(months)
+    return customers.withColumn("cohort", F.array_min("months"))
 
 
 def cohort_retention(orders: DataFrame, clock: Clock) -> DataFrame:

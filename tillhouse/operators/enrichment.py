@@ -18,6 +18,8 @@ from tillhouse.operators.lookups import hidden_products, of_kind, with_rule
 from tillhouse.operators.order_merge import ADDRESS
 from tillhouse.operators.patterns import best_rule, with_best_rule
 
+REGION = ["region", "region_pattern"]
+
 
 def newest_addresses(snapshots: DataFrame) -> DataFrame:
     """Per order that has one, the last ``address`` among sound snapshots."""
@@ -34,26 +36,30 @@ def refresh_addresses(orders: DataFrame, addresses: DataFrame) -> DataFrame:
 
 
 def classify_regions(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Set ``region`` and ``matched_pattern`` from the best region rule for ``address_text``."""
+    """Set ``region`` and ``region_pattern`` from the best region rule for ``address_text``."""
     matched = with_best_rule(rows, "address_text", rules, "region")
-    return matched.withColumns({"region": col("rule.label"), "matched_pattern": col("rule.pattern")}).drop("rule")
+    return matched.withColumns({"region": col("rule.label"), "region_pattern": col("rule.pattern")}).drop("rule")
+
+
+def moved_regions(orders: DataFrame, rules: DataFrame) -> DataFrame:
+    """The orders for which ``classify_regions`` finds something else than they have, with the new values."""
+    stored = (col(name) if name in orders.columns else F.lit(None).cast("string").alias(name) for name in REGION)
+    classified = classify_regions(orders.withColumn("before", F.struct(*stored)), rules)
+    return classified.where(F.struct(*REGION) != col("before")).drop("before")
 
 
-def reclassify_regions(orders: DataFrame, rules: DataFrame) -> DataFrame:
-    """Like ``classify_regions``, and mark as ``changed`` the orders whose region was another before."""
-    before = col("region") if "region" in orders.columns else F.lit(None).cast("string")
-    classified = classify_regions(orders.withColumn("before", before), rules)
-    return classified.withColumn("changed", ~col("region").eqNullSafe(col("before"))).drop("before")
+def branded(items: DataFrame, rules: DataFrame) -> DataFrame:
+    """The rows whose ``item_name`` matches a brand rule, with the best such ``rule``."""
+    return with_best_rule(items, "item_name", rules, "brand").where(F.isnotnull("rule"))
 
 
-def brand_matches(items: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per ``order_id`` with a matching item name, the best brand ``rule`` over all its items."""
-    matched = with_best_rule(items.select("order_id", "item_name"), "item_name", rules, "brand")
-    return matched.where(F.isnotnull("rule")).groupBy("order_id").agg(best_rule().alias("rule"))
+def best_per_order(branded: DataFrame) -> DataFrame:
+    """Per ``order_id``, the best ``rule`` over all its branded items."""
+    return branded.groupBy("order_id").agg(best_rule().alias("rule"))
 
 
 def classify_brands(orders: DataFrame, matches: DataFrame, stores: DataFrame) -> DataFrame:
-    """Set ``brand`` from an order's row in ``brand_matches``, else from its store.
+    """Set ``brand`` from an order's row in ``best_per_order``, else from its store.
 
     Also adds ``matched_pattern``, and ``changed`` for orders whose brand was another before.
     """
@@ -84,13 +90,13 @@ def fill_sites(
 
 
 def classify(
-    orders: DataFrame, items: DataFrame, stores: DataFrame, rules: DataFrame, brand_sites: Mapping[str, str] | None
+    orders: DataFrame, brands: DataFrame, stores: DataFrame, rules: DataFrame, brand_sites: Mapping[str, str] | None
 ) -> DataFrame:
     """Set brand and region, and fill missing sites unless ``brand_sites`` is None."""
-    orders = classify_brands(orders, brand_matches(items, rules), stores).drop("matched_pattern", "changed")
+    orders = classify_brands(orders, brands, stores).drop("matched_pattern", "changed")
     if brand_sites is not None:
         orders = fill_sites(orders, stores, brand_sites).drop("filled")
-    return classify_regions(orders, rules).drop("matched_pattern")
+    return classify_regions(orders, rules)
 
 
 def unmatched_addresses(orders: DataFrame, rules: DataFrame, k: int = 25, width: int = 70) -> DataFrame:

@@ -17,6 +17,7 @@ from tillhouse.functions.text import or_empty
 from tillhouse.operators import feed_a, feed_b
 from tillhouse.operators.documents import tallied, with_document
 from tillhouse.operators.grouping import stacked
+from tillhouse.operators.joins import keys_of, restricted_to
 from tillhouse.sources import schemas
 
 ALL_FEEDS = (*feed_a.FEEDS, *feed_b.FEEDS)
@@ -128,15 +129,6 @@ def rejected(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.isnotnull("reason")).select(*columns).distinct()
 
 
-def named_by(table: DataFrame, snapshots: DataFrame, key: list[str] = ORDER_KEY) -> DataFrame:
-    """The rows of a stored table whose key occurs among the snapshots.
-
-    An outer join from a small batch would shuffle the whole table. After this semi join, which
-    can ship the batch's keys to the scan instead, only the rows in question are left to shuffle.
-    """
-    return table.join(snapshots.select(*key).distinct(), key, "left_semi")
-
-
 def item_rows(snapshots: DataFrame, *carried: str) -> DataFrame:
     """One row per entry of ``items``, with its ``depth`` in the combo tree."""
     return snapshots.select(*carried, F.inline("items")).withColumn("depth", F.regexp_count("item_path", F.lit(r"\.")))
@@ -149,7 +141,7 @@ def audit(snapshots: DataFrame, orders: DataFrame) -> DataFrame:
     openings = (
         of_orders.groupBy(*ORDER_KEY)
         .agg(F.min_by(F.struct(*source), version()).alias("opened_by"))
-        .join(named_by(orders, of_orders), ORDER_KEY, "left_anti")
+        .join(restricted_to(orders, keys_of(of_orders, ORDER_KEY)), ORDER_KEY, "left_anti")
         .select("opened_by.*", "source_order_id")
     )
 

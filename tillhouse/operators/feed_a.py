@@ -75,10 +75,11 @@ def address() -> dict[str, Column]:
 def items() -> dict[str, Column]:
     """The items at every depth, gathered level by level inside the row.
 
-    Each level opens a JSON list, so the payload's count of "[" bounds the depth. A recursive
-    query would instead run one Spark job per level of the deepest order in the whole table.
+    Each level opens a list that is not empty, so their number bounds the depth. A recursive query
+    would instead run one Spark job per level of the deepest order in the whole table.
     """
-    lists = F.octet_length("payload") - F.octet_length(F.replace("payload", F.lit("[")))
+    has_children = F.exists("doc.items.items", F.isnotnull)
+    levels = F.when(has_children, F.regexp_count("payload", F.lit(r"\[(?!\])"))).otherwise(1)
 
     def children_of(node: Column) -> Column:
         prefix = F.concat(node["item"]["item_path"], F.lit("."))
@@ -91,7 +92,7 @@ def items() -> dict[str, Column]:
         return F.when(F.size(level) == 0, walk).otherwise(deeper)
 
     start = record(done=F.array().cast(ORDER_LINES), level=_nodes(col("doc.items"), F.lit("")))
-    return {"items": F.aggregate(F.sequence(F.lit(0), lists), start, descend)["done"]}
+    return {"items": F.aggregate(F.sequence(F.lit(1), levels), start, descend)["done"]}
 
 
 def _sum_of(amounts: str) -> Column:

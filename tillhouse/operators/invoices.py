@@ -63,10 +63,10 @@ def merge_invoices(invoices: DataFrame, changes: DataFrame, highest_id: int) ->
     corrected = stored.where(F.isnull("deleted")).join(numbered, _NUMBER, "left").withColumns(corrections)
 
     first_posts = numbered.where(F.isnotnull("first")).select(col("first").alias("version"), *_NUMBER, "last.*")
-    provenance = {"origin": F.lit("posted"), "origin_id": col("version.post_id"), "recorded_at": col("version.received_at")}
+    post = col("version")
     inserted = (
         first_posts.union(entries.where(F.isnull("invoice_no")).distinct())
-        .withColumns(provenance)
+        .withColumns({"origin": F.lit("posted"), "origin_id": post["post_id"], "recorded_at": post["received_at"]})
         .withColumn("invoice_id", reserve_ids(["origin_id"], F.lit(1), highest_id))
     )
     return corrected.select(*invoices.columns).union(inserted.select(*invoices.columns))

@@ -24,7 +24,8 @@ from pyspark.sql.functions import col
 from tillhouse.functions.columns import any_of, named, record
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.operators import feed_a, feed_b
-from tillhouse.operators.events import ALL_FEEDS, ORDER_KEY, from_feeds, named_by
+from tillhouse.operators.events import ALL_FEEDS, ORDER_KEY, from_feeds
+from tillhouse.operators.joins import restricted_to
 from tillhouse.operators.numbering import nth_id, reserve_ids
 from tillhouse.sources.schemas import ORDER_MONTH
 
@@ -85,20 +86,20 @@ def digests(
     """Reduce sound snapshots of ``feeds``, and any ``earlier`` digests of their orders, to one digest per order."""
     singles = snapshots.select(*ORDER_KEY, *_candidates(replay, feeds))
     if earlier is not None:
-        singles = singles.unionByName(named_by(earlier, snapshots))
+        singles = singles.unionByName(earlier)
     return singles.groupBy(*ORDER_KEY).agg(*(fold(name).alias(name) for name, fold in (_DIGEST | _ORIGIN).items()))
 
 
-def stored_orders_named(orders: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The stored orders that the snapshots name.
+def stored_orders_named(orders: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored orders that have one of the ``keys``.
 
     In a partitioned table, a scan of the key columns first finds the few months that hold them,
     and whole rows are read only from those.
     """
     if ORDER_MONTH in orders.columns:
-        months = named_by(orders, snapshots).select(ORDER_MONTH).distinct().collect()
+        months = restricted_to(orders, keys).select(ORDER_MONTH).distinct().collect()
         orders = orders.where(any_of(col(ORDER_MONTH).eqNullSafe(month) for (month,) in months))
-    return named_by(orders, snapshots)
+    return restricted_to(orders, keys)
 
 
 def match_stored(digests: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:

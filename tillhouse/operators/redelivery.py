@@ -27,7 +27,7 @@ def _horizon_micros() -> Column:
     return F.when(is_feed_b, FEED_B_HORIZON_DAYS * MICROS_PER_DAY).otherwise(FEED_A_HORIZON_MINUTES * MICROS_PER_MINUTE)
 
 
-def judge(events: DataFrame, sightings: DataFrame | None = None) -> DataFrame:
+def sift(events: DataFrame, sightings: DataFrame | None = None) -> DataFrame:
     """Per ``copy`` and bucket: when it was ``last_seen``, and the event that ``passed``, if any.
 
     ``sightings`` holds ``copy`` and ``last_seen``, in epoch microseconds, of earlier events.
@@ -55,12 +55,12 @@ def judge(events: DataFrame, sightings: DataFrame | None = None) -> DataFrame:
     )
 
 
-def passed_events(judged: DataFrame) -> DataFrame:
+def passed_events(sifted: DataFrame) -> DataFrame:
     """The events that are not redeliveries, with their columns unchanged."""
     columns = ["passed.event_id", "copy.store_code", "copy.feed", "passed.payload", "passed.received_at"]
-    return judged.select(*columns).where(F.isnotnull("event_id"))
+    return sifted.select(*columns).where(F.isnotnull("event_id"))
 
 
-def live_sightings(judged: DataFrame, now_micros: int) -> DataFrame:
+def live_sightings(sifted: DataFrame, now_micros: int) -> DataFrame:
     """The sightings that can still stop an event arriving from now on."""
-    return judged.where(col("last_seen") + _horizon_micros() >= now_micros).select("copy", "last_seen")
+    return sifted.where(col("last_seen") + _horizon_micros() >= now_micros).select("copy", "last_seen")

@@ -1,8 +1,8 @@
 """Proposing region rules for the delivery addresses that no rule covers yet.
 
-An estate's name is taken to be two neighbouring words that recur, keep to one neighbourhood
-(unlike "green gate"), are not the neighbourhood's own name, and do not occur in addresses that
-are already covered. Spellings that differ only in case or accents are one estate.
+An estate's name is taken to be two neighbouring words that recur and keep to one neighbourhood,
+unlike "green gate". Words that also occur in covered addresses name a street, unless they are a
+known region's name. Spellings that differ only in case or accents are one estate.
 
 Each uncovered address votes for the commonest estate it mentions. A pass writes rules for the
 estates with most votes and reclassifies what is left, so a street inside an accepted estate
@@ -47,43 +47,46 @@ def _places(orders: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _phrases(places: DataFrame) -> DataFrame:
-    """One row per place and pair of neighbouring words: as ``written``, and folded as ``estate``."""
+    """One row per place and pair of neighbouring words: as ``written``, and folded as ``estate``.
+
+    The neighbourhood with which an address ends is no part of an estate's name.
+    """
+    ending = F.concat(F.lit(" "), "district")
+    plain = F.when(F.endswith("plain", ending), F.left("plain", F.length("plain") - F.length(ending)))
+    words = {"words": F.split("address_text", " "), "plain_words": F.split(F.coalesce(plain, "plain"), " ")}
 
     def pair(_word: Column, position: Column) -> Column:
-        written, estate = (F.array_join(F.slice(words, position + 1, 2), " ") for words in ("words", "plain_words"))
+        written, estate = (F.array_join(F.slice(form, position + 1, 2), " ") for form in words)
         return record(position=position, written=written, estate=estate)
 
     return (
-        places.withColumns({"words": F.split("address_text", " "), "plain_words": F.split("plain", " ")})
-        .select("address_text", "district", "orders", "covered", F.inline(F.transform("words", pair)))
-        .where((F.length("estate") >= _MIN_NAME_LENGTH) & col("written").rlike(_TWO_WORDS))
+        places.withColumns(words)
+        .select("address_text", "district", "orders", "covered", F.inline(F.transform("plain_words", pair)))
+        .where((F.length("estate") >= _MIN_NAME_LENGTH) & col("estate").rlike(_TWO_WORDS))
     )
 
 
-def _estates(phrases: DataFrame, min_orders: int) -> DataFrame:
+def _estates(phrases: DataFrame, known_regions: DataFrame, min_orders: int) -> DataFrame:
     """The folded phrases that look like the name of an estate, with the orders that ``support`` each."""
     at_home = F.when(F.isnotnull("district"), col("orders"))
+    is_local = F.max(at_home) * 100 >= F.sum(at_home) * _MIN_HOME_SHARE_PCT
+    is_free = ~F.bool_or("covered")
+    districts = phrases.groupBy("estate", "district").agg(*named(orders=F.sum("orders"), covered=F.bool_or("covered")))
     return (
-        phrases.groupBy("estate", "district")
-        .agg(*named(orders=F.sum("orders"), covered=F.bool_or("covered")))
+        stacked(districts, known_regions)
         .groupBy("estate")
-        .agg(
-            F.sum("orders").alias("support"),
-            (F.count_if(col("covered") | F.contains("district", "estate")) == 0).alias("is_free"),
-            (F.max(at_home) * 100 >= F.sum(at_home) * _MIN_HOME_SHARE_PCT).alias("is_local"),
-        )
-        .where((col("support") >= min_orders) & col("is_free") & col("is_local"))
-        .select("estate", "support")
+        .agg(*named(support=F.sum("orders"), is_name=(F.count("known_name") > 0) | (is_local & is_free)))
+        .where(col("is_name") & (col("support") >= min_orders))
     )
 
 
-def _ballots(places: DataFrame, min_orders: int) -> DataFrame:
+def _ballots(places: DataFrame, known_regions: DataFrame, min_orders: int) -> DataFrame:
     """Each uncovered address with its ``orders`` and, if it mentions any, its commonest ``estate`` as ``written``."""
     phrases, uncovered = _phrases(places), ~col("covered")
     preference = F.struct(F.negative("support"), "position", "estate", "written").alias("preference")
-    mentions = phrases.where(uncovered).join(_estates(phrases, min_orders), "estate").select("address_text", preference)
+    mentions = phrases.where(uncovered).join(_estates(phrases, known_regions, min_orders), "estate")
     return (
-        stacked(places.where(uncovered).select("address_text", "orders"), mentions)
+        stacked(places.where(uncovered).select("address_text", "orders"), mentions.select("address_text", preference))
         .groupBy("address_text")
         .agg(*named(orders=F.sum("orders"), vote=F.min("preference")))
         .select("address_text", "orders", "vote.estate", "vote.written")
@@ -117,10 +120,10 @@ def propose_region_rules(orders: DataFrame, rules: DataFrame, min_orders: int =
     """
     places = checkpointed(_places(orders, rules))
     (total,) = places.agg(sum_or_zero("orders")).first()
-    ballots = checkpointed(_ballots(places, min_orders))
-    left, most_votes = _standing(ballots)
     region_names = rules_of(rules, "region", "pattern", "known_name")
     known_regions = checkpointed(region_names.select(folded("known_name").alias("estate"), "known_name"))
+    ballots = checkpointed(_ballots(places, known_regions, min_orders))
+    left, most_votes = _standing(ballots)
 
     passes = [empty_table(orders.sparkSession, PROPOSALS)]
     for pass_no in count(1):
@@ -134,7 +137,7 @@ def propose_region_rules(orders: DataFrame, rules: DataFrame, min_orders: int =
             break
         won = (
             classified.dropna(subset="region")
-            .groupBy(*named(match_text="matched_pattern", maps_to="region"))
+            .groupBy(*named(match_text="region_pattern", maps_to="region"))
             .agg(*named(addresses=F.count("*"), orders=F.sum("orders")))
         )
         passes.append(won.withColumns({"pass_no": F.lit(pass_no), "orders_left": F.lit(left)}))

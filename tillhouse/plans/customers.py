@@ -44,7 +44,9 @@ def customer_base_report(
     return tables["customer_base"]
 
 
-def customer_profile(spark: SparkSession, source: str, *, clock: Clock = CLOCK, scope: Scope = WHOLE_GROUP) -> DataFrame:
+def customer_profile(
+    spark: SparkSession, source: str, *, clock: Clock = CLOCK, scope: Scope = WHOLE_GROUP
+) -> DataFrame:
     """Order count, spend, and first and last order time of every customer."""
     return customers.profiles(*scoped(Warehouse(spark, source), scope), clock)
 

@@ -16,7 +16,7 @@ from tillhouse.operators.events import Part
 from tillhouse.operators.filters import is_delivery
 from tillhouse.operators.order_merge import ADDRESS
 from tillhouse.plans.defaults import BRAND_SITES, CLOCK
-from tillhouse.plans.loading import screen, select_events
+from tillhouse.plans.loading import brands_over_history, screen, select_events
 from tillhouse.sources.warehouse import Commit, Warehouse
 
 
@@ -40,17 +40,18 @@ def region_reclassify(spark: SparkSession, source: str, target: str | None = Non
     """Classify every stored address by the current region rules, replacing earlier regions."""
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        orders = enrichment.reclassify_regions(tables["food_orders"], tables["lookup_rules"])
-        _update_orders(commit, orders, changed="changed")
+        moved = enrichment.moved_regions(tables["food_orders"], tables["lookup_rules"])
+        commit.upsert("food_orders", moved, ["order_id"])
+        orders = commit.written("food_orders")
         commit.replace("region_counts", enrichment.orders_per(orders.where(is_delivery()), "region"))
-    return orders.select("order_id", "region", "matched_pattern")
+    return orders.select("order_id", "region", orders.region_pattern.alias("matched_pattern"))
 
 
 def brand_reclassify(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Assign every order to a brand from the names of its items."""
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        commit.replace("brand_matches", enrichment.brand_matches(tables["order_items"], tables["lookup_rules"]))
+        commit.replace("brand_matches", brands_over_history(commit, tables["order_items"]))
         orders = enrichment.classify_brands(tables["food_orders"], commit.written("brand_matches"), tables["stores"])
         _update_orders(commit, orders, changed="changed")
         commit.replace("brand_counts", enrichment.orders_per(orders, "brand"))

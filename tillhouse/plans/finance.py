@@ -54,7 +54,9 @@ def cogs_estimate(
     return finance.cogs_by_brand(*inputs, report_period(clock, period, min_days=1))
 
 
-def monthly_store_pnl(spark: SparkSession, source: str, *, clock: Clock = CLOCK, scope: Scope = WHOLE_GROUP) -> DataFrame:
+def monthly_store_pnl(
+    spark: SparkSession, source: str, *, clock: Clock = CLOCK, scope: Scope = WHOLE_GROUP
+) -> DataFrame:
     """Revenue, commission, tax, goods, delivery and profit for every store and month of history."""
     return finance.monthly_store_pnl(*scoped(Warehouse(spark, source), scope, "order_items", "shop_settings"), clock)
 

@@ -19,6 +19,7 @@ from tillhouse.functions.numbers import MONEY_SUM
 from tillhouse.operators import customer_merge as customers
 from tillhouse.operators import enrichment, events, feed_a, feed_b, order_merge, posts, sales, settings
 from tillhouse.operators.events import LIVE_ORDER_FEEDS, ORDER_KEY, Part
+from tillhouse.operators.joins import restricted_to
 from tillhouse.operators.numbering import highest_ids
 from tillhouse.plans.arguments import among, in_range
 from tillhouse.plans.defaults import BRAND_SITES, CLOCK
@@ -152,8 +153,9 @@ def feed_b_range_reload(
         load = Load(commit, feed_b.FEEDS)
         snapshots = load.screen(select_events(tables["feed_events"], feed_b.FEEDS, store))
         in_window = snapshots.where((col("feed") == feed_b.SALE) & window.holds())
-        their_lists = events.named_by(snapshots.where(col("feed") == feed_b.ITEM_LIST), in_window)
-        commit.replace("reloaded_orders", in_window.select(*ORDER_KEY).distinct())
+        reloaded = in_window.select(*ORDER_KEY).distinct()
+        commit.replace("reloaded_orders", reloaded)
+        their_lists = restricted_to(snapshots.where(col("feed") == feed_b.ITEM_LIST), reloaded)
         load.run(commit.stage(in_window.unionByName(their_lists).where(events.from_feeds(feeds))))
     return _reloaded_orders(tables)
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from tillhouse.operators import customer_merge, enrichment, events, feed_b, order_merge
-from tillhouse.operators.events import ALL_FEEDS, Part
+from tillhouse.operators.events import ALL_FEEDS, ORDER_KEY, Part
 from tillhouse.operators.filters import items_of
+from tillhouse.operators.joins import keys_of, restricted_to
 from tillhouse.operators.numbering import highest_ids
 from tillhouse.operators.order_merge import Replay
 from tillhouse.sources import files, schemas
@@ -42,6 +43,12 @@ def screen(commit: Commit, landed: DataFrame, *parts: Part, feeds: tuple[str, ..
     return events.sound(staged)
 
 
+def brands_over_history(commit: Commit, items: DataFrame) -> DataFrame:
+    """Per order, the best brand rule among ``items``. Names repeat a lot, so each is matched only once."""
+    names = commit.stage(enrichment.branded(items.select("item_name").distinct(), commit.warehouse["lookup_rules"]))
+    return enrichment.best_per_order(items.join(names, "item_name"))
+
+
 class Load:
     """One load of ``feeds`` into the fact tables.
 
@@ -67,11 +74,14 @@ class Load:
 
     def match(self, snapshots: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
         """The digests of the snapshots, folded with any ``earlier`` ones, each with its stored order."""
-        orders, items = order_merge.stored_orders_named(self._orders, snapshots), self._items.limit(0)
+        keys = keys_of(snapshots, ORDER_KEY)
+        orders, items = order_merge.stored_orders_named(self._orders, keys), self._items.limit(0)
         # Only an item list asks whether its order has items, so other loads are spared that scan.
         if feed_b.ITEM_LIST in self._feeds and not self._from_scratch:
             orders = self._commit.stage(orders)
             items = items_of(orders, self._items)
+        if earlier is not None:
+            earlier = restricted_to(earlier, keys)
         digests = order_merge.digests(snapshots, self._replay, self._feeds, earlier)
         return order_merge.match_stored(digests, orders, items)
 
@@ -95,15 +105,17 @@ class Load:
         """Classify and write only the changed orders. ``brand_sites`` fills their missing sites."""
         names = changes.select("order_id", F.explode("items.item_name").alias("item_name"))
         kept = items_of(changes.where(F.isnull("new_items")), self._items.select("order_id", "item_name"))
-        orders = enrichment.classify(changes, names.union(kept), self._stores, self._rules, brand_sites)
+        brands = enrichment.best_per_order(enrichment.branded(names.union(kept), self._rules))
+        orders = enrichment.classify(changes, brands, self._stores, self._rules, brand_sites)
         self._put("food_orders", self._as_stored(orders), "order_id")
 
     def rewrite_orders(self, changes: DataFrame, addresses: DataFrame, brand_sites: Mapping[str, str]) -> None:
         """Write all orders anew, with their newest ``addresses`` and classified by the current rules."""
+        brands = brands_over_history(self._commit, self._commit.written("order_items"))
         orders = upserted(self._orders, self._as_stored(changes), ["order_id"])
         located = enrichment.refresh_addresses(orders, addresses).drop("refreshed")
-        items = self._commit.written("order_items")
-        self._commit.replace("food_orders", enrichment.classify(located, items, self._stores, self._rules, brand_sites))
+        classified = enrichment.classify(located, brands, self._stores, self._rules, brand_sites)
+        self._commit.replace("food_orders", classified)
 
     def run(self, snapshots: DataFrame, brand_sites: Mapping[str, str] | None = None) -> None:
         """All steps after ``screen``, writing only what changes."""
@@ -118,5 +130,5 @@ class Load:
     def _as_stored(self, changes: DataFrame) -> DataFrame:
         """Changed orders in the columns of the orders table. Waits for their customers to get ids."""
         orders = customer_merge.with_customer_ids(changes, self._commit.new_rows("diners"))
-        wanted = dict.fromkeys([*self._orders.columns, "region", "items_event_id"])
+        wanted = dict.fromkeys([*self._orders.columns, *enrichment.REGION, "items_event_id"])
         return orders.select([column for column in wanted if column in orders.columns])

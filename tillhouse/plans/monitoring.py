@@ -47,7 +47,9 @@ def weekly_brief(spark: SparkSession, source: str, *, clock: Clock = CLOCK) -> D
     return digests.weekly_brief(Warehouse(spark, source)["food_orders"], clock)
 
 
-def notification_feed(spark: SparkSession, source: str, target: str | None = None, *, clock: Clock = CLOCK) -> DataFrame:
+def notification_feed(
+    spark: SparkSession, source: str, target: str | None = None, *, clock: Clock = CLOCK
+) -> DataFrame:
     """Publish everything worth sending from the alerts and digests as one ``outbox`` table."""
     tables = Warehouse.for_job(spark, source, target)
     orders, *menu_tables = tables.read("food_orders", "order_items", "lookup_rules", "shop_settings")

@@ -29,7 +29,7 @@ def sales_overview_report(
     scope: Scope = WHOLE_GROUP,
     days: int = 30,
     dates: tuple[date, date] | None = None,
-    compare_with: tuple[date, date] | None = None,
+    compare_with: PeriodSpec | None = None,
 ) -> DataFrame:
     """Publish the sales overview of the last ``days``, or of a range of ``dates``, and return its breakdown.
 
@@ -45,7 +45,7 @@ def sales_overview_report(
         commit.replace("sales_kpis", sales.sales_kpis(orders, period, length))
         commit.replace("channel_net", sales.channel_net(orders, settings, period))
         if compare_with:
-            commit.replace("period_comparison", sales.period_comparison(orders, period, clock.dates(*compare_with)))
+            commit.replace("period_comparison", sales.period_comparison(orders, period, clock.period(compare_with)))
         publish_sections(commit, "sales_overview", sales.SECTIONS)
     return tables["sales_overview"]
 

@@ -119,12 +119,12 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan whose few splits would leave half of them idle.
+    """Share out a scan whose few splits would leave half the cores idle.
 
-    Large inputs have more splits than cores and are not shuffled.
+    Large inputs have more splits than cores and are not shuffled. Tiny ones stay in one task.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.hint("rebalance") if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

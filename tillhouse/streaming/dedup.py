@@ -27,11 +27,11 @@ def _pass_on(commit: Commit, batch: DataFrame, output: str, clock: Clock, more_t
     """
     held = commit.warehouse.find(_HELD)
     events = files.spread(batch) if held is None else files.spread(batch).unionByName(held)
-    judged = commit.stage(redelivery.judge(events, commit.warehouse.find(_SIGHTINGS)))
-    (newest,) = judged.agg(F.zeroifnull(F.max("last_seen"))).first()
+    sifted = commit.stage(redelivery.sift(events, commit.warehouse.find(_SIGHTINGS)))
+    (newest,) = sifted.agg(F.zeroifnull(F.max("last_seen"))).first()
     waits = F.lit(more_to_come) & F.isnotnull("passed.event_id") & (F.col("last_seen") == newest)
-    settled = judged.where(~waits)
-    commit.replace(_HELD, redelivery.passed_events(judged.where(waits)))
+    settled = sifted.where(~waits)
+    commit.replace(_HELD, redelivery.passed_events(sifted.where(waits)))
     commit.replace(_SIGHTINGS, redelivery.live_sightings(settled, newest))
     event_log.append_unlogged(redelivery.passed_events(settled), output, clock)
 

@@ -18,6 +18,7 @@ from tillhouse.clock import Clock
 from tillhouse.operators import customer_merge, events
 from tillhouse.operators.events import CUSTOMER_KEY, LIVE_ORDER_FEEDS, ORDER_KEY, Part
 from tillhouse.operators.grouping import added_up
+from tillhouse.operators.joins import keys_of, restricted_to
 from tillhouse.operators.order_stream import WINDOW_KEY, order_updates, window_counts
 from tillhouse.plans.defaults import CLOCK
 from tillhouse.sources.files import empty_table
@@ -46,7 +47,7 @@ def _keep_current(
         orders = commit.new_rows(counted).where(F.isnotnull("store_id"))
         moved, before = orders.where(col("opened_now") & ~col("is_new")), tables.find(counted)
         nothing_moved = before is None or moved.isEmpty()
-        correct(commit, orders, orders.limit(0) if nothing_moved else events.named_by(before, moved))
+        correct(commit, orders, orders.limit(0) if nothing_moved else restricted_to(before, keys_of(moved, ORDER_KEY)))
 
     live = table_stream(tables, "feed_events", trigger).where(events.from_feeds(LIVE_ORDER_FEEDS))
     maintain(tables, totals, order_updates(events.sound(events.parse(live, Part.CUSTOMER))), apply, checkpoint, trigger)
@@ -65,8 +66,8 @@ def stream_customer_totals(
     """Keep ``customer_totals`` current: order count, spend, and first and last order time per customer."""
 
     def correct(commit: Commit, orders: DataFrame, moved_from: DataFrame) -> None:
-        touched = orders.unionByName(moved_from)
-        theirs = events.named_by(commit.written("customer_totals_orders"), touched, CUSTOMER_KEY)
+        touched = keys_of(orders.unionByName(moved_from), CUSTOMER_KEY)
+        theirs = restricted_to(commit.written("customer_totals_orders"), touched)
         totals = customer_merge.order_totals(theirs, CUSTOMER_KEY)
         commit.upsert("customer_totals", totals, CUSTOMER_KEY, cleared=moved_from.dropna(subset=CUSTOMER_KEY))
 
@@ -88,7 +89,7 @@ def stream_window_counts(
         added = orders.where("opened_now").withColumn("weight", F.lit(1))
         counts = deltas = window_counts(added.unionByName(moved_from.withColumn("weight", F.lit(-1))), clock)
         if (earlier := commit.warehouse.find("window_counts")) is not None:
-            counts = added_up(events.named_by(earlier, deltas, WINDOW_KEY).unionByName(deltas), WINDOW_KEY)
+            counts = added_up(restricted_to(earlier, deltas.select(*WINDOW_KEY)).unionByName(deltas), WINDOW_KEY)
         emptied = col("orders") == 0
         commit.upsert("window_counts", counts.where(~emptied), WINDOW_KEY, cleared=counts.where(emptied))
 
