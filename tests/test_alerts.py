@@ -1,7 +1,7 @@
 import random
 from datetime import timedelta
 
-from tests.builders import NOW, ago, event, frame, keyed, order, records, table
+from tests.builders import NOW, event, frame, keyed, order, records, table
 from tillhouse import Clock, Warehouse
 from tillhouse.functions.columns import named
 from tillhouse.operators import alert_ticks, alerts

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import STORES, ago, order, table
+from tests.builders import STORES, ago, contents, keyed, order, table
 from tillhouse import Warehouse
 from tillhouse.catalog import JOBS
 from tillhouse.operators import customer_merge, customers, events, joins, order_merge, redelivery
@@ -68,6 +68,20 @@ def test_keys_are_broadcast_only_while_they_measure_small(spark, monkeypatch):
     assert is_hinted(5) and not is_hinted(5_000)
 
 
+def test_a_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    third = F.col("id") % 3
+    rows = session.range(30_000).withColumn("key", F.when(third == 0, 1).when(third == 1, F.col("id")))
+    lookup = session.range(20_000).groupBy(F.col("id").alias("key")).agg(F.max("id").alias("value"))
+    joined = joins.look_up(rows, lookup, ["key"], spread_by="id")
+    assert contents(joined) == contents(rows.join(lookup, "key", "left"))
+    assert max(keyed(joined.groupBy(F.spark_partition_id().alias("task")).count(), "task", "count").values()) < 3_000
+
+
 def most_rows_shuffled(spark, rows) -> int:
     """Compute ``rows``, and give the largest number of records that any of its stages wrote to a shuffle."""
     context = spark.sparkContext._jsc.sc()

@@ -30,4 +30,5 @@ def statement(name: str) -> str:
 
 
 def all_statements() -> dict[str, str]:
+    """The statement of every query that has one, by name."""
     return {name: statement(name) for name in _QUERIES}

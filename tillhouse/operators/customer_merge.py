@@ -10,7 +10,7 @@ from tillhouse.functions.columns import named
 from tillhouse.operators import feed_b
 from tillhouse.operators.events import CUSTOMER_KEY, ORDER_KEY, version
 from tillhouse.operators.grouping import stacked
-from tillhouse.operators.joins import keys_of, restricted_to
+from tillhouse.operators.joins import keys_of, look_up, restricted_to
 from tillhouse.operators.numbering import reserve_ids
 
 _DETAILS = ["customer_name", "phone"]
@@ -44,7 +44,8 @@ def changed_customers(contacts: DataFrame, diners: DataFrame, highest_id: int) -
 
 def with_customer_ids(changes: DataFrame, customers: DataFrame) -> DataFrame:
     """Fill the ``customer_id`` of changed orders whose customer came from an event."""
-    found = changes.join(customers.select(*CUSTOMER_KEY, col("customer_id").alias("found_id")), CUSTOMER_KEY, "left")
+    ids = customers.select(*CUSTOMER_KEY, col("customer_id").alias("found_id"))
+    found = look_up(changes, ids, CUSTOMER_KEY, spread_by="source_order_id")
     return found.withColumn("customer_id", F.coalesce("customer_id", "found_id")).drop("found_id")
 
 

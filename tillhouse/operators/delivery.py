@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.clock import Period
@@ -66,11 +66,15 @@ def delivery_density(orders: DataFrame, period: Period, cell_degrees: Decimal) -
     """
     if cell_degrees <= 0:
         raise ValueError(f"cell_degrees must be positive, not {cell_degrees}")
-    centre = (
-        ((F.floor(F.col(axis) / cell_degrees) + Decimal("0.5")) * cell_degrees).try_cast(COORDINATE).alias(axis)
-        for axis in ("lat", "lng")
-    )
-    return _located(orders, period).groupBy(*centre).agg(*volume(), F.count_distinct("customer_id").alias("customers"))
+    # Whole steps of the coordinates' last digit divide exactly as doubles, and far faster than decimals.
+    steps_per_degree = 10**COORDINATE.scale
+
+    def centre(axis: str) -> Column:
+        index = F.floor((F.col(axis) * steps_per_degree).cast("bigint") / float(cell_degrees * steps_per_degree))
+        return ((index + Decimal("0.5")) * cell_degrees).try_cast(COORDINATE).alias(axis)
+
+    squares = _located(orders, period).groupBy(centre("lat"), centre("lng"))
+    return squares.agg(*volume(), F.count_distinct("customer_id").alias("customers"))
 
 
 def _by_region(orders: DataFrame, rules: DataFrame, period: Period, *keys: str) -> DataFrame:

@@ -12,8 +12,10 @@ from tillhouse.functions.numbers import MONEY, money_sum
 from tillhouse.functions.payload import as_code, as_date, as_readable, is_missing
 from tillhouse.functions.text import non_empty, stripped
 from tillhouse.operators.grouping import stacked, with_totals
+from tillhouse.operators.joins import look_up
 from tillhouse.operators.numbering import reserve_ids, with_position
 from tillhouse.operators.posts import accepted, parse_posts, posted_text, with_reason
+from tillhouse.sources.files import checkpointed
 from tillhouse.sources.schemas import INVOICE_POST
 
 ROUTES = ("invoice", "invoice_delete")
@@ -42,7 +44,7 @@ def invoice_changes(posts: DataFrame) -> DataFrame:
         unreadable_amount=registers & F.isnull("amount"),
         amount_not_positive=registers & (posted_amount <= 0),
         bad_date=registers & any_of(F.isnull(day) & ~is_missing(col("doc")[day]) for day in ("issued_on", "due_on")),
-    ).drop("doc")
+    )
 
 
 def merge_invoices(invoices: DataFrame, changes: DataFrame, highest_id: int) -> DataFrame:
@@ -58,9 +60,10 @@ def merge_invoices(invoices: DataFrame, changes: DataFrame, highest_id: int) ->
     stored = invoices.join(deletions, "invoice_id", "left")
     entries = accepted(changes).where(~col("deletes")).select("version", *DETAILS)
 
-    numbered = _posts_per_number(entries.where(F.isnotnull("invoice_no")), stored)
+    numbered = checkpointed(_posts_per_number(entries.where(F.isnotnull("invoice_no")), stored))
     corrections = {name: F.when(F.isnull("last"), col(name)).otherwise(col("last")[name]) for name in _CORRECTABLE}
-    corrected = stored.where(F.isnull("deleted")).join(numbered, _NUMBER, "left").withColumns(corrections)
+    remaining = stored.where(F.isnull("deleted"))
+    corrected = look_up(remaining, numbered, _NUMBER, spread_by="invoice_id").withColumns(corrections)
 
     first_posts = numbered.where(F.isnotnull("first")).select(col("first").alias("version"), *_NUMBER, "last.*")
     post = col("version")
@@ -77,7 +80,7 @@ def _posts_per_number(entries: DataFrame, stored: DataFrame) -> DataFrame:
     holders = stored.groupBy(*_NUMBER).agg(*named(held=F.bool_or(F.isnull("deleted")), freed=F.max("deleted")))
     is_free = F.isnull("held") | (~col("held") & (col("version") > col("freed")))
     ends = named(last=F.max_by(F.struct(*_CORRECTABLE), "version"), first=F.min(F.when(is_free, col("version"))))
-    return entries.join(holders, _NUMBER, "left").groupBy(*_NUMBER).agg(*ends)
+    return look_up(entries, holders, _NUMBER, spread_by="version").groupBy(*_NUMBER).agg(*ends)
 
 
 def _of_this_month(invoices: DataFrame, clock: Clock) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Joining a huge table to a batch that is usually small, but need not be."""
+"""Joining a huge table to something that is usually small, but need not be.
+
+These functions measure the smaller side before they choose a plan, so it should be cheap to
+read, such as a staged or checkpointed one.
+"""
 
 from __future__ import annotations
 
@@ -7,19 +11,23 @@ from pyspark.sql import functions as F
 
 # Far above Spark's own threshold, because the alternative is to shuffle a whole fact table.
 MAX_BROADCAST_BYTES = 128 * 2**20
+# A key is hot if it may hold this share of the rows, and is then split this many ways.
+HOT_SHARE, SALTS = 0.001, 1_024
 # What a row costs in a broadcast hash table besides its text.
 _ROW_OVERHEAD_BYTES = 80
 
 
-def keys_of(batch: DataFrame, key: list[str]) -> DataFrame:
-    """The ``key`` columns of a batch, to be broadcast if they measure small enough and else shuffled.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, measured by the length of their values as text, are few enough for every executor."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    (size,) = rows.select(row_bytes.alias("size")).agg(F.zeroifnull(F.sum("size"))).first()
+    return size <= MAX_BROADCAST_BYTES
 
-    Measuring reads the batch, so it should be cheap to read, such as a staged one.
-    """
+
+def keys_of(batch: DataFrame, key: list[str]) -> DataFrame:
+    """The ``key`` columns of a batch, to be broadcast if they fit and else shuffled."""
     keys = batch.select(*key)
-    row_bytes = F.octet_length(F.concat_ws("", *key)) + _ROW_OVERHEAD_BYTES
-    (size,) = keys.agg(F.zeroifnull(F.sum(row_bytes))).first()
-    return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys.distinct()
+    return F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
 
 
 def restricted_to(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -29,3 +37,20 @@ def restricted_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     the keys to the scan instead, only the rows in question are left to shuffle.
     """
     return table.join(keys, keys.columns, "left_semi")
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, key: list[str], spread_by: str, how: str = "left") -> DataFrame:
+    """Join ``rows``, in which one key or null may be very common, to a ``lookup`` with one row per key.
+
+    A lookup that fits is broadcast. Otherwise the rows of hot keys are dealt out over many tasks
+    by their ``spread_by`` column, and only those keys' lookup rows are repeated for each task.
+    Adaptive execution would not do this where the lookup is an aggregate on the key.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    key_hash = F.xxhash64(*key)
+    (hot_hashes,) = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()
+    salts = F.when(key_hash.isin(hot_hashes), SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")

@@ -21,6 +21,7 @@ from pyspark.sql.functions import col
 
 from tillhouse.functions.columns import record
 from tillhouse.operators.lookups import rules_of
+from tillhouse.sources.files import checkpointed
 
 # Up to this many rules travel inside the plan, which needs no shuffle; more are matched by a join.
 MAX_INLINE_RULES = 1_000
@@ -104,4 +105,5 @@ def _match_by_join(rows: DataFrame, text: str, rules: DataFrame) -> DataFrame:
         .groupBy(text)
         .agg(best_rule().alias("rule"))
     )
-    return rows.join(winners, text, "left").select(*rows.columns, "rule")
+    # Against a checkpoint, unlike against an aggregate, adaptive execution can split a hot text.
+    return rows.join(checkpointed(winners), text, "left").select(*rows.columns, "rule")

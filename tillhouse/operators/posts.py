@@ -48,8 +48,8 @@ def posted_text(field: str) -> Column:
 
 
 def with_reason(changes: DataFrame, **faults: Column) -> DataFrame:
-    """Add as ``reason`` the name of a change's first fault; null if it is accepted."""
-    return changes.withColumn("reason", first_label({"bad_json": F.isnull("doc")} | faults))
+    """Add as ``reason`` the name of a change's first fault; null if it is accepted. This ends the parsing."""
+    return changes.withColumn("reason", first_label({"bad_json": F.isnull("doc")} | faults)).drop("doc", "entry")
 
 
 def accepted(changes: DataFrame) -> DataFrame:

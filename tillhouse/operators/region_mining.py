@@ -23,6 +23,7 @@ from tillhouse.functions.text import folded, non_blank
 from tillhouse.operators.enrichment import classify_regions
 from tillhouse.operators.filters import is_delivery
 from tillhouse.operators.grouping import leader, stacked
+from tillhouse.operators.joins import look_up
 from tillhouse.operators.lookups import rules_of
 from tillhouse.sources.files import checkpointed, empty_table
 
@@ -59,11 +60,8 @@ def _phrases(places: DataFrame) -> DataFrame:
         written, estate = (F.array_join(F.slice(form, position + 1, 2), " ") for form in words)
         return record(position=position, written=written, estate=estate)
 
-    return (
-        places.withColumns(words)
-        .select("address_text", "district", "orders", "covered", F.inline(F.transform("plain_words", pair)))
-        .where((F.length("estate") >= _MIN_NAME_LENGTH) & col("estate").rlike(_TWO_WORDS))
-    )
+    pairs = F.inline(F.transform("plain_words", pair))
+    return places.withColumns(words).select("address_text", "district", "orders", "covered", pairs)
 
 
 def _estates(phrases: DataFrame, known_regions: DataFrame, min_orders: int) -> DataFrame:
@@ -71,7 +69,8 @@ def _estates(phrases: DataFrame, known_regions: DataFrame, min_orders: int) -> D
     at_home = F.when(F.isnotnull("district"), col("orders"))
     is_local = F.max(at_home) * 100 >= F.sum(at_home) * _MIN_HOME_SHARE_PCT
     is_free = ~F.bool_or("covered")
-    districts = phrases.groupBy("estate", "district").agg(*named(orders=F.sum("orders"), covered=F.bool_or("covered")))
+    wordy = phrases.where((F.length("estate") >= _MIN_NAME_LENGTH) & col("estate").rlike(_TWO_WORDS))
+    districts = wordy.groupBy("estate", "district").agg(*named(orders=F.sum("orders"), covered=F.bool_or("covered")))
     return (
         stacked(districts, known_regions)
         .groupBy("estate")
@@ -84,7 +83,8 @@ def _ballots(places: DataFrame, known_regions: DataFrame, min_orders: int) -> Da
     """Each uncovered address with its ``orders`` and, if it mentions any, its commonest ``estate`` as ``written``."""
     phrases, uncovered = _phrases(places), ~col("covered")
     preference = F.struct(F.negative("support"), "position", "estate", "written").alias("preference")
-    mentions = phrases.where(uncovered).join(_estates(phrases, known_regions, min_orders), "estate")
+    estates = checkpointed(_estates(phrases, known_regions, min_orders))
+    mentions = look_up(phrases.where(uncovered), estates, ["estate"], spread_by="address_text", how="inner")
     return (
         stacked(places.where(uncovered).select("address_text", "orders"), mentions.select("address_text", preference))
         .groupBy("address_text")

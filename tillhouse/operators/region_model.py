@@ -13,49 +13,58 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from tillhouse.functions.columns import named, one_row_each, record
+from tillhouse.functions.columns import named
 from tillhouse.functions.numbers import div
 from tillhouse.operators.enrichment import classify_regions
 from tillhouse.operators.filters import is_delivery
 from tillhouse.operators.grouping import leader
+from tillhouse.operators.joins import look_up
 from tillhouse.sources.files import checkpointed
 
 # Cell sizes in degrees, from about a block to about a district. Each has half the say of the one before.
 CELL_DEGREES = (0.001, 0.002, 0.004, 0.008, 0.016, 0.064)
+_FINEST_SAY = 2**30
 # The store, and then the whole map, are cells whose say only matters when no others are known.
-_FINEST_SAY, _STORE_SAY, _MAP_SAY = 2**30, 2**11, 1
+_STORE_GRID, _MAP_GRID = -1, -2
+_STORE_SAY, _MAP_SAY = 2**11, 1
 _CELL = ["grid", "y", "x"]
 
 
-def _cells() -> Column:
-    """A generator of a point's cells, each with its ``say`` in the vote."""
-    lat, lng, zero = col("lat").cast("double"), col("lng").cast("double"), F.lit(0)
-    grids = [
-        (F.floor(lat / size + shift), F.floor(lng / size + shift), _FINEST_SAY >> level)
-        for level, size in enumerate(CELL_DEGREES)
-        for shift in (0.0, 0.5)
-    ]
-    grids += [(col("store_id"), zero, _STORE_SAY), (zero, zero, _MAP_SAY)]
-    return one_row_each(record(grid=F.lit(grid), y=y, x=x, say=F.lit(say)) for grid, (y, x, say) in enumerate(grids))
+def _in_cells(points: DataFrame) -> DataFrame:
+    """Each point once per grid, with its cell there. Odd grids are the shifted twins of the even ones."""
+    grid = col("grid")
+    size, shift = F.get(F.lit(list(CELL_DEGREES)), F.shiftright(grid, 1)), grid % 2 / 2
+
+    def index(axis: str) -> Column:
+        return F.when(grid >= 0, F.floor(col(axis) / size + shift)).when(grid == _STORE_GRID, col("store_id"))
+
+    grids = F.sequence(F.lit(_MAP_GRID), F.lit(2 * len(CELL_DEGREES) - 1))
+    cell = {"y": index("lat").otherwise(0), "x": index("lng").otherwise(0)}
+    return points.withColumn("grid", F.explode(grids)).withColumns(cell)
+
+
+def _say() -> Column:
+    grid = col("grid")
+    by_size = (_FINEST_SAY / F.pow(2, F.shiftright(grid, 1))).cast("bigint")
+    return F.when(grid == _MAP_GRID, _MAP_SAY).when(grid == _STORE_GRID, _STORE_SAY).otherwise(by_size)
 
 
 def fit(training: DataFrame) -> DataFrame:
     """The model: per cell, the commonest ``rule_region`` and a whole-number ``vote`` for it."""
     purity_permille = div(F.max("count") * 1000, F.sum("count") + 1)
     return (
-        training.select("rule_region", _cells())
-        .groupBy(*_CELL, "say", "rule_region")
+        _in_cells(training)
+        .groupBy(*_CELL, "rule_region")
         .count()
         .groupBy(*_CELL)
-        .agg(*named(candidate=leader("rule_region", "count"), vote=F.max("say") * (purity_permille + 1)))
+        .agg(*named(candidate=leader("rule_region", "count"), vote=_say() * (purity_permille + 1)))
     )
 
 
 def suggest(model: DataFrame, deliveries: DataFrame) -> DataFrame:
     """``order_id, rule_region, suggested_region``; the suggestion is null only for an empty model."""
     return (
-        deliveries.select("order_id", "rule_region", _cells())
-        .join(model, _CELL, "left")
+        look_up(_in_cells(deliveries), model, _CELL, spread_by="order_id")
         .groupBy("order_id", "rule_region", "candidate")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("order_id", "rule_region")
@@ -67,5 +76,6 @@ def suggest_regions(orders: DataFrame, rules: DataFrame, trained_before: datetim
     """Learn from rule-matched deliveries before a cut-off, and suggest a region for all others."""
     located = classify_regions(orders.where(is_delivery()).dropna(subset=["created_at", "lat", "lng"]), rules)
     labels = named(rule_region="region", trains=F.isnotnull("region") & (col("created_at") < trained_before))
-    deliveries = checkpointed(located.select("order_id", "store_id", "lat", "lng", *labels))
-    return suggest(fit(deliveries.where("trains")), deliveries.where(~col("trains")))
+    point = (col(axis).cast("double") for axis in ("lat", "lng"))
+    deliveries = checkpointed(located.select("order_id", "store_id", *point, *labels))
+    return suggest(checkpointed(fit(deliveries.where("trains"))), deliveries.where(~col("trains")))

@@ -12,6 +12,7 @@ from tillhouse.functions.numbers import MONEY, SETTING, WHOLE
 from tillhouse.functions.payload import as_readable, as_text
 from tillhouse.functions.text import non_empty
 from tillhouse.operators.grouping import stacked
+from tillhouse.operators.joins import look_up
 from tillhouse.operators.lookups import of_kind
 from tillhouse.operators.posts import accepted, merge, parse_posts, parse_sheets, posted_text, with_reason
 from tillhouse.sources import schemas
@@ -70,8 +71,8 @@ def rule_changes(posts: DataFrame) -> DataFrame:
         {"kind": col("route"), "match_text": posted_text("name"), "maps_to": posted_text("supplier_name")}
     )
     return stacked(
-        with_reason(loaded, missing_field=any_of(map(F.isnull, _RULE_FIELDS))).drop("doc", "entry"),
-        with_reason(linked, blank_name=col("match_text") == "", blank_supplier=col("maps_to") == "").drop("doc"),
+        with_reason(loaded, missing_field=any_of(map(F.isnull, _RULE_FIELDS))),
+        with_reason(linked, blank_name=col("match_text") == "", blank_supplier=col("maps_to") == ""),
     )
 
 
@@ -110,9 +111,9 @@ def merge_exclusions(settings: DataFrame, changes: DataFrame) -> DataFrame:
     """The settings, with each product hidden since the first request after its last restore."""
     requests = accepted(changes).select("route", "subject", "version", "updated_at")
     restores = requests.where(col("route") == "restore").groupBy("subject").agg(F.max("version").alias("restored"))
+    hides = stacked(of_kind(settings, "exclusion"), requests.where(col("route") == "exclude"))
     hidden = (
-        stacked(of_kind(settings, "exclusion"), requests.where(col("route") == "exclude"))
-        .join(restores, "subject", "left")
+        look_up(hides, restores, ["subject"], spread_by="version")
         .where(F.isnull("restored") | (col("version") > col("restored")))
         .groupBy("subject")
         .agg(F.min(F.struct("version", "amount", "updated_at")).alias("first"))

@@ -8,12 +8,14 @@ from tillhouse.clock import Clock, Period, PeriodSpec
 
 
 def in_range(name: str, value: int, lowest: int, highest: int) -> int:
+    """``value``, if it lies within the bounds."""
     if not lowest <= value <= highest:
         raise ValueError(f"{name} must be from {lowest} to {highest}, not {value}")
     return value
 
 
 def among(name: str, value: str, options: Collection[str]) -> str:
+    """``value``, if it is one of the options."""
     if value not in options:
         raise ValueError(f"{name} must be one of {', '.join(options)}, not {value!r}")
     return value

@@ -19,7 +19,7 @@ from tillhouse.functions.numbers import MONEY_SUM
 from tillhouse.operators import customer_merge as customers
 from tillhouse.operators import enrichment, events, feed_a, feed_b, order_merge, posts, sales, settings
 from tillhouse.operators.events import LIVE_ORDER_FEEDS, ORDER_KEY, Part
-from tillhouse.operators.joins import restricted_to
+from tillhouse.operators.joins import look_up, restricted_to
 from tillhouse.operators.numbering import highest_ids
 from tillhouse.plans.arguments import among, in_range
 from tillhouse.plans.defaults import BRAND_SITES, CLOCK
@@ -58,7 +58,7 @@ def _sync(tables: Warehouse, feeds: tuple[str, ...], store: str | None) -> Wareh
 
 def _orders_with_customer(tables: Warehouse) -> DataFrame:
     source_ids = tables["diners"].select("customer_id", "source_customer_id")
-    return tables["food_orders"].join(source_ids, "customer_id", "left")
+    return look_up(tables["food_orders"], source_ids, ["customer_id"], spread_by="order_id")
 
 
 def _last_months(clock: Clock, months: int) -> Period:

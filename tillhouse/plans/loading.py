@@ -11,7 +11,7 @@ from pyspark.sql.functions import col
 from tillhouse.operators import customer_merge, enrichment, events, feed_b, order_merge
 from tillhouse.operators.events import ALL_FEEDS, ORDER_KEY, Part
 from tillhouse.operators.filters import items_of
-from tillhouse.operators.joins import keys_of, restricted_to
+from tillhouse.operators.joins import keys_of, look_up, restricted_to
 from tillhouse.operators.numbering import highest_ids
 from tillhouse.operators.order_merge import Replay
 from tillhouse.sources import files, schemas
@@ -46,7 +46,7 @@ def screen(commit: Commit, landed: DataFrame, *parts: Part, feeds: tuple[str, ..
 def brands_over_history(commit: Commit, items: DataFrame) -> DataFrame:
     """Per order, the best brand rule among ``items``. Names repeat a lot, so each is matched only once."""
     names = commit.stage(enrichment.branded(items.select("item_name").distinct(), commit.warehouse["lookup_rules"]))
-    return enrichment.best_per_order(items.join(names, "item_name"))
+    return enrichment.best_per_order(look_up(items, names, ["item_name"], spread_by="item_id", how="inner"))
 
 
 class Load:

@@ -68,7 +68,7 @@ def exclusion_replay(spark: SparkSession, source: str, target: str | None = None
     """Apply requests to hide and restore menu products, and return the products now hidden."""
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        changes = settings.exclusion_changes(tables["api_posts"])
+        changes = commit.stage(settings.exclusion_changes(tables["api_posts"]))
         _apply(commit, changes, settings.merge_exclusions, "shop_settings", "rejected_exclusions")
     return hidden_products(tables["shop_settings"])
 

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Adaptive execution picks join strategies from measured sizes and splits the partitions of
     # hot keys, even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",

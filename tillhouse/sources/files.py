@@ -118,13 +118,14 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         system.delete(location, True)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share out a scan whose few splits would leave half the cores idle.
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether a scan would leave half the cores idle. Large inputs have more splits than cores."""
+    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
 
-    Large inputs have more splits than cores and are not shuffled. Tiny ones stay in one task.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.hint("rebalance") if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out a scan that ``has_few_splits`` before costly work on each row. A tiny one stays in one task."""
+    return scan.hint("rebalance") if has_few_splits(scan) else scan
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -141,11 +141,11 @@ class Warehouse:
             base = self.written_by(name, table, [table.base]).drop(_DELETED, "commit")
         if not table.patches:
             return base
-        patches = touched = self.written_by(name, table, table.patches)
+        patches = self.written_by(name, table, table.patches)
+        kept = base.join(patches, table.key, "left_anti") if table.key else base
         if table.key and len(table.patches) > 1:
-            touched = patches.groupBy(*table.key).agg(F.max("commit").alias("commit"))
-            patches = patches.join(touched, [*table.key, "commit"], "left_semi")
-        kept = base.join(touched, table.key, "left_anti") if table.key else base
+            newest = patches.groupBy(*table.key).agg(F.max("commit").alias("commit"))
+            patches = patches.join(newest, [*table.key, "commit"], "left_semi")
         return kept.unionByName(patches.where(F.isnull(_DELETED)), allowMissingColumns=True).select(*table.columns)
 
     def written_by(self, name: str, table: Table, commits: Sequence[str]) -> DataFrame:

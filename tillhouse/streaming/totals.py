@@ -21,7 +21,7 @@ from tillhouse.operators.grouping import added_up
 from tillhouse.operators.joins import keys_of, restricted_to
 from tillhouse.operators.order_stream import WINDOW_KEY, order_updates, window_counts
 from tillhouse.plans.defaults import CLOCK
-from tillhouse.sources.files import empty_table
+from tillhouse.sources.files import empty_table, has_few_splits
 from tillhouse.sources.warehouse import Commit, Warehouse
 from tillhouse.streaming.runner import DRAIN, Trigger, maintain, table_stream
 
@@ -50,6 +50,8 @@ def _keep_current(
         correct(commit, orders, orders.limit(0) if nothing_moved else restricted_to(before, keys_of(moved, ORDER_KEY)))
 
     live = table_stream(tables, "feed_events", trigger).where(events.from_feeds(LIVE_ORDER_FEEDS))
+    if has_few_splits(tables["feed_events"]):
+        live = live.repartition(tables.spark.sparkContext.defaultParallelism)
     maintain(tables, totals, order_updates(events.sound(events.parse(live, Part.CUSTOMER))), apply, checkpoint, trigger)
     current = tables.find(totals)
     return empty_table(tables.spark, _SCHEMAS[totals]) if current is None else current
@@ -67,8 +69,9 @@ def stream_customer_totals(
 
     def correct(commit: Commit, orders: DataFrame, moved_from: DataFrame) -> None:
         touched = keys_of(orders.unionByName(moved_from), CUSTOMER_KEY)
-        theirs = restricted_to(commit.written("customer_totals_orders"), touched)
-        totals = customer_merge.order_totals(theirs, CUSTOMER_KEY)
+        everyone = customer_merge.order_totals(commit.written("customer_totals_orders"), CUSTOMER_KEY)
+        # Catalyst moves broadcast keys below the aggregate. Others stay above it, where no key is hot.
+        totals = restricted_to(everyone, touched)
         commit.upsert("customer_totals", totals, CUSTOMER_KEY, cleared=moved_from.dropna(subset=CUSTOMER_KEY))
 
     return _keep_current(Warehouse.for_job(spark, source, target), "customer_totals", correct, checkpoint, trigger)
