@@ -18,6 +18,7 @@ def spark() -> Iterator[SparkSession]:
     """The session's zone is neither UTC nor the stores', so any result that depends on it shows."""
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "2",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",

@@ -6,6 +6,7 @@ Each job gets one option per parameter of its function, so the two cannot drift
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -134,6 +135,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and write or print its result."""
     parser = build_parser()
     options = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         arguments = job_arguments(options)
         result = JOBS[options.job](SparkSession.getActiveSession() or build_session(), **arguments)

@@ -1 +1,10 @@
-"""DataFrame-to-DataFrame transforms. They know no paths and publish no tables."""
+"""DataFrame-to-DataFrame transforms. They know no paths and publish no tables.
+
+Building blocks:   filters, grouping, joins, lookups, numbering, patterns, percentiles, documents
+Loading feeds:     events, feed_a, feed_b, order_merge, customer_merge, redelivery, order_stream
+Enrichment:        enrichment, region_mining, region_model, integrity
+Hand-kept tables:  posts, settings, invoices, recipes
+Reports:           sales, customers, operations, menu, delivery, finance, payables
+Planning:          forecast, demand_model, stock
+Monitoring:        alerts, alert_ticks, digests, chat
+"""

@@ -210,11 +210,22 @@ def ingest_audit(spark: SparkSession, source: str, target: str | None = None) ->
     return tables["ingest_audit"]
 
 
-def _items_of_every_version(tables: Warehouse, feeds: tuple[str, ...]) -> DataFrame:
-    """The items of each sound event, repeated rows counting once."""
+def _every_version(tables: Warehouse, feeds: tuple[str, ...], *parts: Part) -> DataFrame:
+    """The snapshot of each sound event, repeated rows counting once."""
     landed = tables["feed_events"].where(events.from_feeds(feeds)).distinct()
-    snapshots = events.snapshots(landed, tables["stores"], Part.ITEMS, feeds=feeds)
-    return events.item_rows(events.sound(snapshots), "event_id", *ORDER_KEY)
+    return events.sound(events.snapshots(landed, tables["stores"], *parts, feeds=feeds))
+
+
+def _items_of_every_version(tables: Warehouse, feeds: tuple[str, ...]) -> DataFrame:
+    return events.item_rows(_every_version(tables, feeds, Part.ITEMS), "event_id", *ORDER_KEY)
+
+
+def order_snapshots(spark: SparkSession, source: str) -> DataFrame:
+    """Every version of every order that either feed has sent, in the stored orders' columns and terms."""
+    tables = Warehouse(spark, source)
+    versions = _every_version(tables, (*feed_a.FEEDS, feed_b.SALE), Part.CUSTOMER, Part.DETAILS)
+    translated = feed_b.translate_codes(versions, tables["lookup_rules"])
+    return translated.select("event_id", "feed", *_ORDER_COLUMNS)
 
 
 def combo_tree_flatten(spark: SparkSession, source: str) -> DataFrame:

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.clock import NAMED_PERIODS, Clock
+from tillhouse.clock import NAMED_PERIODS, Clock, PeriodSpec
 from tillhouse.operators import alerts, chat, customers, digests, finance, menu, sales, stock
+from tillhouse.plans.arguments import report_period
 from tillhouse.plans.defaults import CHAT_GROUP_ID, CHAT_OWNER_IDS, CLOCK
 from tillhouse.sources.warehouse import Warehouse
 
@@ -27,6 +28,13 @@ def service_time_baseline(spark: SparkSession, source: str, *, clock: Clock = CL
     return alerts.service_time_baseline(*Warehouse(spark, source).read("food_orders", "stores"), clock)
 
 
+def cancellation_reasons(
+    spark: SparkSession, source: str, *, clock: Clock = CLOCK, period: PeriodSpec = 30
+) -> DataFrame:
+    """Why orders were cancelled in a period, overall and per store."""
+    return alerts.cancel_reasons(Warehouse(spark, source)["food_orders"], report_period(clock, period, min_days=1))
+
+
 def anomaly_alerts(spark: SparkSession, source: str, target: str | None = None, *, clock: Clock = CLOCK) -> DataFrame:
     """Test the six anomaly rules overall and per store, publish ``fired_alerts``, and return every verdict."""
     tables = Warehouse.for_job(spark, source, target)

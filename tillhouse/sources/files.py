@@ -118,14 +118,15 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         system.delete(location, True)
 
 
-def has_few_splits(scan: DataFrame) -> bool:
-    """Whether a scan would leave half the cores idle. Large inputs have more splits than cores."""
-    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Share out a scan that ``has_few_splits`` before costly work on each row. A tiny one stays in one task."""
-    return scan.hint("rebalance") if has_few_splits(scan) else scan
+def spread(scan: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of a scan whose few splits would leave half of them idle.
+
+    Large inputs have more splits than cores and are not shuffled. A stream has no splits to
+    count, so it goes by ``sized_like``, a batch read of the same files.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    splits = (scan if sized_like is None else sized_like).rdd.getNumPartitions()
+    return scan.repartition(cores) if 0 < 2 * splits <= cores else scan
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

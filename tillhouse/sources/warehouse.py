@@ -9,6 +9,7 @@ may stop at any point.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -28,6 +29,8 @@ CONCURRENT_WRITES = 8
 # Marks the rows of a patch that only say "remove the stored rows with this key".
 _DELETED = "_deleted"
 
+_log = logging.getLogger(__name__)
+
 
 class ConcurrentChange(RuntimeError):
     """Another job changed a table while this one was writing it. Running the job again is safe."""
@@ -56,18 +59,11 @@ class Manifest:
     batches: dict[str, int] = field(default_factory=dict)
 
     @classmethod
-    def newest(cls, spark: SparkSession, folder: str) -> Manifest:
-        """The manifest of the last commit to a folder; an empty one if there was none."""
-        path = files.last_match(spark, f"{folder}/_commits/*.json")
-        if path is None:
-            return cls()
+    def load(cls, spark: SparkSession, path: str) -> Manifest:
+        """The manifest saved at a path."""
         saved = json.loads(files.read_text(spark, path))
         return cls(**saved | {"tables": {name: Table(**table) for name, table in saved["tables"].items()}})
 
-    def save(self, spark: SparkSession, folder: str) -> bool:
-        """Publish this version. False if another job has taken its number."""
-        return files.create_text(spark, f"{folder}/_commits/{self.version:010d}.json", json.dumps(asdict(self)))
-
 
 class Warehouse:
     """The tables in ``folder``, on top of those in the ``seed`` folder, which is only ever read."""
@@ -75,7 +71,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str, seed: str | None = None) -> None:
         self.spark = spark
         self.folder = files.qualified(spark, str(folder))
-        self.manifest = Manifest.newest(spark, self.folder)
+        newest = files.last_match(spark, f"{self.folder}/_commits/*.json")
+        self.manifest = Manifest.load(spark, newest) if newest else Manifest()
         self._opened: dict[str, DataFrame | None] = {}
 
         seed = seed and files.qualified(spark, str(seed))
@@ -92,7 +89,7 @@ class Warehouse:
 
     def refresh(self) -> None:
         """See what other jobs have published or delivered since this warehouse was opened."""
-        self._move_to(Manifest.newest(self.spark, self.folder))
+        self._move_to(self._newest_manifest())
         if self.seed:
             self.seed.refresh()
 
@@ -164,19 +161,32 @@ class Warehouse:
         rows = self.spark.read.schema(schemas.TABLES[holder]).parquet(path)
         return rows if holder == name else schemas.flat_addons(rows)
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.folder}/_commits/{version:010d}.json"
+
+    def _newest_manifest(self) -> Manifest:
+        """Versions have no gaps, so a stream finds the newest without listing all it has ever written."""
+        version = self.manifest.version
+        while files.exists(self.spark, self._manifest_path(version + 1)):
+            version += 1
+        if version == self.manifest.version:
+            return self.manifest
+        return Manifest.load(self.spark, self._manifest_path(version))
+
     def _move_to(self, manifest: Manifest) -> None:
         self.manifest, self._opened = manifest, {}
 
     def _publish(self, commit: Commit) -> None:
         """Add the commit to the newest manifest, which jobs on other tables may have moved on."""
         while True:
-            newest = Manifest.newest(self.spark, self.folder)
+            newest = self._newest_manifest()
             for name in commit.tables:
                 if newest.tables.get(name) != self.manifest.tables.get(name):
                     raise ConcurrentChange(f"table {name!r} in {self.folder} changed during this job")
             seed = self.seed.folder if self.seed else None
             merged = Manifest(newest.version + 1, seed, newest.tables | commit.tables, newest.batches | commit.batches)
-            if merged.save(self.spark, self.folder):
+            if files.create_text(self.spark, self._manifest_path(merged.version), json.dumps(asdict(merged))):
+                _log.info("published %s as version %d of %s", ", ".join(commit.tables), merged.version, self.folder)
                 self._move_to(merged)
                 return
 

@@ -21,7 +21,7 @@ from tillhouse.operators.grouping import added_up
 from tillhouse.operators.joins import keys_of, restricted_to
 from tillhouse.operators.order_stream import WINDOW_KEY, order_updates, window_counts
 from tillhouse.plans.defaults import CLOCK
-from tillhouse.sources.files import empty_table, has_few_splits
+from tillhouse.sources.files import empty_table, spread
 from tillhouse.sources.warehouse import Commit, Warehouse
 from tillhouse.streaming.runner import DRAIN, Trigger, maintain, table_stream
 
@@ -50,9 +50,8 @@ def _keep_current(
         correct(commit, orders, orders.limit(0) if nothing_moved else restricted_to(before, keys_of(moved, ORDER_KEY)))
 
     live = table_stream(tables, "feed_events", trigger).where(events.from_feeds(LIVE_ORDER_FEEDS))
-    if has_few_splits(tables["feed_events"]):
-        live = live.repartition(tables.spark.sparkContext.defaultParallelism)
-    maintain(tables, totals, order_updates(events.sound(events.parse(live, Part.CUSTOMER))), apply, checkpoint, trigger)
+    parsed = events.parse(spread(live, sized_like=tables["feed_events"]), Part.CUSTOMER)
+    maintain(tables, totals, order_updates(events.sound(parsed)), apply, checkpoint, trigger)
     current = tables.find(totals)
     return empty_table(tables.spark, _SCHEMAS[totals]) if current is None else current
 
