@@ -88,6 +88,12 @@ def test_reserved_ids_are_unique_and_do_not_depend_on_partitioning(spark):
     assert reserved(5) == ids
 
 
+def test_highest_ids_span_tables_and_never_fall_below_their_floors():
+    tables = frame("a bigint, b bigint", [(3, 50), (9, None)]), frame("a bigint, c bigint", [(12, -4)])
+    assert tuple(numbering.highest_ids({"a": 0, "b": 0, "c": 0}, *tables)) == (12, 50, 0)
+    assert tuple(numbering.highest_ids({"a": 10, "b": 49, "c": 7}, *tables)) == (12, 50, 7)
+
+
 def test_positions_run_on_across_partitions(spark):
     rows = spark.range(0, 400_000, 1, 4).withColumn("padding", F.sha2(F.col("id").cast("string"), 256))
     numbered = numbering.with_position(rows, "position", [F.desc("id")])

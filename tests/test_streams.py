@@ -17,6 +17,7 @@ from tillhouse.plans.housekeeping import integrity_audit
 from tillhouse.streaming.alerts import stream_alerts
 from tillhouse.streaming.dedup import stream_dedup
 from tillhouse.streaming.landing import raw_event_log
+from tillhouse.streaming.orders import stream_order_upsert
 from tillhouse.streaming.runner import Trigger
 
 
@@ -69,11 +70,24 @@ def test_late_events_and_a_crash_change_nothing(spark, source, target, stop_afte
     land(folder, "feed_events", events[40:120])
     land(folder, "feed_events", events[120:] + events[:5])
     assert_as_stated(JOBS[name](spark, folder, target, trigger=Trigger(max_files=1)), name, folder)
-    assert list(Warehouse(spark, target).manifest.batches.values()) == [2]
+    assert Warehouse(spark, target).manifest.version == 3, "each file is committed exactly once"
     if name == "stream_order_upsert":
         assert integrity_audit(spark, target).where("bad_rows > 0").collect() == []
 
 
+def test_a_repoll_in_a_later_batch_does_not_bring_back_old_contact_details(spark, source, target):
+    def poll(order_id, minute, name):
+        return event("polling", {"id": order_id, "customer": {"id": 9, "name": name}}, minute)
+
+    folder = source(feed_events=[poll(1, 0, "Old"), poll(2, 1, "New")])
+    stream_order_upsert(spark, folder, target)
+    land(folder, "feed_events", [poll(1, 2, "Old")])
+    stream_order_upsert(spark, folder, target)
+    tables = Warehouse(spark, target)
+    assert keyed(tables["diners"], "source_customer_id", "customer_name") == {"9": "New"}
+    assert keyed(tables["load_report"], "store_id", "new_orders updated_orders") == {1: (0, 1)}
+
+
 def test_a_redelivery_extends_its_horizon_across_batches_and_restarts(spark, source, target):
     minutes = [0, 25, 50, 75.1, 200, 200, 300]
     copies = [event("polling", "same", minute, store_code=None) for minute in minutes]

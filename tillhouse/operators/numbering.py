@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import any_of, named
 from tillhouse.operators.grouping import stacked, whole_result
 from tillhouse.sources.files import checkpointed
 
@@ -16,13 +16,19 @@ from tillhouse.sources.files import checkpointed
 ID_LANES = 16_384
 
 
-def highest_ids(names: Sequence[str], *tables: DataFrame) -> Row:
-    """The highest value, at least 0, that each id column has in any of the tables.
+def highest_ids(floors: Mapping[str, int], *tables: DataFrame) -> Row:
+    """The highest value that each id column has in any of the tables, but at least its floor.
 
-    Pass the tables that refer to an id too: a new order must not adopt an orphaned item.
+    Pass the tables that refer to an id too: a new order must not adopt an orphaned item. With
+    the previous answer as ``floors``, the scans skip all row groups that were there before.
     """
-    ids = stacked(*(table.select([name for name in names if name in table.columns]) for table in tables))
-    return ids.agg(*(F.greatest(F.max(name), F.lit(0)).alias(name) for name in names)).first()
+
+    def above_floors(table: DataFrame) -> DataFrame:
+        names = [name for name in floors if name in table.columns]
+        return table.select(*names).where(any_of(col(name) > floors[name] for name in names))
+
+    highest = (F.greatest(F.max(name), F.lit(floor)).alias(name) for name, floor in floors.items())
+    return stacked(*map(above_floors, tables)).agg(*highest).first()
 
 
 def reserve_ids(unique_by: Sequence[str], count: Column, above: int) -> Column:

@@ -38,7 +38,6 @@ CONTACT = ["source_customer_id", "customer_name", "phone"]
 _DIGEST = {"opening": F.min, "polled": F.max, "sold": F.max, "listed": F.min, "located": F.max}
 # Whether the order, and any item of it, was stored when the digest first met the tables.
 _ORIGIN = {"is_new": F.max, "had_items": F.max}
-DIGEST_COLUMNS = [*ORDER_KEY, *_DIGEST, *_ORIGIN]
 
 
 class Replay(Enum):
@@ -119,6 +118,13 @@ def match_stored(digests: DataFrame, orders: DataFrame, items: DataFrame) -> Dat
     return digests.join(stored, ORDER_KEY, "left").withColumns(origin)
 
 
+def to_remember(matched: DataFrame) -> DataFrame:
+    """Applied digests, as later batches need them. Contact details go, so they cannot overwrite newer ones."""
+    blank = F.lit(None).cast("string")
+    opening = col("opening").withField("customer_name", blank).withField("phone", blank)
+    return matched.withColumn("opening", opening).select(*ORDER_KEY, *_DIGEST, *_ORIGIN)
+
+
 def _sold_last() -> Column:
     return F.isnotnull("sold") & (F.isnull("polled") | (col("sold.version") > col("polled.version")))
 
@@ -195,8 +201,9 @@ def order_changes(matched: DataFrame, stores: DataFrame, replay: Replay = Replay
 
 
 def with_ids(changes: DataFrame, highest: Row) -> DataFrame:
-    """Give new orders their id, and reserve ids for their ``new_items``, above the ``highest`` ones in use."""
+    """Give ``inserted`` orders their id, and reserve ids for their ``new_items``, above the ``highest`` ones in use."""
     ids = {
+        "inserted": F.isnull("order_id"),
         "order_id": F.coalesce("order_id", reserve_ids(ORDER_KEY, F.isnull("order_id").cast("int"), highest.order_id)),
         "first_item_id": reserve_ids(ORDER_KEY, F.zeroifnull("new_items"), highest.item_id),
     }
@@ -228,8 +235,8 @@ def with_item_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
 def load_report(changes: DataFrame) -> DataFrame:
     """What a load did in each store."""
     counts = named(
-        new_orders=F.count_if("is_new"),
-        updated_orders=F.count_if(~col("is_new")),
+        new_orders=F.count_if("inserted"),
+        updated_orders=F.count_if(~col("inserted")),
         items_loaded=sum_or_zero("new_items"),
     )
     return changes.groupBy("store_id").agg(*counts)

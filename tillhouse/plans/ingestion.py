@@ -179,7 +179,7 @@ def customer_merge(spark: SparkSession, source: str, target: str | None = None)
     tables = Warehouse.for_job(spark, source, target)
     orders, diners = tables.read("food_orders", "diners")
     with tables.commit() as commit:
-        highest = commit.meanwhile(highest_ids, ["customer_id"], orders, diners)
+        highest = commit.meanwhile(highest_ids, {"customer_id": 0}, orders, diners)
         snapshots = screen(commit, select_events(tables["feed_events"], LIVE_ORDER_FEEDS), Part.CUSTOMER)
         live = commit.stage(customers.live_orders(snapshots, orders))
         contacts = customers.contacts(snapshots, live.where("is_new"))

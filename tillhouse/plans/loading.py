@@ -22,6 +22,7 @@ LAST_LOAD = "last_load"
 WHOLE_ORDER = (Part.CUSTOMER, Part.DETAILS, Part.ADDRESS, Part.ITEMS)
 
 _FACT_TABLES = ("food_orders", "order_items", "diners")
+_IDS = ("order_id", "item_id", "customer_id")
 
 
 def select_events(landed: DataFrame, feeds: tuple[str, ...] | None = None, store: str | None = None) -> DataFrame:
@@ -66,7 +67,8 @@ class Load:
             files.empty_table(tables.spark, schemas.TABLES[name]) if self._from_scratch else tables[name]
             for name in _FACT_TABLES
         ]
-        self._highest_ids = commit.meanwhile(highest_ids, ["order_id", "item_id", "customer_id"], *stored)
+        marks = {} if self._from_scratch else tables.manifest.marks
+        self._highest_ids = commit.meanwhile(highest_ids, {name: marks.get(name, 0) for name in _IDS}, *stored)
 
     def screen(self, landed: DataFrame) -> DataFrame:
         """Whole snapshots of the sound events; the others go to quarantine."""
@@ -89,6 +91,7 @@ class Load:
         """Write everything but the orders, and return the changes for them."""
         commit, changes = self._commit, order_merge.order_changes(matched, self._stores, self._replay)
         highest = self._highest_ids.result()
+        commit.marks.update(highest.asDict())
         commit.replace(LAST_LOAD, order_merge.with_ids(changes, highest))
         changes = commit.written(LAST_LOAD)
 

@@ -90,7 +90,7 @@ def invoice_ledger_merge(spark: SparkSession, source: str, target: str | None =
     """
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        highest = commit.meanwhile(highest_ids, ["invoice_id"], tables["invoices"])
+        highest = commit.meanwhile(highest_ids, {"invoice_id": 0}, tables["invoices"])
         changes = commit.stage(invoices.invoice_changes(tables["api_posts"]))
         commit.replace("rejected_invoices", posts.rejects(changes))
         if (applied := tables.find("applied_invoice_posts")) is not None:

@@ -51,12 +51,12 @@ class Table:
 
 @dataclass(frozen=True)
 class Manifest:
-    """The published tables, and per streaming query the last micro-batch that they reflect."""
+    """The published tables, and high-water ``marks`` that go with them, such as a stream's last batch."""
 
     version: int = 0
     seed: str | None = None
     tables: dict[str, Table] = field(default_factory=dict)
-    batches: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, int] = field(default_factory=dict)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Manifest:
@@ -184,7 +184,7 @@ class Warehouse:
                 if newest.tables.get(name) != self.manifest.tables.get(name):
                     raise ConcurrentChange(f"table {name!r} in {self.folder} changed during this job")
             seed = self.seed.folder if self.seed else None
-            merged = Manifest(newest.version + 1, seed, newest.tables | commit.tables, newest.batches | commit.batches)
+            merged = Manifest(newest.version + 1, seed, newest.tables | commit.tables, newest.marks | commit.marks)
             if files.create_text(self.spark, self._manifest_path(merged.version), json.dumps(asdict(merged))):
                 _log.info("published %s as version %d of %s", ", ".join(commit.tables), merged.version, self.folder)
                 self._move_to(merged)
@@ -197,7 +197,7 @@ class Commit:
     def __init__(self, warehouse: Warehouse, staging: str, pool: ThreadPoolExecutor) -> None:
         self.warehouse = warehouse
         self.tables: dict[str, Table] = {}
-        self.batches: dict[str, int] = {}
+        self.marks: dict[str, int] = {}
         self._id = f"{warehouse.manifest.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         self._staging = staging
         self._pool = pool

@@ -37,7 +37,7 @@ def stream_order_upsert(
         load = Load(commit, LIVE_FEEDS)
         snapshots = load.screen(select_events(batch))
         matched = commit.stage(load.match(snapshots, earlier=tables.find(_DIGESTS)))
-        commit.upsert(_DIGESTS, matched.select(*order_merge.DIGEST_COLUMNS), ORDER_KEY)
+        commit.upsert(_DIGESTS, order_merge.to_remember(matched), ORDER_KEY)
         load.upsert_orders(load.apply(snapshots, matched), brand_sites)
 
     live = table_stream(tables, "feed_events", trigger).where(~col("feed").eqNullSafe(feed_a.HISTORY))

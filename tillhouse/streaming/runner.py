@@ -70,12 +70,12 @@ def maintain(
     def handle(batch: DataFrame, batch_id: int) -> None:
         query_id = tables.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         tables.refresh()
-        if batch_id <= tables.manifest.batches.get(query_id, -1):
+        if batch_id <= tables.manifest.marks.get(query_id, -1):
             # The tables have this batch, but Spark's own state only advances if it is computed.
             batch.write.save(format="noop", mode="append")
             return
         with tables.commit() as commit:
-            commit.batches[query_id] = batch_id
+            commit.marks[query_id] = batch_id
             apply(commit, batch)
 
     run(stream, checkpoint or f"{tables.folder}/_checkpoints/{job}", trigger, handle)
