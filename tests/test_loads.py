@@ -45,6 +45,7 @@ def shop(tmp_path_factory):
         poll(4, 3, "Taco", "Soup", total=20, created_at=JUNE, customer={"id": 9, "name": "Stale"}),
         event("polling", '{"id": 5, "total": "4,10"}'),
         history(1, 0, JUNE, 77),
+        event("backfill", {"id": 1, "delivery_address": {"street": "Oak Park 1"}}, minute=9),
         history(6, 0, JUNE, 30),
         history(6, 1, JUNE, 31),
         history(7, 0, "2022-01-01T00:00:00Z", 1),
@@ -167,6 +168,8 @@ def test_nightly_refresh_survives_a_stop_and_a_rerun(spark, shop, target, monkey
         (date(2024, 7, 17), "Grill"): (1, 1, 10),
         (date(2024, 7, 17), "Cantina"): (1, 0, 12),
     }
+    placed = keyed(Warehouse(spark, target)["food_orders"], "source_order_id", "region site")
+    assert (placed["1"], placed["4"], placed["6"]) == (("Oak Park", "North"), ("Oak Park", "North"), (None, "North"))
     assert_keys_hold(spark, target)
     before = facts(spark, target)
     ingestion.nightly_refresh(spark, shop, target)

@@ -27,11 +27,11 @@ def newest_addresses(snapshots: DataFrame) -> DataFrame:
     return located.groupBy(*ORDER_KEY).agg(F.max_by("address", version()).alias("address"))
 
 
-def refresh_addresses(orders: DataFrame, addresses: DataFrame) -> DataFrame:
+def refresh_addresses(orders: DataFrame, addresses: DataFrame, key: list[str] = ORDER_KEY) -> DataFrame:
     """Overwrite the address of each order that is among the ``newest_addresses``, marking it ``refreshed``."""
     refreshed = F.isnotnull("address")
     fields = {name: F.when(refreshed, col(f"address.{name}")).otherwise(col(name)) for name in ADDRESS}
-    located = orders.join(addresses, ORDER_KEY, "left").withColumns(fields)
+    located = orders.join(addresses, key, "left").withColumns(fields)
     return located.select(*orders.columns, refreshed.alias("refreshed"))
 
 

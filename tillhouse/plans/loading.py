@@ -11,11 +11,12 @@ from pyspark.sql.functions import col
 from tillhouse.operators import customer_merge, enrichment, events, feed_b, order_merge
 from tillhouse.operators.events import ALL_FEEDS, ORDER_KEY, Part
 from tillhouse.operators.filters import items_of
+from tillhouse.operators.grouping import stacked
 from tillhouse.operators.joins import keys_of, look_up, restricted_to
 from tillhouse.operators.numbering import highest_ids
 from tillhouse.operators.order_merge import Replay
 from tillhouse.sources import files, schemas
-from tillhouse.sources.warehouse import Commit, upserted
+from tillhouse.sources.warehouse import Commit
 
 # The orders that the latest load inserted or updated, as ``order_merge.order_changes`` gives them.
 LAST_LOAD = "last_load"
@@ -113,10 +114,23 @@ class Load:
         self._put("food_orders", self._as_stored(orders), "order_id")
 
     def rewrite_orders(self, changes: DataFrame, addresses: DataFrame, brand_sites: Mapping[str, str]) -> None:
-        """Write all orders anew, with their newest ``addresses`` and classified by the current rules."""
+        """Write all orders anew, with their newest ``addresses`` and classified by the current rules.
+
+        All joins of whole orders share one shuffle on ``order_id``. For that, addresses find their id
+        through the key columns alone, and replaced orders are filtered out after a left join:
+        Catalyst would move an anti join below the union.
+        """
         brands = brands_over_history(self._commit, self._commit.written("order_items"))
-        orders = upserted(self._orders, self._as_stored(changes), ["order_id"])
-        located = enrichment.refresh_addresses(orders, addresses).drop("refreshed")
+        ids = stacked(*(rows.select(*ORDER_KEY, "order_id") for rows in (self._orders, changes.where("inserted"))))
+        addresses = addresses.join(ids, ORDER_KEY).select("order_id", "address")
+
+        versions = stacked(self._orders.withColumn("is_stored", F.lit(True)), self._as_stored(changes))
+        orders = (
+            versions.join(changes.select("order_id", F.lit(True).alias("is_changed")), "order_id", "left")
+            .where(F.isnull("is_stored") | F.isnull("is_changed"))
+            .drop("is_stored", "is_changed")
+        )
+        located = enrichment.refresh_addresses(orders, addresses, ["order_id"]).drop("refreshed")
         classified = enrichment.classify(located, brands, self._stores, self._rules, brand_sites)
         self._commit.replace("food_orders", classified)
 

@@ -235,7 +235,7 @@ class Commit:
         stored = self.warehouse.find(name)
         table = self.warehouse.manifest.tables.get(name, Table({}))
         if stored is None or len(table.patches) >= MAX_PATCHES or (table.patches and table.key != key):
-            self.replace(name, upserted(stored, rows, key, cleared))
+            self.replace(name, _upserted(stored, rows, key, cleared))
             return
         columns = dict(stored.dtypes + rows.dtypes)
         patch = rows.withColumns({c: value for c, value in schemas.partition_columns(name).items() if c in columns})
@@ -267,7 +267,7 @@ class Commit:
         self._writes[name] = self.meanwhile(files.add_parquet, rows, folder, partition_by)
 
 
-def upserted(stored: DataFrame | None, rows: DataFrame, key: list[str], cleared: DataFrame | None = None) -> DataFrame:
+def _upserted(stored: DataFrame | None, rows: DataFrame, key: list[str], cleared: DataFrame | None) -> DataFrame:
     """The whole table as ``Commit.upsert`` leaves it."""
     if stored is None:
         return rows
