@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -30,8 +35,34 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LOCK = threading.Lock()
+_HOLDERS: Counter[tuple[str, str]] = Counter()
+_CALLERS_VALUES: dict[tuple[str, str], str | None] = {}
+
 
 def build_session(master: str | None = None, overrides: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session; ``master`` defaults to whatever ``spark-submit`` was given."""
     builder = SparkSession.builder.appName("tillhouse").config(map=SETTINGS | (overrides or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a session setting at a value. The caller's own comes back when the last thread leaves its block."""
+    held = (spark._jsparkSession.sessionUUID(), name)
+    with _LOCK:
+        if not _HOLDERS[held]:
+            _CALLERS_VALUES[held] = spark.conf.get(name, None)
+            spark.conf.set(name, value)
+        _HOLDERS[held] += 1
+    try:
+        yield
+    finally:
+        with _LOCK:
+            _HOLDERS[held] -= 1
+            if not _HOLDERS[held]:
+                del _HOLDERS[held]
+                if (previous := _CALLERS_VALUES.pop(held)) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, previous)

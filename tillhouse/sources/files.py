@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import setting
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -71,8 +73,15 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
 def add_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Add Parquet files to a folder without touching those already there."""
     # Spark's default, INT96, has no statistics, so time filters could skip nothing.
-    rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    rows.write.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
+    with setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        rows.write.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
+
+
+def _removed_at_exit(spark: SparkSession, new_folder: str) -> str:
+    system, location = _locate(spark, new_folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return new_folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -82,7 +91,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="tillhouse-")
+        folder = _removed_at_exit(spark, tempfile.mkdtemp(prefix="tillhouse-"))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -100,11 +109,7 @@ def _unused_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a shared folder that is removed when the application ends."""
-    folder = _unused_folder(spark)
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+    return _removed_at_exit(spark, _unused_folder(spark))
 
 
 @contextmanager
