@@ -44,3 +44,13 @@ def brute_force_groups(ids: list, linked: Callable[[int, int], bool]) -> list[tu
             reached |= frontier
         result.append((len(partners[row]), min((ids[n] for n in reached if ids[n] is not None), default=None)))
     return result
+
+
+def prose(chance: random.Random, count: int) -> list[str]:
+    """Words of an invented language, with common short words, capitals and full stops."""
+    syllables, words = "ka lo mi ne su ta ri po da ve".split(), []
+    for _ in range(count):
+        word = "".join(chance.choices(syllables, k=chance.choice([1, 1, 2, 3, 3])))
+        word = word.capitalize() if not words or words[-1].endswith(".") else word
+        words.append(word + chance.choice([""] * 8 + [",", "."]))
+    return words

@@ -8,16 +8,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from tillhouse.llm import embeddings, jaccard, substrings
+from tillhouse.llm import bpe, embeddings, fingerprints, html_text, jaccard, packing, quality, substrings, toxicity, urls
 from tillhouse.sources.files import spread
 
+# The crawl's hand-written allow and block list.
+URL_RULES = (
+    urls.Rule("allow", "com", "/"),
+    urls.Rule("block", "example.com", "/en/"),
+    urls.Rule("allow", "www.example.com", "/en/"),
+    urls.Rule("block", "net", "/es/"),
+    urls.Rule("block", "net", "/fr/"),
+)
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """A table of the source folder, in enough partitions to keep the cores busy."""
     return spread(spark.read.parquet(f"{source}/{name}.parquet"))
 
 
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's chance of being prose, learnt without hand labels, and whether it is kept."""
+    documents = read_table(spark, source, "documents")
+    scored = quality.score_quality(documents, quality.fit_quality_model(documents))
+    return scored.select("doc_id", "score", (col("score") >= quality.MIN_SCORE).alias("kept"))
+
+
 def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group of near copies, by the Jaccard similarity of five-word shingles."""
     return jaccard.jaccard_join(read_table(spark, source, "documents"))
@@ -28,9 +45,58 @@ def near_duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
     return embeddings.near_duplicate_vectors(read_table(spark, source, "embeddings"))
 
 
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's Merkle root, and the tree against which a later crawl's edits can be located."""
+    return fingerprints.with_fingerprints(read_table(spark, source, "documents")).select("doc_id", "fingerprint", "tree")
+
+
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """How many of each document's words lie in repeated passages, and a digest of the words that stay."""
     kept_words = F.array_join(F.regexp_extract_all("text", F.lit(substrings.WORD), 0), " ")
     digest = F.sha2(F.coalesce(kept_words, F.lit("")), 256)
     cut = substrings.remove_repeats(read_table(spark, source, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def packing_plan(spark: SparkSession, source: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences, with a checksum of its ids."""
+    pieces = packing.cut_into_pieces(read_table(spark, source, "documents"), tokenizer_path=tokenizer_path)
+    return packing.pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def token_round_trip(spark: SparkSession, source: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of its ids and of the text that they decode to."""
+    encoded = bpe.encode(read_table(spark, source, "documents").select("doc_id", "text"), tokenizer_path)
+    return bpe.decode(encoded.drop("text"), tokenizer_path).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    return html_text.extract_text(read_table(spark, source, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity. A quarter of the labels is held out of training, to measure the model by."""
+    held_out = (F.crc32(col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    documents = read_table(spark, source, "documents")
+    model = toxicity.fit_toxicity_model(documents, read_table(spark, source, "labels").where(~held_out))
+    predicted = (col("score") >= toxicity.TOXIC_SCORE).cast("int")
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by the rules or else by its host's path templates.
+
+    A page whose path ends in the number of a labelled document is bad if that is junk or toxic.
+    """
+    is_bad = F.max((col("quality") == 0) | (col("toxic") == 1))
+    labels = read_table(spark, source, "labels").groupBy(col("doc_id").cast("string")).agg(is_bad.alias("bad"))
+    number = F.regexp_extract(urls.path_of(col("url")), r"/(\d+)(?:/|\.\w+)?$", 1)
+    # Pages without a number must not all wait in one task for a match that they cannot have.
+    doc_id = F.when(number != "", number).otherwise(F.concat(F.lit("page "), "page_id"))
+    pages = read_table(spark, source, "pages").select("page_id", "url", doc_id.alias("doc_id"))
+    judged = urls.judge_urls(pages.join(labels, "doc_id", "left"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
