@@ -135,3 +135,27 @@ def test_mining_recovers_planted_estates_and_its_counts_match_a_reclassification
     extended = table("lookup_rules", RULES + [rule("region", row["match_text"], row["maps_to"]) for row in proposals])
     left = enrichment.classify_regions(orders, extended).where("region IS NULL AND address_text IS NOT NULL")
     assert left.count() == min(row["orders_left"] for row in proposals) == 3
+
+
+def test_mining_finds_names_of_any_shape_but_not_a_household_or_a_note():
+    # All names are made up.
+    regions = {
+        "Brookvale": "Brookvale",
+        "Ox Bay": "Ox Bay",
+        "Court of Larks": "Court of Larks",
+        "Mt. Amber": "Mt. Amber",
+        "Mill Green,": "Mill Green",
+        "Garden Roses": "Garden Roses",
+        "Garden Tulips": "Garden Tulips",
+    }
+    notes = ["", "green gate", "ring twice", "house 4", "house 9 green gate"]
+    addresses = [(f"{name} {note}", name[:2], None) for name in regions for note in notes]
+    addresses += [("Garden Tulps 3", "East", None), ("Quince Lane ring twice", "West", 1), ("Quince Lane 2", "West", 1)]
+    rows = [
+        order(order_type="delivery", address_text=text, neighborhood=district, customer_id=customer)
+        for text, district, customer in addresses * 4
+    ]
+    orders, rules = table("food_orders", rows), table("lookup_rules", RULES)
+    proposals = region_mining.propose_region_rules(orders, rules, until_pct=0)
+    expected = {f"%{name.lower()}%": name for name in regions.values()} | {"%garden tulps%": "Garden Tulips"}
+    assert keyed(proposals, "match_text", "maps_to") == expected

@@ -14,7 +14,7 @@ from pyspark.sql.functions import col
 
 from tillhouse.clock import MICROS_PER_DAY, Clock
 from tillhouse.functions.columns import first_label, named
-from tillhouse.functions.numbers import MONEY_SUM, TENTHS, money_sum, quotient, quotient_or_zero
+from tillhouse.functions.numbers import MONEY_SUM, TENTHS, money_sum, quotient, quotient_or_zero, sum_or_zero
 from tillhouse.operators.filters import created_in, is_valid
 from tillhouse.operators.grouping import each_and_overall, largest, padded, top, top_per, whole_result, with_totals
 
@@ -227,8 +227,9 @@ def approx_active_customers(orders: DataFrame, clock: Clock, sketch_bits: int =
         .groupBy("brand", clock.local_month().alias("month_start"))
         .agg(*named(orders=F.count("*"), sketch=F.hll_sketch_agg("customer_id", sketch_bits)))
     )
+    buyers = F.zeroifnull(F.hll_sketch_estimate(F.hll_union_agg("sketch")))
     return (
-        each_and_overall(each_and_overall(cells, "brand"), "month_start")
+        padded(each_and_overall(each_and_overall(cells, "brand"), "month_start"), "brand")
         .groupBy("brand", "month_start")
-        .agg(*named(orders=F.sum("orders"), customers=F.hll_sketch_estimate(F.hll_union_agg("sketch"))))
+        .agg(*named(orders=sum_or_zero("orders"), customers=buyers))
     )

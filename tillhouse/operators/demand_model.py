@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from tillhouse.clock import DAY, WEEK, Clock
+from tillhouse.clock import WEEK, Clock, Period
 from tillhouse.functions.columns import named
 from tillhouse.functions.numbers import div
-from tillhouse.operators.forecast import HISTORY_DAYS, daily_counts, twice_median, with_origins
+from tillhouse.operators.forecast import daily_counts, twice_median, with_origins
 from tillhouse.sources.files import checkpointed
 
 # How much less each week counts towards a store's level than the week after it.
@@ -40,13 +40,13 @@ def _log_ratio(observed: Column, expected: Column) -> Column:
     return F.ln((observed + _SMOOTHING) / (expected + _SMOOTHING))
 
 
-def _examples(days: DataFrame, first: date, last: date) -> DataFrame:
+def _examples(days: DataFrame, last: date) -> DataFrame:
     """One row per store with history, weekly origin and ``step``, the date's distance from that origin."""
     ahead, day = col("ahead"), F.struct("ahead", "orders")
     lists = named(
         history=F.sort_array(F.collect_list(F.when(ahead < 0, day))), week=F.collect_list(F.when(ahead >= 0, day))
     )
-    weeks = with_origins(days, first, last, lead=0).groupBy("store_id", "origin").agg(*lists)
+    weeks = with_origins(days, None, last, lead=0).groupBy("store_id", "origin").agg(*lists)
 
     history, step, level = col("history"), col("step"), col("level")
     # Dates before a new store's first order are not quiet days. Its first week counts in full.
@@ -87,12 +87,11 @@ def _fitted_mean(training: DataFrame) -> Column:
     return F.exp(sum(terms, start=col("log_level") + round(model.intercept, 6)))
 
 
-def held_out_forecast(orders: DataFrame, clock: Clock, training_weeks: int = 26) -> DataFrame:
-    """Train on the weeks before the last full one, and predict that one beside the median ``baseline``."""
+def held_out_forecast(orders: DataFrame, clock: Clock) -> DataFrame:
+    """Train on all weeks before the last full one, and predict that one beside the median ``baseline``."""
     held_out = clock.week_start - WEEK
-    first = held_out - training_weeks * WEEK
-    days = daily_counts(orders, clock.dates(first - HISTORY_DAYS * DAY, clock.week_start - DAY), clock)
-    examples = checkpointed(_examples(days, first, held_out))
+    days = daily_counts(orders, Period(None, clock.midnight(clock.week_start)), clock)
+    examples = checkpointed(_examples(days, held_out))
     # The median of a Poisson count, which is what minimises absolute error.
     predicted = F.floor(_fitted_mean(examples.where(col("origin") < held_out)) + 1 / 3).cast("double")
     forecasts = examples.where(col("origin") == held_out)

@@ -103,18 +103,19 @@ def demand_forecast(orders: DataFrame, clock: Clock) -> DataFrame:
     return weekdays.select("site", *named(**forecast)).select("*", *week)
 
 
-def with_origins(days: DataFrame, first: date, last: date, lead: int) -> DataFrame:
+def with_origins(days: DataFrame, first: date | None, last: date, lead: int) -> DataFrame:
     """Repeat each ``day`` for the weekly origins, ``first`` to ``last``, whose forecast it takes part in.
 
     That is as history, in the 56 dates before an origin, or as one of the seven dates forecast,
-    which begin ``lead`` days after it. ``ahead`` is the day's distance from the origin.
+    which begin ``lead`` days after it. ``ahead`` is the day's distance from the origin. Without
+    a ``first``, the origins go back as far as the days do.
     """
-    as_forecast = F.pmod(F.datediff("day", F.lit(first)) - lead, 7) + lead
-    ahead = col("ahead")
+    as_forecast = F.pmod(F.datediff("day", F.lit(first or last)) - lead, 7) + lead
+    ahead, origin = col("ahead"), col("origin")
     return (
         days.withColumn("ahead", F.explode(F.sequence(as_forecast, F.lit(-HISTORY_DAYS), F.lit(-7))))
         .withColumn("origin", F.date_sub("day", ahead))
-        .where(col("origin").between(first, last) & ((ahead < 0) | (ahead >= lead)))
+        .where(origin.between(first or origin, last) & ((ahead < 0) | (ahead >= lead)))
     )
 
 

@@ -185,10 +185,12 @@ def peak_bottleneck(orders: DataFrame, period: Period, clock: Clock) -> DataFram
 def approx_service_time_percentiles(orders: DataFrame, clock: Clock, accuracy: int = 1_000) -> DataFrame:
     """Median and 90th percentile per store and month with subtotals, off by at most 1/accuracy in rank."""
     median, p90 = (col("micros")[place] / MICROS_PER_MINUTE for place in (0, 1))
+    timed = measurable_orders(created_in(orders, clock.all_time())).withColumn("month_start", clock.local_month())
+    micros = F.percentile_approx("service_micros", [0.5, 0.9], accuracy)
     return (
-        measurable_orders(created_in(orders, clock.all_time()))
-        .withColumn("month_start", clock.local_month())
+        padded(timed, "store_id")
         .rollup("store_id", "month_start")
-        .agg(*named(orders=F.count("*"), micros=F.percentile_approx("service_micros", [0.5, 0.9], accuracy)))
+        .agg(*named(orders=F.count("service_micros"), micros=micros, is_total=F.grouping("store_id") == 1))
+        .where((col("orders") > 0) | col("is_total"))
         .select("store_id", "month_start", "orders", *named(median_minutes=median, p90_minutes=p90))
     )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from tillhouse.functions.columns import record
+from tillhouse.operators.joins import look_up
 from tillhouse.operators.lookups import rules_of
 from tillhouse.sources.files import checkpointed
 
@@ -89,17 +90,25 @@ def _match_inline(rows: DataFrame, text: str, rules: Sequence[Row]) -> DataFrame
 
 
 def _match_by_join(rows: DataFrame, text: str, rules: DataFrame) -> DataFrame:
-    """Join each distinct text to the rules whose anchor starts with one of its short substrings."""
+    """Join each distinct text to the rules whose anchor starts with one of its short substrings.
+
+    Only the lengths that some anchor's start has are cut out, and the lookup splits common substrings.
+    """
     lowered = col("lowered")
+    gram = F.substring("anchor", 1, _GRAM_LENGTH).alias("gram")
+    families = checkpointed(rules.groupBy(gram).agg(F.collect_list(F.struct(*rules.columns)).alias("family")))
+    lengths = F.lit([length for (length,) in families.select(F.length("gram")).distinct().collect()])
     starts = F.sequence(F.lit(1), F.greatest(F.length(lowered), F.lit(1)))
-    lengths = F.sequence(F.lit(0), F.lit(_GRAM_LENGTH))
     grams = F.transform(lengths, lambda length: F.transform(starts, lambda start: lowered.substr(start, length)))
-    winners = (
+    texts = (
         rows.select(text)
         .distinct()
         .withColumn("lowered", F.lower(text))
         .withColumn("gram", F.explode(F.array_distinct(F.flatten(grams))))
-        .join(rules.withColumn("gram", F.substring("anchor", 1, _GRAM_LENGTH)), "gram")
+    )
+    winners = (
+        look_up(texts, families, ["gram"], spread_by=text, how="inner")
+        .select(text, "lowered", F.inline("family"))
         .where(_matches(lowered, col("anchor"), col("regex")))
         .withColumn("rule", F.struct("pattern", "label"))
         .groupBy(text)

@@ -1,9 +1,5 @@
 """Proposing region rules for the delivery addresses that no rule covers yet.
 
-An estate's name is taken to be two neighbouring words that recur and keep to one neighbourhood,
-unlike "green gate". Words that also occur in covered addresses name a street, unless they are a
-known region's name. Spellings that differ only in case or accents are one estate.
-
 Each uncovered address votes for the commonest estate it mentions. A pass writes rules for the
 estates with most votes and reclassifies what is left, so a street inside an accepted estate
 loses its votes before it can get a rule of its own.
@@ -13,84 +9,43 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from tillhouse.functions.columns import named, record
+from tillhouse.functions.columns import named
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.text import folded, non_blank
 from tillhouse.operators.enrichment import classify_regions
+from tillhouse.operators.estate_names import estates_named, name_key
 from tillhouse.operators.filters import is_delivery
 from tillhouse.operators.grouping import leader, stacked
-from tillhouse.operators.joins import look_up
 from tillhouse.operators.lookups import rules_of
 from tillhouse.sources.files import checkpointed, empty_table
 
 PROPOSALS = "pass_no int, match_text string, maps_to string, addresses bigint, orders bigint, orders_left bigint"
 
-_TWO_WORDS = r"\A[\pL\pM]+ [\pL\pM]+\z"
-_MIN_NAME_LENGTH = 8
-_MIN_HOME_SHARE_PCT = 80
 # A pass accepts estates down to this fraction of its strongest, so passes grow logarithmically.
 _PASS_SPREAD = 10
 
 
 def _places(orders: DataFrame, rules: DataFrame) -> DataFrame:
-    """Delivery ``orders`` per address and neighbourhood, folded as ``plain`` and ``district``, and if ``covered``."""
+    """Delivery orders per address and neighbourhood, as ``estate_names`` needs them.
+
+    A customer who words an address in several ways is still one household, and so is an address.
+    """
+    figures = named(orders=F.sum("orders"), customer_id=F.min("customer_id"))
     places = (
         orders.where(is_delivery() & F.isnotnull("address_text"))
+        .withColumn("orders", F.lit(1))
         .groupBy("address_text", non_blank("neighborhood").alias("neighborhood"))
-        .agg(F.count("*").alias("orders"))
-    )
-    facts = named(covered=F.isnotnull("region"), plain=folded("address_text"), district=folded("neighborhood"))
-    return classify_regions(places, rules).select("address_text", "orders", *facts)
-
-
-def _phrases(places: DataFrame) -> DataFrame:
-    """One row per place and pair of neighbouring words: as ``written``, and folded as ``estate``.
-
-    The neighbourhood with which an address ends is no part of an estate's name.
-    """
-    ending = F.concat(F.lit(" "), "district")
-    plain = F.when(F.endswith("plain", ending), F.left("plain", F.length("plain") - F.length(ending)))
-    words = {"words": F.split("address_text", " "), "plain_words": F.split(F.coalesce(plain, "plain"), " ")}
-
-    def pair(_word: Column, position: Column) -> Column:
-        written, estate = (F.array_join(F.slice(form, position + 1, 2), " ") for form in words)
-        return record(position=position, written=written, estate=estate)
-
-    pairs = F.inline(F.transform("plain_words", pair))
-    return places.withColumns(words).select("address_text", "district", "orders", "covered", pairs)
-
-
-def _estates(phrases: DataFrame, known_regions: DataFrame, min_orders: int) -> DataFrame:
-    """The folded phrases that look like the name of an estate, with the orders that ``support`` each."""
-    at_home = F.when(F.isnotnull("district"), col("orders"))
-    is_local = F.max(at_home) * 100 >= F.sum(at_home) * _MIN_HOME_SHARE_PCT
-    is_free = ~F.bool_or("covered")
-    wordy = phrases.where((F.length("estate") >= _MIN_NAME_LENGTH) & col("estate").rlike(_TWO_WORDS))
-    districts = wordy.groupBy("estate", "district").agg(*named(orders=F.sum("orders"), covered=F.bool_or("covered")))
-    return (
-        stacked(districts, known_regions)
-        .groupBy("estate")
-        .agg(*named(support=F.sum("orders"), is_name=(F.count("known_name") > 0) | (is_local & is_free)))
-        .where(col("is_name") & (col("support") >= min_orders))
-    )
-
-
-def _ballots(places: DataFrame, known_regions: DataFrame, min_orders: int) -> DataFrame:
-    """Each uncovered address with its ``orders`` and, if it mentions any, its commonest ``estate`` as ``written``."""
-    phrases, uncovered = _phrases(places), ~col("covered")
-    preference = F.struct(F.negative("support"), "position", "estate", "written").alias("preference")
-    estates = checkpointed(_estates(phrases, known_regions, min_orders))
-    mentions = look_up(phrases.where(uncovered), estates, ["estate"], spread_by="address_text", how="inner")
-    return (
-        stacked(places.where(uncovered).select("address_text", "orders"), mentions.select("address_text", preference))
-        .groupBy("address_text")
-        .agg(*named(orders=F.sum("orders"), vote=F.min("preference")))
-        .select("address_text", "orders", "vote.estate", "vote.written")
+        .agg(*figures)
+        .withColumns({"plain": folded("address_text"), "district": folded("neighborhood")})
+        .groupBy("address_text", "plain", "district")
+        .agg(*figures)
     )
+    facts = named(covered=F.isnotnull("region"), household=F.coalesce("customer_id", F.xxhash64("plain")))
+    return classify_regions(places, rules).select("address_text", "plain", "district", "orders", *facts)
 
 
 def _standing(ballots: DataFrame) -> tuple[int, int]:
@@ -121,8 +76,8 @@ def propose_region_rules(orders: DataFrame, rules: DataFrame, min_orders: int =
     places = checkpointed(_places(orders, rules))
     (total,) = places.agg(sum_or_zero("orders")).first()
     region_names = rules_of(rules, "region", "pattern", "known_name")
-    known_regions = checkpointed(region_names.select(folded("known_name").alias("estate"), "known_name"))
-    ballots = checkpointed(_ballots(places, known_regions, min_orders))
+    known_regions = checkpointed(region_names.select(name_key(folded("known_name")).alias("estate"), "known_name"))
+    ballots = checkpointed(estates_named(places, known_regions))
     left, most_votes = _standing(ballots)
 
     passes = [empty_table(orders.sparkSession, PROPOSALS)]
