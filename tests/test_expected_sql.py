@@ -12,6 +12,7 @@ from tillhouse import expected_sql
 from tillhouse.catalog import JOBS
 
 STATEMENTS = expected_sql.all_statements()
+TESTED_APART = {"raw_event_log", "raw_log_to_regions", "integrity_audit"}
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +39,11 @@ def test_query_matches_its_statement(results, sources, name, data):
     assert_same_rows(results[name, data].result(), run_sql(STATEMENTS[name], sources[data]))
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys() - {"raw_event_log", "integrity_audit"}))
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys() - TESTED_APART))
 @pytest.mark.parametrize("data", ["empty"])
 def test_query_without_a_statement_accepts_empty_tables(results, name, data):
-    assert results[name, data].result().num_rows == 0
+    result = results[name, data].result()
+    if name.startswith("approx_"):
+        assert result["orders"].to_pylist() == [0], "only the row for everything"
+    else:
+        assert result.num_rows == 0

@@ -157,7 +157,7 @@ def test_nightly_refresh_survives_a_stop_and_a_rerun(spark, shop, target, monkey
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(loading.Load, "rewrite_orders", stop)
+        patched.setattr(loading.Load, "reclassify_orders", stop)
         ingestion.nightly_refresh(spark, shop, target)
     assert Warehouse(spark, target).manifest.tables == {}
 

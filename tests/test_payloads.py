@@ -1,9 +1,14 @@
 """Reading feed payloads. The broken and mistyped texts here are made up for the tests."""
 
+import json
 import random
 from datetime import UTC, datetime
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from tests.builders import RULES, STORES, event, keyed, money, only, records, table
+from tillhouse.functions.deep_json import simplify
 from tillhouse.operators import events, feed_b
 from tillhouse.plans.loading import WHOLE_ORDER
 
@@ -20,11 +25,15 @@ def test_each_unusable_payload_gets_its_reason():
             ' {"id": "x", "total": null, "created_at": null}\n',
             '{"id": 1, "total": 1e2, "customer": 5, "items": {"name": "a"}, "payments": [7]}',
             '{"id": 1, "id": 2}',
+            '{"id": 8, "x": 1, "x": 2, "customer": "none"}',
+            '{"id": 8, "items": [{"items": [{"name": "a", "name": "b"}]}]}',
+            '{"id": 8, "x": ' + "[" * 5_000 + "]" * 5_000 + "}",
             '{"id": 123456789012345678901234567890}',
         ],
         "bad_json": [
             *("", "null", "7", '"text"', '[{"id": 1}]', "<html>502</html>", "{'id': 1}", '{"id": NaN}'),
             *('{"id": 1', '{"id": 1, "items": [1', '{"id": 1}}', '{"id": 1} x', '{"id": 1}{"id": 2}', '{"id": 1},{}'),
+            *('{"id":1}],"whole":true} trailing junk', '{"id":2}],"x":[1', '{"id": 8, "x": ' + "[" * 5_000),
         ],
         "missing_id": ["{}", '{"id": null}', '{"id": ""}', '{"id_sale": 1}', '{"id": true}', '{"total": "x"}'],
         "bad_value": [
@@ -34,7 +43,9 @@ def test_each_unusable_payload_gets_its_reason():
         ],
     }
     expected = {payload: reason for reason, payloads in reasons.items() for payload in payloads}
-    assert keyed(snapshots(*(event("polling", payload) for payload in expected)), "payload", "reason") == expected
+    landed = [event("polling", payload) for payload in expected]
+    for parsed in (snapshots(*landed), events.parse(table("feed_events", landed))):
+        assert keyed(parsed, "payload", "reason") == expected
 
 
 def test_store_and_feed_are_checked_before_the_payload():
@@ -47,7 +58,8 @@ def test_store_and_feed_are_checked_before_the_payload():
 
 def test_times_without_an_offset_are_utc():
     forms = ["13:00:00", "13:00", "13:00Z", "13:00:00.000Z", "10:00:00-03:00", "10:00-03", "18:30:00+0530"]
-    parsed = snapshots(*(event("polling", {"id": form, "created_at": f"2024-07-01T{form}"}) for form in forms))
+    forms = [f"2024-07-01T{form}" for form in [*forms, "13:00:00,0Z"]] + ["20240701T130000Z", "20240701T1000-0300"]
+    parsed = snapshots(*(event("polling", {"id": form, "created_at": form}) for form in forms))
     assert keyed(parsed, "source_order_id", "created_at") == dict.fromkeys(forms, datetime(2024, 7, 1, 13, tzinfo=UTC))
 
 
@@ -83,8 +95,8 @@ def test_a_mistyped_field_is_null_and_spoils_nothing_else():
 
 
 def test_empty_and_zero_customer_ids_are_anonymous():
-    given = [None, "", 0, "0", "00"]
-    parsed = snapshots(*(event("polling", {"id": n, "customer": {"id": value}}) for n, value in enumerate(given)))
+    sent = [None, "", 0, "0", "00"]
+    parsed = snapshots(*(event("polling", {"id": n, "customer": {"id": value}}) for n, value in enumerate(sent)))
     assert keyed(parsed, "source_order_id", "source_customer_id") == dict.fromkeys("0123") | {"4": "00"}
 
 
@@ -109,6 +121,27 @@ def test_item_trees_are_flattened_at_any_depth():
     }
 
 
+def test_an_order_two_thousand_combos_deep_gives_all_its_items_and_addons():
+    box = '{"name": "box", "options": [{"name": "Lid", "unit_price": 0.105}], "items": [7, '
+    payload = '{"id": 1, "items": [' + box * 2_000 + '{"name": "p\\u00e3o"}' + "]}" * 2_000 + ', {"total_price": 3}]}'
+    row = only(snapshots(event("polling", payload)))
+    found = {line["item_path"]: (line["item_name"], [one["price"] for one in line["addons"]]) for line in row["items"]}
+    boxes = {"0" + ".1" * depth: ("box", [money(0.11)]) for depth in range(2_000)}
+    assert (row["reason"], row["subtotal"]) == (None, 3)
+    assert found == boxes | {"0" + ".1" * 2_000: ("pão", []), "1": (None, [])}
+
+
+@settings(deadline=None, max_examples=2_000, database=None, derandomize=True)
+@given(st.lists(st.sampled_from(['"a":', '"b"', *"{}[],:", "-1.5e3", "01", "null", " ", '{"a":[]}'])))
+def test_the_second_reading_accepts_exactly_json(pieces):
+    payload = '{"a":' + "".join(pieces) + "}"
+    try:
+        expected = json.loads(payload)
+    except ValueError:
+        expected = None
+    assert json.loads(simplify(payload, "path") or "null") == expected
+
+
 def test_feed_b_codes_and_widths():
     partner = {"desc_partner_sale": "X" * 40}
     parsed = snapshots(

@@ -36,9 +36,10 @@ def test_no_query_pairs_every_row_with_every_other(plans):
     assert [name for name, plan in plans.items() if re.search("CartesianProduct|NestedLoopJoin", plan)] == []
 
 
-def test_python_runs_only_to_fold_accents(plans):
-    with_python = [name for name, plan in plans.items() if re.search("EvalPython|InPandas|InArrow", plan)]
-    assert with_python == ["product_search"]
+def test_python_runs_only_to_fold_accents_and_to_reread_refused_payloads(plans):
+    with_python = {name for name, plan in plans.items() if re.search("EvalPython|InPandas|InArrow", plan)}
+    assert with_python == {"product_search"} | {name for name, plan in plans.items() if "read_again(" in plan}
+    assert not any("BatchEvalPython" in plan for plan in plans.values())
 
 
 def test_time_bounds_and_column_choices_reach_the_scan(plans):

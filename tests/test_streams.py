@@ -4,17 +4,18 @@ import json
 import random
 import threading
 import time
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import ago, event, item, keyed, land, order
+from tests.builders import NOW, ago, event, item, keyed, land, order
 from tests.duck import assert_same_rows, run_sql
 from tillhouse import Clock, Warehouse, expected_sql
 from tillhouse.catalog import JOBS
 from tillhouse.plans.housekeeping import integrity_audit
-from tillhouse.streaming.alerts import stream_alerts
+from tillhouse.streaming.alerts import live_watchdog, stream_alerts
 from tillhouse.streaming.dedup import stream_dedup
 from tillhouse.streaming.landing import raw_event_log
 from tillhouse.streaming.orders import stream_order_upsert
@@ -113,6 +114,38 @@ def test_alerts_tick_on_without_data_and_late_orders_correct_them(spark, source,
     assert_as_stated(stream_alerts(spark, folder, target), "stream_alerts", folder)
 
 
+def test_alerts_follow_the_orders_that_loads_insert_and_cancel(spark, source, target):
+    def polls(status, order_ids, minutes):
+        made = {"status": status, "created_at": ago(minutes=20).isoformat()}
+        return [event("polling", made | {"id": n}, received_at=ago(minutes=minutes)) for n in order_ids]
+
+    folder = source(food_orders=[order()], feed_events=[event("ping", "", minute) for minute in range(0, 900, 9)])
+    inserted, canceled = polls("closed", range(5), 9), polls("canceled", range(3), 2)
+    for landed, valid, overall in [(inserted, 6, "ok"), (canceled, 3, "warning")]:
+        land(folder, "feed_events", landed)
+        stream_order_upsert(spark, folder, target)
+        assert keyed(stream_alerts(spark, folder, target), "tick", "today_orders overall")[NOW] == (valid, overall)
+        at_once = JOBS["anomaly_alerts"](spark, target).where("store_id IS NULL")
+        assert keyed(at_once, "rule", "observed overall")["slow_day"] == (valid, overall)
+    assert Warehouse(spark, target)["alert_heartbeats"].count() == 3, "earlier days take one row"
+
+
+def test_the_watchdog_sees_each_order_as_it_was_known_whatever_the_batches(spark, source, target, stop_after_commit):
+    rng, events = random.Random(3), []
+    for _ in range(150):
+        made = ago(weeks=rng.choice([0, 0, 1]), minutes=rng.randint(0, 200))
+        done = made + timedelta(minutes=rng.randint(0, 50))
+        times = {"created_at": made.isoformat(), "updated_at": done.isoformat()}
+        payload = {"id": rng.randint(1, 40), "status": rng.choice(["closed", "canceled", "confirmed", None])} | times
+        events.append(event("polling", payload, received_at=ago(minutes=rng.choice([3_000, *range(-10, 200, 7)]))))
+    folder = source(feed_events=events[:50], food_orders=[order(order_id=n) for n in range(1, 12)])
+    stop_after_commit(live_watchdog, spark, folder, target)
+    land(folder, "feed_events", events[40:100])
+    land(folder, "feed_events", events[100:])
+    assert_as_stated(live_watchdog(spark, folder, target, trigger=Trigger(max_bytes=1)), "live_watchdog", folder)
+    assert Warehouse(spark, target).manifest.version == 3, "a backlog over the byte limit takes several batches"
+
+
 def test_a_running_alert_stream_makes_batches_although_nothing_lands(spark, source, target):
     folder = source()
     job = threading.Thread(target=lambda: stream_alerts(spark, folder, target, trigger=Trigger(every="1 second")))
@@ -150,6 +183,9 @@ def test_the_raw_log_keeps_every_event_once(spark, source, tmp_path):
     assert keyed(log, "feed", "store_id") == {"polling": 1, "ping": None, None: None}
     assert sorted(path.name[-10:] for path in (tmp_path / "log").glob("arrival_date=*")) == ["2024-07-16", "2024-07-17"]
 
-    land_lines(landing, "third", [{"payload": "without an id"}])
-    with pytest.raises(StreamingQueryException, match="not an event: a line of .*third"):
-        raw_event_log(spark, folder, landing=str(landing), log=str(tmp_path / "log"))
+    cut_off = '{"event_id": 1, "received_at": "2024-07-17T10:00:00Z", "payload": "{'
+    (landing / "cut").write_text(f'{cut_off}\n\n{{"payload": "without an id"}}')
+    land_lines(landing, "third", [event("polling", {})])
+    assert raw_event_log(spark, folder, landing=str(landing), log=str(tmp_path / "log")).count() == 4
+    rejects = keyed(spark.read.parquet(str(tmp_path / "log_rejects")), "line", "file")
+    assert rejects.keys() == {cut_off, '{"payload": "without an id"}'} and rejects[cut_off].endswith("cut")

@@ -19,9 +19,8 @@ def stored(spark, folder):
     return sorted((row["k"], row["v"]) for row in records(Warehouse(spark, folder)["t"]))
 
 
-@pytest.mark.parametrize("max_patches", [96, 1], ids=["patched", "rewritten"])
-def test_an_upsert_replaces_all_rows_of_a_key(spark, target, monkeypatch, max_patches):
-    monkeypatch.setattr(warehouse, "MAX_PATCHES", max_patches)
+@pytest.mark.parametrize("compacting", [False, True], ids=["patched", "compacted meanwhile"])
+def test_an_upsert_replaces_all_rows_of_a_key(spark, target, compacting):
     tables = Warehouse(spark, target)
     tables.publish(t=pairs((1, "a"), (1, "b"), (2, "c"), (3, "d"), (5, "kept")))
     steps = [
@@ -32,8 +31,10 @@ def test_an_upsert_replaces_all_rows_of_a_key(spark, target, monkeypatch, max_pa
     for rows, cleared in steps:
         with tables.commit() as commit:
             commit.upsert("t", rows, ["k"], cleared)
+            if compacting:
+                compact_tables(spark, target)
     assert stored(spark, target) == [(2, "back"), (4, "g"), (4, "h"), (5, "kept")]
-    assert len(tables.manifest.tables["t"].patches) <= max_patches
+    assert len(tables.manifest.tables["t"].patches) == (1 if compacting else 3)
 
 
 def test_a_failed_write_publishes_none_of_its_commit(spark, target):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.plans import (
     customers,
+    cycles,
     delivery,
     enrichment,
     finance,
@@ -23,7 +24,7 @@ from tillhouse.plans import (
 )
 from tillhouse.streaming import alerts, dedup, landing, orders, totals
 
-_UPKEEP = (landing, ingestion, enrichment, maintenance, housekeeping)
+_UPKEEP = (landing, ingestion, enrichment, maintenance, cycles, housekeeping)
 _REPORTS = (sales, customers, operations, menu, delivery, finance, planning, monitoring)
 _STREAMS = (orders, dedup, totals, alerts)
 

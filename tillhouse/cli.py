@@ -56,6 +56,9 @@ _OPTIONS = {
     "channel": {"help": "only orders of this channel"},
     "every": {"help": "keep running, with a batch at this interval, such as '15 minutes'"},
     "max_files": {"type": int, "help": "the most new files that one batch may take"},
+    "max_bytes": {"type": int, "default": Trigger.max_bytes, "help": "without --max-files, the most bytes of them"},
+    "cutoffs": {"type": datetime.fromisoformat, "nargs": "*", "default": (), "help": "where earlier cycles end"},
+    "rejects": {"help": "the folder for landed lines that are not events; by default one beside the log"},
     "more_to_come": {"action": "store_true", "help": "a later run will continue this stream"},
     "store": {"help": "only events with this store code"},
     "store_codes": {"nargs": "+", "help": "the stores to fill; by default those on feed A"},
@@ -77,7 +80,7 @@ _OPTIONS = {
     "anchor": {"choices": WEEKDAYS, "help": "the weekday on which purchases are placed"},
     "cover_days": {"type": int, "help": "how many days the stock must last"},
     "safety_pct": {"type": int, "help": "the safety margin on top, in percent"},
-    "min_orders": {"type": int, "help": "the fewest orders for which a rule is worth proposing"},
+    "min_orders": {"type": int, "help": "the fewest orders for which a rule or a pair is worth listing"},
     "until_pct": {"type": int, "help": "stop when this percentage of deliveries is left uncovered"},
     "held_out_days": {"type": int, "help": "how many recent days to keep out of training"},
     "group_id": {"help": "the group chat to listen in"},
@@ -87,7 +90,7 @@ _OPTIONS = {
 _COMPOSITES = {
     "clock": (("as_of", "zone"), lambda as_of, zone: Clock(as_of, zone) if as_of else Clock.now(zone)),
     "scope": (("brand", "site", "channel"), Scope),
-    "trigger": (("every", "max_files"), Trigger),
+    "trigger": (("every", "max_files", "max_bytes"), Trigger),
 }
 
 
@@ -113,7 +116,7 @@ def build_parser() -> ArgumentParser:
             elif parameter.default is parameter.empty:
                 command.add_argument(_flag(parameter.name), required=True, **_OPTIONS[parameter.name])
             else:
-                command.add_argument(_flag(parameter.name), default=parameter.default, **_OPTIONS[parameter.name])
+                command.add_argument(_flag(parameter.name), **{"default": parameter.default} | _OPTIONS[parameter.name])
         command.add_argument("--output", help="a new folder for the result as Parquet, instead of printing it")
         command.add_argument("--show", type=int, default=20, help="how many rows to print; 0 skips the result")
     return parser

@@ -7,7 +7,7 @@ types directly would not do: ``from_json`` reads the text "41,90" as the number
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ UNROUNDED = DecimalType(37, 18)
 
 _DECIMAL_TEXT = r"\A-?(\d+\.?\d*|\.\d+)\z"
 _DATE = r"\d{4}-\d\d-\d\d"
-_TIME = rf"{_DATE}[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_TIME = rf"{_DATE}[T ]\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?"
+_BASIC_TIME = r"\d{8}T\d{4}(?:\d\d(?:[.,]\d+)?)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
@@ -81,12 +82,21 @@ def as_date(field: Column) -> Column:
 
 
 def as_instant(field: Column) -> Column:
-    """A real ISO 8601 time. Without an offset it is UTC, whatever the session's zone."""
+    """A real ISO 8601 time, in extended or basic form. Without an offset it is UTC, whatever the session's zone."""
     text = field.try_cast("string")
-    has_offset, lacks_offset = text.rlike(rf"\A{_TIME}{_OFFSET}\z"), text.rlike(rf"\A{_TIME}\z")
-    zoned = F.when(has_offset, text).when(lacks_offset, F.concat(text, F.lit("Z")))
+    extended = F.regexp_replace(text, r"\A(\d{4})-?(\d\d)-?(\d\d).(\d\d):?(\d\d):?", "$1-$2-$3T$4:$5:")
     # The cast accepts an offset only after seconds, so they are added where they were left out.
-    return F.regexp_replace(zoned, r"\A(.{16})(?!:)", "$1:00").try_cast("timestamp")
+    with_seconds = F.regexp_replace(F.replace(extended, F.lit(","), F.lit(".")), r":(?!\d)", ":00")
+    zoned = F.regexp_replace(with_seconds, r"T[\d:.]+\z", "$0Z")
+    return F.when(text.rlike(rf"\A(?:{_TIME}|{_BASIC_TIME}){_OFFSET}?\z"), zoned.try_cast("timestamp"))
+
+
+def oversized_amounts(payload: Column, fields: Sequence[str]) -> Column:
+    """The numbers of these fields, at any depth, that money cannot hold, each as 'field: number'."""
+    found = F.regexp_extract_all(payload, F.lit(rf'"(?:{"|".join(fields)})"\s*:\s*-?\d[\d.eE+-]*'), 0)
+    oversized = F.filter(found, lambda pair: F.substring_index(pair, ":", -1).try_cast(MONEY).isNull())
+    tidied = F.transform(oversized, lambda pair: F.regexp_replace(pair, r'"(\w+)"\s*:\s*', "$1: "))
+    return F.when(payload.rlike(r":\s*-?(?:\d{10}|[\d.]++[eE])"), tidied).otherwise(F.array())
 
 
 def map_objects(entries: Column, build: Callable[[Column, Column], Column]) -> Column:

@@ -2,51 +2,67 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from tillhouse.clock import DAY, MICROS_PER_MINUTE, SECONDS_PER_HOUR, WEEK, Clock
+from tillhouse.clock import MICROS_PER_MINUTE, SECONDS_PER_HOUR, WEEK, Clock, Period
 from tillhouse.functions.columns import first_label, named, one_row_each, record
 from tillhouse.functions.numbers import div
 from tillhouse.operators import alerts
-from tillhouse.operators.filters import is_canceled, is_measurable, is_valid, service_micros
-from tillhouse.operators.grouping import stacked, whole_result
+from tillhouse.operators.filters import (
+    MAX_SERVICE_MINUTES,
+    created_in,
+    is_canceled,
+    is_measurable,
+    is_valid,
+    service_micros,
+)
+from tillhouse.operators.grouping import whole_result
 
 TICK_SECONDS = 300
 _TICK_MICROS = TICK_SECONDS * 1_000_000
 _HOURS_PER_WEEK = 168
+_BOUNDS = ("known_from", "known_until")
 
 
-def needed_since(first_tick: datetime) -> datetime:
-    """Orders created before this instant matter to no tick from ``first_tick`` on."""
-    return first_tick - alerts.HISTORY_WEEKS * WEEK - 2 * DAY
+def next_tick(instant: Column) -> Column:
+    """The first tick at or after an instant."""
+    return F.timestamp_micros(F.unix_micros(instant) + F.pmod(-F.unix_micros(instant), _TICK_MICROS))
 
 
-def happenings(orders: DataFrame, events: DataFrame) -> DataFrame:
-    """What the watchdog needs to know: ``at`` what time an order was 'placed' or 'served', or a feed 'heard'."""
-    status = first_label({"valid": is_valid(), "canceled": is_canceled()})
-    served_at = F.when(is_measurable(), col("completed_at"))
-    placed = record(kind=F.lit("placed"), at="created_at", status=status, service_micros=F.lit(None))
-    served = record(kind=F.lit("served"), at=served_at, status=status, service_micros=service_micros())
-    heard = events.select(*named(kind=F.lit("heard"), at="received_at"))
-    return stacked(orders.select(one_row_each([placed, served])), heard)
+def heartbeats(events: DataFrame, first_tick: datetime) -> DataFrame:
+    """The last ``received_at`` before each ``tick``. All that is older than ``first_tick`` becomes one row."""
+    tick = F.greatest(next_tick(col("received_at")), F.lit(first_tick)).alias("tick")
+    return events.dropna(subset="received_at").groupBy(tick).agg(F.max("received_at").alias("received_at"))
 
 
-def condensed(happenings: DataFrame) -> DataFrame:
-    """Merge happenings that no tick can tell apart into one row with a ``weight``.
+def activity(orders: DataFrame, first_tick: datetime, clock: Clock) -> DataFrame:
+    """``at`` what time the orders that these ticks look at were 'placed' or 'served'.
 
-    Ticks compare exact instants for today and whole minutes for history, so within five minutes
-    only the first instant and the first minute stand out.
+    Those that no tick can tell apart are one row with a ``weight``. Ticks compare exact instants for
+    today and whole minutes for history, so within five minutes only the first instant and the first
+    minute stand out. An order may be limited to the ticks from ``known_from`` to before ``known_until``.
     """
+    lead = timedelta(hours=3, minutes=MAX_SERVICE_MINUTES)
+    span = first_tick - lead, clock.as_of + timedelta(hours=2)
+    weeks = (Period(*(bound - back * WEEK for bound in span)) for back in range(alerts.HISTORY_WEEKS + 1))
+    bounds = [col(name) if name in orders.columns else F.lit(None).cast("timestamp").alias(name) for name in _BOUNDS]
+
+    status = first_label({"valid": is_valid(), "canceled": is_canceled()})
+    served_at = F.when(is_measurable(), col("completed_at"))
+    placed = record(kind=F.lit("placed"), at="created_at", status=status, service_micros=F.lit(None))
+    served = record(kind=F.lit("served"), at=served_at, status=status, service_micros=service_micros())
     micros = F.unix_micros("at")
     past_tick = F.pmod(micros, _TICK_MICROS)
     cell = F.struct(micros - past_tick, past_tick > 0, past_tick >= MICROS_PER_MINUTE)
     return (
-        happenings.where(F.isnotnull("at"))
-        .groupBy("kind", "status", "service_micros", cell.alias("cell"))
+        created_in(orders, *weeks)
+        .select(*bounds, one_row_each([placed, served]))
+        .where(F.isnotnull("at"))
+        .groupBy("kind", "status", "service_micros", *_BOUNDS, cell.alias("cell"))
         .agg(*named(at=F.max("at"), weight=F.count("*")))
         .drop("cell")
     )
@@ -61,32 +77,41 @@ def _with_ticks(rows: DataFrame, ticks: DataFrame, hours_back: Column | int, clo
         .withColumn("hour", F.explode(F.sequence(last_hour - hours_back, last_hour)))
     )
     hour = div(clock.local_seconds("at"), SECONDS_PER_HOUR)
-    return rows.withColumns(alerts.on_calendar("at", col("at"), clock) | {"hour": hour}).join(looked_at, "hour")
+    tick = col("tick")
+    is_known = F.coalesce(tick >= col("known_from"), F.lit(True)) & F.coalesce(tick < col("known_until"), F.lit(True))
+    paired = rows.withColumns(alerts.on_calendar("at", col("at"), clock) | {"hour": hour}).join(looked_at, "hour")
+    return paired.where(is_known)
 
 
-def status_per_tick(activity: DataFrame, first_tick: datetime, clock: Clock) -> DataFrame:
-    """One row per tick from ``first_tick`` to the clock, from ``condensed`` happenings.
+def measures_per_tick(activity: DataFrame, heartbeats: DataFrame, first_tick: datetime, clock: Clock) -> DataFrame:
+    """One row per tick from ``first_tick`` to the clock, with all that the rules compare.
 
     A tick sees only what happened up to it, so the result does not depend on when it is computed.
     """
     first, last = int(first_tick.timestamp()), int(clock.as_of.timestamp())
     seconds = activity.sparkSession.range(first, last + 1, TICK_SECONDS, 1)
-    ticks = seconds.select(F.timestamp_seconds("id").alias("tick"))
-    recent, kind = activity.where(col("at") >= needed_since(first_tick)), col("kind")
+    ticks, kind = seconds.select(F.timestamp_seconds("id").alias("tick")), col("kind")
 
     # Two hours back always hold the last 60 minutes, even when the clocks go forward.
-    placed = _with_ticks(recent.where(kind == "placed"), ticks, F.greatest(clock.local_hour("tick"), F.lit(2)), clock)
-    served = _with_ticks(recent.where(kind == "served"), ticks, 2, clock)
-    next_tick = F.timestamp_micros(F.unix_micros("at") + F.pmod(-F.unix_micros("at"), _TICK_MICROS))
-    heard = activity.where(kind == "heard").select(*named(tick=F.greatest(next_tick, F.lit(first_tick)), heard="at"))
-    measures = alerts.volume_at_ticks(placed, ["tick"]), alerts.service_at_ticks(served, ["tick"]), heard
-
-    verdicts = alerts.verdicts()
-    fired = F.concat_ws(",", *(F.when(verdicts[rule].fired, rule) for rule in sorted(verdicts)))
-    status = named(fired_rules=fired, overall=alerts.overall(verdicts))
+    since_midnight = F.greatest(clock.local_hour("tick"), F.lit(2))
+    placed = _with_ticks(activity.where(kind == "placed"), ticks, since_midnight, clock)
+    served = _with_ticks(activity.where(kind == "served"), ticks, 2, clock)
+    measures = alerts.volume_at_ticks(placed, ["tick"]), alerts.service_at_ticks(served, ["tick"]), heartbeats
     return (
         alerts.gather(ticks, "tick", *measures)
-        .withColumn("last_received_at", F.max("heard").over(whole_result().orderBy("tick")))
+        .withColumn("last_received_at", F.max("received_at").over(whole_result().orderBy("tick")))
         .withColumn("silent_minutes", alerts.silent_minutes(col("tick")))
-        .select("tick", "today_orders", "last_hour", "silent_minutes", *status)
     )
+
+
+def status(measures: DataFrame) -> DataFrame:
+    """Per tick, the main figures, the rules that fired and the overall level."""
+    verdicts = alerts.verdicts()
+    fired = F.concat_ws(",", *(F.when(verdicts[rule].fired, rule) for rule in sorted(verdicts)))
+    outcome = named(fired_rules=fired, overall=alerts.overall(verdicts))
+    return measures.select("tick", "today_orders", "last_hour", "silent_minutes", *outcome)
+
+
+def verdict_rows(measures: DataFrame) -> DataFrame:
+    """A row per tick and rule, fired or not."""
+    return measures.select("tick", *alerts.rule_columns())

@@ -209,8 +209,8 @@ def feed_heartbeat(events: DataFrame, stores: DataFrame, clock: Clock) -> DataFr
     return heard.withColumn("silent_minutes", silent_minutes(F.lit(clock.as_of)))
 
 
-def _rule_rows(measures: DataFrame, clock: Clock, *carried: str) -> DataFrame:
-    """One row per scope and rule."""
+def rule_columns() -> list[Column]:
+    """What turns a row of gathered measures into one row per rule, with the ``overall`` level."""
     rules = verdicts()
     rows = one_row_each(
         record(
@@ -222,8 +222,12 @@ def _rule_rows(measures: DataFrame, clock: Clock, *carried: str) -> DataFrame:
         )
         for rule, level in RULE_LEVELS.items()
     )
+    return [rows, overall(rules).alias("overall")]
+
+
+def _rule_rows(measures: DataFrame, clock: Clock, *carried: str) -> DataFrame:
     measures = measures.withColumn("silent_minutes", silent_minutes(F.lit(clock.as_of)))
-    return measures.select("store_id", rows, overall(rules).alias("overall"), *carried)
+    return measures.select("store_id", *rule_columns(), *carried)
 
 
 def anomaly_alerts(orders: DataFrame, events: DataFrame, stores: DataFrame, clock: Clock) -> DataFrame:

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import named, record
+from tillhouse.functions.numbers import money_sum
 from tillhouse.operators import feed_b
 from tillhouse.operators.events import CUSTOMER_KEY, ORDER_KEY, version
 from tillhouse.operators.grouping import stacked
-from tillhouse.operators.joins import keys_of, look_up, restricted_to
+from tillhouse.operators.joins import keys_of, look_up, restricted_to, rows_named
 from tillhouse.operators.numbering import reserve_ids
 
 _DETAILS = ["customer_name", "phone"]
+_VERSIONS = {detail: f"{detail}_version" for detail in _DETAILS}
 
 
 def contacts(snapshots: DataFrame, new_orders: DataFrame) -> DataFrame:
@@ -26,22 +28,39 @@ def contacts(snapshots: DataFrame, new_orders: DataFrame) -> DataFrame:
     return sales.union(openings).where(F.isnotnull("source_customer_id"))
 
 
-def changed_customers(contacts: DataFrame, diners: DataFrame, highest_id: int) -> DataFrame:
-    """The ``diners`` rows of the customers contacted, each detail being the newest non-null one."""
-
-    def newest(detail: str) -> Column:
-        # Stored rows have a null version, which sorts before every event's.
-        return F.max(F.when(F.isnotnull(detail), F.struct("version", detail)))[detail].alias(detail)
+def newest_contacts(contacts: DataFrame, diners: DataFrame, versions: DataFrame | None, highest_id: int) -> DataFrame:
+    """The customers contacted, each detail being the newest non-null one, and whether that ``changed`` them.
 
+    Each detail comes with its version. Pass earlier results as ``versions``, and an event that lands
+    late or again cannot bring back an old name.
+    """
+    stored = rows_named(diners, contacts, CUSTOMER_KEY).withColumn("stored", F.struct(*_DETAILS))
+    if versions is not None:
+        known = rows_named(versions, contacts, CUSTOMER_KEY).select(*CUSTOMER_KEY, *_VERSIONS.values())
+        stored = stored.join(known, CUSTOMER_KEY, "left")
+    # A detail without a version sorts before every event's.
+    newest = {
+        detail: F.max(F.when(F.isnotnull(detail), record(version=known_as, value=detail)))
+        for detail, known_as in _VERSIONS.items()
+    }
+    unpacked = {known_as: col(detail)["version"] for detail, known_as in _VERSIONS.items()}
     new_id = reserve_ids(CUSTOMER_KEY, F.isnull("customer_id").cast("int"), highest_id)
     return (
-        stacked(restricted_to(diners, keys_of(contacts, CUSTOMER_KEY)), contacts)
+        stacked(stored, contacts.withColumns(dict.fromkeys(_VERSIONS.values(), col("version"))))
         .groupBy(*CUSTOMER_KEY)
-        .agg(F.max("customer_id").alias("customer_id"), *map(newest, _DETAILS))
-        .select(F.coalesce("customer_id", new_id).alias("customer_id"), *CUSTOMER_KEY, *_DETAILS)
+        .agg(*named(customer_id=F.max("customer_id"), stored=F.max("stored"), **newest))
+        .withColumns(unpacked | {detail: col(detail)["value"] for detail in _DETAILS})
+        .withColumn("changed", ~F.struct(*_DETAILS).eqNullSafe(col("stored")))
+        .withColumn("customer_id", F.coalesce("customer_id", new_id))
+        .drop("stored")
     )
 
 
+def changed_diners(newest: DataFrame) -> DataFrame:
+    """The ``diners`` rows that ``newest_contacts`` adds or alters."""
+    return newest.where("changed").select("customer_id", *CUSTOMER_KEY, *_DETAILS)
+
+
 def with_customer_ids(changes: DataFrame, customers: DataFrame) -> DataFrame:
     """Fill the ``customer_id`` of changed orders whose customer came from an event."""
     ids = customers.select(*CUSTOMER_KEY, col("customer_id").alias("found_id"))
@@ -72,6 +91,18 @@ def order_totals(orders: DataFrame, customer_key: list[str]) -> DataFrame:
     return orders.dropna(subset=customer_key).groupBy(*customer_key).agg(*totals)
 
 
+def carried_forward(earlier: DataFrame, added: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Two sets of ``order_totals`` as one, less the ``replaced`` orders, which both of them count."""
+    taken_back = replaced.dropna(subset=CUSTOMER_KEY).select(*CUSTOMER_KEY, *named(orders=-1, spend=-col("total")))
+    totals = named(
+        orders=F.sum("orders"),
+        spend=money_sum("spend"),
+        first_order_at=F.min("first_order_at"),
+        last_order_at=F.max("last_order_at"),
+    )
+    return stacked(earlier, added, taken_back).groupBy(*CUSTOMER_KEY).agg(*totals)
+
+
 def customers_with_totals(diners: DataFrame, orders: DataFrame, live: DataFrame) -> DataFrame:
     """Every customer with totals over the stored orders and the ``live_orders``.
 
@@ -83,7 +114,8 @@ def customers_with_totals(diners: DataFrame, orders: DataFrame, live: DataFrame)
     counted = ["customer_id", "total", "created_at"]
     totals = order_totals(repriced.select(*counted).union(live.where("is_new").select(*counted)), ["customer_id"])
     return (
-        diners.join(totals, "customer_id", "left")
+        diners.select("customer_id", *CUSTOMER_KEY, *_DETAILS)
+        .join(totals, "customer_id", "left")
         .withColumns({name: F.zeroifnull(name) for name in ("orders", "spend")})
         .drop("customer_id")
     )

@@ -9,24 +9,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.deep_json import simplified
+from tillhouse.sources.schemas import UNNESTED_PATH
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+# A field name that no sender can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
+
+def _sealed(payload: Column | str) -> Column:
+    return F.concat(F.lit(f'{{"{_SEAL}":['), payload, F.lit(f',{{"{_SEAL}":true}}]}}'))
 
 
 def with_document(rows: DataFrame, schema: StructType) -> DataFrame:
     """Add ``doc``: the ``payload`` read with ``schema``, or null unless it is one whole JSON object.
 
-    ``from_json`` is the faster parser, but cannot tell broken text from a nested field of the
-    wrong shape. The few payloads that it flags are read again as variants, where such a field is
-    simply null. Both parsers ignore text after the first value, so the payload is put in an
-    envelope whose last field has to be reached.
+    ``from_json`` is the fastest parser, but cannot tell broken text from a nested field of the wrong
+    shape. The few payloads that it flags are read again as variants, where such a field is simply null.
+    Those that fail there too may only be very deep or repeat a key, and are simplified for a last try.
+    So whether a payload is valid never depends on the schema.
+
+    The parsers ignore text after the first value. The payload is therefore put in a list, where the
+    seal has to be found right after it.
     """
-    envelope = F.concat(F.lit('{"docs":['), "payload", F.lit('],"whole":true}'))
-    shape = f"struct<docs array<{schema.simpleString()}>, whole boolean, misfit string>"
-    first_try, second_try = F.from_json(envelope, shape, _STRICT_JSON), F.try_parse_json(envelope).try_cast(shape)
+    shape = f"struct<{_SEAL} array<{StructType([*schema]).add(_SEAL, 'boolean').simpleString()}>, misfit string>"
+    doc, listed = col("doc"), col("doc")[_SEAL]
+
+    def as_variants(payload: Column | str) -> Column:
+        return F.try_parse_json(_sealed(payload)).try_cast(shape)
+
+    refused = F.when(doc.isNull(), col("payload"))
     return (
-        rows.withColumn("doc", first_try)
-        .withColumn("doc", F.when(F.isnull("doc.misfit"), col("doc")).otherwise(second_try))
-        .withColumn("doc", F.when(col("doc.whole") & (F.size("doc.docs") == 1), F.get("doc.docs", 0)))
+        rows.withColumn("doc", F.from_json(_sealed("payload"), shape, _STRICT_JSON))
+        .withColumn("doc", F.when(F.isnull("doc.misfit"), doc).otherwise(as_variants("payload")))
+        .withColumn("doc", F.coalesce(doc, as_variants(simplified(refused, UNNESTED_PATH))))
+        .withColumn("doc", F.when((F.size(listed) == 2) & F.get(listed, 1)[_SEAL], F.get(listed, 0)))
     )
 
 

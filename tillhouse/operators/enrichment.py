@@ -22,9 +22,9 @@ REGION = ["region", "region_pattern"]
 
 
 def newest_addresses(snapshots: DataFrame) -> DataFrame:
-    """Per order that has one, the last ``address`` among sound snapshots."""
-    located = snapshots.where(F.isnotnull("address"))
-    return located.groupBy(*ORDER_KEY).agg(F.max_by("address", version()).alias("address"))
+    """Per order that has one, the last ``address`` among sound snapshots or earlier results, with its version."""
+    last = F.max_by(F.struct("address", "received_at", "event_id"), version()).alias("last")
+    return snapshots.where(F.isnotnull("address")).groupBy(*ORDER_KEY).agg(last).select(*ORDER_KEY, "last.*")
 
 
 def refresh_addresses(orders: DataFrame, addresses: DataFrame, key: list[str] = ORDER_KEY) -> DataFrame:

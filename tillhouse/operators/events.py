@@ -12,7 +12,7 @@ from pyspark.sql.functions import col
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.columns import any_of, first_label, named
-from tillhouse.functions.payload import as_instant, is_missing, is_number
+from tillhouse.functions.payload import as_instant, is_missing, is_number, oversized_amounts
 from tillhouse.functions.text import or_empty
 from tillhouse.operators import feed_a, feed_b
 from tillhouse.operators.documents import tallied, with_document
@@ -87,20 +87,30 @@ def _reason() -> Column:
     return first_label(faults)
 
 
+@cache
+def _oversized() -> Column:
+    return oversized_amounts(col("payload"), schemas.FEED_AMOUNTS)
+
+
 def parse(events: DataFrame, *parts: Part, feeds: tuple[str, ...] = ALL_FEEDS) -> DataFrame:
     """Check every payload, and add the order's id, total and times and the columns of further ``parts``.
 
     ``reason`` says why a payload is unusable and is null otherwise; none raises an error. Feed B
     codes are still untranslated. ``feeds`` may name the only known feeds that occur in ``events``.
+    An amount that its column cannot hold counts as missing, and is listed in ``oversized``.
     """
     fields = {field.name: field for part in (Part.HEAD, *parts) for field in part.schema}
     columns = {name: value for part in parts for name, value in _shared_columns(part, feeds).items()}
     parsed = (
         with_document(events, StructType(list(fields.values())))
         .withColumns(_shared_columns(Part.HEAD, feeds) | _times())
-        .withColumns(columns | {"reason": _reason()})
+        .withColumns(columns | {"reason": _reason(), "oversized": _oversized()})
         .drop("doc")
     )
+    if Part.DETAILS in parts:
+        lost = (F.when(from_feeds(feed_a.FEEDS) & F.isnull(name), f"{name}: the sum") for name in feed_a.SUMS)
+        sums = {name: F.zeroifnull(name) for name in feed_a.SUMS}
+        parsed = parsed.withColumns(sums | {"oversized": F.concat("oversized", F.array_compact(F.array(*lost)))})
     if Part.CUSTOMER in parts:
         given_id = col("source_customer_id")
         parsed = parsed.withColumn("source_customer_id", F.when(~given_id.isin(*_ANONYMOUS_IDS), given_id))

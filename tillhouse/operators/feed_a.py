@@ -17,10 +17,11 @@ from tillhouse.functions.columns import record
 from tillhouse.functions.numbers import COORDINATE, MONEY
 from tillhouse.functions.payload import UNROUNDED, as_amount, as_code, as_count, as_readable, as_text, map_objects
 from tillhouse.functions.text import non_blank
-from tillhouse.sources.schemas import FEED_ITEM, ORDER_LINES
+from tillhouse.sources.schemas import FEED_ITEM, ORDER_LINES, UNNESTED_PATH
 
 LIVE, HISTORY = "polling", "backfill"
 FEEDS = (LIVE, HISTORY)
+SUMS = ("subtotal", "discount")
 
 
 @cache
@@ -41,7 +42,7 @@ def customer() -> dict[str, Column]:
 
 @cache
 def details() -> dict[str, Column]:
-    """Status, channel, amounts and payment."""
+    """Status, channel, amounts and payment. The ``SUMS`` are null if money cannot hold them."""
     coupons = F.transform("doc.discounts.coupon_name", as_text)
     return {
         "status": as_text(col("doc.status")),
@@ -99,7 +100,7 @@ def _sum_of(amounts: str) -> Column:
     def add(so_far: Column, amount: Column) -> Column:
         return (so_far + F.zeroifnull(as_amount(amount, UNROUNDED))).try_cast(UNROUNDED)
 
-    return F.zeroifnull(F.aggregate(amounts, F.lit(0).cast(UNROUNDED), add).try_cast(MONEY))
+    return F.aggregate(F.coalesce(amounts, F.array()), F.lit(0).cast(UNROUNDED), add).try_cast(MONEY)
 
 
 def _nodes(entries: Column, path_prefix: Column) -> Column:
@@ -107,7 +108,7 @@ def _nodes(entries: Column, path_prefix: Column) -> Column:
 
     def node(entry: Column, place: Column) -> Column:
         item = record(
-            item_path=F.concat(path_prefix, place.cast("string")),
+            item_path=F.concat(path_prefix, F.coalesce(as_text(entry[UNNESTED_PATH]), place.cast("string"))),
             source_item_id=as_code(entry["item_id"]),
             item_name=as_text(entry["name"]),
             category=as_text(entry["kind"]),

@@ -11,6 +11,7 @@ from pyspark.sql.functions import col
 
 from tillhouse.clock import MICROS_PER_MINUTE, Period
 from tillhouse.functions.columns import any_of
+from tillhouse.operators.joins import in_partitions_of
 from tillhouse.sources.schemas import ORDER_MONTH
 
 # ``completed_at`` is the source's last update, so times outside this range are later edits.
@@ -84,8 +85,9 @@ def measurable_orders(orders: DataFrame) -> DataFrame:
 def items_of(orders: DataFrame, items: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The items of the given orders, with the ``carried`` order columns.
 
-    Items have no date, but ids mostly grow with time. The lowest order id is therefore pushed
-    into the scan, which skips most history before the join. The result does not depend on it.
+    Items have no date, but order ids mostly grow with time. So only the partitions with these orders'
+    ids are read, and in them only the row groups from the lowest id on. The result depends on neither.
     """
     from_lowest = col("order_id") >= orders.agg(F.min("order_id")).scalar()
-    return items.where(from_lowest).join(orders.select("order_id", *carried), "order_id")
+    near = in_partitions_of(items, orders.select("order_id")).where(from_lowest)
+    return near.join(orders.select("order_id", *carried), "order_id")

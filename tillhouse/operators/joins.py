@@ -9,16 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.schemas import PARTITION_COLUMNS
+
 # Far above Spark's own threshold, because the alternative is to shuffle a whole fact table.
 MAX_BROADCAST_BYTES = 128 * 2**20
 # A key is hot if it may hold this share of the rows, and is then split this many ways.
 HOT_SHARE, SALTS = 0.001, 1_024
 # What a row costs in a broadcast hash table besides its text.
 _ROW_OVERHEAD_BYTES = 80
+# Files so many times smaller than the limit are taken to fit without being read.
+_FILE_SIZE_MARGIN = 64
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, measured by the length of their values as text, are few enough for every executor."""
+    """Whether the rows are few enough for every executor, by the size of their files or else of their values."""
+    file_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if file_bytes * _FILE_SIZE_MARGIN < MAX_BROADCAST_BYTES:
+        return True
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
     (size,) = rows.select(row_bytes.alias("size")).agg(F.zeroifnull(F.sum("size"))).first()
     return size <= MAX_BROADCAST_BYTES
@@ -39,6 +46,20 @@ def restricted_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(keys, keys.columns, "left_semi")
 
 
+def in_partitions_of(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A table without the partitions in which none of the ``keys`` can lie."""
+    for column, (source, derive) in PARTITION_COLUMNS.items():
+        if column in table.columns and source in keys.columns:
+            table = table.where(F.array_contains(keys.agg(F.collect_set(derive(source))).scalar(), F.col(column)))
+    return table
+
+
+def rows_named(table: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of a table whose ``key`` occurs in a batch, read only from the partitions that can hold them."""
+    named = restricted_to(in_partitions_of(table, batch.select(*key)), keys_of(batch, key))
+    return named.drop(*PARTITION_COLUMNS)
+
+
 def look_up(rows: DataFrame, lookup: DataFrame, key: list[str], spread_by: str, how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key or null may be very common, to a ``lookup`` with one row per key.
 

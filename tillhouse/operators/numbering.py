@@ -31,15 +31,16 @@ def highest_ids(floors: Mapping[str, int], *tables: DataFrame) -> Row:
     return stacked(*map(above_floors, tables)).agg(*highest).first()
 
 
-def reserve_ids(unique_by: Sequence[str], count: Column, above: int) -> Column:
+def reserve_ids(unique_by: Sequence[str], count: Column, above: Column | int) -> Column:
     """Reserve ``count`` ids for each row, all greater than ``above``, and give the first of them.
 
     The ids have gaps, but unlike hashes they cannot collide, and they depend only on the rows,
-    so a retried task or a rerun gives the same ones.
+    so a retried task or a rerun gives the same ones. If ``above`` varies, each of its values is counted
+    from separately, so they must lie far enough apart.
     """
-    lane = F.pmod(F.xxhash64(*unique_by), ID_LANES)
+    lane = F.pmod(F.xxhash64(*unique_by), ID_LANES) + above + 1
     so_far = Window.partitionBy(lane).orderBy(*unique_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return nth_id(lane + (above + 1), F.sum(count).over(so_far) - count)
+    return nth_id(lane, F.sum(count).over(so_far) - count)
 
 
 def nth_id(first: Column, n: Column) -> Column:

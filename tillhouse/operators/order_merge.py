@@ -21,10 +21,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
+from tillhouse.clock import SECONDS_PER_DAY
 from tillhouse.functions.columns import any_of, named, record
-from tillhouse.functions.numbers import sum_or_zero
+from tillhouse.functions.numbers import MONEY
 from tillhouse.operators import feed_a, feed_b
 from tillhouse.operators.events import ALL_FEEDS, ORDER_KEY, from_feeds
+from tillhouse.operators.grouping import added_up, stacked
 from tillhouse.operators.joins import restricted_to
 from tillhouse.operators.numbering import nth_id, reserve_ids
 from tillhouse.sources.schemas import ORDER_MONTH
@@ -34,6 +36,10 @@ OUTCOME = ["status", "total", "completed_at"]
 DETAILS = ["order_type", "channel", "subtotal", "delivery_fee", "discount", "payment_method", "coupon", "cancel_reason"]
 ADDRESS = ["neighborhood", "lat", "lng", "address_text"]
 CONTACT = ["source_customer_id", "customer_name", "phone"]
+# Marks an order that exists only to hold items. The first event about the order itself fills it in.
+PLACEHOLDER = "is_placeholder"
+
+_ITEM_FIELDS = ["source_item_id", "item_name", "category", "quantity", "unit_price", "total"]
 
 _DIGEST = {"opening": F.min, "polled": F.max, "sold": F.max, "listed": F.min, "located": F.max}
 # Whether the order, and any item of it, was stored when the digest first met the tables.
@@ -73,6 +79,7 @@ def _candidates(replay: Replay, feeds: tuple[str, ...]) -> list[Column]:
         listed=kept(of(feed_b.ITEM_LIST) & (F.size("items") > 0), "items"),
         located=kept(of(*feed_a.FEEDS) & F.isnotnull("address"), *(f"address.{name}" for name in ADDRESS)),
         **dict.fromkeys(_ORIGIN, F.lit(None).cast("boolean")),
+        seen=F.when(F.lit(False), version),
     )
 
 
@@ -82,11 +89,15 @@ def digests(
     feeds: tuple[str, ...] = ALL_FEEDS,
     earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """Reduce sound snapshots of ``feeds``, and any ``earlier`` digests of their orders, to one digest per order."""
+    """Reduce sound snapshots of ``feeds``, and any ``earlier`` digests of their orders, to one digest per order.
+
+    ``seen`` is the version that decided the order's outcome before these snapshots, if any did.
+    """
     singles = snapshots.select(*ORDER_KEY, *_candidates(replay, feeds))
     if earlier is not None:
-        singles = singles.unionByName(earlier)
-    return singles.groupBy(*ORDER_KEY).agg(*(fold(name).alias(name) for name, fold in (_DIGEST | _ORIGIN).items()))
+        singles = singles.unionByName(earlier.withColumn("seen", F.greatest("polled.version", "sold.version")))
+    folds = _DIGEST | _ORIGIN | {"seen": F.max}
+    return singles.groupBy(*ORDER_KEY).agg(*(fold(name).alias(name) for name, fold in folds.items()))
 
 
 def stored_orders_named(orders: DataFrame, keys: DataFrame) -> DataFrame:
@@ -102,27 +113,28 @@ def stored_orders_named(orders: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def match_stored(digests: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Add each digest's ``stored`` order, and settle its origin once the order exists.
+    """Add each digest's ``stored`` order with its sorted ``items``, and settle its origin once the order exists.
 
     ``orders`` should be narrowed with ``stored_orders_named`` first, and ``items`` to theirs.
     """
-    if "items_event_id" not in orders.columns:
-        orders = orders.withColumn("items_event_id", F.lit(None).cast("bigint"))
-    with_items = items.select("order_id", F.lit(True).alias("has_items")).distinct()
-    stored = orders.join(with_items, "order_id", "left").select(*ORDER_KEY, F.struct("*").alias("stored"))
-    exists = F.isnotnull("stored.order_id") | F.isnotnull("opening")
+    lines = F.sort_array(F.collect_list(F.struct(*_ITEM_FIELDS, "addons"))).alias("items")
+    with_items = orders.join(items.groupBy("order_id").agg(lines), "order_id", "left")
+    stored = with_items.select(*ORDER_KEY, F.struct("*").alias("stored"))
+    is_stored = F.isnotnull("stored.order_id")
+    if PLACEHOLDER in orders.columns:
+        is_stored &= F.isnull(f"stored.{PLACEHOLDER}")
+    exists = is_stored | F.isnotnull("opening")
     origin = {
-        "is_new": F.coalesce("is_new", F.when(exists, F.isnull("stored.order_id"))),
-        "had_items": F.coalesce("had_items", F.when(exists, F.isnotnull("stored.has_items"))),
+        "is_new": F.coalesce("is_new", F.when(exists, ~is_stored)),
+        "had_items": F.coalesce("had_items", F.when(exists, F.isnotnull("stored.items"))),
+        "inserted": ~is_stored,
     }
     return digests.join(stored, ORDER_KEY, "left").withColumns(origin)
 
 
 def to_remember(matched: DataFrame) -> DataFrame:
-    """Applied digests, as later batches need them. Contact details go, so they cannot overwrite newer ones."""
-    blank = F.lit(None).cast("string")
-    opening = col("opening").withField("customer_name", blank).withField("phone", blank)
-    return matched.withColumn("opening", opening).select(*ORDER_KEY, *_DIGEST, *_ORIGIN)
+    """Applied digests, as later batches need them."""
+    return matched.select(*ORDER_KEY, *_DIGEST, *_ORIGIN)
 
 
 def _sold_last() -> Column:
@@ -130,16 +142,12 @@ def _sold_last() -> Column:
 
 
 def _items_source(replay: Replay) -> Column:
-    """The ``event_id`` and ``items`` of the event that decides an order's items; null if the stored ones stay."""
-
-    def offer(event: str) -> Column:
-        items = f"{event}.items"
-        return F.when(F.isnotnull(items), record(event_id=f"{event}.version.event_id", items=items))
-
-    tree, listed = F.coalesce(offer("polled"), F.when(col("is_new"), offer("opening"))), offer("listed")
+    """The items of the event that decides an order's items; null if the stored ones stay."""
+    tree = F.coalesce("polled.items", F.when(col("is_new") & ~col("had_items"), col("opening.items")))
+    listed = col("listed.items")
     given_a_tree = {
         Replay.LIVE: tree,
-        Replay.FEED_BY_FEED: F.coalesce(F.when(F.size(tree["items"]) == 0, listed), tree),
+        Replay.FEED_BY_FEED: F.coalesce(F.when(F.size(tree) == 0, listed), tree),
         Replay.FROM_LOG: F.when(_sold_last(), listed).otherwise(tree),
     }
     return F.when(tree.isNotNull(), given_a_tree[replay]).when(~col("had_items"), listed)
@@ -156,7 +164,9 @@ def _new_state(replay: Replay) -> list[Column]:
         return F.when(was_polled, col(f"polled.{name}")).otherwise(initial(name))
 
     def located(name: str) -> Column:
-        before = initial(name) if name == "neighborhood" else col(f"stored.{name}")
+        before = col(f"stored.{name}")
+        if name == "neighborhood":
+            before = F.when(F.isnull("stored.address_text"), initial(name)).otherwise(before)
         return F.when(F.isnotnull("located"), col(f"located.{name}")).otherwise(before)
 
     # History does not say where an order was made; ``fill_sites`` settles that later.
@@ -168,54 +178,70 @@ def _new_state(replay: Replay) -> list[Column]:
         opened=F.when(is_new, F.struct("opening.version.received_at", "opening.version.event_id")),
         created_at=initial("created_at"),
         brand="stored.brand",
-        site=F.when(is_new, opening_site).otherwise(col("stored.site")),
+        site=F.coalesce("stored.site", F.when(is_new, opening_site)),
         **{name: F.when(sold_last, col(f"sold.{name}")).otherwise(polled(name)) for name in OUTCOME},
         **{name: polled(name) for name in DETAILS},
         **{name: located(name) for name in ADDRESS},
-        items_event_id="stored.items_event_id",
-        offered=_items_source(replay),
+        items=_items_source(replay),
     )
 
 
+def _unnumbered(addons: Column) -> Column:
+    return F.transform(addons, lambda addon: addon.dropFields("addon_position"))
+
+
 def order_changes(matched: DataFrame, stores: DataFrame, replay: Replay = Replay.LIVE) -> DataFrame:
     """The new state of each order that the digests insert or update.
 
     History never touches a stored order, and an item list waits for its sale. ``order_id`` is
     null for orders that need one, and ``source_customer_id`` is set where the customer comes from
-    an event. ``items`` holds the order's new items, or null if it keeps those it has. An order
-    remembers in ``items_event_id`` where its items came from, so a replay leaves them alone.
+    an event. ``items`` holds the order's new items, or null if it keeps those it has or is sent the
+    same ones again. ``stored`` is the order as it was.
     """
+
+    def as_stored(item: Column) -> Column:
+        return record(**{name: item[name] for name in _ITEM_FIELDS}, addons=_unnumbered(item["addons"]))
+
     gets_list = F.isnotnull("listed") & ~col("had_items")
     is_updated = F.isnotnull("stored.order_id") & (F.isnotnull("polled") | F.isnotnull("sold") | gets_list)
-    refill = {
-        "items": F.when(~col("offered.event_id").eqNullSafe(col("items_event_id")), col("offered.items")),
-        "items_event_id": F.coalesce("offered.event_id", "items_event_id"),
-    }
+    differ = F.sort_array(F.transform("items", as_stored)) != F.coalesce("stored.items", F.array())
     return (
         matched.where(col("is_new") | is_updated)
         .join(stores.select("store_id", col("site").alias("store_site")), "store_id", "left")
-        .select(*ORDER_KEY, "is_new", *_new_state(replay))
-        .withColumns(refill)
-        .drop("offered")
+        .select(*ORDER_KEY, "is_new", "inserted", "stored", *_new_state(replay))
+        .withColumn("items", F.when(F.isnull("order_id") | differ, col("items")))
     )
 
 
-def with_ids(changes: DataFrame, highest: Row) -> DataFrame:
-    """Give ``inserted`` orders their id, and reserve ids for their ``new_items``, above the ``highest`` ones in use."""
+def with_ids(changes: DataFrame, highest: Row, by_date: bool = False) -> DataFrame:
+    """Give orders that lack one an id, and reserve ids for their ``new_items``, above the ``highest`` ones in use.
+
+    Items are partitioned by ranges of order ids. Where a load spans all history, ``by_date`` gives the
+    orders of each 30 days a range of their own, so that a report on some days reads few partitions.
+    """
+    above = F.lit(highest.order_id)
+    if by_date:
+        above += F.shiftleft(F.greatest(F.floor(F.unix_seconds("created_at") / (30 * SECONDS_PER_DAY)), F.lit(0)), 40)
     ids = {
-        "inserted": F.isnull("order_id"),
-        "order_id": F.coalesce("order_id", reserve_ids(ORDER_KEY, F.isnull("order_id").cast("int"), highest.order_id)),
-        "first_item_id": reserve_ids(ORDER_KEY, F.zeroifnull("new_items"), highest.item_id),
+        "order_id": F.coalesce("order_id", reserve_ids(ORDER_KEY, F.isnull("order_id").cast("int"), above)),
+        "first_item_id": reserve_ids(ORDER_KEY, F.zeroifnull("new_items"), above) + highest.item_id - highest.order_id,
     }
     return changes.withColumn("new_items", F.array_size("items")).withColumns(ids)
 
 
+def placeholders(changes: DataFrame) -> DataFrame:
+    """Blank rows for the numbered orders that are not stored. Without a status or a date, no report counts them."""
+    amounts = dict.fromkeys(["subtotal", "delivery_fee", "discount", "total"], F.lit(0).cast(MONEY))
+    blank = amounts | {"created_at": F.lit(None).cast("timestamp"), PLACEHOLDER: F.lit(True)}
+    return changes.where(F.isnull("stored")).select("order_id", *ORDER_KEY, *named(**blank))
+
+
 def new_items(changes: DataFrame) -> DataFrame:
     """The ``order_items`` rows that numbered changes bring."""
     return (
         changes.select("order_id", "first_item_id", F.posexplode("items").alias("place", "item"))
         .select(nth_id(col("first_item_id"), col("place")).alias("item_id"), "order_id", "item.*")
-        .withColumn("addons", F.transform("addons", lambda addon: addon.dropFields("addon_position")))
+        .withColumn("addons", _unnumbered(col("addons")))
         .drop("item_path")
     )
 
@@ -232,11 +258,22 @@ def with_item_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     return orders.join(totals, "order_id", "left").withColumns({name: F.zeroifnull(name) for name in sums})
 
 
-def load_report(changes: DataFrame) -> DataFrame:
-    """What a load did in each store."""
-    counts = named(
-        new_orders=F.count_if("inserted"),
-        updated_orders=F.count_if(~col("inserted")),
-        items_loaded=sum_or_zero("new_items"),
+def load_report(changes: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """What a load did in each store, from how many rows of sound events, and how many amounts it could not store."""
+    orders = named(new_orders="inserted", updated_orders=~col("inserted"), items_loaded="new_items")
+    events = named(events=F.lit(1), oversized_amounts=F.size("oversized"))
+    cells = stacked(changes.select("store_id", *orders), snapshots.select("store_id", *events))
+    return added_up(cells.select(*(col(name).cast("bigint") for name in cells.columns)), ["store_id"])
+
+
+def change_log(changes: DataFrame) -> DataFrame:
+    """The orders that a load inserted, or whose outcome or number of items it changed."""
+    rows_before = F.zeroifnull(F.array_size("stored.items")).cast("bigint")
+    before = F.struct(*(col("stored")[name].alias(name) for name in OUTCOME), rows_before.alias("item_rows"))
+    kind = F.when(col("inserted"), "inserted").when(F.struct(*OUTCOME, "item_rows") != before, "updated")
+    old = {f"old_{name}": F.when(~col("inserted"), col("stored")[name]) for name in ("status", "total")}
+    return (
+        changes.withColumn("item_rows", F.coalesce("new_items", rows_before))
+        .select(*ORDER_KEY, kind.alias("change_kind"), *OUTCOME, "item_rows", *named(**old))
+        .dropna(subset="change_kind")
     )
-    return changes.groupBy("store_id").agg(*counts)

@@ -64,13 +64,16 @@ def rejects(changes: DataFrame) -> DataFrame:
 
 
 def merge(table: DataFrame, changes: DataFrame, keys: Sequence[str], first_wins: Column | None = None) -> DataFrame:
-    """Upsert accepted changes. The last write wins, except for keys that meet ``first_wins``."""
-    # Stored rows have a null version, which sorts before every post's.
-    row = F.struct("version", *(column for column in table.columns if column not in keys))
+    """Upsert accepted changes. The last write wins, except for keys that meet ``first_wins``.
+
+    Each row comes out with the ``version`` that wrote it. A stored row without one is older than every post.
+    """
+    columns = list(dict.fromkeys([*table.columns, "version"]))
+    row = F.struct("version", *(column for column in columns if column not in (*keys, "version")))
     winner = F.max(row) if first_wins is None else F.when(first_wins, F.min(row)).otherwise(F.max(row))
     return (
-        stacked(table, accepted(changes).select("version", *table.columns))
+        stacked(table, accepted(changes).select(columns))
         .groupBy(*keys)
         .agg(winner.alias("winner"))
-        .select([column if column in keys else f"winner.{column}" for column in table.columns])
+        .select([column if column in keys else f"winner.{column}" for column in columns])
     )

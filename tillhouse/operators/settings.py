@@ -18,6 +18,7 @@ from tillhouse.operators.posts import accepted, merge, parse_posts, parse_sheets
 from tillhouse.sources import schemas
 
 SETTING_ROUTES = ("product_cost", "channel_fee", "pnl_config", "stock", "ingredient_cost")
+EXCLUSION_ROUTES = ("exclude", "restore")
 PNL_SUBJECTS = ("tax_pct", "delivery_cost")
 MAX_CHANNEL_FEE_PCT = 60
 # The brand under which the goal of the whole group is kept.
@@ -103,7 +104,7 @@ def merge_goals(goals: DataFrame, changes: DataFrame) -> DataFrame:
 
 def exclusion_changes(posts: DataFrame) -> DataFrame:
     """Requests to hide or restore a product, which is named by its ``subject``."""
-    changes = parse_posts(posts, ["exclude", "restore"], schemas.SETTING_POST)
+    changes = parse_posts(posts, EXCLUSION_ROUTES, schemas.SETTING_POST)
     return with_reason(changes.withColumn("subject", F.lower(posted_text("name"))), blank_name=col("subject") == "")
 
 
@@ -117,9 +118,20 @@ def merge_exclusions(settings: DataFrame, changes: DataFrame) -> DataFrame:
         .where(F.isnull("restored") | (col("version") > col("restored")))
         .groupBy("subject")
         .agg(F.min(F.struct("version", "amount", "updated_at")).alias("first"))
-        .select(F.lit("exclusion").alias("kind"), "subject", "first.amount", "first.updated_at")
+        .select(F.lit("exclusion").alias("kind"), "subject", "first.amount", "first.updated_at", "first.version")
     )
-    return settings.where(col("kind") != "exclusion").unionByName(hidden)
+    return stacked(settings.where(col("kind") != "exclusion"), hidden)
+
+
+def back_office_changes(posts: DataFrame) -> DataFrame:
+    """Single edits, the lines of cost sheets, and requests to hide or restore products."""
+    return stacked(setting_changes(posts), cost_sheet_changes(posts), exclusion_changes(posts))
+
+
+def merge_back_office(settings: DataFrame, changes: DataFrame) -> DataFrame:
+    """The settings after ``back_office_changes``, so that the later of a sheet and an edit wins."""
+    is_request = col("route").isin(*EXCLUSION_ROUTES)
+    return merge_exclusions(merge_settings(settings, changes.where(~is_request)), changes.where(is_request))
 
 
 def supplier_changes(posts: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ CLOCK = Clock(datetime(2024, 7, 18, 0, 30, tzinfo=UTC))
 WHOLE_GROUP = Scope()
 # The free date range that is shown beside the named periods.
 CUSTOM_DATES = (date(2024, 3, 10), date(2024, 4, 20))
+# The moments at which a backlog is cut into cycles.
+SYNC_CUTOFFS = (datetime(2024, 7, 17, 3, tzinfo=UTC), datetime(2024, 7, 18, 0, 15, tzinfo=UTC), CLOCK.as_of)
+BACK_OFFICE_CUTOFFS = (datetime(2024, 7, 1, 3, tzinfo=UTC), datetime(2024, 7, 17, 3, tzinfo=UTC))
 # What a product search looks for, typed the way people do.
 SEARCH_TERM = " CÃO "
 

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.clock import Clock
 from tillhouse.operators import enrichment, feed_a, region_mining, region_model
@@ -16,6 +17,7 @@ from tillhouse.operators.events import Part
 from tillhouse.operators.filters import is_delivery
 from tillhouse.operators.order_merge import ADDRESS
 from tillhouse.plans.defaults import BRAND_SITES, CLOCK
+from tillhouse.plans.intake import all_events
 from tillhouse.plans.loading import brands_over_history, screen, select_events
 from tillhouse.sources.warehouse import Commit, Warehouse
 
@@ -24,14 +26,18 @@ def _update_orders(commit: Commit, enriched: DataFrame, changed: str) -> None:
     commit.upsert("food_orders", enriched.where(changed).drop(changed, "matched_pattern"), ["order_id"])
 
 
-def address_backfill(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Fill each order's neighbourhood, coordinates and address text from its newest logged address."""
+def address_backfill(
+    spark: SparkSession, source: str, target: str | None = None, *, log: str | None = None
+) -> DataFrame:
+    """Fill each order's neighbourhood, coordinates and address text from its newest address in the ``log``."""
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        snapshots = screen(commit, select_events(tables["feed_events"], feed_a.FEEDS), Part.ADDRESS, feeds=feed_a.FEEDS)
-        commit.replace("logged_addresses", enrichment.newest_addresses(snapshots))
-        orders = enrichment.refresh_addresses(tables["food_orders"], commit.written("logged_addresses"))
-        _update_orders(commit, orders, changed="refreshed")
+        landed = select_events(all_events(tables, log), feed_a.FEEDS)
+        snapshots = screen(commit, landed, Part.ADDRESS, feeds=feed_a.FEEDS)
+        commit.replace("backfilled_addresses", enrichment.newest_addresses(snapshots))
+        stored = tables["food_orders"].withColumn("before", F.struct(*ADDRESS))
+        orders = enrichment.refresh_addresses(stored, commit.written("backfilled_addresses"))
+        _update_orders(commit, orders.where(F.struct(*ADDRESS) != F.col("before")).drop("before"), changed="refreshed")
         commit.replace("neighborhood_counts", enrichment.orders_per(orders.where(is_delivery()), "neighborhood"))
     return orders.select("order_id", "refreshed", *ADDRESS)
 

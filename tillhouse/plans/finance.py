@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.clock import Clock, PeriodSpec
-from tillhouse.operators import finance, invoices, payables
+from tillhouse.operators import finance, invoices, payables, recipes, usage
 from tillhouse.operators.filters import Scope, valid_orders
 from tillhouse.plans.arguments import report_period
-from tillhouse.plans.defaults import CLOCK, WHOLE_GROUP
+from tillhouse.plans.defaults import CLOCK, COMBO_SIDES, WHOLE_GROUP
 from tillhouse.plans.reporting import scoped
 from tillhouse.sources.warehouse import Warehouse
 
@@ -84,3 +84,11 @@ def payables_schedule(spark: SparkSession, source: str, *, clock: Clock = CLOCK,
 def payables_concentration(spark: SparkSession, source: str, *, clock: Clock = CLOCK, anchor: str = "mon") -> DataFrame:
     """Planned supplier bills per due date, flagging the day on which they pile up."""
     return payables.payables_concentration(payables_schedule(spark, source, clock=clock, anchor=anchor))
+
+
+def purchases_vs_usage(spark: SparkSession, source: str, *, clock: Clock = CLOCK) -> DataFrame:
+    """What each supplier invoiced per month, against the cost of its ingredients in the dishes sold."""
+    tables = Warehouse(spark, source)
+    orders, items, rules = tables.read("food_orders", "order_items", "lookup_rules")
+    use = usage.monthly_use(orders, items, rules, recipes.recipe_book(tables["recipes"], rules, COMBO_SIDES), clock)
+    return usage.purchases_vs_usage(use, tables["invoices"], rules, tables["shop_settings"])

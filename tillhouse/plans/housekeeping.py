@@ -15,9 +15,14 @@ def integrity_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def compact_tables(spark: SparkSession, source: str) -> DataFrame:
-    """Rewrite every patched table of a warehouse whole, so that reading it needs no join, and list them."""
+    """Fold each table's patches into the partitions that they touch, so that reads need no join, and list them.
+
+    Schedule it beside the loads, which may go on meanwhile. The first time, it lays a delivered table out whole.
+    """
     tables = Warehouse(spark, source)
     patches = {name: len(table.patches) for name, table in tables.manifest.tables.items() if table.patches}
     if patches:
-        tables.publish(**{name: tables[name] for name in patches})
+        with tables.commit() as commit:
+            for name in patches:
+                commit.compact(name)
     return spark.createDataFrame(list(patches.items()), "table_name string, patches_folded int")

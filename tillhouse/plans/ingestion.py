@@ -2,6 +2,10 @@
 
 Every job publishes its tables in one commit and sets unsound events aside in ``quarantine``.
 Loads also leave ``load_report``, their counts per store. Running a job again changes nothing.
+
+The syncs and the nightly refresh parse only the events that they have not applied yet. The backfill,
+the reload and the rebuild go through the whole log on purpose. Each reads a raw ``log`` if it is given
+one, and else the source's ``feed_events``.
 """
 
 from __future__ import annotations
@@ -17,15 +21,17 @@ from tillhouse.clock import Clock, Period
 from tillhouse.functions.columns import first_label, named
 from tillhouse.functions.numbers import MONEY_SUM
 from tillhouse.operators import customer_merge as customers
-from tillhouse.operators import enrichment, events, feed_a, feed_b, order_merge, posts, sales, settings
+from tillhouse.operators import enrichment, events, feed_a, feed_b, order_merge, sales
 from tillhouse.operators.events import LIVE_ORDER_FEEDS, ORDER_KEY, Part
-from tillhouse.operators.joins import look_up, restricted_to
+from tillhouse.operators.grouping import stacked
+from tillhouse.operators.joins import look_up, restricted_to, rows_named
 from tillhouse.operators.numbering import highest_ids
 from tillhouse.plans.arguments import among, in_range
 from tillhouse.plans.defaults import BRAND_SITES, CLOCK
-from tillhouse.plans.loading import LAST_LOAD, Load, screen, select_events
-from tillhouse.sources.event_log import read_events
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.plans.intake import all_events, new_events
+from tillhouse.plans.loading import LAST_LOAD, Load, merge_contacts, quarantine, screen, select_events
+from tillhouse.plans.posting import SETTINGS, apply_posts
+from tillhouse.sources.warehouse import Commit, Warehouse
 
 DAYS_PER_MONTH = 30
 MAX_MONTHS = 1_200
@@ -49,10 +55,23 @@ _ORDER_COLUMNS = [
 ]
 
 
-def _sync(tables: Warehouse, feeds: tuple[str, ...], store: str | None) -> Warehouse:
+def _unapplied(commit: Commit, job: str, feeds: tuple[str, ...], store: str | None, log: str | None) -> DataFrame:
+    return select_events(new_events(commit, job, log, scope="" if store is None else f"store {store}"), feeds, store)
+
+
+def _sync(tables: Warehouse, job: str, feeds: tuple[str, ...], store: str | None, log: str | None) -> Warehouse:
     with tables.commit() as commit:
-        load = Load(commit, feeds)
-        load.run(load.screen(select_events(tables["feed_events"], feeds, store)))
+        load = Load(commit, feeds, memory=f"{job}_digests")
+        load.run(load.screen(_unapplied(commit, job, feeds, store, log)))
+    return tables
+
+
+def _sync_items(tables: Warehouse, job: str, feeds: tuple[str, ...], store: str | None, log: str | None) -> Warehouse:
+    with tables.commit() as commit:
+        load = Load(commit, feeds, memory=f"{job}_digests")
+        snapshots = load.screen(_unapplied(commit, job, feeds, store, log), translated=False)
+        changes = load.write_items(snapshots, load.match(snapshots))
+        commit.upsert("food_orders", order_merge.placeholders(changes), ["order_id"])
     return tables
 
 
@@ -65,21 +84,23 @@ def _last_months(clock: Clock, months: int) -> Period:
     return clock.rolling(DAYS_PER_MONTH * in_range("months", months, 1, MAX_MONTHS))
 
 
-def feed_a_sync(spark: SparkSession, source: str, target: str | None = None, *, store: str | None = None) -> DataFrame:
+def feed_a_sync(
+    spark: SparkSession, source: str, target: str | None = None, *, store: str | None = None, log: str | None = None
+) -> DataFrame:
     """Upsert polled feed A orders with their items and customers, and return all orders afterwards."""
-    tables = _sync(Warehouse.for_job(spark, source, target), (feed_a.LIVE,), store)
+    tables = _sync(Warehouse.for_job(spark, source, target), "feed_a", (feed_a.LIVE,), store, log)
     return _orders_with_customer(tables).select(*_ORDER_COLUMNS, "site")
 
 
 def feed_a_item_replace(
-    spark: SparkSession, source: str, target: str | None = None, *, store: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, *, store: str | None = None, log: str | None = None
 ) -> DataFrame:
     """Give each polled feed A order the items of its newest snapshot, and return item totals per order.
 
-    The orders are upserted in the same commit, so that no item is left without its order.
+    No stored order changes. One that is not stored yet gets a blank row, which a sync fills in.
     """
-    tables = _sync(Warehouse.for_job(spark, source, target), (feed_a.LIVE,), store)
-    orders = tables["food_orders"].join(tables[LAST_LOAD].select("order_id", "is_new"), "order_id", "left")
+    tables = _sync_items(Warehouse.for_job(spark, source, target), "feed_a_items", (feed_a.LIVE,), store, log)
+    orders = tables["food_orders"].join(tables["feed_a_items_digests"].select(*ORDER_KEY, "is_new"), ORDER_KEY, "left")
     return order_merge.with_item_totals(orders, tables["order_items"]).select(
         *ORDER_KEY, F.isnotnull("is_new").alias("replaced"), "item_rows", "units", "item_total", "addon_rows"
     )
@@ -93,31 +114,34 @@ def feed_a_backfill(
     clock: Clock = CLOCK,
     months: int = 12,
     store: str | None = None,
+    log: str | None = None,
 ) -> DataFrame:
     """Import the feed A orders of the last 30-day ``months`` that are not stored yet, and return them."""
     window, feeds = _last_months(clock, months), (feed_a.HISTORY,)
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
         load = Load(commit, feeds)
-        load.run(load.screen(select_events(tables["feed_events"], feeds, store)).where(window.holds()))
+        load.run(load.screen(select_events(all_events(tables, log), feeds, store)).where(window.holds()))
     sizes = named(item_rows=F.size("items").cast("bigint"), addon_rows=F.size(F.flatten("items.addons")).cast("bigint"))
     return tables[LAST_LOAD].select(*_ORDER_COLUMNS, *sizes)
 
 
-def feed_b_sync(spark: SparkSession, source: str, target: str | None = None, *, store: str | None = None) -> DataFrame:
+def feed_b_sync(
+    spark: SparkSession, source: str, target: str | None = None, *, store: str | None = None, log: str | None = None
+) -> DataFrame:
     """Upsert feed B sales and their customers, attach missing items, and return all orders afterwards."""
-    tables = _sync(Warehouse.for_job(spark, source, target), feed_b.FEEDS, store)
+    tables = _sync(Warehouse.for_job(spark, source, target), "feed_b", feed_b.FEEDS, store, log)
     return _orders_with_customer(tables).select(*_ORDER_COLUMNS, "site", "neighborhood")
 
 
 def feed_b_item_attach(
-    spark: SparkSession, source: str, target: str | None = None, *, store: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, *, store: str | None = None, log: str | None = None
 ) -> DataFrame:
     """Attach each known order's first feed B item list if it has no items, and return those attached.
 
-    The sales are upserted in the same commit, so that no item is left without its order.
+    No stored order changes. One that is known only from a sale gets a blank row, which a sync fills in.
     """
-    tables = _sync(Warehouse.for_job(spark, source, target), feed_b.FEEDS, store)
+    tables = _sync_items(Warehouse.for_job(spark, source, target), "feed_b_items", feed_b.FEEDS, store, log)
     return events.item_rows(tables[LAST_LOAD], *ORDER_KEY).select(
         *ORDER_KEY,
         col("item_path").cast("int").alias("item_position"),
@@ -139,6 +163,7 @@ def feed_b_range_reload(
     months: int | None = None,
     part: str = "both",
     store: str | None = None,
+    log: str | None = None,
 ) -> DataFrame:
     """Reload the 'sales', the 'items' or 'both' of feed B orders made in a range, and return those orders.
 
@@ -151,7 +176,7 @@ def feed_b_range_reload(
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
         load = Load(commit, feed_b.FEEDS)
-        snapshots = load.screen(select_events(tables["feed_events"], feed_b.FEEDS, store))
+        snapshots = load.screen(select_events(all_events(tables, log), feed_b.FEEDS, store))
         in_window = snapshots.where((col("feed") == feed_b.SALE) & window.holds())
         reloaded = in_window.select(*ORDER_KEY).distinct()
         commit.replace("reloaded_orders", reloaded)
@@ -183,9 +208,7 @@ def customer_merge(spark: SparkSession, source: str, target: str | None = None)
         snapshots = screen(commit, select_events(tables["feed_events"], LIVE_ORDER_FEEDS), Part.CUSTOMER)
         live = commit.stage(customers.live_orders(snapshots, orders))
         contacts = customers.contacts(snapshots, live.where("is_new"))
-        changed = customers.changed_customers(contacts, diners, highest.result().customer_id)
-        commit.upsert("diners", changed, ["customer_id"])
-        live = customers.with_customer_ids(live, commit.new_rows("diners"))
+        live = customers.with_customer_ids(live, merge_contacts(commit, contacts, highest.result().customer_id))
         commit.replace("customers", customers.customers_with_totals(commit.written("diners"), orders, live))
     return tables["customers"]
 
@@ -196,7 +219,7 @@ def ingest_quarantine(spark: SparkSession, source: str, target: str | None = Non
     landed = tables["feed_events"]
     with tables.commit() as commit:
         checked = events.snapshots(select_events(landed), tables["stores"])
-        commit.upsert("quarantine", events.rejected(checked), ["event_id"])
+        quarantine(commit, events.rejected(checked), checked=landed)
         commit.replace("sound_events", landed.join(commit.new_rows("quarantine"), "event_id", "left_anti"))
     return tables["quarantine"]
 
@@ -212,7 +235,7 @@ def ingest_audit(spark: SparkSession, source: str, target: str | None = None) ->
 
 def _every_version(tables: Warehouse, feeds: tuple[str, ...], *parts: Part) -> DataFrame:
     """The snapshot of each sound event, repeated rows counting once."""
-    landed = tables["feed_events"].where(events.from_feeds(feeds)).distinct()
+    landed = tables["feed_events"].where(events.from_feeds(feeds)).dropDuplicates(["event_id"])
     return events.sound(events.snapshots(landed, tables["stores"], *parts, feeds=feeds))
 
 
@@ -255,15 +278,29 @@ def warehouse_rebuild(
     Without ``log``, the source's ``feed_events`` are the log.
     """
     tables = Warehouse.for_job(spark, source, target)
-    landed = tables["feed_events"] if log is None else read_events(spark, log)
     with tables.commit() as commit:
         load = Load(commit, replay=order_merge.Replay.FROM_LOG)
-        load.run(load.screen(select_events(landed)), brand_sites)
+        load.run(load.screen(select_events(all_events(tables, log))), brand_sites)
     item_rows = tables[LAST_LOAD].select("order_id", F.zeroifnull("new_items").cast("bigint").alias("item_rows"))
     orders = tables["food_orders"].join(item_rows, "order_id")
     return orders.select(*ORDER_KEY, "created_at", "status", "total", "item_rows", "brand", "region")
 
 
+def _with_early_history(commit: Commit, snapshots: DataFrame, clock: Clock) -> DataFrame:
+    """History about orders made after the clock's moment is kept, and offered again with the next snapshots."""
+    if (waiting := commit.warehouse.find("early_history")) is not None:
+        snapshots = snapshots.unionByName(waiting)
+    is_early = (col("feed") == feed_a.HISTORY) & (col("created_at") > clock.as_of)
+    commit.replace("early_history", snapshots.where(is_early))
+    return snapshots
+
+
+def _log_addresses(commit: Commit, snapshots: DataFrame) -> None:
+    if (logged := commit.warehouse.find("logged_addresses")) is not None:
+        snapshots = stacked(snapshots, rows_named(logged, snapshots, ORDER_KEY))
+    commit.upsert("logged_addresses", enrichment.newest_addresses(snapshots), ORDER_KEY)
+
+
 def nightly_refresh(
     spark: SparkSession,
     source: str,
@@ -272,26 +309,25 @@ def nightly_refresh(
     clock: Clock = CLOCK,
     months: int = 12,
     brand_sites: Mapping[str, str] = BRAND_SITES,
+    log: str | None = None,
 ) -> DataFrame:
     """Load history and both live feeds, reclassify all orders, merge settings, and return daily brand sales.
 
-    Since every order is reclassified, that table is written whole and partitioned by month. Items,
-    add-ons and customers only get their changed rows.
+    Every order is classified again by the current rules, but only those that come out different are written.
     """
     recent_or_live = (col("feed") != feed_a.HISTORY) | _last_months(clock, months).holds()
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        posted = settings.setting_changes(tables["api_posts"])
-        commit.replace("shop_settings", settings.merge_settings(tables["shop_settings"], posted))
-        commit.replace("rejected_settings", posts.rejects(posted))
-
-        load = Load(commit, replay=order_merge.Replay.FEED_BY_FEED)
-        snapshots = load.screen(select_events(tables["feed_events"]))
-        commit.replace("logged_addresses", enrichment.newest_addresses(snapshots))
+        merged_settings = commit.meanwhile(apply_posts, commit, SETTINGS)
+        load = Load(commit, replay=order_merge.Replay.FEED_BY_FEED, memory="nightly_digests")
+        landed = select_events(new_events(commit, "nightly", log, scope=f"{months} months"))
+        snapshots = _with_early_history(commit, load.screen(landed), clock)
+        _log_addresses(commit, snapshots)
         loaded = snapshots.where(recent_or_live)
-        changes = load.apply(loaded, load.match(loaded))
-        load.rewrite_orders(changes, commit.written("logged_addresses"), brand_sites)
+        changes = load.with_customers(loaded, load.write_items(loaded, load.match(loaded)))
+        load.reclassify_orders(changes, commit.written("logged_addresses"), brand_sites)
 
+        merged_settings.result()
         refreshed = map(commit.written, ("food_orders", "order_items", "shop_settings"))
         commit.replace("daily_brand_sales", sales.daily_brand_sales(*refreshed, clock))
     return tables["daily_brand_sales"]

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from tillhouse.operators import customer_merge, enrichment, events, feed_b, order_merge
-from tillhouse.operators.events import ALL_FEEDS, ORDER_KEY, Part
+from tillhouse.operators import customer_merge, enrichment, events, feed_a, feed_b, order_merge
+from tillhouse.operators.events import ALL_FEEDS, CUSTOMER_KEY, LIVE_FEEDS, ORDER_KEY, Part
 from tillhouse.operators.filters import items_of
 from tillhouse.operators.grouping import stacked
-from tillhouse.operators.joins import keys_of, look_up, restricted_to
+from tillhouse.operators.joins import keys_of, look_up, rows_named
 from tillhouse.operators.numbering import highest_ids
 from tillhouse.operators.order_merge import Replay
 from tillhouse.sources import files, schemas
@@ -22,8 +22,9 @@ from tillhouse.sources.warehouse import Commit
 LAST_LOAD = "last_load"
 WHOLE_ORDER = (Part.CUSTOMER, Part.DETAILS, Part.ADDRESS, Part.ITEMS)
 
-_FACT_TABLES = ("food_orders", "order_items", "diners")
-_IDS = ("order_id", "item_id", "customer_id")
+_CONTACT_VERSIONS = "contact_versions"
+# What classifying an order again may change.
+_DERIVED = [*order_merge.ADDRESS, "brand", "site", *enrichment.REGION]
 
 
 def select_events(landed: DataFrame, feeds: tuple[str, ...] | None = None, store: str | None = None) -> DataFrame:
@@ -35,16 +36,43 @@ def select_events(landed: DataFrame, feeds: tuple[str, ...] | None = None, store
     return files.spread(landed)
 
 
-def screen(commit: Commit, landed: DataFrame, *parts: Part, feeds: tuple[str, ...] = ALL_FEEDS) -> DataFrame:
-    """Parse events once, quarantine the unsound ones, and return snapshots of the sound ones."""
+def screen(
+    commit: Commit, landed: DataFrame, *parts: Part, feeds: tuple[str, ...] = ALL_FEEDS, translated: bool = False
+) -> DataFrame:
+    """Parse events once, quarantine the unsound ones, and return snapshots of the sound ones.
+
+    An event whose store has been registered since it was quarantined is released.
+    """
     parsed = events.snapshots(landed, commit.warehouse["stores"], *parts, feeds=feeds)
-    if Part.DETAILS in parts and feed_b.SALE in feeds:
+    if translated and feed_b.SALE in feeds:
         parsed = feed_b.translate_codes(parsed, commit.warehouse["lookup_rules"])
     staged = commit.stage(parsed.withColumn("payload", F.when(F.isnotnull("reason"), col("payload"))))
-    commit.upsert("quarantine", events.rejected(staged), ["event_id"])
+    quarantine(commit, events.rejected(staged), checked=staged)
     return events.sound(staged)
 
 
+def quarantine(commit: Commit, rejected: DataFrame, checked: DataFrame) -> None:
+    """Hold the ``rejected`` events in quarantine, and no other of those ``checked``."""
+    held = commit.warehouse.find("quarantine")
+    rechecked = None if held is None else held.join(checked, "event_id", "left_semi")
+    commit.upsert("quarantine", rejected, ["event_id"], cleared=rechecked)
+
+
+def merge_contacts(commit: Commit, contacts: DataFrame, highest_id: int, from_scratch: bool = False) -> DataFrame:
+    """Write the customers that the contacts add or alter, and return all those contacted with their ids."""
+    tables = commit.warehouse
+    if from_scratch:
+        nobody = files.empty_table(tables.spark, schemas.TABLES["diners"])
+        commit.replace(_CONTACT_VERSIONS, customer_merge.newest_contacts(contacts, nobody, None, highest_id))
+        commit.replace("diners", customer_merge.changed_diners(contacted := commit.new_rows(_CONTACT_VERSIONS)))
+        return contacted
+    newest = customer_merge.newest_contacts(contacts, tables["diners"], tables.find(_CONTACT_VERSIONS), highest_id)
+    commit.upsert(_CONTACT_VERSIONS, newest, CUSTOMER_KEY)
+    contacted = commit.new_rows(_CONTACT_VERSIONS)
+    commit.upsert("diners", customer_merge.changed_diners(contacted), ["customer_id"])
+    return contacted
+
+
 def brands_over_history(commit: Commit, items: DataFrame) -> DataFrame:
     """Per order, the best brand rule among ``items``. Names repeat a lot, so each is matched only once."""
     names = commit.stage(enrichment.branded(items.select("item_name").distinct(), commit.warehouse["lookup_rules"]))
@@ -52,100 +80,141 @@ def brands_over_history(commit: Commit, items: DataFrame) -> DataFrame:
 
 
 class Load:
-    """One load of ``feeds`` into the fact tables.
+    """One load of ``feeds`` into the fact tables, which writes only the rows that differ from the stored ones.
+
+    ``screen`` parses the events, ``match`` reduces them to one digest per order, ``write_items`` writes
+    the items and add-ons, ``with_customers`` the customers, and ``upsert_orders`` or ``reclassify_orders``
+    the orders. A replay ``FROM_LOG`` starts from empty tables instead of the stored ones.
 
-    ``screen`` parses the events, ``match`` reduces them to one digest per order, ``apply`` writes
-    the items, add-ons and customers that change, and ``upsert_orders`` or ``rewrite_orders`` then
-    writes the orders. A replay ``FROM_LOG`` starts from empty tables instead of the stored ones.
+    A load that is given only new events must name its ``memory``: the table in which it keeps the
+    digests, so that a late event takes its place among the earlier ones.
     """
 
-    def __init__(self, commit: Commit, feeds: tuple[str, ...] = ALL_FEEDS, replay: Replay = Replay.LIVE) -> None:
+    def __init__(
+        self,
+        commit: Commit,
+        feeds: tuple[str, ...] = ALL_FEEDS,
+        replay: Replay = Replay.LIVE,
+        memory: str | None = None,
+    ) -> None:
         tables = commit.warehouse
-        self._commit, self._feeds, self._replay = commit, feeds, replay
-        self._stores, self._rules = tables.read("stores", "lookup_rules")
+        self._commit, self._tables, self._feeds, self._replay, self._memory = commit, tables, feeds, replay, memory
         self._from_scratch = replay is Replay.FROM_LOG
-        self._orders, self._items, self._diners = stored = [
+        orders, self._items = stored = [
             files.empty_table(tables.spark, schemas.TABLES[name]) if self._from_scratch else tables[name]
-            for name in _FACT_TABLES
+            for name in ("food_orders", "order_items")
         ]
+        unclassified = {name: F.lit(None).cast("string") for name in enrichment.REGION if name not in orders.columns}
+        self._orders = orders.withColumns(unclassified)
+        if not self._from_scratch and (diners := tables.find("diners")) is not None:
+            stored.append(diners)
         marks = {} if self._from_scratch else tables.manifest.marks
-        self._highest_ids = commit.meanwhile(highest_ids, {name: marks.get(name, 0) for name in _IDS}, *stored)
-
-    def screen(self, landed: DataFrame) -> DataFrame:
-        """Whole snapshots of the sound events; the others go to quarantine."""
-        return screen(self._commit, landed, *WHOLE_ORDER, feeds=self._feeds)
-
-    def match(self, snapshots: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-        """The digests of the snapshots, folded with any ``earlier`` ones, each with its stored order."""
-        keys = keys_of(snapshots, ORDER_KEY)
-        orders, items = order_merge.stored_orders_named(self._orders, keys), self._items.limit(0)
-        # Only an item list asks whether its order has items, so other loads are spared that scan.
-        if feed_b.ITEM_LIST in self._feeds and not self._from_scratch:
+        floors = {name: marks.get(name, 0) for name in ("order_id", "item_id", "customer_id")}
+        self._highest_ids = commit.meanwhile(highest_ids, floors, *stored)
+
+    def screen(self, landed: DataFrame, translated: bool = True) -> DataFrame:
+        """Whole snapshots of the sound events. The others go to quarantine, and amounts too large to a list."""
+        snapshots = screen(self._commit, landed, *WHOLE_ORDER, feeds=self._feeds, translated=translated)
+        oversized = snapshots.where(F.size("oversized") > 0).select("event_id", *ORDER_KEY, "oversized")
+        self._commit.upsert("oversized_amounts", oversized.distinct(), ["event_id"])
+        return snapshots
+
+    def match(self, snapshots: DataFrame) -> DataFrame:
+        """The digests of the snapshots, folded with any remembered ones, each with its stored order."""
+        orders, items = order_merge.stored_orders_named(self._orders, keys_of(snapshots, ORDER_KEY)), self._items
+        if not self._from_scratch:
             orders = self._commit.stage(orders)
-            items = items_of(orders, self._items)
+            items = items_of(orders, items)
+        earlier = self._tables.find(self._memory) if self._memory else None
         if earlier is not None:
-            earlier = restricted_to(earlier, keys)
+            earlier = rows_named(earlier, snapshots, ORDER_KEY)
         digests = order_merge.digests(snapshots, self._replay, self._feeds, earlier)
-        return order_merge.match_stored(digests, orders, items)
-
-    def apply(self, snapshots: DataFrame, matched: DataFrame) -> DataFrame:
-        """Write everything but the orders, and return the changes for them."""
-        commit, changes = self._commit, order_merge.order_changes(matched, self._stores, self._replay)
+        matched = order_merge.match_stored(digests, orders, items)
+        if self._memory:
+            matched = self._commit.stage(matched)
+            self._commit.upsert(self._memory, order_merge.to_remember(matched), ORDER_KEY)
+        return matched
+
+    def write_items(self, snapshots: DataFrame, matched: DataFrame) -> DataFrame:
+        """Write the items, the add-ons and the report, and return the numbered changes to the orders."""
+        commit, changes = self._commit, order_merge.order_changes(matched, self._tables["stores"], self._replay)
         highest = self._highest_ids.result()
         commit.marks.update(highest.asDict())
-        commit.replace(LAST_LOAD, order_merge.with_ids(changes, highest))
+        commit.replace(LAST_LOAD, order_merge.with_ids(changes, highest, by_date=self._from_scratch))
         changes = commit.written(LAST_LOAD)
 
-        contacts = customer_merge.contacts(snapshots, changes.where("is_new"))
-        customers = customer_merge.changed_customers(contacts, self._diners, highest.customer_id)
-        self._put("diners", customers, "customer_id")
         items = order_merge.new_items(changes)
-        self._put("order_items", items, "order_id", cleared=changes.where(col("new_items") == 0))
-        self._put("order_addons", schemas.flat_addons(items), "order_id", cleared=changes.dropna(subset="new_items"))
-        commit.replace("load_report", order_merge.load_report(changes))
+        replaced = changes.where(F.isnotnull("new_items") & F.isnotnull("stored.items"))
+        self._put("order_items", items, cleared=replaced.where(col("new_items") == 0))
+        self._put("order_addons", schemas.flat_addons(items), cleared=replaced)
+        commit.replace("load_report", order_merge.load_report(changes, snapshots))
         return changes
 
-    def upsert_orders(self, changes: DataFrame, brand_sites: Mapping[str, str] | None = None) -> None:
-        """Classify and write only the changed orders. ``brand_sites`` fills their missing sites."""
-        names = changes.select("order_id", F.explode("items.item_name").alias("item_name"))
-        kept = items_of(changes.where(F.isnull("new_items")), self._items.select("order_id", "item_name"))
-        brands = enrichment.best_per_order(enrichment.branded(names.union(kept), self._rules))
-        orders = enrichment.classify(changes, brands, self._stores, self._rules, brand_sites)
-        self._put("food_orders", self._as_stored(orders), "order_id")
-
-    def rewrite_orders(self, changes: DataFrame, addresses: DataFrame, brand_sites: Mapping[str, str]) -> None:
-        """Write all orders anew, with their newest ``addresses`` and classified by the current rules.
+    def with_customers(self, snapshots: DataFrame, changes: DataFrame) -> DataFrame:
+        """Write the customers, and give the changes their ids."""
+        contacts = customer_merge.contacts(snapshots, changes.where("is_new"))
+        contacted = merge_contacts(self._commit, contacts, self._highest_ids.result().customer_id, self._from_scratch)
+        return customer_merge.with_customer_ids(changes, contacted)
 
-        All joins of whole orders share one shuffle on ``order_id``. For that, addresses find their id
+    def upsert_orders(self, changes: DataFrame, brand_sites: Mapping[str, str] | None = None) -> None:
+        """Classify the changed orders and write those that differ. ``brand_sites`` fills their missing sites."""
+        stores, rules = self._tables.read("stores", "lookup_rules")
+        name = F.explode(F.coalesce("items.item_name", "stored.items.item_name")).alias("item_name")
+        brands = enrichment.best_per_order(enrichment.branded(changes.select("order_id", name), rules))
+        orders = enrichment.classify(changes, brands, stores, rules, brand_sites)
+        columns = [column for column in self._orders.columns if column in orders.columns]
+        self._put("food_orders", orders.where(_differs(columns)).select(columns))
+
+    def reclassify_orders(self, changes: DataFrame, addresses: DataFrame, brand_sites: Mapping[str, str]) -> None:
+        """Give all orders their newest ``addresses``, classify them by the current rules, and write those that differ.
+
+        All joins of orders share one shuffle on ``order_id``. For that, addresses find their id
         through the key columns alone, and replaced orders are filtered out after a left join:
         Catalyst would move an anti join below the union.
         """
         brands = brands_over_history(self._commit, self._commit.written("order_items"))
-        ids = stacked(*(rows.select(*ORDER_KEY, "order_id") for rows in (self._orders, changes.where("inserted"))))
+        unstored = changes.where(F.isnull("stored"))
+        ids = stacked(*(rows.select(*ORDER_KEY, "order_id") for rows in (self._orders, unstored)))
         addresses = addresses.join(ids, ORDER_KEY).select("order_id", "address")
 
-        versions = stacked(self._orders.withColumn("is_stored", F.lit(True)), self._as_stored(changes))
+        columns = [column for column in self._orders.columns if column in changes.columns]
+        altered = _differs([column for column in columns if column not in _DERIVED])
+        versions = stacked(
+            self._orders.withColumns({"before": F.struct(*_DERIVED), "is_stored": F.lit(True)}),
+            changes.select(*columns, F.when(~altered, _stored(_DERIVED)).alias("before")),
+        )
         orders = (
             versions.join(changes.select("order_id", F.lit(True).alias("is_changed")), "order_id", "left")
             .where(F.isnull("is_stored") | F.isnull("is_changed"))
             .drop("is_stored", "is_changed")
         )
         located = enrichment.refresh_addresses(orders, addresses, ["order_id"]).drop("refreshed")
-        classified = enrichment.classify(located, brands, self._stores, self._rules, brand_sites)
-        self._commit.replace("food_orders", classified)
+        classified = enrichment.classify(located, brands, *self._tables.read("stores", "lookup_rules"), brand_sites)
+        self._put("food_orders", classified.where(~F.struct(*_DERIVED).eqNullSafe(col("before"))).drop("before"))
 
-    def run(self, snapshots: DataFrame, brand_sites: Mapping[str, str] | None = None) -> None:
-        """All steps after ``screen``, writing only what changes."""
-        self.upsert_orders(self.apply(snapshots, self.match(snapshots)), brand_sites)
+    def run(self, snapshots: DataFrame, brand_sites: Mapping[str, str] | None = None) -> DataFrame:
+        """All steps after ``screen``. Returns what ``match`` found."""
+        matched = self.match(snapshots)
+        self.upsert_orders(self.with_customers(snapshots, self.write_items(snapshots, matched)), brand_sites)
+        return matched
 
-    def _put(self, name: str, rows: DataFrame, key: str, cleared: DataFrame | None = None) -> None:
+    def _put(self, name: str, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         if self._from_scratch:
             self._commit.replace(name, rows)
         else:
-            self._commit.upsert(name, rows, [key], cleared)
+            self._commit.upsert(name, rows, ["order_id"], cleared)
+
+
+def load_live_events(commit: Commit, landed: DataFrame, brand_sites: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
+    """Apply a batch of both feeds' events, history aside. Returns their snapshots and what ``Load.match`` found."""
+    load = Load(commit, LIVE_FEEDS, memory="order_digests")
+    snapshots = load.screen(select_events(landed.where(~col("feed").eqNullSafe(feed_a.HISTORY))))
+    return snapshots, load.run(snapshots, brand_sites)
+
+
+def _stored(columns: list[str]) -> Column:
+    return F.struct(*(col("stored")[name].alias(name) for name in columns))
+
 
-    def _as_stored(self, changes: DataFrame) -> DataFrame:
-        """Changed orders in the columns of the orders table. Waits for their customers to get ids."""
-        orders = customer_merge.with_customer_ids(changes, self._commit.new_rows("diners"))
-        wanted = dict.fromkeys([*self._orders.columns, *enrichment.REGION, "items_event_id"])
-        return orders.select([column for column in wanted if column in orders.columns])
+def _differs(columns: list[str]) -> Column:
+    return col("inserted") | (F.struct(*columns) != _stored(columns))

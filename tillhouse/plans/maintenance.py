@@ -1,11 +1,12 @@
 """Jobs that apply form posts and bulk loads to the hand-kept tables.
 
-Each publishes the merged table together with a ``rejected_*`` table that gives the reasons.
+Each takes only the posts that have not been applied yet. It publishes the merged table together with
+a ``rejected_*`` table that gives the reasons.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,23 +16,18 @@ from tillhouse.functions.columns import named
 from tillhouse.operators import invoices, posts, recipes, settings
 from tillhouse.operators.lookups import hidden_products, product_costs
 from tillhouse.operators.numbering import highest_ids
+from tillhouse.plans import posting
 from tillhouse.plans.defaults import CLOCK, COMBO_SIDES
-from tillhouse.sources.warehouse import Commit, Warehouse
-
-
-def _apply(
-    commit: Commit, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], table: str, rejects: str
-) -> None:
-    commit.replace(rejects, posts.rejects(changes))
-    commit.replace(table, merge(commit.warehouse[table], changes))
+from tillhouse.plans.intake import new_posts
+from tillhouse.plans.posting import apply_posts
+from tillhouse.sources.warehouse import Warehouse
 
 
 def settings_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge posted costs, fees, tax settings and stock counts into the settings; the last write wins."""
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        changes = settings.setting_changes(tables["api_posts"])
-        _apply(commit, changes, settings.merge_settings, "shop_settings", "rejected_settings")
+        apply_posts(commit, posting.SETTINGS)
     return tables["shop_settings"]
 
 
@@ -39,8 +35,7 @@ def cost_import(spark: SparkSession, source: str, target: str | None = None) ->
     """Load product cost sheets over the current costs, and return the cost of every product."""
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        changes = settings.cost_sheet_changes(tables["api_posts"])
-        _apply(commit, changes, settings.merge_settings, "shop_settings", "rejected_costs")
+        apply_posts(commit, posting.COST_SHEETS)
         costs = product_costs(commit.written("shop_settings"))
         commit.replace("cost_import_report", costs.agg(F.count("cost").alias("costed_products")))
     return costs
@@ -50,17 +45,16 @@ def rule_table_merge(spark: SparkSession, source: str, target: str | None = None
     """Merge bulk-loaded rules and posted ingredient-to-supplier links into the rule table."""
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        changes = settings.rule_changes(tables["api_posts"])
-        _apply(commit, changes, settings.merge_rules, "lookup_rules", "rejected_rules")
+        apply_posts(commit, posting.RULES)
     return tables["lookup_rules"]
 
 
 def goal_upsert(spark: SparkSession, source: str, target: str | None = None, *, clock: Clock = CLOCK) -> DataFrame:
     """Merge posted monthly revenue goals into the goals table."""
     tables = Warehouse.for_job(spark, source, target)
+    parse = partial(settings.goal_changes, clock=clock)
     with tables.commit() as commit:
-        changes = settings.goal_changes(tables["api_posts"], clock)
-        _apply(commit, changes, settings.merge_goals, "revenue_goals", "rejected_goals")
+        apply_posts(commit, posting.Inbox("revenue_goals", "rejected_goals", ["goal"], parse, settings.merge_goals))
     return tables["revenue_goals"]
 
 
@@ -68,8 +62,7 @@ def exclusion_replay(spark: SparkSession, source: str, target: str | None = None
     """Apply requests to hide and restore menu products, and return the products now hidden."""
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        changes = commit.stage(settings.exclusion_changes(tables["api_posts"]))
-        _apply(commit, changes, settings.merge_exclusions, "shop_settings", "rejected_exclusions")
+        apply_posts(commit, posting.EXCLUSIONS)
     return hidden_products(tables["shop_settings"])
 
 
@@ -77,25 +70,17 @@ def supplier_patch(spark: SparkSession, source: str, target: str | None = None)
     """Apply partial edits to registered suppliers, changing only the fields supplied."""
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        changes = settings.supplier_changes(tables["api_posts"])
-        _apply(commit, changes, settings.patch_suppliers, "food_suppliers", "rejected_supplier_edits")
+        apply_posts(commit, posting.SUPPLIERS)
     return tables["food_suppliers"]
 
 
 def invoice_ledger_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Register, correct and delete supplier invoices, and return the ledger.
-
-    An unnumbered invoice would be inserted again by a second run, so the ids of the posts applied
-    are committed with the ledger and skipped from then on.
-    """
+    """Register, correct and delete supplier invoices, and return the ledger."""
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
         highest = commit.meanwhile(highest_ids, {"invoice_id": 0}, tables["invoices"])
-        changes = commit.stage(invoices.invoice_changes(tables["api_posts"]))
-        commit.replace("rejected_invoices", posts.rejects(changes))
-        if (applied := tables.find("applied_invoice_posts")) is not None:
-            changes = changes.join(applied, "post_id", "left_anti")
-        commit.upsert("applied_invoice_posts", changes.select("post_id").distinct(), ["post_id"])
+        changes = commit.stage(invoices.invoice_changes(new_posts(commit, "invoices", ["invoice", "invoice_delete"])))
+        commit.append("rejected_invoices", posts.rejects(changes))
         commit.replace("invoices", invoices.merge_invoices(tables["invoices"], changes, highest.result().invoice_id))
     return tables["invoices"].select("origin", "origin_id", *invoices.DETAILS, "recorded_at")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.clock import Clock
-from tillhouse.operators import menu
+from tillhouse.operators import baskets, menu
 from tillhouse.operators.filters import Scope
 from tillhouse.operators.lookups import hidden_products
 from tillhouse.plans.arguments import report_period
@@ -63,3 +63,11 @@ def stalled_and_declining_products(
 def cost_review(spark: SparkSession, source: str, *, clock: Clock = CLOCK, scope: Scope = WHOLE_GROUP) -> DataFrame:
     """Best sellers that have no cost, and how many costs are stale."""
     return menu.cost_review(*scoped(Warehouse(spark, source), scope, *_MENU_TABLES), clock)
+
+
+def products_bought_together(
+    spark: SparkSession, source: str, *, clock: Clock = CLOCK, min_orders: int = 5
+) -> DataFrame:
+    """Which products are ordered together over all history, with confidence and lift, to choose combos by."""
+    tables = Warehouse(spark, source).read("food_orders", "order_items", "lookup_rules", "shop_settings")
+    return baskets.bought_together(baskets.baskets(*tables, clock), min_orders)

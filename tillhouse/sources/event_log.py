@@ -20,9 +20,9 @@ def read_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(folder)
 
 
-def read_events(spark: SparkSession, folder: str) -> DataFrame:
-    """A log, or any other Parquet folder of events, with the columns of ``feed_events``."""
-    return spark.read.schema(schemas.TABLES["feed_events"]).parquet(folder).drop("arrival_date")
+def read_events(spark: SparkSession, *paths: str) -> DataFrame:
+    """A log, or any other Parquet folder or files of events, with the columns of ``feed_events``."""
+    return spark.read.schema(schemas.TABLES["feed_events"]).parquet(*paths).drop("arrival_date")
 
 
 def append_unlogged(events: DataFrame, folder: str, clock: Clock) -> None:
@@ -38,3 +38,11 @@ def append_unlogged(events: DataFrame, folder: str, clock: Clock) -> None:
         same_dates = read_log(events.sparkSession, folder).where(F.col("arrival_date").between(first, last))
         dated = dated.join(same_dates.select("event_id"), "event_id", "left_anti")
     files.add_parquet(dated.hint("rebalance", "arrival_date"), folder, ["arrival_date"])
+
+
+def set_aside(lines: DataFrame, folder: str) -> None:
+    """Add to a folder those of the ``lines`` that it lacks, so a retry repeats none."""
+    if files.exists(lines.sparkSession, folder):
+        lines = lines.subtract(lines.sparkSession.read.schema(lines.schema).parquet(folder))
+    if not lines.isEmpty():
+        files.add_parquet(lines.distinct(), folder)

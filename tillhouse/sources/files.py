@@ -43,6 +43,18 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().toString() if found else None
 
 
+def partitions_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's ``column=value`` subfolders."""
+    system, location = _locate(spark, folder)
+    return sorted(name for entry in system.listStatus(location) if "=" in (name := entry.getPath().getName()))
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files of a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small file."""
     system, location = _locate(spark, path)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from fnmatch import fnmatchcase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
@@ -42,13 +46,36 @@ ORDER_LINES = """array<struct<
     quantity int, unit_price decimal(12,2), total decimal(12,2),
     addons array<struct<addon_position int, addon_name string, quantity int, price decimal(12,2)>>>>"""
 
-# Rewritten orders are partitioned by this column: the UTC month of ``created_at``.
-ORDER_MONTH = "created_month"
+ORDER_MONTH, ORDER_BLOCK, ORDER_RANGE, CUSTOMER_RANGE = "created_month", "order_block", "order_range", "customer_range"
+
+
+def _id_range(name: str) -> Column:
+    """One of 1,024 ranges. Platforms count upwards, so the ids of a batch share all but their last digits."""
+    return F.pmod(F.xxhash64(F.left(name, F.length(name) - 4)), 1_024)
+
+
+# The columns by which tables are partitioned, each with the column that it is derived from, and how.
+PARTITION_COLUMNS: dict[str, tuple[str, Callable[[str], Column]]] = {
+    ORDER_MONTH: ("created_at", lambda name: F.trunc(utc_date(name), "month")),
+    ORDER_BLOCK: ("order_id", lambda name: F.shiftright(name, 22)),
+    ORDER_RANGE: ("source_order_id", _id_range),
+    CUSTOMER_RANGE: ("source_customer_id", _id_range),
+}
+_PARTITIONED_TABLES = {
+    ORDER_MONTH: ["food_orders"],
+    ORDER_BLOCK: ["order_items", "order_addons"],
+    ORDER_RANGE: ["*_digests", "logged_addresses", "customer_totals_orders", "window_counts_orders"],
+    CUSTOMER_RANGE: ["diners", "contact_versions", "customer_totals"],
+}
 
 
 def partition_columns(table: str) -> dict[str, Column]:
-    """The derived columns by which a table's folders are split when it is written whole."""
-    return {ORDER_MONTH: F.trunc(utc_date("created_at"), "month")} if table == "food_orders" else {}
+    """The derived column, if any, that a table has from its first write on and by which its folders are split."""
+    return {
+        column: derive(source)
+        for column, (source, derive) in PARTITION_COLUMNS.items()
+        if any(fnmatchcase(table, pattern) for pattern in _PARTITIONED_TABLES[column])
+    }
 
 
 def flat_addons(items: DataFrame) -> DataFrame:
@@ -63,9 +90,11 @@ def _object(scalars: str = "", **nested: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
+# Where the items of a combo that had to be unnested keep their paths. No sender can know this name.
+UNNESTED_PATH = f"path_{uuid.uuid4().hex}"
 # A schema cannot refer to itself, so child items stay variants and are cast level by level.
 FEED_ITEM = _object(
-    "quantity unit_price item_id name kind total_price items id_sale_item desc_sale_item deleted",
+    f"quantity unit_price item_id name kind total_price items id_sale_item desc_sale_item deleted {UNNESTED_PATH}",
     options=ArrayType(_object("name quantity unit_price total_price")),
     # "aditional_price" is how feed B spells the field.
     choices=ArrayType(_object("desc_sale_item_choice aditional_price deleted")),
@@ -85,6 +114,10 @@ FEED_DETAILS = _object(
 )
 FEED_ADDRESS = _object(delivery_address=_object("street complement reference neighborhood latitude longitude"))
 FEED_ITEMS = _object(items=ArrayType(FEED_ITEM))
+# The fields of either feed that hold money.
+FEED_AMOUNTS = (
+    "total total_amount total_amount_items total_discount delivery_fee unit_price total_price aditional_price".split()
+)
 
 SETTING_POST = _object("name amount")
 SUPPLIER_POST = _object("name delivery_days category term_days monthly_budget")

@@ -3,7 +3,8 @@
 Delivered tables lie at ``<folder>/<table>.parquet``. A job never overwrites anything: it writes
 whole tables, or only their changed rows, to new ``<folder>/<table>/commit=<id>`` folders, and then
 names those in one small manifest. Until that file appears readers see the old tables, so a job
-may stop at any point.
+may stop at any point. A job that changes a few rows never rewrites others; that is left to
+compaction, which may run beside it.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +23,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources import files, schemas
 
-# A day of quarter-hourly loads. The next change rewrites the table, which keeps reads cheap.
-MAX_PATCHES = 96
 CONCURRENT_WRITES = 8
 
 # Marks the rows of a patch that only say "remove the stored rows with this key".
 _DELETED = "_deleted"
+# How Spark names the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _log = logging.getLogger(__name__)
 
@@ -38,15 +39,19 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """Where a table's rows are: a whole copy, and the patches of changed rows written since.
+    """Where a table's rows are: the folders of a whole copy, and of the patches of changed rows written since.
 
-    ``base`` and ``patches`` are commit ids. Without a base, the patches apply to the delivered table.
+    Without a ``base``, the patches apply to the delivered table. ``revision`` counts changes to the rows.
     """
 
     columns: dict[str, str]
-    base: str | None = None
+    base: list[str] | None = None
     key: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    revision: int = 0
+
+
+_UNPUBLISHED = Table({})
 
 
 @dataclass(frozen=True)
@@ -102,7 +107,7 @@ class Warehouse:
         """The current rows of a table, or None if there is no such table."""
         if name not in self._opened:
             table = self.manifest.tables.get(name)
-            self._opened[name] = self.rows_of(name, table) if table else self._unpublished(name)
+            self._opened[name] = self.rows_of(name, table) if table else self.original(name)
         return self._opened[name]
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -121,7 +126,6 @@ class Warehouse:
         with files.temporary_folder(self.spark) as staging, ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
             commit = Commit(self, staging, pool)
             yield commit
-            commit.wait()
         self._publish(commit)
 
     def publish(self, **tables: DataFrame) -> None:
@@ -133,26 +137,30 @@ class Warehouse:
     def rows_of(self, name: str, table: Table) -> DataFrame:
         """A table's base rows, with each patched key taken from the newest patch that names it."""
         if table.base is None:
-            base = self._unpublished(name)
+            base = self.original(name)
+            derived = schemas.partition_columns(name)
+            missing = {column: kind for column, kind in table.columns.items() if column not in base.columns}
+            base = base.withColumns({c: derived.get(c, F.lit(None).cast(kind)) for c, kind in missing.items()})
         else:
-            base = self.written_by(name, table, [table.base]).drop(_DELETED, "commit")
+            base = self.read_folders(name, table, table.base)
         if not table.patches:
-            return base
-        patches = self.written_by(name, table, table.patches)
+            return base.select(*table.columns)
+        patches = self.read_folders(name, table, table.patches)
         kept = base.join(patches, table.key, "left_anti") if table.key else base
         if table.key and len(table.patches) > 1:
             newest = patches.groupBy(*table.key).agg(F.max("commit").alias("commit"))
             patches = patches.join(newest, [*table.key, "commit"], "left_semi")
-        return kept.unionByName(patches.where(F.isnull(_DELETED)), allowMissingColumns=True).select(*table.columns)
+        return kept.select(*table.columns).union(patches.where(~F.col(_DELETED)).select(*table.columns))
 
-    def written_by(self, name: str, table: Table, commits: Sequence[str]) -> DataFrame:
-        """The files that the given commits wrote for a table."""
+    def read_folders(self, name: str, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The files in some of a table's folders."""
         columns = table.columns | {_DELETED: "boolean", "commit": "string"}
-        reader = self.spark.read.schema(", ".join(f"`{column}` {kind}" for column, kind in columns.items()))
-        root = f"{self.folder}/{name}"
-        return reader.option("basePath", root).parquet(*(f"{root}/commit={commit}" for commit in commits))
+        schema, root = ", ".join(f"`{column}` {kind}" for column, kind in columns.items()), f"{self.folder}/{name}"
+        if not folders:
+            return files.empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/{f}" for f in folders))
 
-    def _unpublished(self, name: str) -> DataFrame | None:
+    def original(self, name: str) -> DataFrame | None:
         """The table as it was delivered, or as the seed has it. Add-ons are delivered inside their items."""
         holder = "order_items" if name == "order_addons" else name
         path = f"{self.folder}/{holder}.parquet"
@@ -177,16 +185,13 @@ class Warehouse:
         self.manifest, self._opened = manifest, {}
 
     def _publish(self, commit: Commit) -> None:
-        """Add the commit to the newest manifest, which jobs on other tables may have moved on."""
+        """Add the commit to the newest manifest, which other jobs may have moved on."""
         while True:
             newest = self._newest_manifest()
-            for name in commit.tables:
-                if newest.tables.get(name) != self.manifest.tables.get(name):
-                    raise ConcurrentChange(f"table {name!r} in {self.folder} changed during this job")
-            seed = self.seed.folder if self.seed else None
-            merged = Manifest(newest.version + 1, seed, newest.tables | commit.tables, newest.marks | commit.marks)
+            tables, seed = commit.on_top_of(newest), self.seed.folder if self.seed else None
+            merged = Manifest(newest.version + 1, seed, newest.tables | tables, newest.marks | commit.marks)
             if files.create_text(self.spark, self._manifest_path(merged.version), json.dumps(asdict(merged))):
-                _log.info("published %s as version %d of %s", ", ".join(commit.tables), merged.version, self.folder)
+                _log.info("published %s as version %d of %s", ", ".join(tables), merged.version, self.folder)
                 self._move_to(merged)
                 return
 
@@ -196,12 +201,11 @@ class Commit:
 
     def __init__(self, warehouse: Warehouse, staging: str, pool: ThreadPoolExecutor) -> None:
         self.warehouse = warehouse
-        self.tables: dict[str, Table] = {}
         self.marks: dict[str, int] = {}
-        self._id = f"{warehouse.manifest.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+        self._folder = f"commit={warehouse.manifest.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         self._staging = staging
         self._pool = pool
-        self._writes: dict[str, Future] = {}
+        self._writes: dict[str, Future[Table]] = {}
 
     def meanwhile(self, action: Callable, *arguments: object) -> Future:
         """Start a Spark action beside the caller's, in the same job group."""
@@ -218,10 +222,8 @@ class Commit:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        if partitions := schemas.partition_columns(name):
-            # Rebalancing gathers each partition's rows into few files, and splits a large one.
-            rows = rows.withColumns(partitions).hint("rebalance", *partitions)
-        self._write(name, Table(dict(rows.dtypes), base=self._id), rows, list(partitions))
+        rows, revision = rows.withColumns(schemas.partition_columns(name)), self._seen(name).revision + 1
+        self._start(name, lambda: Table(dict(rows.dtypes), self._write_base(name, rows), revision=revision))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
@@ -232,46 +234,75 @@ class Commit:
 
         The stored rows of the keys in ``cleared`` go too, even if ``rows`` has none for them.
         """
-        stored = self.warehouse.find(name)
-        table = self.warehouse.manifest.tables.get(name, Table({}))
-        if stored is None or len(table.patches) >= MAX_PATCHES or (table.patches and table.key != key):
-            self.replace(name, _upserted(stored, rows, key, cleared))
-            return
-        columns = dict(stored.dtypes + rows.dtypes)
-        patch = rows.withColumns({c: value for c, value in schemas.partition_columns(name).items() if c in columns})
-        if cleared is not None:
+        stored, seen = self.warehouse.find(name), self._seen(name)
+        if seen.patches and seen.key != key:
+            raise ValueError(f"table {name!r} is patched by {seen.key}; compact it before patching it by {key}")
+        rows = rows.withColumns(schemas.partition_columns(name))
+        columns, base = (dict(rows.dtypes), []) if stored is None else (dict(stored.dtypes + rows.dtypes), seen.base)
+        patch = rows.withColumn(_DELETED, F.lit(False))
+        if cleared is not None and stored is not None:
             patch = patch.unionByName(cleared.select(*key, F.lit(True).alias(_DELETED)), allowMissingColumns=True)
-        self._write(name, Table(columns, table.base, key, [*table.patches, self._id]), patch)
+
+        def write() -> Table:
+            # A partitioned write of no rows leaves no folder, and then there is no patch to read.
+            added = [self._folder] if self._write_partitions(name, patch, _DELETED) else []
+            return Table(columns, base, key, [*seen.patches, *added], seen.revision + 1)
+
+        self._start(name, write)
+
+    def compact(self, name: str) -> None:
+        """Fold a table's patches into its base. The partitions that no patch touches keep their files."""
+        seen, rows, kept = self._seen(name), self.warehouse[name], []
+        for column in schemas.partition_columns(name) if seen.base else ():
+            base, patches = (self.warehouse.read_folders(name, seen, folders) for folders in (seen.base, seen.patches))
+            before, after = base.join(patches, seen.key, "left_semi"), patches.where(~F.col(_DELETED))
+            touched = [value for (value,) in before.select(column).union(after.select(column)).distinct().collect()]
+            names = {f"{column}={_NULL_PARTITION if value is None else value}" for value in touched}
+            kept = [folder for folder in seen.base if folder.partition("/")[2] not in names]
+            rows = rows.where(F.col(column).isin(touched) | (F.isnull(column) & F.lit(None in touched)))
+        self._start(name, lambda: replace(seen, base=kept + self._write_base(name, rows), patches=[]))
 
     def written(self, name: str) -> DataFrame:
         """Wait for a table of this commit and read it as it will be published."""
-        self._writes[name].result()
-        return self.warehouse.rows_of(name, self.tables[name])
+        return self.warehouse.rows_of(name, self._writes[name].result())
 
     def new_rows(self, name: str) -> DataFrame:
         """Like ``written``, but only the rows that this commit wrote."""
-        self._writes[name].result()
-        rows = self.warehouse.written_by(name, self.tables[name], [self._id])
-        return rows.where(F.isnull(_DELETED)).drop(_DELETED, "commit")
-
-    def wait(self) -> None:
-        """Wait for all writes, raising the error of the first that failed."""
-        for write in self._writes.values():
-            write.result()
-
-    def _write(self, name: str, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        if name in self.tables:
+        table = self._writes[name].result()
+        own = [folder for folder in (*(table.base or ()), *table.patches) if folder.startswith(self._folder)]
+        rows = self.warehouse.read_folders(name, table, own)
+        return rows.where(~F.col(_DELETED).eqNullSafe(True)).select(*table.columns)
+
+    def on_top_of(self, newest: Manifest) -> dict[str, Table]:
+        """Wait for all writes and give their tables. A patch and a compaction may pass each other; nothing else may."""
+        tables = {}
+        for name, write in self._writes.items():
+            seen, ours, theirs = self._seen(name), write.result(), newest.tables.get(name, _UNPUBLISHED)
+            compacted, patched = (ours, theirs) if ours.revision == seen.revision else (theirs, ours)
+            if theirs == seen:
+                tables[name] = ours
+            elif compacted.revision == seen.revision and patched.patches[: len(seen.patches)] == seen.patches:
+                tables[name] = replace(patched, base=compacted.base, patches=patched.patches[len(seen.patches) :])
+            else:
+                raise ConcurrentChange(f"table {name!r} in {self.warehouse.folder} changed during this job")
+        return tables
+
+    def _seen(self, name: str) -> Table:
+        return self.warehouse.manifest.tables.get(name, _UNPUBLISHED)
+
+    def _start(self, name: str, write: Callable[[], Table]) -> None:
+        if name in self._writes:
             raise ValueError(f"table {name!r} is changed twice in one commit")
-        self.tables[name] = table
-        folder = f"{self.warehouse.folder}/{name}/commit={self._id}"
-        self._writes[name] = self.meanwhile(files.add_parquet, rows, folder, partition_by)
+        self._writes[name] = self.meanwhile(write)
 
+    def _write_partitions(self, name: str, rows: DataFrame, column: str) -> list[str]:
+        folder = f"{self.warehouse.folder}/{name}/{self._folder}"
+        files.add_parquet(rows, folder, [column])
+        return [f"{self._folder}/{partition}" for partition in files.partitions_in(self.warehouse.spark, folder)]
 
-def _upserted(stored: DataFrame | None, rows: DataFrame, key: list[str], cleared: DataFrame | None) -> DataFrame:
-    """The whole table as ``Commit.upsert`` leaves it."""
-    if stored is None:
-        return rows
-    if key:
-        replaced = rows.select(*key) if cleared is None else rows.select(*key).union(cleared.select(*key))
-        stored = stored.join(replaced, key, "left_anti").select(*stored.columns)
-    return stored.unionByName(rows, allowMissingColumns=True)
+    def _write_base(self, name: str, rows: DataFrame) -> list[str]:
+        if partitions := list(schemas.partition_columns(name)):
+            # Rebalancing gathers each partition's rows into few files, and splits a large one.
+            return self._write_partitions(name, rows.hint("rebalance", *partitions), *partitions)
+        files.add_parquet(rows, f"{self.warehouse.folder}/{name}/{self._folder}")
+        return [self._folder]

@@ -1,37 +1,72 @@
-"""Re-evaluating the group's anomaly alerts every five minutes."""
+"""Re-evaluating the group's anomaly alerts every five minutes.
+
+Ticks run up to the job's clock, or with a trigger interval up to the wall clock. Today's stay open:
+every batch evaluates them again, so late rows correct those already written.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from tillhouse.clock import Clock
-from tillhouse.operators import alert_ticks
+from tillhouse.operators import alert_ticks, order_history
 from tillhouse.operators.grouping import stacked
-from tillhouse.plans.defaults import CLOCK
+from tillhouse.plans.defaults import BRAND_SITES, CLOCK
+from tillhouse.plans.loading import load_live_events
+from tillhouse.sources.files import empty_table
 from tillhouse.sources.warehouse import Commit, Warehouse
 from tillhouse.streaming.runner import DRAIN, Trigger, maintain, table_stream
 
-_ACTIVITY, _STATUS = "alert_activity", "alert_status"
+# Gives the orders to watch, from a commit, its batch and the first open tick.
+_Orders = Callable[[Commit, DataFrame, datetime], DataFrame]
 
 
-def _first_open_tick(tables: Warehouse, clock: Clock) -> datetime:
+def _first_open_tick(status: DataFrame | None, clock: Clock) -> datetime:
     """Today's midnight, or the last tick written if the job has not run since before then."""
     midnight = clock.midnight(clock.today)
-    status = tables.find(_STATUS)
     if status is None:
         return midnight
     (last_tick,) = status.agg(F.unix_seconds(F.max("tick"))).first()
     return min(midnight, datetime.fromtimestamp(last_tick, UTC))
 
 
-def _evaluate(commit: Commit, happenings: DataFrame, clock: Clock) -> None:
-    """Record new happenings and rewrite the open ticks, so late rows correct those already written."""
-    commit.append(_ACTIVITY, alert_ticks.condensed(happenings))
-    first_tick = _first_open_tick(commit.warehouse, clock)
-    commit.upsert(_STATUS, alert_ticks.status_per_tick(commit.written(_ACTIVITY), first_tick, clock), ["tick"])
+def _watch(
+    tables: Warehouse,
+    job: str,
+    stream: DataFrame,
+    orders: _Orders,
+    report: Callable[[DataFrame], DataFrame],
+    checkpoint: str | None,
+    clock: Clock,
+    trigger: Trigger,
+) -> DataFrame:
+    """Keep ``<job>_status`` current with the ``report`` of each open tick's measures."""
+    status, heartbeats = f"{job}_status", f"{job}_heartbeats"
+
+    def apply(commit: Commit, batch: DataFrame) -> None:
+        now = clock if trigger.every is None else Clock.now(clock.zone)
+        first_tick, heard = _first_open_tick(tables.find(status), now), batch.select("received_at")
+        if (earlier := tables.find(heartbeats)) is not None:
+            heard = stacked(heard, earlier)
+        commit.replace(heartbeats, alert_ticks.heartbeats(heard, first_tick))
+        activity = commit.stage(alert_ticks.activity(orders(commit, batch, first_tick), first_tick, now))
+        measures = alert_ticks.measures_per_tick(activity, commit.written(heartbeats), first_tick, now)
+        commit.upsert(status, report(measures), ["tick"])
+
+    if trigger.every is not None:
+        # Silence is what some alerts look for, so a timer makes a batch run even when no file lands.
+        stream = stacked(stream, tables.spark.readStream.format("rate").load().select())
+    evaluated = tables.manifest.tables.get(status)
+    maintain(tables, job, stream, apply, checkpoint, trigger)
+    if tables.manifest.tables.get(status) == evaluated:
+        with tables.commit() as commit:
+            apply(commit, empty_table(tables.spark, stream.schema.toNullable().toDDL()))
+    return tables[status]
 
 
 def stream_alerts(
@@ -45,24 +80,39 @@ def stream_alerts(
 ) -> DataFrame:
     """Keep ``alert_status`` current with one row per five-minute tick, as orders and events stream in.
 
-    Ticks run up to ``clock``. A job with a trigger interval follows the wall clock instead.
+    Each batch reads the orders as they are then, so it sees what loads have inserted or cancelled meanwhile.
     """
     tables = Warehouse.for_job(spark, source, target)
+    events, orders = (table_stream(tables, name, trigger) for name in ("feed_events", "food_orders"))
+    stream = stacked(events.select("received_at"), orders.select("order_id"))
+    return _watch(
+        tables, "alert", stream, lambda *_: tables["food_orders"], alert_ticks.status, checkpoint, clock, trigger
+    )
 
-    def apply(commit: Commit, batch: DataFrame) -> None:
-        _evaluate(commit, batch, clock if trigger.every is None else Clock.now(clock.zone))
 
-    since = alert_ticks.needed_since(_first_open_tick(tables, clock))
-    orders = table_stream(tables, "food_orders", trigger).where(F.col("created_at") >= since)
-    stream = alert_ticks.happenings(orders, table_stream(tables, "feed_events", trigger))
-    if trigger.every is not None:
-        # Silence is what some alerts look for, so a timer makes a batch run even when no file lands.
-        timer = spark.readStream.format("rate").load().select(F.lit("timer").alias("kind"))
-        stream = stacked(stream, timer)
+def live_watchdog(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    checkpoint: str | None = None,
+    clock: Clock = CLOCK,
+    trigger: Trigger = DRAIN,
+    brand_sites: Mapping[str, str] = BRAND_SITES,
+) -> DataFrame:
+    """Load both feeds' live events and keep ``watchdog_status`` current, with a row per five-minute tick and rule.
 
-    evaluated = tables.manifest.tables.get(_STATUS)
-    maintain(tables, "alerts", stream, apply, checkpoint, trigger)
-    if tables.manifest.tables.get(_STATUS) == evaluated:
-        with tables.commit() as commit:
-            apply(commit, spark.createDataFrame([], stream.schema))
-    return tables[_STATUS]
+    A tick sees each order as the events received by then left it, so a cancellation never changes earlier ticks.
+    """
+    tables, history = Warehouse.for_job(spark, source, target), "watchdog_states"
+
+    def load(commit: Commit, batch: DataFrame, first_tick: datetime) -> DataFrame:
+        loaded = load_live_events(commit, batch.where(col("event_id").isNotNull()), brand_sites)
+        states = order_history.states_of_load(*loaded)
+        if (earlier := tables.find(history)) is not None:
+            states = stacked(states, earlier)
+        commit.replace(history, order_history.open_states(states, first_tick))
+        return order_history.orders_over_time(commit.written("food_orders"), commit.written(history))
+
+    stream = table_stream(tables, "feed_events", trigger)
+    return _watch(tables, "watchdog", stream, load, alert_ticks.verdict_rows, checkpoint, clock, trigger)

@@ -52,9 +52,10 @@ def stream_dedup(
     """
     tables = Warehouse.for_job(spark, source, target)
     output = f"{tables.folder}/passed_events"
+    one_batch = trigger == DRAIN and files.size_of(spark, tables.delivered_path("feed_events")) <= trigger.max_bytes
 
     def apply(commit: Commit, batch: DataFrame) -> None:
-        _pass_on(commit, batch, output, clock, more_to_come or trigger != DRAIN)
+        _pass_on(commit, batch, output, clock, more_to_come or not one_batch)
 
     maintain(tables, "dedup", table_stream(tables, "feed_events", trigger), apply, checkpoint, trigger)
     held = tables.find(_HELD)

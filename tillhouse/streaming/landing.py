@@ -1,14 +1,21 @@
-"""Landing fetched payloads in the raw log, whole and before anything is parsed."""
+"""Landing fetched payloads in the raw log, whole and before anything is parsed, and loading from there."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from tillhouse.clock import Clock
-from tillhouse.operators.events import with_store
+from tillhouse.functions.columns import named
+from tillhouse.operators.enrichment import classify_regions
+from tillhouse.operators.events import ORDER_KEY, with_store
+from tillhouse.operators.filters import is_delivery
+from tillhouse.operators.order_merge import ADDRESS
+from tillhouse.plans import enrichment, ingestion, maintenance
 from tillhouse.plans.defaults import CLOCK
 from tillhouse.sources import event_log, schemas
+from tillhouse.sources.files import checkpointed
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import DRAIN, Trigger, file_stream, run
 
@@ -19,23 +26,54 @@ def raw_event_log(
     *,
     landing: str,
     log: str,
+    rejects: str | None = None,
     checkpoint: str | None = None,
     clock: Clock = CLOCK,
     trigger: Trigger = DRAIN,
 ) -> DataFrame:
     """Append the JSON-lines files in ``landing`` to the raw ``log``, each event once, and return the log.
 
-    Every event is kept, however broken its payload. A line that is not an event at all has no id
-    to be logged under; it stops the job instead of being dropped. ``source`` supplies the stores.
+    Every event is kept, however broken its payload. A line that is not an event at all, such as one
+    that was cut off, is set aside in ``rejects`` with the name of its file. ``source`` supplies the stores.
     """
+    rejects = rejects or f"{str(log).rstrip('/')}_rejects"
+    shape = f"{schemas.TABLES['feed_events']}, misfit string"
+    is_event = F.isnull("event.misfit") & F.isnotnull("event.event_id") & F.isnotnull("event.received_at")
 
     def append(batch: DataFrame, _batch_id: int) -> None:
-        events = with_store(batch.distinct(), Warehouse(spark, source)["stores"])
-        event_log.append_unlogged(events, log, clock)
-
-    landed = file_stream(spark, landing, schemas.TABLES["feed_events"], trigger, form="json")
-    is_event = F.isnotnull("event_id") & F.isnotnull("received_at")
-    complaint = F.format_string("not an event: a line of %s", "_metadata.file_path")
-    checked = landed.where(F.assert_true(is_event, complaint).isNull())
-    run(checked, checkpoint or f"{log}/_checkpoint", trigger, append)
+        parsed = batch.withColumn("event", F.from_json("line", shape, {"columnNameOfCorruptRecord": "misfit"}))
+        parsed = checkpointed(parsed.withColumn("line", F.when(~is_event, col("line"))))
+        event_log.set_aside(parsed.dropna(subset="line").select("file", "line"), rejects)
+        events = parsed.where(F.isnull("line")).select("event.*").drop("misfit").distinct()
+        event_log.append_unlogged(with_store(events, Warehouse(spark, source)["stores"]), log, clock)
+
+    landed = file_stream(spark, landing, "value string", trigger, form="text")
+    lines = landed.select(*named(file="_metadata.file_path", line="value")).where(col("line").rlike(r"\S"))
+    run(lines, checkpoint or f"{log}/_checkpoint", trigger, append)
     return event_log.read_log(spark, log)
+
+
+def raw_log_to_regions(
+    spark: SparkSession, source: str, target: str | None = None, *, landing: str, log: str, clock: Clock = CLOCK
+) -> DataFrame:
+    """Log the landed files, load both feeds from that log, and return each delivery with its address and region.
+
+    Posted rules are merged before the regions are found, and ``old_region`` is what the rules and orders
+    as delivered give. Each step is a job that may be run again, so after a stop start from the beginning.
+    ``region_counts`` and ``unmatched_addresses`` are published for review.
+    """
+    target = Warehouse.for_job(spark, source, target).folder
+    raw_event_log(spark, source, landing=landing, log=log, clock=clock)
+    ingestion.feed_a_backfill(spark, source, target, clock=clock, log=log)
+    for job in (ingestion.feed_a_sync, ingestion.feed_b_sync, enrichment.address_backfill):
+        job(spark, source, target, log=log)
+    maintenance.rule_table_merge(spark, source, target)
+    enrichment.region_reclassify(spark, source, target)
+    tables = Warehouse(spark, target)
+    tables.publish(unmatched_addresses=enrichment.unmatched_addresses(spark, target))
+
+    delivered = classify_regions(tables.original("food_orders"), tables.original("lookup_rules"))
+    before = delivered.select("order_id", *named(old_region="region", was_stored=F.lit(True)))
+    deliveries = tables["food_orders"].where(is_delivery()).join(before, "order_id", "left")
+    is_new = F.isnull("was_stored").alias("is_new")
+    return deliveries.select(*ORDER_KEY, is_new, "status", "total", *ADDRESS, "region", "old_region")

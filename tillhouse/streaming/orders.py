@@ -7,19 +7,17 @@ an order is recomputed from it whenever another of its events arrives.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import col
 
-from tillhouse.operators import feed_a, order_merge
-from tillhouse.operators.events import LIVE_FEEDS, ORDER_KEY
+from tillhouse.operators import order_merge
+from tillhouse.operators.events import ORDER_KEY
 from tillhouse.plans.defaults import BRAND_SITES
-from tillhouse.plans.loading import Load, select_events
-from tillhouse.sources.warehouse import Commit, Warehouse
+from tillhouse.plans.loading import load_live_events
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import DRAIN, Trigger, maintain, table_stream
 
-_DIGESTS = "order_digests"
-
 
 def stream_order_upsert(
     spark: SparkSession,
@@ -32,15 +30,7 @@ def stream_order_upsert(
 ) -> DataFrame:
     """Upsert orders, items, add-ons and customers after every micro-batch, and return all orders."""
     tables = Warehouse.for_job(spark, source, target)
-
-    def apply(commit: Commit, batch: DataFrame) -> None:
-        load = Load(commit, LIVE_FEEDS)
-        snapshots = load.screen(select_events(batch))
-        matched = commit.stage(load.match(snapshots, earlier=tables.find(_DIGESTS)))
-        commit.upsert(_DIGESTS, order_merge.to_remember(matched), ORDER_KEY)
-        load.upsert_orders(load.apply(snapshots, matched), brand_sites)
-
-    live = table_stream(tables, "feed_events", trigger).where(~col("feed").eqNullSafe(feed_a.HISTORY))
-    maintain(tables, "order_upsert", live, apply, checkpoint, trigger)
+    apply = partial(load_live_events, brand_sites=brand_sites)
+    maintain(tables, "order_upsert", table_stream(tables, "feed_events", trigger), apply, checkpoint, trigger)
     orders = order_merge.with_item_totals(tables["food_orders"], tables["order_items"])
     return orders.select(*ORDER_KEY, "created_at", *order_merge.OUTCOME, "item_rows")

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import SETTINGS, setting
 from tillhouse.sources import files, schemas
 from tillhouse.sources.warehouse import Commit, Warehouse
 
 
 @dataclass(frozen=True)
 class Trigger:
-    """When micro-batches run, and how many new files each may take.
+    """When micro-batches run, and how many new files each may take, or else how many bytes.
 
     With an interval such as '15 minutes' for ``every``, the job runs until it is stopped.
     Without one, it works off the files that have landed and returns.
@@ -21,6 +22,7 @@ class Trigger:
 
     every: str | None = None
     max_files: int | None = None
+    max_bytes: int = 64 * 2**30
 
 
 DRAIN = Trigger()
@@ -32,9 +34,9 @@ def file_stream(spark: SparkSession, path: str, schema: str, trigger: Trigger, f
         # The file source rejects a plain file, but accepts a pattern that matches just that file.
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.format(form).schema(schema).option("recursiveFileLookup", "true")
-    if trigger.max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", trigger.max_files)
-    return reader.load(path)
+    if trigger.max_files is None:
+        return reader.load(path, maxBytesPerTrigger=trigger.max_bytes)
+    return reader.load(path, maxFilesPerTrigger=trigger.max_files)
 
 
 def table_stream(tables: Warehouse, name: str, trigger: Trigger) -> DataFrame:
@@ -46,7 +48,10 @@ def run(stream: DataFrame, checkpoint: str, trigger: Trigger, handle: Callable[[
     """Call ``handle`` for every micro-batch until the trigger is exhausted."""
     timing = {"availableNow": True} if trigger.every is None else {"processingTime": trigger.every}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**timing)
-    query = writer.start(checkpointLocation=str(checkpoint))
+    spark, provider = stream.sparkSession, "spark.sql.streaming.stateStore.providerClass"
+    # State belongs on disk in any session that has not chosen otherwise.
+    with setting(spark, provider, spark.conf.get(provider, None) or SETTINGS[provider]):
+        query = writer.start(checkpointLocation=str(checkpoint))
     try:
         query.awaitTermination()
     finally:
@@ -57,7 +62,7 @@ def maintain(
     tables: Warehouse,
     job: str,
     stream: DataFrame,
-    apply: Callable[[Commit, DataFrame], None],
+    apply: Callable[[Commit, DataFrame], object],
     checkpoint: str | None,
     trigger: Trigger,
 ) -> None:

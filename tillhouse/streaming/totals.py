@@ -17,11 +17,12 @@ from pyspark.sql.functions import col
 from tillhouse.clock import Clock
 from tillhouse.operators import customer_merge, events
 from tillhouse.operators.events import CUSTOMER_KEY, LIVE_ORDER_FEEDS, ORDER_KEY, Part
-from tillhouse.operators.grouping import added_up
-from tillhouse.operators.joins import keys_of, restricted_to
+from tillhouse.operators.grouping import added_up, stacked
+from tillhouse.operators.joins import restricted_to, rows_named
 from tillhouse.operators.order_stream import WINDOW_KEY, order_updates, window_counts
 from tillhouse.plans.defaults import CLOCK
 from tillhouse.sources.files import empty_table, spread
+from tillhouse.sources.schemas import CUSTOMER_RANGE
 from tillhouse.sources.warehouse import Commit, Warehouse
 from tillhouse.streaming.runner import DRAIN, Trigger, maintain, table_stream
 
@@ -31,10 +32,15 @@ _SCHEMAS = {
     "window_counts": "window_kind string, window_start timestamp, store_id bigint, orders bigint",
 }
 
-# Corrects a table of totals, given the batch's orders and the previous rows of those that it moved.
+# Corrects a table of totals, given the batch's orders and the previous rows of those that were counted before.
 _Correction = Callable[[Commit, DataFrame, DataFrame], None]
 
 
+def _moved_from(orders: DataFrame, before: DataFrame) -> DataFrame:
+    """The previous rows of the orders to which the batch brought an earlier first event."""
+    return before.join(orders.where("opened_now"), ORDER_KEY, "left_semi")
+
+
 def _keep_current(
     tables: Warehouse, totals: str, correct: _Correction, checkpoint: str | None, trigger: Trigger
 ) -> DataFrame:
@@ -45,15 +51,16 @@ def _keep_current(
         # Stores are looked up per batch, so that one registered while the job runs is known.
         commit.upsert(counted, events.with_store(batch, tables["stores"]), ["store_code", "source_order_id"])
         orders = commit.new_rows(counted).where(F.isnotnull("store_id"))
-        moved, before = orders.where(col("opened_now") & ~col("is_new")), tables.find(counted)
-        nothing_moved = before is None or moved.isEmpty()
-        correct(commit, orders, orders.limit(0) if nothing_moved else restricted_to(before, keys_of(moved, ORDER_KEY)))
+        before = orders.limit(0)
+        if (stored := tables.find(counted)) is not None:
+            before = commit.stage(rows_named(stored, orders.where(~col("is_new")), ORDER_KEY))
+        correct(commit, orders, before)
 
     live = table_stream(tables, "feed_events", trigger).where(events.from_feeds(LIVE_ORDER_FEEDS))
     parsed = events.parse(spread(live, sized_like=tables["feed_events"]), Part.CUSTOMER)
     maintain(tables, totals, order_updates(events.sound(parsed)), apply, checkpoint, trigger)
     current = tables.find(totals)
-    return empty_table(tables.spark, _SCHEMAS[totals]) if current is None else current
+    return empty_table(tables.spark, _SCHEMAS[totals]) if current is None else current.drop(CUSTOMER_RANGE)
 
 
 def stream_customer_totals(
@@ -66,12 +73,16 @@ def stream_customer_totals(
 ) -> DataFrame:
     """Keep ``customer_totals`` current: order count, spend, and first and last order time per customer."""
 
-    def correct(commit: Commit, orders: DataFrame, moved_from: DataFrame) -> None:
-        touched = keys_of(orders.unionByName(moved_from), CUSTOMER_KEY)
-        everyone = customer_merge.order_totals(commit.written("customer_totals_orders"), CUSTOMER_KEY)
-        # Catalyst moves broadcast keys below the aggregate. Others stay above it, where no key is hot.
-        totals = restricted_to(everyone, touched)
-        commit.upsert("customer_totals", totals, CUSTOMER_KEY, cleared=moved_from.dropna(subset=CUSTOMER_KEY))
+    def correct(commit: Commit, orders: DataFrame, before: DataFrame) -> None:
+        left = _moved_from(orders, before).dropna(subset=CUSTOMER_KEY)
+        totals = customer_merge.order_totals(orders, CUSTOMER_KEY)
+        if (earlier := commit.warehouse.find("customer_totals")) is not None:
+            totals = customer_merge.carried_forward(rows_named(earlier, orders, CUSTOMER_KEY), totals, before)
+        if not left.isEmpty():
+            # A first or last order time cannot be taken back, so those who lose an order are added up again.
+            everyone = customer_merge.order_totals(commit.written("customer_totals_orders"), CUSTOMER_KEY)
+            totals = totals.join(left, CUSTOMER_KEY, "left_anti").unionByName(rows_named(everyone, left, CUSTOMER_KEY))
+        commit.upsert("customer_totals", totals, CUSTOMER_KEY, cleared=left)
 
     return _keep_current(Warehouse.for_job(spark, source, target), "customer_totals", correct, checkpoint, trigger)
 
@@ -87,10 +98,12 @@ def stream_window_counts(
 ) -> DataFrame:
     """Keep ``window_counts`` current: orders placed per store by day, by hour and over a sliding hour."""
 
-    def correct(commit: Commit, orders: DataFrame, moved_from: DataFrame) -> None:
+    def correct(commit: Commit, orders: DataFrame, before: DataFrame) -> None:
         added = orders.where("opened_now").withColumn("weight", F.lit(1))
-        counts = deltas = window_counts(added.unionByName(moved_from.withColumn("weight", F.lit(-1))), clock)
+        taken_back = _moved_from(orders, before).withColumn("weight", F.lit(-1))
+        counts = deltas = window_counts(stacked(added, taken_back), clock)
         if (earlier := commit.warehouse.find("window_counts")) is not None:
+            earlier = earlier.where(col("window_start") >= deltas.agg(F.min("window_start")).scalar())
             counts = added_up(restricted_to(earlier, deltas.select(*WINDOW_KEY)).unionByName(deltas), WINDOW_KEY)
         emptied = col("orders") == 0
         commit.upsert("window_counts", counts.where(~emptied), WINDOW_KEY, cleared=counts.where(emptied))
