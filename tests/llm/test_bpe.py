@@ -36,7 +36,8 @@ def test_a_full_cache_starts_over(vocabulary, monkeypatch):
 
 
 def test_odd_rows_come_back_exactly(spark, library_tokenizer):
-    rows = [(1, None), (2, ""), (None, " no id "), (3, "twice"), (3, "twice"), (4, "ab" * 50_000), (5, "é b\n" * 500_000)]
+    rows = [(1, None), (2, ""), (None, " no id "), (3, "twice"), (3, "twice")]
+    rows += [(4, "ab" * 50_000), (5, "é b\n" * 500_000)]
     result = bpe.decode(bpe.encode(with_clashing_columns(documents(spark, rows)))).collect()
     assert [(row.doc_id, row.text) for row in result] == rows
     for row in result:

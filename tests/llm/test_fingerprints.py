@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, with_clashing_columns
 from tillhouse.llm.fingerprints import compare_trees, compare_versions, tree_of, with_fingerprints
 
-TEXTS = st.lists(st.sampled_from(["One. ", "Two", "é!", "\n", "\n\n", "\r\n", "# Head", " ", "."]), max_size=14).map("".join)
+PIECES = ["One. ", "Two", "é!", "\n", "\n\n", "\r\n", "# Head", " ", "."]
+TEXTS = st.lists(st.sampled_from(PIECES), max_size=14).map("".join)
 
 
 def outside(text, spans):

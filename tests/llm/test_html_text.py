@@ -8,11 +8,14 @@ from hypothesis import strategies as st
 from tests.llm.corpus import with_clashing_columns
 from tillhouse.llm.html_text import extract_text, main_text, smoothed, upper_cluster
 
-FIRST, SECOND = "The river rose in the night. " * 8 + "All left.", "By morning it had fallen again. " * 6 + "All came back."
+FIRST = "The river rose in the night. " * 8 + "All left."
+SECOND = "By morning it had fallen again. " * 6 + "All came back."
 STORY = f"<h1>Flood</h1><p>{FIRST}</p><h2>Later</h2><p>No.</p><p>{SECOND}</p><ul><li>Sand<li>Bags</ul>"
 TEXT = "\n\n".join(["Flood", FIRST, "Later", "No.", SECOND, "Sand", "Bags"])
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section number {n}</a></li>' for n in range(8)) + "</ul>"
 REMARK = "I was there and it was quite different. " * 20
+INSERTS = f'<div class="ad">{REMARK}</div><form>Mail</form>'
+SOUP = "<p> </p> <li> <td> <tr> </div> <div> <svg> <nav> <a> <article> <h1> <![x < &# word".split()
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article><footer>{REMARK}</footer>",
@@ -22,7 +25,7 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}<p>Imprint</table>",
     "comments": f'<main><article>{STORY}</article><div id="comments"><article><p>{REMARK}</article></div></main>',
     "unnamed comments": f"<article>{STORY}</article><section><h3>Readers</h3><p>{REMARK}</p></section>",
-    "inserts": "<article>" + STORY.replace("<h2>", f'<div class="ad">{REMARK}</div><form>Mail</form><h2>') + "</article>",
+    "inserts": "<article>" + STORY.replace("<h2>", f"{INSERTS}<h2>") + "</article>",
     "wrapper": f'<form><div class="with-sidebar"><div>{STORY}</div><aside>{REMARK}</aside></div></form>',
     "title apart": f"<div><h1>Flood</h1></div><div class='body'>{STORY.removeprefix('<h1>Flood</h1>')}</div>",
     "hidden": f'<div hidden>{REMARK}</div><div>{STORY}<p style="display: none">x</p><script>"</p>"</script></div>',
@@ -36,7 +39,7 @@ def test_the_article_and_nothing_else(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<article><p> Fish &amp;\n\t<b>ch</b>ips&#33;<br>See <a href='/'>this</a>.<br><br>&lt;p&gt;<!-- no --></article>"
+    page = "<article><p> Fish &amp;\n\t<b>ch</b>ips&#33;<br>See <a href='/'>this</a>.<br><br>&lt;p&gt;<!-- no -->"
     assert main_text(page) == "Fish & chips! See this.\n\n<p>"
 
 
@@ -46,7 +49,7 @@ def test_smoothing_lifts_a_short_line_among_long_ones_over_the_threshold():
 
 
 @settings(deadline=None, max_examples=300, database=None, derandomize=True)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> </div> <div> <svg> <nav> <a> <article> <h1> <![x < &# word".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_tag_soup_is_read_without_error(pieces):
     assert main_text("".join(pieces)).count("word") <= pieces.count("word")
 

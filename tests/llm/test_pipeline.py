@@ -27,7 +27,7 @@ def test_exactly_the_clean_text_reaches_the_sequences(spark, tmp_path, library_t
     passage, own = text(chance, 60), {500: f"{text(chance, 90)} one\n", 501: f"{text(chance, 90)} two\n"}
     quoting = {number: start + passage for number, start in own.items()} | {502: passage}
     rows = [*(clean | toxic | junk | copies | quoting).items(), (2, clean[2])]
-    source = source_of(spark, tmp_path, rows, [(number, int(number >= 200)) for number in [*range(100), *range(200, 230)]])
+    source = source_of(spark, tmp_path, rows, [(n, int(n >= 200)) for n in [*range(100), *range(200, 230)]])
 
     ids = {}
     for piece in corpus_pipeline.run(spark, source).orderBy("start").collect():

@@ -1,20 +1,15 @@
 """The queries on a generated corpus, against DuckDB and against labels that they did not learn from."""
 
-from pathlib import Path
-
-import duckdb
 import pytest
 
-from tests.duck import assert_same_rows
+from tests.duck import assert_same_rows, run_sql
 from tillhouse.llm import queries, statements
 from tillhouse.llm.__main__ import main
 
 
 @pytest.mark.parametrize("query", [queries.near_duplicate_documents, queries.repeated_passages])
 def test_query_matches_its_statement(spark, sample, query):
-    with duckdb.connect() as connection:
-        connection.read_parquet(str(Path(sample) / "documents.parquet")).create_view("documents")
-        expected = connection.sql(getattr(statements, f"{query.__name__.upper()}_SQL")).to_arrow_table()
+    expected = run_sql(getattr(statements, f"{query.__name__.upper()}_SQL"), sample)
     assert_same_rows(query(spark, sample).toArrow(), expected)
 
 

@@ -30,7 +30,8 @@ def model(spark):
     chance, toxic = random.Random(0), [int(number % 5 == 0) for number in range(400)]
     texts = [text(chance, chance.choice([15, 80, 250]), chance.choices(INSULTS, k=3 * flag)) for flag in toxic]
     table = with_clashing_columns(documents(spark, [*texts, None, "", (None, "no id")]))
-    return fit_toxicity_model(table, labels(spark, [*enumerate(toxic), (0, 0), (1, None), (None, 1), (400, 1), (999, 1)]))
+    odd_labels = [(0, 0), (1, None), (None, 1), (400, 1), (999, 1)]
+    return fit_toxicity_model(table, labels(spark, [*enumerate(toxic), *odd_labels]))
 
 
 def test_gradients_match_finite_differences():

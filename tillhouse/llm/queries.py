@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from tillhouse.llm import bpe, embeddings, fingerprints, html_text, jaccard, packing, quality, substrings, toxicity, urls
+from tillhouse.llm import bpe, embeddings, html_text, jaccard, packing, quality, substrings, toxicity, urls
+from tillhouse.llm.fingerprints import with_fingerprints
 from tillhouse.sources.files import spread
 
 # The crawl's hand-written allow and block list.
@@ -47,7 +48,7 @@ def near_duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
     """Each document's Merkle root, and the tree against which a later crawl's edits can be located."""
-    return fingerprints.with_fingerprints(read_table(spark, source, "documents")).select("doc_id", "fingerprint", "tree")
+    return with_fingerprints(read_table(spark, source, "documents")).select("doc_id", "fingerprint", "tree")
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
@@ -61,7 +62,8 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 def packing_plan(spark: SparkSession, source: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences, with a checksum of its ids."""
     pieces = packing.cut_into_pieces(read_table(spark, source, "documents"), tokenizer_path=tokenizer_path)
-    return packing.pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
 def token_round_trip(spark: SparkSession, source: str, tokenizer_path: str | None = None) -> DataFrame:
