@@ -79,7 +79,7 @@ def find_links(payloads: DataFrame, entries: DataFrame, compare: Compare, stage:
     needed = F.ceil(F.greatest(F.count("*") / CHUNK_CLASSES, F.sum("elements") / CHUNK_ELEMENTS))
     crowded = stage(members.groupBy("leader").agg(F.least(needed, F.count("*")).alias("chunks")).where("chunks > 1"))
     chunks = F.coalesce("chunks", F.lit(1))
-    return (
+    return stage(
         members.join(crowded, "leader", "left")
         .join(payloads, "node")
         .withColumn("chunk", F.pmod(F.xxhash64("node"), chunks))
