@@ -15,6 +15,7 @@ from tillhouse.operators.alerts import RULE_LEVELS, history_dates
 from tillhouse.operators.filters import items_of, valid_orders
 from tillhouse.operators.grouping import added_up, constant_rows, largest, side_by_side, stacked, top, top_per
 from tillhouse.operators.lookups import hidden_products
+from tillhouse.sources.files import checkpointed
 
 SUMMARY_DAYS = 90
 FADING_PRODUCTS_SENT = 6
@@ -25,7 +26,9 @@ def executive_summary(
 ) -> DataFrame:
     """One row with the leading figure of each report: over 90 days, and for customers over all time."""
     period = clock.rolling(SUMMARY_DAYS)
-    sold = valid_orders(orders, period)
+    # Most of the parts need this window, so it is read from the orders once.
+    needed = ["order_id", "created_at", "status", "order_type", "channel", "total", "discount", "address_text"]
+    sold = checkpointed(valid_orders(orders, period).select(needed))
     days = sold.groupBy(clock.local_date()).agg(*sales.volume())
     pace = named(
         ticket=quotient_or_zero(F.sum("revenue"), F.sum("orders"), MONEY),
@@ -34,8 +37,8 @@ def executive_summary(
     parts = [
         days.agg(*pace),
         added_up(finance.takings(sold, settings), []),
-        _menu_summary(menu.product_sales(orders, items, rules, period), settings),
-        delivery.top_region(orders, rules, period),
+        _menu_summary(menu.product_sales(sold, items, rules, period), settings),
+        delivery.top_region(sold, rules, period),
         customers.customer_kpis(customers.profiles(orders, clock), clock),
     ]
     return finance.with_rates(side_by_side(parts), settings).select(

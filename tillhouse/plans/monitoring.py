@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.clock import NAMED_PERIODS, Clock, PeriodSpec
 from tillhouse.operators import alerts, chat, customers, digests, finance, menu, sales, stock
 from tillhouse.plans.arguments import report_period
+from tillhouse.operators.filters import items_of, valid_orders
 from tillhouse.plans.defaults import CHAT_GROUP_ID, CHAT_OWNER_IDS, CLOCK
+from tillhouse.sources.files import checkpointed
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -60,7 +62,11 @@ def notification_feed(
 ) -> DataFrame:
     """Publish everything worth sending from the alerts and digests as one ``outbox`` table."""
     tables = Warehouse.for_job(spark, source, target)
-    orders, *menu_tables = tables.read("food_orders", "order_items", "lookup_rules", "shop_settings")
+    orders, items = tables.read("food_orders", "order_items")
+    # Both menu reviews lie within these days, so the largest table is read once.
+    watched = items_of(valid_orders(orders, clock.rolling(menu.WATCH_DAYS)), items)
+    watched = checkpointed(watched.select("order_id", "item_name", "quantity", "total"))
+    menu_tables = [watched, *tables.read("lookup_rules", "shop_settings")]
     outbox = digests.outbox(
         alerts=alerts.group_alerts(orders, tables["feed_events"], clock),
         periods=sales.sales_by_period(orders, {name: clock.period(name) for name in ("today", "last_week")}),
