@@ -123,10 +123,10 @@ def _richness(words: WordTraits) -> np.ndarray:
 
 
 LABELLERS = (
-    Labeller("plain_words", lambda words: words.share(words.plain), good=(0.8, 1), bad=(0, 0.6)),
+    Labeller("plain_words", lambda words: words.share(words.plain), good=(0.8, 1), bad=(0, 0.6), min_words=20),
     Labeller("noisy_words", lambda words: words.share(words.noisy), good=(0, 0.05), bad=(0.3, 1)),
-    Labeller("letters", _letter_share, good=(0.92, 1), bad=(0, 0.75)),
-    Labeller("lower_case", lambda words: words.share(words.kinds & LOWER), good=(0.85, 1), bad=(0, 0.6)),
+    Labeller("letters", _letter_share, good=(0.92, 1), bad=(0, 0.75), min_words=20),
+    Labeller("lower_case", lambda words: words.share(words.kinds & LOWER), (0.85, 1), (0, 0.6), min_words=20),
     Labeller("stutters", lambda words: words.share(words.stutters), good=(0, 0.1), bad=(0.35, 1), min_words=10),
     Labeller("repeated_pairs", lambda words: words.share(words.in_repeated_pair), (0, 0.3), (0.8, 1), min_words=20),
     Labeller("concentration", _concentration, good=(0, 0.04), bad=(0.07, 1), min_words=20),
