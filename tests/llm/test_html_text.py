@@ -25,6 +25,9 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}<p>Imprint</table>",
     "comments": f'<main><article>{STORY}</article><div id="comments"><article><p>{REMARK}</article></div></main>',
     "unnamed comments": f"<article>{STORY}</article><section><h3>Readers</h3><p>{REMARK}</p></section>",
+    "bare boxes": f"<div><h1>Site</h1></div><div>{FIRST}</div><div>{STORY}</div><div><p>{REMARK}</div>",
+    "scrambled names": f'<div class="ad3f">{STORY}</div><div>' + f'<div class="q7"><b>A</b><p>{REMARK}</div>' * 3,
+    "boxed paragraphs": f"<div>{LINKS}</div><div>" + STORY.replace("p>", "div>") + "</div><div>Imprint</div>",
     "inserts": "<article>" + STORY.replace("<h2>", f"{INSERTS}<h2>") + "</article>",
     "wrapper": f'<form><div class="with-sidebar"><div>{STORY}</div><aside>{REMARK}</aside></div></form>',
     "title apart": f"<div><h1>Flood</h1></div><div class='body'>{STORY.removeprefix('<h1>Flood</h1>')}</div>",

@@ -8,6 +8,7 @@ element that holds most of those lines is the article, whose short lines are the
 from __future__ import annotations
 
 import re
+import string
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -20,6 +21,11 @@ from pyspark.sql import functions as F
 from tillhouse.llm.texts import per_block, text_of, with_fields
 
 SMOOTHING_SIGMA = 1.0
+# Beyond this many characters per tag a line is plainly text. More would only raise the threshold for the others.
+FULL_RATIO = 60
+
+# A region with a title needs only this share of the largest region's text to be the article.
+_MIN_TITLED_SHARE = 0.1
 
 # HTML elements by what they mean for the text.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -28,6 +34,7 @@ _PROSE = _HEADINGS | frozenset(
 )
 _FURNITURE = frozenset("nav menu aside footer dialog".split())
 _LAYOUT = frozenset("html body main article section div header form fieldset address details summary center".split())
+_PAGE = ("", "html", "body")
 _BLOCKS = _PROSE | _FURNITURE | _LAYOUT | {"hr"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("title script style noscript template svg iframe object canvas select textarea button".split())
@@ -45,7 +52,7 @@ _FURNITURE_WORDS = frozenset(
     banner ad ads advert adverts advertisement advertising sponsor sponsored promo newsletter subscribe signup login
     comment comments reply replies respond disqus""".split()
 )
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -106,7 +113,8 @@ class _LineParser(HTMLParser):
                 break
 
     def _classify(self, element: _Element, attributes: dict[str, str]) -> None:
-        names = {word.lower() for word in _NAME_WORD.findall(f"{element.style} {attributes.get('id', '')}")}
+        words = _NAME_WORD.findall(f"{element.style} {attributes.get('id', '')}")
+        names = {word.lower().rstrip(string.digits) for word in words}
         in_content = self._open["article"] or self._open["main"]
         certain = element.tag in _FURNITURE or attributes.get("role") in _FURNITURE_ROLES
         page_header = not in_content and (element.tag == "header" or "header" in names)
@@ -201,22 +209,34 @@ def _outside_furniture(page: _LineParser, chars: np.ndarray) -> np.ndarray:
 
 def _region(line: _Line) -> tuple:
     """A line's article, or else its box together with the sibling boxes that look the same."""
-    box = line.block.box
-    return (line.block.article,) if line.block.article else (box.parent, box.tag, box.style)
+    block, box = line.block, line.block.box
+    # The unnamed parts of the page itself have nothing in common.
+    if block.article or box.tag in _PAGE or box.tag == "td" or (box.parent.tag in _PAGE and not box.style):
+        return (block.article or box,)
+    return box.parent, box.tag, box.style, block is box
+
+
+def _best_region(lines: list[_Line], content: np.ndarray, titles: list[int]) -> tuple:
+    """The one with most content. But one with a title wins over comments and teasers, which can be longer."""
+    weights = Counter()
+    for line in (lines[number] for number in content):
+        weights[_region(line)] += line.unlinked_chars * (line.block.tag not in _HEADINGS)
+    enough = max(weights.values()) * _MIN_TITLED_SHARE
+    titled = {_region(lines[n]) for n in titles if lines[n].block.article or weights[_region(lines[n])] > enough}
+    return max(weights, key=lambda region: (region in titled, weights[region]))
 
 
 def _article_lines(lines: list[_Line], eligible: np.ndarray, content: np.ndarray) -> list[_Line]:
     """The content lines of the best region, with what lies between them, the region's other prose and its title."""
-    weights = Counter()
-    for number in content:
-        weights[_region(lines[number])] += lines[number].unlinked_chars
     titles = [number for number in np.flatnonzero(eligible) if lines[number].block.tag == "h1"]
-    # A marked article with a title wins over comments and teasers, which can be longer than it is.
-    titled = {(lines[number].block.article,) for number in titles}
-    best = max(weights, key=lambda region: (region in titled, weights[region]))
+    content = np.union1d(content, [number for number in titles if lines[number].block.article]).astype(int)
+    best = _best_region(lines, content, titles)
     core = [number for number in content if _region(lines[number]) == best]
     containers = {lines[number].block.article or lines[number].block.box for number in core}
-    whole_page = any(container.tag in ("", "html", "body") for container in containers)
+    if len(containers) > 1 and best[-1] is True:
+        # These boxes are themselves the paragraphs.
+        containers = {best[0]}
+    whole_page = any(container.tag in _PAGE for container in containers)
 
     def belongs(number: int) -> bool:
         line, amid = lines[number], core[0] <= number <= core[-1]
@@ -224,7 +244,7 @@ def _article_lines(lines: list[_Line], eligible: np.ndarray, content: np.ndarray
             return True
         if 2 * line.unlinked_chars < len(line.text):
             return amid and line.block.tag in _PROSE
-        return line.block.tag in _PROSE or amid or not whole_page
+        return amid or not whole_page or line.block.tag in _PROSE and line.block.tag != "td"
 
     first, end = min(box.first_line for box in containers), max(box.end_line for box in containers)
     kept = [number for number in range(first, end) if eligible[number] and belongs(number)]
@@ -242,7 +262,7 @@ def main_text(html: str) -> str:
         return ""
     chars = np.array([line.unlinked_chars for line in page.lines])
     eligible = _outside_furniture(page, chars)
-    ratios = eligible * chars / np.maximum([line.tags for line in page.lines], 1)
+    ratios = eligible * np.minimum(chars / np.maximum([line.tags for line in page.lines], 1), FULL_RATIO)
     content = np.flatnonzero(upper_cluster(np.sqrt(smoothed(ratios))) & (ratios > 0))
     return "\n\n".join(line.text for line in _article_lines(page.lines, eligible, content)) if len(content) else ""
 
