@@ -13,7 +13,9 @@ from tests.llm.corpus import documents, with_clashing_columns
 from tillhouse.llm import bpe, tokens
 
 AWKWARD = [" ", " ", "\n", "\r", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\u1680", "\u200b", "\0", "'", "'s"]
-AWKWARD += ["'ll", "a", "aaa", "The", "é", "e\u0301", "語", "あ", "🙂", "7", "²", "!", "...", "<|endoftext|>", "<|"]
+AWKWARD += ["'ll", "a", "aaa", "The", "é", "e\u0301", "語", "あ", "🙂", "7", "²", "!", ",", "...", "<|endoftext|>", "<|"]
+# A digit and a letter that only the newest Unicode versions know.
+AWKWARD += ["\U00011de0", "\U000323b0"]
 
 
 @pytest.fixture(scope="module")

@@ -12,6 +12,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from tillhouse.llm.arrays import as_binary, bytes_of
 from tillhouse.llm.texts import per_block, text_of, with_fields
@@ -44,6 +45,7 @@ class ByteBpe:
         self._special_ids = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         longest_first = "|".join(map(regex.escape, sorted(self._special_ids, key=len, reverse=True)))
         self._special, self._split = regex.compile(f"({longest_first or '(?!)'})"), regex.compile(SPLIT_PATTERN)
+        self._exact_split = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
 
         strings = {number: bytes(map(alphabet.get, token)) for token, number in ids.items()}
         strings |= {number: token.encode() for token, number in self._special_ids.items()}
@@ -77,6 +79,12 @@ class ByteBpe:
                 heappush(queue, (rank, at))
         return [symbol for symbol in symbols if symbol != _NO_SYMBOL]
 
+    def _pieces(self, text: str) -> list[str]:
+        if text.lstrip().isprintable():
+            return self._split.findall(text)
+        # Regex engines disagree about recently assigned characters, so the one that defines the format decides.
+        return [piece for piece, _ in self._exact_split.pre_tokenize_str(text)]
+
     def encode(self, text: str) -> list[int]:
         """The ids of a text, in which a special token's string stands for that token."""
         ids = []
@@ -84,7 +92,7 @@ class ByteBpe:
             if part in self._special_ids:
                 ids.append(self._special_ids[part])
             else:
-                for piece in self._split.findall(part):
+                for piece in self._pieces(part):
                     ids += self.merge(piece.encode())
         return ids
 
