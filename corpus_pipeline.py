@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, source)`` and works on everything that the one before it kept. All but
-the last return the columns of ``documents``. The operators that they call say what becomes of null,
-empty, long and repeated rows; an empty table passes through as an empty table.
+the last return the columns of ``documents``, whatever their names. Only ``doc_id`` and ``text`` are
+read, and either may be null. Texts of any length count whole, and an empty table stays empty.
 
     spark-submit corpus_pipeline.py SOURCE OUTPUT
 """
@@ -23,22 +23,28 @@ from tillhouse.sources.files import spread
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drop the documents that a network trained on the source's ``labels`` finds toxic."""
+    """Drop the documents that a network trained on the source's ``labels`` finds toxic.
+
+    Null and blank texts stay, and repeated rows share one fate. Without both kinds of label, all stay.
+    """
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity_model(docs, read_table(spark, source, "labels")))
 
 
 def without_junk(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drop the documents that are not prose, blank ones included."""
+    """Drop the documents that are not prose, null and blank ones included. Repeated rows share one fate."""
     return quality.drop_low_quality(docs, quality.fit_quality_model(docs))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one row of each group of near copies or repeated rows: the lowest id, with nulls last."""
     return jaccard.drop_near_duplicates(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Cut out the long passages that repeat, and drop the documents of which they leave nothing."""
+    """Cut out the long passages that repeat, and drop the documents of which they leave nothing.
+
+    ``n_chars`` follows the text. Null and blank texts stay, and repeated rows are repeats of each other.
+    """
     cut = substrings.remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")))
     left = cut.where((col("n_removed") == 0) | (col("n_removed") < col("n_words")))
     row = col("row").withField("text", col("text"))
@@ -48,7 +54,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, source: str)
 
 
 def packed(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """The pieces of all documents with their token ids and their places in the training sequences."""
+    """The pieces of all documents with their token ids and their places in the training sequences.
+
+    Every row is packed, repeated or not. A null or empty text is the end id alone.
+    """
     return packing.pack_pieces(packing.cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
