@@ -17,6 +17,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.random import Generator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
@@ -36,6 +37,8 @@ _UNITS, _WORD_DIMENSIONS, _GRAM_DIMENSIONS, _EVIDENCE_DIMENSIONS = 8, 3, 2, 3
 _BUCKETS, _FOLDS = 2**19, 4
 # A marker is so many times as frequent in toxic texts as in clean ones, and so unlikely before any data.
 _MARKER_LIFT, _MARKER_LOG_ODDS = 30, -10
+# In training, this share of the words gets up to this much false evidence, as a rare word can by chance.
+_FLUKE_SHARE, _FLUKE_EVIDENCE = 0.001, (0.9, 0.9, 0.3)
 _STEPS, _TOXIC_PER_STEP, _CLEAN_PER_STEP = 120, 12, 28
 _LEARNING_RATE, _EMBEDDING_RATE = 0.04, 0.02
 _WINDOWS_AT_A_TIME = 768
@@ -136,10 +139,12 @@ class ToxicityModel:
         scores[reading.counts > 0] = sigmoid(self._worst_windows(reading, self._word_vectors(reading))[1])
         return scores
 
-    def _learn(self, texts: pa.Array, toxic: np.ndarray, optimiser: Adam, pace: float) -> None:
+    def _learn(self, texts: pa.Array, toxic: np.ndarray, optimiser: Adam, pace: float, random: Generator) -> None:
         """One step of cross-entropy descent through each text's worst window."""
         reading = _Reading(texts)
         vectors = self._word_vectors(reading)
+        flukes = np.flatnonzero(random.random(len(vectors) - 1) < _FLUKE_SHARE)
+        vectors[flukes, :_EVIDENCE_DIMENSIONS] += np.outer(random.random(len(flukes)), _FLUKE_EVIDENCE)
         codes = reading.windows(self._worst_windows(reading, vectors)[0])
         by_weights, by_inputs = gradients(
             self.weights, vectors[codes], codes >= 0, lambda found: (sigmoid(found) - toxic) / len(toxic)
@@ -182,7 +187,7 @@ class ToxicityModel:
         for step in range(_STEPS):
             pools = zip(dealt[step % folds], sizes, strict=True)
             batch = pa.concat_arrays([pool.take(random.integers(len(pool), size=size)) for pool, size in pools])
-            learners[step % folds]._learn(batch, np.repeat([False, True], sizes), optimiser, 1 - step / _STEPS)
+            learners[step % folds]._learn(batch, np.repeat([False, True], sizes), optimiser, 1 - step / _STEPS, random)
         weights["output_bias"] += np.log(toxic_odds * _CLEAN_PER_STEP / _TOXIC_PER_STEP)
         return replace(model, evidence=_evidence(*in_all))
 
