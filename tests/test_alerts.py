@@ -73,8 +73,8 @@ def test_every_tick_agrees_with_the_watchdog_run_at_that_moment():
     orders = table("food_orders", rows)
     events = table("feed_events", [event("polling", "", received_at=ticks[1] - timedelta(seconds=30))])
 
-    activity = alert_ticks.condensed(alert_ticks.happenings(orders, events))
-    status = alert_ticks.status_per_tick(activity, midnight, CLOCK)
+    activity, heard = alert_ticks.activity(orders, midnight, CLOCK), alert_ticks.heartbeats(events, midnight)
+    status = alert_ticks.status(alert_ticks.measures_per_tick(activity, heard, midnight, CLOCK))
     by_tick = keyed(status, "tick", "today_orders last_hour silent_minutes fired_rules overall")
     for tick in ticks:
         rules = {row["rule"]: row for row in records(alerts.group_alerts(orders, events, Clock(tick)))}

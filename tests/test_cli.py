@@ -17,7 +17,7 @@ def arguments_of(command: str) -> dict:
 
 def test_every_job_can_be_called_with_only_its_folders():
     for name, job in JOBS.items():
-        folders = "--source in" + " --landing new --log raw" * (name == "raw_event_log")
+        folders = "--source in" + " --landing new --log raw" * (name.startswith("raw_"))
         inspect.signature(job).bind(None, **arguments_of(f"{name} {folders}"))
 
 

@@ -24,7 +24,7 @@ _FILE_SIZE_MARGIN = 64
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are few enough for every executor, by the size of their files or else of their values."""
     file_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if file_bytes * _FILE_SIZE_MARGIN < MAX_BROADCAST_BYTES:
+    if rows.inputFiles() and file_bytes * _FILE_SIZE_MARGIN < MAX_BROADCAST_BYTES:
         return True
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
     (size,) = rows.select(row_bytes.alias("size")).agg(F.zeroifnull(F.sum("size"))).first()
