@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import os
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import cached_property
 from heapq import heappop, heappush
 from itertools import chain
@@ -128,11 +128,17 @@ def cut_into_pieces(
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
+def _plan_table(beside: DataFrame, rows: Iterable[tuple], names: list[str]) -> DataFrame:
+    """Whole numbers from the plan, for broadcast. Unlike a list, an Arrow table needs no Python workers to be read."""
+    columns = np.array(list(rows), np.int64).reshape(-1, len(names)).T
+    return F.broadcast(beside.sparkSession.createDataFrame(pa.table(list(columns), names)))
+
+
 def _with_rank(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Number the pieces of each length from 0. A length is split into lanes in proportion to its count."""
     total = sum(histogram.values())
     lanes = [(length, -(-count * RANK_LANES // max(total, 16 * RANK_LANES))) for length, count in histogram.items()]
-    dealt = pieces.join(F.broadcast(pieces.sparkSession.createDataFrame(lanes, "length long, lanes long")), "length")
+    dealt = pieces.join(_plan_table(pieces, lanes, ["length", "lanes"]), "length")
     dealt = dealt.withColumn("lane", F.pmod(F.xxhash64("serial"), "lanes"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - col("count")
     # At most one row per lane and one more per length.
@@ -147,18 +153,16 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
     Only ``length`` is read, and must be from 1 to ``max_tokens``; other columns pass through. Pieces of
     equal length are interchangeable, and are placed in the order of a number that staging fixes.
     """
-    spark, serial = pieces.sparkSession, unused_name(pieces, "_serial")
+    serial = unused_name(pieces, "_serial")
     pieces = staged(pieces.drop("sequence_id", "offset").withColumn(serial, F.monotonically_increasing_id()))
     fitting = F.when(col("length").between(1, max_tokens), col("length"))
     histogram = dict(pieces.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"every length must be from 1 to {max_tokens}")
-    slots = spark.createDataFrame(
-        list(_slots(shortest_pack_first(histogram, max_tokens))),
-        "length long, first_rank long, last_rank long, each long, first_sequence long, first_offset long",
-    )
+    names = ["length", "first_rank", "last_rank", "each", "first_sequence", "first_offset"]
+    slots = _plan_table(pieces, _slots(shortest_pack_first(histogram, max_tokens)), names)
     ranked = _with_rank(pieces.select(F.struct("*").alias("piece"), "length", col(serial).alias("serial")), histogram)
-    placed = ranked.join(F.broadcast(slots), "length").where(col("rank").between(col("first_rank"), col("last_rank")))
+    placed = ranked.join(slots, "length").where(col("rank").between(col("first_rank"), col("last_rank")))
     return placed.select(
         "piece.*",
         F.expr("first_sequence + (rank - first_rank) div each").alias("sequence_id"),

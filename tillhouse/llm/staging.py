@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,13 @@ from tillhouse.sources.files import scratch_folder, temporary_folder
 
 Stage = Callable[[DataFrame], DataFrame]
 
+_WHILE_STAGING = {
+    # Once the table is written, the shuffle files behind it only take up the executors' disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # On its way to Python a batch is held several times over, all of it outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
+}
+
 
 def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet and read them back. Without a ``folder`` they stay until the application ends.
@@ -23,8 +30,9 @@ def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{folder or scratch_folder(spark)}/{uuid.uuid4().hex}"
-    # Once the table is written, the shuffle files behind it only take up the executors' disks.
-    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with ExitStack() as held:
+        for name, value in _WHILE_STAGING.items():
+            held.enter_context(setting(spark, name, value))
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import offsets_of, owners, ranges, runs
 
 # Array code needs some dozens of bytes per byte of text, so it takes this much text at a time.
-BLOCK_BYTES = 2 * 2**20
+BLOCK_BYTES = 2**20
 
 
 def text_of(name: str) -> Column:
