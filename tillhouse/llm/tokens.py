@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -32,7 +33,7 @@ def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
         not splitter.get("use_regex", True),
         *map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"]),
         *(token.get(name) for token in definition["added_tokens"] for name in ("lstrip", "rstrip", "single_word")),
-        *(any(map(str.isspace, token["content"])) for token in definition["added_tokens"]),
+        *(re.search(r"[\s.,]", token["content"]) for token in definition["added_tokens"]),
     ]
     if (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel") or any(options):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
@@ -46,11 +47,12 @@ def packed_ids(ids: pa.Array) -> pa.Array:
 
 
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places that no token spans: where a text begins, or white space follows something else."""
+    """Places that no token spans: a text's start, white space after anything else, and a stop or comma after a-z."""
     blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     # In UTF-8, all other white space has two bytes led by C2, or three led by E1, E2 or E3.
     after_blank = np.roll(blank, 1) | np.roll(data == 0xC2, 2) | np.roll((data >= 0xE1) & (data <= 0xE3), 3)
-    starts = blank & ~after_blank
+    after_letter = np.roll((data >= ord("a")) & (data <= ord("z")), 1)
+    starts = (blank & ~after_blank) | (after_letter & ((data == ord(".")) | (data == ord(","))))
     starts[offsets[offsets < len(data)]] = True
     return np.flatnonzero(starts)
 
