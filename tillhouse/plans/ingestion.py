@@ -324,8 +324,9 @@ def nightly_refresh(
         snapshots = _with_early_history(commit, load.screen(landed), clock)
         _log_addresses(commit, snapshots)
         loaded = snapshots.where(recent_or_live)
-        changes = load.with_customers(loaded, load.write_items(loaded, load.match(loaded)))
-        load.reclassify_orders(changes, commit.written("logged_addresses"), brand_sites)
+        changes = load.write_items(loaded, load.match(loaded))
+        contacted = load.write_customers(loaded, changes)
+        load.reclassify_orders(changes, contacted, commit.written("logged_addresses"), brand_sites)
 
         merged_settings.result()
         refreshed = map(commit.written, ("food_orders", "order_items", "shop_settings"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import Future
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,7 +84,7 @@ class Load:
     """One load of ``feeds`` into the fact tables, which writes only the rows that differ from the stored ones.
 
     ``screen`` parses the events, ``match`` reduces them to one digest per order, ``write_items`` writes
-    the items and add-ons, ``with_customers`` the customers, and ``upsert_orders`` or ``reclassify_orders``
+    the items and add-ons, ``write_customers`` the customers, and ``upsert_orders`` or ``reclassify_orders``
     the orders. A replay ``FROM_LOG`` starts from empty tables instead of the stored ones.
 
     A load that is given only new events must name its ``memory``: the table in which it keeps the
@@ -150,22 +151,27 @@ class Load:
         commit.replace("load_report", order_merge.load_report(changes, snapshots))
         return changes
 
-    def with_customers(self, snapshots: DataFrame, changes: DataFrame) -> DataFrame:
-        """Write the customers, and give the changes their ids."""
+    def write_customers(self, snapshots: DataFrame, changes: DataFrame) -> Future[DataFrame]:
+        """Start writing the customers. The result has the ids of those contacted."""
         contacts = customer_merge.contacts(snapshots, changes.where("is_new"))
-        contacted = merge_contacts(self._commit, contacts, self._highest_ids.result().customer_id, self._from_scratch)
-        return customer_merge.with_customer_ids(changes, contacted)
+        highest_id = self._highest_ids.result().customer_id
+        return self._commit.meanwhile(merge_contacts, self._commit, contacts, highest_id, self._from_scratch)
 
-    def upsert_orders(self, changes: DataFrame, brand_sites: Mapping[str, str] | None = None) -> None:
+    def upsert_orders(
+        self, changes: DataFrame, customers: Future[DataFrame], brand_sites: Mapping[str, str] | None = None
+    ) -> None:
         """Classify the changed orders and write those that differ. ``brand_sites`` fills their missing sites."""
         stores, rules = self._tables.read("stores", "lookup_rules")
         name = F.explode(F.coalesce("items.item_name", "stored.items.item_name")).alias("item_name")
         brands = enrichment.best_per_order(enrichment.branded(changes.select("order_id", name), rules))
         orders = enrichment.classify(changes, brands, stores, rules, brand_sites)
+        orders = customer_merge.with_customer_ids(orders, customers.result())
         columns = [column for column in self._orders.columns if column in orders.columns]
         self._put("food_orders", orders.where(_differs(columns)).select(columns))
 
-    def reclassify_orders(self, changes: DataFrame, addresses: DataFrame, brand_sites: Mapping[str, str]) -> None:
+    def reclassify_orders(
+        self, changes: DataFrame, customers: Future[DataFrame], addresses: DataFrame, brand_sites: Mapping[str, str]
+    ) -> None:
         """Give all orders their newest ``addresses``, classify them by the current rules, and write those that differ.
 
         All joins of orders share one shuffle on ``order_id``. For that, addresses find their id
@@ -173,6 +179,7 @@ class Load:
         Catalyst would move an anti join below the union.
         """
         brands = brands_over_history(self._commit, self._commit.written("order_items"))
+        changes = customer_merge.with_customer_ids(changes, customers.result())
         unstored = changes.where(F.isnull("stored"))
         ids = stacked(*(rows.select(*ORDER_KEY, "order_id") for rows in (self._orders, unstored)))
         addresses = addresses.join(ids, ORDER_KEY).select("order_id", "address")
@@ -195,7 +202,8 @@ class Load:
     def run(self, snapshots: DataFrame, brand_sites: Mapping[str, str] | None = None) -> DataFrame:
         """All steps after ``screen``. Returns what ``match`` found."""
         matched = self.match(snapshots)
-        self.upsert_orders(self.with_customers(snapshots, self.write_items(snapshots, matched)), brand_sites)
+        changes = self.write_items(snapshots, matched)
+        self.upsert_orders(changes, self.write_customers(snapshots, changes), brand_sites)
         return matched
 
     def _put(self, name: str, rows: DataFrame, cleared: DataFrame | None = None) -> None:
