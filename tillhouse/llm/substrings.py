@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
@@ -26,10 +26,23 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # An anchor, with the consecutive windows that choose it.
 _ANCHOR = np.dtype([*OCCURRENCE, ("position", "<i4"), ("windows", "<i4")])
+_BITMAP_CELLS = 2**19
 _SPANS = "array<struct<start: long, length: long>>"
 _RESULT = f"text string, n_words long, n_removed long, removed {_SPANS}"
 
 
+def _sifted(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among the ``wanted`` ones, and the rest, whose texts need no shuffle.
+
+    The test is a bitmap of fixed size. Where a hundred million keys are wanted, nearly every row passes it.
+    """
+    cell, bits = unused_name(rows, "_cell"), unused_name(rows, "_bits")
+    place, bit = F.pmod(F.xxhash64(key), _BITMAP_CELLS), F.expr(f"shiftleft(1L, hash(`{key}`))")
+    bitmap = F.broadcast(wanted.groupBy(place.alias(cell)).agg(F.bit_or(bit).alias(bits)))
+    tested, passes = rows.withColumn(cell, place).join(bitmap, cell, "left"), F.zeroifnull(bits).bitwiseAND(bit) != 0
+    return tested.where(passes).drop(cell, bits), tested.where(~passes).drop(cell, bits)
+
+
 def _spans(texts: np.ndarray, starts: np.ndarray, lengths: np.ndarray, rows: int) -> pa.Array:
     spans = pa.StructArray.from_arrays([starts.astype(np.int64), lengths.astype(np.int64)], ["start", "length"])
     return as_lists(spans, np.bincount(texts, minlength=rows))
@@ -65,13 +78,15 @@ def _suspect_passages(texts: DataFrame, window: int, stage: Stage) -> DataFrame:
     extract, finish = partial(_anchors, window=window, phrase=phrase), partial(_suspect_spans, window=window)
     bytes_per_anchor = 3 * (window - phrase + 2)
     suspects = map_recurring(texts, _ANCHOR, bytes_per_anchor, extract, finish, f"row_key binary, spans {_SPANS}")
+    suspects = stage(suspects.dropDuplicates(["row_key"]))
+    candidates, _ = _sifted(texts, "row_key", suspects)
 
-    def passage(span):
+    def passage(span: Column) -> Column:
         text = F.array_join(F.slice("all_words", span["start"] + 1, span["length"]), " ")
         return F.struct(span["start"].alias("start"), span["length"].alias("words"), text.alias("text"))
 
     return (
-        texts.join(stage(suspects.dropDuplicates(["row_key"])), "row_key")
+        candidates.join(suspects, "row_key")
         # A generator, unlike a projection, is not folded into the lambda and so runs once per text.
         .select("row_key", "spans", F.explode(F.array(F.regexp_extract_all("text", F.lit(WORD), 0))).alias("all_words"))
         .select("row_key", F.inline(F.transform("spans", passage)))
@@ -138,6 +153,7 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     texts = documents.select(row_key().alias("row_key"), text_of("text").alias("text"))
     key, starts, present = (unused_name(documents, name) for name in ("_row_key", "_starts", "_present"))
     windows = _windows_by_document(texts, min_words).toDF(key, starts)
-    marked = documents.withColumns({key: row_key(), present: col("text").isNotNull()}).join(windows, key, "left")
+    touched, others = _sifted(documents.withColumns({key: row_key(), present: col("text").isNotNull()}), key, windows)
+    marked = touched.join(windows, key, "left").unionByName(others, allowMissingColumns=True)
     cut = with_fields(marked, per_block(partial(_cut, window=min_words), _RESULT, text_of("text"), col(starts)))
     return cut.withColumn("text", F.when(col(present), col("text"))).drop(key, starts, present)
