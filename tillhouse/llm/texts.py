@@ -45,6 +45,9 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Slices of about ``block_bytes``. A text is never cut, so a block is longer by at most one text."""
+    # A worker serves task after task, and its allocators would each hold on to the most they ever needed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     begins = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     for start, size in zip(*runs(begins // block_bytes), strict=True):
         yield slice(start, start + size)
