@@ -43,6 +43,15 @@ def test_a_crowd_split_into_tiles_has_each_link_counted_once(spark, monkeypatch)
     assert bag(result) == Counter((n, links, lowest, n == lowest) for n, (links, lowest) in enumerate(groups))
 
 
+def test_a_tight_crowd_is_counted_without_any_tile(spark, monkeypatch):
+    monkeypatch.setattr(linking, "CHUNK_CLASSES", 25)
+    monkeypatch.setattr(linking, "_summarize_tile", None)
+    chance = np.random.default_rng(2)
+    vectors = chance.standard_normal(32) + 0.02 * chance.standard_normal((500, 32))
+    result = near_duplicate_vectors(table(spark, enumerate(vectors.tolist())))
+    assert bag(result, "n_links", "component_id") == {(499, 0): 500}
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e300, 2e300]), (None, [1e-300, 2e-300]), (22, [1.0, 2.0, 0.0])]

@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from operator import add, mul
 
 import numpy as np
 import pyarrow as pa
@@ -95,11 +96,25 @@ def _check_tile(tile: pa.Table, wanted: np.ndarray, min_cosine: float) -> np.nda
     slots = tile["slots"].combine_chunks()
     led_here = np.zeros(buckets.shape, bool)
     led_here[slots.value_parent_indices().to_numpy(), slots.flatten().to_numpy()] = True
-    same = buckets[:, None] == buckets
-    candidates = wanted & same.any(axis=2) & np.take_along_axis(led_here, same.argmax(axis=2), axis=1)
+    # The pairs are symmetric, so the rows of one chunk against the columns of the other cover them all.
+    rows, columns = (np.flatnonzero(tile[side].to_numpy() == tile["low"].to_numpy()) for side in ("chunk", "partner"))
+    same = buckets[rows, None] == buckets[columns]
+    candidates = np.zeros_like(wanted)
+    candidates[np.ix_(rows, columns)] = same.any(axis=2) & np.take_along_axis(led_here[rows], same.argmax(axis=2), 1)
     matrix = _matrix(tile["vector"].combine_chunks())
     squares = np.square(matrix).sum(axis=1)
-    return candidates & (matrix @ matrix.T / np.sqrt(np.outer(squares, squares)) >= min_cosine)
+    return wanted & candidates & (matrix @ matrix.T / np.sqrt(np.outer(squares, squares)) >= min_cosine)
+
+
+def _is_close(own: Column, pivot: Column, min_cosine: float) -> Column:
+    """Whether two vectors are safely within half the allowed angle. Those of extreme lengths never count as such."""
+
+    def dot(first: Column, second: Column) -> Column:
+        return F.aggregate(F.zip_with(first["vector"], second["vector"], mul), F.lit(0.0), add)
+
+    squares = dot(own, own), dot(pivot, pivot)
+    cosine = F.when(F.least(*squares) > 1e-100, dot(own, pivot) / F.sqrt(mul(*squares)))
+    return cosine.between(math.sqrt((1 + min_cosine) / 2) + 1e-9, 2)
 
 
 def near_duplicate_vectors(
@@ -133,7 +148,8 @@ def near_duplicate_vectors(
         classes = stage(classes_of(rows, "vector").withColumns(hashed))
         entries = classes.select("node", "elements", F.posexplode("buckets").alias("slot", "key"))
         payloads = classes.select("node", "copies", "vector", "buckets")
-        links = find_links(payloads, entries, partial(_check_tile, min_cosine=min_cosine), stage)
+        compare, is_close = partial(_check_tile, min_cosine=min_cosine), partial(_is_close, min_cosine=min_cosine)
+        links = find_links(payloads, entries, compare, is_close, stage)
         groups = with_groups(rows.drop("vector"), classes, links, F.lit(True), stage)
         kept = F.coalesce(col("id") == col("component_id"), F.lit(False))
         return staged(groups.select(col("id").alias("vec_id"), "n_links", "component_id", kept.alias("kept")))

@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
@@ -155,6 +155,12 @@ def _join_tile(tile: pa.Table, wanted: np.ndarray, percent: int) -> np.ndarray:
     return linked
 
 
+def _is_close(own: Column, pivot: Column, percent: int) -> Column:
+    """Whether a set is within half the allowed Jaccard distance, which is a metric, of a pivot's shared shingles."""
+    common = F.size(F.array_intersect(own["shared"], pivot["shared"])).cast("long")
+    return 200 * common >= (100 + percent) * (own["size"] + F.size(pivot["shared"]) - common)
+
+
 def _grouped(documents: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be positive and min_percent from 1 to 100")
@@ -176,7 +182,8 @@ def _grouped(documents: DataFrame, shingle_words: int, min_percent: int) -> Data
         classes = stage(classes_of(sets, "size", "shared", "prefix_counts").withColumn("elements", n_shared))
         entries = classes.select("node", "elements", F.posexplode(prefix).alias("slot", "key")).dropna(subset="key")
         payloads = classes.select("node", "copies", "size", "shared")
-        links = find_links(payloads, entries, partial(_join_tile, percent=min_percent), stage)
+        compare, is_close = partial(_join_tile, percent=min_percent), partial(_is_close, percent=min_percent)
+        links = find_links(payloads, entries, compare, is_close, stage)
         cohesive = 100 * col("elements") >= min_percent * (2 * col("size") - col("elements"))
         rows = sets.select("id", "row_key", "size", "profile")
         return staged(with_groups(rows, classes, links, cohesive, stage).drop("profile"))

@@ -5,6 +5,10 @@ have the same lowest class, their *leader*, are handled together, so a class is
 leader rather than once per list. A leader with many classes has them dealt into chunks, and each
 pair of chunks is a *tile* that a task compares in bounded memory. A tile returns only each class's
 number of links and one edge that keeps its group connected.
+
+A crowd of near copies would still need a quadratic number of tiles. But classes within half the
+linking distance of one pivot all link with each other, by the triangle inequality. The links inside
+such a *clique* are counted without comparing anything, and only its pairs with outsiders are tiled.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
+from tillhouse.functions.columns import named
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.staging import Stage
 
@@ -24,6 +29,7 @@ from tillhouse.llm.staging import Stage
 CHUNK_CLASSES, CHUNK_ELEMENTS = 400, 400_000
 
 Compare = Callable[[pa.Table, np.ndarray], np.ndarray]
+IsClose = Callable[[Column, Column], Column]
 
 
 def _rank() -> Column:
@@ -53,40 +59,83 @@ def _lowest_reachable(linked: np.ndarray) -> np.ndarray:
 
 def _summarize_tile(tile: pa.Table, compare: Compare) -> pa.Table:
     tile = tile.sort_by("node")
-    wanted = tile["chunk"].to_numpy()[:, None] == tile["partner"].to_numpy()
-    np.fill_diagonal(wanted, False)
-    linked = compare(tile, wanted)
+    chunks, partners, cliques = (tile[name].to_numpy() for name in ("chunk", "partner", "clique"))
+    linked = compare(tile, (chunks[:, None] == partners) & (cliques[:, None] != cliques))
     linked = linked | linked.T
     nodes, roots = tile["node"].to_numpy(), _lowest_reachable(linked)
     links = linked @ tile["copies"].to_numpy()
     return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(roots >= 0)
 
 
-def find_links(payloads: DataFrame, entries: DataFrame, compare: Compare, stage: Stage) -> DataFrame:
-    """Compare the classes that share an index list; gives ``node``, ``root`` and ``links`` per class and tile.
+def _chunks(classes: Column, elements: Column) -> Column:
+    return F.least(F.ceil(F.greatest(classes / CHUNK_CLASSES, elements / CHUNK_ELEMENTS)), classes)
 
-    ``entries`` has a row per list ``key`` and ``node``, with the ``slot`` that the list has among
-    the node's and the node's size in ``elements``. ``payloads`` has ``node``, ``copies`` and whatever
-    ``compare`` reads. ``compare(tile, wanted)`` marks the links among the ``wanted`` pairs of the
-    tile's rows. So that no link counts twice, it must take a pair only if the first list that the two
-    share is in their ``slots``, the lists which this tile's leader leads.
-    """
+
+def _members(entries: DataFrame, stage: Stage) -> DataFrame:
+    """A row per ``leader`` and ``node`` in any of its lists, with the ``slots`` that those lists have in the node."""
     lists = entries.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     leaders = stage(lists.where(col("leader") < col("last")).drop("last"))
-    members = stage(
-        entries.join(leaders, "key").groupBy("leader", "node", "elements").agg(F.collect_list("slot").alias("slots"))
+    return entries.join(leaders, "key").groupBy("leader", "node", "elements").agg(F.collect_list("slot").alias("slots"))
+
+
+def _cliques(members: DataFrame, payloads: DataFrame, is_close: IsClose, stage: Stage) -> DataFrame:
+    """The nodes that are close to their pivot, the lowest of their crowded leaders, which names their ``clique``."""
+    chunks = _chunks(F.count("*"), F.sum("elements")).alias("chunks")
+    crowded = stage(members.groupBy("leader").agg(chunks).where("chunks > 1"))
+    pivots = members.join(crowded, "leader").groupBy("node").agg(F.min("leader").alias("clique"))
+    packed = payloads.select("node", F.struct("*"))
+    paired = stage(pivots).join(packed.toDF("node", "own"), "node").join(packed.toDF("clique", "pivot"), "clique")
+    return paired.where(is_close(col("own"), col("pivot"))).select("node", "clique", "own.copies")
+
+
+def _tiles(members: DataFrame, stage: Stage) -> DataFrame:
+    """Give each member its ``chunk`` and its number of ``partners``, the chunks from 0 that it has to meet.
+
+    A leader's largest clique gets the last chunks, which do not meet each other.
+    """
+    size = F.struct("classes", "elements", "clique")
+    main_classes, main_elements = F.zeroifnull("main.classes"), F.zeroifnull("main.elements")
+    layouts = stage(
+        members.groupBy("leader", "clique")
+        .agg(F.count("*").alias("classes"), F.sum("elements").alias("elements"))
+        .groupBy("leader")
+        .agg(*named(classes=F.sum("classes"), elements=F.sum("elements"), main=F.max(F.when(col("clique") >= 0, size))))
+        .withColumn("inner", _chunks(main_classes, main_elements))
+        .withColumn("outer", _chunks(col("classes") - main_classes, col("elements") - main_elements))
+        .where((col("inner") > 0) | (col("outer") > 1))
+        .select("leader", "main", "inner", "outer")
+    )
+    inner, outer, draw = F.zeroifnull("inner"), F.coalesce("outer", F.lit(1)), F.xxhash64("node")
+    is_inner = col("clique") == col("main.clique")
+    places = named(
+        chunk=F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)),
+        partners=F.when(is_inner, outer).otherwise(outer + inner),
+        clique=F.coalesce("clique", -1 - col("node")),
     )
-    needed = F.ceil(F.greatest(F.count("*") / CHUNK_CLASSES, F.sum("elements") / CHUNK_ELEMENTS))
-    crowded = stage(members.groupBy("leader").agg(F.least(needed, F.count("*")).alias("chunks")).where("chunks > 1"))
-    chunks = F.coalesce("chunks", F.lit(1))
+    return members.join(layouts, "leader", "left").select("leader", "node", "slots", *places).where("partners > 0")
+
+
+def find_links(payloads: DataFrame, entries: DataFrame, compare: Compare, is_close: IsClose, stage: Stage) -> DataFrame:
+    """Compare the classes that share an index list; gives rows of ``node``, a ``root`` of its group, and ``links``.
+
+    ``entries`` has a row per list ``key`` and ``node``, with the ``slot`` that the list has among
+    the node's and the node's size in ``elements``. ``payloads`` has ``node``, ``copies`` and whatever
+    the two functions read. ``is_close(payload, pivot)`` must imply half the linking distance or less.
+    ``compare(tile, wanted)`` marks the links among the ``wanted`` pairs of the tile's rows. So that no
+    link counts twice, it must take a pair only if the first list that the two share is in their ``slots``.
+    """
+    members = stage(_members(entries, stage))
+    cliques = stage(_cliques(members, payloads, is_close, stage))
+    totals = stage(cliques.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("rows")))
+    within_cliques = cliques.join(totals, "clique").select("node", "root", col("rows") - col("copies"))
     return stage(
-        members.join(crowded, "leader", "left")
+        _tiles(members.join(cliques, "node", "left"), stage)
         .join(payloads, "node")
-        .withColumn("chunk", F.pmod(F.xxhash64("node"), chunks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), chunks - 1)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), col("partners") - 1)))
         .withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
         .groupBy("leader", "low", "high")
         .applyInArrow(lambda tile: _summarize_tile(tile, compare), "node long, root long, links long")
+        .union(within_cliques)
     )
 
 
