@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 
 from tillhouse.llm.arrays import as_binary, bytes_of, offsets_of, ranges, runs
 
@@ -46,3 +47,10 @@ def unpack(parcels: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
         plane[:] = data[places]
         places += strides
     return records, sizes
+
+
+def by_group(parcels: DataFrame, groups: int) -> GroupedData:
+    """Group by ``group``, a number below ``groups``. They are of one size, so they are dealt in turn, not by hash."""
+    tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = parcels.withColumn("group", parcels["group"].cast("int"))
+    return numbered.repartitionById(max(min(groups, tasks), 1), numbered["group"]).groupBy("group")

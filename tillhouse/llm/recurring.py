@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import combined, runs
-from tillhouse.llm.parcels import addressed, pack, unpack
+from tillhouse.llm.parcels import addressed, by_group, pack, unpack
 from tillhouse.llm.texts import blocks
 
 # Every occurrence has these fields: the phrase's hash, its count, and the number of its text in the block.
 OCCURRENCE = [("key", "<u8"), ("count", "<i8"), ("text", "<i4")]
 KEYS_PER_GROUP = 600_000
+# Larger than other blocks, because a parcel holds only one block's keys and a key is merged only within one.
+_BLOCK_BYTES = 2 * 2**20
 
 Extract = Callable[[pa.RecordBatch], tuple[pa.RecordBatch, np.ndarray]]
 Finish = Callable[[pa.RecordBatch, np.ndarray], pa.Table]
@@ -85,14 +87,14 @@ def map_recurring(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], _BLOCK_BYTES):
                 yield from _send(batch["serial"][block.start].as_py(), *extract(batch[block]), groups)
 
     # The sort makes a task that is run again cut the same blocks, whatever order its rows come in.
     numbered = texts.sortWithinPartitions("row_key").withColumn("serial", F.monotonically_increasing_id())
+    sent = numbered.mapInArrow(send, "group long, block long, parcel binary, summary binary")
     return (
-        numbered.mapInArrow(send, "group long, block long, parcel binary, summary binary")
-        .groupBy("group")
+        by_group(sent, groups)
         .applyInArrow(lambda group: _count(group, dtype), "block long, parcel binary, summary binary")
         .groupBy("block")
         .applyInArrow(lambda block: finish(*_receive(block, dtype)), schema)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import combined, offsets_of, runs, sliding
-from tillhouse.llm.parcels import addressed, unpack
+from tillhouse.llm.parcels import addressed, by_group, unpack
 from tillhouse.llm.texts import Words, blocks, windows_within
 
 LEAVES_PER_GROUP = 250_000
@@ -188,7 +188,7 @@ def repeated_windows(passages: DataFrame, depth: int) -> DataFrame:
             yield pa.record_batch({name: found[name].copy() for name in ("passage", "position")})
 
     dealt = passages.mapInArrow(deal, "group long, parcel binary")
-    return dealt.groupBy("group").applyInArrow(grow, "passage long, position int")
+    return by_group(dealt, len(groups)).applyInArrow(grow, "passage long, position int")
 
 
 def _at_least(arrays: Iterator[np.ndarray], size: int) -> Iterator[list[np.ndarray]]:
