@@ -105,6 +105,25 @@ def test_a_redelivery_extends_its_horizon_across_batches_and_restarts(spark, sou
     assert Warehouse(spark, target)["payload_sightings"].where("copy.feed = 'polling'").count() == 1
 
 
+@pytest.mark.parametrize("trigger", [Trigger(max_bytes=2_000), Trigger(max_files=1)], ids=["bytes", "files"])
+def test_a_backlog_over_the_limit_is_sifted_in_order_of_arrival(spark, source, target, trigger):
+    copies = [event("polling", "same", minute) for minute in (0, 10, 30, 200, 210, 500)]
+    folder = source(feed_events=[copies[1], copies[5]])
+    land(folder, "feed_events", [copies[2], copies[4]])
+    land(folder, "feed_events", [copies[0], copies[3]])
+    passed = stream_dedup(spark, folder, target, trigger=trigger)
+    assert sorted(row.event_id for row in passed.collect()) == [copies[n]["event_id"] for n in (0, 3, 5)]
+    assert_as_stated(passed, "stream_dedup", folder)
+
+
+def test_a_redelivery_that_ends_a_batch_still_extends_its_horizon(spark, source, target):
+    first, second, third = (event("polling", "same", minute) for minute in (1, 2, 26.5))
+    folder = source(feed_events=[first, second])
+    stream_dedup(spark, folder, target, more_to_come=True)
+    land(folder, "feed_events", [third])
+    assert [row.event_id for row in stream_dedup(spark, folder, target).collect()] == [first["event_id"]]
+
+
 def test_alerts_tick_on_without_data_and_late_orders_correct_them(spark, source, target):
     history = [order(created_at=ago(weeks=week, minutes=minute)) for week in range(1, 5) for minute in range(0, 200, 9)]
     folder = source(food_orders=history, feed_events=[event("polling", "", received_at=ago(hours=2))])

@@ -1,11 +1,17 @@
 """Passing each payload on once, although overlapping polls deliver it again.
 
 A redelivery extends the horizon of its payload, which ``dropDuplicatesWithinWatermark`` does not
-do, so the state is a table of recent sightings instead.
+do, so the state is a table of recent sightings instead. That state needs events in order of arrival,
+which files need not be in. So a micro-batch takes all files that have landed, and the trigger's
+limit cuts it into ranges of arrival time.
 """
 
 from __future__ import annotations
 
+import math
+import sys
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,21 +25,41 @@ from tillhouse.streaming.runner import DRAIN, Trigger, maintain, table_stream
 _SIGHTINGS, _HELD = "payload_sightings", "held_events"
 
 
-def _pass_on(commit: Commit, batch: DataFrame, output: str, clock: Clock, more_to_come: bool) -> None:
-    """Append the batch's first deliveries to ``output`` and forget the sightings that have expired.
+def _ranges_needed(batch: DataFrame, folder: str, trigger: Trigger) -> int:
+    """How many times the files of a batch from ``folder`` fill the trigger's limit."""
+    if trigger.max_files is None and files.size_of(batch.sparkSession, folder) <= trigger.max_bytes:
+        return 1
+    count, size = batch.select("file").distinct().agg(F.count("*"), F.zeroifnull(F.sum("file.file_size"))).first()
+    return math.ceil(size / trigger.max_bytes if trigger.max_files is None else count / trigger.max_files)
+
+
+def _arrival_ranges(events: DataFrame, count: int, staging: str) -> list[DataFrame]:
+    """The events in up to ``count`` ranges of arrival time, oldest first. No instant is split between two."""
+    if count <= 1:
+        return [events]
+    spark, arrival = events.sparkSession, F.unix_micros("received_at")
+    (cuts,) = events.agg(F.approx_percentile(F.zeroifnull(arrival), [n / count for n in range(1, count)])).first()
+    number = F.size(F.filter(F.lit(cuts), lambda cut: cut < arrival))
+    files.add_parquet(events.withColumn("range", F.format_string("%010d", number)), staging, ["range"])
+    return [event_log.read_events(spark, f"{staging}/{name}") for name in files.partitions_in(spark, staging)]
+
+
+def _pass_on(commit: Commit, ranges: Sequence[DataFrame], output: str, clock: Clock, more_to_come: bool) -> None:
+    """Append each range's first deliveries to ``output`` and forget the sightings that have expired.
 
     While more is to come, those of the newest instant are held back: a copy with the same
     arrival time and a lower id may still follow in the next batch.
     """
-    held = commit.warehouse.find(_HELD)
-    events = files.spread(batch) if held is None else files.spread(batch).unionByName(held)
-    sifted = commit.stage(redelivery.sift(events, commit.warehouse.find(_SIGHTINGS)))
-    (newest,) = sifted.agg(F.zeroifnull(F.max("last_seen"))).first()
-    waits = F.lit(more_to_come) & F.isnotnull("passed.event_id") & (F.col("last_seen") == newest)
-    settled = sifted.where(~waits)
-    commit.replace(_HELD, redelivery.passed_events(sifted.where(waits)))
-    commit.replace(_SIGHTINGS, redelivery.live_sightings(settled, newest))
-    event_log.append_unlogged(redelivery.passed_events(settled), output, clock)
+    held, sightings = commit.warehouse.find(_HELD), commit.warehouse.find(_SIGHTINGS)
+    for events in map(files.spread, ranges):
+        sifted = commit.stage(redelivery.sift(events if held is None else events.unionByName(held), sightings))
+        (newest,) = sifted.agg(F.zeroifnull(F.max("last_seen"))).first()
+        waits = F.lit(more_to_come) & F.unix_micros("passed.received_at").eqNullSafe(newest)
+        settled = sifted.where(~waits)
+        held, sightings = redelivery.passed_events(sifted.where(waits)), redelivery.live_sightings(settled, newest)
+        event_log.append_unlogged(redelivery.passed_events(settled), output, clock)
+    commit.replace(_HELD, held)
+    commit.replace(_SIGHTINGS, sightings)
 
 
 def stream_dedup(
@@ -48,18 +74,23 @@ def stream_dedup(
 ) -> DataFrame:
     """Append events that are not redeliveries to ``<target>/passed_events``, and return that folder.
 
-    Files must land in order of arrival. Set ``more_to_come`` if a later run will continue the stream.
+    The files that are waiting may hold their events in any order. What was passed on is never taken
+    back, so a file that lands later must not hold events older than those already read.
+    Set ``more_to_come`` if a later run will continue the stream.
     """
     tables = Warehouse.for_job(spark, source, target)
     output = f"{tables.folder}/passed_events"
-    one_batch = trigger == DRAIN and files.size_of(spark, tables.delivered_path("feed_events")) <= trigger.max_bytes
+    landed = table_stream(tables, "feed_events", Trigger(max_bytes=sys.maxsize))
+    stream = landed.withColumn("file", F.struct("_metadata.file_path", "_metadata.file_size"))
 
     def apply(commit: Commit, batch: DataFrame) -> None:
-        _pass_on(commit, batch, output, clock, more_to_come or not one_batch)
+        count = _ranges_needed(batch, tables.delivered_path("feed_events"), trigger)
+        with files.temporary_folder(spark) as staging:
+            _pass_on(commit, _arrival_ranges(batch.drop("file"), count, staging), output, clock, True)
 
-    maintain(tables, "dedup", table_stream(tables, "feed_events", trigger), apply, checkpoint, trigger)
+    maintain(tables, "dedup", stream, apply, checkpoint, trigger)
     held = tables.find(_HELD)
     if not more_to_come and held is not None and not held.isEmpty():
         with tables.commit() as commit:
-            _pass_on(commit, files.empty_table(spark, schemas.TABLES["feed_events"]), output, clock, False)
+            _pass_on(commit, [files.empty_table(spark, schemas.TABLES["feed_events"])], output, clock, False)
     return event_log.read_log(spark, output).drop("store_id", "arrival_date")
