@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 from tests.llm.corpus import bag, with_clashing_columns
 from tillhouse.llm.queries import URL_RULES
 from tillhouse.llm.urls import Rule, judge_urls
@@ -49,5 +51,17 @@ def test_templates_carry_labels_over_to_unlabelled_urls(spark, monkeypatch):
     assert {row.url: (row.template, row.verdict) for row in judged.collect()} == expected
 
 
+@pytest.mark.parametrize("depth", [5, 2_000])
+def test_branches_are_told_apart_at_any_depth(spark, depth):
+    stem, slugs = "/x" * depth, [letter * 3 for letter in "ghijklmnop"]
+    rows = [(f"http://a.org{stem}/{branch}/{slug}", branch == "spam") for branch in ("spam", "news") for slug in slugs]
+    expected = {
+        f"http://a.org{stem}/spam/unseen": (f"{stem}/spam/*", "block"),
+        f"http://a.org{stem}/news/unseen": (f"{stem}/news/*", "allow"),
+    }
+    judged = judge_urls(table(spark, rows + [(url, None) for url in expected])).where("bad IS NULL")
+    assert {row.url: (row.template, row.verdict) for row in judged.collect()} == expected
+
+
 def test_an_empty_table(spark):
     assert judge_urls(table(spark, [])).collect() == []

@@ -1,6 +1,6 @@
 """Judging URLs by hand-written rules, and otherwise by a tree of path templates learnt for each host.
 
-The tree grows a level at a time for all hosts at once. Numbers and long hexadecimal ids in a segment
+The tree grows a fork at a time for all hosts at once. Numbers and long hexadecimal ids in a segment
 are generalised first. A branch then keeps its own name only if its share of bad URLs differs
 significantly from its siblings'; the others are merged into one wildcard, ``*``. A template's *purity*
 is its share of bad URLs among the labelled ones, smoothed towards its parent's.
@@ -25,10 +25,9 @@ BLOCK_PURITY = 0.6
 PRIOR_WEIGHT = 4
 # A branch keeps its name if it has so many URLs and lies so many standard errors from its siblings.
 MIN_BRANCH_URLS, MIN_Z_SCORE = 3, 2.5
-# The segments from this depth on are read as one.
-MAX_DEPTH = 6
 
 _COUNTS = ("urls", "labelled", "bad")
+_LEVEL = ["node", "depth"]
 
 
 class Rule(NamedTuple):
@@ -52,7 +51,7 @@ def path_of(url: Column) -> Column:
 def _shape_of(path: Column) -> Column:
     """A path's segments, with their variable parts generalised."""
     path = F.regexp_replace(path, r"(?<![\w-])(?=[a-fA-F-]*\d)(?=[\d-]*[a-fA-F])[\da-fA-F-]{16,}+(?!\w)", "{id}")
-    return F.split(F.btrim(F.regexp_replace(path, r"\d+", "{n}"), F.lit("/")), "/+", MAX_DEPTH)
+    return F.split(F.btrim(F.regexp_replace(path, r"\d+", "{n}"), F.lit("/")), "/+")
 
 
 def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
@@ -73,28 +72,46 @@ def _totals(prefix: str = "") -> list[Column]:
     return [F.sum(name).alias(prefix + name) for name in _COUNTS]
 
 
-def _with_purity(shapes: DataFrame, descending: Column, stage: Stage) -> DataFrame:
-    """Give each shape its template's counts and, if it moved to that template just now, its smoothed purity."""
-    nodes = stage(shapes.groupBy("host", "template").agg(*_totals("node_")))
-    shapes = look_up(shapes.drop(*nodes.columns[2:]), nodes, ["host", "template"], "shape")
-    purity = (col("node_bad") + PRIOR_WEIGHT * col("purity")) / (col("node_labelled") + PRIOR_WEIGHT)
-    return stage(shapes.withColumn("purity", F.when(descending, purity).otherwise(col("purity"))))
+def _smoothed(parent_purity: Column, node: Column) -> Column:
+    return (node["node_bad"] + PRIOR_WEIGHT * parent_purity) / (node["node_labelled"] + PRIOR_WEIGHT)
 
 
-def _descend(shapes: DataFrame, depth: int, stage: Stage) -> DataFrame:
-    """Extend each template by the shape's segment at this depth, or by the wildcard."""
-    shapes = shapes.withColumn("segment", F.get("shape", depth))
-    key = ["host", "template", "segment"]
-    branches = shapes.groupBy(*key, "node_urls", "node_labelled", "node_bad").agg(*_totals())
+def _steps_ahead(shapes: DataFrame, stage: Stage) -> DataFrame:
+    """A row per shape and remaining depth, with the ``step`` that it takes there unless its node forks earlier."""
+    depths = F.sequence("depth", "last_depth")
+    ahead = F.transform(depths, lambda depth: F.struct(depth.alias("depth"), F.get("shape", depth).alias("segment")))
+    shapes = shapes.withColumn("node", F.unhex(F.sha2(F.concat("host", "template"), 256)))
+    steps, key = shapes.select("id", "node", *_COUNTS, F.inline(ahead)), [*_LEVEL, "segment"]
+    parents = stage(steps.groupBy(*_LEVEL).agg(*_totals("node_")))
+    branches = look_up(steps.groupBy(*key).agg(*_totals()), parents, _LEVEL, "segment")
     # A two-proportion z-test of a branch against the rest of its parent, multiplied out.
     rate, share = F.try_divide("node_bad", "node_labelled"), F.try_divide("labelled", "node_labelled")
     surplus, variance = col("bad") - rate * col("labelled"), col("labelled") * rate * (1 - rate) * (1 - share)
     differs = (variance > 0) & (surplus**2 >= MIN_Z_SCORE**2 * variance)
     named = branches.where((col("urls") >= MIN_BRANCH_URLS) & (differs | (col("urls") == col("node_urls"))))
-    shapes = look_up(shapes, stage(named.select(*key, col("segment").alias("name"))), key, "shape")
+    steps = look_up(steps, stage(named.select(*key, col("segment").alias("name"))), key, "id")
     step = F.when(col("segment") != "", F.concat(F.lit("/"), F.coalesce("name", F.lit("*")))).otherwise("")
-    shapes = shapes.withColumn("template", F.concat("template", step)).drop("segment", "name")
-    return _with_purity(shapes, F.size("shape") >= depth, stage)
+    return steps.withColumn("step", step)
+
+
+def _descend(shapes: DataFrame, stage: Stage) -> DataFrame:
+    """Extend each template by segments or wildcards, up to and including the first depth at which its shapes part.
+
+    Until then a node only loses the paths that end, so all those depths can be tested at once.
+    """
+    steps, key = _steps_ahead(shapes, stage), [*_LEVEL, "step"]
+    children = stage(steps.groupBy(*key).agg(*_totals("node_"), (F.count("segment") > 0).alias("goes_on")))
+    ways = children.where("goes_on").groupBy(*_LEVEL).count()
+    forks = stage(ways.where(col("count") > 1).groupBy("node").agg(F.min("depth").alias("fork")))
+    steps = look_up(steps, forks, ["node"], "id").where(F.isnull("fork") | (col("depth") <= col("fork")))
+    taken = F.sort_array(F.collect_list(F.struct("depth", "step", "node_labelled", "node_bad")))
+    routes = look_up(steps, children, key, "id").groupBy("id").agg(taken.alias("route"))
+    moved = {
+        "template": F.concat("template", F.array_join("route.step", "")),
+        "purity": F.aggregate("route", "purity", _smoothed),
+        "depth": col("depth") + F.size("route"),
+    }
+    return stage(shapes.join(routes, "id").withColumns(moved).drop("route"))
 
 
 def learn_templates(urls: DataFrame) -> DataFrame:
@@ -102,14 +119,23 @@ def learn_templates(urls: DataFrame) -> DataFrame:
     url, bad = text_of("url"), col("bad").cast("boolean")
     counts = [F.count("*").alias("urls"), F.count(bad).alias("labelled"), F.count_if(bad).alias("bad")]
     with workspace(urls.sparkSession) as stage:
-        shapes = stage(urls.groupBy(host_of(url).alias("host"), _shape_of(path_of(url)).alias("shape")).agg(*counts))
+        shapes = urls.groupBy(host_of(url).alias("host"), _shape_of(path_of(url)).alias("shape")).agg(*counts)
+        shapes = stage(shapes.withColumn("id", F.monotonically_increasing_id()))
         depths, rate = shapes.agg(F.max(F.size("shape")), F.try_divide(F.sum("bad"), F.sum("labelled"))).first()
-        # However bad the crawl is, a host without labels gets the benefit of the doubt.
-        roots = shapes.withColumns({"template": F.lit(""), "purity": F.lit(min(rate or 0.0, 0.5))})
-        shapes = _with_purity(roots, F.lit(True), stage)
-        for depth in range(depths or 0):
-            shapes = _descend(shapes, depth, stage)
-        return staged(shapes.select("host", "shape", "template", "purity"))
+        root = {
+            "template": F.lit(""),
+            # However bad the crawl is, a host without labels gets the benefit of the doubt.
+            "purity": _smoothed(F.lit(min(rate or 0.0, 0.5)), F.struct("node_labelled", "node_bad")),
+            "depth": F.lit(0),
+            "last_depth": F.least(F.size("shape"), F.lit((depths or 0) - 1)),
+        }
+        hosts = stage(shapes.groupBy("host").agg(*_totals("node_")))
+        shapes = look_up(shapes, hosts, ["host"], "id").withColumns(root).drop(*hosts.columns[1:])
+        learnt, at_end = shapes.limit(0), col("depth") > col("last_depth")
+        while not shapes.isEmpty():
+            shapes = _descend(shapes, stage)
+            learnt, shapes = learnt.unionByName(shapes.where(at_end)), shapes.where(~at_end)
+        return staged(learnt.select("host", "shape", "template", "purity"))
 
 
 def judge_urls(urls: DataFrame, rules: Sequence[Rule] = (), block_purity: float = BLOCK_PURITY) -> DataFrame:
