@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import UTC, date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import RULES, ago, keyed, money, order, records, rule, table
@@ -159,3 +160,18 @@ def test_mining_finds_names_of_any_shape_but_not_a_household_or_a_note():
     proposals = region_mining.propose_region_rules(orders, rules, until_pct=0)
     expected = {f"%{name.lower()}%": name for name in regions.values()} | {"%garden tulps%": "Garden Tulips"}
     assert keyed(proposals, "match_text", "maps_to") == expected
+
+
+@pytest.mark.parametrize("districts", [("East", "East", "North"), ("East", "West", "North")])
+def test_mining_keeps_long_names_whole_and_apart(districts):
+    # All names are made up.
+    stem = "Our Lady of the Seven Hills"
+    names = [f"{stem} Lower Meadow", f"{stem} Upper Orchard", "Old King Harold Memorial Park View Garden Court Estate"]
+    rows = [
+        order(order_type="delivery", address_text=f"{name} {number}", neighborhood=district, customer_id=None)
+        for name, district in zip(names, districts)
+        for number in range(1, 7)
+    ]
+    orders, rules = table("food_orders", rows), table("lookup_rules", RULES)
+    proposals = region_mining.propose_region_rules(orders, rules, until_pct=0)
+    assert keyed(proposals, "match_text", "maps_to") == {f"%{name.lower()}%": name for name in names}

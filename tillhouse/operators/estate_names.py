@@ -32,8 +32,8 @@ _MIN_LETTERS, _MIN_LETTERS_TO_RESPELL = 3, 5
 _MIN_OPENER_CONTEXTS = 3
 # It still belongs to the name before it if so many households write that, and all go on with this word.
 _HOUSEHOLDS_TO_BIND = 5
-# A longer name is known by its first words. A rule matches anywhere in a text, so it covers the whole name.
-_WORDS_THAT_IDENTIFY = 6
+# Passages of so many words tell which longer phrases can be names. This changes the cost, not the result.
+_PASSAGE_WORDS = 6
 
 
 def _tokens(text: Column | str) -> Column:
@@ -112,23 +112,52 @@ def _vocabulary(words: DataFrame) -> DataFrame:
     return checkpointed(vocabulary.join(_respellings(vocabulary), "word", "left").select("word", *traits))
 
 
-def _phrases(words: DataFrame) -> DataFrame:
-    """A row per place and run of words, as ``written`` and as ``estate``. No run goes on from a name into a note."""
+def _with_longest(words: DataFrame, width: int) -> DataFrame:
+    """Give each word of a run the number of words in the ``longest`` name that can end with it.
+
+    Beyond ``width`` words, every passage of that width must be written by enough households. And if the
+    last one always goes on with the same word, the longer phrase wins wherever this one occurs.
+    """
+    in_run = Window.partitionBy("address_text", "district", "run").orderBy("position")
+    passage = F.array_join(F.collect_list("spelling").over(in_run.rowsBetween(1 - width, 0)), " ")
+    words = checkpointed(words.withColumns({"passage": passage, "next": F.lead("spelling", 1, "").over(in_run)}))
+    traits = named(
+        shared=F.count_distinct(F.struct("district", "household")) >= MIN_HOUSEHOLDS,
+        goes_on=(F.min("next") == F.max("next")) & (F.min("next") != ""),
+    )
+    passages = checkpointed(words.groupBy("passage").agg(*traits).where("shared"))
+    last_unshared = F.max(F.when(F.isnull("shared"), col("position")).otherwise(-1)).over(in_run)
+    beyond = F.when(~col("goes_on"), col("position") - last_unshared - 1).otherwise(0)
+    return look_up(words, passages, ["passage"], spread_by="address_text").withColumn("longest", width + beyond)
+
+
+def _phrases(words: DataFrame, width: int) -> DataFrame:
+    """A row per place and run of words, as ``written`` and as ``estate``. No run goes on from a name into a note.
+
+    Of the runs of more than ``width`` words, those that cannot become a new name are left out.
+    """
     in_address = Window.partitionBy("address_text", "district").orderBy("position")
     breaks = (col("previous") == "") | (col("opens") & F.lag("may_end", 1, False).over(in_address))
-    word = F.struct("token", "spelling", "word_households", "run")
+    place = ["address_text", "district", "household", "covered"]
+    word = ["position", "token", "spelling", "word_households"]
+    runs = look_up(words, _vocabulary(words), ["word"], spread_by="address_text").select(
+        *place, *word, F.count_if(breaks).over(in_address).alias("run")
+    )
 
-    def phrase(_word: Column, last: Column) -> Column:
-        part = F.slice("ahead", 1, last + 1)
+    def phrase(part: Column) -> Column:
         written, estate = _bare(F.array_join(part["token"], "")), F.array_join(part["spelling"], " ")
-        return record(written=written, estate=estate, rarest=F.array_min(part["word_households"]))
+        rarest = F.array_min(part["word_households"])
+        return record(position=part[0]["position"], written=written, estate=estate, rarest=rarest)
+
+    def ending_with(last: Column, index: Column) -> Column:
+        lengths = F.sequence(F.lit(1), F.least(last["longest"], index + 1))
+        return F.transform(lengths, lambda length: phrase(F.slice("words", index + 2 - length, length)))
 
     return (
-        look_up(words, _vocabulary(words), ["word"], spread_by="address_text")
-        .withColumn("run", F.count_if(breaks).over(in_address))
-        .withColumn("ahead", F.collect_list(word).over(in_address.rowsBetween(0, _WORDS_THAT_IDENTIFY - 1)))
-        .withColumn("ahead", F.filter("ahead", lambda other: other["run"] == col("run")))
-        .select("address_text", "district", "household", "covered", "position", F.inline(F.transform("ahead", phrase)))
+        _with_longest(runs, width)
+        .groupBy(*place, "run")
+        .agg(F.sort_array(F.collect_list(F.struct(*word, "longest"))).alias("words"))
+        .select(*place, F.inline(F.flatten(F.transform("words", ending_with))))
         .where(F.length("estate") >= _MIN_LETTERS)
     )
 
@@ -138,7 +167,9 @@ def estates_named(places: DataFrame, known_regions: DataFrame) -> DataFrame:
 
     Of the names that start at one word, only the longest counts, so "Garden" does not beat "Garden Court".
     """
-    phrases, uncovered = checkpointed(_phrases(checkpointed(_words(places)))), ~col("covered")
+    # A known name counts even if only one household writes it.
+    (width,) = known_regions.agg(F.greatest(F.max(F.size(F.split("estate", " "))), F.lit(_PASSAGE_WORDS))).first()
+    phrases, uncovered = checkpointed(_phrases(checkpointed(_words(places)), width)), ~col("covered")
     known = known_regions.select("estate", F.lit(True).alias("is_known")).distinct()
     is_name = F.isnotnull("is_known") | (col("is_local") & uncovered & (col("households") >= MIN_HOUSEHOLDS))
     names = _reach(phrases, "estate").join(known, "estate", "left").where(is_name)
