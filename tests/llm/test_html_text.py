@@ -41,6 +41,24 @@ def test_the_article_and_nothing_else(layout):
     assert main_text(f"<html><head><title>Site</title><style>p{{}}</style></head><body>{LAYOUTS[layout]}") == TEXT
 
 
+@pytest.mark.parametrize("lead, body", [(FIRST, SECOND), (SECOND, FIRST)], ids=["long lead", "long body"])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main>{title}{lead}{body}</main><div class='z'><p>{other}</p></div>",
+        "<div>{links}</div><div>{title}{lead}<div class='ad'>{other}</div>{body}<div>Imprint</div></div>",
+        "{title}{lead}{body}<div class='y'>{links}</div><div class='z'><p>{other}</p></div>",
+        "<main><section>{title}{lead}</section><div>{links}</div><div><div>{body}</div></div></main>",
+        "<div>{title}{lead}</div><div class='columns'>{body}<aside>{other}</aside></div>",
+    ],
+    ids=["main", "wrapped", "flat", "nested", "columns"],
+)
+def test_an_article_in_differently_named_boxes_is_kept_whole(layout, lead, body):
+    boxes = {"lead": f"<div class='lead'><p>{lead}</div>", "body": f"<div class='body'><h2>Later</h2><p>{body}</div>"}
+    page = layout.format(title="<h1>Flood</h1>", links=LINKS, other=REMARK[:120], **boxes)
+    assert main_text(f"<html><body>{page}") == "\n\n".join(["Flood", lead, "Later", body])
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> Fish &amp;\n\t<b>ch</b>ips&#33;<br>See <a href='/'>this</a>.<br><br>&lt;p&gt;<!-- no -->"
     assert main_text(page) == "Fish & chips! See this.\n\n<p>"

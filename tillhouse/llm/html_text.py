@@ -3,6 +3,7 @@
 Parser events are gathered into lines, one per block of text. Each line's ratio of text to tags is
 smoothed with its neighbours', and clustering finds the threshold above which a line is content. The
 element that holds most of those lines is the article, whose short lines are then kept as well.
+So are the boxes of content that lie between it and its title, or continue it under the same parent.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import re
 import string
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -70,6 +72,7 @@ class _Element:
     first_line: int = 0
     end_line: int = 0
     holds_main: bool = False
+    in_main: bool = False
 
 
 @dataclass(slots=True)
@@ -151,6 +154,7 @@ class _LineParser(HTMLParser):
         element.box = element if tag in _LAYOUT else outer if outer.tag == "td" else outer.box
         element.article = outer.article or (element if tag == "article" else None)
         element.holds_main = tag == "main"
+        element.in_main = outer.in_main or tag == "main"
         self._classify(element, attributes)
         self._current = element
         self._open[tag] += 1
@@ -226,8 +230,61 @@ def _best_region(lines: list[_Line], content: np.ndarray, titles: list[int]) ->
     return max(weights, key=lambda region: (region in titled, weights[region]))
 
 
-def _article_lines(lines: list[_Line], eligible: np.ndarray, content: np.ndarray) -> list[_Line]:
-    """The content lines of the best region, with what lies between them, the region's other prose and its title."""
+def _parts(lines: list[_Line], start: int, stop: int) -> Iterator[tuple[_Element, range]]:
+    """The lines from ``start`` to ``stop``, divided among the outermost elements that lie wholly between."""
+
+    def inside(element: _Element | None) -> bool:
+        return element is not None and start <= element.first_line and element.end_line <= stop
+
+    number = start
+    while number < stop:
+        element = lines[number].block
+        while inside(element.parent):
+            element = element.parent
+        end = max(number + 1, element.end_line if inside(element) else 0)
+        yield element, range(number, end)
+        number = end
+
+
+def _is_link(line: _Line) -> bool:
+    return 2 * line.unlinked_chars < len(line.text)
+
+
+def _adjoining(
+    lines: list[_Line], parts: Iterable[tuple[_Element, range]], eligible: np.ndarray, content: set[int], enclosed: bool
+) -> list[int]:
+    """The lines of the parts that hold content, and of the short parts on the way to them.
+
+    Unless the parts are known to be ``enclosed`` by the article, a menu or an unnamed part of the page ends them.
+    """
+    kept, waiting = [], []
+    for element, span in parts:
+        numbers = [number for number in span if eligible[number] and not lines[number].block.article]
+        linked = 2 * sum(lines[n].unlinked_chars for n in numbers) < sum(len(lines[n].text) for n in numbers)
+        unnamed = not element.style and element.tag not in _HEADINGS and (element.parent or element).tag in _PAGE
+        if numbers and not enclosed and (unnamed or linked and len(numbers) > 1):
+            break
+        if not linked:
+            waiting += [n for n in numbers if not _is_link(lines[n]) or lines[n].block.tag in ("p", *_HEADINGS)]
+            if any(n in content and lines[n].block.tag not in _HEADINGS for n in numbers):
+                kept += waiting
+                waiting = []
+    return kept
+
+
+def _surroundings(box: _Element, eligible: np.ndarray, start: int, stop: int) -> _Element:
+    """A box's ``main``, or else the nearest element around it that holds more than just the given lines."""
+    before = np.concatenate([[0], np.cumsum(eligible)])
+    while box.parent and box.tag != "main":
+        holds_more = before[box.end_line] - before[box.first_line] > before[stop] - before[start]
+        if holds_more and box.first_line <= start and stop <= box.end_line and not box.in_main:
+            break
+        box = box.parent
+    return box
+
+
+def _article_lines(lines: list[_Line], eligible: np.ndarray, content: np.ndarray, ratios: np.ndarray) -> list[_Line]:
+    """The content lines of the best region, with what lies between them, its other prose, title and continuations."""
     titles = [number for number in np.flatnonzero(eligible) if lines[number].block.tag == "h1"]
     content = np.union1d(content, [number for number in titles if lines[number].block.article]).astype(int)
     best = _best_region(lines, content, titles)
@@ -242,15 +299,24 @@ def _article_lines(lines: list[_Line], eligible: np.ndarray, content: np.ndarray
         line, amid = lines[number], core[0] <= number <= core[-1]
         if line.block.tag == "p" or line.block.tag in _HEADINGS:
             return True
-        if 2 * line.unlinked_chars < len(line.text):
+        if _is_link(line):
             return amid and line.block.tag in _PROSE
         return amid or not whole_page or line.block.tag in _PROSE and line.block.tag != "td"
 
     first, end = min(box.first_line for box in containers), max(box.end_line for box in containers)
     kept = [number for number in range(first, end) if eligible[number] and belongs(number)]
-    if set(titles).isdisjoint(kept):
-        kept = [number for number in titles if number < first][-1:] + kept
-    return [lines[number] for number in kept]
+    titled = not set(titles).isdisjoint(kept)
+    title = [] if titled else [number for number in titles if number < first][-1:]
+    if not whole_page and not lines[core[0]].block.article:
+        opening = min(containers, key=lambda box: box.first_line)
+        parent = _surroundings(opening, eligible, min([*title, first]), end)
+        # Smoothing lifts any short line beside the article. Where the article may have ended, that is not enough.
+        dense = np.intersect1d(content, np.flatnonzero(upper_cluster(np.sqrt(ratios))))
+        start = first if titled else max([parent.first_line, *(number + 1 for number in title)])
+        earlier, later = reversed(list(_parts(lines, start, first))), _parts(lines, end, parent.end_line)
+        for parts, enclosed in ((earlier, parent.in_main or bool(title)), (later, parent.in_main)):
+            kept += _adjoining(lines, parts, eligible, set(content if enclosed else dense), enclosed)
+    return [lines[number] for number in sorted(title + kept)]
 
 
 def main_text(html: str) -> str:
@@ -264,7 +330,9 @@ def main_text(html: str) -> str:
     eligible = _outside_furniture(page, chars)
     ratios = eligible * np.minimum(chars / np.maximum([line.tags for line in page.lines], 1), FULL_RATIO)
     content = np.flatnonzero(upper_cluster(np.sqrt(smoothed(ratios))) & (ratios > 0))
-    return "\n\n".join(line.text for line in _article_lines(page.lines, eligible, content)) if len(content) else ""
+    if not len(content):
+        return ""
+    return "\n\n".join(line.text for line in _article_lines(page.lines, eligible, content, ratios))
 
 
 def _extract(pages: pa.Array) -> dict:
