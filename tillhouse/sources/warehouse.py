@@ -66,7 +66,7 @@ class Manifest:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Manifest:
         """The manifest saved at a path."""
-        saved = json.loads(files.read_text(spark, path))
+        saved = json.loads(files.read_bytes(spark, path))
         return cls(**saved | {"tables": {name: Table(**table) for name, table in saved["tables"].items()}})
 
 
