@@ -7,13 +7,9 @@ place by its rank among the pieces of its length.
 
 from __future__ import annotations
 
-import json
-import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from functools import cached_property
 from heapq import heappop, heappush
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -21,19 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
-from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import as_binary, as_lists, bytes_of, offsets_of, owners, ranges
+from tillhouse.llm.arrays import as_lists, owners, ranges
 from tillhouse.llm.staging import staged
 from tillhouse.llm.texts import blocks, text_of, unused_name
-from tillhouse.llm.tokens import CachedEncoder, packed_ids, read_tokenizer, word_starts
+from tillhouse.llm.tokens import CachedEncoder, WordEncoder, packed_ids, read_tokenizer
 
 MAX_TOKENS, END_ID = 2_048, 1
 # Pieces are ranked in about this many lanes of equal size, so that no common length fills a task.
 RANK_LANES = 32_768
 
-_WORDS_PER_CALL = 100
-
 
 class Pattern(NamedTuple):
     """So many ``sequences`` hold pieces of these ``lengths``, which add up to ``used``."""
@@ -77,30 +70,6 @@ def _slots(patterns: list[Pattern]) -> Iterator[tuple]:
         sequence += pattern.sequences
 
 
-class _WordEncoder:
-    """Gives words to the tokenizers library run together, which is much faster, and deals the ids back out."""
-
-    def __init__(self, definition: str) -> None:
-        self._definition, parsed = definition, json.loads(definition)
-        sizes = {number: len(token) for token, number in parsed["model"]["vocab"].items()}
-        sizes |= {token["id"]: len(token["content"].encode()) for token in parsed["added_tokens"]}
-        self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return Tokenizer.from_str(self._definition)
-
-    def __call__(self, words: pa.Array) -> pa.Array:
-        data, offsets = bytes_of(words)
-        inseparable = offsets[~np.isin(offsets, word_starts(data, offsets[:1]))]
-        joined = as_binary(data, np.union1d(inseparable, offsets[::_WORDS_PER_CALL])).cast(pa.string()).to_pylist()
-        encoded = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in joined)
-        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
-        return as_lists(ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)))
-
-
 def cut_into_pieces(
     documents: DataFrame, max_tokens: int = MAX_TOKENS, end_id: int = END_ID, tokenizer_path: str | None = None
 ) -> DataFrame:
@@ -110,7 +79,7 @@ def cut_into_pieces(
     unsigned 32-bit integers; other columns are ignored. A null or empty text is the end id alone. Every
     row counts, also a repeated one or one without an id. An empty table gives no rows.
     """
-    encode_words = _WordEncoder(read_tokenizer(documents.sparkSession, tokenizer_path))
+    encode_words = WordEncoder(read_tokenizer(documents.sparkSession, tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = CachedEncoder(encode_words)

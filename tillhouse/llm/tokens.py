@@ -6,26 +6,36 @@ import json
 import os
 import re
 from collections.abc import Callable
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
+from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import as_binary, as_lists, bytes_of, offsets_of
-from tillhouse.sources.files import read_text
+from tillhouse.sources.files import read_bytes
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 MAX_CACHED_WORDS = 1_000_000
 
+_WORDS_PER_CALL = 100
+
+
+def read_vocabulary(spark: SparkSession, path: str) -> bytes:
+    """A tokenizer's file. A path without a scheme is local to where the application starts."""
+    return read_bytes(spark, path if "://" in path else f"file://{os.path.abspath(path)}")
+
 
 def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
     """The JSON of a byte-level BPE tokenizer, by default the one in the folder ``$TOKENIZER_DIR``.
 
-    A path without a scheme is local to where the application starts. Executors get the contents with the job.
+    Executors get the contents with the job.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    definition = json.loads(read_text(spark, path if "://" in path else f"file://{os.path.abspath(path)}"))
+    definition = json.loads(read_vocabulary(spark, path))
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     options = [
         definition.get("normalizer"),
@@ -57,6 +67,30 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+class WordEncoder:
+    """Gives words to the tokenizers library run together, which is much faster, and deals the ids back out."""
+
+    def __init__(self, definition: str) -> None:
+        self._definition, parsed = definition, json.loads(definition)
+        sizes = {number: len(token) for token, number in parsed["model"]["vocab"].items()}
+        sizes |= {token["id"]: len(token["content"].encode()) for token in parsed["added_tokens"]}
+        self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Tokenizer.from_str(self._definition)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        data, offsets = bytes_of(words)
+        inseparable = offsets[~np.isin(offsets, word_starts(data, offsets[:1]))]
+        joined = as_binary(data, np.union1d(inseparable, offsets[::_WORDS_PER_CALL])).cast(pa.string()).to_pylist()
+        encoded = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in joined)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        return as_lists(ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)))
+
+
 class CachedEncoder:
     """Encodes texts a word at a time, and asks ``encode_words`` only for the words it has not met."""
 
