@@ -10,7 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from tillhouse.llm import bpe, embeddings, html_text, jaccard, packing, quality, substrings, toxicity, urls
+from tillhouse.llm import (
+    alignment,
+    bpe,
+    conversations,
+    embeddings,
+    html_text,
+    jaccard,
+    neighbours,
+    packing,
+    quality,
+    substrings,
+    toxicity,
+    urls,
+)
 from tillhouse.llm.fingerprints import with_fingerprints
 from tillhouse.sources.files import spread
 
@@ -102,3 +115,28 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     pages = read_table(spark, source, "pages").select("page_id", "url", doc_id.alias("doc_id"))
     judged = urls.judge_urls(pages.join(labels, "doc_id", "left"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def token_alignment(
+    spark: SparkSession, source: str, bpe_path: str | None = None, piece_path: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual its links are in the whole corpus."""
+    texts = read_table(spark, source, "documents").select("doc_id", "text")
+    aligned = alignment.align_tokens(texts, bpe_path, piece_path)
+    sizes = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    digest = F.when(col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    supported = alignment.with_link_support(aligned.select(*sizes, digest, "links"))
+    return supported.select(*sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def nearest_embeddings(spark: SparkSession, source: str, one_in: int = 20) -> DataFrame:
+    """The nearest of all vectors, by inner product, to each whose id is divisible by ``one_in``."""
+    vectors = read_table(spark, source, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(col("vec_id") % one_in == 0))
+
+
+def repaired_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """The turns of every conversation after the cheapest repair, in the order of ``chunk`` and ``place``."""
+    repairs = conversations.repair_conversations(read_table(spark, source, "conversations"))
+    turns = repairs.select("conv_id", "chunk", F.posexplode("repaired").alias("place", "repaired"))
+    return turns.select("conv_id", "chunk", "place", "repaired.*")

@@ -22,7 +22,7 @@ _WHILE_STAGING = {
 }
 
 
-def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def staged(rows: DataFrame, folder: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet and read them back. Without a ``folder`` they stay until the application ends.
 
     Besides cutting lineage, this gives a later join a plain scan of known size on this side, which
@@ -33,7 +33,7 @@ def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
     with ExitStack() as held:
         for name, value in _WHILE_STAGING.items():
             held.enter_context(setting(spark, name, value))
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
