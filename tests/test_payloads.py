@@ -10,7 +10,9 @@ from hypothesis import strategies as st
 from tests.builders import RULES, STORES, event, keyed, money, only, records, table
 from tillhouse.functions.deep_json import simplify
 from tillhouse.operators import events, feed_b
+from tillhouse.operators.documents import parse_in_stages
 from tillhouse.plans.loading import WHOLE_ORDER
+from tillhouse.sources.files import staged
 
 
 def snapshots(*landed):
@@ -29,6 +31,8 @@ def test_each_unusable_payload_gets_its_reason():
             '{"id": 8, "items": [{"items": [{"name": "a", "name": "b"}]}]}',
             '{"id": 8, "x": ' + "[" * 5_000 + "]" * 5_000 + "}",
             '{"id": 123456789012345678901234567890}',
+            '{"id": 8, "x": ' + "7" * 1_200 + ', "total": 0.' + "3" * 1_200 + "}",
+            '{"id": 8, "' + "k" * 60_000 + '": "}\\"["}',
         ],
         "bad_json": [
             *("", "null", "7", '"text"', '[{"id": 1}]', "<html>502</html>", "{'id': 1}", '{"id": NaN}'),
@@ -46,6 +50,9 @@ def test_each_unusable_payload_gets_its_reason():
     landed = [event("polling", payload) for payload in expected]
     for parsed in (snapshots(*landed), events.parse(table("feed_events", landed))):
         assert keyed(parsed, "payload", "reason") == expected
+    parsed, counts = parse_in_stages(table("feed_events", landed), events.parse, staged)
+    assert keyed(parsed, "event_id", "reason") == {row["event_id"]: expected[row["payload"]] for row in landed}
+    assert counts == {"seen": len(expected), "rejected": len(expected) - len(reasons[None])}
 
 
 def test_store_and_feed_are_checked_before_the_payload():

@@ -1,11 +1,12 @@
 """A second reading, without recursion, of the JSON that Spark's parsers refuse although it is valid.
 
-They stop at a nesting depth of 1,000, and variants at a repeated key. Such a payload is rewritten
-into one that they accept and that means the same to the schemas here.
+They stop at a nesting depth of 1,000 and at very long numbers and keys, and variants at a repeated key.
+Such a payload is rewritten into one that they accept and that means the same to the schemas here.
 """
 
 from __future__ import annotations
 
+import decimal
 import json
 import re
 import sys
@@ -29,6 +30,9 @@ _TOKEN = re.compile(
 _VALUE = ("text", "scalar", "{", "[")
 # Once combos are unnested, no schema reads anything deeper than this.
 _READ_DEPTH = 16
+# No schema has a longer field name, and no column holds a number of more digits.
+_READ_LENGTH = 100
+_ROUNDING = decimal.Context(prec=38, Emax=300, Emin=-300, rounding=decimal.ROUND_DOWN, traps=[])
 
 
 def _parse_object(payload: str) -> dict | None:
@@ -76,11 +80,14 @@ def _unnest(item: dict, path_field: str) -> None:
 
 
 def _written(value: dict | list | str, levels: int = _READ_DEPTH) -> str:
-    if isinstance(value, str) or not levels:
-        return value if levels else "null"
+    if not levels:
+        return "null"
+    if isinstance(value, str):
+        return value if len(value) <= _READ_LENGTH or value[0] == '"' else str(_ROUNDING.create_decimal(value))
     if isinstance(value, list):
         return "[" + ",".join(_written(entry, levels - 1) for entry in value) + "]"
-    return "{" + ",".join(f"{json.dumps(key)}:{_written(entry, levels - 1)}" for key, entry in value.items()) + "}"
+    fields = ((key, entry) for key, entry in value.items() if len(key) <= _READ_LENGTH)
+    return "{" + ",".join(f"{json.dumps(key)}:{_written(entry, levels - 1)}" for key, entry in fields) + "}"
 
 
 def simplify(payload: str | None, path_field: str) -> str | None:

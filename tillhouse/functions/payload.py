@@ -18,7 +18,7 @@ from tillhouse.functions.numbers import MONEY
 # Wide enough to check and add up posted numbers before they are rounded to their column.
 UNROUNDED = DecimalType(37, 18)
 
-_DECIMAL_TEXT = r"\A-?(\d+\.?\d*|\.\d+)\z"
+DECIMAL_TEXT = r"\A-?(\d+\.?\d*|\.\d+)\z"
 _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = rf"{_DATE}[T ]\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?"
 _BASIC_TIME = r"\d{8}T\d{4}(?:\d\d(?:[.,]\d+)?)?"
@@ -72,7 +72,7 @@ def as_count(field: Column) -> Column:
 
 def as_readable(field: Column, to: DecimalType = UNROUNDED) -> Column:
     """Like ``as_amount``, but plain decimal text such as "-12.5" counts as a number too."""
-    return F.when(is_number(field) | as_text(field).rlike(_DECIMAL_TEXT), field.try_cast(to))
+    return F.when(is_number(field) | as_text(field).rlike(DECIMAL_TEXT), field.try_cast(to))
 
 
 def as_date(field: Column) -> Column:

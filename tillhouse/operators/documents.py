@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 from pyspark.sql.types import StructType
@@ -15,12 +17,21 @@ from tillhouse.sources.schemas import UNNESTED_PATH
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 # A field name that no sender can know.
 _SEAL = f"seal_{uuid.uuid4().hex}"
+# The columns through which ``parse_in_stages`` supplies a second reading, and learns which rows need one.
+_SIMPLIFIED, _REFUSED = "simplified", "refused"
 
 
 def _sealed(payload: Column | str) -> Column:
     return F.concat(F.lit(f'{{"{_SEAL}":['), payload, F.lit(f',{{"{_SEAL}":true}}]}}'))
 
 
+def _is_balanced(payload: Column) -> Column:
+    """Whether a text opens an object and closes all its brackets, unlike an error page or one that was cut off."""
+    bare = F.regexp_replace(payload, r'"(?:[^"\\]++|\\.)*+"', "")
+    opened, closed = (F.length(F.translate(bare, brackets, "")) for brackets in ("{[", "]}"))
+    return bare.rlike(r'\A\s*+\{[^"]*\}\s*+\z') & (opened == closed)
+
+
 def with_document(rows: DataFrame, schema: StructType) -> DataFrame:
     """Add ``doc``: the ``payload`` read with ``schema``, or null unless it is one whole JSON object.
 
@@ -38,19 +49,50 @@ def with_document(rows: DataFrame, schema: StructType) -> DataFrame:
     def as_variants(payload: Column | str) -> Column:
         return F.try_parse_json(_sealed(payload)).try_cast(shape)
 
-    refused = F.when(doc.isNull(), col("payload"))
+    parsed = rows.withColumn("doc", F.from_json(_sealed("payload"), shape, _STRICT_JSON)).withColumn(
+        "doc", F.when(F.isnull("doc.misfit"), doc).otherwise(as_variants("payload"))
+    )
+    if _SIMPLIFIED in rows.columns:
+        last_try = col(_SIMPLIFIED)
+        parsed = parsed.withColumn(_REFUSED, doc.isNull() & last_try.isNull() & _is_balanced(col("payload")))
+    else:
+        last_try = simplified(F.when(doc.isNull(), col("payload")), UNNESTED_PATH)
     return (
-        rows.withColumn("doc", F.from_json(_sealed("payload"), shape, _STRICT_JSON))
-        .withColumn("doc", F.when(F.isnull("doc.misfit"), doc).otherwise(as_variants("payload")))
-        .withColumn("doc", F.coalesce(doc, as_variants(simplified(refused, UNNESTED_PATH))))
+        parsed.withColumn("doc", F.coalesce(doc, as_variants(last_try)))
         .withColumn("doc", F.when((F.size(listed) == 2) & F.get(listed, 1)[_SEAL], F.get(listed, 0)))
+        .drop(_SIMPLIFIED)
     )
 
 
+def parse_in_stages(
+    rows: DataFrame, parse: Callable[[DataFrame], DataFrame], stage: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, Counter[str]]:
+    """Stage ``parse(rows)``, which must add a ``reason``, and count in passing the rows ``seen`` and ``rejected``.
+
+    This pass stays in the JVM. Only if it refuses payloads that may be valid are those few read back, simplified
+    in Python and parsed again. The ``payload`` is kept only with a ``reason``.
+    """
+    refused, rejected = col(_REFUSED).eqNullSafe(True), F.isnotnull("reason")
+    tallies = {"seen": ~refused, "rejected": rejected & ~refused, _REFUSED: refused}
+
+    def staged(unparsed: DataFrame, last_try: Column) -> tuple[DataFrame, Counter[str]]:
+        parsed, observation = parse(unparsed.withColumn(_SIMPLIFIED, last_try)), Observation()
+        counted = parsed.observe(observation, *(F.count_if(holds).alias(name) for name, holds in tallies.items()))
+        return stage(counted.withColumn("payload", F.when(rejected, col("payload")))), Counter(observation.get)
+
+    first, counts = staged(rows, F.lit(None).cast("string"))
+    if not counts.pop(_REFUSED):
+        return first.drop(_REFUSED), counts
+    last_try = F.coalesce(simplified(col("payload"), UNNESTED_PATH), F.lit(""))
+    second, more = staged(first.where(refused).select(*rows.columns), last_try)
+    return first.where(~refused).union(second).drop(_REFUSED), counts + more
+
+
 def tallied(parsed: DataFrame, what: str, is_bad: Column) -> DataFrame:
-    """Report the numbers of rows ``seen`` and ``bad`` to query listeners, as the metric '<what>-<id>'.
+    """Report the numbers of rows ``seen`` and ``rejected`` to query listeners, as the metric '<what>-<id>'.
 
     Catalyst cannot push a filter below the point where rows are counted. Without it, every later
     filter on a parsed column would get its own copies of the parser.
     """
-    return parsed.observe(f"{what}-{uuid.uuid4().hex}", F.count("*").alias("seen"), F.count_if(is_bad).alias("bad"))
+    tallies = F.count("*").alias("seen"), F.count_if(is_bad).alias("rejected")
+    return parsed.observe(f"{what}-{uuid.uuid4().hex}", *tallies)

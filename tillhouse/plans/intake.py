@@ -6,24 +6,27 @@ neither loses nor repeats anything.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from tillhouse.functions.columns import named
+from tillhouse.operators.documents import parse_in_stages
 from tillhouse.operators.grouping import stacked
 from tillhouse.sources.event_log import read_events
-from tillhouse.sources.files import empty_table
+from tillhouse.sources.files import empty_table, staged
 from tillhouse.sources.schemas import TABLES
 from tillhouse.sources.warehouse import Commit, Warehouse
 
 _INPUT_KEY = ["scope", "name"]
 _STORE_STAMP = "store"
 _END_OF_TIME = datetime.max.replace(tzinfo=UTC) - timedelta(days=1)
+_TALLIES: WeakKeyDictionary[Commit, list[Counter[str]]] = WeakKeyDictionary()
 
 
 def all_events(tables: Warehouse, log: str | None) -> DataFrame:
@@ -71,14 +74,39 @@ def new_events(
     return stacked(*parts).where(col("received_at") <= until)
 
 
-def waiting_posts(tables: Warehouse, table: str, routes: Sequence[str]) -> DataFrame:
-    """The posts of the routes that no job has applied to ``table``."""
-    posts, applied = tables["api_posts"].where(col("route").isin(*routes)), tables.find(f"{table}_posts")
+def waiting_posts(tables: Warehouse, table: str, routes: Sequence[str], landed: DataFrame | None = None) -> DataFrame:
+    """The posts of the routes, among those ``landed`` or else among all, that no job has applied to ``table``."""
+    posts = (tables["api_posts"] if landed is None else landed).where(col("route").isin(*routes))
+    applied = tables.find(f"{table}_posts")
     return posts if applied is None else posts.join(applied, "post_id", "left_anti")
 
 
-def new_posts(commit: Commit, table: str, routes: Sequence[str], until: datetime | None = None) -> DataFrame:
+def new_posts(
+    commit: Commit, table: str, routes: Sequence[str], until: datetime | None = None, landed: DataFrame | None = None
+) -> DataFrame:
     """Take the ``waiting_posts`` that were received up to ``until``."""
-    posts = waiting_posts(commit.warehouse, table, routes).where(col("received_at") <= (until or _END_OF_TIME))
+    posts = waiting_posts(commit.warehouse, table, routes, landed).where(col("received_at") <= (until or _END_OF_TIME))
     commit.append(f"{table}_posts", posts.select("post_id"))
     return posts
+
+
+def add_to_tally(commit: Commit, counts: Counter[str]) -> None:
+    """Note how many rows a commit has seen, rejected or found late."""
+    _TALLIES.setdefault(commit, []).append(counts)
+
+
+def tally_of(commit: Commit) -> Counter[str]:
+    """All that was noted for a commit."""
+    return sum(_TALLIES.get(commit, []), Counter())
+
+
+def parsed_once(commit: Commit, rows: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Parse events or posts into files that last until the commit ends, and add their counts to its tally."""
+    parsed, counts = parse_in_stages(rows, parse, commit.stage)
+    add_to_tally(commit, counts)
+    return parsed
+
+
+def parsed_for_report(rows: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Parse events or posts into files that last until the application ends."""
+    return parse_in_stages(rows, parse, staged)[0]

@@ -11,6 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import setting
+from tillhouse.sources.schemas import LOOKUP_COLUMNS
+
+# A lookup reads whole pages, and with them their row group's dictionaries and Bloom filter.
+_FOR_LOOKUPS = {
+    "parquet.page.row.count.limit": 1_024,
+    "parquet.enable.dictionary": False,
+    "parquet.bloom.filter.adaptive.enabled": True,
+}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -83,10 +91,20 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
 
 
 def add_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Add Parquet files to a folder without touching those already there."""
+    """Add Parquet files to a folder without touching those already there.
+
+    A table that is read by key is sorted by it, so that a filter on that column reads only the pages with its values.
+    Files that span its partitions, as a load's few changed rows do, would have a page for every key. They get a Bloom
+    filter, by which a scan skips them.
+    """
+    writer = rows.write
+    for column, key in LOOKUP_COLUMNS.items():
+        if partition_by and {column, key} <= set(rows.columns):
+            writer = rows.sortWithinPartitions(*partition_by, key).write.options(**_FOR_LOOKUPS)
+            writer.option(f"parquet.bloom.filter.enabled#{key}", column not in partition_by)
     # Spark's default, INT96, has no statistics, so time filters could skip nothing.
     with setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
-        rows.write.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
+        writer.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
 
 
 def _removed_at_exit(spark: SparkSession, new_folder: str) -> str:
@@ -124,6 +142,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return _removed_at_exit(spark, _unused_folder(spark))
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into shared files that last until the application ends and tell joins their size."""
+    folder = scratch_folder(rows.sparkSession)
+    add_parquet(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
     """A new shared folder that is removed when the block ends."""

@@ -47,6 +47,8 @@ ORDER_LINES = """array<struct<
     addons array<struct<addon_position int, addon_name string, quantity int, price decimal(12,2)>>>>"""
 
 ORDER_MONTH, ORDER_BLOCK, ORDER_RANGE, CUSTOMER_RANGE = "created_month", "order_block", "order_range", "customer_range"
+# The number of buckets follows the size of a table, so its rows bring these two columns with them.
+KEY_BUCKET, KEY_HASH = "key_bucket", "key_hash"
 
 
 def _id_range(name: str) -> Column:
@@ -60,12 +62,16 @@ PARTITION_COLUMNS: dict[str, tuple[str, Callable[[str], Column]]] = {
     ORDER_BLOCK: ("order_id", lambda name: F.shiftright(name, 22)),
     ORDER_RANGE: ("source_order_id", _id_range),
     CUSTOMER_RANGE: ("source_customer_id", _id_range),
+    KEY_BUCKET: (KEY_BUCKET, F.col),
 }
+# For the partition columns of tables that are read by key, the column by which their files are sorted.
+LOOKUP_COLUMNS = {ORDER_RANGE: "source_order_id", CUSTOMER_RANGE: "source_customer_id", KEY_BUCKET: KEY_HASH}
 _PARTITIONED_TABLES = {
     ORDER_MONTH: ["food_orders"],
     ORDER_BLOCK: ["order_items", "order_addons"],
-    ORDER_RANGE: ["*_digests", "logged_addresses", "customer_totals_orders", "window_counts_orders"],
+    ORDER_RANGE: ["*_digests", "logged_addresses", "reserved_orders"],
     CUSTOMER_RANGE: ["diners", "contact_versions", "customer_totals"],
+    KEY_BUCKET: ["orders_by_key", "diners_by_id"],
 }
 
 
