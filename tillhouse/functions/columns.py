@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -42,3 +42,11 @@ def first_label(cases: Mapping[str | int, Column], default: str | int | None = N
     for label, condition in others:
         chosen = chosen.when(condition, label)
     return chosen.otherwise(default)
+
+
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has."""
+    taken = {column.lower() for rows in frames for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name

@@ -6,10 +6,13 @@ read, such as a staged or checkpointed one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.schemas import PARTITION_COLUMNS
+from tillhouse.functions.columns import unused_name
+from tillhouse.sources.schemas import LOOKUP_COLUMNS, PARTITION_COLUMNS
 
 # Far above Spark's own threshold, because the alternative is to shuffle a whole fact table.
 MAX_BROADCAST_BYTES = 128 * 2**20
@@ -19,12 +22,19 @@ HOT_SHARE, SALTS = 0.001, 1_024
 _ROW_OVERHEAD_BYTES = 80
 # Files so many times smaller than the limit are taken to fit without being read.
 _FILE_SIZE_MARGIN = 64
+# Up to so many keys of a batch become filters on a scan, unless the table's files are too small for it to pay.
+MAX_PUSHED_KEYS, MIN_BYTES_TO_SKIP = 1_000, 8 * 2**20
+# Spark hands Parquet a longer list in a form from which its statistics use only the two ends.
+_VALUES_PER_LIST = 10
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are few enough for every executor, by the size of their files or else of their values."""
-    file_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if rows.inputFiles() and file_bytes * _FILE_SIZE_MARGIN < MAX_BROADCAST_BYTES:
+    if rows.inputFiles() and _estimated_bytes(rows) * _FILE_SIZE_MARGIN < MAX_BROADCAST_BYTES:
         return True
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
     (size,) = rows.select(row_bytes.alias("size")).agg(F.zeroifnull(F.sum("size"))).first()
@@ -54,8 +64,31 @@ def in_partitions_of(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table
 
 
+def few_values(batch: DataFrame, column: str) -> list | None:
+    """The distinct non-null values of a column, or None if there are more than ``MAX_PUSHED_KEYS``."""
+    values = batch.select(column).dropna().distinct().limit(MAX_PUSHED_KEYS + 1).toArrow()[column].to_pylist()
+    return sorted(values) if len(values) <= MAX_PUSHED_KEYS else None
+
+
+def is_one_of(column: str, values: Sequence) -> Column:
+    """Like ``isin``, but Parquet holds each value against its statistics, Bloom filters and page indexes."""
+    if len(values) <= _VALUES_PER_LIST:
+        return F.col(column).isin(list(values))
+    half = len(values) // 2
+    return is_one_of(column, values[:half]) | is_one_of(column, values[half:])
+
+
+def narrowed_to(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """A table filtered on a small batch's values of a column, so that its scan can skip; else the whole table."""
+    values = few_values(batch, column)
+    return table if values is None else table.where(is_one_of(column, values))
+
+
 def rows_named(table: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
-    """The rows of a table whose ``key`` occurs in a batch, read only from the partitions that can hold them."""
+    """The rows of a table whose ``key`` occurs in a batch, read only from partitions and pages that can hold them."""
+    if _estimated_bytes(table) >= MIN_BYTES_TO_SKIP:
+        for column in set(key) & set(LOOKUP_COLUMNS.values()):
+            table = narrowed_to(table, batch, column)
     named = restricted_to(in_partitions_of(table, batch.select(*key)), keys_of(batch, key))
     return named.drop(*PARTITION_COLUMNS)
 
@@ -71,7 +104,7 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: list[str], spread_by: str,
         return rows.join(F.broadcast(lookup), key, how)
     key_hash = F.xxhash64(*key)
     (hot_hashes,) = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()
-    salts = F.when(key_hash.isin(hot_hashes), SALTS).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
+    salts, salt = F.when(key_hash.isin(hot_hashes), SALTS).otherwise(1), unused_name("salt", rows, lookup)
+    salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), salts))
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*key, salt], how).drop(salt)
