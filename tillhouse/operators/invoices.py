@@ -1,4 +1,4 @@
-"""The supplier invoice ledger: posted changes, and what the month has cost so far."""
+"""Supplier invoices: reading posted changes, which ``ledger`` applies, and what the month has cost so far."""
 
 from __future__ import annotations
 
@@ -12,16 +12,12 @@ from tillhouse.functions.numbers import MONEY, money_sum
 from tillhouse.functions.payload import as_code, as_date, as_readable, is_missing
 from tillhouse.functions.text import non_empty, stripped
 from tillhouse.operators.grouping import stacked, with_totals
-from tillhouse.operators.joins import look_up
-from tillhouse.operators.numbering import reserve_ids, with_position
-from tillhouse.operators.posts import accepted, parse_posts, posted_text, with_reason
-from tillhouse.sources.files import checkpointed
+from tillhouse.operators.ledger import DETAILS
+from tillhouse.operators.numbering import with_position
+from tillhouse.operators.posts import parse_posts, posted_text, with_reason
 from tillhouse.sources.schemas import INVOICE_POST
 
 ROUTES = ("invoice", "invoice_delete")
-_NUMBER = ["supplier_name", "invoice_no"]
-_CORRECTABLE = ["issued_on", "amount", "due_on"]
-DETAILS = [*_NUMBER, *_CORRECTABLE]
 
 
 def invoice_changes(posts: DataFrame) -> DataFrame:
@@ -47,42 +43,6 @@ def invoice_changes(posts: DataFrame) -> DataFrame:
     )
 
 
-def merge_invoices(invoices: DataFrame, changes: DataFrame, highest_id: int) -> DataFrame:
-    """The ledger after the changes; ``origin`` and ``origin_id`` say where each invoice came from.
-
-    A post corrects the invoices that have its supplier and number, and otherwise inserts one. A
-    number is free from the moment its last stored invoice is deleted, so the first post after
-    that moment inserts and the last post of all gives the values. Unnumbered posts always insert.
-    """
-    if "origin" not in invoices.columns:
-        invoices = invoices.withColumns({"origin": F.lit("stored"), "origin_id": col("invoice_id")})
-    deletions = accepted(changes).where("deletes").groupBy("invoice_id").agg(F.min("version").alias("deleted"))
-    stored = invoices.join(deletions, "invoice_id", "left")
-    entries = accepted(changes).where(~col("deletes")).select("version", *DETAILS)
-
-    numbered = checkpointed(_posts_per_number(entries.where(F.isnotnull("invoice_no")), stored))
-    corrections = {name: F.when(F.isnull("last"), col(name)).otherwise(col("last")[name]) for name in _CORRECTABLE}
-    remaining = stored.where(F.isnull("deleted"))
-    corrected = look_up(remaining, numbered, _NUMBER, spread_by="invoice_id").withColumns(corrections)
-
-    first_posts = numbered.where(F.isnotnull("first")).select(col("first").alias("version"), *_NUMBER, "last.*")
-    post = col("version")
-    inserted = (
-        first_posts.union(entries.where(F.isnull("invoice_no")).distinct())
-        .withColumns({"origin": F.lit("posted"), "origin_id": post["post_id"], "recorded_at": post["received_at"]})
-        .withColumn("invoice_id", reserve_ids(["origin_id"], F.lit(1), highest_id))
-    )
-    return corrected.select(*invoices.columns).union(inserted.select(*invoices.columns))
-
-
-def _posts_per_number(entries: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per posted number, the ``last`` values and the ``first`` post that found the number free."""
-    holders = stored.groupBy(*_NUMBER).agg(*named(held=F.bool_or(F.isnull("deleted")), freed=F.max("deleted")))
-    is_free = F.isnull("held") | (~col("held") & (col("version") > col("freed")))
-    ends = named(last=F.max_by(F.struct(*_CORRECTABLE), "version"), first=F.min(F.when(is_free, col("version"))))
-    return look_up(entries, holders, _NUMBER, spread_by="version").groupBy(*_NUMBER).agg(*ends)
-
-
 def _of_this_month(invoices: DataFrame, clock: Clock) -> DataFrame:
     """Invoices issued in the clock's month, post-dated ones included."""
     return invoices.where(col("issued_on").between(clock.month_start, clock.month_end))

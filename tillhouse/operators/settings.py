@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from tillhouse.clock import Clock
-from tillhouse.functions.columns import any_of
+from tillhouse.functions.columns import any_of, named, record
 from tillhouse.functions.numbers import MONEY, SETTING, WHOLE
 from tillhouse.functions.payload import as_readable, as_text
 from tillhouse.functions.text import non_empty
@@ -58,6 +58,11 @@ def cost_sheet_changes(posts: DataFrame) -> DataFrame:
     return with_reason(changes, missing_name=F.isnull("subject"), unreadable_amount=F.isnull("amount"))
 
 
+def cost_changes(posts: DataFrame) -> DataFrame:
+    """Single edits of product costs and the lines of cost sheets."""
+    return stacked(setting_changes(posts.where(col("route") == "product_cost")), cost_sheet_changes(posts))
+
+
 def merge_settings(settings: DataFrame, changes: DataFrame) -> DataFrame:
     """The settings after the changes; the last write wins."""
     return merge(settings, changes, ["kind", "subject"])
@@ -104,18 +109,38 @@ def merge_goals(goals: DataFrame, changes: DataFrame) -> DataFrame:
 
 def exclusion_changes(posts: DataFrame) -> DataFrame:
     """Requests to hide or restore a product, which is named by its ``subject``."""
-    changes = parse_posts(posts, EXCLUSION_ROUTES, schemas.SETTING_POST)
-    return with_reason(changes.withColumn("subject", F.lower(posted_text("name"))), blank_name=col("subject") == "")
+    setting = {"kind": F.lit("exclusion"), "subject": F.lower(posted_text("name")), "amount": F.lit(None).cast(SETTING)}
+    changes = parse_posts(posts, EXCLUSION_ROUTES, schemas.SETTING_POST).withColumns(setting)
+    return with_reason(changes, blank_name=col("subject") == "")
+
+
+def _since_last_restore(rows: DataFrame) -> DataFrame:
+    """Each product's last restore and what came after it; everything, if it was never restored."""
+    restores = rows.where(col("route") == "restore").groupBy("subject").agg(F.max("version").alias("restored"))
+    known = look_up(rows, restores, ["subject"], spread_by="version")
+    return known.where(F.isnull("restored") | (col("version") >= col("restored"))).drop("restored")
+
+
+def live_requests(changes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The requests, among the changes and an ``earlier`` result, that can still decide whether a product is hidden.
+
+    The last restore stays, so that a late request to hide cannot undo it. All later requests to hide stay,
+    because a late restore may fall between any two of them.
+    """
+    columns = ["route", "subject", "version", "updated_at", "reason"]
+    requests = accepted(changes).where(col("route").isin(*EXCLUSION_ROUTES)).select(*columns)
+    return _since_last_restore(requests if earlier is None else requests.unionByName(earlier)).distinct()
 
 
 def merge_exclusions(settings: DataFrame, changes: DataFrame) -> DataFrame:
-    """The settings, with each product hidden since the first request after its last restore."""
+    """The settings, with each product hidden since the first request after its last restore.
+
+    Where requests were applied before, ``changes`` must be the ``live_requests``.
+    """
     requests = accepted(changes).select("route", "subject", "version", "updated_at")
-    restores = requests.where(col("route") == "restore").groupBy("subject").agg(F.max("version").alias("restored"))
-    hides = stacked(of_kind(settings, "exclusion"), requests.where(col("route") == "exclude"))
     hidden = (
-        look_up(hides, restores, ["subject"], spread_by="version")
-        .where(F.isnull("restored") | (col("version") > col("restored")))
+        _since_last_restore(stacked(of_kind(settings, "exclusion"), requests))
+        .where(~col("route").eqNullSafe("restore"))
         .groupBy("subject")
         .agg(F.min(F.struct("version", "amount", "updated_at")).alias("first"))
         .select(F.lit("exclusion").alias("kind"), "subject", "first.amount", "first.updated_at", "first.version")
@@ -151,11 +176,22 @@ def supplier_changes(posts: DataFrame) -> DataFrame:
 
 
 def patch_suppliers(suppliers: DataFrame, changes: DataFrame) -> DataFrame:
-    """Overwrite each field with its newest posted value. Edits never register a supplier."""
-    fields = (*_SUPPLIER_FIELDS, "updated_at")
-    newest = (F.max_by(field, F.when(F.isnotnull(field), col("version"))).alias(f"new_{field}") for field in fields)
+    """Give each field its newest value, and that value's version as ``<field>_version``. Edits never insert.
+
+    Each field is a last-writer-wins register of its own. Pass the result in again with older edits, and
+    they set only the fields that no newer one has. A field without a version is older than every post.
+    """
+    versions = {field: f"{field}_version" for field in (*_SUPPLIER_FIELDS, "updated_at")}
+    edits = accepted(changes).select("supplier_name", *versions, *named(**dict.fromkeys(versions.values(), "version")))
+    registers = {
+        field: F.max(F.when(F.isnotnull(field), record(version=version, value=field)))
+        for field, version in versions.items()
+    }
+    values = {field: f"{field}.value" for field in versions}
     return (
-        suppliers.join(accepted(changes).groupBy("supplier_name").agg(*newest), "supplier_name", "left")
-        .withColumns({field: F.coalesce(f"new_{field}", field) for field in fields})
-        .select(*suppliers.columns)
+        stacked(suppliers.withColumn("is_registered", F.lit(True)), edits)
+        .groupBy("supplier_name")
+        .agg(*named(is_registered=F.max("is_registered"), **registers))
+        .where("is_registered")
+        .select("supplier_name", *named(**values, **{name: f"{field}.version" for field, name in versions.items()}))
     )

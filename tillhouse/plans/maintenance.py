@@ -6,19 +6,15 @@ a ``rejected_*`` table that gives the reasons.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.clock import Clock
 from tillhouse.functions.columns import named
-from tillhouse.operators import invoices, posts, recipes, settings
+from tillhouse.operators import ledger, recipes
 from tillhouse.operators.lookups import hidden_products, product_costs
-from tillhouse.operators.numbering import highest_ids
 from tillhouse.plans import posting
 from tillhouse.plans.defaults import CLOCK, COMBO_SIDES
-from tillhouse.plans.intake import new_posts
 from tillhouse.plans.posting import apply_posts
 from tillhouse.sources.warehouse import Warehouse
 
@@ -52,9 +48,8 @@ def rule_table_merge(spark: SparkSession, source: str, target: str | None = None
 def goal_upsert(spark: SparkSession, source: str, target: str | None = None, *, clock: Clock = CLOCK) -> DataFrame:
     """Merge posted monthly revenue goals into the goals table."""
     tables = Warehouse.for_job(spark, source, target)
-    parse = partial(settings.goal_changes, clock=clock)
     with tables.commit() as commit:
-        apply_posts(commit, posting.Inbox("revenue_goals", "rejected_goals", ["goal"], parse, settings.merge_goals))
+        apply_posts(commit, posting.goals(clock))
     return tables["revenue_goals"]
 
 
@@ -78,11 +73,8 @@ def invoice_ledger_merge(spark: SparkSession, source: str, target: str | None =
     """Register, correct and delete supplier invoices, and return the ledger."""
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        highest = commit.meanwhile(highest_ids, {"invoice_id": 0}, tables["invoices"])
-        changes = commit.stage(invoices.invoice_changes(new_posts(commit, "invoices", ["invoice", "invoice_delete"])))
-        commit.append("rejected_invoices", posts.rejects(changes))
-        commit.replace("invoices", invoices.merge_invoices(tables["invoices"], changes, highest.result().invoice_id))
-    return tables["invoices"].select("origin", "origin_id", *invoices.DETAILS, "recorded_at")
+        apply_posts(commit, posting.INVOICES)
+    return ledger.with_origin(tables["invoices"])
 
 
 def recipe_book_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -1,81 +1,130 @@
 """The steps that every merge of posts into a hand-kept table shares.
 
-A post is applied once, by whichever job takes it first. Beside each table lie the versions of the
-posts that wrote its rows, so an older post that is applied later does not undo a newer one.
+A post is applied once, by whichever job takes it first. Posts may land in any order and over any number
+of runs: beside each table lie the versions of what was written and removed, so the table always comes out as
+if all posts so far had been applied in the order in which they were received.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators import posts, settings
-from tillhouse.plans.intake import new_posts
+from tillhouse.clock import Clock
+from tillhouse.operators import invoices, ledger, posts, settings
+from tillhouse.operators.grouping import stacked
+from tillhouse.operators.joins import keys_of, restricted_to
+from tillhouse.operators.numbering import highest_ids
+from tillhouse.plans.intake import new_posts, parsed_once
 from tillhouse.sources.warehouse import Commit
 
 _KEYS = {
     "shop_settings": ["kind", "subject"],
     "lookup_rules": ["kind", "match_text"],
     "revenue_goals": ["goal_month", "brand"],
+    "food_suppliers": ["supplier_name"],
 }
 
 
 class Inbox(NamedTuple):
-    """Which posts change a ``table``, how they are parsed and merged, and the table of those rejected."""
+    """Which posts change a ``table``, how they are parsed and written to it, and the table of those rejected."""
 
     table: str
     rejects: str
     routes: Sequence[str]
     parse: Callable[[DataFrame], DataFrame]
-    merge: Callable[[DataFrame, DataFrame], DataFrame]
+    write: Callable[[Commit, DataFrame], None]
 
 
+def versioned(commit: Commit, table: str) -> DataFrame:
+    """A hand-kept table with the versions of the posts that wrote its rows or fields, if any have."""
+    stored, known = commit.warehouse[table], commit.warehouse.find(f"{table}_versions")
+    if known is None:
+        return stored
+    return stored.join(known.drop(*set(stored.columns) - set(_KEYS[table])), _KEYS[table], "left")
+
+
+def _write(table: str, merge: Callable[[DataFrame, DataFrame], DataFrame], commit: Commit, changes: DataFrame) -> None:
+    versions = f"{table}_versions"
+    commit.replace(versions, merge(versioned(commit, table), changes))
+    commit.replace(table, commit.written(versions).select(commit.warehouse[table].columns))
+
+
+def _write_with_exclusions(commit: Commit, changes: DataFrame) -> None:
+    commit.replace("exclusion_requests", settings.live_requests(changes, commit.warehouse.find("exclusion_requests")))
+    edits = changes.where(~changes["route"].isin(*settings.EXCLUSION_ROUTES))
+    _write("shop_settings", settings.merge_back_office, commit, stacked(edits, commit.written("exclusion_requests")))
+
+
+def _write_invoices(commit: Commit, changes: DataFrame) -> None:
+    """Work out again the invoice numbers that the changes concern, and write only their rows."""
+    tables, stored = commit.warehouse, ledger.with_post_ids(commit.warehouse["invoices"])
+    highest = commit.meanwhile(highest_ids, {"invoice_id": tables.manifest.marks.get("invoice_id", 0)}, stored)
+    deleted = ledger.deletions(stored, changes, tables.find("deleted_invoices"))
+    commit.upsert("deleted_invoices", deleted, ["invoice_id"])
+    deleted, entries = commit.new_rows("deleted_invoices"), ledger.entries(changes)
+
+    numbers = keys_of(stacked(entries, deleted), ledger.NUMBER)
+    holders = commit.stage(restricted_to(stacked(stored, commit.written("deleted_invoices")), numbers))
+    if (earlier := tables.find("invoices_versions")) is not None:
+        entries = entries.unionByName(restricted_to(earlier, numbers))
+    registers = commit.stage(ledger.registers(entries, holders))
+    commit.upsert("invoices_versions", ledger.live_entries(entries, registers), ledger.NUMBER)
+
+    commit.marks.update(highest.result().asDict())
+    changed = ledger.changed_invoices(holders, entries, registers, highest.result().invoice_id)
+    commit.upsert("invoices", changed, ["invoice_id"], cleared=deleted)
+
+
+write_settings = partial(_write, "shop_settings", settings.merge_settings)
+
 SETTINGS = Inbox(
-    "shop_settings", "rejected_settings", settings.SETTING_ROUTES, settings.setting_changes, settings.merge_settings
-)
-COST_SHEETS = Inbox(
-    "shop_settings", "rejected_costs", ["cost_import"], settings.cost_sheet_changes, settings.merge_settings
+    "shop_settings", "rejected_settings", settings.SETTING_ROUTES, settings.setting_changes, write_settings
 )
+COST_SHEETS = Inbox("shop_settings", "rejected_costs", ["cost_import"], settings.cost_sheet_changes, write_settings)
 EXCLUSIONS = Inbox(
     "shop_settings",
     "rejected_exclusions",
     settings.EXCLUSION_ROUTES,
     settings.exclusion_changes,
-    settings.merge_exclusions,
+    _write_with_exclusions,
 )
 BACK_OFFICE = Inbox(
     "shop_settings",
     "rejected_back_office_posts",
     [*SETTINGS.routes, *COST_SHEETS.routes, *EXCLUSIONS.routes],
     settings.back_office_changes,
-    settings.merge_back_office,
+    _write_with_exclusions,
 )
 RULES = Inbox(
     "lookup_rules",
     "rejected_rules",
     ["rule_import", "ingredient_supplier"],
     settings.rule_changes,
-    settings.merge_rules,
+    partial(_write, "lookup_rules", settings.merge_rules),
 )
 SUPPLIERS = Inbox(
-    "food_suppliers", "rejected_supplier_edits", ["supplier"], settings.supplier_changes, settings.patch_suppliers
+    "food_suppliers",
+    "rejected_supplier_edits",
+    ["supplier"],
+    settings.supplier_changes,
+    partial(_write, "food_suppliers", settings.patch_suppliers),
 )
+INVOICES = Inbox("invoices", "rejected_invoices", invoices.ROUTES, invoices.invoice_changes, _write_invoices)
+
+
+def goals(clock: Clock) -> Inbox:
+    """The inbox of revenue goals, whose months follow the clock's zone."""
+    parse, write = partial(settings.goal_changes, clock=clock), partial(_write, "revenue_goals", settings.merge_goals)
+    return Inbox("revenue_goals", "rejected_goals", ["goal"], parse, write)
 
 
-def apply_posts(commit: Commit, inbox: Inbox, until: datetime | None = None) -> None:
-    """Merge the posts that are new, up to ``until``, and add those rejected to their table."""
-    tables, versions = commit.warehouse, f"{inbox.table}_versions"
-    changes = commit.stage(inbox.parse(new_posts(commit, inbox.table, inbox.routes, until)))
+def apply_posts(commit: Commit, inbox: Inbox, until: datetime | None = None, landed: DataFrame | None = None) -> None:
+    """Merge the new posts up to ``until``, among those ``landed`` or else among all, and set the rejected aside."""
+    changes = parsed_once(commit, new_posts(commit, inbox.table, inbox.routes, until, landed), inbox.parse)
     commit.append(inbox.rejects, posts.rejects(changes))
-    stored = tables[inbox.table]
-    if (known := tables.find(versions)) is not None:
-        key = _KEYS[inbox.table]
-        stored = stored.join(known.select(*key, "version"), key, "left")
-    merged = inbox.merge(stored, changes)
-    if inbox.table in _KEYS:
-        commit.replace(versions, merged)
-        merged = commit.written(versions)
-    commit.replace(inbox.table, merged.select(tables[inbox.table].columns))
+    inbox.write(commit, changes)
