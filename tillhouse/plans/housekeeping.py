@@ -1,4 +1,4 @@
-"""Looking after a warehouse: checking its keys, and folding patches into whole tables."""
+"""Looking after a warehouse: checking its keys and its streams, and folding patches into whole tables."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import integrity
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming import metrics
 
 
 def integrity_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -14,6 +15,11 @@ def integrity_audit(spark: SparkSession, source: str) -> DataFrame:
     return integrity.key_violations({name: tables[name] for name in integrity.UNIQUE_KEYS})
 
 
+def stream_metrics(spark: SparkSession, source: str) -> DataFrame:
+    """Every micro-batch of the streams that publish here, with its time and the rows seen, rejected and late."""
+    return metrics.read_metrics(spark, metrics.folder_in(Warehouse(spark, source).folder))
+
+
 def compact_tables(spark: SparkSession, source: str) -> DataFrame:
     """Fold each table's patches into the partitions that they touch, so that reads need no join, and list them.
 

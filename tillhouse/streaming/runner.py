@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.plans.intake import tally_of
 from tillhouse.session import SETTINGS, setting
 from tillhouse.sources import files, schemas
 from tillhouse.sources.warehouse import Commit, Warehouse
+from tillhouse.streaming import metrics
 
 
 @dataclass(frozen=True)
@@ -28,12 +31,14 @@ class Trigger:
 DRAIN = Trigger()
 
 
-def file_stream(spark: SparkSession, path: str, schema: str, trigger: Trigger, form: str = "parquet") -> DataFrame:
+def file_stream(
+    spark: SparkSession, path: str, schema: str, trigger: Trigger, form: str = "parquet", **options: object
+) -> DataFrame:
     """The files at ``path`` as a stream with a declared schema."""
     if files.is_file(spark, path):
         # The file source rejects a plain file, but accepts a pattern that matches just that file.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.format(form).schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.format(form).schema(schema).options(recursiveFileLookup=True, **options)
     if trigger.max_files is None:
         return reader.load(path, maxBytesPerTrigger=trigger.max_bytes)
     return reader.load(path, maxFilesPerTrigger=trigger.max_files)
@@ -58,6 +63,11 @@ def run(stream: DataFrame, checkpoint: str, trigger: Trigger, handle: Callable[[
         query.stop()
 
 
+def checkpoint_of(tables: Warehouse, job: str, given: str | None) -> str:
+    """The checkpoint folder that a caller has ``given``, or else the job's own inside the warehouse."""
+    return str(given or f"{tables.folder}/_checkpoints/{job}")
+
+
 def maintain(
     tables: Warehouse,
     job: str,
@@ -69,18 +79,24 @@ def maintain(
     """Let ``apply`` turn each micro-batch into one commit.
 
     The batch number is part of that commit. If the job stops between the commit and Spark's own
-    checkpoint, the batch comes again and is recognised.
+    checkpoint, the batch comes again and is recognised. Each batch's figures are left for ``stream_metrics``.
     """
+    listener = metrics.BatchMetrics(tables.spark, metrics.folder_in(tables.folder), job)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         query_id = tables.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        tally_marks = {name: f"{query_id} {name}" for name in metrics.TALLIES}
         tables.refresh()
         if batch_id <= tables.manifest.marks.get(query_id, -1):
             # The tables have this batch, but Spark's own state only advances if it is computed.
             batch.write.save(format="noop", mode="append")
-            return
-        with tables.commit() as commit:
-            commit.marks[query_id] = batch_id
-            apply(commit, batch)
-
-    run(stream, checkpoint or f"{tables.folder}/_checkpoints/{job}", trigger, handle)
+        else:
+            with tables.commit() as commit:
+                commit.marks[query_id] = batch_id
+                apply(commit, batch)
+                commit.marks.update({mark: tally_of(commit)[name] for name, mark in tally_marks.items()})
+        counts = {name: tables.manifest.marks.get(mark, 0) for name, mark in tally_marks.items()}
+        listener.note(query_id, batch_id, Counter(counts))
+
+    with listener.listening():
+        run(stream, checkpoint_of(tables, job, checkpoint), trigger, handle)
