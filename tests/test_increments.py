@@ -33,7 +33,7 @@ def test_a_sync_parses_only_new_files_and_writes_only_what_differs(spark, source
     sync()
     written = fact_files(target)
     assert sync() == {}
-    assert sync(newest | {"event_id": 10**6}) == {1: 1}
+    assert sync(*[newest | {"event_id": 10**6}] * 3) == {1: 1}
     assert fact_files(target) == written
 
     sync(poll(1, 0, "Soup", total=5, created_at=JUNE))
@@ -65,18 +65,20 @@ def test_a_second_night_writes_no_fact_but_takes_history_that_was_too_early(spar
     assert keyed(added, "source_order_id", "site") == {"9": "North"}
 
 
-def test_the_item_jobs_leave_orders_alone_and_a_sync_fills_their_blanks(spark, source, target):
+def test_the_item_jobs_leave_orders_alone_and_a_sync_uses_the_ids_they_reserved(spark, source, target):
     landed = [sale(3, 0, canceled="S", total_amount=99), item_list(3, 1, "Soup"), item_list(8, 1, "Taco")]
     landed.append(sale(8, 0, total_amount=7, customer={"id_customer": 1}))
     folder = source(food_orders=[order(order_id=3, store_id=2)], feed_events=landed)
     assert ingestion.feed_b_item_attach(spark, folder, target).count() == 2
     tables = Warehouse(spark, target)
-    assert keyed(tables["food_orders"], "source_order_id", "status total") == {"3": ("closed", 10), "8": (None, 0)}
+    assert keyed(tables["food_orders"], "source_order_id", "status total") == {"3": ("closed", 10)}
     assert "diners" not in tables.manifest.tables
+    assert keyed(ingestion.ingest_audit(spark, folder, target), "feed", "new_orders updated")["pos_sale"] == (1, 1)
 
     synced = keyed(ingestion.feed_b_sync(spark, folder, target), "source_order_id", "total site source_customer_id")
     assert synced == {"3": (99, None, None), "8": (7, "South", "1")}
     assert lines_of(Warehouse(spark, target), "order_items", "item_name") == {("3", "Soup"), ("8", "Taco")}
+    assert Warehouse(spark, target)["reserved_orders"].isEmpty()
     assert_keys_hold(spark, target)
 
 

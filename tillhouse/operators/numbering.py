@@ -14,6 +14,7 @@ from tillhouse.sources.files import checkpointed
 
 # New ids are dealt out in this many interleaved sequences, which tasks number independently.
 ID_LANES = 16_384
+FACT_IDS = ("order_id", "item_id", "customer_id")
 
 
 def highest_ids(floors: Mapping[str, int], *tables: DataFrame) -> Row:

@@ -23,7 +23,6 @@ from pyspark.sql.functions import col
 
 from tillhouse.clock import SECONDS_PER_DAY
 from tillhouse.functions.columns import any_of, named, record
-from tillhouse.functions.numbers import MONEY
 from tillhouse.operators import feed_a, feed_b
 from tillhouse.operators.events import ALL_FEEDS, ORDER_KEY, from_feeds
 from tillhouse.operators.grouping import added_up, stacked
@@ -36,8 +35,8 @@ OUTCOME = ["status", "total", "completed_at"]
 DETAILS = ["order_type", "channel", "subtotal", "delivery_fee", "discount", "payment_method", "coupon", "cancel_reason"]
 ADDRESS = ["neighborhood", "lat", "lng", "address_text"]
 CONTACT = ["source_customer_id", "customer_name", "phone"]
-# Marks an order that exists only to hold items. The first event about the order itself fills it in.
-PLACEHOLDER = "is_placeholder"
+# Marks an order that so far is only an id for its items. The first event about the order itself inserts it.
+RESERVED = "is_reserved"
 
 _ITEM_FIELDS = ["source_item_id", "item_name", "category", "quantity", "unit_price", "total"]
 
@@ -112,17 +111,18 @@ def stored_orders_named(orders: DataFrame, keys: DataFrame) -> DataFrame:
     return restricted_to(orders, keys)
 
 
-def match_stored(digests: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Add each digest's ``stored`` order with its sorted ``items``, and settle its origin once the order exists.
-
-    ``orders`` should be narrowed with ``stored_orders_named`` first, and ``items`` to theirs.
-    """
+def with_items(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Nest each order's sorted ``items`` in its row; null if it has none. They came from one payload, so they fit."""
     lines = F.sort_array(F.collect_list(F.struct(*_ITEM_FIELDS, "addons"))).alias("items")
-    with_items = orders.join(items.groupBy("order_id").agg(lines), "order_id", "left")
-    stored = with_items.select(*ORDER_KEY, F.struct("*").alias("stored"))
+    return orders.join(items.groupBy("order_id").agg(lines), "order_id", "left")
+
+
+def match_stored(digests: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add each digest's ``stored`` order, from the few ``orders`` in question ``with_items``, and settle its origin."""
+    stored = orders.select(*ORDER_KEY, F.struct("*").alias("stored"))
     is_stored = F.isnotnull("stored.order_id")
-    if PLACEHOLDER in orders.columns:
-        is_stored &= F.isnull(f"stored.{PLACEHOLDER}")
+    if RESERVED in orders.columns:
+        is_stored &= F.isnull(f"stored.{RESERVED}")
     exists = is_stored | F.isnotnull("opening")
     origin = {
         "is_new": F.coalesce("is_new", F.when(exists, ~is_stored)),
@@ -190,6 +190,20 @@ def _unnumbered(addons: Column) -> Column:
     return F.transform(addons, lambda addon: addon.dropFields("addon_position"))
 
 
+def _sent_items() -> Column:
+    """The ``items`` of an event, as ``with_items`` would give them once they are stored."""
+
+    def as_stored(item: Column) -> Column:
+        return record(**{name: item[name] for name in _ITEM_FIELDS}, addons=_unnumbered(item["addons"]))
+
+    return F.sort_array(F.transform("items", as_stored))
+
+
+def items_after() -> Column:
+    """The items that a changed order is left with, as ``with_items`` would give them."""
+    return F.when(F.isnull("items"), col("stored.items")).when(F.size("items") > 0, _sent_items())
+
+
 def order_changes(matched: DataFrame, stores: DataFrame, replay: Replay = Replay.LIVE) -> DataFrame:
     """The new state of each order that the digests insert or update.
 
@@ -198,13 +212,9 @@ def order_changes(matched: DataFrame, stores: DataFrame, replay: Replay = Replay
     an event. ``items`` holds the order's new items, or null if it keeps those it has or is sent the
     same ones again. ``stored`` is the order as it was.
     """
-
-    def as_stored(item: Column) -> Column:
-        return record(**{name: item[name] for name in _ITEM_FIELDS}, addons=_unnumbered(item["addons"]))
-
     gets_list = F.isnotnull("listed") & ~col("had_items")
     is_updated = F.isnotnull("stored.order_id") & (F.isnotnull("polled") | F.isnotnull("sold") | gets_list)
-    differ = F.sort_array(F.transform("items", as_stored)) != F.coalesce("stored.items", F.array())
+    differ = _sent_items() != F.coalesce("stored.items", F.array())
     return (
         matched.where(col("is_new") | is_updated)
         .join(stores.select("store_id", col("site").alias("store_site")), "store_id", "left")
@@ -229,13 +239,6 @@ def with_ids(changes: DataFrame, highest: Row, by_date: bool = False) -> DataFra
     return changes.withColumn("new_items", F.array_size("items")).withColumns(ids)
 
 
-def placeholders(changes: DataFrame) -> DataFrame:
-    """Blank rows for the numbered orders that are not stored. Without a status or a date, no report counts them."""
-    amounts = dict.fromkeys(["subtotal", "delivery_fee", "discount", "total"], F.lit(0).cast(MONEY))
-    blank = amounts | {"created_at": F.lit(None).cast("timestamp"), PLACEHOLDER: F.lit(True)}
-    return changes.where(F.isnull("stored")).select("order_id", *ORDER_KEY, *named(**blank))
-
-
 def new_items(changes: DataFrame) -> DataFrame:
     """The ``order_items`` rows that numbered changes bring."""
     return (
@@ -259,10 +262,11 @@ def with_item_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def load_report(changes: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """What a load did in each store, from how many rows of sound events, and how many amounts it could not store."""
+    """What a load did in each store, from how many distinct sound events, and how many amounts it could not store."""
     orders = named(new_orders="inserted", updated_orders=~col("inserted"), items_loaded="new_items")
     events = named(events=F.lit(1), oversized_amounts=F.size("oversized"))
-    cells = stacked(changes.select("store_id", *orders), snapshots.select("store_id", *events))
+    counted = snapshots.select("event_id", "store_id", *events).distinct().drop("event_id")
+    cells = stacked(changes.select("store_id", *orders), counted)
     return added_up(cells.select(*(col(name).cast("bigint") for name in cells.columns)), ["store_id"])
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ from tillhouse.operators.joins import look_up, restricted_to, rows_named
 from tillhouse.operators.numbering import highest_ids
 from tillhouse.plans.arguments import among, in_range
 from tillhouse.plans.defaults import BRAND_SITES, CLOCK
-from tillhouse.plans.intake import all_events, new_events
-from tillhouse.plans.loading import LAST_LOAD, Load, merge_contacts, quarantine, screen, select_events
+from tillhouse.plans.intake import all_events, new_events, parsed_for_report, parsed_once
+from tillhouse.plans.loading import LAST_LOAD, RESERVED_ORDERS, Load, merge_contacts, quarantine, screen, select_events
 from tillhouse.plans.posting import SETTINGS, apply_posts
 from tillhouse.sources.warehouse import Commit, Warehouse
 
@@ -70,8 +71,7 @@ def _sync_items(tables: Warehouse, job: str, feeds: tuple[str, ...], store: str
     with tables.commit() as commit:
         load = Load(commit, feeds, memory=f"{job}_digests")
         snapshots = load.screen(_unapplied(commit, job, feeds, store, log), translated=False)
-        changes = load.write_items(snapshots, load.match(snapshots))
-        commit.upsert("food_orders", order_merge.placeholders(changes), ["order_id"])
+        load.reserve_ids(load.write_items(snapshots, load.match(snapshots)))
     return tables
 
 
@@ -97,10 +97,11 @@ def feed_a_item_replace(
 ) -> DataFrame:
     """Give each polled feed A order the items of its newest snapshot, and return item totals per order.
 
-    No stored order changes. One that is not stored yet gets a blank row, which a sync fills in.
+    No order is written. One that is not stored yet gets an id in ``reserved_orders``, which a sync then uses.
     """
     tables = _sync_items(Warehouse.for_job(spark, source, target), "feed_a_items", (feed_a.LIVE,), store, log)
-    orders = tables["food_orders"].join(tables["feed_a_items_digests"].select(*ORDER_KEY, "is_new"), ORDER_KEY, "left")
+    polled = tables["feed_a_items_digests"].select(*ORDER_KEY, "is_new")
+    orders = stacked(*tables.read("food_orders", RESERVED_ORDERS)).join(polled, ORDER_KEY, "left")
     return order_merge.with_item_totals(orders, tables["order_items"]).select(
         *ORDER_KEY, F.isnotnull("is_new").alias("replaced"), "item_rows", "units", "item_total", "addon_rows"
     )
@@ -139,7 +140,7 @@ def feed_b_item_attach(
 ) -> DataFrame:
     """Attach each known order's first feed B item list if it has no items, and return those attached.
 
-    No stored order changes. One that is known only from a sale gets a blank row, which a sync fills in.
+    No order is written. One that is known only from a sale gets an id in ``reserved_orders``, which a sync then uses.
     """
     tables = _sync_items(Warehouse.for_job(spark, source, target), "feed_b_items", feed_b.FEEDS, store, log)
     return events.item_rows(tables[LAST_LOAD], *ORDER_KEY).select(
@@ -218,7 +219,7 @@ def ingest_quarantine(spark: SparkSession, source: str, target: str | None = Non
     tables = Warehouse.for_job(spark, source, target)
     landed = tables["feed_events"]
     with tables.commit() as commit:
-        checked = events.snapshots(select_events(landed), tables["stores"])
+        checked = parsed_once(commit, select_events(landed), partial(events.snapshots, stores=tables["stores"]))
         quarantine(commit, events.rejected(checked), checked=landed)
         commit.replace("sound_events", landed.join(commit.new_rows("quarantine"), "event_id", "left_anti"))
     return tables["quarantine"]
@@ -228,25 +229,29 @@ def ingest_audit(spark: SparkSession, source: str, target: str | None = None) ->
     """Count per store and feed the events that a load would insert, update, skip or reject."""
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
-        checked = events.snapshots(select_events(tables["feed_events"]), tables["stores"])
-        commit.replace("ingest_audit", events.audit(commit.stage(checked.drop("payload")), tables["food_orders"]))
+        landed = select_events(tables["feed_events"])
+        checked = parsed_once(commit, landed, partial(events.snapshots, stores=tables["stores"]))
+        commit.replace("ingest_audit", events.audit(checked, tables["food_orders"]))
     return tables["ingest_audit"]
 
 
-def _every_version(tables: Warehouse, feeds: tuple[str, ...], *parts: Part) -> DataFrame:
-    """The snapshot of each sound event, repeated rows counting once."""
-    landed = tables["feed_events"].where(events.from_feeds(feeds)).dropDuplicates(["event_id"])
-    return events.sound(events.snapshots(landed, tables["stores"], *parts, feeds=feeds))
+def _distinct_events(tables: Warehouse, feeds: tuple[str, ...]) -> DataFrame:
+    return tables["feed_events"].where(events.from_feeds(feeds)).dropDuplicates(["event_id"])
 
 
 def _items_of_every_version(tables: Warehouse, feeds: tuple[str, ...]) -> DataFrame:
-    return events.item_rows(_every_version(tables, feeds, Part.ITEMS), "event_id", *ORDER_KEY)
+    snapshots = events.snapshots(_distinct_events(tables, feeds), tables["stores"], Part.ITEMS, feeds=feeds)
+    return events.item_rows(events.sound(snapshots), "event_id", *ORDER_KEY)
 
 
 def order_snapshots(spark: SparkSession, source: str) -> DataFrame:
     """Every version of every order that either feed has sent, in the stored orders' columns and terms."""
-    tables = Warehouse(spark, source)
-    versions = _every_version(tables, (*feed_a.FEEDS, feed_b.SALE), Part.CUSTOMER, Part.DETAILS)
+    tables, feeds = Warehouse(spark, source), (*feed_a.FEEDS, feed_b.SALE)
+
+    def parse(landed: DataFrame) -> DataFrame:
+        return events.snapshots(landed, tables["stores"], Part.CUSTOMER, Part.DETAILS, feeds=feeds)
+
+    versions = events.sound(parsed_for_report(_distinct_events(tables, feeds), parse))
     translated = feed_b.translate_codes(versions, tables["lookup_rules"])
     return translated.select("event_id", "feed", *_ORDER_COLUMNS)
 

@@ -14,13 +14,17 @@ from tillhouse.operators.events import ALL_FEEDS, CUSTOMER_KEY, LIVE_FEEDS, ORDE
 from tillhouse.operators.filters import items_of
 from tillhouse.operators.grouping import stacked
 from tillhouse.operators.joins import keys_of, look_up, rows_named
-from tillhouse.operators.numbering import highest_ids
+from tillhouse.operators.numbering import FACT_IDS, highest_ids
 from tillhouse.operators.order_merge import Replay
+from tillhouse.plans import filing
+from tillhouse.plans.intake import parsed_once
 from tillhouse.sources import files, schemas
 from tillhouse.sources.warehouse import Commit
 
 # The orders that the latest load inserted or updated, as ``order_merge.order_changes`` gives them.
 LAST_LOAD = "last_load"
+# The ids given to orders whose items were loaded before them.
+RESERVED_ORDERS = "reserved_orders"
 WHOLE_ORDER = (Part.CUSTOMER, Part.DETAILS, Part.ADDRESS, Part.ITEMS)
 
 _CONTACT_VERSIONS = "contact_versions"
@@ -44,10 +48,13 @@ def screen(
 
     An event whose store has been registered since it was quarantined is released.
     """
-    parsed = events.snapshots(landed, commit.warehouse["stores"], *parts, feeds=feeds)
-    if translated and feed_b.SALE in feeds:
-        parsed = feed_b.translate_codes(parsed, commit.warehouse["lookup_rules"])
-    staged = commit.stage(parsed.withColumn("payload", F.when(F.isnotnull("reason"), col("payload"))))
+
+    def parse(rows: DataFrame) -> DataFrame:
+        parsed = events.snapshots(rows, commit.warehouse["stores"], *parts, feeds=feeds)
+        has_codes = translated and feed_b.SALE in feeds
+        return feed_b.translate_codes(parsed, commit.warehouse["lookup_rules"]) if has_codes else parsed
+
+    staged = parsed_once(commit, landed, parse)
     quarantine(commit, events.rejected(staged), checked=staged)
     return events.sound(staged)
 
@@ -71,6 +78,8 @@ def merge_contacts(commit: Commit, contacts: DataFrame, highest_id: int, from_sc
     commit.upsert(_CONTACT_VERSIONS, newest, CUSTOMER_KEY)
     contacted = commit.new_rows(_CONTACT_VERSIONS)
     commit.upsert("diners", customer_merge.changed_diners(contacted), ["customer_id"])
+    if filing.DINERS.is_current(tables):
+        filing.DINERS.follow(commit, customer_merge.changed_diners(contacted))
     return contacted
 
 
@@ -107,10 +116,12 @@ class Load:
         ]
         unclassified = {name: F.lit(None).cast("string") for name in enrichment.REGION if name not in orders.columns}
         self._orders = orders.withColumns(unclassified)
-        if not self._from_scratch and (diners := tables.find("diners")) is not None:
-            stored.append(diners)
+        self._is_filed = not self._from_scratch and filing.ORDERS.is_current(tables)
+        self._reserved = None if self._from_scratch else tables.find(RESERVED_ORDERS)
+        if not self._from_scratch:
+            stored += [rows for rows in (tables.find("diners"), self._reserved) if rows is not None]
         marks = {} if self._from_scratch else tables.manifest.marks
-        floors = {name: marks.get(name, 0) for name in ("order_id", "item_id", "customer_id")}
+        floors = {name: marks.get(name, 0) for name in FACT_IDS}
         self._highest_ids = commit.meanwhile(highest_ids, floors, *stored)
 
     def screen(self, landed: DataFrame, translated: bool = True) -> DataFrame:
@@ -120,17 +131,29 @@ class Load:
         self._commit.upsert("oversized_amounts", oversized.distinct(), ["event_id"])
         return snapshots
 
+    def _stored_orders(self, snapshots: DataFrame) -> DataFrame:
+        """The orders that the snapshots name, with their items; from the bucketed copy while that is current."""
+
+        def with_items(orders: DataFrame) -> DataFrame:
+            orders = orders if self._from_scratch else self._commit.stage(orders)
+            return order_merge.with_items(orders, items_of(orders, self._items))
+
+        if self._is_filed:
+            found = stacked(self._orders.limit(0), filing.ORDERS.fetch(self._tables, snapshots))
+        else:
+            found = with_items(order_merge.stored_orders_named(self._orders, keys_of(snapshots, ORDER_KEY)))
+        if self._reserved is None:
+            return found
+        reserved = with_items(rows_named(self._reserved, snapshots, ORDER_KEY))
+        return stacked(found, reserved.withColumn(order_merge.RESERVED, F.lit(True)))
+
     def match(self, snapshots: DataFrame) -> DataFrame:
         """The digests of the snapshots, folded with any remembered ones, each with its stored order."""
-        orders, items = order_merge.stored_orders_named(self._orders, keys_of(snapshots, ORDER_KEY)), self._items
-        if not self._from_scratch:
-            orders = self._commit.stage(orders)
-            items = items_of(orders, items)
         earlier = self._tables.find(self._memory) if self._memory else None
         if earlier is not None:
             earlier = rows_named(earlier, snapshots, ORDER_KEY)
         digests = order_merge.digests(snapshots, self._replay, self._feeds, earlier)
-        matched = order_merge.match_stored(digests, orders, items)
+        matched = order_merge.match_stored(digests, self._stored_orders(snapshots))
         if self._memory:
             matched = self._commit.stage(matched)
             self._commit.upsert(self._memory, order_merge.to_remember(matched), ORDER_KEY)
@@ -167,7 +190,11 @@ class Load:
         orders = enrichment.classify(changes, brands, stores, rules, brand_sites)
         orders = customer_merge.with_customer_ids(orders, customers.result())
         columns = [column for column in self._orders.columns if column in orders.columns]
+        if self._is_filed:
+            orders = self._commit.stage(orders.where(_differs(columns) | F.isnotnull("items")))
+            filing.ORDERS.follow(self._commit, orders.select(*columns, order_merge.items_after().alias("items")))
         self._put("food_orders", orders.where(_differs(columns)).select(columns))
+        self._release_ids(changes)
 
     def reclassify_orders(
         self, changes: DataFrame, customers: Future[DataFrame], addresses: DataFrame, brand_sites: Mapping[str, str]
@@ -198,6 +225,17 @@ class Load:
         located = enrichment.refresh_addresses(orders, addresses, ["order_id"]).drop("refreshed")
         classified = enrichment.classify(located, brands, *self._tables.read("stores", "lookup_rules"), brand_sites)
         self._put("food_orders", classified.where(~F.struct(*_DERIVED).eqNullSafe(col("before"))).drop("before"))
+        self._release_ids(changes)
+
+    def reserve_ids(self, changes: DataFrame) -> None:
+        """Instead of writing orders, keep the ids that unstored ones got for their items, until a load inserts them."""
+        unstored = changes.where(F.isnull("stored"))
+        self._commit.upsert(RESERVED_ORDERS, unstored.select("order_id", *ORDER_KEY), ORDER_KEY)
+
+    def _release_ids(self, changes: DataFrame) -> None:
+        if (reserved := self._tables.find(RESERVED_ORDERS)) is not None:
+            used = reserved if self._from_scratch else changes.where(col("stored")[order_merge.RESERVED])
+            self._commit.upsert(RESERVED_ORDERS, reserved.limit(0), ORDER_KEY, cleared=used)
 
     def run(self, snapshots: DataFrame, brand_sites: Mapping[str, str] | None = None) -> DataFrame:
         """All steps after ``screen``. Returns what ``match`` found."""
@@ -213,9 +251,11 @@ class Load:
             self._commit.upsert(name, rows, ["order_id"], cleared)
 
 
-def load_live_events(commit: Commit, landed: DataFrame, brand_sites: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
-    """Apply a batch of both feeds' events, history aside. Returns their snapshots and what ``Load.match`` found."""
-    load = Load(commit, LIVE_FEEDS, memory="order_digests")
+def load_live_events(
+    commit: Commit, landed: DataFrame, brand_sites: Mapping[str, str], feeds: tuple[str, ...] = LIVE_FEEDS
+) -> tuple[DataFrame, DataFrame]:
+    """Apply a batch of events of the ``feeds``, history aside. Returns its snapshots and what ``Load.match`` found."""
+    load = Load(commit, feeds, memory="order_digests")
     snapshots = load.screen(select_events(landed.where(~col("feed").eqNullSafe(feed_a.HISTORY))))
     return snapshots, load.run(snapshots, brand_sites)
 
