@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from tillhouse.functions.columns import named, record
-from tillhouse.functions.numbers import money_sum
 from tillhouse.operators import feed_b
 from tillhouse.operators.events import CUSTOMER_KEY, ORDER_KEY, version
 from tillhouse.operators.grouping import stacked
@@ -91,18 +90,6 @@ def order_totals(orders: DataFrame, customer_key: list[str]) -> DataFrame:
     return orders.dropna(subset=customer_key).groupBy(*customer_key).agg(*totals)
 
 
-def carried_forward(earlier: DataFrame, added: DataFrame, replaced: DataFrame) -> DataFrame:
-    """Two sets of ``order_totals`` as one, less the ``replaced`` orders, which both of them count."""
-    taken_back = replaced.dropna(subset=CUSTOMER_KEY).select(*CUSTOMER_KEY, *named(orders=-1, spend=-col("total")))
-    totals = named(
-        orders=F.sum("orders"),
-        spend=money_sum("spend"),
-        first_order_at=F.min("first_order_at"),
-        last_order_at=F.max("last_order_at"),
-    )
-    return stacked(earlier, added, taken_back).groupBy(*CUSTOMER_KEY).agg(*totals)
-
-
 def customers_with_totals(diners: DataFrame, orders: DataFrame, live: DataFrame) -> DataFrame:
     """Every customer with totals over the stored orders and the ``live_orders``.
 

@@ -1,4 +1,4 @@
-"""Turning a stream of order events into a stream of orders, and counting orders in time windows."""
+"""Totals per time window and per customer, from orders that are added and retracted by their ``weight``."""
 
 from __future__ import annotations
 
@@ -8,34 +8,14 @@ from pyspark.sql.functions import col
 
 from tillhouse.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR, Clock
 from tillhouse.functions.columns import named, one_row_each, record
-from tillhouse.operators.events import version
+from tillhouse.functions.numbers import money_sum
+from tillhouse.operators.events import CUSTOMER_KEY
+from tillhouse.operators.grouping import stacked
 
 WINDOW_KEY = ["window_kind", "window_start", "store_id"]
 _SLIDE_SECONDS = 900
 
 
-def order_updates(parsed: DataFrame) -> DataFrame:
-    """A streaming aggregate for update mode: each order with its first event's customer and time, and last total.
-
-    Two flags say what the current micro-batch did to the order: ``is_new`` that it is the first to
-    name it, and ``opened_now`` that it brought the order's first event. A late event can be that
-    first one however late it is, so there is no watermark, and the state keeps one small row per order.
-    """
-    # In a stream this is the batch's own timestamp, which a retry of the batch reuses.
-    this_batch = F.current_timestamp()
-    first = F.struct(version().alias("version"), "batch", "source_customer_id", "created_at")
-    state = named(
-        first=F.min(first), total=F.max_by("total", version()), earliest=F.min("batch"), latest=F.max("batch")
-    )
-    flags = named(is_new=col("earliest") == col("latest"), opened_now=col("first.batch") == this_batch)
-    return (
-        parsed.withColumn("batch", this_batch)
-        .groupBy("store_code", "source_order_id")
-        .agg(*state)
-        .select("store_code", "source_order_id", "first.source_customer_id", "first.created_at", "total", *flags)
-    )
-
-
 def window_counts(orders: DataFrame, clock: Clock) -> DataFrame:
     """The summed ``weight`` per store and local 'day', clock 'hour' and 'sliding' hour.
 
@@ -54,3 +34,24 @@ def window_counts(orders: DataFrame, clock: Clock) -> DataFrame:
         *(window("sliding", F.timestamp_seconds(start - back)) for back in range(0, SECONDS_PER_HOUR, _SLIDE_SECONDS)),
     ]
     return quarters.select("*", one_row_each(windows)).groupBy(*WINDOW_KEY).agg(F.sum("orders").alias("orders"))
+
+
+def customer_totals(orders: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Order count, spend, and first and last order time per customer, on top of any ``earlier`` totals.
+
+    A first or last time cannot be taken back. ``in_doubt`` marks the customers who lose the order that gave
+    them one, and whose totals must be made again from all their orders.
+    """
+    net = named(orders=F.sum("weight"), spend=money_sum(col("weight") * col("total")))
+    instants = orders.dropna(subset=CUSTOMER_KEY).groupBy(*CUSTOMER_KEY, "created_at").agg(*net)
+    gained, lost = F.when(col("orders") > 0, col("created_at")), F.when(col("orders") < 0, col("created_at"))
+    parts = instants.withColumns({"first_order_at": gained, "last_order_at": gained, "lost": lost})
+    first, last = F.min("first_order_at"), F.max("last_order_at")
+    totals = named(
+        orders=F.sum("orders"),
+        spend=money_sum("spend"),
+        first_order_at=first,
+        last_order_at=last,
+        in_doubt=((F.min("lost") <= first) | (F.max("lost") >= last)).eqNullSafe(True) & (F.sum("orders") > 0),
+    )
+    return (parts if earlier is None else stacked(parts, earlier)).groupBy(*CUSTOMER_KEY).agg(*totals)

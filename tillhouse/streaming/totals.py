@@ -1,9 +1,7 @@
 """Running totals over the live orders of both feeds: per customer, and per time window.
 
-Spark's state store reduces events to orders. An order counts once, as its first event describes
-it, and a late event can turn out to be that first one, moving the order to another customer or
-window. A second streaming aggregate could not take it back, so each job records where it has
-counted its orders and corrects the totals that a batch touches.
+Each order is held once, in Spark's state store. A late event can move it to another customer or window; the
+state then retracts it and adds it anew, and each batch corrects just the totals that its changes touch.
 """
 
 from __future__ import annotations
@@ -15,16 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from tillhouse.clock import Clock
-from tillhouse.operators import customer_merge, events
-from tillhouse.operators.events import CUSTOMER_KEY, LIVE_ORDER_FEEDS, ORDER_KEY, Part
+from tillhouse.operators import events, order_state
+from tillhouse.operators.events import CUSTOMER_KEY, LIVE_ORDER_FEEDS, Part
 from tillhouse.operators.grouping import added_up, stacked
-from tillhouse.operators.joins import restricted_to, rows_named
-from tillhouse.operators.order_stream import WINDOW_KEY, order_updates, window_counts
+from tillhouse.operators.joins import keys_of, restricted_to, rows_named
+from tillhouse.operators.order_stream import WINDOW_KEY, customer_totals, window_counts
 from tillhouse.plans.defaults import CLOCK
 from tillhouse.sources.files import empty_table, spread
 from tillhouse.sources.schemas import CUSTOMER_RANGE
 from tillhouse.sources.warehouse import Commit, Warehouse
-from tillhouse.streaming.runner import DRAIN, Trigger, maintain, table_stream
+from tillhouse.streaming.runner import DRAIN, Trigger, checkpoint_of, maintain, table_stream
 
 _SCHEMAS = {
     "customer_totals": """store_id bigint, source_customer_id string, orders bigint, spend decimal(22,2),
@@ -32,33 +30,30 @@ _SCHEMAS = {
     "window_counts": "window_kind string, window_start timestamp, store_id bigint, orders bigint",
 }
 
-# Corrects a table of totals, given the batch's orders and the previous rows of those that were counted before.
-_Correction = Callable[[Commit, DataFrame, DataFrame], None]
-
-
-def _moved_from(orders: DataFrame, before: DataFrame) -> DataFrame:
-    """The previous rows of the orders to which the batch brought an earlier first event."""
-    return before.join(orders.where("opened_now"), ORDER_KEY, "left_semi")
+# Corrects a table of totals, given the orders that a batch adds and retracts.
+_Correction = Callable[[Commit, DataFrame], None]
 
 
 def _keep_current(
     tables: Warehouse, totals: str, correct: _Correction, checkpoint: str | None, trigger: Trigger
 ) -> DataFrame:
-    """Stream the live orders into the table ``<totals>_orders``, and let ``correct`` follow each batch."""
-    counted = f"{totals}_orders"
+    """Stream the live orders through the state store, and let ``correct`` follow each batch.
+
+    The changes of an unknown store wait in ``<totals>_waiting``, and count once it is registered.
+    """
+    waiting = f"{totals}_waiting"
 
     def apply(commit: Commit, batch: DataFrame) -> None:
-        # Stores are looked up per batch, so that one registered while the job runs is known.
-        commit.upsert(counted, events.with_store(batch, tables["stores"]), ["store_code", "source_order_id"])
-        orders = commit.new_rows(counted).where(F.isnotnull("store_id"))
-        before = orders.limit(0)
-        if (stored := tables.find(counted)) is not None:
-            before = commit.stage(rows_named(stored, orders.where(~col("is_new")), ORDER_KEY))
-        correct(commit, orders, before)
+        batch = batch.withColumn("has_waited", F.lit(False))
+        if (earlier := tables.find(waiting)) is not None:
+            batch = batch.unionByName(earlier.withColumn("has_waited", F.lit(True)))
+        changes = commit.stage(events.with_store(batch, tables["stores"]))
+        commit.replace(waiting, changes.where(F.isnull("store_id")).drop("store_id", "has_waited"))
+        correct(commit, changes.where(F.isnotnull("store_id")))
 
     live = table_stream(tables, "feed_events", trigger).where(events.from_feeds(LIVE_ORDER_FEEDS))
     parsed = events.parse(spread(live, sized_like=tables["feed_events"]), Part.CUSTOMER)
-    maintain(tables, totals, order_updates(events.sound(parsed)), apply, checkpoint, trigger)
+    maintain(tables, totals, order_state.order_changes(events.sound(parsed)), apply, checkpoint, trigger)
     current = tables.find(totals)
     return empty_table(tables.spark, _SCHEMAS[totals]) if current is None else current.drop(CUSTOMER_RANGE)
 
@@ -72,19 +67,21 @@ def stream_customer_totals(
     trigger: Trigger = DRAIN,
 ) -> DataFrame:
     """Keep ``customer_totals`` current: order count, spend, and first and last order time per customer."""
+    tables, name = Warehouse.for_job(spark, source, target), "customer_totals"
 
-    def correct(commit: Commit, orders: DataFrame, before: DataFrame) -> None:
-        left = _moved_from(orders, before).dropna(subset=CUSTOMER_KEY)
-        totals = customer_merge.order_totals(orders, CUSTOMER_KEY)
-        if (earlier := commit.warehouse.find("customer_totals")) is not None:
-            totals = customer_merge.carried_forward(rows_named(earlier, orders, CUSTOMER_KEY), totals, before)
-        if not left.isEmpty():
-            # A first or last order time cannot be taken back, so those who lose an order are added up again.
-            everyone = customer_merge.order_totals(commit.written("customer_totals_orders"), CUSTOMER_KEY)
-            totals = totals.join(left, CUSTOMER_KEY, "left_anti").unionByName(rows_named(everyone, left, CUSTOMER_KEY))
-        commit.upsert("customer_totals", totals, CUSTOMER_KEY, cleared=left)
+    def correct(commit: Commit, changes: DataFrame) -> None:
+        if (earlier := tables.find(name)) is None:
+            commit.upsert(name, customer_totals(changes).drop("in_doubt"), CUSTOMER_KEY)
+            return
+        totals = commit.stage(customer_totals(changes, rows_named(earlier, changes, CUSTOMER_KEY)))
+        settled = totals.where(~col("in_doubt") & (col("orders") > 0))
+        if not (doubtful := totals.where("in_doubt")).isEmpty():
+            held = order_state.orders_held(spark, checkpoint_of(tables, name, checkpoint))
+            orders = stacked(events.with_store(held, tables["stores"]), changes.where(~col("has_waited")))
+            settled = settled.union(customer_totals(restricted_to(orders, keys_of(doubtful, CUSTOMER_KEY))))
+        commit.upsert(name, settled.drop("in_doubt"), CUSTOMER_KEY, cleared=totals.where(col("orders") == 0))
 
-    return _keep_current(Warehouse.for_job(spark, source, target), "customer_totals", correct, checkpoint, trigger)
+    return _keep_current(tables, name, correct, checkpoint, trigger)
 
 
 def stream_window_counts(
@@ -98,10 +95,8 @@ def stream_window_counts(
 ) -> DataFrame:
     """Keep ``window_counts`` current: orders placed per store by day, by hour and over a sliding hour."""
 
-    def correct(commit: Commit, orders: DataFrame, before: DataFrame) -> None:
-        added = orders.where("opened_now").withColumn("weight", F.lit(1))
-        taken_back = _moved_from(orders, before).withColumn("weight", F.lit(-1))
-        counts = deltas = window_counts(stacked(added, taken_back), clock)
+    def correct(commit: Commit, changes: DataFrame) -> None:
+        counts = deltas = window_counts(changes, clock)
         if (earlier := commit.warehouse.find("window_counts")) is not None:
             earlier = earlier.where(col("window_start") >= deltas.agg(F.min("window_start")).scalar())
             counts = added_up(restricted_to(earlier, deltas.select(*WINDOW_KEY)).unionByName(deltas), WINDOW_KEY)
