@@ -8,18 +8,19 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from tests.builders import NOW, ago, event, item, keyed, land, order
+from tests.builders import NOW, STORES, ago, event, item, keyed, land, order
 from tests.duck import assert_same_rows, run_sql
 from tillhouse import Clock, Warehouse, expected_sql
 from tillhouse.catalog import JOBS
-from tillhouse.plans.housekeeping import integrity_audit
+from tillhouse.plans.housekeeping import integrity_audit, stream_metrics
+from tillhouse.sources.event_log import read_log
 from tillhouse.streaming.alerts import live_watchdog, stream_alerts
 from tillhouse.streaming.dedup import stream_dedup
 from tillhouse.streaming.landing import raw_event_log
 from tillhouse.streaming.orders import stream_order_upsert
 from tillhouse.streaming.runner import Trigger
+from tillhouse.streaming.totals import stream_customer_totals
 
 
 def tangled_events(count: int) -> list[dict]:
@@ -45,23 +46,6 @@ def assert_as_stated(result, name, folder):
     assert_same_rows(result.toArrow(), run_sql(expected_sql.statement(name), folder))
 
 
-@pytest.fixture
-def stop_after_commit(monkeypatch):
-    """Runs a stream that dies between publishing a batch and Spark's checkpoint of it."""
-    publish = Warehouse._publish
-
-    def publish_and_die(tables, commit):
-        publish(tables, commit)
-        raise InterruptedError("stopped on purpose")
-
-    def run(job, *arguments):
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped on purpose"):
-            patched.setattr(Warehouse, "_publish", publish_and_die)
-            job(*arguments)
-
-    return run
-
-
 @pytest.mark.parametrize("name", ["stream_order_upsert", "stream_customer_totals", "stream_window_counts"])
 def test_late_events_and_a_crash_change_nothing(spark, source, target, stop_after_commit, name):
     events = tangled_events(180)
@@ -76,6 +60,27 @@ def test_late_events_and_a_crash_change_nothing(spark, source, target, stop_afte
         assert integrity_audit(spark, target).where("bad_rows > 0").collect() == []
 
 
+def test_a_late_first_event_takes_an_order_and_its_times_from_a_customer(spark, source, target):
+    def poll(order_id, minute, customer, days, **columns):
+        made = {"id": order_id, "customer": {"id": customer}, "total": minute, "created_at": ago(days=days).isoformat()}
+        return event("polling", made, minute, **columns)
+
+    first = [poll(n, 10, 7, days=n) for n in (1, 2, 3)] + [poll(4, 10, 9, days=4), poll(1, 5, 7, 1, store_code="C3")]
+    folder = source(feed_events=[*first, event("polling", "{")])
+    stream_customer_totals(spark, folder, target)
+    land(folder, "stores", [STORES[0] | {"store_id": 3, "store_code": "C3"}])
+    land(folder, "feed_events", [poll(3, 1, 8, days=9), poll(4, 1, None, days=4), poll(2, 25, 8, days=8)])
+    totals = stream_customer_totals(spark, folder, target)
+    assert keyed(totals, "store_id source_customer_id", "orders spend first_order_at last_order_at") == {
+        (1, "7"): (2, 35, ago(days=2), ago(days=1)),
+        (1, "8"): (1, 10, ago(days=9), ago(days=9)),
+        (3, "7"): (1, 5, ago(days=1), ago(days=1)),
+    }
+    tables = Warehouse(spark, target)
+    assert {name for name in tables.manifest.tables if not tables[name].isEmpty()} == {"customer_totals"}
+    assert keyed(stream_metrics(spark, target), "batch_id", "seen rejected state_rows") == {0: (6, 1, 2), 1: (3, 0, 2)}
+
+
 def test_a_repoll_in_a_later_batch_does_not_bring_back_old_contact_details(spark, source, target):
     def poll(order_id, minute, name):
         return event("polling", {"id": order_id, "customer": {"id": 9, "name": name}}, minute)
@@ -87,6 +92,7 @@ def test_a_repoll_in_a_later_batch_does_not_bring_back_old_contact_details(spark
     tables = Warehouse(spark, target)
     assert keyed(tables["diners"], "source_customer_id", "customer_name") == {"9": "New"}
     assert keyed(tables["load_report"], "store_id", "new_orders updated_orders") == {1: (0, 1)}
+    assert keyed(stream_metrics(spark, target), "batch_id", "seen rejected") == {0: (2, 0), 1: (1, 0)}
 
 
 def test_a_redelivery_extends_its_horizon_across_batches_and_restarts(spark, source, target):
@@ -124,6 +130,18 @@ def test_a_redelivery_that_ends_a_batch_still_extends_its_horizon(spark, source,
     assert [row.event_id for row in stream_dedup(spark, folder, target).collect()] == [first["event_id"]]
 
 
+@pytest.mark.parametrize(("lateness", "passing", "late"), [(0, [1, 2], [0]), (120, [0, 2], [])])
+def test_an_event_behind_the_watermark_is_set_aside_unjudged(spark, source, target, lateness, passing, late):
+    copies = [event("polling", "same", minute) for minute in (0, 10, 100)]
+    folder = source(feed_events=copies[1:])
+    stream_dedup(spark, folder, target, more_to_come=True, lateness_minutes=lateness)
+    land(folder, "feed_events", [copies[0], copies[0], copies[1]])
+    passed = stream_dedup(spark, folder, target, lateness_minutes=lateness)
+    for rows, expected in ((passed, passing), (read_log(spark, f"{target}/late_events"), late)):
+        assert sorted(row.event_id for row in rows.collect()) == [copies[n]["event_id"] for n in expected]
+    assert keyed(stream_metrics(spark, target), "batch_id", "seen late") == {0: (2, 0), 1: (3, len(late))}
+
+
 def test_alerts_tick_on_without_data_and_late_orders_correct_them(spark, source, target):
     history = [order(created_at=ago(weeks=week, minutes=minute)) for week in range(1, 5) for minute in range(0, 200, 9)]
     folder = source(food_orders=history, feed_events=[event("polling", "", received_at=ago(hours=2))])

@@ -4,25 +4,33 @@ A redelivery extends the horizon of its payload, which ``dropDuplicatesWithinWat
 do, so the state is a table of recent sightings instead. That state needs events in order of arrival,
 which files need not be in. So a micro-batch takes all files that have landed, and the trigger's
 limit cuts it into ranges of arrival time.
+
+Between batches, an event-time watermark keeps that order. Events wait until it has passed them, and one that
+lands behind it can no longer be judged. Spark's own watermark would drop such an event without a trace, so this one
+is kept in the commit, and late events go to a side output.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.clock import Clock
+from tillhouse.clock import MICROS_PER_MINUTE, Clock
 from tillhouse.operators import redelivery
+from tillhouse.plans.arguments import in_range
 from tillhouse.plans.defaults import CLOCK
+from tillhouse.plans.intake import add_to_tally
 from tillhouse.sources import event_log, files, schemas
 from tillhouse.sources.warehouse import Commit, Warehouse
 from tillhouse.streaming.runner import DRAIN, Trigger, maintain, table_stream
 
-_SIGHTINGS, _HELD = "payload_sightings", "held_events"
+_SIGHTINGS, _HELD, _WATERMARK = "payload_sightings", "held_events", "dedup_watermark"
+_MAX_LATENESS_MINUTES = 366 * 24 * 60
 
 
 def _ranges_needed(batch: DataFrame, folder: str, trigger: Trigger) -> int:
@@ -44,22 +52,44 @@ def _arrival_ranges(events: DataFrame, count: int, staging: str) -> list[DataFra
     return [event_log.read_events(spark, f"{staging}/{name}") for name in files.partitions_in(spark, staging)]
 
 
-def _pass_on(commit: Commit, ranges: Sequence[DataFrame], output: str, clock: Clock, more_to_come: bool) -> None:
-    """Append each range's first deliveries to ``output`` and forget the sightings that have expired.
+def _set_late_aside(commit: Commit, batch: DataFrame, clock: Clock) -> DataFrame:
+    """Log the events behind the watermark in ``late_events``, unless they have been passed on, and give the others."""
+    tables = commit.warehouse
+    if (watermark := tables.manifest.marks.get(_WATERMARK)) is None:
+        return batch
+    is_late = F.col("received_at") < F.timestamp_micros(F.lit(watermark))
+    (oldest,) = batch.where(is_late).agg(F.min(clock.local_date("received_at"))).first()
+    if oldest is not None:
+        passed = event_log.read_log(tables.spark, f"{tables.folder}/passed_events")
+        repeats = passed.where(F.col("arrival_date") >= oldest)
+        late = commit.stage(batch.where(is_late).join(repeats, "event_id", "left_anti").dropDuplicates(["event_id"]))
+        event_log.append_unlogged(late, f"{tables.folder}/late_events", clock)
+        add_to_tally(commit, Counter(late=late.count()))
+    return batch.where(~is_late)
+
+
+def _pass_on(commit: Commit, ranges: Sequence[DataFrame], clock: Clock, lateness_micros: int | None) -> None:
+    """Move the watermark through each range, pass on the first deliveries behind it, and forget expired sightings.
 
-    While more is to come, those of the newest instant are held back: a copy with the same
-    arrival time and a lower id may still follow in the next batch.
+    It stays ``lateness_micros`` before the newest event. Even with none, the newest instant waits, since a copy with
+    the same time and a lower id may follow. Without a lateness the stream has ended, and nothing waits.
     """
-    held, sightings = commit.warehouse.find(_HELD), commit.warehouse.find(_SIGHTINGS)
-    for events in map(files.spread, ranges):
-        sifted = commit.stage(redelivery.sift(events if held is None else events.unionByName(held), sightings))
-        (newest,) = sifted.agg(F.zeroifnull(F.max("last_seen"))).first()
-        waits = F.lit(more_to_come) & F.unix_micros("passed.received_at").eqNullSafe(newest)
-        settled = sifted.where(~waits)
-        held, sightings = redelivery.passed_events(sifted.where(waits)), redelivery.live_sightings(settled, newest)
-        event_log.append_unlogged(redelivery.passed_events(settled), output, clock)
-    commit.replace(_HELD, held)
-    commit.replace(_SIGHTINGS, sightings)
+    tables, arrival = commit.warehouse, F.unix_micros("received_at")
+    held, sightings, watermark = tables.find(_HELD), tables.find(_SIGHTINGS), tables.manifest.marks.get(_WATERMARK)
+    for landed in ranges:
+        events = landed if held is None else landed.unionByName(held)
+        (newest,) = events.agg(F.max(arrival)).first()
+        if newest is None:
+            continue
+        reached = newest + 1 if lateness_micros is None else newest - lateness_micros
+        watermark = commit.marks[_WATERMARK] = reached if watermark is None else max(watermark, reached)
+        sifted = commit.stage(redelivery.sift(files.spread(events.where(arrival < watermark)), sightings))
+        held, sightings = events.where(arrival >= watermark), redelivery.live_sightings(sifted, watermark)
+        held = commit.stage(held) if newest >= watermark else held.limit(0)
+        event_log.append_unlogged(redelivery.passed_events(sifted), f"{tables.folder}/passed_events", clock)
+    if _WATERMARK in commit.marks:
+        commit.replace(_HELD, held)
+        commit.replace(_SIGHTINGS, sightings)
 
 
 def stream_dedup(
@@ -71,26 +101,31 @@ def stream_dedup(
     clock: Clock = CLOCK,
     trigger: Trigger = DRAIN,
     more_to_come: bool = False,
+    lateness_minutes: int = 0,
 ) -> DataFrame:
     """Append events that are not redeliveries to ``<target>/passed_events``, and return that folder.
 
-    The files that are waiting may hold their events in any order. What was passed on is never taken
-    back, so a file that lands later must not hold events older than those already read.
-    Set ``more_to_come`` if a later run will continue the stream.
+    The files that are waiting may hold their events in any order. Set ``more_to_come`` if a later run will
+    continue the stream; the newest ``lateness_minutes`` then wait for older events that are still under way.
+    What was passed on is never taken back, so an event that lands later than that goes unjudged to
+    ``<target>/late_events``, which a load can read like any log.
     """
     tables = Warehouse.for_job(spark, source, target)
-    output = f"{tables.folder}/passed_events"
+    lateness = in_range("lateness_minutes", lateness_minutes, 0, _MAX_LATENESS_MINUTES) * MICROS_PER_MINUTE
+    ends = not more_to_come and trigger.every is None
     landed = table_stream(tables, "feed_events", Trigger(max_bytes=sys.maxsize))
     stream = landed.withColumn("file", F.struct("_metadata.file_path", "_metadata.file_size"))
 
     def apply(commit: Commit, batch: DataFrame) -> None:
+        seen = commit.meanwhile(batch.count)
         count = _ranges_needed(batch, tables.delivered_path("feed_events"), trigger)
         with files.temporary_folder(spark) as staging:
-            _pass_on(commit, _arrival_ranges(batch.drop("file"), count, staging), output, clock, True)
+            timely = _set_late_aside(commit, batch.drop("file"), clock)
+            _pass_on(commit, _arrival_ranges(timely, count, staging), clock, lateness)
+        add_to_tally(commit, Counter(seen=seen.result()))
 
     maintain(tables, "dedup", stream, apply, checkpoint, trigger)
-    held = tables.find(_HELD)
-    if not more_to_come and held is not None and not held.isEmpty():
+    if ends and (held := tables.find(_HELD)) is not None and not held.isEmpty():
         with tables.commit() as commit:
-            _pass_on(commit, [files.empty_table(spark, schemas.TABLES["feed_events"])], output, clock, False)
-    return event_log.read_log(spark, output).drop("store_id", "arrival_date")
+            _pass_on(commit, [files.empty_table(spark, schemas.TABLES["feed_events"])], clock, None)
+    return event_log.read_log(spark, f"{tables.folder}/passed_events").drop("store_id", "arrival_date")
