@@ -14,6 +14,9 @@ from tillhouse.operators.joins import look_up
 from tillhouse.operators.menu import without_combos
 from tillhouse.sources.files import checkpointed
 
+# So many products of a basket are paired with the rest of it in one place.
+_PRODUCTS_PER_ROW = 64
+
 
 def baskets(orders: DataFrame, items: DataFrame, rules: DataFrame, settings: DataFrame, clock: Clock) -> DataFrame:
     """Each distinct set of visible ``products``, sorted, and the number of valid ``orders`` that had it."""
@@ -31,12 +34,22 @@ def baskets(orders: DataFrame, items: DataFrame, rules: DataFrame, settings: Dat
 def bought_together(baskets: DataFrame, min_orders: int) -> DataFrame:
     """Confidence and lift, in both directions, of the pairs of products that share ``min_orders`` orders.
 
-    Pairs are formed once per distinct basket rather than per order, and are counted before the shuffle.
+    A product in fewer orders than that is dropped before any pair is formed. Pairs are formed once per distinct
+    basket rather than per order, a large basket's in several tasks, and are counted before the shuffle.
     """
-    baskets = checkpointed(baskets)
-    placed = baskets.select("*", F.posexplode("products").alias("place", "product"))
-    counts = checkpointed(placed.groupBy("product").agg(F.sum("orders").alias("n")).where(col("n") >= min_orders))
-    later = F.explode(F.slice("products", col("place") + 2, F.size("products")))
+    baskets = checkpointed(baskets.withColumn("basket", F.monotonically_increasing_id()))
+    listed = baskets.select("basket", "orders", F.explode("products").alias("product"))
+    counts = checkpointed(listed.groupBy("product").agg(F.sum("orders").alias("n")).where(col("n") >= min_orders))
+    starts = F.explode(F.sequence(F.lit(1), F.size("products"), F.lit(_PRODUCTS_PER_ROW)))
+    placed = (
+        look_up(listed, counts, ["product"], spread_by="basket", how="inner")
+        .groupBy("basket", "orders")
+        .agg(F.sort_array(F.collect_list("product")).alias("products"))
+        .withColumn("start", starts)
+        .repartition("basket", "start")
+        .select("*", F.posexplode(F.slice("products", "start", _PRODUCTS_PER_ROW)).alias("place", "product"))
+    )
+    later = F.explode(F.slice("products", col("start") + col("place") + 1, F.size("products")))
     sides = (("product", "partner"), ("partner", "product"))
     both_ways = one_row_each(record(product=side, partner=other) for side, other in sides)
     pairs = (
