@@ -52,7 +52,8 @@ def _is_repeat() -> Column:
     return col("orders") >= 2
 
 
-def _is_lapsed(clock: Clock, lapse_days: int) -> Column:
+def is_lapsed(clock: Clock, lapse_days: int) -> Column:
+    """Whether a profile is that of a repeat customer without an order in the last ``lapse_days``."""
     return _is_repeat() & (col("last_at") < clock.days_ago(lapse_days))
 
 
@@ -60,7 +61,7 @@ def customer_kpis(
     profiles: DataFrame, clock: Clock, lapse_days: int = LAPSE_DAYS, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Size, repeat rate, newcomers, mean spend and lapsed value of the customer base; one row per key."""
-    customers, repeat, lapsed = F.count("customer_id"), F.count_if(_is_repeat()), _is_lapsed(clock, lapse_days)
+    customers, repeat, lapsed = F.count("customer_id"), F.count_if(_is_repeat()), is_lapsed(clock, lapse_days)
     figures = named(
         customers=customers,
         repeat_customers=repeat,
@@ -141,14 +142,14 @@ def lapsed_customers(
     phone_only: bool = False,
 ) -> DataFrame:
     """The ``k`` most valuable repeat customers who have not ordered for over ``lapse_days``."""
-    lapsed = _with_contact(profiles.where(_is_lapsed(clock, lapse_days)), diners, phone_only)
+    lapsed = _with_contact(profiles.where(is_lapsed(clock, lapse_days)), diners, phone_only)
     best = top(lapsed, k, largest("spend", "customer_id"))
     return best.withColumn("idle_days", clock.whole_days_since("last_at")).drop("first_at", "last_at")
 
 
 def lapsed_summary(profiles: DataFrame, diners: DataFrame, clock: Clock, lapse_days: int = LAPSE_DAYS) -> DataFrame:
     """One row: how many registered customers have ``lapsed``, and their ``lapsed_spend``."""
-    lapsed = profiles.where(_is_lapsed(clock, lapse_days)).join(diners.select("customer_id"), "customer_id")
+    lapsed = profiles.where(is_lapsed(clock, lapse_days)).join(diners.select("customer_id"), "customer_id")
     return lapsed.agg(*named(lapsed=F.count("*"), lapsed_spend=money_sum("spend")))
 
 

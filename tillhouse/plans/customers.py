@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.clock import Clock
-from tillhouse.operators import customers
+from tillhouse.operators import customers, people
 from tillhouse.operators.customers import LAPSE_DAYS
 from tillhouse.operators.filters import Scope
 from tillhouse.plans.arguments import in_range
@@ -110,3 +110,17 @@ def approx_active_customers(
 ) -> DataFrame:
     """Approximate distinct buyers over all history, by brand and month with all subtotals."""
     return customers.approx_active_customers(*scoped(Warehouse(spark, source), scope), clock)
+
+
+def cross_store_customers(
+    spark: SparkSession, source: str, target: str | None = None, *, clock: Clock = CLOCK, lapse_days: int = LAPSE_DAYS
+) -> DataFrame:
+    """Link one person's customer records across stores in ``customer_people``, and return their group-wide figures.
+
+    ``active_elsewhere`` marks lapsed customers who need no win-back call, because the person still orders.
+    """
+    in_range("lapse_days", lapse_days, 7, 180)
+    tables = Warehouse.for_job(spark, source, target)
+    tables.publish(customer_people=people.person_links(tables["diners"]))
+    profiles = customers.profiles(tables["food_orders"], clock)
+    return people.with_person_totals(tables["customer_people"], profiles, clock, lapse_days)

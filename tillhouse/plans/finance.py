@@ -1,14 +1,16 @@
-"""Profit, goals, invoices and payables."""
+"""Profit, costs, goals, invoices and payables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.clock import Clock, PeriodSpec
-from tillhouse.operators import finance, invoices, payables, recipes, usage
+from tillhouse.operators import costing, finance, invoices, menu, payables, recipes, usage
 from tillhouse.operators.filters import Scope, valid_orders
+from tillhouse.operators.settings import cost_changes
 from tillhouse.plans.arguments import report_period
 from tillhouse.plans.defaults import CLOCK, COMBO_SIDES, WHOLE_GROUP
+from tillhouse.plans.intake import parsed_once
 from tillhouse.plans.reporting import scoped
 from tillhouse.sources.warehouse import Warehouse
 
@@ -92,3 +94,39 @@ def purchases_vs_usage(spark: SparkSession, source: str, *, clock: Clock = CLOCK
     orders, items, rules = tables.read("food_orders", "order_items", "lookup_rules")
     use = usage.monthly_use(orders, items, rules, recipes.recipe_book(tables["recipes"], rules, COMBO_SIDES), clock)
     return usage.purchases_vs_usage(use, tables["invoices"], rules, tables["shop_settings"])
+
+
+def cost_history_restatement(
+    spark: SparkSession, source: str, target: str | None = None, *, clock: Clock = CLOCK
+) -> DataFrame:
+    """Cost every sale as of its own time, and show per month and product how far today's costs misstate the past.
+
+    The settings keep only the newest cost, so ``cost_history`` is rebuilt from the settings as they were
+    delivered and all posted edits and sheets. It is published beside ``restated_months``.
+    """
+    tables = Warehouse.for_job(spark, source, target)
+    delivered = spark.read.parquet(tables.delivered_path("shop_settings"))
+    with tables.commit() as commit:
+        changes = parsed_once(commit, tables["api_posts"], cost_changes)
+        commit.replace("cost_history", costing.cost_history(delivered, changes))
+        sales = costing.sales_over_time(*tables.read("food_orders", "order_items", "lookup_rules"), clock)
+        commit.replace("restated_months", costing.restated_months(sales, commit.written("cost_history"), clock))
+    return tables["restated_months"]
+
+
+def recipe_costing(
+    spark: SparkSession, source: str, target: str | None = None, *, clock: Clock = CLOCK, days: int = 90
+) -> DataFrame:
+    """Cost each product by its recipe, and show what the difference from its entered cost means for recent sales.
+
+    ``recipe_cost_sheet`` gets the products whose recipes are fully costed, in the columns of a cost sheet.
+    """
+    tables = Warehouse.for_job(spark, source, target)
+    orders, items, rules, settings = tables.read("food_orders", "order_items", "lookup_rules", "shop_settings")
+    sales = menu.product_sales(orders, items, rules, report_period(clock, days, min_days=1))
+    costs = costing.recipe_costs(recipes.recipe_book(tables["recipes"], rules, COMBO_SIDES), settings)
+    with tables.commit() as commit:
+        commit.replace("recipe_costs", costing.cost_gaps(costs, settings, sales))
+        sheet = commit.written("recipe_costs").select("product", "recipe_cost").dropna()
+        commit.replace("recipe_cost_sheet", sheet.toDF("name", "amount"))
+    return tables["recipe_costs"]
