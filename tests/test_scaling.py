@@ -7,17 +7,18 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import STORES, ago, contents, keyed, order, table
+from tests.builders import STORES, ago, contents, event, keyed, order, post, table
 from tillhouse import Warehouse
 from tillhouse.catalog import JOBS
 from tillhouse.operators import customer_merge, customers, events, joins, order_merge, redelivery
 from tillhouse.plans.defaults import CLOCK
 from tillhouse.plans.loading import WHOLE_ORDER
+from tillhouse.sources import files
 
 READ_ONLY = [
     name
     for name, job in JOBS.items()
-    if not {"target", "log"} & inspect.signature(job).parameters.keys() and name != "compact_tables"
+    if not {"target", "landing"} & inspect.signature(job).parameters.keys() and name != "compact_tables"
 ]
 ROWS, TASKS = 6_000, 4
 
@@ -36,10 +37,32 @@ def test_no_query_pairs_every_row_with_every_other(plans):
     assert [name for name, plan in plans.items() if re.search("CartesianProduct|NestedLoopJoin", plan)] == []
 
 
-def test_python_runs_only_to_fold_accents_and_to_reread_refused_payloads(plans):
+def test_python_runs_only_to_reread_refused_payloads(plans):
     with_python = {name for name, plan in plans.items() if re.search("EvalPython|InPandas|InArrow", plan)}
-    assert with_python == {"product_search"} | {name for name, plan in plans.items() if "read_again(" in plan}
+    assert with_python == {name for name, plan in plans.items() if "read_again(" in plan}
     assert not any("BatchEvalPython" in plan for plan in plans.values())
+    assert not with_python & {"product_search", "order_snapshots"}
+
+
+@pytest.mark.parametrize("name", ["nightly_refresh", "stream_back_office", "cost_history_restatement", "order_lookup"])
+def test_no_write_of_a_job_needs_python_or_pairs_all_rows(spark, source, monkeypatch, name):
+    # The payloads are made up, and two are cut off on purpose.
+    landed = [event("polling", {"id": 1}), event("polling", '{"id": 2, "customer": {}')]
+    folder = source(food_orders=[order()], feed_events=landed, api_posts=[post("stock", "{"), post("invoice", {})])
+    written, add_parquet = [], files.add_parquet
+    monkeypatch.setattr(files, "add_parquet", lambda rows, *to: written.append(plan_of(rows)) or add_parquet(rows, *to))
+    JOBS[name](spark, folder)
+    assert any("from_json(" in plan for plan in written)
+    assert not any(re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan) for plan in written)
+
+
+def test_the_heartbeat_reads_old_events_only_for_stores_that_are_silent(spark, source):
+    heard = {"A1": [ago(minutes=5), ago(days=200)], "B2": [ago(days=100), ago(days=300)], None: [ago(minutes=1)]}
+    landed = [event("ping", "", store_code=code, received_at=at) for code, times in heard.items() for at in times]
+    folder = source(feed_events=landed, stores=[*STORES, STORES[0] | {"store_id": 3, "store_code": "C3"}])
+    beats = JOBS["feed_heartbeat"](spark, folder)
+    assert re.search(r"PushedFilters: .*LessThan\(received_at,2024-06-18.*In\(store_code, \[B2,C3\]", plan_of(beats))
+    assert keyed(beats, "store_id", "silent_minutes") == {None: 1, 1: 5, 2: 144_000, 3: None}
 
 
 def test_time_bounds_and_column_choices_reach_the_scan(plans):
@@ -77,6 +100,7 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch):
     session.conf.set("spark.sql.shuffle.partitions", "16")
     third = F.col("id") % 3
     rows = session.range(30_000).withColumn("key", F.when(third == 0, 1).when(third == 1, F.col("id")))
+    rows = rows.withColumns(dict.fromkeys(["salt", "_salt"], F.lit("the caller's")))
     lookup = session.range(20_000).groupBy(F.col("id").alias("key")).agg(F.max("id").alias("value"))
     joined = joins.look_up(rows, lookup, ["key"], spread_by="id")
     assert contents(joined) == contents(rows.join(lookup, "key", "left"))

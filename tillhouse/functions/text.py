@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,12 +41,9 @@ def ranked_list(label: str, figure: str) -> Column:
 def folded(text: Column | str) -> Column:
     """Lower-case ``text`` and drop its accents, whichever Unicode form they are written in.
 
-    Spark has no Unicode normalisation, so this runs two Arrow kernels per batch. Apply it to
-    aggregated names rather than to fact rows.
+    The decomposition is that of ICU, which Spark ships for its collations. A collation itself would not do: it
+    also equates letters that are no accented forms of each other, such as 'ø' and 'o'.
     """
-
-    @F.arrow_udf("string")
-    def without_accents(texts: pa.Array) -> pa.Array:
-        return pc.replace_substring_regex(pc.utf8_normalize(texts, "NFD"), "[\u0300-\u036f]", "")
-
-    return without_accents(F.lower(text))
+    lowered = F.lower(text)
+    decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), lowered, F.lit(False))
+    return F.when(lowered.isNotNull(), F.regexp_replace(decomposed, "[\u0300-\u036f]", ""))

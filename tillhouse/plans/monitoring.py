@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.clock import NAMED_PERIODS, Clock, PeriodSpec
 from tillhouse.operators import alerts, chat, customers, digests, finance, menu, sales, stock
-from tillhouse.plans.arguments import report_period
 from tillhouse.operators.filters import items_of, valid_orders
+from tillhouse.plans.arguments import report_period
 from tillhouse.plans.defaults import CHAT_GROUP_ID, CHAT_OWNER_IDS, CLOCK
+from tillhouse.sources.event_log import read_log
 from tillhouse.sources.files import checkpointed
 from tillhouse.sources.warehouse import Warehouse
 
@@ -20,9 +21,11 @@ def order_volume_baselines(spark: SparkSession, source: str, *, clock: Clock = C
     return alerts.order_volume_baselines(*Warehouse(spark, source).read("food_orders", "stores"), clock)
 
 
-def feed_heartbeat(spark: SparkSession, source: str, *, clock: Clock = CLOCK) -> DataFrame:
+def feed_heartbeat(spark: SparkSession, source: str, *, clock: Clock = CLOCK, log: str | None = None) -> DataFrame:
     """Minutes since the last event arrived, overall and per store, to spot a stopped collector."""
-    return alerts.feed_heartbeat(*Warehouse(spark, source).read("feed_events", "stores"), clock)
+    tables = Warehouse(spark, source)
+    events = tables["feed_events"] if log is None else read_log(spark, log)
+    return alerts.feed_heartbeat(events, tables["stores"], clock)
 
 
 def service_time_baseline(spark: SparkSession, source: str, *, clock: Clock = CLOCK) -> DataFrame:
