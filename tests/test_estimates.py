@@ -175,3 +175,19 @@ def test_mining_keeps_long_names_whole_and_apart(districts):
     orders, rules = table("food_orders", rows), table("lookup_rules", RULES)
     proposals = region_mining.propose_region_rules(orders, rules, until_pct=0)
     assert keyed(proposals, "match_text", "maps_to") == {f"%{name.lower()}%": name for name in names}
+
+
+def test_mining_lets_support_decide_about_short_words_and_stray_names():
+    # All names are made up.
+    households = {"Ox": 6, "Box Hill": 6, "Elm Row": 12, "Eln Row": 1, "Sun Bay": 5, "Sun Way": 4}
+    households |= {"Garden Roses": 6, "Garden Tulips": 6, "Garden Quince": 1}
+    rows = [
+        order(order_type="delivery", address_text=f"{name} {number}", neighborhood=name[0], customer_id=None)
+        for name, count in households.items()
+        for number in [*range(count)] * 3
+    ]
+    orders, rules = table("food_orders", rows), table("lookup_rules", RULES)
+    proposals = region_mining.propose_region_rules(orders, rules, until_pct=0)
+    whole = ["Box Hill", "Elm Row", "Sun Bay", "Sun Way", "Garden Roses", "Garden Tulips"]
+    expected = {f"%{name.lower()}%": name for name in whole} | {"ox %": "Ox", "%eln row%": "Elm Row"}
+    assert keyed(proposals, "match_text", "maps_to") == expected

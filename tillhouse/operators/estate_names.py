@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from tillhouse.functions.columns import named, record
+from tillhouse.functions.columns import named, one_row_each, record
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.operators.grouping import leader, stacked
 from tillhouse.operators.joins import look_up
@@ -27,7 +27,10 @@ _TOKEN, _BEFORE_WORD, _JOINED = r"\PL*\pL[\pL\pM]*", r"\A\PL+", r"\A[\s.'’-]+\
 _MIN_HOME_SHARE_PCT = 80
 # The share of its rarest word's households that must write the whole name.
 _MIN_COHESION_PCT = 60
-_MIN_LETTERS, _MIN_LETTERS_TO_RESPELL = 3, 5
+# Among shorter words, one edit often leads to another real word, so the respelling needs ever more support.
+_TELLING_LETTERS = 5
+# A word from another neighbourhood is a misspelling only of one that so many times as many households write.
+_SUPPORT_FROM_AFAR = 4
 # A word that follows so many different ones, in several neighbourhoods, opens something new, such as a note.
 _MIN_OPENER_CONTEXTS = 3
 # It still belongs to the name before it if so many households write that, and all go on with this word.
@@ -79,20 +82,27 @@ def _reach(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _respellings(vocabulary: DataFrame) -> DataFrame:
-    """Each local ``word`` that is one edit from a commoner one of its district, with that ``spelling``.
+    """Each local ``word`` that is one edit from a much commoner one, with that ``spelling``.
 
-    Such words are equal once at most one letter is left out of each, and each is compared only with the
-    commonest word of those blocks.
+    The two must share their district, or always follow the same word. They are equal once at most one
+    letter is left out of each, and each word is compared only with the commonest of those blocks.
     """
     word, length = col("word"), F.length("word")
     shortened = F.transform(F.sequence(F.lit(1), length + 1), lambda at: F.overlay(word, F.lit(""), at, 1))
     rank = record(rarity=-col("households"), word=word)
-    blocks = vocabulary.where(col("is_local") & (length >= _MIN_LETTERS_TO_RESPELL)).select(
-        "word", "home", rank.alias("rank"), F.explode(F.array_distinct(shortened)).alias("block")
+    circles = one_row_each(
+        record(circle=circle, lead=F.lit(lead)) for circle, lead in (("home", 1), ("after", _SUPPORT_FROM_AFAR))
     )
+    blocks = (
+        vocabulary.where("is_local")
+        .select("word", "households", rank.alias("rank"), circles)
+        .where(F.isnotnull("circle") | (col("lead") == 1))
+        .withColumn("block", F.explode(F.array_distinct(shortened)))
+    )
+    needed = col("households") * col("lead") * F.greatest(F.pow(_TELLING_LETTERS / length, 3), F.lit(1.0))
     return (
-        blocks.withColumn("best", F.min("rank").over(Window.partitionBy("home", "block")))
-        .where(F.levenshtein("word", "best.word") == 1)
+        blocks.withColumn("best", F.min("rank").over(Window.partitionBy("lead", "circle", "block")))
+        .where((F.levenshtein("word", "best.word") == 1) & (-col("best.rarity") >= needed))
         .groupBy("word")
         .agg(F.min("best")["word"].alias("spelling"))
     )
@@ -100,7 +110,11 @@ def _respellings(vocabulary: DataFrame) -> DataFrame:
 
 def _vocabulary(words: DataFrame) -> DataFrame:
     """Per ``word``: its ``spelling``, its ``word_households``, and whether it ``may_end`` a name or ``opens`` one."""
-    neighbours = named(contexts=F.count_distinct("previous"), one_follower=F.min("following") == F.max("following"))
+    neighbours = named(
+        contexts=F.count_distinct("previous"),
+        after=F.when(F.min("previous") == F.max("previous"), F.min("previous")),
+        one_follower=F.min("following") == F.max("following"),
+    )
     contexts = words.groupBy("word").agg(*neighbours)
     vocabulary = checkpointed(_reach(words, "word").join(contexts, "word"))
     traits = named(
@@ -158,7 +172,6 @@ def _phrases(words: DataFrame, width: int) -> DataFrame:
         .groupBy(*place, "run")
         .agg(F.sort_array(F.collect_list(F.struct(*word, "longest"))).alias("words"))
         .select(*place, F.inline(F.flatten(F.transform("words", ending_with))))
-        .where(F.length("estate") >= _MIN_LETTERS)
     )
 
 
@@ -166,6 +179,7 @@ def estates_named(places: DataFrame, known_regions: DataFrame) -> DataFrame:
     """Each uncovered address with its ``orders`` and, if it names any, its commonest ``estate`` as ``written``.
 
     Of the names that start at one word, only the longest counts, so "Garden" does not beat "Garden Court".
+    And it must be the longest for several households, so that one stray "Garden Xyz" does not make "Garden" a name.
     """
     # A known name counts even if only one household writes it.
     (width,) = known_regions.agg(F.greatest(F.max(F.size(F.split("estate", " "))), F.lit(_PASSAGE_WORDS))).first()
@@ -175,12 +189,16 @@ def estates_named(places: DataFrame, known_regions: DataFrame) -> DataFrame:
     names = _reach(phrases, "estate").join(known, "estate", "left").where(is_name)
     names = checkpointed(names.select("estate", "households", "is_known"))
     preference = record(rarity=-col("households"), position="position", estate="estate", written="written")
-    mentions = (
+    longest = checkpointed(
         look_up(phrases.where(uncovered), names, ["estate"], spread_by="address_text", how="inner")
         .where(F.isnotnull("is_known") | (col("households") * 100 >= col("rarest") * _MIN_COHESION_PCT))
-        .groupBy("address_text", "position")
-        .agg(F.max_by(preference, F.length("estate")).alias("preference"))
+        .groupBy("address_text", "household", "position")
+        .agg(F.max_by(F.struct("estate", "is_known", preference.alias("preference")), F.length("estate")).alias("name"))
+        .select("address_text", "household", "name.*")
     )
+    stands = (F.count_distinct("household") >= MIN_HOUSEHOLDS) | F.max("is_known")
+    standing = checkpointed(longest.groupBy("estate").agg(stands.alias("stands")).where("stands"))
+    mentions = look_up(longest, standing, ["estate"], spread_by="address_text", how="inner")
     return (
         stacked(places.where(uncovered).select("address_text", "orders"), mentions)
         .groupBy("address_text")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
@@ -27,6 +27,8 @@ PROPOSALS = "pass_no int, match_text string, maps_to string, addresses bigint, o
 
 # A pass accepts estates down to this fraction of its strongest, so passes grow logarithmically.
 _PASS_SPREAD = 10
+# A shorter name also occurs inside other words, so its patterns take in the characters around it.
+_LETTERS_TO_STAND_ALONE = 3
 
 
 def _places(orders: DataFrame, rules: DataFrame) -> DataFrame:
@@ -54,17 +56,31 @@ def _standing(ballots: DataFrame) -> tuple[int, int]:
     return votes.agg(sum_or_zero("orders"), F.zeroifnull(F.max(F.when(F.isnotnull("estate"), col("orders"))))).first()
 
 
+def _pattern() -> Column:
+    """The pattern that finds an estate's name as an address has ``written`` it."""
+    framed = F.format_string(r"(?s)(\A|\PL)\Q%s\E(\PL|\z)", "written")
+    before, after = (
+        F.regexp_replace(F.get(F.regexp_extract_all("address_text", framed, side), 0), r"[%_\\]", r"\\$0")
+        for side in (1, 2)
+    )
+    opening = F.when(before == "", "").otherwise(F.concat(F.lit("%"), before))
+    closing = F.when(after == "", "").otherwise(F.concat(after, F.lit("%")))
+    bounded = F.when(F.length("written") < _LETTERS_TO_STAND_ALONE, F.concat(opening, "written", closing))
+    return F.lower(bounded.otherwise(F.format_string("%%%s%%", "written")))
+
+
 def _rules_for_winners(ballots: DataFrame, known_regions: DataFrame, min_votes: int) -> DataFrame:
     """A rule for every spelling of the estates with enough votes, mapping to the commonest or to a known region."""
-    spellings = ballots.dropna(subset="estate").groupBy("estate", "written").agg(F.sum("orders").alias("orders"))
+    votes = ballots.dropna(subset="estate")
+    spellings = votes.groupBy("estate", "written").agg(F.sum("orders").alias("orders"))
     winners = (
         stacked(spellings, known_regions)
         .groupBy("estate")
         .agg(*named(votes=F.sum("orders"), maps_to=F.coalesce(F.min("known_name"), leader("written", "orders"))))
         .where(col("votes") >= min_votes)
     )
-    rule = named(kind=F.lit("region"), match_text=F.format_string("%%%s%%", F.lower("written")))
-    return spellings.join(winners, "estate").select(*rule, "maps_to").distinct()
+    patterns = votes.select("estate", _pattern().alias("match_text")).distinct()
+    return patterns.join(winners, "estate").select(F.lit("region").alias("kind"), "match_text", "maps_to").distinct()
 
 
 def propose_region_rules(orders: DataFrame, rules: DataFrame, min_orders: int = 3, until_pct: int = 2) -> DataFrame:
