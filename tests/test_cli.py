@@ -18,6 +18,7 @@ def arguments_of(command: str) -> dict:
 def test_every_job_can_be_called_with_only_its_folders():
     for name, job in JOBS.items():
         folders = "--source in" + " --landing new --log raw" * (name.startswith("raw_"))
+        folders += {"paged_feed_load": " --pages new", "cost_sheet_intake": " --sheets new"}.get(name, "")
         inspect.signature(job).bind(None, **arguments_of(f"{name} {folders}"))
 
 

@@ -12,7 +12,7 @@ from tillhouse import expected_sql
 from tillhouse.catalog import JOBS
 
 STATEMENTS = expected_sql.all_statements()
-TESTED_APART = {"raw_event_log", "raw_log_to_regions", "integrity_audit"}
+TESTED_APART = {"raw_event_log", "raw_log_to_regions", "paged_feed_load", "cost_sheet_intake", "integrity_audit"}
 
 
 @pytest.fixture(scope="module")

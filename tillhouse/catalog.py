@@ -15,6 +15,7 @@ from tillhouse.plans import (
     finance,
     housekeeping,
     ingestion,
+    lookup,
     maintenance,
     menu,
     monitoring,
@@ -22,11 +23,11 @@ from tillhouse.plans import (
     planning,
     sales,
 )
-from tillhouse.streaming import alerts, dedup, landing, orders, totals
+from tillhouse.streaming import alerts, back_office, dedup, landing, orders, paged, sheets, totals
 
-_UPKEEP = (landing, ingestion, enrichment, maintenance, cycles, housekeeping)
+_UPKEEP = (landing, paged, ingestion, lookup, enrichment, maintenance, sheets, cycles, housekeeping)
 _REPORTS = (sales, customers, operations, menu, delivery, finance, planning, monitoring)
-_STREAMS = (orders, dedup, totals, alerts)
+_STREAMS = (orders, back_office, dedup, totals, alerts)
 
 # The public functions of these modules all take ``(spark, source, ...)`` and return a DataFrame.
 JOBS: dict[str, Callable[..., DataFrame]] = {

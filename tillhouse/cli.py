@@ -48,6 +48,12 @@ _OPTIONS = {
     "target": {"help": "the warehouse folder to publish to; without it the job is a dry run"},
     "landing": {"help": "the folder in which JSON-lines files land"},
     "log": {"help": "the folder of the raw event log"},
+    "pages": {"help": "the folder in which pages land, as store=CODE/feed=FEED/start=NUMBER.json"},
+    "sheets": {"help": "the folder in which cost sheets land, as CSV files with a date in their name"},
+    "posts": {"help": "the Parquet folder in which posts land; by default the source's api_posts"},
+    "keys": {"help": "a Parquet folder of store_id and source_order_id; by default the orders fetched today"},
+    "rows_per_bucket": {"type": int, "help": "how many orders or customers a bucket should hold"},
+    "lateness_minutes": {"type": int, "help": "how long the newest events wait for older ones"},
     "checkpoint": {"help": "the stream's checkpoint folder; by default one inside its output"},
     "as_of": {"type": datetime.fromisoformat, "help": "the moment to report for, with a UTC offset; by default now"},
     "zone": {"default": DEFAULT_ZONE, "help": "the stores' time zone"},
