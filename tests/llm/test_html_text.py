@@ -1,16 +1,23 @@
 """Main-text extraction on made-up pages of several layouts."""
 
+import math
+import re
+from html import unescape
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import with_clashing_columns
-from tillhouse.llm.html_text import extract_text, main_text, smoothed, upper_cluster
+from tillhouse.llm import html_text, queries
+from tillhouse.llm.html_text import FULL_RATIO, content_lines, extract_text, main_text, smoothed, upper_cluster
 
 FIRST = "The river rose in the night. " * 8 + "All left."
 SECOND = "By morning it had fallen again. " * 6 + "All came back."
 STORY = f"<h1>Flood</h1><p>{FIRST}</p><h2>Later</h2><p>No.</p><p>{SECOND}</p><ul><li>Sand<li>Bags</ul>"
+BODY = STORY.removeprefix("<h1>Flood</h1>")
+WIDGET = "".join(f"<div><i></i><span>{day}</span> <b>21</b></div>" for day in ("Mon", "Tue", "Wed")) + "<hr>"
 TEXT = "\n\n".join(["Flood", FIRST, "Later", "No.", SECOND, "Sand", "Bags"])
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section number {n}</a></li>' for n in range(8)) + "</ul>"
 REMARK = "I was there and it was quite different. " * 20
@@ -30,8 +37,21 @@ LAYOUTS = {
     "boxed paragraphs": f"<div>{LINKS}</div><div>" + STORY.replace("p>", "div>") + "</div><div>Imprint</div>",
     "inserts": "<article>" + STORY.replace("<h2>", f"{INSERTS}<h2>") + "</article>",
     "wrapper": f'<form><div class="with-sidebar"><div>{STORY}</div><aside>{REMARK}</aside></div></form>',
-    "title apart": f"<div><h1>Flood</h1></div><div class='body'>{STORY.removeprefix('<h1>Flood</h1>')}</div>",
+    "title apart": f"<div><h1>Flood</h1></div><div class='body'>{BODY}</div>",
     "hidden": f'<div hidden>{REMARK}</div><div>{STORY}<p style="display: none">x</p><script>"</p>"</script></div>',
+    "tagged": f'<article class="post tag-cookies">{STORY}</article><div id="comments">' + f"<p>{REMARK}" * 500,
+    "outweighed": f'<div class="cookies-recipe">{STORY}</div><div>' + f'<div class="q7"><p>{REMARK}</div>' * 500,
+    "flagged": f'<h1>Flood</h1><article class="post has-comments">{BODY}</article><div>' + f"<p>{REMARK}" * 50,
+    "section names": "<article>" + STORY.replace("<h2>", '<section id="related-work"><h2>') + "</section></article>",
+    "link names": "<article>" + STORY.replace("All left", '<a class="related-link" href="/">All</a> left'),
+    "two articles": "<main><h1>Flood</h1><article>" + BODY.replace("<h2>", "</article><article><h2>") + "</main>",
+    "teasers": f"<article>{STORY}</article>" + f'<article><h2><a href="/">More</a></h2><p>{REMARK}</article>' * 3,
+    "open anchor": f'<a name="top"><div>{STORY}</div>',
+    "open link": f'<a href="/">Home<article>{STORY}</article>',
+    "counted comments": f"<main><div>{STORY}</div><section><h2>3 Comments</h2>" + f"<div><p>{REMARK}</div>" * 3,
+    "unnamed widget": f"<article>{STORY}{WIDGET}</article>",
+    "styled line": "<div>" + STORY.replace("<p>No.</p>", "<div><span><b><i>No.</i></b></span></div>") + "</div>",
+    "line among menus": f"{STORY}{LINKS}<p>Closed on Sundays.</p>{LINKS}",
     "cut off": f"<nav>{LINKS}</nav><article><b>{STORY}",
 }
 
@@ -59,6 +79,59 @@ def test_an_article_in_differently_named_boxes_is_kept_whole(layout, lead, body)
     assert main_text(f"<html><body>{page}") == "\n\n".join(["Flood", lead, "Later", body])
 
 
+@pytest.mark.parametrize(
+    ("step", "switched_off", "spoilt"),
+    [
+        ("smoothed", lambda ratios: ratios, {"styled line"}),
+        ("upper_cluster", lambda values: values >= 0, {"unnamed widget", "line among menus"}),
+    ],
+)
+def test_layouts_that_only_smoothing_or_clustering_gets_right(monkeypatch, step, switched_off, spoilt):
+    monkeypatch.setattr(html_text, step, switched_off)
+    assert spoilt <= {name for name, page in LAYOUTS.items() if main_text(f"<html><body>{page}") != TEXT}
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_closing_list_of_sources_stays(tag):
+    sources = '<h2>Sources</h2><ol><li><a href="/a">The gauge</a><li><a href="/b">The mayor</a></ol>'
+    assert main_text(f"{LINKS}<{tag}>{STORY}{sources}</{tag}>{LINKS}") == f"{TEXT}\n\nSources\n\nThe gauge\n\nThe mayor"
+
+
+def test_a_suspect_name_only_weighs_and_the_first_of_equal_regions_wins():
+    suspect = f'<div class="cookie-recipes"><p>{REMARK}</div>'
+    assert main_text(f"{LINKS}{suspect}") == REMARK.strip()
+    assert main_text(f"{suspect}{LINKS}<div><p>{FIRST}</div>") == FIRST
+    assert main_text(f"<div><p>{FIRST}</div><div><p>{FIRST.upper()}</div>") == FIRST
+
+
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(st.integers(0, 200), st.sampled_from([1, 1, 0.05, 0])), min_size=1, max_size=30))
+def test_content_lines_equal_those_of_plain_loops(lines):
+    kernel = {step: math.exp(-(step**2) / 2) for step in range(-3, 4)}
+    values = []
+    for number, (own, weight) in enumerate(lines):
+        nearby = sum(kernel.get(n - number, 0) * w * min(ratio, FULL_RATIO) for n, (ratio, w) in enumerate(lines))
+        values.append(math.sqrt(weight * nearby / sum(kernel.values())) if own else 0)
+
+    def squared_error(threshold):
+        upper = [value for value in values if value >= threshold]
+        return sum((value - (sum(upper) / len(upper) if value >= threshold else 0)) ** 2 for value in values)
+
+    threshold = min(values, key=squared_error) - 1e-9
+    expected = [value >= threshold and value > 0 for value in values]
+    assert content_lines(*np.array(lines, float).T).tolist() == expected
+
+
+def test_generated_pages_give_their_article_element(spark, sample):
+    def article(html):
+        inner = html.partition("<article>")[2].partition("</article>")[0]
+        blocks = re.split("</?p>|</?h1>", inner.replace("<br>", " "))
+        return "\n\n".join(filter(None, (" ".join(unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+
+    expected = {row.page_id: article(row.html) for row in queries.read_table(spark, sample, "pages").collect()}
+    assert {row.page_id: row.text for row in queries.page_texts(spark, sample).collect()} == expected
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> Fish &amp;\n\t<b>ch</b>ips&#33;<br>See <a href='/'>this</a>.<br><br>&lt;p&gt;<!-- no -->"
     assert main_text(page) == "Fish & chips! See this.\n\n<p>"

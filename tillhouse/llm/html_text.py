@@ -1,9 +1,9 @@
 """The main text of web pages, by text-to-tag ratios (Weninger et al., 2010).
 
-Parser events are gathered into lines, one per block of text. Each line's ratio of text to tags is
-smoothed with its neighbours', and clustering finds the threshold above which a line is content. The
-element that holds most of those lines is the article, whose short lines are then kept as well.
-So are the boxes of content that lie between it and its title, or continue it under the same parent.
+Parser events are gathered into lines, one per block of text. Each line's ratio of text to tags is weighted
+by what the names of the elements around it suggest, and smoothed with its neighbours'. Clustering finds the
+threshold above which a line is content. The region with the title, or else with most content, is the article,
+together with the content that continues it. Its short lines stay too, unless they are mostly markup.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,8 @@ from tillhouse.llm.texts import per_block, text_of, with_fields
 SMOOTHING_SIGMA = 1.0
 # Beyond this many characters per tag a line is plainly text. More would only raise the threshold for the others.
 FULL_RATIO = 60
-
-# A region with a title needs only this share of the largest region's text to be the article.
-_MIN_TITLED_SHARE = 0.1
+# By how much a ratio is lowered inside furniture, and inside what may be furniture.
+_CERTAIN, _SUSPECT = 0.0, 0.05
 
 # HTML elements by what they mean for the text.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -54,6 +54,16 @@ _FURNITURE_WORDS = frozenset(
     banner ad ads advert adverts advertisement advertising sponsor sponsored promo newsletter subscribe signup login
     comment comments reply replies respond disqus""".split()
 )
+# Words that add nothing to such a name, and those that make it a remark about the element, as in "has-comments".
+_NEUTRAL_WORDS = frozenset(
+    "top bottom left right side site page area section box bar list wrapper container posts articles stories".split()
+)
+_MODIFIERS = frozenset("has with without no is show tag category topic".split())
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |no |one |reader |user )?(comments|replies)( ?\(\d+\))?|(\d+|one) (comment|reply|responses?)\b.*"
+    r"|(leave|add|post) a (comment|reply)",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -71,8 +81,12 @@ class _Element:
     unseen: bool = False
     first_line: int = 0
     end_line: int = 0
+    weight: float = 1.0
     holds_main: bool = False
+    holds_title: bool = False
     in_main: bool = False
+    in_link: bool = False
+    sequel_of: _Element | None = None
 
 
 @dataclass(slots=True)
@@ -80,29 +94,43 @@ class _Line:
     text: str
     unlinked_chars: int
     tags: int
+    inline_tags: int
     block: _Element
 
 
+def _weight_of_names(tag: str, names: list[str]) -> float:
+    """A name made only of furniture words is certain. One that merely has such a word may be about the content."""
+    weight = 1.0
+    for name in names:
+        words = {word.lower().rstrip(string.digits) for word in _NAME_WORD.findall(name)} - _NEUTRAL_WORDS - {""}
+        if words and words <= _FURNITURE_WORDS:
+            return _CERTAIN
+        if tag not in ("article", "section") and words & _FURNITURE_WORDS and not words & _MODIFIERS:
+            weight = _SUSPECT
+    return weight
+
+
 class _LineParser(HTMLParser):
     """Turns the event stream into lines, and forgives tags that are left open or closed twice."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[_Line] = []
-        self.furniture: list[_Element] = []
-        self.suspects: list[_Element] = []
+        self.weighted: list[_Element] = []
+        self.articles: list[_Element] = []
         self._current = _Element("")
         self._current.block = self._current.box = self._current
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._unlinked_chars = self._tags = 0
+        self._unlinked_chars = self._tags = self._inline_tags = 0
         self._after_break = False
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(_Line(text, min(self._unlinked_chars, len(text)), self._tags, self._current.block))
+            unlinked_chars = min(self._unlinked_chars, len(text))
+            self.lines.append(_Line(text, unlinked_chars, self._tags, self._inline_tags, self._current.block))
             self._tags = 0
-        self._parts, self._unlinked_chars = [], 0
+        self._parts, self._unlinked_chars, self._inline_tags = [], 0, 0
 
     def _close(self, tag: str) -> None:
         """End the innermost element of this name and whatever is still open inside it."""
@@ -111,26 +139,30 @@ class _LineParser(HTMLParser):
                 self._end_line()
             element.end_line, self._current = len(self.lines), element.parent
             self._current.holds_main |= element.holds_main
+            self._current.holds_title |= element.holds_title
             self._open[element.tag] -= 1
             if element.tag == tag:
                 break
 
     def _classify(self, element: _Element, attributes: dict[str, str]) -> None:
-        words = _NAME_WORD.findall(f"{element.style} {attributes.get('id', '')}")
-        names = {word.lower().rstrip(string.digits) for word in words}
-        in_content = self._open["article"] or self._open["main"]
-        certain = element.tag in _FURNITURE or attributes.get("role") in _FURNITURE_ROLES
-        page_header = not in_content and (element.tag == "header" or "header" in names)
-        suspect = element.tag == "form" or page_header or not names.isdisjoint(_FURNITURE_WORDS)
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         if element.tag in ("html", "body", "main") or element.tag in _HEADINGS and not hidden:
             return
+        names = f"{element.style} {attributes.get('id', '')}"
+        weight = _weight_of_names(element.tag, names.split())
+        on_page = not (self._open["article"] or self._open["main"])
+        is_furniture = element.tag in _FURNITURE or on_page and element.tag == "header"
+        if is_furniture or attributes.get("role") in _FURNITURE_ROLES:
+            weight = _CERTAIN
+        elif element.tag == "form" or on_page and "header" in names.lower():
+            weight = min(weight, _SUSPECT)
         if hidden or element.tag in _UNSEEN:
             element.unseen = True
         elif element.block is not element:
-            element.unseen |= (certain or suspect) and not (self._open["pre"] or self._open["code"])
-        elif certain or suspect:
-            (self.furniture if certain else self.suspects).append(element)
+            element.unseen |= weight == _CERTAIN and not (element.tag == "a" or self._open["pre"] or self._open["code"])
+        elif weight < 1:
+            element.weight = weight
+            self.weighted.append(element)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._current.unseen or tag == "p":
@@ -140,6 +172,7 @@ class _LineParser(HTMLParser):
         while self._current.block.tag in _ENDED_BY.get(tag, ()):
             self._close(self._current.block.tag)
         self._tags += 1
+        self._inline_tags += tag not in _BLOCKS and tag != "br"
         if tag == "br":
             if self._after_break:
                 self._end_line()
@@ -153,7 +186,11 @@ class _LineParser(HTMLParser):
         # A table cell is part of the layout only for the blocks inside it, not for its own text.
         element.box = element if tag in _LAYOUT else outer if outer.tag == "td" else outer.box
         element.article = outer.article or (element if tag == "article" else None)
-        element.holds_main = tag == "main"
+        element.holds_main, element.holds_title = tag == "main", tag == "h1"
+        # An anchor is often left open, so it does not make a link of a whole article.
+        element.in_link = "href" in attributes if tag == "a" else outer.in_link and tag not in ("main", "article")
+        if element.article is element:
+            self.articles.append(element)
         element.in_main = outer.in_main or tag == "main"
         self._classify(element, attributes)
         self._current = element
@@ -171,7 +208,7 @@ class _LineParser(HTMLParser):
             self._parts.append(data)
             if not data.isspace():
                 self._after_break = False
-                self._unlinked_chars += 0 if self._open["a"] else len(data)
+                self._unlinked_chars += 0 if self._current.in_link else len(data)
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class may raise."""
@@ -198,36 +235,57 @@ def upper_cluster(values: np.ndarray) -> np.ndarray:
     return values >= descending[np.argmax(explained)]
 
 
-def _outside_furniture(page: _LineParser, chars: np.ndarray) -> np.ndarray:
-    """A suspect element is furniture unless it wraps the page's content, as ``class="with-sidebar"`` may."""
-    eligible, half = np.ones(len(chars), bool), chars.sum() / 2
-    for element in page.furniture:
-        eligible[element.first_line : element.end_line] = False
-    for element in page.suspects:
-        inside = slice(element.first_line, element.end_line)
-        titled = chars[inside].sum() > half and any(line.block.tag == "h1" for line in page.lines[inside])
-        if not (element.holds_main or titled and element.tag != "header"):
-            eligible[inside] = False
-    return eligible
+def _weights(page: _LineParser) -> np.ndarray:
+    """Each line's weight. What wraps the main element is no furniture, nor is a mere suspect that has the title."""
+    weights = np.ones(len(page.lines))
+    for element in page.weighted:
+        if not (element.holds_main or element.holds_title and element.weight == _SUSPECT):
+            weights[element.first_line : element.end_line] *= element.weight
+    for number, line in enumerate(page.lines):
+        if line.block.tag in _HEADINGS and line.block.tag != "h1" and _COMMENTS_HEADING.fullmatch(line.text):
+            weights[number : line.block.box.end_line] = _CERTAIN
+    return weights
+
+
+def content_lines(ratios: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Which lines are content. The weights count again after smoothing, or it would lift an advert amid the text."""
+    scores = (ratios > 0) * weights * smoothed(weights * np.minimum(ratios, FULL_RATIO))
+    return upper_cluster(np.sqrt(scores)) & (scores > 0)
+
+
+def _find_sequels(page: _LineParser) -> None:
+    """An article element continues the one before it if it looks the same, and has no title and no teaser's link."""
+    for earlier, article in pairwise(page.articles):
+        is_alike = (article.parent, article.style) == (earlier.parent, earlier.style) and not article.holds_title
+        if is_alike and not any(map(_is_link, page.lines[article.first_line : article.end_line])):
+            article.sequel_of = earlier.sequel_of or earlier
 
 
 def _region(line: _Line) -> tuple:
     """A line's article, or else its box together with the sibling boxes that look the same."""
     block, box = line.block, line.block.box
+    if block.article:
+        return (block.article.sequel_of or block.article,)
     # The unnamed parts of the page itself have nothing in common.
-    if block.article or box.tag in _PAGE or box.tag == "td" or (box.parent.tag in _PAGE and not box.style):
-        return (block.article or box,)
+    if box.tag in _PAGE or box.tag == "td" or (box.parent.tag in _PAGE and not box.style):
+        return (box,)
     return box.parent, box.tag, box.style, block is box
 
 
 def _best_region(lines: list[_Line], content: np.ndarray, titles: list[int]) -> tuple:
-    """The one with most content. But one with a title wins over comments and teasers, which can be longer."""
-    weights = Counter()
-    for line in (lines[number] for number in content):
-        weights[_region(line)] += line.unlinked_chars * (line.block.tag not in _HEADINGS)
-    enough = max(weights.values()) * _MIN_TITLED_SHARE
-    titled = {_region(lines[n]) for n in titles if lines[n].block.article or weights[_region(lines[n])] > enough}
-    return max(weights, key=lambda region: (region in titled, weights[region]))
+    """The region with most content, the first of equals. But one with a title wins, however long the others are.
+
+    A title outside an article element heads the text that follows it, unless that is a mere slogan.
+    """
+    prose = [number for number in content if lines[number].block.tag not in _HEADINGS]
+    sizes = Counter(dict.fromkeys((_region(lines[number]) for number in content), 0))
+    for number in prose:
+        sizes[_region(lines[number])] += lines[number].unlinked_chars
+    titled = {_region(lines[number]) for number in titles if lines[number].block.article}
+    titled |= {region for number in titles if sizes[region := _region(lines[number])] > 2 * FULL_RATIO}
+    following = (lines[prose[place]] for place in np.searchsorted(prose, titles) if place < len(prose))
+    headed = {_region(line) for line in following if line.block.article or sizes[_region(line)] > 2 * FULL_RATIO}
+    return max(sizes, key=lambda region: (region in titled, region in headed, sizes[region]))
 
 
 def _parts(lines: list[_Line], start: int, stop: int) -> Iterator[tuple[_Element, range]]:
@@ -283,12 +341,13 @@ def _surroundings(box: _Element, eligible: np.ndarray, start: int, stop: int) ->
     return box
 
 
-def _article_lines(lines: list[_Line], eligible: np.ndarray, content: np.ndarray, ratios: np.ndarray) -> list[_Line]:
+def _article_lines(lines: list[_Line], weights: np.ndarray, is_content: np.ndarray, ratios: np.ndarray) -> list[_Line]:
     """The content lines of the best region, with what lies between them, its other prose, title and continuations."""
-    titles = [number for number in np.flatnonzero(eligible) if lines[number].block.tag == "h1"]
-    content = np.union1d(content, [number for number in titles if lines[number].block.article]).astype(int)
+    titles = [number for number in np.flatnonzero(weights) if lines[number].block.tag == "h1"]
+    content = np.union1d(np.flatnonzero(is_content), [n for n in titles if lines[n].block.article]).astype(int)
     best = _best_region(lines, content, titles)
     core = [number for number in content if _region(lines[number]) == best]
+    eligible = weights >= weights[core].max()
     containers = {lines[number].block.article or lines[number].block.box for number in core}
     if len(containers) > 1 and best[-1] is True:
         # These boxes are themselves the paragraphs.
@@ -297,13 +356,22 @@ def _article_lines(lines: list[_Line], eligible: np.ndarray, content: np.ndarray
 
     def belongs(number: int) -> bool:
         line, amid = lines[number], core[0] <= number <= core[-1]
+        if whole_page and not amid:
+            return number in unbroken and line.block.tag in _PROSE and line.block.tag != "td"
         if line.block.tag == "p" or line.block.tag in _HEADINGS:
             return True
         if _is_link(line):
-            return amid and line.block.tag in _PROSE
-        return amid or not whole_page or line.block.tag in _PROSE and line.block.tag != "td"
+            # Links after the text are its sources, if an article element or a heading says so.
+            is_source = number > core[0] and (line.block.article or number > closing_heading)
+            return line.block.tag in _PROSE and bool(amid or is_source)
+        return line.block.tag in _PROSE or is_content[number] or not line.inline_tags
 
     first, end = min(box.first_line for box in containers), max(box.end_line for box in containers)
+    last_prose = max((number for number in core if lines[number].block.tag not in _HEADINGS), default=core[-1])
+    closing_heading = next((n for n in range(last_prose, end) if lines[n].block.tag in _HEADINGS), end)
+    menus = [n for n in range(first, end) if _is_link(lines[n]) and lines[n].block.tag not in ("p", *_HEADINGS)]
+    after_menu = max((number + 1 for number in menus if number < core[0]), default=0)
+    unbroken = range(after_menu, next((number for number in menus if number > core[-1]), end))
     kept = [number for number in range(first, end) if eligible[number] and belongs(number)]
     titled = not set(titles).isdisjoint(kept)
     title = [] if titled else [number for number in titles if number < first][-1:]
@@ -311,7 +379,8 @@ def _article_lines(lines: list[_Line], eligible: np.ndarray, content: np.ndarray
         opening = min(containers, key=lambda box: box.first_line)
         parent = _surroundings(opening, eligible, min([*title, first]), end)
         # Smoothing lifts any short line beside the article. Where the article may have ended, that is not enough.
-        dense = np.intersect1d(content, np.flatnonzero(upper_cluster(np.sqrt(ratios))))
+        own_ratios = weights * np.minimum(ratios, FULL_RATIO)
+        dense = np.intersect1d(content, np.flatnonzero(upper_cluster(np.sqrt(own_ratios))))
         start = first if titled else max([parent.first_line, *(number + 1 for number in title)])
         earlier, later = reversed(list(_parts(lines, start, first))), _parts(lines, end, parent.end_line)
         for parts, enclosed in ((earlier, parent.in_main or bool(title)), (later, parent.in_main)):
@@ -326,13 +395,11 @@ def main_text(html: str) -> str:
     page.close()
     if not page.lines:
         return ""
-    chars = np.array([line.unlinked_chars for line in page.lines])
-    eligible = _outside_furniture(page, chars)
-    ratios = eligible * np.minimum(chars / np.maximum([line.tags for line in page.lines], 1), FULL_RATIO)
-    content = np.flatnonzero(upper_cluster(np.sqrt(smoothed(ratios))) & (ratios > 0))
-    if not len(content):
+    _find_sequels(page)
+    ratios, weights = np.array([line.unlinked_chars / max(line.tags, 1) for line in page.lines]), _weights(page)
+    if not (is_content := content_lines(ratios, weights)).any():
         return ""
-    return "\n\n".join(line.text for line in _article_lines(page.lines, eligible, content, ratios))
+    return "\n\n".join(line.text for line in _article_lines(page.lines, weights, is_content, ratios))
 
 
 def _extract(pages: pa.Array) -> dict:
@@ -345,8 +412,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left out.
     Character references are decoded, and white space inside a block becomes one space. Null or empty
     HTML, or a page without an article, gives an empty text; broken markup is read as far as it goes.
-    The new columns replace any of the same names. Each row is read by itself, repeated or not; an empty
-    table gives no rows.
+    Of two equal candidates for the article the first wins. The new columns replace any of the same names.
+    Each row is read by itself, repeated or not; an empty table gives no rows.
     """
     extracted = with_fields(pages, per_block(_extract, "text string", text_of("html")))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
