@@ -1,6 +1,7 @@
 """Packing as a round trip, and against placing the pieces one by one."""
 
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -8,8 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import documents, fresh_words, with_clashing_columns
-from tillhouse.llm.packing import assemble, cut_into_pieces, pack_pieces, shortest_pack_first
+from tests.llm.corpus import bag, documents, fresh_words, with_clashing_columns
+from tillhouse.llm import queries
+from tillhouse.llm.packing import assemble, cut_into_pieces, pack_documents, pack_pieces, shortest_pack_first
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -51,6 +53,40 @@ def test_odd_rows_can_be_read_back_from_the_sequences(spark, library_tokenizer):
     assert expected.total() == sum(map(len, sequences.values())) >= 0.99 * 64 * len(sequences)
 
 
+def assert_whole_and_gapless(pieces, texts, tokenizer, checksum):
+    """Every document's ids lie in its pieces once, and every sequence is filled from 0. Gives the share of padding."""
+    ids = {doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for doc_id, text in texts}
+    covered, filled = Counter(), Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        own = np.array(ids[piece.doc_id][piece.start :][: piece.length], "<u4")
+        assert (piece.start, piece.doc_tokens) == (covered[piece.doc_id], len(ids[piece.doc_id]))
+        assert checksum(piece) == zlib.crc32(own) and piece.length > 0
+        covered[piece.doc_id] += piece.length
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert covered == {doc_id: len(tokens) for doc_id, tokens in ids.items()}
+    assert sorted(filled) == list(range(len(filled))) and max(filled.values()) <= 2_048
+    return 1 - filled.total() / (2_048 * len(filled))
+
+
+@pytest.mark.parametrize("lengths", [[1_100], range(1_030, 1_400), [700]], ids=str)
+def test_gaps_that_nothing_fits_are_filled_alike_in_any_order_of_rows(spark, library_tokenizer, lengths):
+    chance = random.Random(2)
+    sizes = chance.choices(lengths, k=400)
+    rows = list(enumerate("".join(chance.choices([" a", " b", " c"], k=size - 1)) for size in sizes))
+    packed = pack_documents(documents(spark, rows))
+    assert assert_whole_and_gapless(packed.collect(), rows, library_tokenizer, lambda row: zlib.crc32(row.ids)) < 0.01
+    places = "doc_id", "start", "sequence_id", "offset"
+    assert bag(pack_documents(documents(spark, rows[::-1]).repartition(3)), *places) == bag(packed, *places)
+
+
+def test_the_plan_for_a_generated_corpus(spark, sample, library_tokenizer):
+    texts = queries.read_table(spark, sample, "documents").select("doc_id", "text").collect()
+    pieces = queries.packing_plan(spark, sample).collect()
+    assert assert_whole_and_gapless(pieces, texts, library_tokenizer, lambda row: row.ids_crc32) <= 0.005
+
+
 def test_pieces_of_one_length_share_sequences_and_keep_their_columns(spark):
     pieces = with_clashing_columns(spark.range(3_000).selectExpr("id AS doc_id", "10 AS length"))
     packed = pack_pieces(pieces, 32).collect()

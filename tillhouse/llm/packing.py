@@ -3,10 +3,14 @@
 The plan is made from the histogram of lengths alone, so its size depends on the sequence length and
 not on the corpus. It says how many sequences have each *pattern* of lengths. A piece then finds its
 place by its rank among the pieces of its length.
+
+Some mixes of lengths leave gaps that nothing fits. The emptiest sequences are then dissolved, and their tokens are
+poured, in order, into the largest gaps. That too is planned on the patterns, and cuts only the pieces it pours.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from heapq import heappop, heappush
@@ -18,12 +22,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
+from tillhouse.functions.columns import named
+from tillhouse.functions.numbers import div
 from tillhouse.llm.arrays import as_lists, owners, ranges
 from tillhouse.llm.staging import staged
-from tillhouse.llm.texts import blocks, text_of, unused_name
+from tillhouse.llm.texts import blocks, text_of
 from tillhouse.llm.tokens import CachedEncoder, WordEncoder, packed_ids, read_tokenizer
 
 MAX_TOKENS, END_ID = 2_048, 1
+# Pieces are cut to fill gaps only while more than this share of all sequences would be padding.
+MAX_PADDING = 0.005
 # Pieces are ranked in about this many lanes of equal size, so that no common length fills a task.
 RANK_LANES = 32_768
 
@@ -36,6 +44,16 @@ class Pattern(NamedTuple):
     sequences: int
 
 
+class _Room(NamedTuple):
+    """Where tokens ``begin`` to ``end`` of a run go: ``size`` each into successive sequences, after ``filled``."""
+
+    begin: int
+    end: int
+    size: int
+    first_sequence: int
+    filled: int
+
+
 def shortest_pack_first(histogram: Mapping[int, int], max_tokens: int) -> list[Pattern]:
     """Place the lengths, longest first, into the emptiest pattern, or into new ones if that has no room.
 
@@ -58,16 +76,39 @@ def shortest_pack_first(histogram: Mapping[int, int], max_tokens: int) -> list[P
     return patterns
 
 
-def _slots(patterns: list[Pattern]) -> Iterator[tuple]:
-    """For each length in each pattern, the ranks of the pieces that go there and where the first one goes."""
-    ranked, sequence = Counter(), 0
+def _with_rooms(patterns: list[Pattern], max_tokens: int, max_padding: float) -> Iterator[tuple[Pattern, list[_Room]]]:
+    """Each pattern with the rooms for its tokens: its own sequences or, once it is dissolved, the gaps of others."""
+    tokens = sum(pattern.used * pattern.sequences for pattern in patterns)
+    affordable = math.inf if max_padding >= 1 else int(tokens / (max_tokens * (1 - max_padding)))
+    allowed, sequence, gaps, dissolved = max(affordable, -(-tokens // max_tokens)), 0, [], []
     for pattern in sorted(patterns, reverse=True):
+        if kept := min(pattern.sequences, allowed - sequence):
+            yield pattern._replace(sequences=kept), [_Room(0, kept * pattern.used, pattern.used, sequence, 0)]
+            gaps.append((max_tokens - pattern.used, sequence, kept))
+            sequence += kept
+        if kept < pattern.sequences:
+            dissolved.append(pattern._replace(sequences=pattern.sequences - kept))
+
+    rooms, free = [], 0
+    for size, first_sequence, count in reversed(gaps):
+        rooms.append(_Room(free, free := free + size * count, size, first_sequence, max_tokens - size))
+    poured = 0
+    for pattern in dissolved:
+        begin, poured = poured, poured + pattern.used * pattern.sequences
+        reached = (room for room in rooms if room.begin < poured and begin < room.end)
+        yield pattern, [room._replace(begin=room.begin - begin, end=room.end - begin) for room in reached]
+
+
+def _slots(patterns: Iterable[tuple[Pattern, list[_Room]]]) -> Iterator[tuple]:
+    """For each length in each pattern and each of its rooms, the ranks of its pieces and the first one's offset."""
+    ranked = Counter()
+    for pattern, rooms in patterns:
         offset = 0
         for length, each in Counter(pattern.lengths).items():
-            yield length, ranked[length], ranked[length] + each * pattern.sequences - 1, each, sequence, offset
+            ranks = ranked[length], ranked[length] + each * pattern.sequences - 1
+            yield from ((length, *ranks, each, pattern.used, offset, *room) for room in rooms)
             ranked[length] += each * pattern.sequences
             offset += each * length
-        sequence += pattern.sequences
 
 
 def cut_into_pieces(
@@ -108,39 +149,61 @@ def _with_rank(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     total = sum(histogram.values())
     lanes = [(length, -(-count * RANK_LANES // max(total, 16 * RANK_LANES))) for length, count in histogram.items()]
     dealt = pieces.join(_plan_table(pieces, lanes, ["length", "lanes"]), "length")
-    dealt = dealt.withColumn("lane", F.pmod(F.xxhash64("serial"), "lanes"))
+    dealt = dealt.withColumn("lane", F.pmod("draw", "lanes"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - col("count")
     # At most one row per lane and one more per length.
     starts = dealt.groupBy("length", "lane").count().select("length", "lane", before.alias("before"))
-    within = F.row_number().over(Window.partitionBy("length", "lane").orderBy("serial")) - 1
+    within = F.row_number().over(Window.partitionBy("length", "lane").orderBy("draw")) - 1
     return dealt.join(F.broadcast(starts), ["length", "lane"]).withColumn("rank", col("before") + within)
 
 
-def pack_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
+def pack_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS, max_padding: float = 1) -> DataFrame:
     """Add, or replace, each piece's ``sequence_id`` and its ``offset`` there, which leaves no gap from 0.
 
-    Only ``length`` is read, and must be from 1 to ``max_tokens``; other columns pass through. Pieces of
-    equal length are interchangeable, and are placed in the order of a number that staging fixes.
+    ``length`` must be from 1 to ``max_tokens``; other columns pass through. With a ``max_padding`` below one,
+    pieces are cut where that is needed to meet it, and their ``start``, ``length`` and ``ids`` follow. Pieces of
+    equal length are placed by a hash of their ``doc_id``, ``start`` and ``ids``, so the order of rows does not matter.
     """
-    serial = unused_name(pieces, "_serial")
-    pieces = staged(pieces.drop("sequence_id", "offset").withColumn(serial, F.monotonically_increasing_id()))
+    pieces = staged(pieces.drop("sequence_id", "offset"))
     fitting = F.when(col("length").between(1, max_tokens), col("length"))
     histogram = dict(pieces.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"every length must be from 1 to {max_tokens}")
-    names = ["length", "first_rank", "last_rank", "each", "first_sequence", "first_offset"]
-    slots = _plan_table(pieces, _slots(shortest_pack_first(histogram, max_tokens)), names)
-    ranked = _with_rank(pieces.select(F.struct("*").alias("piece"), "length", col(serial).alias("serial")), histogram)
-    placed = ranked.join(slots, "length").where(col("rank").between(col("first_rank"), col("last_rank")))
-    return placed.select(
-        "piece.*",
-        F.expr("first_sequence + (rank - first_rank) div each").alias("sequence_id"),
-        F.expr("first_offset + (rank - first_rank) % each * length").alias("offset"),
-    ).drop(serial)
+    plan = _slots(_with_rooms(shortest_pack_first(histogram, max_tokens), max_tokens, max_padding))
+    slots = _plan_table(pieces, plan, ["length", "first_rank", "last_rank", "each", "used", "offset", *_Room._fields])
+    draw = F.xxhash64(*(name for name in ("doc_id", "start", "ids", "length") if name in pieces.columns))
+    ranked = _with_rank(pieces.select(F.struct("*").alias("piece"), "length", draw.alias("draw")), histogram)
+
+    # Positions count a pattern's tokens through all its sequences, from the beginning of a room.
+    position = F.expr("(rank - first_rank) div each * used + offset + (rank - first_rank) % each * length - begin")
+    low, high = F.greatest(position, F.lit(0)), F.least(position + col("length"), col("end") - col("begin"))
+    placed = ranked.join(slots, "length").where(col("rank").between(col("first_rank"), col("last_rank")) & (low < high))
+    parts = placed.withColumn("number", F.explode(F.sequence(div(low, "size"), div(high - 1, "size"))))
+    opening = col("number") * col("size")
+    first, piece = F.greatest(low, opening), col("piece")
+    if max_padding < 1:
+        skipped, length = first - position, F.least(high, opening + col("size")) - first
+        ids = F.substring(piece["ids"], (4 * skipped + 1).cast("int"), (4 * length).cast("int"))
+        piece = piece.withField("start", piece["start"] + skipped).withField("length", length).withField("ids", ids)
+    place = named(sequence_id=col("first_sequence") + col("number"), offset=col("filled") + first - opening)
+    return parts.select(piece.alias("piece"), *place).select("piece.*", "sequence_id", "offset")
+
+
+def pack_documents(
+    documents: DataFrame,
+    max_tokens: int = MAX_TOKENS,
+    max_padding: float = MAX_PADDING,
+    tokenizer_path: str | None = None,
+) -> DataFrame:
+    """:func:`cut_into_pieces` and :func:`pack_pieces`. Only the rounding to whole sequences exceeds ``max_padding``."""
+    return pack_pieces(cut_into_pieces(documents, max_tokens, END_ID, tokenizer_path), max_tokens, max_padding)
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` without padding, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """One row per sequence: its ``ids`` without padding, and the ``doc_ids`` and ``lengths`` of its pieces.
+
+    A piece without a ``doc_id`` is listed as null, and other columns are ignored. An empty table gives no rows.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     sequences = packed.groupBy("sequence_id").agg(pieces.alias("pieces"))
