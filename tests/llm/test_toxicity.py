@@ -1,13 +1,14 @@
 """The recurrent network by its gradients, and the classifier on texts that it has not seen."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, prose, with_clashing_columns
-from tillhouse.llm import gru
+from tillhouse.llm import gru, toxicity
 from tillhouse.llm.toxicity import TOXIC_SCORE, drop_toxic, fit_toxicity_model, score_toxicity
 
 # Made-up insults.
@@ -62,6 +63,21 @@ def test_one_abusive_line_is_found_anywhere_in_a_long_text(model, place):
     assert model.scores(pa.array([" ".join(words)]))[0] >= TOXIC_SCORE
 
 
+def test_a_text_scores_as_the_worst_of_its_windows_read_one_by_one(model):
+    chance, width = random.Random(4), toxicity.WINDOW_WORDS
+    texts = [text(chance, length, INSULTS[:insults]) for length in (5, 128, 129, 700) for insults in (0, 1, 3)]
+    for whole, score in zip(texts, model.scores(pa.array(texts)), strict=True):
+        words = whole.split()
+        starts = {*range(0, len(words) - width, toxicity.WINDOW_STRIDE), max(len(words) - width, 0)}
+        alone = [model.scores(pa.array([" ".join(words[start : start + width])]))[0] for start in starts]
+        assert score == pytest.approx(max(alone), rel=1e-3)
+
+
+def test_everything_that_the_network_knows_of_words_is_in_its_embeddings(model):
+    abuse = pa.array([text(random.Random(5), 50, INSULTS)])
+    assert replace(model, embeddings=0 * model.embeddings).scores(abuse) < TOXIC_SCORE < model.scores(abuse)
+
+
 def test_odd_rows(spark, model):
     abuse = text(random.Random(3), 12, INSULTS)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "?! é"), (5, "a" * 300_000), (None, abuse), (6, abuse), (6, abuse)]

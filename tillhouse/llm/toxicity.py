@@ -4,15 +4,15 @@ A text scores as its worst window does, so one abusive passage is not diluted by
 follows the same rule, and therefore needs labels only for whole documents.
 
 The network reads each word twice over: as a word, and as its character n-grams, which carry over to
-spellings that it has not seen. Each of the two has a learnt embedding and a measure of *evidence*,
-from its counts in toxic and in clean texts, which lets a few hundred labels suffice. In
-training the evidence comes from other folds, so that the network learns how far it holds for new texts.
+spellings that it has not seen. Both have embeddings, which start at random and are learnt with the rest.
+With a few hundred labels they would memorise each toxic text by its rare words. So every step also shrinks
+them towards zero, and only the features that the loss keeps pulling on stay.
 """
 
 from __future__ import annotations
 
 import string
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +33,17 @@ WINDOW_WORDS, WINDOW_STRIDE = 128, 96
 MAX_TOXIC_TEXTS, MAX_CLEAN_TEXTS, MAX_TRAINING_BYTES = 1_500, 3_500, 20 * 2**20
 
 _GRAM_BYTES = 7
-_UNITS, _WORD_DIMENSIONS, _GRAM_DIMENSIONS, _EVIDENCE_DIMENSIONS = 8, 3, 2, 3
-_BUCKETS, _FOLDS = 2**19, 4
-# A marker is so many times as frequent in toxic texts as in clean ones, and so unlikely before any data.
-_MARKER_LIFT, _MARKER_LOG_ODDS = 30, -10
-# In training, this share of the words gets up to this much false evidence, as a rare word can by chance.
-_FLUKE_SHARE, _FLUKE_EVIDENCE = 0.001, (0.9, 0.9, 0.3)
-_STEPS, _TOXIC_PER_STEP, _CLEAN_PER_STEP = 120, 12, 28
-_LEARNING_RATE, _EMBEDDING_RATE = 0.04, 0.02
+_UNITS, _DIMENSIONS, _BUCKETS = 8, 3, 2**19
+# A word has several n-grams, whose embeddings are added up.
+_GRAM_SCALE = 0.3
+_STEPS, _TOXIC_PER_STEP, _CLEAN_PER_STEP = 150, 24, 40
+_LEARNING_RATE, _EMBEDDING_RATE, _INITIAL_SPREAD = 0.04, 0.03, 0.01
+# A feature of fewer toxic texts could only be memorised, so it gets no embedding.
+_MIN_TEXTS = 3
+# By how much of a full step every embedding shrinks.
+_SHRINKAGE = 0.25
+# In training, these shares of the distinct words lose their own embedding, and those of their n-grams.
+_DROPOUT = (0.7, 0.3)
 _WINDOWS_AT_A_TIME = 768
 _PUNCTUATION = string.punctuation + "…–—‘’“”«»¿¡"
 
@@ -60,7 +63,7 @@ class _Reading:
         self.gram_counts = np.diff(offsets) - _GRAM_BYTES + 1
         self.gram_starts = offsets_of(self.gram_counts)[:-1]
         grams = sliding(data, _GRAM_BYTES)[ranges(offsets[:-1], self.gram_counts)]
-        self.gram_buckets = (grams % _BUCKETS).astype(np.int32)
+        self.gram_buckets = (_BUCKETS + grams % _BUCKETS).astype(np.int32)
 
         last_start = np.maximum(self.counts - WINDOW_WORDS, 0)
         self.windows_per_text = np.where(self.counts > 0, -(-last_start // WINDOW_STRIDE) + 1, 0)
@@ -75,22 +78,18 @@ class _Reading:
         return np.where(steps < self.counts[self.window_texts[chosen]], codes, -1)
 
     def frequencies(self) -> np.ndarray:
-        """In how many texts each word bucket occurs, and each n-gram bucket in a distinct word."""
+        """In how many texts each word's bucket occurs, and each n-gram's in a distinct word."""
         pairs = np.sort(owners(self.counts) * len(self.word_buckets) + self.codes)
         texts = np.bincount(pairs[runs(pairs)[0]] % len(self.word_buckets), minlength=len(self.word_buckets))
-        grams = np.bincount(self.gram_buckets, np.repeat(texts, self.gram_counts), _BUCKETS)
-        return np.stack([np.bincount(self.word_buckets, texts, _BUCKETS), grams])
+        return np.bincount(self.buckets(), np.append(texts, np.repeat(texts, self.gram_counts)), 2 * _BUCKETS)
 
-
-def _evidence(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """From 0 to 3, how sure it is by a feature's counts that it is a marker rather than neutral."""
-    chance = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
-    log_ratio = toxic * np.log(_MARKER_LIFT) - (toxic + clean) * np.log1p((_MARKER_LIFT - 1) * chance)
-    return (3 * sigmoid((log_ratio + _MARKER_LOG_ODDS) / 3)).astype(np.float32)
+    def buckets(self) -> np.ndarray:
+        """The bucket of each distinct word, followed by those of their n-grams."""
+        return np.append(self.word_buckets, self.gram_buckets)
 
 
 def _one_of_each_family(texts: pa.Array) -> np.ndarray:
-    """Numbers of texts with words, without near copies, whose every word would otherwise look like evidence."""
+    """Numbers of texts with words, without near copies, whose every word would otherwise seem to be shared."""
     families = np.zeros(len(texts), np.uint64)
     for block in blocks(texts):
         words = Words.of(texts[block])
@@ -104,25 +103,16 @@ def _one_of_each_family(texts: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The network's weights, and per hash bucket the evidence and embedding of words and of n-grams."""
+    """The network's weights, and the embeddings of the words' and then the n-grams' buckets as (dimension, bucket)."""
 
     weights: Weights
-    evidence: np.ndarray
-    word_embeddings: np.ndarray
-    gram_embeddings: np.ndarray
+    embeddings: np.ndarray
 
     def _word_vectors(self, reading: _Reading) -> np.ndarray:
         """The network's input for each distinct word, and a last row of zeros for padding."""
-        grams, starts = reading.gram_buckets, reading.gram_starts
-        gram_evidence = self.evidence[1].take(grams)
-        by_gram = (gram_evidence, *(dimension.take(grams) for dimension in self.gram_embeddings))
-        features = [
-            self.evidence[0].take(reading.word_buckets),
-            np.maximum.reduceat(gram_evidence, starts),
-            *(np.add.reduceat(values, starts) / reading.gram_counts for values in by_gram),
-            *(dimension.take(reading.word_buckets) for dimension in self.word_embeddings),
-        ]
-        return np.pad(np.stack(features, axis=1, dtype=np.float32), ((0, 1), (0, 0)))
+        of_words = self.embeddings.take(reading.word_buckets, axis=1)
+        of_grams = np.add.reduceat(self.embeddings.take(reading.gram_buckets, axis=1), reading.gram_starts, axis=1)
+        return np.pad(np.hstack([of_words.T, _GRAM_SCALE * of_grams.T]), ((0, 1), (0, 0))).copy(order="C")
 
     def _worst_windows(self, reading: _Reading, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number and logit of the highest-scoring window of each text that has words."""
@@ -139,25 +129,18 @@ class ToxicityModel:
         scores[reading.counts > 0] = sigmoid(self._worst_windows(reading, self._word_vectors(reading))[1])
         return scores
 
-    def _learn(self, texts: pa.Array, toxic: np.ndarray, optimiser: Adam, pace: float, random: Generator) -> None:
-        """One step of cross-entropy descent through each text's worst window."""
-        reading = _Reading(texts)
-        vectors = self._word_vectors(reading)
-        flukes = np.flatnonzero(random.random(len(vectors) - 1) < _FLUKE_SHARE)
-        vectors[flukes, :_EVIDENCE_DIMENSIONS] += np.outer(random.random(len(flukes)), _FLUKE_EVIDENCE)
+    def _gradients(self, reading: _Reading, toxic: np.ndarray, random: Generator) -> tuple[Weights, np.ndarray]:
+        """The cross-entropy's gradients through each text's worst window, by the weights and by the buckets read."""
+        shown = np.repeat(random.random((len(reading.word_buckets) + 1, 1)) >= _DROPOUT, _DIMENSIONS, axis=1)
+        vectors = self._word_vectors(reading) * shown
         codes = reading.windows(self._worst_windows(reading, vectors)[0])
         by_weights, by_inputs = gradients(
             self.weights, vectors[codes], codes >= 0, lambda found: (sigmoid(found) - toxic) / len(toxic)
         )
-        optimiser.step(by_weights, pace * _LEARNING_RATE)
-
-        steps = np.zeros_like(vectors)
-        np.add.at(steps, codes, -pace * _EMBEDDING_RATE * by_inputs)
-        _, of_grams, of_words = np.vsplit(steps[:-1].T, [_EVIDENCE_DIMENSIONS, -_WORD_DIMENSIONS])
-        for dimension, step in zip(self.word_embeddings, of_words, strict=True):
-            np.add.at(dimension, reading.word_buckets, step)
-        for dimension, step in zip(self.gram_embeddings, of_grams / reading.gram_counts.astype("f"), strict=True):
-            np.add.at(dimension, reading.gram_buckets, np.repeat(step, reading.gram_counts))
+        by_vectors = np.zeros_like(vectors)
+        np.add.at(by_vectors, codes, by_inputs)
+        of_words, of_grams = np.vsplit((by_vectors * shown)[:-1].T, 2)
+        return by_weights, np.hstack([of_words, np.repeat(_GRAM_SCALE * of_grams, reading.gram_counts, axis=1)])
 
     @classmethod
     def train(cls, texts: pa.Array, toxic: np.ndarray, toxic_odds: float, seed: int = 0) -> ToxicityModel:
@@ -166,30 +149,31 @@ class ToxicityModel:
         Without words in both a toxic and a clean text, every score is 0.
         """
         random = np.random.default_rng(seed)
-        weights = initial_weights(_EVIDENCE_DIMENSIONS + _GRAM_DIMENSIONS + _WORD_DIMENSIONS, _UNITS, random)
-        model = cls(weights, *(np.zeros((rows, _BUCKETS), "f") for rows in (2, _WORD_DIMENSIONS, _GRAM_DIMENSIONS)))
+        model = cls(initial_weights(2 * _DIMENSIONS, _UNITS, random), np.zeros((_DIMENSIONS, 2 * _BUCKETS), "f"))
         classes = [texts.filter(toxic == label) for label in (False, True)]
         classes = [members.take(_one_of_each_family(members)) for members in classes]
-        folds = min(_FOLDS, *map(len, classes))
-        if not folds:
-            weights["output_bias"][:] = -np.inf
+        if not min(map(len, classes)):
+            model.weights["output_bias"][:] = -np.inf
             return model
 
-        dealt = [[members[fold::folds] for members in classes] for fold in range(folds)]
-        seen = np.zeros((folds, 2, *model.evidence.shape), "f")
-        for fold, label in np.ndindex(folds, 2):
-            for block in blocks(members := dealt[fold][label]):
-                seen[fold, label] += _Reading(members[block]).frequencies()
-        in_all = seen.sum(axis=0)
-        learners = [replace(model, evidence=_evidence(*in_all - own * (folds > 1))) for own in seen]
-
-        optimiser, sizes = Adam(weights), (_CLEAN_PER_STEP, _TOXIC_PER_STEP)
+        is_trained = sum(_Reading(classes[1][block]).frequencies() for block in blocks(classes[1])) >= _MIN_TEXTS
+        # The trained buckets are numbered from 1, so that the gradients of all others fall into place 0.
+        trained, places = np.flatnonzero(is_trained), np.cumsum(is_trained) * is_trained
+        table = _INITIAL_SPREAD * random.standard_normal((_DIMENSIONS, len(trained)))
+        of_network, of_table, sizes = Adam(model.weights), Adam({"table": table}), (_CLEAN_PER_STEP, _TOXIC_PER_STEP)
         for step in range(_STEPS):
-            pools = zip(dealt[step % folds], sizes, strict=True)
-            batch = pa.concat_arrays([pool.take(random.integers(len(pool), size=size)) for pool, size in pools])
-            learners[step % folds]._learn(batch, np.repeat([False, True], sizes), optimiser, 1 - step / _STEPS, random)
-        weights["output_bias"] += np.log(toxic_odds * _CLEAN_PER_STEP / _TOXIC_PER_STEP)
-        return replace(model, evidence=_evidence(*in_all))
+            model.embeddings[:, trained], pace = table, min(1, 2 * (1 - step / _STEPS))
+            drawn = [pool.take(random.integers(len(pool), size=n)) for pool, n in zip(classes, sizes, strict=True)]
+            reading = _Reading(pa.concat_arrays(drawn))
+            by_weights, by_buckets = model._gradients(reading, np.repeat([False, True], sizes), random)
+            read = places[reading.buckets()]
+            by_table = np.stack([np.bincount(read, by, len(trained) + 1)[1:] for by in by_buckets])
+            of_network.step(by_weights, pace * _LEARNING_RATE)
+            of_table.step({"table": by_table}, rate := pace * _EMBEDDING_RATE)
+            table -= np.clip(table, -rate * _SHRINKAGE, rate * _SHRINKAGE)
+        model.embeddings[:, trained] = table
+        model.weights["output_bias"] += np.log(toxic_odds * _CLEAN_PER_STEP / _TOXIC_PER_STEP)
+        return model
 
 
 def fit_toxicity_model(
