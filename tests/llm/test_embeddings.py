@@ -4,11 +4,12 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import bag, brute_force_groups, with_clashing_columns
 from tillhouse.llm import linking
-from tillhouse.llm.embeddings import HashFamily, collision_chance, near_duplicate_vectors
+from tillhouse.llm.embeddings import HashFamily, collision_chance, near_duplicate_vectors, sampled_distances
 
 
 def table(spark, rows):
@@ -31,6 +32,35 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert all(row.n_links == 0 and row.kept for row in result if row.vec_id >= 600)
 
 
+def test_a_pair_exactly_at_the_threshold_links(spark):
+    result = near_duplicate_vectors(table(spark, [(1, [1.0, 0.0]), (2, [4.0, 3.0])]), min_cosine=0.8, recall=1 - 1e-9)
+    assert bag(result, "n_links", "component_id") == {(1, 1): 2}
+
+
+def leaning(chance, count):
+    """Vectors whose mean cosine with each other is 0.75."""
+    return math.sqrt(3) + chance.standard_normal((count, 64))
+
+
+def test_among_vectors_that_share_a_direction_ever_fewer_pairs_meet():
+    shares = []
+    for count in (5_000, 40_000):
+        vectors = pa.array(leaning(np.random.default_rng(3), count).tolist())
+        family = HashFamily.sized_for(count, 0.95, 0.99, distances=sampled_distances(vectors[:256]))
+        hashed = [family.buckets(vectors[start : start + 1_000]).flatten() for start in range(0, count, 1_000)]
+        _, sizes = np.unique(np.concatenate(hashed), return_counts=True)
+        shares.append((sizes * (sizes - 1)).sum() / count**2)
+    assert shares[1] < min(shares[0] / 2, 0.06)
+
+
+def test_pairs_are_found_among_vectors_that_share_a_direction(spark):
+    chance = np.random.default_rng(4)
+    vectors = leaning(chance, 1_000)
+    vectors = np.vstack([vectors, [turned(chance, vector, 0.9501) for vector in vectors[:100]]])
+    result = near_duplicate_vectors(table(spark, enumerate(vectors.tolist())))
+    assert 90 <= result.where("NOT kept").count() == result.where("component_id = vec_id - 1000").count()
+
+
 def test_a_crowd_split_into_tiles_has_each_link_counted_once(spark, monkeypatch):
     monkeypatch.setattr(linking, "CHUNK_CLASSES", 25)
     chance = np.random.default_rng(1)

@@ -7,8 +7,8 @@ a few Gaussian directions and rounds the results to a grid, so near vectors tend
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 from operator import add, mul
 
@@ -26,8 +26,12 @@ MIN_COSINE, RECALL = 0.95, 0.99
 
 # The grid's width as a multiple of the distance at the threshold, as the paper recommends.
 _WIDTH_FACTOR = 4
-# How many unrelated vectors a vector should expect to meet in one bucket.
+# How many unrelated vectors a vector should expect to meet in one bucket, if they are at right angles to it.
 _STRANGERS_PER_BUCKET = 0.02
+# Real embeddings share a direction. Keeping those as far apart would take too many tables, so more may meet.
+_NEIGHBOURS_PER_BUCKET = 8
+# The distances between so many distinct vectors size the hash family. They affect the cost, not the recall.
+SAMPLED_VECTORS = 256
 _VECTORS_AT_A_TIME = 1_024
 
 
@@ -51,21 +55,33 @@ class HashFamily:
     projections: int
     width: float
     seed: int
+    _grids: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
-    def sized_for(cls, vectors: int, min_cosine: float, recall: float, seed: int = 0) -> HashFamily:
-        """Enough projections to keep unrelated vectors apart, and enough tables to reach the ``recall``."""
+    def sized_for(
+        cls, vectors: int, min_cosine: float, recall: float, seed: int = 0, distances: Sequence[float] = ()
+    ) -> HashFamily:
+        """Enough projections to keep unrelated vectors apart, and enough tables to reach the ``recall``.
+
+        ``distances`` are those between random pairs. Pairs that are almost near copies are beyond any hash's telling.
+        """
         distance = math.sqrt(max(2 - 2 * min_cosine, 1e-6))
         width = _WIDTH_FACTOR * distance
         near, unrelated = collision_chance(distance, width), collision_chance(math.sqrt(2), width)
         projections = math.ceil(math.log(_STRANGERS_PER_BUCKET / max(vectors, 1), unrelated))
+        chances = np.array([collision_chance(apart, width) for apart in distances if apart > 1.5 * distance])
+        while vectors * (chances**projections).sum() > _NEIGHBOURS_PER_BUCKET * len(distances):
+            projections += 1
         return cls(math.ceil(math.log1p(-recall) / math.log1p(-(near**projections))), projections, width, seed)
 
     def _buckets_of_length(self, vectors: pa.Array) -> np.ndarray:
         matrix = _matrix(vectors)
-        random = np.random.default_rng(self.seed)
-        shifts = random.random(self.projections * self.tables)
-        directions = random.standard_normal((matrix.shape[1], len(shifts))) / self.width
+        if (dimensions := matrix.shape[1]) not in self._grids:
+            random = np.random.default_rng(self.seed)
+            shifts = random.random(self.projections * self.tables)
+            self._grids.clear()
+            self._grids[dimensions] = random.standard_normal((dimensions, len(shifts))) / self.width, shifts
+        directions, shifts = self._grids[dimensions]
         cells = np.floor(matrix / np.linalg.norm(matrix, axis=1, keepdims=True) @ directions + shifts)
         buckets = combined(np.arange(self.tables), matrix.shape[1])
         for cell in np.hsplit(cells.astype(np.int64), self.projections):
@@ -81,6 +97,16 @@ class HashFamily:
         return as_lists(buckets.ravel(), np.full(len(vectors), self.tables))
 
 
+def sampled_distances(vectors: pa.Array) -> list[float]:
+    """The distance between the directions of every two of the vectors that have the same length."""
+    lengths, distances = vectors.value_lengths().to_numpy(), []
+    for length in np.unique(lengths):
+        matrix = _matrix(vectors.filter(lengths == length))
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        distances += np.sqrt(np.maximum(2 - 2 * matrix @ matrix.T, 0))[np.triu_indices(len(matrix), 1)].tolist()
+    return distances
+
+
 def _buckets(vector: Column, family: HashFamily) -> Column:
     @F.arrow_udf("array<long>")
     def hash_vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -91,19 +117,22 @@ def _buckets(vector: Column, family: HashFamily) -> Column:
     return hash_vectors(vector)
 
 
-def _check_tile(tile: pa.Table, wanted: np.ndarray, min_cosine: float) -> np.ndarray:
-    buckets = tile["buckets"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    slots = tile["slots"].combine_chunks()
-    led_here = np.zeros(buckets.shape, bool)
-    led_here[slots.value_parent_indices().to_numpy(), slots.flatten().to_numpy()] = True
-    # The pairs are symmetric, so the rows of one chunk against the columns of the other cover them all.
-    rows, columns = (np.flatnonzero(tile[side].to_numpy() == tile["low"].to_numpy()) for side in ("chunk", "partner"))
-    same = buckets[rows, None] == buckets[columns]
-    candidates = np.zeros_like(wanted)
-    candidates[np.ix_(rows, columns)] = same.any(axis=2) & np.take_along_axis(led_here[rows], same.argmax(axis=2), 1)
-    matrix = _matrix(tile["vector"].combine_chunks())
+def _check_tile(tile: pa.Table, wanted: np.ndarray, family: HashFamily, min_cosine: float) -> np.ndarray:
+    """Only the vectors of near pairs are hashed again, to tell whether this is the first table in which they meet."""
+    vectors = tile["vector"].combine_chunks()
+    matrix = _matrix(vectors)
     squares = np.square(matrix).sum(axis=1)
-    return wanted & candidates & (matrix @ matrix.T / np.sqrt(np.outer(squares, squares)) >= min_cosine)
+    near = wanted & (matrix @ matrix.T / np.sqrt(np.outer(squares, squares)) >= min_cosine)
+    if not (involved := near.any(axis=0) | near.any(axis=1)).any():
+        return near
+    buckets = np.zeros((len(tile), family.tables), np.int64)
+    buckets[involved] = family.buckets(vectors.filter(involved)).flatten().to_numpy().reshape(-1, family.tables)
+    slots, led_here = tile["slots"].combine_chunks(), np.zeros(buckets.shape, bool)
+    led_here[slots.value_parent_indices().to_numpy(), slots.flatten().to_numpy()] = True
+    for row in np.flatnonzero(near.any(axis=1)):
+        same = buckets[partners := np.flatnonzero(near[row])] == buckets[row]
+        near[row, partners] = same.any(axis=1) & led_here[row, same.argmax(axis=1)]
+    return near
 
 
 def _is_close(own: Column, pivot: Column, min_cosine: float) -> Column:
@@ -142,14 +171,16 @@ def near_duplicate_vectors(
         F.when(usable, profile).alias("profile"),
         vector.alias("vector"),
     )
-    family = HashFamily.sized_for(embeddings.count(), min_cosine, recall, seed)
     with workspace(embeddings.sparkSession) as stage:
-        hashed = {"buckets": _buckets(col("vector"), family), "elements": F.size("vector")}
-        classes = stage(classes_of(rows, "vector").withColumns(hashed))
-        entries = classes.select("node", "elements", F.posexplode("buckets").alias("slot", "key"))
-        payloads = classes.select("node", "copies", "vector", "buckets")
-        compare, is_close = partial(_check_tile, min_cosine=min_cosine), partial(_is_close, min_cosine=min_cosine)
-        links = find_links(payloads, entries, compare, is_close, stage)
+        classes = stage(classes_of(rows, "vector").withColumn("elements", F.size("vector")))
+        sample = classes.orderBy("profile").limit(SAMPLED_VECTORS).select("vector").toArrow()["vector"]
+        distances = sampled_distances(sample.combine_chunks())
+        family = HashFamily.sized_for(classes.count(), min_cosine, recall, seed, distances)
+        hashed = stage(classes.select("node", "elements", _buckets(col("vector"), family).alias("buckets")))
+        entries = hashed.select("node", "elements", F.posexplode("buckets").alias("slot", "key"))
+        compare = partial(_check_tile, family=family, min_cosine=min_cosine)
+        payloads, is_close = classes.select("node", "copies", "vector"), partial(_is_close, min_cosine=min_cosine)
+        links = find_links(payloads, entries, compare, is_close, stage, by_both_ends=True)
         groups = with_groups(rows.drop("vector"), classes, links, F.lit(True), stage)
         kept = F.coalesce(col("id") == col("component_id"), F.lit(False))
         return staged(groups.select(col("id").alias("vec_id"), "n_links", "component_id", kept.alias("kept")))

@@ -71,18 +71,20 @@ def _chunks(classes: Column, elements: Column) -> Column:
     return F.least(F.ceil(F.greatest(classes / CHUNK_CLASSES, elements / CHUNK_ELEMENTS)), classes)
 
 
-def _members(entries: DataFrame, stage: Stage) -> DataFrame:
+def _members(entries: DataFrame, by_both_ends: bool, stage: Stage) -> DataFrame:
     """A row per ``leader`` and ``node`` in any of its lists, with the ``slots`` that those lists have in the node."""
-    lists = entries.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    leaders = stage(lists.where(col("leader") < col("last")).drop("last"))
-    return entries.join(leaders, "key").groupBy("leader", "node", "elements").agg(F.collect_list("slot").alias("slots"))
+    lists = entries.groupBy("key").agg(F.min("node").alias("lowest"), F.max("node").alias("last"))
+    leader = F.xxhash64("lowest", "last") if by_both_ends else col("lowest")
+    leaders = stage(lists.where(col("lowest") < col("last")).select("key", "lowest", leader.alias("leader")))
+    gathered = named(slots=F.collect_list("slot"), lowest=F.min("lowest"))
+    return entries.join(leaders, "key").groupBy("leader", "node", "elements").agg(*gathered)
 
 
 def _cliques(members: DataFrame, payloads: DataFrame, is_close: IsClose, stage: Stage) -> DataFrame:
     """The nodes that are close to their pivot, the lowest of their crowded leaders, which names their ``clique``."""
     chunks = _chunks(F.count("*"), F.sum("elements")).alias("chunks")
     crowded = stage(members.groupBy("leader").agg(chunks).where("chunks > 1"))
-    pivots = members.join(crowded, "leader").groupBy("node").agg(F.min("leader").alias("clique"))
+    pivots = members.join(crowded, "leader").groupBy("node").agg(F.min("lowest").alias("clique"))
     packed = payloads.select("node", F.struct("*"))
     paired = stage(pivots).join(packed.toDF("node", "own"), "node").join(packed.toDF("clique", "pivot"), "clique")
     return paired.where(is_close(col("own"), col("pivot"))).select("node", "clique", "own.copies")
@@ -115,7 +117,14 @@ def _tiles(members: DataFrame, stage: Stage) -> DataFrame:
     return members.join(layouts, "leader", "left").select("leader", "node", "slots", *places).where("partners > 0")
 
 
-def find_links(payloads: DataFrame, entries: DataFrame, compare: Compare, is_close: IsClose, stage: Stage) -> DataFrame:
+def find_links(
+    payloads: DataFrame,
+    entries: DataFrame,
+    compare: Compare,
+    is_close: IsClose,
+    stage: Stage,
+    by_both_ends: bool = False,
+) -> DataFrame:
     """Compare the classes that share an index list; gives rows of ``node``, a ``root`` of its group, and ``links``.
 
     ``entries`` has a row per list ``key`` and ``node``, with the ``slot`` that the list has among
@@ -123,8 +132,11 @@ def find_links(payloads: DataFrame, entries: DataFrame, compare: Compare, is_clo
     the two functions read. ``is_close(payload, pivot)`` must imply half the linking distance or less.
     ``compare(tile, wanted)`` marks the links among the ``wanted`` pairs of the tile's rows. So that no
     link counts twice, it must take a pair only if the first list that the two share is in their ``slots``.
+
+    Where lists hold many unrelated classes, those of one leader have little in common, and handling them together
+    would pair nearly everything. ``by_both_ends`` then joins only lists that also end with the same class.
     """
-    members = stage(_members(entries, stage))
+    members = stage(_members(entries, by_both_ends, stage))
     cliques = stage(_cliques(members, payloads, is_close, stage))
     totals = stage(cliques.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("rows")))
     within_cliques = cliques.join(totals, "clique").select("node", "root", col("rows") - col("copies"))
