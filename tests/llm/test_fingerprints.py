@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -27,6 +28,17 @@ def test_roots_tell_equality_and_spans_hold_every_difference(old, new):
     assert 0 <= comparison.likeness == compare_trees(tree_of(new), tree_of(old)).likeness <= 1
 
 
+@settings(deadline=None, max_examples=400, database=None, derandomize=True)
+@given(TEXTS, TEXTS)
+def test_likeness_is_the_share_of_text_in_common_leaves(old, new):
+    def leaves(node):
+        return sum(map(leaves, node.children), Counter()) if node.children else Counter([(node.digest, node.length)])
+
+    common = sum(length for _, length in (leaves(tree_of(old)) & leaves(tree_of(new))).elements())
+    expected = 2 * common / len(old + new) if old or new else 1
+    assert compare_trees(tree_of(old), tree_of(new)).likeness == pytest.approx(expected)
+
+
 def test_an_edit_is_located_and_leaves_the_other_sections_alone():
     old = "".join(f"Paragraph {n} begins. It ends with {n}.\n" for n in range(200))
     new = "A new opening.\n" + old.replace("It ends with 120.", "Changed.")

@@ -20,7 +20,7 @@ def source_of(spark, folder, rows, labelled):
 
 def test_exactly_the_clean_text_reaches_the_sequences(spark, tmp_path, library_tokenizer):
     chance = random.Random(0)
-    clean = {number: text(chance, 120) for number in range(150)} | {None: text(chance, 30), 150: text(chance, 3_000)}
+    clean = {number: text(chance, 120) for number in range(150)} | {None: text(chance, 30), 150: text(chance, 90_000)}
     toxic = {200 + number: text(chance, 120, chance.choices(INSULTS, k=3)) for number in range(40)}
     junk = {300 + number: " ### ".join(prose(chance, 100)).upper() for number in range(20)}
     copies = {400: clean[0], 401: f"{clean[1]} Kalo.", 402: None, 403: ""}

@@ -1,6 +1,8 @@
 """The weak-label classifier, by the accuracies that it recovers and on texts that it has not seen."""
 
 import random
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +45,29 @@ def test_accuracies_are_recovered_from_the_votes_alone():
     assert [*found.accuracy_on_good, *found.accuracy_on_bad] == pytest.approx([*on_good, *on_bad], abs=0.02)
 
 
+def test_counting_patterns_equals_expectation_maximisation_document_by_document():
+    chance = random.Random(0)
+    truths = chance.choices([GOOD, GOOD, BAD], k=200)
+    cast = [[chance.choice([truth] * right + [GOOD, BAD, ABSTAIN]) for right in (2, 4, 6, 9)] for truth in truths]
+    share, accuracy = {GOOD: 0.5, BAD: 0.5}, {GOOD: [0.7] * 4, BAD: [0.7] * 4}
+    for _ in range(200):
+        posteriors = []
+        for votes in cast:
+            odds = dict(share)
+            for (labeller, vote), kind in product(enumerate(votes), odds):
+                odds[kind] *= {ABSTAIN: 1, kind: accuracy[kind][labeller]}.get(vote, 1 - accuracy[kind][labeller])
+            posteriors.append({kind: odds[kind] / sum(odds.values()) for kind in odds})
+        for kind, labeller in product(share, range(4)):
+            weights = Counter()
+            for votes, posterior in zip(cast, posteriors, strict=True):
+                weights[votes[labeller]] += posterior[kind]
+            share[kind] = (weights.total() + 1) / (len(cast) + 2)
+            accuracy[kind][labeller] = (weights[kind] + 1.4) / (weights[GOOD] + weights[BAD] + 2)
+    found = LabelModel.estimate(*np.unique(cast, axis=0, return_counts=True))
+    expected = [share[GOOD], *accuracy[GOOD], *accuracy[BAD]]
+    assert [found.good_share, *found.accuracy_on_good, *found.accuracy_on_bad] == pytest.approx(expected, abs=1e-4)
+
+
 def test_new_prose_is_kept_and_new_junk_is_not(model):
     clean, junk = corpus(1, 200)
     assert model.scores(pa.array(clean)).min() > 0.5 > model.scores(pa.array(junk)).max()

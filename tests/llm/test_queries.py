@@ -1,8 +1,12 @@
 """The queries on a generated corpus, against DuckDB and against labels that they did not learn from."""
 
+import hashlib
+
+import numpy as np
 import pytest
 
 from tests.duck import assert_same_rows, run_sql
+from tests.llm.corpus import bag
 from tillhouse.llm import queries, statements
 from tillhouse.llm.__main__ import main
 
@@ -25,6 +29,31 @@ def test_classifier_agrees_with_unseen_labels(spark, sample, query, right, share
     assert labelled.selectExpr(f"avg(int({right}))").first()[0] >= share
 
 
+def test_the_round_trip_has_the_digests_of_the_library_tokenizer(spark, sample, library_tokenizer):
+    expected = set()
+    for doc_id, text in queries.read_table(spark, sample, "documents").select("doc_id", "text").collect():
+        ids = library_tokenizer.encode(text, add_special_tokens=False).ids
+        parts = np.array(ids, "<u4"), library_tokenizer.decode(ids, skip_special_tokens=False).encode()
+        expected.add((doc_id, len(ids), *(hashlib.sha256(part).hexdigest() for part in parts)))
+    assert set(bag(queries.token_round_trip(spark, sample))) == expected
+
+
+def test_vectors_and_labelled_pages_are_read_from_their_tables(spark, target):
+    # The site is made up. Its tag pages are junk or toxic, and its news pages clean.
+    sections = {number: "tag" if number < 20 else "news" for number in range(40)}
+    tables = {
+        "embeddings": ("vec_id long, embedding array<float>", [(1, [1.0, 0.0]), (2, [3.0, 0.1]), (3, [0.0, 1.0])]),
+        "pages": ("page_id long, url string", [(n, f"http://a.org/{name}/{n}.html") for n, name in sections.items()]),
+        "labels": ("doc_id long, quality int, toxic int", [(n, int(n >= 10), int(10 <= n < 20)) for n in range(1, 39)]),
+    }
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{target}/{name}.parquet")
+    groups = {(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)}
+    assert set(bag(queries.near_duplicate_embeddings(spark, target))) == groups
+    verdicts = {(number, "block" if name == "tag" else "allow") for number, name in sections.items()}
+    assert set(bag(queries.url_verdicts(spark, target), "page_id", "verdict")) == verdicts
+
+
 def test_the_command_line_writes_a_result(spark, sample, target):
     main(["page_texts", "--source", sample, "--output", target])
     assert spark.read.parquet(target).where("n_chars > 0").count() == queries.read_table(spark, sample, "pages").count()

@@ -1,12 +1,13 @@
 """URL rules and path templates, on made-up sites."""
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 
 import pytest
 
 from tests.llm.corpus import bag, with_clashing_columns
 from tillhouse.llm.queries import URL_RULES
-from tillhouse.llm.urls import Rule, judge_urls
+from tillhouse.llm.urls import MIN_BRANCH_URLS, MIN_Z_SCORE, PRIOR_WEIGHT, Rule, judge_urls
 from tillhouse.operators import joins
 
 
@@ -63,5 +64,37 @@ def test_branches_are_told_apart_at_any_depth(spark, depth):
     assert {row.url: (row.template, row.verdict) for row in judged.collect()} == expected
 
 
+def grown(rows, depth, template, purity):
+    """The template and purity of each of a node's ``(segments, bad)`` rows, by plain recursion."""
+    bad = sum(label for _, label in rows)
+    purity, children = (bad + PRIOR_WEIGHT * purity) / (len(rows) + PRIOR_WEIGHT), defaultdict(list)
+    for segments, label in rows:
+        if len(segments) == depth:
+            yield segments, (template, pytest.approx(purity))
+            continue
+        labels, rate = [own for path, own in rows if path[depth] == segments[depth]], bad / len(rows)
+        variance = len(labels) * rate * (1 - rate) * (1 - len(labels) / len(rows))
+        differs = variance > 0 and abs(sum(labels) - rate * len(labels)) >= MIN_Z_SCORE * variance**0.5
+        is_named = len(labels) >= MIN_BRANCH_URLS and (differs or len(labels) == len(rows))
+        children[segments[depth] if is_named else "*"].append((segments, label))
+    for step, members in children.items():
+        yield from grown(members, depth + 1, f"{template}/{step}", purity)
+
+
+def test_the_tree_equals_one_grown_by_recursion(spark):
+    chance = random.Random(0)
+    paths = [tuple(chance.choices("ghij", k=3)) for _ in range(500)]
+    rows = [(path, chance.random() < (0.9 if path[0] == "g" or path[1:] == ("h", "i") else 0.1)) for path in paths]
+    judged = judge_urls(table(spark, [("http://a.org/" + "/".join(path), bad) for path, bad in rows]))
+    found = {tuple(row.path[1:].split("/")): (row.template, row.purity) for row in judged.collect()}
+    assert found == dict(grown(rows, 0, "", sum(bad for _, bad in rows) / len(rows)))
+
+
+def test_of_rules_of_one_length_the_longer_host_wins_and_then_block(spark):
+    rules = [Rule("block", "org", "/ab"), Rule("allow", "a.org", "/"), Rule("allow", "org", "/ab")]
+    judged = judge_urls(table(spark, [("http://a.org/ab", None), ("http://b.org/ab", None)]), rules)
+    assert bag(judged, "rule", "verdict") == Counter([("a.org/", "allow"), ("org/ab", "block")])
+
+
 def test_an_empty_table(spark):
     assert judge_urls(table(spark, [])).collect() == []

@@ -141,8 +141,9 @@ def learn_templates(urls: DataFrame) -> DataFrame:
 def judge_urls(urls: DataFrame, rules: Sequence[Rule] = (), block_purity: float = BLOCK_PURITY) -> DataFrame:
     """Give every row's ``url`` a ``verdict``, ``allow`` or ``block``, learning from the rows where ``bad`` is known.
 
-    The longest fitting rule decides. Without one, a URL is blocked if its template's purity reaches
-    ``block_purity``. ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity`` are added
+    The longest fitting rule decides; of equals, the one with the longer host, and then ``block``. Without one, a
+    URL, which counts whole however long it is, is blocked if its template's purity reaches ``block_purity``.
+    ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity`` are added
     and replace columns of the same names. A URL that is null or lacks ``://`` has an empty host and path,
     and is judged with its like. Repeated rows count as often as they occur. An empty table gives no rows.
     """
