@@ -36,7 +36,10 @@ def without_junk(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Keep one row of each group of near copies or repeated rows: the lowest id, with nulls last."""
+    """Keep one row of each group of near copies or repeated rows: the lowest id, with nulls last.
+
+    Null and blank texts are copies of nothing, and all stay.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
@@ -58,7 +61,7 @@ def packed(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
 
     Every row is packed, repeated or not. A null or empty text is the end id alone.
     """
-    return packing.pack_pieces(packing.cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
+    return packing.pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
