@@ -99,12 +99,16 @@ def classify(
     return classify_regions(orders, rules)
 
 
-def unmatched_addresses(orders: DataFrame, rules: DataFrame, k: int = 25, width: int = 70) -> DataFrame:
-    """The ``k`` commonest beginnings of uncovered addresses, to guide whoever writes new rules."""
-    addressed = orders.where(is_delivery() & F.isnotnull("address_text"))
+def unmatched_addresses(orders: DataFrame, rules: DataFrame | None, k: int = 25, width: int = 70) -> DataFrame:
+    """The ``k`` commonest beginnings of uncovered addresses, to guide whoever writes new rules.
+
+    Without ``rules``, the orders must have been classified already.
+    """
+    addressed = orders.where(is_delivery() & F.isnotnull("address_text")).withColumn("orders", F.lit(1))
+    if rules is not None:
+        addressed = classify_regions(addressed.groupBy("address_text").agg(F.count("*").alias("orders")), rules)
     prefixes = (
-        classify_regions(addressed.groupBy("address_text").agg(F.count("*").alias("orders")), rules)
-        .where(F.isnull("region"))
+        addressed.where(F.isnull("region"))
         .groupBy(F.substring("address_text", 1, width).alias("address_prefix"))
         .agg(F.sum("orders").alias("orders"))
     )

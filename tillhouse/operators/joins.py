@@ -28,13 +28,14 @@ MAX_PUSHED_KEYS, MIN_BYTES_TO_SKIP = 1_000, 8 * 2**20
 _VALUES_PER_LIST = 10
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """What the optimizer takes the size of the rows to be, which for a scan is that of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are few enough for every executor, by the size of their files or else of their values."""
-    if rows.inputFiles() and _estimated_bytes(rows) * _FILE_SIZE_MARGIN < MAX_BROADCAST_BYTES:
+    if rows.inputFiles() and estimated_bytes(rows) * _FILE_SIZE_MARGIN < MAX_BROADCAST_BYTES:
         return True
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
     (size,) = rows.select(row_bytes.alias("size")).agg(F.zeroifnull(F.sum("size"))).first()
@@ -86,7 +87,7 @@ def narrowed_to(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
 
 def rows_named(table: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
     """The rows of a table whose ``key`` occurs in a batch, read only from partitions and pages that can hold them."""
-    if _estimated_bytes(table) >= MIN_BYTES_TO_SKIP:
+    if estimated_bytes(table) >= MIN_BYTES_TO_SKIP:
         for column in set(key) & set(LOOKUP_COLUMNS.values()):
             table = narrowed_to(table, batch, column)
     named = restricted_to(in_partitions_of(table, batch.select(*key)), keys_of(batch, key))

@@ -132,9 +132,11 @@ def match_stored(digests: DataFrame, orders: DataFrame) -> DataFrame:
     return digests.join(stored, ORDER_KEY, "left").withColumns(origin)
 
 
-def to_remember(matched: DataFrame) -> DataFrame:
-    """Applied digests, as later batches need them."""
-    return matched.select(*ORDER_KEY, *_DIGEST, *_ORIGIN)
+def to_remember(matched: DataFrame, replay: Replay = Replay.LIVE) -> DataFrame:
+    """Applied digests, as later batches need them. Items that are stored by now become null, for "as they are"."""
+    forgotten = {"polled": F.size("polled.items") > 0, "listed": F.lit(replay is Replay.LIVE) & F.isnotnull("is_new")}
+    slim = {name: col(name).withField("items", F.when(~gone, col(name)["items"])) for name, gone in forgotten.items()}
+    return matched.select(*ORDER_KEY, *_DIGEST, *_ORIGIN).withColumns(slim)
 
 
 def _sold_last() -> Column:
@@ -150,7 +152,8 @@ def _items_source(replay: Replay) -> Column:
         Replay.FEED_BY_FEED: F.coalesce(F.when(F.size(tree) == 0, listed), tree),
         Replay.FROM_LOG: F.when(_sold_last(), listed).otherwise(tree),
     }
-    return F.when(tree.isNotNull(), given_a_tree[replay]).when(~col("had_items"), listed)
+    tree_is_stored = F.isnotnull("polled") & F.isnull("polled.items")
+    return F.when(tree_is_stored, None).when(tree.isNotNull(), given_a_tree[replay]).when(~col("had_items"), listed)
 
 
 @cache

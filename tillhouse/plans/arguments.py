@@ -6,6 +6,9 @@ from collections.abc import Collection
 
 from tillhouse.clock import Clock, Period, PeriodSpec
 
+DAYS_PER_MONTH = 30
+MAX_MONTHS = 1_200
+
 
 def in_range(name: str, value: int, lowest: int, highest: int) -> int:
     """``value``, if it lies within the bounds."""
@@ -24,3 +27,8 @@ def among(name: str, value: str, options: Collection[str]) -> str:
 def report_period(clock: Clock, spec: PeriodSpec, min_days: int) -> Period:
     """Resolve a period; a number of rolling days must lie between ``min_days`` and a year."""
     return clock.period(in_range("days", spec, min_days, 365) if isinstance(spec, int) else spec)
+
+
+def last_months(clock: Clock, months: int) -> Period:
+    """The last so many months of 30 days."""
+    return clock.rolling(DAYS_PER_MONTH * in_range("months", months, 1, MAX_MONTHS))

@@ -2,7 +2,7 @@
 
 The fact tables are partitioned by time for the reports, so finding a key there means a scan. Once a
 warehouse has the copies, loads find their orders in them and update them in the same commit. After any other
-change to the facts a copy is out of date: loads then scan again, until ``refresh`` has caught it up.
+change to the facts a copy is out of date, and the next cycle or lookup first catches it up.
 """
 
 from __future__ import annotations
@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import buckets, order_merge
 from tillhouse.operators.events import ORDER_KEY
+from tillhouse.operators.joins import estimated_bytes
 from tillhouse.operators.numbering import FACT_IDS, highest_ids
 from tillhouse.sources import files
 from tillhouse.sources.schemas import KEY_HASH, PARTITION_COLUMNS
 from tillhouse.sources.warehouse import Commit, Warehouse
 
 ROWS_PER_BUCKET = 500_000
+# Orders whose files are smaller than this are scanned faster than a copy of them is kept.
+MIN_BYTES_TO_FILE = 128 * 2**20
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
@@ -100,3 +103,9 @@ def refresh_copies(tables: Warehouse, rows_per_bucket: int = ROWS_PER_BUCKET) ->
             # With these to start from, not even the first load has to scan for the highest ids.
             floors = {name: tables.manifest.marks.get(name, 0) for name in FACT_IDS}
             commit.marks.update(highest_ids(floors, *tables.read(*ORDERS.sources, *DINERS.sources)).asDict())
+
+
+def prepare_for_cycle(tables: Warehouse) -> None:
+    """Before a load that is repeated on small batches, see that a history of any size has current copies."""
+    if ORDERS.name in tables.manifest.tables or estimated_bytes(tables["food_orders"]) >= MIN_BYTES_TO_FILE:
+        refresh_copies(tables)

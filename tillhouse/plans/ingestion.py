@@ -18,24 +18,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from tillhouse.clock import Clock, Period
+from tillhouse.clock import Clock
 from tillhouse.functions.columns import first_label, named
 from tillhouse.functions.numbers import MONEY_SUM
 from tillhouse.operators import customer_merge as customers
 from tillhouse.operators import enrichment, events, feed_a, feed_b, order_merge, sales
 from tillhouse.operators.events import LIVE_ORDER_FEEDS, ORDER_KEY, Part
 from tillhouse.operators.grouping import stacked
-from tillhouse.operators.joins import look_up, restricted_to, rows_named
+from tillhouse.operators.joins import look_up, restricted_to
 from tillhouse.operators.numbering import highest_ids
-from tillhouse.plans.arguments import among, in_range
+from tillhouse.plans.arguments import among, last_months
 from tillhouse.plans.defaults import BRAND_SITES, CLOCK
+from tillhouse.plans.filing import prepare_for_cycle
 from tillhouse.plans.intake import all_events, new_events, parsed_for_report, parsed_once
-from tillhouse.plans.loading import LAST_LOAD, RESERVED_ORDERS, Load, merge_contacts, quarantine, screen, select_events
+from tillhouse.plans.loading import (
+    LAST_LOAD,
+    RESERVED_ORDERS,
+    Load,
+    brands_over_history,
+    load_feed_by_feed,
+    merge_contacts,
+    quarantine,
+    screen,
+    select_events,
+)
 from tillhouse.plans.posting import SETTINGS, apply_posts
 from tillhouse.sources.warehouse import Commit, Warehouse
 
-DAYS_PER_MONTH = 30
-MAX_MONTHS = 1_200
 RELOAD_PARTS = {"sales": (feed_b.SALE,), "items": (feed_b.ITEM_LIST,), "both": feed_b.FEEDS}
 
 _ORDER_COLUMNS = [
@@ -61,6 +70,7 @@ def _unapplied(commit: Commit, job: str, feeds: tuple[str, ...], store: str | No
 
 
 def _sync(tables: Warehouse, job: str, feeds: tuple[str, ...], store: str | None, log: str | None) -> Warehouse:
+    prepare_for_cycle(tables)
     with tables.commit() as commit:
         load = Load(commit, feeds, memory=f"{job}_digests")
         load.run(load.screen(_unapplied(commit, job, feeds, store, log)))
@@ -80,10 +90,6 @@ def _orders_with_customer(tables: Warehouse) -> DataFrame:
     return look_up(tables["food_orders"], source_ids, ["customer_id"], spread_by="order_id")
 
 
-def _last_months(clock: Clock, months: int) -> Period:
-    return clock.rolling(DAYS_PER_MONTH * in_range("months", months, 1, MAX_MONTHS))
-
-
 def feed_a_sync(
     spark: SparkSession, source: str, target: str | None = None, *, store: str | None = None, log: str | None = None
 ) -> DataFrame:
@@ -118,7 +124,7 @@ def feed_a_backfill(
     log: str | None = None,
 ) -> DataFrame:
     """Import the feed A orders of the last 30-day ``months`` that are not stored yet, and return them."""
-    window, feeds = _last_months(clock, months), (feed_a.HISTORY,)
+    window, feeds = last_months(clock, months), (feed_a.HISTORY,)
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
         load = Load(commit, feeds)
@@ -172,7 +178,7 @@ def feed_b_range_reload(
     """
     if dates is not None and months is not None:
         raise ValueError("give dates or months, not both")
-    window = clock.period(dates or "last_month") if months is None else _last_months(clock, months)
+    window = clock.period(dates or "last_month") if months is None else last_months(clock, months)
     feeds = RELOAD_PARTS[among("part", part, RELOAD_PARTS)]
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
@@ -291,21 +297,6 @@ def warehouse_rebuild(
     return orders.select(*ORDER_KEY, "created_at", "status", "total", "item_rows", "brand", "region")
 
 
-def _with_early_history(commit: Commit, snapshots: DataFrame, clock: Clock) -> DataFrame:
-    """History about orders made after the clock's moment is kept, and offered again with the next snapshots."""
-    if (waiting := commit.warehouse.find("early_history")) is not None:
-        snapshots = snapshots.unionByName(waiting)
-    is_early = (col("feed") == feed_a.HISTORY) & (col("created_at") > clock.as_of)
-    commit.replace("early_history", snapshots.where(is_early))
-    return snapshots
-
-
-def _log_addresses(commit: Commit, snapshots: DataFrame) -> None:
-    if (logged := commit.warehouse.find("logged_addresses")) is not None:
-        snapshots = stacked(snapshots, rows_named(logged, snapshots, ORDER_KEY))
-    commit.upsert("logged_addresses", enrichment.newest_addresses(snapshots), ORDER_KEY)
-
-
 def nightly_refresh(
     spark: SparkSession,
     source: str,
@@ -320,18 +311,15 @@ def nightly_refresh(
 
     Every order is classified again by the current rules, but only those that come out different are written.
     """
-    recent_or_live = (col("feed") != feed_a.HISTORY) | _last_months(clock, months).holds()
     tables = Warehouse.for_job(spark, source, target)
     with tables.commit() as commit:
         merged_settings = commit.meanwhile(apply_posts, commit, SETTINGS)
-        load = Load(commit, replay=order_merge.Replay.FEED_BY_FEED, memory="nightly_digests")
-        landed = select_events(new_events(commit, "nightly", log, scope=f"{months} months"))
-        snapshots = _with_early_history(commit, load.screen(landed), clock)
-        _log_addresses(commit, snapshots)
-        loaded = snapshots.where(recent_or_live)
-        changes = load.write_items(loaded, load.match(loaded))
-        contacted = load.write_customers(loaded, changes)
-        load.reclassify_orders(changes, contacted, commit.written("logged_addresses"), brand_sites)
+        load, changes, contacted = load_feed_by_feed(commit, log, clock, months)
+        by_rules = brands_over_history(commit, commit.written("order_items")), *tables.read("stores", "lookup_rules")
+        addresses = commit.written("logged_addresses")
+        load.reclassify_orders(
+            changes, contacted, addresses, lambda orders: enrichment.classify(orders, *by_rules, brand_sites)
+        )
 
         merged_settings.result()
         refreshed = map(commit.written, ("food_orders", "order_items", "shop_settings"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import Future
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
+from tillhouse.clock import Clock
 from tillhouse.operators import customer_merge, enrichment, events, feed_a, feed_b, order_merge
 from tillhouse.operators.events import ALL_FEEDS, CUSTOMER_KEY, LIVE_FEEDS, ORDER_KEY, Part
 from tillhouse.operators.filters import items_of
@@ -17,7 +18,8 @@ from tillhouse.operators.joins import keys_of, look_up, rows_named
 from tillhouse.operators.numbering import FACT_IDS, highest_ids
 from tillhouse.operators.order_merge import Replay
 from tillhouse.plans import filing
-from tillhouse.plans.intake import parsed_once
+from tillhouse.plans.arguments import last_months
+from tillhouse.plans.intake import new_events, parsed_once
 from tillhouse.sources import files, schemas
 from tillhouse.sources.warehouse import Commit
 
@@ -89,6 +91,12 @@ def brands_over_history(commit: Commit, items: DataFrame) -> DataFrame:
     return enrichment.best_per_order(look_up(items, names, ["item_name"], spread_by="item_id", how="inner"))
 
 
+def brands_of_changes(changes: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per changed order, the best brand rule among the items that it is left with."""
+    name = F.explode(F.coalesce("items.item_name", "stored.items.item_name")).alias("item_name")
+    return enrichment.best_per_order(enrichment.branded(changes.select("order_id", name), rules))
+
+
 class Load:
     """One load of ``feeds`` into the fact tables, which writes only the rows that differ from the stored ones.
 
@@ -156,7 +164,7 @@ class Load:
         matched = order_merge.match_stored(digests, self._stored_orders(snapshots))
         if self._memory:
             matched = self._commit.stage(matched)
-            self._commit.upsert(self._memory, order_merge.to_remember(matched), ORDER_KEY)
+            self._commit.upsert(self._memory, order_merge.to_remember(matched, self._replay), ORDER_KEY)
         return matched
 
     def write_items(self, snapshots: DataFrame, matched: DataFrame) -> DataFrame:
@@ -185,9 +193,7 @@ class Load:
     ) -> None:
         """Classify the changed orders and write those that differ. ``brand_sites`` fills their missing sites."""
         stores, rules = self._tables.read("stores", "lookup_rules")
-        name = F.explode(F.coalesce("items.item_name", "stored.items.item_name")).alias("item_name")
-        brands = enrichment.best_per_order(enrichment.branded(changes.select("order_id", name), rules))
-        orders = enrichment.classify(changes, brands, stores, rules, brand_sites)
+        orders = enrichment.classify(changes, brands_of_changes(changes, rules), stores, rules, brand_sites)
         orders = customer_merge.with_customer_ids(orders, customers.result())
         columns = [column for column in self._orders.columns if column in orders.columns]
         if self._is_filed:
@@ -197,15 +203,18 @@ class Load:
         self._release_ids(changes)
 
     def reclassify_orders(
-        self, changes: DataFrame, customers: Future[DataFrame], addresses: DataFrame, brand_sites: Mapping[str, str]
+        self,
+        changes: DataFrame,
+        customers: Future[DataFrame],
+        addresses: DataFrame,
+        classify: Callable[[DataFrame], DataFrame],
     ) -> None:
-        """Give all orders their newest ``addresses``, classify them by the current rules, and write those that differ.
+        """Give all orders their newest ``addresses``, ``classify`` them, and write those that differ.
 
         All joins of orders share one shuffle on ``order_id``. For that, addresses find their id
         through the key columns alone, and replaced orders are filtered out after a left join:
         Catalyst would move an anti join below the union.
         """
-        brands = brands_over_history(self._commit, self._commit.written("order_items"))
         changes = customer_merge.with_customer_ids(changes, customers.result())
         unstored = changes.where(F.isnull("stored"))
         ids = stacked(*(rows.select(*ORDER_KEY, "order_id") for rows in (self._orders, unstored)))
@@ -223,8 +232,8 @@ class Load:
             .drop("is_stored", "is_changed")
         )
         located = enrichment.refresh_addresses(orders, addresses, ["order_id"]).drop("refreshed")
-        classified = enrichment.classify(located, brands, *self._tables.read("stores", "lookup_rules"), brand_sites)
-        self._put("food_orders", classified.where(~F.struct(*_DERIVED).eqNullSafe(col("before"))).drop("before"))
+        differs = ~F.struct(*_DERIVED).eqNullSafe(col("before"))
+        self._put("food_orders", classify(located).where(differs).drop("before"))
         self._release_ids(changes)
 
     def reserve_ids(self, changes: DataFrame) -> None:
@@ -260,6 +269,38 @@ def load_live_events(
     return snapshots, load.run(snapshots, brand_sites)
 
 
+def _with_early_history(commit: Commit, snapshots: DataFrame, clock: Clock) -> DataFrame:
+    """History about orders made after the clock's moment is kept, and offered again with the next snapshots."""
+    if (waiting := commit.warehouse.find("early_history")) is not None:
+        snapshots = snapshots.unionByName(waiting)
+    is_early = (col("feed") == feed_a.HISTORY) & (col("created_at") > clock.as_of)
+    commit.replace("early_history", snapshots.where(is_early))
+    return snapshots
+
+
+def _log_addresses(commit: Commit, snapshots: DataFrame) -> None:
+    if (logged := commit.warehouse.find("logged_addresses")) is not None:
+        snapshots = stacked(snapshots, rows_named(logged, snapshots, ORDER_KEY))
+    commit.upsert("logged_addresses", enrichment.newest_addresses(snapshots), ORDER_KEY)
+
+
+def load_feed_by_feed(
+    commit: Commit, log: str | None, clock: Clock, months: int
+) -> tuple[Load, DataFrame, Future[DataFrame]]:
+    """Start one load of the new events: the last ``months`` of history, then feed A, then feed B, parsed once.
+
+    Returns it with its changes and customers, for ``reclassify_orders``, and updates ``logged_addresses``.
+    """
+    recent_or_live = (col("feed") != feed_a.HISTORY) | last_months(clock, months).holds()
+    load = Load(commit, replay=Replay.FEED_BY_FEED, memory="nightly_digests")
+    landed = select_events(new_events(commit, "nightly", log, scope=f"{months} months"))
+    snapshots = _with_early_history(commit, load.screen(landed), clock)
+    _log_addresses(commit, snapshots)
+    loaded = snapshots.where(recent_or_live)
+    changes = load.write_items(loaded, load.match(loaded))
+    return load, changes, load.write_customers(loaded, changes)
+
+
 def _stored(columns: list[str]) -> Column:
     return F.struct(*(col("stored")[name].alias(name) for name in columns))
 

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from tillhouse.clock import Clock
 from tillhouse.functions.columns import named
-from tillhouse.operators.enrichment import classify_regions
+from tillhouse.operators import enrichment
 from tillhouse.operators.events import ORDER_KEY, with_store
 from tillhouse.operators.filters import is_delivery
 from tillhouse.operators.order_merge import ADDRESS
-from tillhouse.plans import enrichment, ingestion, maintenance
 from tillhouse.plans.defaults import CLOCK
+from tillhouse.plans.loading import brands_of_changes, load_feed_by_feed
+from tillhouse.plans.posting import RULES, apply_posts
 from tillhouse.sources import event_log, schemas
 from tillhouse.sources.files import checkpointed
 from tillhouse.sources.warehouse import Warehouse
@@ -54,25 +57,36 @@ def raw_event_log(
 
 
 def raw_log_to_regions(
-    spark: SparkSession, source: str, target: str | None = None, *, landing: str, log: str, clock: Clock = CLOCK
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    landing: str,
+    log: str,
+    clock: Clock = CLOCK,
+    months: int = 12,
 ) -> DataFrame:
     """Log the landed files, load both feeds from that log, and return each delivery with its address and region.
 
     Posted rules are merged before the regions are found, and ``old_region`` is what the rules and orders
-    as delivered give. Each step is a job that may be run again, so after a stop start from the beginning.
+    as delivered give. Everything after the logging is one commit, so after a stop start from the beginning.
     ``region_counts`` and ``unmatched_addresses`` are published for review.
     """
-    target = Warehouse.for_job(spark, source, target).folder
+    tables = Warehouse.for_job(spark, source, target)
     raw_event_log(spark, source, landing=landing, log=log, clock=clock)
-    ingestion.feed_a_backfill(spark, source, target, clock=clock, log=log)
-    for job in (ingestion.feed_a_sync, ingestion.feed_b_sync, enrichment.address_backfill):
-        job(spark, source, target, log=log)
-    maintenance.rule_table_merge(spark, source, target)
-    enrichment.region_reclassify(spark, source, target)
-    tables = Warehouse(spark, target)
-    tables.publish(unmatched_addresses=enrichment.unmatched_addresses(spark, target))
+    with tables.commit() as commit:
+        merged_rules = commit.meanwhile(apply_posts, commit, RULES)
+        load, changes, contacted = load_feed_by_feed(commit, log, clock, months)
+        brands = brands_of_changes(changes, tables["lookup_rules"])
+        changes = enrichment.classify_brands(changes, brands, tables["stores"])
+        merged_rules.result()
+        classify = partial(enrichment.classify_regions, rules=commit.written("lookup_rules"))
+        load.reclassify_orders(changes, contacted, commit.written("logged_addresses"), classify)
+        orders = commit.written("food_orders")
+        commit.replace("region_counts", enrichment.orders_per(orders.where(is_delivery()), "region"))
+        commit.replace("unmatched_addresses", enrichment.unmatched_addresses(orders, rules=None))
 
-    delivered = classify_regions(tables.original("food_orders"), tables.original("lookup_rules"))
+    delivered = enrichment.classify_regions(tables.original("food_orders"), tables.original("lookup_rules"))
     before = delivered.select("order_id", *named(old_region="region", was_stored=F.lit(True)))
     deliveries = tables["food_orders"].where(is_delivery()).join(before, "order_id", "left")
     is_new = F.isnull("was_stored").alias("is_new")
