@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tests.builders import ago, contents, frame, item, keyed, land, money, order, table, write_source
 from tests.test_loads import assert_keys_hold, facts, item_list, poll, sale
 from tillhouse import Warehouse
-from tillhouse.operators import joins
+from tillhouse.operators import joins, order_merge
 from tillhouse.plans import cycles, enrichment, filing
 from tillhouse.plans.housekeeping import compact_tables
 from tillhouse.plans.lookup import order_lookup
 from tillhouse.session import setting
+from tillhouse.streaming.orders import stream_order_upsert
 
 
 def keys(*pairs):
@@ -82,6 +83,14 @@ def test_loads_give_the_same_tables_from_the_copies_and_keep_them_current(spark,
     assert_keys_hold(spark, filed)
 
 
+def test_a_stream_files_a_large_history_by_itself(spark, source, target, monkeypatch):
+    monkeypatch.setattr(filing, "MIN_BYTES_TO_FILE", 1)
+    monkeypatch.setattr(order_merge, "stored_orders_named", None)
+    folder = source(food_orders=[order(order_id=1)], feed_events=[poll(1, 0, "Tea", total=3), poll(2, 0)])
+    assert keyed(stream_order_upsert(spark, folder, target), "source_order_id", "total") == {"1": 3, "2": 0}
+    assert_copies_are_current(spark, target)
+
+
 @contextmanager
 def bytes_read(spark):
     """Gives a list, to which the bytes that the block read from files are added.

@@ -12,6 +12,7 @@ from tillhouse.plans.arguments import report_period
 from tillhouse.plans.defaults import CLOCK, COMBO_SIDES, WHOLE_GROUP
 from tillhouse.plans.intake import parsed_once
 from tillhouse.plans.reporting import scoped
+from tillhouse.sources.schemas import TABLES
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -105,7 +106,7 @@ def cost_history_restatement(
     delivered and all posted edits and sheets. It is published beside ``restated_months``.
     """
     tables = Warehouse.for_job(spark, source, target)
-    delivered = spark.read.parquet(tables.delivered_path("shop_settings"))
+    delivered = spark.read.schema(TABLES["shop_settings"]).parquet(tables.delivered_path("shop_settings"))
     with tables.commit() as commit:
         changes = parsed_once(commit, tables["api_posts"], cost_changes)
         commit.replace("cost_history", costing.cost_history(delivered, changes))

@@ -17,6 +17,7 @@ from tillhouse.clock import Clock
 from tillhouse.operators import alert_ticks, order_history
 from tillhouse.operators.grouping import stacked
 from tillhouse.plans.defaults import BRAND_SITES, CLOCK
+from tillhouse.plans.filing import prepare_for_cycle
 from tillhouse.plans.loading import load_live_events
 from tillhouse.sources.files import empty_table
 from tillhouse.sources.warehouse import Commit, Warehouse
@@ -44,6 +45,7 @@ def _watch(
     checkpoint: str | None,
     clock: Clock,
     trigger: Trigger,
+    prepare: Callable[[Warehouse], None] | None = None,
 ) -> DataFrame:
     """Keep ``<job>_status`` current with the ``report`` of each open tick's measures."""
     status, heartbeats = f"{job}_status", f"{job}_heartbeats"
@@ -62,7 +64,7 @@ def _watch(
         # Silence is what some alerts look for, so a timer makes a batch run even when no file lands.
         stream = stacked(stream, tables.spark.readStream.format("rate").load().select())
     evaluated = tables.manifest.tables.get(status)
-    maintain(tables, job, stream, apply, checkpoint, trigger)
+    maintain(tables, job, stream, apply, checkpoint, trigger, prepare)
     if tables.manifest.tables.get(status) == evaluated:
         with tables.commit() as commit:
             apply(commit, empty_table(tables.spark, stream.schema.toNullable().toDDL()))
@@ -114,5 +116,5 @@ def live_watchdog(
         commit.replace(history, order_history.open_states(states, first_tick))
         return order_history.orders_over_time(commit.written("food_orders"), commit.written(history))
 
-    stream = table_stream(tables, "feed_events", trigger)
-    return _watch(tables, "watchdog", stream, load, alert_ticks.verdict_rows, checkpoint, clock, trigger)
+    stream, report = table_stream(tables, "feed_events", trigger), alert_ticks.verdict_rows
+    return _watch(tables, "watchdog", stream, load, report, checkpoint, clock, trigger, prepare_for_cycle)

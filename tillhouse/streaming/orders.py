@@ -10,12 +10,19 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import named
+from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.operators import order_merge
 from tillhouse.operators.events import ORDER_KEY
+from tillhouse.operators.grouping import stacked
 from tillhouse.plans.defaults import BRAND_SITES
-from tillhouse.plans.loading import load_live_events
+from tillhouse.plans.filing import prepare_for_cycle
+from tillhouse.plans.loading import load_live_events, screen, select_events
+from tillhouse.sources.files import empty_table
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming import metrics
 from tillhouse.streaming.runner import DRAIN, Trigger, maintain, table_stream
 
 
@@ -30,7 +37,27 @@ def stream_order_upsert(
 ) -> DataFrame:
     """Upsert orders, items, add-ons and customers after every micro-batch, and return all orders."""
     tables = Warehouse.for_job(spark, source, target)
-    apply = partial(load_live_events, brand_sites=brand_sites)
-    maintain(tables, "order_upsert", table_stream(tables, "feed_events", trigger), apply, checkpoint, trigger)
+    stream, apply = table_stream(tables, "feed_events", trigger), partial(load_live_events, brand_sites=brand_sites)
+    maintain(tables, "order_upsert", stream, apply, checkpoint, trigger, prepare_for_cycle)
     orders = order_merge.with_item_totals(tables["food_orders"], tables["order_items"])
     return orders.select(*ORDER_KEY, "created_at", *order_merge.OUTCOME, "item_rows")
+
+
+def stream_audit(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    checkpoint: str | None = None,
+    trigger: Trigger = DRAIN,
+) -> DataFrame:
+    """Check the events of all feeds as they land, keep ``quarantine`` current, and return the counts so far.
+
+    ``seen`` and ``rejected`` count rows, repeated ones too; ``stream_metrics`` has them per batch.
+    """
+    tables = Warehouse.for_job(spark, source, target)
+    stream = table_stream(tables, "feed_events", trigger)
+    maintain(tables, "audit", stream, lambda commit, batch: screen(commit, select_events(batch)), checkpoint, trigger)
+    batches = metrics.read_metrics(spark, metrics.folder_in(tables.folder)).where(F.col("job") == "audit")
+    counts = named(seen=sum_or_zero("seen"), rejected=sum_or_zero("rejected"), quarantined=F.count("event_id"))
+    return stacked(batches, tables.find("quarantine") or empty_table(spark, "event_id bigint")).agg(*counts)

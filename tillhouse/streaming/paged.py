@@ -7,6 +7,7 @@ log sees that order, all records are logged as received when the first page was,
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from tillhouse.operators.events import ORDER_KEY
 from tillhouse.operators.filters import items_of
 from tillhouse.operators.grouping import side_by_side, whole_result
 from tillhouse.plans.defaults import BRAND_SITES, CLOCK
+from tillhouse.plans.filing import prepare_for_cycle
+from tillhouse.plans.intake import new_events
 from tillhouse.plans.loading import load_live_events
 from tillhouse.sources import event_log, files
 from tillhouse.sources.pages import SOURCE, numbered_records, split_pages
@@ -59,23 +62,21 @@ def _record_counts(snapshots: DataFrame) -> DataFrame:
         item_lists=F.count_if(col("feed") == feed_b.ITEM_LIST),
         last_record=F.max(F.when(is_sale, number)),
     )
-    return snapshots.groupBy(*ORDER_KEY).agg(*counts)
+    records = snapshots.where(col("event_id") < 0).select(*ORDER_KEY, "feed", "event_id").distinct()
+    return records.groupBy(*ORDER_KEY).agg(*counts)
 
 
 def _load_pages(commit: Commit, batch: DataFrame, log: str, clock: Clock, brand_sites: Mapping[str, str]) -> None:
-    tables, pages = commit.warehouse, commit.stage(split_pages(batch, feed_b.FEEDS))
+    pages = commit.stage(split_pages(batch, feed_b.FEEDS))
     commit.append("rejected_pages", pages.dropna(subset="reason").drop("records"))
-    records = _as_events(commit, numbered_records(pages), log, clock)
-    event_log.append_unlogged(records, log, clock)
-
-    ids, loaded = records.select("event_id"), tables.find("loaded_records")
-    commit.append("loaded_records", ids if loaded is None else ids.join(loaded, "event_id", "left_anti"))
-    ids = commit.new_rows("loaded_records")
-    landed = event_log.read_log(tables.spark, log).drop("store_id", "arrival_date").join(ids, "event_id", "left_semi")
-    snapshots, _ = load_live_events(commit, landed, brand_sites, feed_b.FEEDS)
-    commit.append("record_counts", _record_counts(snapshots))
+    event_log.append_unlogged(_as_events(commit, numbered_records(pages), log, clock), log, clock)
+
+    logged = new_events(commit, "pages", log)
     sizes = named(pages=F.count("*"), rejected_pages=F.count("reason"), records=sum_or_zero(F.array_size("records")))
-    commit.append("page_reports", side_by_side([pages.agg(*sizes), ids.agg(F.count("*").alias("new_records"))]))
+    new_records = logged.agg(F.count_distinct("event_id").alias("new_records"))
+    commit.append("page_reports", side_by_side([pages.agg(*sizes), new_records]))
+    snapshots, _ = load_live_events(commit, logged, brand_sites, feed_b.FEEDS)
+    commit.append("record_counts", _record_counts(snapshots))
 
 
 def paged_feed_load(
@@ -93,13 +94,14 @@ def paged_feed_load(
     """Log and load the records of new feed B ``pages``, each once, and return the orders that have a sale record.
 
     Pages that are cut off go whole to ``rejected_pages``, and ``page_reports`` gets each batch's counts.
-    The raw ``log`` is ``<target>/page_log`` unless another is named; it must not be shared between targets.
+    The raw ``log`` is ``<target>/page_log`` unless another is named; no other job or target may write to it.
     """
     tables = Warehouse.for_job(spark, source, target)
     log = log or f"{tables.folder}/page_log"
     landed = file_stream(spark, pages, "value string", trigger, form="text", wholetext=True)
     stream = landed.select(*named(file="_metadata.file_path", page="value"))
-    maintain(tables, "pages", stream, lambda *batch: _load_pages(*batch, log, clock, brand_sites), checkpoint, trigger)
+    apply = partial(_load_pages, log=log, clock=clock, brand_sites=brand_sites)
+    maintain(tables, "pages", stream, apply, checkpoint, trigger, prepare_for_cycle)
 
     totals = named(sale_records=F.sum("sale_records"), item_lists=F.sum("item_lists"), last_record=F.max("last_record"))
     counts = (tables.find("record_counts") or files.empty_table(spark, _RECORD_COUNTS)).groupBy(*ORDER_KEY).agg(*totals)

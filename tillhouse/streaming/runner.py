@@ -75,8 +75,9 @@ def maintain(
     apply: Callable[[Commit, DataFrame], object],
     checkpoint: str | None,
     trigger: Trigger,
+    prepare: Callable[[Warehouse], None] | None = None,
 ) -> None:
-    """Let ``apply`` turn each micro-batch into one commit.
+    """Let ``apply`` turn each micro-batch into one commit, after ``prepare`` has seen to the tables.
 
     The batch number is part of that commit. If the job stops between the commit and Spark's own
     checkpoint, the batch comes again and is recognised. Each batch's figures are left for ``stream_metrics``.
@@ -91,6 +92,8 @@ def maintain(
             # The tables have this batch, but Spark's own state only advances if it is computed.
             batch.write.save(format="noop", mode="append")
         else:
+            if prepare is not None:
+                prepare(tables)
             with tables.commit() as commit:
                 commit.marks[query_id] = batch_id
                 apply(commit, batch)
