@@ -77,8 +77,12 @@ def new_events(
 def waiting_posts(tables: Warehouse, table: str, routes: Sequence[str], landed: DataFrame | None = None) -> DataFrame:
     """The posts of the routes, among those ``landed`` or else among all, that no job has applied to ``table``."""
     posts = (tables["api_posts"] if landed is None else landed).where(col("route").isin(*routes))
-    applied = tables.find(f"{table}_posts")
-    return posts if applied is None else posts.join(applied, "post_id", "left_anti")
+    if (applied := tables.find(f"{table}_posts")) is None:
+        return posts
+    if landed is not None:
+        # Ids mostly grow with time, so this spares a batch the files of older posts.
+        applied = applied.where(col("post_id") >= posts.agg(F.min("post_id")).scalar())
+    return posts.join(applied, "post_id", "left_anti")
 
 
 def new_posts(
