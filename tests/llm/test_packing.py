@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, documents, fresh_words, with_clashing_columns
 from tillhouse.llm import queries
@@ -78,7 +79,8 @@ def test_gaps_that_nothing_fits_are_filled_alike_in_any_order_of_rows(spark, lib
     packed = pack_documents(documents(spark, rows))
     assert assert_whole_and_gapless(packed.collect(), rows, library_tokenizer, lambda row: zlib.crc32(row.ids)) < 0.01
     places = "doc_id", "start", "sequence_id", "offset"
-    assert bag(pack_documents(documents(spark, rows[::-1]).repartition(3)), *places) == bag(packed, *places)
+    plan = pack_documents(documents(spark, rows[::-1]).repartition(3), keep_ids=False)
+    assert bag(plan, *places, "ids_crc32") == bag(packed, *places, F.crc32("ids"))
 
 
 def test_the_plan_for_a_generated_corpus(spark, sample, library_tokenizer):

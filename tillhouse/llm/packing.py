@@ -157,22 +157,31 @@ def _with_rank(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     return dealt.join(F.broadcast(starts), ["length", "lane"]).withColumn("rank", col("before") + within)
 
 
-def pack_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS, max_padding: float = 1) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, max_tokens: int = MAX_TOKENS, max_padding: float = 1, keep_ids: bool = True
+) -> DataFrame:
     """Add, or replace, each piece's ``sequence_id`` and its ``offset`` there, which leaves no gap from 0.
 
     ``length`` must be from 1 to ``max_tokens``; other columns pass through. With a ``max_padding`` below one,
     pieces are cut where that is needed to meet it, and their ``start``, ``length`` and ``ids`` follow. Pieces of
     equal length are placed by a hash of their ``doc_id``, ``start`` and ``ids``, so the order of rows does not matter.
+    Without ``keep_ids``, their checksum ``ids_crc32`` replaces them, and only ids that may be cut are shuffled.
     """
     pieces = staged(pieces.drop("sequence_id", "offset"))
     fitting = F.when(col("length").between(1, max_tokens), col("length"))
     histogram = dict(pieces.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"every length must be from 1 to {max_tokens}")
-    plan = _slots(_with_rooms(shortest_pack_first(histogram, max_tokens), max_tokens, max_padding))
-    slots = _plan_table(pieces, plan, ["length", "first_rank", "last_rank", "each", "used", "offset", *_Room._fields])
+    plan = list(_with_rooms(shortest_pack_first(histogram, max_tokens), max_tokens, max_padding))
+    names = ["length", "first_rank", "last_rank", "each", "used", "offset", *_Room._fields]
+    slots = _plan_table(pieces, _slots(plan), names)
+    piece = F.struct("*")
+    if not keep_ids:
+        poured = {length for pattern, rooms in plan if rooms[0].filled for length in pattern.lengths}
+        ids = F.when(col("length").isin(poured), col("ids"))
+        piece = piece.withField("ids_crc32", F.crc32("ids")).withField("ids", ids)
     draw = F.xxhash64(*(name for name in ("doc_id", "start", "ids", "length") if name in pieces.columns))
-    ranked = _with_rank(pieces.select(F.struct("*").alias("piece"), "length", draw.alias("draw")), histogram)
+    ranked = _with_rank(pieces.select(piece.alias("piece"), "length", draw.alias("draw")), histogram)
 
     # Positions count a pattern's tokens through all its sequences, from the beginning of a room.
     position = F.expr("(rank - first_rank) div each * used + offset + (rank - first_rank) % each * length - begin")
@@ -186,7 +195,8 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS, max_padding: fl
         ids = F.substring(piece["ids"], (4 * skipped + 1).cast("int"), (4 * length).cast("int"))
         piece = piece.withField("start", piece["start"] + skipped).withField("length", length).withField("ids", ids)
     place = named(sequence_id=col("first_sequence") + col("number"), offset=col("filled") + first - opening)
-    return parts.select(piece.alias("piece"), *place).select("piece.*", "sequence_id", "offset")
+    packed = parts.select(piece.alias("piece"), *place).select("piece.*", "sequence_id", "offset")
+    return packed if keep_ids else packed.withColumn("ids_crc32", F.coalesce(F.crc32("ids"), "ids_crc32")).drop("ids")
 
 
 def pack_documents(
@@ -194,9 +204,11 @@ def pack_documents(
     max_tokens: int = MAX_TOKENS,
     max_padding: float = MAX_PADDING,
     tokenizer_path: str | None = None,
+    keep_ids: bool = True,
 ) -> DataFrame:
     """:func:`cut_into_pieces` and :func:`pack_pieces`. Only the rounding to whole sequences exceeds ``max_padding``."""
-    return pack_pieces(cut_into_pieces(documents, max_tokens, END_ID, tokenizer_path), max_tokens, max_padding)
+    pieces = cut_into_pieces(documents, max_tokens, END_ID, tokenizer_path)
+    return pack_pieces(pieces, max_tokens, max_padding, keep_ids)
 
 
 def assemble(packed: DataFrame) -> DataFrame:

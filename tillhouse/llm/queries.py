@@ -74,9 +74,9 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 
 def packing_plan(spark: SparkSession, source: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences, with a checksum of its ids."""
-    pieces = packing.pack_documents(read_table(spark, source, "documents"), tokenizer_path=tokenizer_path)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    documents = read_table(spark, source, "documents")
+    pieces = packing.pack_documents(documents, tokenizer_path=tokenizer_path, keep_ids=False)
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def token_round_trip(spark: SparkSession, source: str, tokenizer_path: str | None = None) -> DataFrame:
