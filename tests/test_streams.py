@@ -142,6 +142,14 @@ def test_an_event_behind_the_watermark_is_set_aside_unjudged(spark, source, targ
     assert keyed(stream_metrics(spark, target), "batch_id", "seen late") == {0: (2, 0), 1: (3, len(late))}
 
 
+def test_a_restart_between_events_of_one_instant_makes_none_late(spark, source, target):
+    first, other, copy = (event("polling", payload) for payload in ("same", "other", "same"))
+    folder = source(feed_events=[first])
+    stream_dedup(spark, folder, target)
+    land(folder, "feed_events", [first, other, copy])
+    assert_as_stated(stream_dedup(spark, folder, target), "stream_dedup", folder)
+
+
 def test_alerts_tick_on_without_data_and_late_orders_correct_them(spark, source, target):
     history = [order(created_at=ago(weeks=week, minutes=minute)) for week in range(1, 5) for minute in range(0, 200, 9)]
     folder = source(food_orders=history, feed_events=[event("polling", "", received_at=ago(hours=2))])

@@ -81,11 +81,11 @@ def _pass_on(commit: Commit, ranges: Sequence[DataFrame], clock: Clock, lateness
         (newest,) = events.agg(F.max(arrival)).first()
         if newest is None:
             continue
-        reached = newest + 1 if lateness_micros is None else newest - lateness_micros
+        reached = newest - (lateness_micros or 0)
         watermark = commit.marks[_WATERMARK] = reached if watermark is None else max(watermark, reached)
-        sifted = commit.stage(redelivery.sift(files.spread(events.where(arrival < watermark)), sightings))
-        held, sightings = events.where(arrival >= watermark), redelivery.live_sightings(sifted, watermark)
-        held = commit.stage(held) if newest >= watermark else held.limit(0)
+        waits = F.lit(False) if lateness_micros is None else arrival >= watermark
+        sifted = commit.stage(redelivery.sift(files.spread(events.where(~waits)), sightings))
+        held, sightings = commit.stage(events.where(waits)), redelivery.live_sightings(sifted, watermark)
         event_log.append_unlogged(redelivery.passed_events(sifted), f"{tables.folder}/passed_events", clock)
     if _WATERMARK in commit.marks:
         commit.replace(_HELD, held)
