@@ -61,6 +61,7 @@ def test_the_tree_prunes_and_a_larger_factor_prunes_more():
     assert relaxed.comparisons < 0.7 * exact.comparisons < 0.05 * 200 * len(vectors)
     exact_distances, relaxed_distances = (np.sqrt(2 - 2 * search.scores[:, -1]) for search in (exact, relaxed))
     assert (relaxed_distances <= 3 * exact_distances).all()
+    assert tree.tune(ids[:200], vectors[:200], 5, recall=0.9) > 1
 
 
 @pytest.mark.parametrize("dimensions", [4, 16, 64])

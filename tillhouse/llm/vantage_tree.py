@@ -8,7 +8,6 @@ the normalised query (Neyshabur and Srebro, 2015), and the triangle inequality a
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,11 +16,12 @@ from tillhouse.llm.arrays import offsets_of
 
 LEAF_SIZE = 256
 # The factors that tuning tries, in this order.
-RELAXATIONS = (1, 1.5, 2, 3, 4, 6, 8, 12)
+RELAXATIONS = (1.5, 2, 3, 4, 6, 8, 12)
 
 # Rounding can move a distance on the unit sphere, and a product relative to the vectors' lengths, by less than this.
 _DISTANCE_SLACK, _PRODUCT_SLACK = 1e-6, 1e-12
 _VANTAGE_TRIALS, _VANTAGE_JUDGES = 8, 64
+_MIN_SAVING = 0.1
 
 
 class _Node(NamedTuple):
@@ -138,9 +138,15 @@ class VantageTree:
         return search
 
     def tune(self, own_ids: np.ndarray, queries: np.ndarray, k: int, recall: float) -> float:
-        """The last of the ``RELAXATIONS`` before these queries find less than this share of their exact answers."""
-        needed = self.search(own_ids, queries, k).scores[:, -1:]
-        for safe, bolder in pairwise(RELAXATIONS):
-            if np.mean(self.search(own_ids, queries, k, bolder).scores >= needed) < recall:
-                return safe
-        return RELAXATIONS[-1]
+        """The last of the ``RELAXATIONS`` before these queries find less than this share of their exact answers.
+
+        It is one if that factor would give up answers for hardly any saving, as among evenly spread vectors.
+        """
+        exact, chosen = self.search(own_ids, queries, k), 1
+        for relaxation in RELAXATIONS:
+            relaxed = self.search(own_ids, queries, k, relaxation)
+            if np.mean(relaxed.scores >= exact.scores[:, -1:]) < recall:
+                break
+            if relaxed.comparisons <= (1 - _MIN_SAVING) * exact.comparisons:
+                chosen = relaxation
+        return chosen
