@@ -6,7 +6,7 @@ job can evaluate a single moment for every store, or every moment of a day for t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -20,10 +20,9 @@ from tillhouse.functions.numbers import div, sum_or_zero
 from tillhouse.functions.text import non_blank
 from tillhouse.operators.events import with_store
 from tillhouse.operators.filters import MAX_SERVICE_MINUTES, created_in, is_canceled, is_valid, measurable_orders
-from tillhouse.operators.grouping import constant_rows, each_and_overall, leader, padded, side_by_side, stacked
-from tillhouse.operators.joins import narrowed_to
+from tillhouse.operators.grouping import constant_rows, each_and_overall, leader, padded, side_by_side
+from tillhouse.operators.joins import is_one_of
 from tillhouse.operators.percentiles import exact_median
-from tillhouse.sources.files import staged
 
 HISTORY_WEEKS = 8
 # How far back, step by step, the heartbeat looks for stores that it has not heard yet, before it tries all the rest.
@@ -207,32 +206,30 @@ def service_time_baseline(orders: DataFrame, stores: DataFrame, clock: Clock) ->
     return _per_store(stores, _service(orders, clock)).select("store_id", *figures)
 
 
-def _heard_newest_first(events: DataFrame, stores: DataFrame, clock: Clock) -> DataFrame:
-    """Like ``_last_heard`` per store code, but older events are read only for the stores that are still silent.
+def _heard_newest_first(events: DataFrame, stores: DataFrame, clock: Clock) -> Iterator[DataFrame]:
+    """``_last_heard_per_store`` for ever older periods, each read only for the stores that are still silent.
 
     Both the period and those codes reach the scan, so that row groups without them are skipped.
     """
-    heard, stop = None, clock.all_time().stop
-    for start in (*map(clock.days_ago, LOOK_BACK_DAYS), None):
-        span = events.where(Period(start, stop).holds("received_at"))
-        if "arrival_date" in events.columns and start is not None:
-            span = span.where(col("arrival_date") >= clock.local_date(F.lit(start)))
+    silent, any_heard, older = dict(stores.select("store_id", "store_code").collect()), False, events
+    for start in map(clock.days_ago, LOOK_BACK_DAYS):
+        recent = older.where(col("received_at") >= start)
+        if "arrival_date" in events.columns:
+            recent = recent.where(col("arrival_date") >= clock.local_date(F.lit(start)))
+        # A row per store, and one for all events.
+        heard = side_by_side([_last_heard_per_store(recent, stores, clock)], ["store_id"]).toArrow()
+        yield events.sparkSession.createDataFrame(heard)
+        older = events.where(col("received_at") < start)
         # Until there is a first event, one of any code can be the newest of all.
-        if heard is not None and not heard.isEmpty():
-            silent = stores.join(heard, "store_code", "left_anti")
-            if silent.isEmpty():
-                break
-            span = narrowed_to(span, silent, "store_code")
-        found = _last_heard(span, clock, "store_code")
-        found = found if start is None else staged(found)
-        heard, stop = found if heard is None else stacked(heard, found), start
-    return heard
+        if any_heard := any_heard or len(heard) > 0:
+            silent = {store_id: silent[store_id] for store_id in silent.keys() - heard["store_id"].to_pylist()}
+            older = older.where(is_one_of("store_code", sorted(silent.values())))
+    yield _last_heard_per_store(older, stores, clock)
 
 
 def feed_heartbeat(events: DataFrame, stores: DataFrame, clock: Clock) -> DataFrame:
     """Minutes since the last event arrived, overall and for each store."""
-    codes = with_store(_heard_newest_first(events, stores, clock), stores)
-    heard = _per_store(stores, each_and_overall(codes.drop("store_code"), "store_id"))
+    heard = _per_store(stores, *_heard_newest_first(events, stores, clock))
     return heard.withColumn("silent_minutes", silent_minutes(F.lit(clock.as_of)))
 
 

@@ -79,17 +79,12 @@ def is_one_of(column: str, values: Sequence) -> Column:
     return is_one_of(column, values[:half]) | is_one_of(column, values[half:])
 
 
-def narrowed_to(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """A table filtered on a small batch's values of a column, so that its scan can skip; else the whole table."""
-    values = few_values(batch, column)
-    return table if values is None else table.where(is_one_of(column, values))
-
-
 def rows_named(table: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
     """The rows of a table whose ``key`` occurs in a batch, read only from partitions and pages that can hold them."""
     if estimated_bytes(table) >= MIN_BYTES_TO_SKIP:
         for column in set(key) & set(LOOKUP_COLUMNS.values()):
-            table = narrowed_to(table, batch, column)
+            if (values := few_values(batch, column)) is not None:
+                table = table.where(is_one_of(column, values))
     named = restricted_to(in_partitions_of(table, batch.select(*key)), keys_of(batch, key))
     return named.drop(*PARTITION_COLUMNS)
 
