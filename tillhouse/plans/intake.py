@@ -74,22 +74,27 @@ def new_events(
     return stacked(*parts).where(col("received_at") <= until)
 
 
-def waiting_posts(tables: Warehouse, table: str, routes: Sequence[str], landed: DataFrame | None = None) -> DataFrame:
-    """The posts of the routes, among those ``landed`` or else among all, that no job has applied to ``table``."""
-    posts = (tables["api_posts"] if landed is None else landed).where(col("route").isin(*routes))
-    if (applied := tables.find(f"{table}_posts")) is None:
-        return posts
-    if landed is not None:
-        # Ids mostly grow with time, so this spares a batch the files of older posts.
-        applied = applied.where(col("post_id") >= posts.agg(F.min("post_id")).scalar())
-    return posts.join(applied, "post_id", "left_anti")
+def waiting_posts(tables: Warehouse, table: str, routes: Sequence[str]) -> DataFrame:
+    """The posts of the routes that no job has applied to ``table``."""
+    posts, applied = tables["api_posts"].where(col("route").isin(*routes)), tables.find(f"{table}_posts")
+    return posts if applied is None else posts.join(applied, "post_id", "left_anti")
+
+
+def waiting_in_batch(commit: Commit, batch: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """The posts of a stream's batch that have been applied to none of the ``tables``."""
+    if not (ledgers := list(filter(None, (commit.warehouse.find(f"{table}_posts") for table in tables)))):
+        return batch
+    # Ids mostly grow with time, so this spares a batch the files of older posts.
+    (lowest,) = batch.agg(F.min("post_id")).first()
+    return commit.stage(batch.join(stacked(*ledgers).where(col("post_id") >= lowest), "post_id", "left_anti"))
 
 
 def new_posts(
-    commit: Commit, table: str, routes: Sequence[str], until: datetime | None = None, landed: DataFrame | None = None
+    commit: Commit, table: str, routes: Sequence[str], until: datetime | None = None, waiting: DataFrame | None = None
 ) -> DataFrame:
-    """Take the ``waiting_posts`` that were received up to ``until``."""
-    posts = waiting_posts(commit.warehouse, table, routes, landed).where(col("received_at") <= (until or _END_OF_TIME))
+    """Take the posts of the routes up to ``until``, from those given as ``waiting`` or else the ``waiting_posts``."""
+    posts = waiting_posts(commit.warehouse, table, routes) if waiting is None else waiting
+    posts = posts.where(col("route").isin(*routes) & (col("received_at") <= (until or _END_OF_TIME)))
     commit.append(f"{table}_posts", posts.select("post_id"))
     return posts
 

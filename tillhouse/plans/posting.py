@@ -123,8 +123,8 @@ def goals(clock: Clock) -> Inbox:
     return Inbox("revenue_goals", "rejected_goals", ["goal"], parse, write)
 
 
-def apply_posts(commit: Commit, inbox: Inbox, until: datetime | None = None, landed: DataFrame | None = None) -> None:
-    """Merge the new posts up to ``until``, among those ``landed`` or else among all, and set the rejected aside."""
-    changes = parsed_once(commit, new_posts(commit, inbox.table, inbox.routes, until, landed), inbox.parse)
+def apply_posts(commit: Commit, inbox: Inbox, until: datetime | None = None, waiting: DataFrame | None = None) -> None:
+    """Merge the new posts up to ``until``, or those known to be ``waiting``, and set the rejected aside."""
+    changes = parsed_once(commit, new_posts(commit, inbox.table, inbox.routes, until, waiting), inbox.parse)
     commit.append(inbox.rejects, posts.rejects(changes))
     inbox.write(commit, changes)

@@ -10,6 +10,7 @@ from tillhouse.operators import ledger
 from tillhouse.operators.grouping import stacked
 from tillhouse.plans import posting
 from tillhouse.plans.defaults import CLOCK
+from tillhouse.plans.intake import waiting_in_batch
 from tillhouse.sources.schemas import TABLES
 from tillhouse.sources.warehouse import Commit, Warehouse
 from tillhouse.streaming.runner import DRAIN, Trigger, file_stream, maintain
@@ -32,11 +33,14 @@ def stream_back_office(
     ``api_posts``. Posts that one of the single merges has already applied to the target are skipped.
     """
     tables = Warehouse.for_job(spark, source, target)
-    inboxes = posting.INVOICES, posting.BACK_OFFICE, posting.RULES, posting.goals(clock), posting.SUPPLIERS
+    small_tables = posting.BACK_OFFICE, posting.RULES, posting.goals(clock), posting.SUPPLIERS
 
     def apply(commit: Commit, batch: DataFrame) -> None:
-        for merge in [commit.meanwhile(posting.apply_posts, commit, inbox, None, batch) for inbox in inboxes]:
-            merge.result()
+        waiting = waiting_in_batch(commit, batch, [inbox.table for inbox in (posting.INVOICES, *small_tables)])
+        ledger_merged = commit.meanwhile(posting.apply_posts, commit, posting.INVOICES, None, waiting)
+        for inbox in small_tables:
+            posting.apply_posts(commit, inbox, waiting=waiting)
+        ledger_merged.result()
 
     stream = file_stream(spark, posts or tables.delivered_path("api_posts"), TABLES["api_posts"], trigger)
     maintain(tables, "back_office", stream, apply, checkpoint, trigger)
