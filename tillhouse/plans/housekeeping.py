@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import integrity
+from tillhouse.operators.grouping import stacked
+from tillhouse.plans.loading import RESERVED_ORDERS
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import metrics
 
@@ -12,7 +14,11 @@ from tillhouse.streaming import metrics
 def integrity_audit(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows that break each unique key and each reference between the stored tables."""
     tables = Warehouse(spark, source)
-    return integrity.key_violations({name: tables[name] for name in integrity.UNIQUE_KEYS})
+    checked = {name: tables[name] for name in integrity.UNIQUE_KEYS}
+    # Items that wait for their order do not dangle.
+    if (reserved := tables.find(RESERVED_ORDERS)) is not None:
+        checked["food_orders"] = stacked(checked["food_orders"], reserved)
+    return integrity.key_violations(checked)
 
 
 def stream_metrics(spark: SparkSession, source: str) -> DataFrame:
