@@ -21,7 +21,7 @@ def test_every_record_of_a_sheet_is_accounted_for(spark, source, target, tmp_pat
     lines = ["pie,2.675", '" Big, ""hot""\npie ",-3', "soup,12,50", "soup", ",4", "soup,", "soup,1e3"]
     lines += ["pie,0", "unset,.5"]
     (sheets := tmp_path / "2020-01-01" / "sheets").mkdir(parents=True)
-    (sheets / "costs 2024-07-01.csv").write_text("﻿name,amount\r\npie,7\r\n#1,99999999999\r\n", newline="")
+    (sheets / "costs 2024-07-01.csv").write_text("\ufeffname,amount\r\npie,7\r\n#1,99999999999\r\n", newline="")
     (sheets / "2024-06-01.csv").write_text("\n".join(["name,amount", *lines]))
     (sheets / "2024-06-01_more.csv").write_text("name,amount\nnull,5\n")
     (sheets / "notes.csv").write_text("name,amount\ntea,1\n")

@@ -71,7 +71,7 @@ def split_pages(pages: DataFrame, feeds: Sequence[str]) -> DataFrame:
     faults = {
         "unlabelled": F.isnull("start"),
         "unknown_feed": ~col("feed").isin(*feeds),
-        "not_a_list": F.isnull("records") & ~col("page").rlike(r"\A﻿?\s*(\[|\z)"),
+        "not_a_list": F.isnull("records") & ~col("page").rlike(r"\A\ufeff?\s*(\[|\z)"),
         "cut_off": F.isnull("records"),
     }
     checked = pages.select("file", *label, records, "page").withColumn("reason", first_label(faults))
