@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import combined, runs
 from tillhouse.llm.parcels import addressed, by_group, pack, unpack
-from tillhouse.llm.texts import blocks
+from tillhouse.llm.texts import blocks, release_memory
 
 # Every occurrence has these fields: the phrase's hash, its count, and the number of its text in the block.
 OCCURRENCE = [("key", "<u8"), ("count", "<i8"), ("text", "<i4")]
@@ -71,6 +71,12 @@ def _receive(block: pa.Table, dtype: np.dtype) -> tuple[pa.RecordBatch, np.ndarr
     return pa.ipc.open_stream(own["summary"][0].as_py()).read_next_batch(), np.concatenate([counted, waiting])
 
 
+def _tidily(result: pa.Table) -> pa.Table:
+    """A group's result, once the memory that it took to compute has been given back."""
+    release_memory()
+    return result
+
+
 def map_recurring(
     texts: DataFrame, dtype: np.dtype, bytes_per_key: float, extract: Extract, finish: Finish, schema: str
 ) -> DataFrame:
@@ -95,7 +101,7 @@ def map_recurring(
     sent = numbered.mapInArrow(send, "group long, block long, parcel binary, summary binary")
     return (
         by_group(sent, groups)
-        .applyInArrow(lambda group: _count(group, dtype), "block long, parcel binary, summary binary")
+        .applyInArrow(lambda group: _tidily(_count(group, dtype)), "block long, parcel binary, summary binary")
         .groupBy("block")
-        .applyInArrow(lambda block: finish(*_receive(block, dtype)), schema)
+        .applyInArrow(lambda block: _tidily(finish(*_receive(block, dtype))), schema)
     )

@@ -43,14 +43,20 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Slices of about ``block_bytes``. A text is never cut, so a block is longer by at most one text."""
-    # A worker serves task after task, and its allocators would each hold on to the most they ever needed.
+def release_memory() -> None:
+    """A worker serves task after task, and its allocators would each hold on to the most they ever needed."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
+
+
+def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
+    """Slices of about ``block_bytes``. A text is never cut, so a block is longer by at most one text."""
+    release_memory()
     begins = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     for start, size in zip(*runs(begins // block_bytes), strict=True):
         yield slice(start, start + size)
+    # This may have been the task's last batch, and an idle worker counts against its executor too.
+    release_memory()
 
 
 def per_block(function: Callable[..., dict], schema: str, text: Column, *others: Column) -> Column:
