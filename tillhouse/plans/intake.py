@@ -6,7 +6,7 @@ neither loses nor repeats anything.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from weakref import WeakKeyDictionary
@@ -18,11 +18,13 @@ from pyspark.sql.functions import col
 from tillhouse.functions.columns import named
 from tillhouse.operators.documents import parse_in_stages
 from tillhouse.operators.grouping import stacked
+from tillhouse.operators.joins import few_values, keys_of, restricted_to
 from tillhouse.sources.event_log import read_events
 from tillhouse.sources.files import empty_table, staged
 from tillhouse.sources.schemas import TABLES
 from tillhouse.sources.warehouse import Commit, Warehouse
 
+_LEDGER = "name string, stamp string, scope string, through timestamp"
 _INPUT_KEY = ["scope", "name"]
 _STORE_STAMP = "store"
 _END_OF_TIME = datetime.max.replace(tzinfo=UTC) - timedelta(days=1)
@@ -34,12 +36,27 @@ def all_events(tables: Warehouse, log: str | None) -> DataFrame:
     return tables["feed_events"] if log is None else read_events(tables.spark, log)
 
 
-def _inputs(tables: Warehouse, log: str | None) -> DataFrame:
+def _inputs(tables: Warehouse, folder: str) -> DataFrame:
     """Every file of events, with a ``stamp`` that changes if it is rewritten, and every registered store."""
-    reader = tables.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    stamp = F.concat_ws(" ", "length", F.unix_micros("modificationTime"))
-    files = reader.load(log or tables.delivered_path("feed_events")).select(*named(name="path", stamp=stamp))
-    return files.union(tables["stores"].select("store_code", F.lit(_STORE_STAMP)))
+    listing = tables.spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    modified = F.unix_micros("modificationTime")
+    stamp = F.concat_ws(" ", "length", modified)
+    files = named(name="path", stamp=stamp, modified=modified, file="_metadata.file_path")
+    stores = named(name="store_code", stamp=F.lit(_STORE_STAMP))
+    return stacked(listing.select(*files), tables["stores"].select(*stores))
+
+
+def _events_in(files: DataFrame, folder: str, oldest_micros: int) -> DataFrame:
+    """The events in some of a folder's ``files``, none of which was modified before ``oldest_micros``.
+
+    A few files are opened by name. A backlog's names stay on the executors: its scan of the folder skips
+    all older files, and a semi join drops the rows of any others.
+    """
+    if (names := few_values(files, "name")) is not None:
+        return read_events(files.sparkSession, *names)
+    landed = files.sparkSession.read.schema(TABLES["feed_events"]).parquet(folder, recursiveFileLookup=True)
+    recent = landed.where(col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest_micros)))
+    return restricted_to(recent.withColumn("file", col("_metadata.file_path")), keys_of(files, ["file"])).drop("file")
 
 
 def new_events(
@@ -52,25 +69,26 @@ def new_events(
     different parts of the events must name different ``scope`` values.
     """
     tables, ledger, until = commit.warehouse, f"{job}_inputs", until or _END_OF_TIME
-    inputs, taken = _inputs(tables, log).withColumn("scope", F.lit(scope)), tables.find(ledger)
-    if taken is not None:
-        unfinished = F.isnull("through") | (col("through") < until)
-        inputs = inputs.join(taken, [*_INPUT_KEY, "stamp"], "left").where(unfinished)
-    pending = inputs.toArrow()
-
-    files_since, new_stores = defaultdict(list), []
-    for entry in pending.to_pylist():
-        (new_stores if entry["stamp"] == _STORE_STAMP else files_since[entry.get("through")]).append(entry["name"])
-    parts = [
-        read_events(tables.spark, *paths).where(F.lit(True) if since is None else col("received_at") > since)
-        for since, paths in files_since.items()
-    ]
-    if new_stores and taken is not None and not taken.where(col("scope") == scope).isEmpty():
-        parts.append(all_events(tables, log).where(col("store_code").isin(new_stores)))
+    folder, taken = log or tables.delivered_path("feed_events"), tables.find(ledger)
+    known = (empty_table(tables.spark, _LEDGER) if taken is None else taken).where(col("scope") == scope)
+    inputs = _inputs(tables, folder).join(known.drop("scope"), ["name", "stamp"], "left")
+    pending = commit.stage(inputs.where(F.isnull("through") | (col("through") < until)).hint("rebalance"))
+
+    is_store = col("stamp") == _STORE_STAMP
+    outline = named(oldest=F.min("modified"), stores=F.collect_set(F.when(is_store, col("name"))))
+    parts = []
+    # One row for what is new, and one for each moment at which an earlier run has stopped.
+    for since, oldest, new_stores in pending.groupBy(F.unix_micros("through")).agg(*outline).collect():
+        through = F.timestamp_micros(F.lit(since).cast("bigint"))
+        if oldest is not None:
+            landed = _events_in(pending.where(~is_store & col("through").eqNullSafe(through)), folder, oldest)
+            parts.append(landed if since is None else landed.where(col("received_at") > through))
+        if new_stores and not known.isEmpty():
+            parts.append(all_events(tables, log).where(col("store_code").isin(new_stores)))
     if not parts:
         return empty_table(tables.spark, TABLES["feed_events"])
-    through = F.when(col("stamp") == _STORE_STAMP, _END_OF_TIME).otherwise(until)
-    commit.upsert(ledger, tables.spark.createDataFrame(pending).coalesce(1).withColumn("through", through), _INPUT_KEY)
+    entry = named(scope=F.lit(scope), through=F.when(is_store, _END_OF_TIME).otherwise(until))
+    commit.upsert(ledger, pending.select("name", "stamp", *entry).hint("rebalance"), _INPUT_KEY)
     return stacked(*parts).where(col("received_at") <= until)
 
 
