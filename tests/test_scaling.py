@@ -33,24 +33,27 @@ def plans(spark, sample):
         return dict(zip(READ_ONLY, pool.map(lambda name: plan_of(JOBS[name](spark, sample)), READ_ONLY), strict=True))
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The plans of all that is written or staged during a test."""
+    found, add_parquet = [], files.add_parquet
+    monkeypatch.setattr(files, "add_parquet", lambda rows, *to: found.append(plan_of(rows)) or add_parquet(rows, *to))
+    return found
+
+
 def test_no_query_pairs_every_row_with_every_other(plans):
     assert [name for name, plan in plans.items() if re.search("CartesianProduct|NestedLoopJoin", plan)] == []
 
 
-def test_python_runs_only_to_reread_refused_payloads(plans):
-    with_python = {name for name, plan in plans.items() if re.search("EvalPython|InPandas|InArrow", plan)}
-    assert with_python == {name for name, plan in plans.items() if "read_again(" in plan}
-    assert not any("BatchEvalPython" in plan for plan in plans.values())
-    assert not with_python & {"product_search", "order_snapshots"}
+def test_no_report_needs_python(plans):
+    assert [name for name, plan in plans.items() if re.search("EvalPython|InPandas|InArrow", plan)] == []
 
 
 @pytest.mark.parametrize("name", ["nightly_refresh", "stream_back_office", "cost_history_restatement", "order_lookup"])
-def test_no_write_of_a_job_needs_python_or_pairs_all_rows(spark, source, monkeypatch, name):
+def test_no_write_of_a_job_needs_python_or_pairs_all_rows(spark, source, written, name):
     # The payloads are made up, and two are cut off on purpose.
     landed = [event("polling", {"id": 1}), event("polling", '{"id": 2, "customer": {}')]
     folder = source(food_orders=[order()], feed_events=landed, api_posts=[post("stock", "{"), post("invoice", {})])
-    written, add_parquet = [], files.add_parquet
-    monkeypatch.setattr(files, "add_parquet", lambda rows, *to: written.append(plan_of(rows)) or add_parquet(rows, *to))
     JOBS[name](spark, folder)
     assert any("from_json(" in plan for plan in written)
     assert not any(re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan) for plan in written)
@@ -72,8 +75,10 @@ def test_time_bounds_and_column_choices_reach_the_scan(plans):
 
 
 @pytest.mark.parametrize("name", ["combo_tree_flatten", "order_addons_extract", "route_questions"])
-def test_a_payload_is_parsed_once_however_many_fields_are_filtered_on(plans, name):
-    assert plans[name].count("from_json(") == 1
+def test_a_payload_is_parsed_once_in_the_jvm_however_many_fields_are_filtered_on(spark, sample, written, name):
+    whole_job = plan_of(JOBS[name](spark, sample)) + "".join(written)
+    assert whole_job.count("from_json(") == 1
+    assert "EvalPython" not in whole_job
 
 
 def test_rewritten_orders_are_read_only_in_the_months_asked_for(spark, target):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from tillhouse.functions.columns import any_of, first_label, named, one_row_each
 from tillhouse.functions.numbers import MONEY_SUM
 from tillhouse.functions.payload import as_flag, as_text
 from tillhouse.functions.text import non_empty
+from tillhouse.operators.documents import parse_in_stages
 from tillhouse.operators.grouping import side_by_side, stacked
-from tillhouse.operators.posts import parse_posts
+from tillhouse.operators.posts import parse_posts, with_reason
+from tillhouse.sources.files import staged
 from tillhouse.sources.schemas import CHAT_POST
 
 # Portuguese keywords. The first label with one of its keywords anywhere in the text wins.
@@ -55,25 +58,34 @@ def _label(keywords: Mapping[str, Sequence[str]], default: str) -> Column:
     return first_label({label: any_of(map(text.contains, words)) for label, words in keywords.items()}, default)
 
 
-def route_questions(posts: DataFrame, group_id: str, owner_ids: Sequence[str]) -> DataFrame:
-    """Other people's messages in the group that mention an owner id, each with its period and intent."""
+def _messages(posts: DataFrame, group_id: str, owner_ids: Sequence[str]) -> DataFrame:
+    """Chat posts with whether each ``is_question`` to the assistant, and then its lower-cased ``text``."""
     extended, outer_context = col("chat.message.extendedTextMessage"), col("chat.contextInfo")
     has_outer_context = F.size(outer_context.try_cast("map<string, variant>")) > 0
     context = F.when(has_outer_context, outer_context).otherwise(extended["contextInfo"])
     mentions = F.transform(F.try_variant_get(context, "$.mentionedJid", "array<variant>"), as_text)
     text = F.coalesce(non_empty(as_text(col("chat.message.conversation"))), as_text(extended["text"]))
-    labels = named(period=_label(PERIOD_KEYWORDS, "this_month"), intent=_label(INTENT_KEYWORDS, "help"))
-    return (
+    is_question = (
+        (as_text(col("chat.key.remoteJid")) == group_id)
+        & ~as_flag(col("chat.key.fromMe")).eqNullSafe(True)
+        & F.exists(mentions, lambda mention: any_of(map(mention.contains, owner_ids)))
+    )
+    return with_reason(
         parse_posts(posts, ["chat"], CHAT_POST)
-        .select("post_id", F.coalesce("doc.data", "doc.body.data").alias("chat"))
-        .where((as_text(col("chat.key.remoteJid")) == group_id) & ~as_flag(col("chat.key.fromMe")).eqNullSafe(True))
-        .where(F.exists(mentions, lambda mention: any_of(map(mention.contains, owner_ids))))
-        .select("post_id", F.lower(text).alias("text"))
-        .select("post_id", *labels)
-        .distinct()
+        .withColumn("chat", F.coalesce("doc.data", "doc.body.data"))
+        .withColumn("is_question", is_question)
+        .withColumn("text", F.when(col("is_question"), F.lower(text)))
+        .drop("chat")
     )
 
 
+def route_questions(posts: DataFrame, group_id: str, owner_ids: Sequence[str]) -> DataFrame:
+    """Other people's messages in the group that mention an owner id, each with its period and intent."""
+    messages, _ = parse_in_stages(posts, partial(_messages, group_id=group_id, owner_ids=owner_ids), staged)
+    labels = named(period=_label(PERIOD_KEYWORDS, "this_month"), intent=_label(INTENT_KEYWORDS, "help"))
+    return messages.where("is_question").select("post_id", *labels).distinct()
+
+
 def _answers(figures: DataFrame, metrics: Mapping[str, Sequence[str]], period: Column) -> DataFrame:
     """Turn the columns of ``figures`` into one row per intent and metric."""
     rows = (

@@ -241,23 +241,24 @@ def ingest_audit(spark: SparkSession, source: str, target: str | None = None) ->
     return tables["ingest_audit"]
 
 
-def _distinct_events(tables: Warehouse, feeds: tuple[str, ...]) -> DataFrame:
-    return tables["feed_events"].where(events.from_feeds(feeds)).dropDuplicates(["event_id"])
+def _every_version(tables: Warehouse, feeds: tuple[str, ...], *parts: Part) -> DataFrame:
+    """Each sound event of the feeds once, with those parts of its payload."""
+
+    def parse(landed: DataFrame) -> DataFrame:
+        return events.snapshots(landed, tables["stores"], *parts, feeds=feeds)
+
+    distinct = tables["feed_events"].where(events.from_feeds(feeds)).dropDuplicates(["event_id"])
+    return events.sound(parsed_for_report(distinct, parse))
 
 
 def _items_of_every_version(tables: Warehouse, feeds: tuple[str, ...]) -> DataFrame:
-    snapshots = events.snapshots(_distinct_events(tables, feeds), tables["stores"], Part.ITEMS, feeds=feeds)
-    return events.item_rows(events.sound(snapshots), "event_id", *ORDER_KEY)
+    return events.item_rows(_every_version(tables, feeds, Part.ITEMS), "event_id", *ORDER_KEY)
 
 
 def order_snapshots(spark: SparkSession, source: str) -> DataFrame:
     """Every version of every order that either feed has sent, in the stored orders' columns and terms."""
-    tables, feeds = Warehouse(spark, source), (*feed_a.FEEDS, feed_b.SALE)
-
-    def parse(landed: DataFrame) -> DataFrame:
-        return events.snapshots(landed, tables["stores"], Part.CUSTOMER, Part.DETAILS, feeds=feeds)
-
-    versions = events.sound(parsed_for_report(_distinct_events(tables, feeds), parse))
+    tables = Warehouse(spark, source)
+    versions = _every_version(tables, (*feed_a.FEEDS, feed_b.SALE), Part.CUSTOMER, Part.DETAILS)
     translated = feed_b.translate_codes(versions, tables["lookup_rules"])
     return translated.select("event_id", "feed", *_ORDER_COLUMNS)
 
