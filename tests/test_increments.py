@@ -11,7 +11,7 @@ from tillhouse import Clock, Warehouse
 from tillhouse.operators.events import ORDER_KEY
 from tillhouse.operators.joins import rows_named
 from tillhouse.plans import cycles, ingestion, maintenance, sales
-from tillhouse.plans.housekeeping import compact_tables
+from tillhouse.plans.housekeeping import compact_tables, stream_metrics
 from tillhouse.streaming.landing import raw_log_to_regions
 
 
@@ -176,3 +176,4 @@ def test_landed_files_become_deliveries_with_regions(spark, source, target, tmp_
         "3": (True, "North", "Oak Park", None),
         "5": (True, "South", None, None),
     }
+    assert keyed(stream_metrics(spark, target), "job", "seen rejected") == {"raw_log": (4, 0)}

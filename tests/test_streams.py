@@ -234,3 +234,5 @@ def test_the_raw_log_keeps_every_event_once(spark, source, tmp_path):
     assert raw_event_log(spark, folder, landing=str(landing), log=str(tmp_path / "log")).count() == 4
     rejects = keyed(spark.read.parquet(str(tmp_path / "log_rejects")), "line", "file")
     assert rejects.keys() == {cut_off, '{"payload": "without an id"}'} and rejects[cut_off].endswith("cut")
+    batches = stream_metrics(spark, str(tmp_path / "log_reports"))
+    assert keyed(batches, "batch_id", "seen rejected") == {0: (4, 0), 1: (3, 0), 2: (3, 2)}

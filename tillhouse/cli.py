@@ -65,6 +65,7 @@ _OPTIONS = {
     "max_bytes": {"type": int, "default": Trigger.max_bytes, "help": "without --max-files, the most bytes of them"},
     "cutoffs": {"type": datetime.fromisoformat, "nargs": "*", "default": (), "help": "where earlier cycles end"},
     "rejects": {"help": "the folder for landed lines that are not events; by default one beside the log"},
+    "report_to": {"help": "the folder in which stream_metrics finds each batch; by default one beside the log"},
     "more_to_come": {"action": "store_true", "help": "a later run will continue this stream"},
     "store": {"help": "only events with this store code"},
     "store_codes": {"nargs": "+", "help": "the stores to fill; by default those on feed A"},

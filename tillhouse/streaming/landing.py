@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
@@ -20,7 +21,8 @@ from tillhouse.plans.posting import RULES, apply_posts
 from tillhouse.sources import event_log, schemas
 from tillhouse.sources.files import checkpointed
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import DRAIN, Trigger, file_stream, run
+from tillhouse.streaming import metrics
+from tillhouse.streaming.runner import DRAIN, Trigger, file_stream, run, running_query
 
 
 def raw_event_log(
@@ -30,6 +32,7 @@ def raw_event_log(
     landing: str,
     log: str,
     rejects: str | None = None,
+    report_to: str | None = None,
     checkpoint: str | None = None,
     clock: Clock = CLOCK,
     trigger: Trigger = DRAIN,
@@ -38,21 +41,28 @@ def raw_event_log(
 
     Every event is kept, however broken its payload. A line that is not an event at all, such as one
     that was cut off, is set aside in ``rejects`` with the name of its file. ``source`` supplies the stores.
+    Each batch leaves its counts of lines for ``stream_metrics`` in the folder ``report_to``. By default, both
+    folders lie beside the log.
     """
-    rejects = rejects or f"{str(log).rstrip('/')}_rejects"
+    beside = str(log).rstrip("/")
+    rejects = rejects or f"{beside}_rejects"
+    listener = metrics.BatchMetrics(spark, metrics.folder_in(report_to or f"{beside}_reports"), "raw_log")
     shape = f"{schemas.TABLES['feed_events']}, misfit string"
     is_event = F.isnull("event.misfit") & F.isnotnull("event.event_id") & F.isnotnull("event.received_at")
 
-    def append(batch: DataFrame, _batch_id: int) -> None:
+    def append(batch: DataFrame, batch_id: int) -> None:
         parsed = batch.withColumn("event", F.from_json("line", shape, {"columnNameOfCorruptRecord": "misfit"}))
-        parsed = checkpointed(parsed.withColumn("line", F.when(~is_event, col("line"))))
+        parsed, counts = parsed.withColumn("line", F.when(~is_event, col("line"))), Observation()
+        parsed = checkpointed(parsed.observe(counts, *named(seen=F.count("*"), rejected=F.count("line"))))
         event_log.set_aside(parsed.dropna(subset="line").select("file", "line"), rejects)
         events = parsed.where(F.isnull("line")).select("event.*").drop("misfit").distinct()
         event_log.append_unlogged(with_store(events, Warehouse(spark, source)["stores"]), log, clock)
+        listener.note(running_query(spark), batch_id, Counter(counts.get))
 
     landed = file_stream(spark, landing, "value string", trigger, form="text")
     lines = landed.select(*named(file="_metadata.file_path", line="value")).where(col("line").rlike(r"\S"))
-    run(lines, checkpoint or f"{log}/_checkpoint", trigger, append)
+    with listener.listening():
+        run(lines, checkpoint or f"{log}/_checkpoint", trigger, append)
     return event_log.read_log(spark, log)
 
 
@@ -73,7 +83,7 @@ def raw_log_to_regions(
     ``region_counts`` and ``unmatched_addresses`` are published for review.
     """
     tables = Warehouse.for_job(spark, source, target)
-    raw_event_log(spark, source, landing=landing, log=log, clock=clock)
+    raw_event_log(spark, source, landing=landing, log=log, report_to=tables.folder, clock=clock)
     with tables.commit() as commit:
         merged_rules = commit.meanwhile(apply_posts, commit, RULES)
         load, changes, contacted = load_feed_by_feed(commit, log, clock, months)

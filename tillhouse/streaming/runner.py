@@ -63,6 +63,11 @@ def run(stream: DataFrame, checkpoint: str, trigger: Trigger, handle: Callable[[
         query.stop()
 
 
+def running_query(spark: SparkSession) -> str:
+    """The id of the stream whose batch this thread is handling."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def checkpoint_of(tables: Warehouse, job: str, given: str | None) -> str:
     """The checkpoint folder that a caller has ``given``, or else the job's own inside the warehouse."""
     return str(given or f"{tables.folder}/_checkpoints/{job}")
@@ -85,7 +90,7 @@ def maintain(
     listener = metrics.BatchMetrics(tables.spark, metrics.folder_in(tables.folder), job)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        query_id = tables.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        query_id = running_query(tables.spark)
         tally_marks = {name: f"{query_id} {name}" for name in metrics.TALLIES}
         tables.refresh()
         if batch_id <= tables.manifest.marks.get(query_id, -1):
