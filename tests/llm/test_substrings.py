@@ -4,11 +4,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, fresh_words, with_clashing_columns
 from tillhouse.llm import suffix_tree
-from tillhouse.llm.substrings import remove_repeats
+from tillhouse.llm.substrings import _anchors, remove_repeats
 
 
 def split(text):
@@ -80,6 +81,13 @@ def test_tables_without_repeats(spark, texts):
     assert [row.text for row in remove_repeats(documents(spark, texts)).collect()] == texts
 
 
+def test_anchors_fill_all_key_ranges_alike():
+    block = pa.record_batch({"row_key": [b""], "text": [" ".join(fresh_words(random.Random(6), 100_000))]})
+    _, anchors = _anchors(block, window=35, phrase=24)
+    per_range = np.bincount((anchors["key"] >> 59).astype(np.int64), minlength=32)
+    assert per_range.max() < 1.25 * per_range.mean()
+
+
 def test_common_words_get_longer_prefixes(spark, monkeypatch):
     monkeypatch.setattr(suffix_tree, "LEAVES_PER_GROUP", 200)
     chance = random.Random(5)

@@ -85,7 +85,8 @@ def map_recurring(
     ``texts`` has ``row_key`` and ``text``. For each block of it, ``extract`` gives a small summary
     and the occurrences, of a ``dtype`` that includes :data:`OCCURRENCE`. ``finish`` gets the same
     summary and the occurrences whose key was found at least twice, with ``count`` filled in, and
-    returns rows of ``schema``. ``bytes_per_key`` estimates the text per occurrence, to size the groups.
+    returns rows of ``schema``. ``bytes_per_key`` estimates the text per occurrence, to size the groups,
+    which are of one size only if the keys are spread evenly over their 64 bits.
     """
     (text_bytes,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
     cores = texts.sparkSession.sparkContext.defaultParallelism

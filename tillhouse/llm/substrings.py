@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from tillhouse.llm.arrays import as_binary, as_lists, bytes_of, offsets_of, owners, runs, sliding
+from tillhouse.llm.arrays import as_binary, as_lists, bytes_of, combined, offsets_of, owners, runs, sliding
 from tillhouse.llm.recurring import OCCURRENCE, map_recurring
 from tillhouse.llm.staging import Stage, staged, workspace
 from tillhouse.llm.suffix_tree import repeated_windows
@@ -57,7 +57,8 @@ def _anchors(block: pa.RecordBatch, window: int, phrase: int) -> tuple[pa.Record
     chosen = sliding(placed, window - phrase + 1, np.minimum)[starts].astype(np.uint32)
     firsts, sizes = runs(chosen)
     found = np.zeros(len(firsts), _ANCHOR)
-    found["key"], found["text"] = phrases[chosen[firsts]], texts[firsts]
+    # Anchors are chosen for their low hashes and would crowd the first key ranges, so they are mixed one to one.
+    found["key"], found["text"] = combined(phrases[chosen[firsts]], 0), texts[firsts]
     found["position"], found["windows"] = positions[firsts], sizes
     return block.select(["row_key"]), found
 
