@@ -11,6 +11,7 @@ from tillhouse.llm import linking
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.jaccard import Overlaps, SkipIndex, drop_near_duplicates, jaccard_join
 from tillhouse.llm.staging import workspace
+from tillhouse.operators import joins
 
 
 def expected(rows, width=5, percent=80):
@@ -67,7 +68,9 @@ def test_texts_that_differ_only_in_words_of_their_own_link_by_their_true_similar
     assert {(0, 5, 0, 1), (2, 5, 2, 0), (3, 5, 3, 0)} <= expected(rows).keys()
 
 
-def test_one_row_of_each_group_stays_with_its_columns(spark):
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_one_row_of_each_group_stays_with_its_columns(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rows = [(2, "a b"), (1, "A b"), (1, "A b"), (3, None), (4, None), (None, "c"), (None, "C"), (5, "d"), (5, "e")]
     table = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(table)
@@ -75,8 +78,16 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert bag(kept, "doc_id", "_row_key") == Counter((doc_id, "extra") for doc_id in (1, 3, 4, None, 5, 5))
 
 
+def test_dropping_near_copies_shuffles_no_text(spark, tmp_path):
+    documents(spark, [(1, "a b"), (2, "A b"), (3, "c")]).write.parquet(str(tmp_path / "documents"))
+    kept = drop_near_duplicates(spark.read.parquet(str(tmp_path / "documents")))
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert bag(kept, "doc_id", "text") == Counter([(1, "a b"), (3, "c")])
+
+
 def test_an_empty_table(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
+    assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
 def test_the_index_skips_blocks_by_size_and_entries_by_position():

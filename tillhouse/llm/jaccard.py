@@ -28,6 +28,7 @@ from tillhouse.llm.linking import classes_of, find_links, with_groups
 from tillhouse.llm.recurring import OCCURRENCE, map_recurring
 from tillhouse.llm.staging import staged, workspace
 from tillhouse.llm.texts import Words, row_key, text_of, unused_name, windows_within
+from tillhouse.operators.joins import keys_of, restricted_to
 
 SHINGLE_WORDS, MIN_PERCENT = 5, 80
 
@@ -210,8 +211,14 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each group that :func:`jaccard_join` finds.
 
     It is the one with the lowest ``doc_id``; a hash of the text breaks ties. Rows with the same id and
-    text count as one, also if the text is blank.
+    text count as one, also if the text is blank. While the keys of the rows that go fit a broadcast,
+    only the texts of such repeated rows are shuffled.
     """
     key = unused_name(documents, "_row_key")
-    kept = _grouped(documents, shingle_words, min_percent).where("kept").select(col("row_key").alias(key))
-    return documents.withColumn(key, row_key()).dropDuplicates([key]).join(kept.distinct(), key, "left_semi").drop(key)
+    rows = _grouped(documents, shingle_words, min_percent).groupBy(col("row_key").alias(key))
+    exceptions = staged(rows.agg(F.count_if("kept").alias("kept")).where(col("kept") != 1))
+    keyed, repeated = documents.withColumn(key, row_key()), exceptions.where(col("kept") > 1)
+    kept = keyed.join(keys_of(exceptions, [key]), key, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.union(restricted_to(keyed, keys_of(repeated, [key])).dropDuplicates([key]))
+    return kept.drop(key)
