@@ -12,7 +12,7 @@ from pyspark.sql.functions import col
 from tillhouse.operators import order_merge
 from tillhouse.plans.defaults import BACK_OFFICE_CUTOFFS, BRAND_SITES, SYNC_CUTOFFS
 from tillhouse.plans.filing import prepare_for_cycle
-from tillhouse.plans.intake import new_events, waiting_posts
+from tillhouse.plans.intake import new_events, waiting_events, waiting_posts
 from tillhouse.plans.loading import LAST_LOAD, load_live_events
 from tillhouse.plans.posting import BACK_OFFICE, apply_posts
 from tillhouse.sources.warehouse import Commit, Warehouse
@@ -52,7 +52,7 @@ def incremental_sync(
         return {"order_changes": changes, "cycle_reports": commit.written("load_report")}
 
     tables = Warehouse.for_job(spark, source, target)
-    prepare_for_cycle(tables)
+    prepare_for_cycle(tables, lambda: waiting_events(tables, "live", log))
     _run_cycles(tables, "sync_cycle", cutoffs, cycle)
     return tables["order_changes"]
 

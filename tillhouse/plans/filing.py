@@ -25,6 +25,8 @@ from tillhouse.sources.warehouse import Commit, Warehouse
 ROWS_PER_BUCKET = 500_000
 # Orders whose files are smaller than this are scanned faster than a copy of them is kept.
 MIN_BYTES_TO_FILE = 128 * 2**20
+# Files of events this large are a backlog: they name too many orders for each to be looked up in its own page.
+BACKLOG_BYTES = 2**20
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
@@ -105,7 +107,13 @@ def refresh_copies(tables: Warehouse, rows_per_bucket: int = ROWS_PER_BUCKET) ->
             commit.marks.update(highest_ids(floors, *tables.read(*ORDERS.sources, *DINERS.sources)).asDict())
 
 
-def prepare_for_cycle(tables: Warehouse) -> None:
-    """Before a load that is repeated on small batches, see that a history of any size has current copies."""
-    if ORDERS.name in tables.manifest.tables or estimated_bytes(tables["food_orders"]) >= MIN_BYTES_TO_FILE:
+def prepare_for_cycle(tables: Warehouse, waiting: Callable[[], DataFrame]) -> None:
+    """Before a load that is repeated on small batches, see that a history of any size has current copies.
+
+    A backlog would read all of a copy, which costs more than reading the facts. So the copies are first made
+    when what is ``waiting`` is a small batch. From then on every load keeps them current.
+    """
+    if ORDERS.name in tables.manifest.tables or (
+        estimated_bytes(tables["food_orders"]) >= MIN_BYTES_TO_FILE and 0 < estimated_bytes(waiting()) < BACKLOG_BYTES
+    ):
         refresh_copies(tables)

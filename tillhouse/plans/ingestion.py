@@ -30,7 +30,7 @@ from tillhouse.operators.numbering import highest_ids
 from tillhouse.plans.arguments import among, last_months
 from tillhouse.plans.defaults import BRAND_SITES, CLOCK
 from tillhouse.plans.filing import prepare_for_cycle
-from tillhouse.plans.intake import all_events, new_events, parsed_for_report, parsed_once
+from tillhouse.plans.intake import all_events, new_events, parsed_for_report, parsed_once, waiting_events
 from tillhouse.plans.loading import (
     LAST_LOAD,
     RESERVED_ORDERS,
@@ -65,12 +65,16 @@ _ORDER_COLUMNS = [
 ]
 
 
+def _scope(store: str | None) -> str:
+    return "" if store is None else f"store {store}"
+
+
 def _unapplied(commit: Commit, job: str, feeds: tuple[str, ...], store: str | None, log: str | None) -> DataFrame:
-    return select_events(new_events(commit, job, log, scope="" if store is None else f"store {store}"), feeds, store)
+    return select_events(new_events(commit, job, log, scope=_scope(store)), feeds, store)
 
 
 def _sync(tables: Warehouse, job: str, feeds: tuple[str, ...], store: str | None, log: str | None) -> Warehouse:
-    prepare_for_cycle(tables)
+    prepare_for_cycle(tables, partial(waiting_events, tables, job, log, _scope(store)))
     with tables.commit() as commit:
         load = Load(commit, feeds, memory=f"{job}_digests")
         load.run(load.screen(_unapplied(commit, job, feeds, store, log)))

@@ -59,20 +59,14 @@ def _events_in(files: DataFrame, folder: str, oldest_micros: int) -> DataFrame:
     return restricted_to(recent.withColumn("file", col("_metadata.file_path")), keys_of(files, ["file"])).drop("file")
 
 
-def new_events(
-    commit: Commit, job: str, log: str | None = None, until: datetime | None = None, scope: str = ""
-) -> DataFrame:
-    """The events received up to ``until`` that this job has not taken.
-
-    Files are remembered rather than times, so an event counts however late it lands, and a file that is
-    done is not opened again, except for the events of a store that was registered since. Runs that take
-    different parts of the events must name different ``scope`` values.
-    """
-    tables, ledger, until = commit.warehouse, f"{job}_inputs", until or _END_OF_TIME
-    folder, taken = log or tables.delivered_path("feed_events"), tables.find(ledger)
+def _untaken(
+    tables: Warehouse, job: str, log: str | None, until: datetime, scope: str, stage: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The events up to ``until`` that a job has not taken, and the inputs they come from, if there are any."""
+    folder, taken = log or tables.delivered_path("feed_events"), tables.find(f"{job}_inputs")
     known = (empty_table(tables.spark, _LEDGER) if taken is None else taken).where(col("scope") == scope)
     inputs = _inputs(tables, folder).join(known.drop("scope"), ["name", "stamp"], "left")
-    pending = commit.stage(inputs.where(F.isnull("through") | (col("through") < until)).hint("rebalance"))
+    pending = stage(inputs.where(F.isnull("through") | (col("through") < until)).hint("rebalance"))
 
     is_store = col("stamp") == _STORE_STAMP
     outline = named(oldest=F.min("modified"), stores=F.collect_set(F.when(is_store, col("name"))))
@@ -86,10 +80,30 @@ def new_events(
         if new_stores and not known.isEmpty():
             parts.append(all_events(tables, log).where(col("store_code").isin(new_stores)))
     if not parts:
-        return empty_table(tables.spark, TABLES["feed_events"])
-    entry = named(scope=F.lit(scope), through=F.when(is_store, _END_OF_TIME).otherwise(until))
-    commit.upsert(ledger, pending.select("name", "stamp", *entry).hint("rebalance"), _INPUT_KEY)
-    return stacked(*parts).where(col("received_at") <= until)
+        return empty_table(tables.spark, TABLES["feed_events"]), None
+    return stacked(*parts).where(col("received_at") <= until), pending
+
+
+def waiting_events(tables: Warehouse, job: str, log: str | None = None, scope: str = "") -> DataFrame:
+    """What ``new_events`` would give, without taking it."""
+    return _untaken(tables, job, log, _END_OF_TIME, scope, staged)[0]
+
+
+def new_events(
+    commit: Commit, job: str, log: str | None = None, until: datetime | None = None, scope: str = ""
+) -> DataFrame:
+    """The events received up to ``until`` that this job has not taken.
+
+    Files are remembered rather than times, so an event counts however late it lands, and a file that is
+    done is not opened again, except for the events of a store that was registered since. Runs that take
+    different parts of the events must name different ``scope`` values.
+    """
+    until = until or _END_OF_TIME
+    events, pending = _untaken(commit.warehouse, job, log, until, scope, commit.stage)
+    if pending is not None:
+        entry = named(scope=F.lit(scope), through=F.when(col("stamp") == _STORE_STAMP, _END_OF_TIME).otherwise(until))
+        commit.upsert(f"{job}_inputs", pending.select("name", "stamp", *entry).hint("rebalance"), _INPUT_KEY)
+    return events
 
 
 def waiting_posts(tables: Warehouse, table: str, routes: Sequence[str]) -> DataFrame:

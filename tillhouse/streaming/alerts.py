@@ -21,7 +21,7 @@ from tillhouse.plans.filing import prepare_for_cycle
 from tillhouse.plans.loading import load_live_events
 from tillhouse.sources.files import empty_table
 from tillhouse.sources.warehouse import Commit, Warehouse
-from tillhouse.streaming.runner import DRAIN, Trigger, maintain, table_stream
+from tillhouse.streaming.runner import DRAIN, Prepare, Trigger, maintain, table_stream
 
 # Gives the orders to watch, from a commit, its batch and the first open tick.
 _Orders = Callable[[Commit, DataFrame, datetime], DataFrame]
@@ -45,7 +45,7 @@ def _watch(
     checkpoint: str | None,
     clock: Clock,
     trigger: Trigger,
-    prepare: Callable[[Warehouse], None] | None = None,
+    prepare: Prepare | None = None,
 ) -> DataFrame:
     """Keep ``<job>_status`` current with the ``report`` of each open tick's measures."""
     status, heartbeats = f"{job}_status", f"{job}_heartbeats"

@@ -30,6 +30,9 @@ class Trigger:
 
 DRAIN = Trigger()
 
+# Sees to the tables before a batch is applied. Its second argument gives that batch.
+Prepare = Callable[[Warehouse, Callable[[], DataFrame]], None]
+
 
 def file_stream(
     spark: SparkSession, path: str, schema: str, trigger: Trigger, form: str = "parquet", **options: object
@@ -80,7 +83,7 @@ def maintain(
     apply: Callable[[Commit, DataFrame], object],
     checkpoint: str | None,
     trigger: Trigger,
-    prepare: Callable[[Warehouse], None] | None = None,
+    prepare: Prepare | None = None,
 ) -> None:
     """Let ``apply`` turn each micro-batch into one commit, after ``prepare`` has seen to the tables.
 
@@ -98,7 +101,7 @@ def maintain(
             batch.write.save(format="noop", mode="append")
         else:
             if prepare is not None:
-                prepare(tables)
+                prepare(tables, lambda: batch)
             with tables.commit() as commit:
                 commit.marks[query_id] = batch_id
                 apply(commit, batch)
