@@ -1,12 +1,55 @@
 """A batch too large to broadcast costs in proportion to itself: the stored history is neither copied nor shuffled."""
 
+from contextlib import contextmanager
+from itertools import takewhile
+
 import pytest
 
 from tests.builders import item, keyed, land, order
-from tests.test_loads import poll
-from tests.test_lookup import assert_copies_are_current
+from tests.test_loads import item_list, poll, sale
+from tests.test_lookup import assert_copies_are_current, history
 from tillhouse import Warehouse
+from tillhouse.operators import joins
 from tillhouse.plans import filing, ingestion
+from tillhouse.session import setting
+
+STORED = 50_000
+
+
+@pytest.fixture
+def folder(spark, tmp_path, monkeypatch):
+    """A long history with an order '1' in each store, under limits that make every batch a backlog."""
+    monkeypatch.setattr(filing, "MIN_BYTES_TO_FILE", 1)
+    monkeypatch.setattr(filing, "BACKLOG_BYTES", 1, raising=False)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    source = history(spark, tmp_path / "source", STORED)
+    land(source, "food_orders", [order(order_id=STORED + n, store_id=n, source_order_id="1") for n in (1, 2)])
+    land(source, "food_orders", [order(order_id=-1, store_id=2, source_order_id="2")])
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        original, small = Warehouse.original, ("stores", "lookup_rules", "shop_settings")
+
+        def hinted(tables, name):
+            return original(tables, name).hint("broadcast") if name in small else original(tables, name)
+
+        monkeypatch.setattr(Warehouse, "original", hinted)
+        yield source
+
+
+@contextmanager
+def shuffles_under(spark, rows):
+    """Fails unless all stages of the block together shuffle fewer rows."""
+    context, no_quantiles = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+
+    def newest_first():
+        context.listenerBus().waitUntilEmpty()
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    last = next((stage.stageId() for stage in newest_first()), -1)
+    yield
+    own = takewhile(lambda stage: stage.stageId() > last, newest_first())
+    assert sum(stage.shuffleWriteRecords() for stage in own) < rows
 
 
 def has_copies(spark, target):
@@ -25,3 +68,11 @@ def test_the_copies_are_made_for_the_first_small_batch_and_not_for_a_backlog(spa
     land(folder, "feed_events", [poll(1, 5, "Tea", total=3)])
     assert keyed(ingestion.feed_a_sync(spark, folder, target), "source_order_id", "total")["1"] == 3
     assert_copies_are_current(spark, target)
+
+
+def test_a_sync_shuffles_only_the_orders_and_items_that_it_names(spark, folder, target):
+    land(folder, "feed_events", [sale(1, 0, canceled="S"), sale(2, 0), sale(3, 0), item_list(1, 1, "Flan")])
+    with shuffles_under(spark, STORED / 10):
+        orders = ingestion.feed_b_sync(spark, folder, target)
+    statuses = keyed(orders.where("store_id = 2"), "source_order_id", "status")
+    assert statuses == {"1": "canceled", "2": "closed", "3": "closed"}

@@ -14,7 +14,7 @@ from pyspark.sql.functions import col
 from tillhouse.functions.columns import named
 from tillhouse.functions.numbers import MONEY_SUM, div
 from tillhouse.operators.events import ORDER_KEY
-from tillhouse.operators.joins import few_values, in_partitions_of, is_one_of, keys_of, look_up, restricted_to
+from tillhouse.operators.joins import few_values, in_partitions_of, is_one_of, look_up, with_keys
 from tillhouse.sources.schemas import KEY_BUCKET, KEY_HASH
 
 _HASH_BITS = 62
@@ -38,7 +38,7 @@ def fetch(table: DataFrame, batch: DataFrame, key: list[str], buckets: int) -> D
     else:
         opened = {value // _width(buckets) for value in hashes}
         table = table.where(col(KEY_BUCKET).isin(opened) & is_one_of(KEY_HASH, hashes))
-    return restricted_to(table, keys_of(keys, key)).drop(KEY_HASH, KEY_BUCKET)
+    return with_keys(table, keys, key).drop(KEY_HASH, KEY_BUCKET)
 
 
 def order_cards(keys: DataFrame, orders: DataFrame, diners: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tillhouse.functions.columns import named, record
 from tillhouse.operators import feed_b
 from tillhouse.operators.events import CUSTOMER_KEY, ORDER_KEY, version
 from tillhouse.operators.grouping import stacked
-from tillhouse.operators.joins import keys_of, look_up, restricted_to, rows_named
+from tillhouse.operators.joins import look_up, rows_named, with_keys
 from tillhouse.operators.numbering import reserve_ids
 
 _DETAILS = ["customer_name", "phone"]
@@ -73,7 +73,7 @@ def live_orders(snapshots: DataFrame, orders: DataFrame) -> DataFrame:
     ``is_new`` says that it is not among the stored ``orders``; otherwise it has their ids.
     """
     first = F.struct(version().alias("opened"), "created_at", "source_customer_id", *_DETAILS)
-    stored = restricted_to(orders, keys_of(snapshots, ORDER_KEY)).select(*ORDER_KEY, "order_id", "customer_id")
+    stored = with_keys(orders, snapshots, ORDER_KEY).select(*ORDER_KEY, "order_id", "customer_id")
     return (
         snapshots.groupBy(*ORDER_KEY)
         .agg(*named(first=F.min(first), total=F.max_by("total", version())))

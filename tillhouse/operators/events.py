@@ -17,7 +17,7 @@ from tillhouse.functions.text import or_empty
 from tillhouse.operators import feed_a, feed_b
 from tillhouse.operators.documents import tallied, with_document
 from tillhouse.operators.grouping import stacked
-from tillhouse.operators.joins import keys_of, restricted_to
+from tillhouse.operators.joins import with_keys
 from tillhouse.sources import schemas
 
 ALL_FEEDS = (*feed_a.FEEDS, *feed_b.FEEDS)
@@ -151,7 +151,7 @@ def audit(snapshots: DataFrame, orders: DataFrame) -> DataFrame:
     openings = (
         of_orders.groupBy(*ORDER_KEY)
         .agg(F.min_by(F.struct(*source), version()).alias("opened_by"))
-        .join(restricted_to(orders, keys_of(of_orders, ORDER_KEY)), ORDER_KEY, "left_anti")
+        .join(with_keys(orders, of_orders, ORDER_KEY), ORDER_KEY, "left_anti")
         .select("opened_by.*", "source_order_id")
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql.functions import col
 
 from tillhouse.clock import MICROS_PER_MINUTE, Period
 from tillhouse.functions.columns import any_of
-from tillhouse.operators.joins import in_partitions_of
+from tillhouse.operators.joins import in_partitions_of, sift
 from tillhouse.sources.schemas import ORDER_MONTH
 
 # ``completed_at`` is the source's last update, so times outside this range are later edits.
@@ -91,3 +91,8 @@ def items_of(orders: DataFrame, items: DataFrame, carried: Sequence[str] = ()) -
     from_lowest = col("order_id") >= orders.agg(F.min("order_id")).scalar()
     near = in_partitions_of(items, orders.select("order_id")).where(from_lowest)
     return near.join(orders.select("order_id", *carried), "order_id")
+
+
+def items_of_batch(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Like ``items_of``, for staged orders from all over the history. Other orders' items are not shuffled."""
+    return items_of(orders, sift(items, orders, ["order_id"]).named)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import unused_name
+from tillhouse.operators.bitmaps import Sifted, sift_by_bitmap
 from tillhouse.sources.schemas import LOOKUP_COLUMNS, PARTITION_COLUMNS
 
 # Far above Spark's own threshold, because the alternative is to shuffle a whole fact table.
@@ -57,6 +58,20 @@ def restricted_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(keys, keys.columns, "left_semi")
 
 
+def sift(table: DataFrame, batch: DataFrame, key: list[str]) -> Sifted:
+    """Split a table where it is read, by a batch's keys if they can be broadcast and else by a bitmap of them."""
+    keys = batch.select(*key)
+    if not fits_broadcast(keys):
+        return sift_by_bitmap(table, keys)
+    return Sifted(*(table.join(F.broadcast(keys), key, how) for how in ("left_semi", "left_anti")), is_exact=True)
+
+
+def with_keys(table: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of a table whose ``key`` occurs in a batch of any size. Hardly any other row is shuffled."""
+    named, _, is_exact = sift(table, batch, key)
+    return named if is_exact else restricted_to(named, batch.select(*key).distinct())
+
+
 def in_partitions_of(table: DataFrame, keys: DataFrame) -> DataFrame:
     """A table without the partitions in which none of the ``keys`` can lie."""
     for column, (source, derive) in PARTITION_COLUMNS.items():
@@ -85,8 +100,7 @@ def rows_named(table: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
         for column in set(key) & set(LOOKUP_COLUMNS.values()):
             if (values := few_values(batch, column)) is not None:
                 table = table.where(is_one_of(column, values))
-    named = restricted_to(in_partitions_of(table, batch.select(*key)), keys_of(batch, key))
-    return named.drop(*PARTITION_COLUMNS)
+    return with_keys(in_partitions_of(table, batch.select(*key)), batch, key).drop(*PARTITION_COLUMNS)
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, key: list[str], spread_by: str, how: str = "left") -> DataFrame:

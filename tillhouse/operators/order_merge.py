@@ -26,7 +26,7 @@ from tillhouse.functions.columns import any_of, named, record
 from tillhouse.operators import feed_a, feed_b
 from tillhouse.operators.events import ALL_FEEDS, ORDER_KEY, from_feeds
 from tillhouse.operators.grouping import added_up, stacked
-from tillhouse.operators.joins import restricted_to
+from tillhouse.operators.joins import with_keys
 from tillhouse.operators.numbering import nth_id, reserve_ids
 from tillhouse.sources.schemas import ORDER_MONTH
 
@@ -99,16 +99,17 @@ def digests(
     return singles.groupBy(*ORDER_KEY).agg(*(fold(name).alias(name) for name, fold in folds.items()))
 
 
-def stored_orders_named(orders: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored orders that have one of the ``keys``.
+def stored_orders_named(orders: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored orders whose key occurs in a ``batch``.
 
     In a partitioned table, a scan of the key columns first finds the few months that hold them,
     and whole rows are read only from those.
     """
+    found = with_keys(orders, batch, ORDER_KEY)
     if ORDER_MONTH in orders.columns:
-        months = restricted_to(orders, keys).select(ORDER_MONTH).distinct().collect()
-        orders = orders.where(any_of(col(ORDER_MONTH).eqNullSafe(month) for (month,) in months))
-    return restricted_to(orders, keys)
+        months = found.select(ORDER_MONTH).distinct().collect()
+        found = found.where(any_of(col(ORDER_MONTH).eqNullSafe(month) for (month,) in months))
+    return found
 
 
 def with_items(orders: DataFrame, items: DataFrame) -> DataFrame:

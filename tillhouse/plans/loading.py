@@ -12,9 +12,9 @@ from pyspark.sql.functions import col
 from tillhouse.clock import Clock
 from tillhouse.operators import customer_merge, enrichment, events, feed_a, feed_b, order_merge
 from tillhouse.operators.events import ALL_FEEDS, CUSTOMER_KEY, LIVE_FEEDS, ORDER_KEY, Part
-from tillhouse.operators.filters import items_of
+from tillhouse.operators.filters import items_of_batch
 from tillhouse.operators.grouping import stacked
-from tillhouse.operators.joins import keys_of, look_up, rows_named
+from tillhouse.operators.joins import look_up, rows_named
 from tillhouse.operators.numbering import FACT_IDS, highest_ids
 from tillhouse.operators.order_merge import Replay
 from tillhouse.plans import filing
@@ -144,12 +144,12 @@ class Load:
 
         def with_items(orders: DataFrame) -> DataFrame:
             orders = orders if self._from_scratch else self._commit.stage(orders)
-            return order_merge.with_items(orders, items_of(orders, self._items))
+            return order_merge.with_items(orders, items_of_batch(orders, self._items))
 
         if self._is_filed:
             found = stacked(self._orders.limit(0), filing.ORDERS.fetch(self._tables, snapshots))
         else:
-            found = with_items(order_merge.stored_orders_named(self._orders, keys_of(snapshots, ORDER_KEY)))
+            found = with_items(order_merge.stored_orders_named(self._orders, snapshots))
         if self._reserved is None:
             return found
         reserved = with_items(rows_named(self._reserved, snapshots, ORDER_KEY))
