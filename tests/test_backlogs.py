@@ -4,14 +4,16 @@ from contextlib import contextmanager
 from itertools import takewhile
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import item, keyed, land, order
+from tests.builders import ago, item, keyed, land, order
 from tests.test_loads import item_list, poll, sale
 from tests.test_lookup import assert_copies_are_current, history
 from tillhouse import Warehouse
 from tillhouse.operators import joins
-from tillhouse.plans import filing, ingestion
+from tillhouse.plans import cycles, filing, ingestion
 from tillhouse.session import setting
+from tillhouse.sources import warehouse
 
 STORED = 50_000
 
@@ -76,3 +78,23 @@ def test_a_sync_shuffles_only_the_orders_and_items_that_it_names(spark, folder,
         orders = ingestion.feed_b_sync(spark, folder, target)
     statuses = keyed(orders.where("store_id = 2"), "source_order_id", "status")
     assert statuses == {"1": "canceled", "2": "closed", "3": "closed"}
+
+
+def test_a_cycle_reads_what_earlier_ones_changed_without_shuffling_the_history(spark, folder, target):
+    land(folder, "feed_events", [poll(1, 0, "Tea", total=3), poll(1, 10, "Tea", "Pie", total=5)])
+    with shuffles_under(spark, STORED / 10):
+        changes = cycles.incremental_sync(spark, folder, target, cutoffs=[ago(days=7, minutes=-5)])
+    assert keyed(changes, "cycle", "old_total total item_rows") == {1: (10, 3, 1), 2: (3, 5, 2)}
+
+
+def test_reading_a_table_shuffles_neither_its_base_nor_a_large_first_patch(spark, folder, target, monkeypatch):
+    monkeypatch.setattr(warehouse, "MIN_BYTES_TO_SIFT", 0, raising=False)
+    tables = Warehouse(spark, target)
+    tables.publish(notes=spark.range(2 * STORED).withColumn("edition", F.lit(0)))
+    for edition, count in enumerate([STORED, 20, 5], 1):
+        with tables.commit() as commit:
+            rows = spark.range(count).withColumn("edition", F.lit(edition))
+            commit.upsert("notes", rows, ["id"], cleared=spark.range(count, count + 1))
+    with shuffles_under(spark, STORED / 10):
+        counts = keyed(tables["notes"].groupBy("edition").count(), "edition", "count")
+    assert counts == {0: STORED - 1, 1: STORED - 21, 2: 14, 3: 5}

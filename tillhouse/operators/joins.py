@@ -72,6 +72,12 @@ def with_keys(table: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
     return named if is_exact else restricted_to(named, batch.select(*key).distinct())
 
 
+def without_keys(table: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of a table whose ``key`` does not occur in a batch of any size. Hardly any of them is shuffled."""
+    named, others, is_exact = sift(table, batch, key)
+    return others if is_exact else others.unionByName(named.join(batch.select(*key).distinct(), key, "left_anti"))
+
+
 def in_partitions_of(table: DataFrame, keys: DataFrame) -> DataFrame:
     """A table without the partitions in which none of the ``keys`` can lie."""
     for column, (source, derive) in PARTITION_COLUMNS.items():

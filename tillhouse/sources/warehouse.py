@@ -21,9 +21,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import estimated_bytes, without_keys
 from tillhouse.sources import files, schemas
 
 CONCURRENT_WRITES = 8
+# Patches whose files are smaller than this are shuffled faster than their outdated rows are picked out.
+MIN_BYTES_TO_SIFT = 2**20
 
 # Marks the rows of a patch that only say "remove the stored rows with this key".
 _DELETED = "_deleted"
@@ -146,12 +149,23 @@ class Warehouse:
         if not table.patches:
             return base.select(*table.columns)
         patches = self.read_folders(name, table, table.patches)
-        kept = base.join(patches, table.key, "left_anti") if table.key else base
+        kept = without_keys(base, patches, table.key) if table.key and table.base != [] else base
         if table.key and len(table.patches) > 1:
-            newest = patches.groupBy(*table.key).agg(F.max("commit").alias("commit"))
-            patches = patches.join(newest, [*table.key, "commit"], "left_semi")
+            patches = self._newest_rows(name, table, patches)
         return kept.select(*table.columns).union(patches.where(~F.col(_DELETED)).select(*table.columns))
 
+    def _newest_rows(self, name: str, table: Table, patches: DataFrame) -> DataFrame:
+        """Each key's rows in its last patch. The first may hold a backlog, of which only keys patched again move."""
+
+        def newest_of(rows: DataFrame) -> DataFrame:
+            newest = rows.groupBy(*table.key).agg(F.max("commit").alias("commit"))
+            return rows.join(newest, [*table.key, "commit"], "left_semi")
+
+        if estimated_bytes(patches) < MIN_BYTES_TO_SIFT:
+            return newest_of(patches)
+        first, later = (self.read_folders(name, table, folders) for folders in (table.patches[:1], table.patches[1:]))
+        return without_keys(first, later, table.key).unionByName(newest_of(later) if table.patches[2:] else later)
+
     def read_folders(self, name: str, table: Table, folders: Sequence[str]) -> DataFrame:
         """The files in some of a table's folders."""
         columns = table.columns | {_DELETED: "boolean", "commit": "string"}
