@@ -14,6 +14,7 @@ from tillhouse.operators import joins
 from tillhouse.plans import cycles, filing, ingestion
 from tillhouse.session import setting
 from tillhouse.sources import warehouse
+from tillhouse.streaming.orders import stream_order_upsert
 
 STORED = 50_000
 
@@ -98,3 +99,24 @@ def test_reading_a_table_shuffles_neither_its_base_nor_a_large_first_patch(spark
     with shuffles_under(spark, STORED / 10):
         counts = keyed(tables["notes"].groupBy("edition").count(), "edition", "count")
     assert counts == {0: STORED - 1, 1: STORED - 21, 2: 14, 3: 5}
+
+
+def test_a_stream_makes_the_copies_only_once_it_has_caught_up(spark, source, target, monkeypatch):
+    monkeypatch.setattr(filing, "MIN_BYTES_TO_FILE", 1)
+    monkeypatch.setattr(filing, "BACKLOG_BYTES", 10_000, raising=False)
+    folder = source(food_orders=[order(order_id=1)], feed_events=[poll(n, n) for n in range(1_000)])
+    assert stream_order_upsert(spark, folder, target).count() == 1_000
+    assert not has_copies(spark, target)
+
+    land(folder, "feed_events", [poll(1, 5, "Tea", total=3)])
+    assert keyed(stream_order_upsert(spark, folder, target), "source_order_id", "total item_rows")["1"] == (3, 1)
+    assert_copies_are_current(spark, target)
+
+
+def test_a_stream_that_has_the_copies_does_not_shuffle_them_for_a_backlog(spark, folder, target):
+    filing.refresh_copies(Warehouse.for_job(spark, folder, target))
+    land(folder, "feed_events", [poll(1, 0, "Tea", total=3)])
+    with shuffles_under(spark, STORED / 10):
+        orders = stream_order_upsert(spark, folder, target)
+    assert keyed(orders.where("total = 3"), "store_id source_order_id", "item_rows") == {(1, "1"): 1}
+    assert filing.ORDERS.is_current(Warehouse(spark, target))
