@@ -14,6 +14,7 @@ from tillhouse.operators import joins
 from tillhouse.plans import cycles, filing, ingestion
 from tillhouse.session import setting
 from tillhouse.sources import warehouse
+from tillhouse.streaming.alerts import live_watchdog
 from tillhouse.streaming.orders import stream_order_upsert
 
 STORED = 50_000
@@ -120,3 +121,12 @@ def test_a_stream_that_has_the_copies_does_not_shuffle_them_for_a_backlog(spark,
         orders = stream_order_upsert(spark, folder, target)
     assert keyed(orders.where("total = 3"), "store_id source_order_id", "item_rows") == {(1, "1"): 1}
     assert filing.ORDERS.is_current(Warehouse(spark, target))
+
+
+def test_the_watchdog_shuffles_only_the_orders_that_changed_today(spark, folder, target):
+    today = (7 * 24 - 1) * 60
+    land(folder, "feed_events", [poll(1, today, status="canceled")])
+    with shuffles_under(spark, STORED):
+        status = live_watchdog(spark, folder, target)
+    assert status.count() == 6 * 259
+    assert set(keyed(Warehouse(spark, target)["watchdog_states"], "status", "store_id")) == {"closed", "canceled"}

@@ -7,7 +7,7 @@ from tests.builders import contents, frame
 from tillhouse.operators import bitmaps, joins
 
 IDS = [None, -(2**63), -513, -512, -1, 0, 1, 1, 63, 64, 65, 511, 512, 2**40, 2**63 - 1, *range(1_000, 1_600)]
-JOINS = {"left_semi": joins.with_keys, "left_anti": joins.without_keys}
+JOINS = {"left_semi": joins.with_keys, "left_anti": joins.without_keys, "left": joins.with_batch}
 
 
 @pytest.fixture(autouse=True)

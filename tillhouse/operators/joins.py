@@ -78,6 +78,14 @@ def without_keys(table: DataFrame, batch: DataFrame, key: list[str]) -> DataFram
     return others if is_exact else others.unionByName(named.join(batch.select(*key).distinct(), key, "left_anti"))
 
 
+def with_batch(table: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """Left join a table to a batch of any size. The rows that it does not name go round the join's shuffle."""
+    if fits_broadcast(batch):
+        return table.join(F.broadcast(batch), key, "left")
+    named, others, _ = sift(table, batch, key)
+    return named.join(batch, key, "left").unionByName(others, allowMissingColumns=True)
+
+
 def in_partitions_of(table: DataFrame, keys: DataFrame) -> DataFrame:
     """A table without the partitions in which none of the ``keys`` can lie."""
     for column, (source, derive) in PARTITION_COLUMNS.items():

@@ -14,6 +14,7 @@ from pyspark.sql.functions import col
 
 from tillhouse.operators.alert_ticks import next_tick
 from tillhouse.operators.events import LIVE_ORDER_FEEDS, ORDER_KEY, from_feeds, version
+from tillhouse.operators.joins import with_batch
 
 _STATE = ["status", "completed_at"]
 
@@ -47,4 +48,4 @@ def orders_over_time(orders: DataFrame, states: DataFrame) -> DataFrame:
     """A row per order and open state. Other orders are as they are now, with null bounds."""
     past = states.select(*ORDER_KEY, "known_from", "known_until", F.struct(*_STATE).alias("state"))
     state = {name: F.when(F.isnull("state"), col(name)).otherwise(col("state")[name]) for name in _STATE}
-    return orders.join(past, ORDER_KEY, "left").withColumns(state)
+    return with_batch(orders, past, ORDER_KEY).withColumns(state)
