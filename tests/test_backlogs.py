@@ -16,6 +16,7 @@ from tillhouse.session import setting
 from tillhouse.sources import warehouse
 from tillhouse.streaming.alerts import live_watchdog
 from tillhouse.streaming.orders import stream_order_upsert
+from tillhouse.streaming.paged import paged_feed_load
 
 STORED = 50_000
 
@@ -130,3 +131,13 @@ def test_the_watchdog_shuffles_only_the_orders_that_changed_today(spark, folder,
         status = live_watchdog(spark, folder, target)
     assert status.count() == 6 * 259
     assert set(keyed(Warehouse(spark, target)["watchdog_states"], "status", "store_id")) == {"closed", "canceled"}
+
+
+def test_a_paged_load_and_its_result_shuffle_only_the_orders_on_the_pages(spark, folder, target, tmp_path):
+    page = tmp_path / "pages" / "store=B2" / "feed=pos_sale" / "start=0.json"
+    page.parent.mkdir(parents=True)
+    # The records are made up for the test.
+    page.write_text('[{"id_sale": 2, "total_amount": 4}, {"id_sale": 3, "total_amount": 6}]')
+    with shuffles_under(spark, STORED / 10):
+        orders = paged_feed_load(spark, folder, target, pages=str(tmp_path / "pages"))
+        assert keyed(orders, "source_order_id", "total item_rows") == {"2": (4, 0), "3": (6, 0)}

@@ -18,8 +18,9 @@ from tillhouse.functions.columns import named
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.operators import events, feed_b, order_merge
 from tillhouse.operators.events import ORDER_KEY
-from tillhouse.operators.filters import items_of
+from tillhouse.operators.filters import items_of_batch
 from tillhouse.operators.grouping import side_by_side, whole_result
+from tillhouse.operators.joins import sift
 from tillhouse.plans.defaults import BRAND_SITES, CLOCK
 from tillhouse.plans.filing import prepare_for_cycle
 from tillhouse.plans.intake import new_events
@@ -105,6 +106,8 @@ def paged_feed_load(
 
     totals = named(sale_records=F.sum("sale_records"), item_lists=F.sum("item_lists"), last_record=F.max("last_record"))
     counts = (tables.find("record_counts") or files.empty_table(spark, _RECORD_COUNTS)).groupBy(*ORDER_KEY).agg(*totals)
-    orders = tables["food_orders"].join(counts.where(col("sale_records") > 0), ORDER_KEY)
-    itemised = order_merge.with_item_totals(orders, items_of(orders, tables["order_items"]))
+    sold = files.staged(counts.where(col("sale_records") > 0))
+    stored = tables["food_orders"].select(*ORDER_KEY, "order_id", "created_at", *order_merge.OUTCOME)
+    orders = files.staged(sift(stored, sold, ORDER_KEY).named.join(sold, ORDER_KEY))
+    itemised = order_merge.with_item_totals(orders, items_of_batch(orders, tables["order_items"]))
     return itemised.select(*counts.columns, "created_at", *order_merge.OUTCOME, "item_rows")
