@@ -1,5 +1,6 @@
 """A batch too large to broadcast costs in proportion to itself: the stored history is neither copied nor shuffled."""
 
+import json
 from contextlib import contextmanager
 from itertools import takewhile
 
@@ -15,6 +16,7 @@ from tillhouse.plans import cycles, filing, ingestion
 from tillhouse.session import setting
 from tillhouse.sources import warehouse
 from tillhouse.streaming.alerts import live_watchdog
+from tillhouse.streaming.landing import raw_log_to_regions
 from tillhouse.streaming.orders import stream_order_upsert
 from tillhouse.streaming.paged import paged_feed_load
 
@@ -141,3 +143,15 @@ def test_a_paged_load_and_its_result_shuffle_only_the_orders_on_the_pages(spark,
     with shuffles_under(spark, STORED / 10):
         orders = paged_feed_load(spark, folder, target, pages=str(tmp_path / "pages"))
         assert keyed(orders, "source_order_id", "total item_rows") == {"2": (4, 0), "3": (6, 0)}
+
+
+def test_regions_are_found_for_all_orders_while_only_those_in_the_log_are_shuffled(spark, folder, target, tmp_path):
+    unnamed = order(order_id=-2, source_order_id="9", order_type="delivery", address_text="Oak Park 9")
+    land(folder, "food_orders", [unnamed])
+    moved = poll(1, 0, order_type="delivery", delivery_address={"street": "Oak Park 1"})
+    (landing := tmp_path / "landing").mkdir()
+    (landing / "fetch.json").write_text(f"{json.dumps(moved, default=lambda at: at.isoformat())}\n" * 2)
+    with shuffles_under(spark, STORED / 10):
+        found = raw_log_to_regions(spark, folder, target, landing=str(landing), log=str(tmp_path / "log"))
+    assert keyed(found, "source_order_id", "old_region region") == {"1": (None, "Oak Park"), "9": ("Oak Park",) * 2}
+    assert spark.read.parquet(str(tmp_path / "log")).count() == 1

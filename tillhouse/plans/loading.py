@@ -14,7 +14,7 @@ from tillhouse.operators import customer_merge, enrichment, events, feed_a, feed
 from tillhouse.operators.events import ALL_FEEDS, CUSTOMER_KEY, LIVE_FEEDS, ORDER_KEY, Part
 from tillhouse.operators.filters import items_of_batch
 from tillhouse.operators.grouping import stacked
-from tillhouse.operators.joins import look_up, rows_named
+from tillhouse.operators.joins import look_up, rows_named, sift
 from tillhouse.operators.numbering import FACT_IDS, highest_ids
 from tillhouse.operators.order_merge import Replay
 from tillhouse.plans import filing
@@ -211,19 +211,21 @@ class Load:
     ) -> None:
         """Give all orders their newest ``addresses``, ``classify`` them, and write those that differ.
 
-        All joins of orders share one shuffle on ``order_id``. For that, addresses find their id
-        through the key columns alone, and replaced orders are filtered out after a left join:
-        Catalyst would move an anti join below the union.
+        Only orders with a change or an address are joined, and those joins share one shuffle on ``order_id``.
+        For that, addresses find their id through the key columns alone, and replaced orders are filtered out
+        after a left join: Catalyst would move an anti join below the union.
         """
-        changes = customer_merge.with_customer_ids(changes, customers.result())
+        keys = stacked(changes.select(*ORDER_KEY), addresses.select(*ORDER_KEY))
+        touched, untouched, _ = sift(self._orders.withColumn("before", F.struct(*_DERIVED)), keys, ORDER_KEY)
         unstored = changes.where(F.isnull("stored"))
-        ids = stacked(*(rows.select(*ORDER_KEY, "order_id") for rows in (self._orders, unstored)))
+        ids = stacked(*(rows.select(*ORDER_KEY, "order_id") for rows in (touched, unstored)))
         addresses = addresses.join(ids, ORDER_KEY).select("order_id", "address")
 
+        changes = customer_merge.with_customer_ids(changes, customers.result())
         columns = [column for column in self._orders.columns if column in changes.columns]
         altered = _differs([column for column in columns if column not in _DERIVED])
         versions = stacked(
-            self._orders.withColumns({"before": F.struct(*_DERIVED), "is_stored": F.lit(True)}),
+            touched.withColumn("is_stored", F.lit(True)),
             changes.select(*columns, F.when(~altered, _stored(_DERIVED)).alias("before")),
         )
         orders = (
@@ -232,8 +234,9 @@ class Load:
             .drop("is_stored", "is_changed")
         )
         located = enrichment.refresh_addresses(orders, addresses, ["order_id"]).drop("refreshed")
+        every_order = located.unionByName(untouched).select(*self._orders.columns, "before")
         differs = ~F.struct(*_DERIVED).eqNullSafe(col("before"))
-        self._put("food_orders", classify(located).where(differs).drop("before"))
+        self._put("food_orders", classify(every_order).where(differs).drop("before"))
         self._release_ids(changes)
 
     def reserve_ids(self, changes: DataFrame) -> None:

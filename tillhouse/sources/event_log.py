@@ -26,9 +26,10 @@ def read_events(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def append_unlogged(events: DataFrame, folder: str, clock: Clock) -> None:
-    """Append those of the distinct ``events`` that the log lacks, so a retry neither loses nor repeats any.
+    """Append, once each, those of the ``events`` that the log lacks, so a retry neither loses nor repeats any.
 
-    Copies of an event arrive at the same instant, so only the ids of those dates are compared.
+    Copies of an event arrive at the same instant, so only the ids of those dates are compared. One shuffle
+    by ranges both brings copies together and gathers each date into few files.
     """
     dated = events.withColumn("arrival_date", clock.local_date("received_at"))
     if files.exists(events.sparkSession, folder):
@@ -37,7 +38,7 @@ def append_unlogged(events: DataFrame, folder: str, clock: Clock) -> None:
             return
         same_dates = read_log(events.sparkSession, folder).where(F.col("arrival_date").between(first, last))
         dated = dated.join(same_dates.select("event_id"), "event_id", "left_anti")
-    files.add_parquet(dated.hint("rebalance", "arrival_date"), folder, ["arrival_date"])
+    files.add_parquet(dated.repartitionByRange("arrival_date", "event_id").distinct(), folder, ["arrival_date"])
 
 
 def set_aside(lines: DataFrame, folder: str) -> None:

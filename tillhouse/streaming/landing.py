@@ -55,7 +55,7 @@ def raw_event_log(
         parsed, counts = parsed.withColumn("line", F.when(~is_event, col("line"))), Observation()
         parsed = checkpointed(parsed.observe(counts, *named(seen=F.count("*"), rejected=F.count("line"))))
         event_log.set_aside(parsed.dropna(subset="line").select("file", "line"), rejects)
-        events = parsed.where(F.isnull("line")).select("event.*").drop("misfit").distinct()
+        events = parsed.where(F.isnull("line")).select("event.*").drop("misfit")
         event_log.append_unlogged(with_store(events, Warehouse(spark, source)["stores"]), log, clock)
         listener.note(running_query(spark), batch_id, Counter(counts.get))
 
