@@ -12,7 +12,7 @@ from tests.test_loads import item_list, poll, sale
 from tests.test_lookup import assert_copies_are_current, history
 from tillhouse import Warehouse
 from tillhouse.operators import joins
-from tillhouse.plans import cycles, filing, ingestion
+from tillhouse.plans import cycles, enrichment, filing, ingestion
 from tillhouse.session import setting
 from tillhouse.sources import warehouse
 from tillhouse.streaming.alerts import live_watchdog
@@ -155,3 +155,10 @@ def test_regions_are_found_for_all_orders_while_only_those_in_the_log_are_shuffl
         found = raw_log_to_regions(spark, folder, target, landing=str(landing), log=str(tmp_path / "log"))
     assert keyed(found, "source_order_id", "old_region region") == {"1": (None, "Oak Park"), "9": ("Oak Park",) * 2}
     assert spark.read.parquet(str(tmp_path / "log")).count() == 1
+
+
+def test_an_address_backfill_shuffles_only_the_orders_that_have_a_logged_address(spark, folder, target):
+    land(folder, "feed_events", [poll(1, 0, delivery_address={"street": "Oak Park 1"})])
+    with shuffles_under(spark, STORED / 10):
+        counts = enrichment.address_backfill(spark, folder, target).groupBy("refreshed", "address_text").count()
+        assert keyed(counts, "refreshed address_text", "count") == {(True, "Oak Park 1"): 1, (False, None): STORED + 2}

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.clock import Clock
 from tillhouse.operators import enrichment, feed_a, region_mining, region_model
-from tillhouse.operators.events import Part
+from tillhouse.operators.events import ORDER_KEY, Part
 from tillhouse.operators.filters import is_delivery
+from tillhouse.operators.joins import sift
 from tillhouse.operators.order_merge import ADDRESS
 from tillhouse.plans.defaults import BRAND_SITES, CLOCK
 from tillhouse.plans.intake import all_events
@@ -36,8 +37,11 @@ def address_backfill(
         snapshots = screen(commit, landed, Part.ADDRESS, feeds=feed_a.FEEDS)
         commit.replace("backfilled_addresses", enrichment.newest_addresses(snapshots))
         stored = tables["food_orders"].withColumn("before", F.struct(*ADDRESS))
-        orders = enrichment.refresh_addresses(stored, commit.written("backfilled_addresses"))
-        _update_orders(commit, orders.where(F.struct(*ADDRESS) != F.col("before")).drop("before"), changed="refreshed")
+        addresses = commit.written("backfilled_addresses")
+        named, others, _ = sift(stored, addresses, ORDER_KEY)
+        located = enrichment.refresh_addresses(named, addresses)
+        _update_orders(commit, located.where(F.struct(*ADDRESS) != F.col("before")).drop("before"), changed="refreshed")
+        orders = located.unionByName(others.withColumn("refreshed", F.lit(False)))
         commit.replace("neighborhood_counts", enrichment.orders_per(orders.where(is_delivery()), "neighborhood"))
     return orders.select("order_id", "refreshed", *ADDRESS)
 
