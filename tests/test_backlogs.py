@@ -14,7 +14,7 @@ from tillhouse import Warehouse
 from tillhouse.operators import joins
 from tillhouse.plans import cycles, enrichment, filing, ingestion
 from tillhouse.session import setting
-from tillhouse.sources import warehouse
+from tillhouse.sources import files, warehouse
 from tillhouse.streaming.alerts import live_watchdog
 from tillhouse.streaming.landing import raw_log_to_regions
 from tillhouse.streaming.orders import stream_order_upsert
@@ -162,3 +162,20 @@ def test_an_address_backfill_shuffles_only_the_orders_that_have_a_logged_address
     with shuffles_under(spark, STORED / 10):
         counts = enrichment.address_backfill(spark, folder, target).groupBy("refreshed", "address_text").count()
         assert keyed(counts, "refreshed address_text", "count") == {(True, "Oak Park 1"): 1, (False, None): STORED + 2}
+
+
+def test_the_nightly_refresh_shuffles_all_orders_only_for_the_daily_sales(spark, folder, target):
+    land(folder, "order_items", [item(-1, "Taco")])
+    land(folder, "feed_events", [poll(1, 0, "Taco", total=3)])
+    # Orders and item counts move once each, and the items once more because not even their names may be broadcast.
+    with shuffles_under(spark, 3.1 * STORED):
+        daily = ingestion.nightly_refresh(spark, folder, target)
+    assert keyed(daily, "brand", "orders item_rows") == {"Grill": (STORED, STORED), "Cantina": (2, 2), "Diner": (1, 0)}
+
+
+def test_short_tasks_give_each_core_several_splits_and_leave_the_session_as_it_was(spark, tmp_path):
+    folder, cores = str(tmp_path / "rows"), spark.sparkContext.defaultParallelism
+    spark.range(0, 1_000, 1, 16 * cores).write.parquet(folder)
+    with files.short_tasks(spark):
+        assert spark.read.parquet(folder).rdd.getNumPartitions() >= files.SPLITS_PER_CORE * cores
+    assert spark.read.parquet(folder).rdd.getNumPartitions() < 2 * cores

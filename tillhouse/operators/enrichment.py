@@ -14,6 +14,7 @@ from tillhouse.functions.text import spelling
 from tillhouse.operators.events import ORDER_KEY, version
 from tillhouse.operators.filters import is_delivery
 from tillhouse.operators.grouping import largest, stacked, top
+from tillhouse.operators.joins import sift
 from tillhouse.operators.lookups import hidden_products, of_kind, with_rule
 from tillhouse.operators.order_merge import ADDRESS
 from tillhouse.operators.patterns import best_rule, with_best_rule
@@ -99,6 +100,15 @@ def classify(
     return classify_regions(orders, rules)
 
 
+def classify_history(
+    orders: DataFrame, brands: DataFrame, stores: DataFrame, rules: DataFrame, brand_sites: Mapping[str, str] | None
+) -> DataFrame:
+    """``classify`` all orders by staged ``brands``. Only the orders that have a row there are shuffled to it."""
+    matched, others, _ = sift(orders, brands, ["order_id"])
+    parts = (matched, brands), (others, brands.limit(0))
+    return stacked(*(classify(part, its_brands, stores, rules, brand_sites) for part, its_brands in parts))
+
+
 def unmatched_addresses(orders: DataFrame, rules: DataFrame | None, k: int = 25, width: int = 70) -> DataFrame:
     """The ``k`` commonest beginnings of uncovered addresses, to guide whoever writes new rules.
 

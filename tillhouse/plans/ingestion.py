@@ -43,6 +43,7 @@ from tillhouse.plans.loading import (
     select_events,
 )
 from tillhouse.plans.posting import SETTINGS, apply_posts
+from tillhouse.sources.files import short_tasks
 from tillhouse.sources.warehouse import Commit, Warehouse
 
 RELOAD_PARTS = {"sales": (feed_b.SALE,), "items": (feed_b.ITEM_LIST,), "both": feed_b.FEEDS}
@@ -317,13 +318,14 @@ def nightly_refresh(
     Every order is classified again by the current rules, but only those that come out different are written.
     """
     tables = Warehouse.for_job(spark, source, target)
-    with tables.commit() as commit:
+    with short_tasks(spark), tables.commit() as commit:
         merged_settings = commit.meanwhile(apply_posts, commit, SETTINGS)
         load, changes, contacted = load_feed_by_feed(commit, log, clock, months)
-        by_rules = brands_over_history(commit, commit.written("order_items")), *tables.read("stores", "lookup_rules")
+        brands = commit.stage(brands_over_history(commit, commit.written("order_items")))
+        by_rules = brands, *tables.read("stores", "lookup_rules")
         addresses = commit.written("logged_addresses")
         load.reclassify_orders(
-            changes, contacted, addresses, lambda orders: enrichment.classify(orders, *by_rules, brand_sites)
+            changes, contacted, addresses, lambda orders: enrichment.classify_history(orders, *by_rules, brand_sites)
         )
 
         merged_settings.result()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tillhouse.session import setting
 from tillhouse.sources.schemas import LOOKUP_COLUMNS
 
+SPLITS_PER_CORE = 4
+
 # A lookup reads whole pages, and with them their row group's dictionaries and Bloom filter.
 _FOR_LOOKUPS = {
     "parquet.page.row.count.limit": 1_024,
@@ -171,6 +173,16 @@ def spread(scan: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     return scan.repartition(cores) if 0 < 2 * splits <= cores else scan
 
 
+def short_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which scans are cut into several splits per core, unless the session has chosen their number.
+
+    Spark aims at one per core, but files seldom pack that evenly. Where rows are costly, as payloads are
+    to parse, the few splits left over then take as long again while the other cores are idle.
+    """
+    name, splits = "spark.sql.files.minPartitionNum", SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
+    return setting(spark, name, spark.conf.get(name, None) or str(splits))
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows. The optimizer knows it is empty and drops the joins against it."""
     return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
