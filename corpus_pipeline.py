@@ -4,12 +4,17 @@ Each stage takes ``(spark, docs, source)`` and works on everything that the one
 the last return the columns of ``documents``, whatever their names. Only ``doc_id`` and ``text`` are
 read, and either may be null. Texts of any length count whole, and an empty table stays empty.
 
+A stage's result is computed whenever its caller writes it. So a stage that is called on its own leaves the
+session's Arrow batches limited to ``BATCH_BYTES``, unless the session has chosen a size. ``run`` leaves no setting.
+
     spark-submit corpus_pipeline.py SOURCE OUTPUT
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +22,27 @@ from pyspark.sql.functions import col
 
 from tillhouse.llm import jaccard, packing, quality, substrings, toxicity
 from tillhouse.llm.queries import read_table
-from tillhouse.llm.staging import workspace
+from tillhouse.llm.staging import BATCH_BYTES_SETTING, batches_of, workspace
 from tillhouse.session import build_session
 from tillhouse.sources.files import spread
 
+# The operators work through a batch at most this much text at a time, so a larger one only takes up memory.
+BATCH_BYTES = 2 * 2**20
+
+
+def _in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Spark's own limit is 64 MB, whose copies in every task can outgrow what an executor has beside its heap."""
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
+        if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+            spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+        return stage(spark, docs, source)
+
+    return limited
+
 
+@_in_small_batches
 def without_toxic(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drop the documents that a network trained on the source's ``labels`` finds toxic.
 
@@ -30,11 +51,13 @@ def without_toxic(spark: SparkSession, docs: DataFrame, source: str) -> DataFram
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity_model(docs, read_table(spark, source, "labels")))
 
 
+@_in_small_batches
 def without_junk(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drop the documents that are not prose, null and blank ones included. Repeated rows share one fate."""
     return quality.drop_low_quality(docs, quality.fit_quality_model(docs))
 
 
+@_in_small_batches
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keep one row of each group of near copies or repeated rows: the lowest id, with nulls last.
 
@@ -43,6 +66,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -
     return jaccard.drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Cut out the long passages that repeat, and drop the documents of which they leave nothing.
 
@@ -56,6 +80,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, source: str)
     return left.select(row.alias("row")).select("row.*")
 
 
+@_in_small_batches
 def packed(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """The pieces of all documents with their token ids and their places in the training sequences.
 
@@ -77,7 +102,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's ``documents``. Each one's result is written as Parquet for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, last = (function for _, function in STAGES)
-    with workspace(spark) as stage:
+    with batches_of(spark, BATCH_BYTES), workspace(spark) as stage:
         for function in filters:
             docs = spread(stage(function(spark, docs, sf_dir)))
         return last(spark, docs, sf_dir)

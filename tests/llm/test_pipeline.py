@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.llm.test_toxicity import INSULTS, labels, text
+from tillhouse.llm import packing, recurring, texts
+
+BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def source_of(spark, folder, rows, labelled):
@@ -44,3 +47,34 @@ def test_every_filter_keeps_the_columns_of_a_tiny_table(spark, tmp_path, rows):
         assert result.dtypes == docs.dtypes
         assert result.where("doc_id = 1").collect() == docs.where("doc_id = 1").collect()
     assert corpus_pipeline.packed(spark, docs, source).count() == len(rows)
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_python_gets_the_texts_in_small_batches_whoever_writes_a_stage(spark, tmp_path, monkeypatch, name):
+    session, chance, blocks = spark.newSession(), random.Random(0), texts.blocks
+    documents(spark, list(enumerate(text(chance, 2_000) for _ in range(300)))).coalesce(1).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    labels(spark, []).write.parquet(f"{tmp_path}/labels.parquet")
+    docs, max_bytes = session.read.parquet(f"{tmp_path}/documents.parquet"), 2.2 * 2**20
+    assert docs.agg(F.sum(F.octet_length("text"))).first()[0] > 1.2 * max_bytes
+
+    def blocks_of_a_small_batch(batch, *block_bytes):
+        if batch.nbytes > max_bytes:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return blocks(batch, *block_bytes)
+
+    for module in (texts, recurring, packing):
+        monkeypatch.setattr(module, "blocks", blocks_of_a_small_batch)
+    dict(corpus_pipeline.STAGES)[name](session, docs, str(tmp_path)).write.parquet(f"{tmp_path}/result")
+    assert session.read.parquet(f"{tmp_path}/result").select("doc_id").distinct().count() == 300
+
+
+def test_a_whole_run_leaves_no_batch_size_and_a_stage_keeps_the_one_chosen(spark, tmp_path):
+    session, source = spark.newSession(), source_of(spark, tmp_path, [(1, "A short and harmless text.")], [])
+    assert corpus_pipeline.run(session, source).count() == 1
+    assert session.conf.get(BATCH_SIZE, None) is None
+
+    session.conf.set(BATCH_SIZE, "1m")
+    assert corpus_pipeline.packed(session, session.read.parquet(f"{source}/documents.parquet"), source).count() == 1
+    assert session.conf.get(BATCH_SIZE) == "1m"

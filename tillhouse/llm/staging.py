@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +14,16 @@ from tillhouse.sources.files import scratch_folder, temporary_folder
 
 Stage = Callable[[DataFrame], DataFrame]
 
-_WHILE_STAGING = {
-    # Once the table is written, the shuffle files behind it only take up the executors' disks.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # On its way to Python a batch is held several times over, all of it outside the heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
-}
+# On its way to Python a batch is held several times over, all of it outside the heap.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_STAGING_BATCH_BYTES = 8 * 2**20
+# Once a table is written, the shuffle files behind it only take up the executors' disks.
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def batches_of(spark: SparkSession, max_bytes: int) -> AbstractContextManager[None]:
+    """A block in which Python gets rows about ``max_bytes`` at a time, unless the session has chosen a size."""
+    return setting(spark, BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, None) or str(max_bytes))
 
 
 def staged(rows: DataFrame, folder: str | None = None, partition_by: str | None = None) -> DataFrame:
@@ -30,9 +34,7 @@ def staged(rows: DataFrame, folder: str | None = None, partition_by: str | None
     """
     spark = rows.sparkSession
     path = f"{folder or scratch_folder(spark)}/{uuid.uuid4().hex}"
-    with ExitStack() as held:
-        for name, value in _WHILE_STAGING.items():
-            held.enter_context(setting(spark, name, value))
+    with setting(spark, _CLEANUP_SETTING, "true"), batches_of(spark, _STAGING_BATCH_BYTES):
         rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
